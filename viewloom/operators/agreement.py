@@ -1,0 +1,47 @@
+"""How far two ways of grouping the same rows agree."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.functions.numeric import ratio, total
+
+# The grouping ids of a cube over two labels.
+_CELLS, _GROUPS_A, _GROUPS_B, _EVERYONE = range(4)
+
+
+def agreement(df: DataFrame, label_a: str, label_b: str) -> DataFrame:
+    """One row with the adjusted Rand index and the normalised mutual information of two labels.
+
+    Rows without both labels are left out. Both figures come from the contingency table and its
+    margins, so no pairs of rows are formed.
+    """
+    cells = df.groupBy(F.col(label_a).alias("a"), F.col(label_b).alias("b")).count().dropna()
+    table = cells.cube("a", "b").agg(F.sum("count").alias("n"), F.grouping_id().alias("level"))
+    size = F.col("n").cast("double")
+
+    def over(level: int, amount: Column) -> Column:
+        return total(amount, F.col("level") == level)
+
+    def n_groups(level: int) -> Column:
+        return over(level, F.lit(1))
+
+    def pairs(level: int) -> Column:
+        return over(level, size * (size - 1) / 2)
+
+    n_rows = over(_EVERYONE, F.col("n"))
+
+    def entropy(level: int) -> Column:
+        return F.log(n_rows) - ratio(over(level, size * F.log(size)), n_rows)
+
+    by_chance = ratio(pairs(_GROUPS_A) * pairs(_GROUPS_B), pairs(_EVERYONE))
+    ari = ratio(pairs(_CELLS) - by_chance, (pairs(_GROUPS_A) + pairs(_GROUPS_B)) / 2 - by_chance)
+    entropies = entropy(_GROUPS_A) + entropy(_GROUPS_B)
+    nmi = ratio(F.greatest(entropies - entropy(_CELLS), F.lit(0.0)), entropies / 2)
+    is_same = (n_groups(_CELLS) == n_groups(_GROUPS_A)) & (n_groups(_CELLS) == n_groups(_GROUPS_B))
+    return table.agg(
+        n_rows.alias("n_users"),
+        n_groups(_GROUPS_A).alias("n_groups_a"),
+        n_groups(_GROUPS_B).alias("n_groups_b"),
+        F.when(n_rows > 0, F.when(is_same, 1.0).otherwise(ari)).alias("ari"),
+        F.when(n_rows > 0, F.when(is_same, 1.0).otherwise(nmi)).alias("nmi"),
+    )

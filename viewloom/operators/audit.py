@@ -1,0 +1,85 @@
+"""Checks of the raw tables: missing values, duplicates, ranges and broken constraints."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import DAY, ITEM, USER
+from viewloom.functions.calendar import day_number, with_day_number
+from viewloom.functions.engagement import item_seconds, watch_ratio
+from viewloom.functions.numeric import percent, total
+from viewloom.operators.frequencies import stacked
+from viewloom.operators.joins import lookup
+
+# Ages above this are legitimate, but rare enough to be worth a look.
+OUTLIER_AGE = 1000
+
+
+def completeness(table: DataFrame) -> DataFrame:
+    """Metrics of any table: its rows, duplicate rows and the nulls of each column."""
+    distinct = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
+    nulls = {f"nulls:{name}": total("_copies", F.col(name).isNull()) for name in table.columns}
+    sizes = {"rows": total("_copies"), "duplicate_rows": total(F.col("_copies") - 1)}
+    return _metrics(distinct, sizes | nulls)
+
+
+def view_metrics(views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Metrics of the view log: repeated pairs, rating coverage, violations and watch ratios."""
+    figures = {
+        "rating_coverage_pct": percent(F.count("rating"), F.count("*")),
+        **{name: F.count_if(excess > 0) for name, excess in _excesses().items()},
+        **_spread("watch_ratio", watch_ratio()),
+    }
+    pairs = views.groupBy(USER, ITEM).agg((F.count("*") - 1).alias("repeats"))
+    repeats = _metrics(pairs, {"duplicate_pairs": total("repeats")})
+    return _metrics(_beside_item(views, catalogue), figures).union(repeats)
+
+
+def age_metrics(users: DataFrame) -> DataFrame:
+    outliers = {f"age_over_{OUTLIER_AGE}": F.count_if(F.col("age") > OUTLIER_AGE)}
+    return _metrics(users, _spread("age", F.col("age")) | outliers)
+
+
+def with_percentages(metrics: DataFrame) -> DataFrame:
+    """Add to the null and duplicate counts of several tables their ``pct_of_rows``."""
+    sizes = metrics.where(F.col("metric") == "rows").select("table_name", "metric_value")
+    is_count = F.col("metric").startswith("nulls:") | F.col("metric").startswith("duplicate_")
+    share = F.when(is_count, percent("metric_value", "n_rows")).alias("pct_of_rows")
+    return metrics.join(sizes.toDF("table_name", "n_rows"), "table_name").select(*metrics.columns, share)
+
+
+def violations(views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each distinct view that outlasts its item or precedes its release, with the ``excess``."""
+    checks = stacked(_excesses(), "violation", "excess")
+    checked = _beside_item(views, catalogue).select("view_id", USER, ITEM, checks)
+    return checked.where("excess > 0").select("view_id", "violation", USER, ITEM, "excess").distinct()
+
+
+def age_outliers(users: DataFrame) -> DataFrame:
+    """The number and mean age of the very old users of each region."""
+    old = users.where((F.col("age") > OUTLIER_AGE) & F.col("region").isNotNull())
+    return old.groupBy("region").agg(F.count("*").alias("n_users"), F.avg("age").alias("mean_age"))
+
+
+def _beside_item(views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    items = catalogue.select(ITEM, "minutes", day_number().alias("release_day"))
+    return lookup(with_day_number(views), items, ITEM)
+
+
+def _excesses() -> dict[str, Column]:
+    return {
+        "longer_than_item": F.col("seconds_viewed") - item_seconds(),
+        "before_release": F.col("release_day") - F.col(DAY),
+    }
+
+
+def _spread(name: str, value: Column) -> dict[str, Column]:
+    return {f"{name}_min": F.min(value), f"{name}_max": F.max(value), f"{name}_mean": F.avg(value)}
+
+
+def _metrics(df: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Compute all aggregates in one pass, as rows of ``metric`` and ``metric_value``."""
+    values = F.array(*(aggregate.cast("double") for aggregate in aggregates.values()))
+    named = df.agg(F.map_from_arrays(F.lit(list(aggregates)), values).alias("metrics"))
+    return named.select(F.explode("metrics").alias("metric", "metric_value"))

@@ -1,0 +1,135 @@
+"""Point-in-time features and labels of the subscriptions that are active at a cutoff.
+
+A subscription history has one row per user and publisher with a subscription by the cutoff:
+``num_subscriptions``, how many of them count as ended, ``n_ended``, and their ``ended_days``;
+``start_day`` and ``end_day`` of the current one; and whether the pair ``is_active``.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import DAY, PUBLISHER, USER
+from viewloom.functions.calendar import day_number
+from viewloom.functions.numeric import holds, ratio, total
+from viewloom.operators.joins import lookup
+from viewloom.operators.subscriptions import PAIR, cancelled_on, spells, subscribed_on
+from viewloom.sources.scratch import materialize
+
+LABEL = "churn"
+FEATURES = (
+    "days_subbed",
+    "num_subscriptions",
+    "avg_sub_length_user",
+    "num_content_viewed",
+    "total_seconds_viewed",
+    "median_seconds_viewed",
+    "days_since_last_view",
+    "age",
+    "pub_churn_rate",
+    "pub_avg_sub_length",
+)
+
+# Stand-ins for an unknown age and for a publisher none of whose subscriptions has ended.
+DEFAULT_AGE = 25
+DEFAULT_PUBLISHER_SPELL_DAYS = 30
+
+
+def spell_history(events: DataFrame, cutoff: int) -> DataFrame:
+    """The history as known at the cutoff. Only ``end_day``, for the label, looks beyond it."""
+    has_ended = holds(F.col("end_day") <= cutoff)
+    return (
+        spells(events.where(F.col("is_cancel") | (F.col(DAY) <= cutoff)))
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("num_subscriptions"),
+            F.count_if(has_ended).alias("n_ended"),
+            total("length_days", has_ended).alias("ended_days"),
+            F.max("start_day").alias("start_day"),
+            F.max_by("end_day", "start_day").alias("end_day"),
+        )
+        .withColumn("is_active", ~has_ended)
+    )
+
+
+def all_pairings_history(events: DataFrame, cutoff: int) -> DataFrame:
+    """The legacy history, which pairs each subscription with every cancellation of any date.
+
+    Counts and sums over those pairings follow from counts and sums per side, so the pairings
+    themselves are never formed.
+    """
+    start, cancel = F.when(F.col(DAY) <= cutoff, subscribed_on()), cancelled_on()
+    n_starts, n_cancels = F.count(start), F.count(cancel)
+    end_day = F.min(F.when(cancel > cutoff, cancel))
+    days_to_cancels = n_starts * total(cancel - cutoff).cast("double")
+    days_from_starts = n_cancels * total(cutoff - start).cast("double")
+    history = events.groupBy(*PAIR).agg(
+        (n_starts * F.greatest(n_cancels, F.lit(1))).alias("num_subscriptions"),
+        (n_starts * n_cancels).alias("n_ended"),
+        (days_from_starts + days_to_cancels).alias("ended_days"),
+        F.max(start).alias("start_day"),
+        end_day.alias("end_day"),
+        ((n_cancels == 0) | end_day.isNotNull()).alias("is_active"),
+    )
+    return history.where(F.col("start_day").isNotNull())
+
+
+def labels(history: DataFrame, cutoff: int, horizon: int) -> DataFrame:
+    """The active pairs, with ``churn`` 1 if they end within ``horizon`` days after the cutoff."""
+    return history.where("is_active").select(*PAIR, _label(cutoff, horizon))
+
+
+def labelled_features(
+    history: DataFrame, views: DataFrame, users: DataFrame, cutoff: int, horizon: int
+) -> DataFrame:
+    """The active pairs with the ten :data:`FEATURES` and the label."""
+    history = materialize(history)
+    active = history.where("is_active")
+
+    def mean_length(default: int) -> Column:
+        return ratio(F.sum("ended_days"), F.sum("n_ended"), default)
+
+    per_user = history.groupBy(USER).agg(mean_length(0).alias("avg_sub_length_user"))
+    per_publisher = history.groupBy(PUBLISHER).agg(
+        ratio(F.sum("n_ended"), F.sum("num_subscriptions")).alias("pub_churn_rate"),
+        mean_length(DEFAULT_PUBLISHER_SPELL_DAYS).alias("pub_avg_sub_length"),
+    )
+    rows = lookup(active, per_user.join(users.select(USER, "age"), USER, "left"), USER, "inner")
+    rows = lookup(rows, per_publisher, PUBLISHER, "inner")
+    rows = lookup(rows, _viewing_since_start(active, views, cutoff), [USER, "start_day"])
+    unviewed = dict.fromkeys(["num_content_viewed", "total_seconds_viewed", "median_seconds_viewed"], 0)
+    return (
+        rows.fillna({"age": DEFAULT_AGE, **unviewed})
+        .withColumn("days_subbed", cutoff - F.col("start_day"))
+        .withColumn("days_since_last_view", cutoff - F.coalesce("last_view_day", "start_day"))
+        .select(*PAIR, *FEATURES, _label(cutoff, horizon))
+    )
+
+
+def _label(cutoff: int, horizon: int) -> Column:
+    return holds(F.col("end_day") <= cutoff + horizon).cast("int").alias(LABEL)
+
+
+def _viewing_since_start(active: DataFrame, views: DataFrame, cutoff: int) -> DataFrame:
+    """Viewing at any publisher from each of a user's start days through the cutoff.
+
+    Instead of a range join, each view looks up the user's start days, which the calendar bounds.
+    Views that follow the same starts and last equally long are counted before they are repeated
+    per start, so a median sees at most one row per start and whole number of seconds.
+    """
+    starts = active.groupBy(USER).agg(F.sort_array(F.collect_set("start_day")).alias("starts"))
+    dated = views.select(USER, "seconds_viewed", day_number().alias(DAY))
+    covered = lookup(dated.where(F.col(DAY) <= cutoff), starts, USER, "inner")
+    followed = F.filter("starts", lambda start: start <= F.col(DAY)).alias("followed")
+    return (
+        covered.where(F.col(DAY) >= F.col("starts")[0])
+        .groupBy(USER, followed, "seconds_viewed")
+        .agg(F.count("*").alias("copies"), F.max(DAY).alias(DAY))
+        .withColumn("start_day", F.explode("followed"))
+        .groupBy(USER, "start_day")
+        .agg(
+            F.sum("copies").alias("num_content_viewed"),
+            F.sum(F.col("seconds_viewed") * F.col("copies")).alias("total_seconds_viewed"),
+            F.percentile("seconds_viewed", 0.5, F.col("copies")).alias("median_seconds_viewed"),
+            F.max(DAY).alias("last_view_day"),
+        )
+    )

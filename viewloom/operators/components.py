@@ -1,0 +1,44 @@
+"""Principal components of a few standardised columns."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.functions.numeric import SCORE_DECIMALS, linear_form
+
+
+@dataclass(frozen=True)
+class PrincipalComponents:
+    """Unit ``directions`` by falling variance, each turned so that its largest loading is positive."""
+
+    columns: Sequence[str]
+    directions: np.ndarray
+    variances: np.ndarray
+
+    @classmethod
+    def fit(cls, centred: DataFrame, columns: Sequence[str]) -> "PrincipalComponents":
+        """One aggregate over columns of mean 0 gives the small covariance matrix to decompose."""
+        cells = np.tril_indices(len(columns))
+        products = [f"coalesce(avg(`{columns[i]}` * `{columns[j]}`), 0)" for i, j in zip(*cells)]
+        covariance = np.zeros((len(columns), len(columns)))
+        covariance[cells] = centred.selectExpr(*products).first()
+        variances, vectors = np.linalg.eigh(covariance)
+        directions = vectors.T[::-1]
+        largest = np.abs(directions).round(SCORE_DECIMALS).argmax(axis=1)
+        signs = np.sign(directions[np.arange(len(columns)), largest])
+        return cls(columns, directions * signs[:, None], np.maximum(variances[::-1], 0))
+
+    def coordinates(self, n: int) -> list[Column]:
+        """A row's coordinates along the first ``n`` components."""
+        return [linear_form(self.columns, direction) for direction in self.directions[:n]]
+
+    def variance_share(self, index: int) -> float:
+        whole = self.variances.sum()
+        return float(self.variances[index] / whole) if whole else 0.0
+
+    def reconstruction_error(self, n: int) -> float:
+        """The mean squared error per value when rows are rebuilt from ``n`` components."""
+        return float(self.variances[n:].sum() / len(self.columns))

@@ -1,0 +1,199 @@
+"""Similarity of items by the users they share: the sparse product of a matrix with its transpose.
+
+An ordinary user's items form a basket of bounded size, whose products are summed in the task that
+holds it; only the sums are shuffled. A shared account that has watched much of the catalogue would
+link nearly every pair, so the longest histories are never multiplied out. Each item carries those
+users' weights as a short vector instead, and items that these vectors cannot tell apart are
+compared once, as one kind. Every user still counts in full.
+"""
+
+from collections.abc import Callable
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, SOURCE, TARGET, USER
+from viewloom.functions.numeric import compared, dot, ratio
+from viewloom.functions.randomness import random_part
+from viewloom.limits import BASKET_ITEMS, FACTORED_USERS
+from viewloom.operators.joins import hot_groups, lookup, spread
+from viewloom.operators.ordering import top_per_group
+from viewloom.operators.similarity import ItemSimilarity
+from viewloom.sources.scratch import materialize
+
+# From the inner product of two items and the ``total`` and ``squares`` of each one's weights to
+# their similarity. It must be symmetric and must not fall as the product rises.
+Measure = Callable[[Column, Column, Column], Column]
+
+
+def cosine(product: Column, source: Column, target: Column) -> Column:
+    return ratio(product, F.sqrt(source["squares"] * target["squares"]), default=0)
+
+
+def centred_cosine(n_users: int) -> Measure:
+    """The cosine after subtracting from each item its mean over all users, zeros included."""
+    n = float(n_users)
+
+    def scatter(item: Column) -> Column:
+        return F.greatest(n * item["squares"] - item["total"] * item["total"], F.lit(0.0))
+
+    def measure(product: Column, source: Column, target: Column) -> Column:
+        centred = n * product - source["total"] * target["total"]
+        return ratio(centred, F.sqrt(scatter(source) * scatter(target)), default=0)
+
+    return measure
+
+
+class CoViews:
+    """Item similarities of a matrix given as distinct rows of user, item and positive ``weight``.
+
+    The matrix is read several times, so it should be stored. Pairs come back with ``source_id``,
+    ``target_id``, ``similarity`` and their inner ``product``, which for ones counts common users.
+    """
+
+    def __init__(self, weights: DataFrame):
+        long_users = hot_groups(weights, [USER], BASKET_ITEMS)
+        self._factored: list = []
+        if long_users is not None:
+            longest = long_users.orderBy(F.desc("group_size"), USER).take(FACTORED_USERS.of(weights))
+            self._factored = [row[USER] for row in longest]
+        self._items = materialize(_item_summaries(weights, self._factored))
+        multiplied = weights.where(~F.col(USER).isin(self._factored)) if self._factored else weights
+        self._products = _pair_products(multiplied, long_users)
+
+    @property
+    def items(self) -> DataFrame:
+        """The distinct items of the matrix."""
+        return self._items.select(ITEM)
+
+    def nearest(self, k: int, measure: Measure = cosine) -> DataFrame:
+        """Each item's ``k`` most similar others that share a user, with ``neighbor_rank``."""
+        order = [-compared("similarity"), TARGET]
+        pairs = _both_ways(self._measured(self._products, measure))
+        if self._factored:
+            # Within a kind the smallest ids win every tie. One more than k is kept, because an
+            # item may find itself among them.
+            leaders = top_per_group(self._members, ["kind"], [ITEM], k + 1, "_rank")
+            kind_pairs = _both_ways(self._measured(self._kind_pairs, measure)).distinct()
+            to_items = _expand(kind_pairs, TARGET, leaders)
+            best = top_per_group(to_items, [SOURCE], order, k + 1, "_rank").drop("_rank")
+            pairs = _merge(pairs, _expand(best, SOURCE, self._members))
+        return top_per_group(pairs, [SOURCE], order, k, "neighbor_rank")
+
+    def at_least(self, threshold: float) -> DataFrame:
+        """All pairs whose cosine reaches a positive threshold, the smaller item as source."""
+        is_strong = compared("similarity") >= threshold
+        pairs = self._measured(self._products, cosine).where(is_strong)
+        if not self._factored:
+            return pairs
+        kind_pairs = _both_ways(self._measured(self._kind_pairs, cosine).where(is_strong))
+        from_items = spread(_expand(kind_pairs, SOURCE, self._members), SOURCE, TARGET)
+        between_items = _expand(from_items, TARGET, self._members)
+        return _merge(pairs, between_items.where(F.col(SOURCE) < F.col(TARGET)))
+
+    def cosines(self) -> ItemSimilarity:
+        """The cosine of every pair of different items."""
+        pairs = self._with_summaries(self._products)
+        link = cosine(F.col("product"), F.col("source"), F.col("target"))
+        links = _both_ways(pairs.select(SOURCE, TARGET, link.alias("similarity")))
+        if not self._factored:
+            return ItemSimilarity(links)
+        factors = _factored_weights(self._items).select(
+            ITEM,
+            F.col(USER).cast("string").alias("feature_name"),
+            (F.col("weight") / F.sqrt("summary.squares")).alias("feature_value"),
+        )
+        return ItemSimilarity(links, factors)
+
+    @cached_property
+    def _kinds(self) -> DataFrame:
+        """The distinct summaries of the factored users' items, each named by its smallest item."""
+        touched = self._items.where(F.array_max("summary.factored") > 0)
+        return materialize(touched.groupBy("summary").agg(F.min(ITEM).alias(ITEM)))
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        kinds = self._kinds.withColumnRenamed(ITEM, "kind")
+        return materialize(lookup(self._items, kinds, "summary", "inner").select("kind", ITEM))
+
+    @cached_property
+    def _kind_pairs(self) -> DataFrame:
+        """Kinds that share a factored user, each with itself too, as if they shared no other."""
+        weights = _factored_weights(self._kinds).select(USER, ITEM, "weight")
+        pairs = _pair_products(weights, hot_groups(weights, [USER], BASKET_ITEMS))
+        linked = pairs.select(SOURCE, TARGET).union(self._kinds.select(ITEM, ITEM))
+        return linked.withColumn("product", F.lit(0.0))
+
+    def _with_summaries(self, pairs: DataFrame) -> DataFrame:
+        pairs = lookup(pairs, self._items.toDF(SOURCE, "source"), SOURCE, "inner")
+        return lookup(pairs, self._items.toDF(TARGET, "target"), TARGET, "inner")
+
+    def _measured(self, pairs: DataFrame, measure: Measure) -> DataFrame:
+        source, target, product = F.col("source"), F.col("target"), F.col("product")
+        if self._factored:
+            product = product + dot(source["factored"], target["factored"])
+        similarity = measure(product, source, target).alias("similarity")
+        return self._with_summaries(pairs).select(SOURCE, TARGET, product.alias("product"), similarity)
+
+
+def _item_summaries(weights: DataFrame, factored: list) -> DataFrame:
+    weight = F.col("weight")
+    fields = [F.sum(weight).alias("total"), F.sum(weight * weight).alias("squares")]
+    if factored:
+        own = [F.sum(F.when(F.col(USER) == user, weight).otherwise(0.0)) for user in factored]
+        fields.append(F.array(*own).alias("factored"))
+    return weights.groupBy(ITEM).agg(F.struct(*fields).alias("summary"))
+
+
+def _factored_weights(items: DataFrame) -> DataFrame:
+    """The vectors of the factored users as matrix rows, with their index as the user."""
+    cells = items.select(ITEM, "summary", F.posexplode("summary.factored").alias(USER, "weight"))
+    return cells.where(F.col("weight") > 0)
+
+
+def _pair_products(weights: DataFrame, long_users: DataFrame | None) -> DataFrame:
+    """Inner products of the items that share a user, the smaller item as source.
+
+    The history of a long user is cut into baskets, and every two of them are a unit of work.
+    """
+    piece = F.lit(0)
+    if long_users is not None:
+        weights = lookup(weights, long_users, USER).fillna({"group_size": 1})
+        piece = random_part(F.ceil(F.col("group_size") / BASKET_ITEMS.of(weights)), ITEM)
+    basket = F.collect_list(F.struct(ITEM, "weight")).alias("basket")
+    baskets = weights.groupBy(USER, piece.alias("piece")).agg(basket)
+    later = F.slice("basket", F.col("at") + 2, F.size("basket"))
+    entries = baskets.select("basket", F.posexplode("basket").alias("at", "a"))
+    work = entries.select("a", later.alias("partners"))
+    if long_users is not None:
+        others = baskets.where(F.col("piece") > 0).toDF(USER, "other_piece", "partners")
+        units = lookup(baskets, others, USER, "inner").where(F.col("piece") < F.col("other_piece"))
+        units = spread(units, USER, "piece", "other_piece")
+        work = work.union(units.select(F.explode("basket"), "partners"))
+    a, b = F.col("a"), F.col("b")
+    return (
+        work.select(a, F.explode("partners").alias("b"))
+        .groupBy(F.least(a[ITEM], b[ITEM]).alias(SOURCE), F.greatest(a[ITEM], b[ITEM]).alias(TARGET))
+        .agg(F.sum(a["weight"] * b["weight"]).alias("product"))
+    )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    swapped = F.struct(F.col(TARGET).alias(SOURCE), F.col(SOURCE).alias(TARGET))
+    ends = F.inline(F.array(F.struct(SOURCE, TARGET), swapped))
+    return pairs.select(ends, *pairs.drop(SOURCE, TARGET).columns)
+
+
+def _expand(pairs: DataFrame, end: str, members: DataFrame) -> DataFrame:
+    """Replace the kind at one end of each pair by each of the given members of that kind."""
+    items = members.select("kind", F.col(ITEM).alias(end))
+    return lookup(pairs.withColumnRenamed(end, "kind"), items, "kind", "inner").drop("kind")
+
+
+def _merge(complete: DataFrame, factored_only: DataFrame) -> DataFrame:
+    """Where a pair is in both, the one that counts all users has the larger figures."""
+    pairs = complete.unionByName(factored_only.where(F.col(SOURCE) != F.col(TARGET)))
+    return pairs.groupBy(SOURCE, TARGET).agg(
+        F.max("product").alias("product"), F.max("similarity").alias("similarity")
+    )

@@ -1,0 +1,107 @@
+"""Exact ROC, precision-recall and F1 figures of labelled, scored cases."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.functions.numeric import compared, ratio, total
+from viewloom.operators.joins import with_figures
+from viewloom.operators.ordering import in_order, top
+from viewloom.sources.scratch import materialize
+
+# Thresholds, in tenths, with and without the trivial ones at both ends.
+ALL_TENTHS = range(0, 11)
+INNER_TENTHS = range(1, 10)
+
+
+class ScoredCases:
+    """Cases with a 0 or 1 ``label``, a ``score`` and optionally ``copies``, counted per score."""
+
+    def __init__(self, cases: DataFrame):
+        copies = F.col("copies") if "copies" in cases.columns else F.lit(1)
+        is_positive = F.col("label") == 1
+        self._counts = materialize(
+            cases.groupBy(compared("score").alias("threshold")).agg(
+                total(copies, is_positive).alias("positives"),
+                total(copies, ~is_positive).alias("negatives"),
+            )
+        )
+
+    def curves(self) -> DataFrame:
+        """A point of both curves per distinct score, with both areas; none with only one label."""
+        points = self._points()
+        return with_figures(points, _areas(points)).drop("roc_step", "pr_step")
+
+    def areas(self) -> DataFrame:
+        """One row with ``roc_auc`` and ``pr_auc``, which are null unless both labels occur."""
+        return _areas(self._points())
+
+    def sweep(self, tenths: Sequence[int]) -> DataFrame:
+        """Confusion counts, accuracy and F1 when scores from each threshold up predict label 1."""
+        cells = []
+        for step in tenths:
+            is_predicted = F.col("threshold") >= step / 10
+            predicted = total("positives", is_predicted), total("negatives", is_predicted)
+            cells.append(confusion(step, *predicted, total("positives"), total("negatives")))
+        rows = self._counts.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+        return with_best_f1(rows.withColumn("accuracy", accuracy()), len(tenths))
+
+    def summary(self, tenths: Sequence[int]) -> DataFrame:
+        """One row: the size of each class, both areas, and the best F1 with its threshold."""
+        n_positive, n_negative = F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn")
+        has_both = (n_positive > 0) & (n_negative > 0)
+        return with_figures(self.sweep(tenths).where("is_best"), self.areas()).select(
+            n_positive.alias("n_positive"),
+            n_negative.alias("n_negative"),
+            "roc_auc",
+            "pr_auc",
+            F.when(has_both, F.col("f1")).alias("best_f1"),
+            F.when(has_both, F.col("tenths")).alias("best_tenths"),
+        )
+
+    def _points(self) -> DataFrame:
+        """The points, each with the area of the trapezoids back to the point before it."""
+        running = {"tp": "positives", "fp": "negatives"}
+        ordered = in_order(self._counts, [-F.col("threshold")], "point_no", running)
+        n_positive, n_negative = (F.lit(ordered.totals[name]) for name in running)
+        tp, fp = F.col("tp"), F.col("fp")
+        tp_before, fp_before = tp - F.col("positives"), fp - F.col("negatives")
+        ppv, ppv_before = tp / (tp + fp), ratio(tp_before, tp_before + fp_before, default=1)
+        return ordered.rows.where((n_positive > 0) & (n_negative > 0)).select(
+            "point_no",
+            "threshold",
+            tp,
+            fp,
+            ratio(tp, n_positive).alias("tpr"),
+            ratio(fp, n_negative).alias("fpr"),
+            ppv.alias("ppv"),
+            (ratio("negatives", n_negative) * ratio(tp + tp_before, n_positive) / 2).alias("roc_step"),
+            (ratio("positives", n_positive) * (ppv + ppv_before) / 2).alias("pr_step"),
+        )
+
+
+def confusion(tenths: int, tp: Column, fp: Column, positives: Column, negatives: Column) -> Column:
+    """A struct of a threshold and its four confusion counts."""
+    counts = {"tp": tp, "fp": fp, "fn": positives - tp, "tn": negatives - fp}
+    return F.struct(F.lit(tenths).alias("tenths"), *(n.alias(name) for name, n in counts.items()))
+
+
+def accuracy() -> Column:
+    """From the columns ``tp``, ``fp``, ``fn`` and ``tn``; null without cases."""
+    return F.expr("try_divide(tp + tn, tp + fp + fn + tn)")
+
+
+def f1() -> Column:
+    """From the columns ``tp``, ``fp`` and ``fn``; 0 without a true positive."""
+    return ratio(F.expr("2 * tp"), F.expr("2 * tp + fp + fn"), default=0)
+
+
+def with_best_f1(sweep: DataFrame, n_thresholds: int) -> DataFrame:
+    """Add ``f1`` to confusion counts, and ``is_best`` for the lowest threshold with the highest."""
+    placed = top(sweep.withColumn("f1", f1()), [-F.col("f1"), "tenths"], n_thresholds, "place")
+    return placed.withColumn("is_best", F.col("place") == 1).drop("place")
+
+
+def _areas(points: DataFrame) -> DataFrame:
+    return points.agg(F.sum("roc_step").alias("roc_auc"), F.sum("pr_step").alias("pr_auc"))

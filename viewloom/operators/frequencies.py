@@ -1,0 +1,136 @@
+"""Counts by category, by bin and by value: the data behind the exploration charts."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.functions.numeric import percent, whole_quotient
+from viewloom.operators.joins import lookup, with_figures
+from viewloom.operators.ordering import in_order, in_order_within
+from viewloom.sources.scratch import materialize
+
+_DECILES = 10
+
+
+def stacked(values: Mapping[str, Column], name: str = "dimension", value: str = "category") -> Column:
+    """A generator with one row of name and value per entry, to treat several columns in one pass."""
+    rows = [F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in values.items()]
+    return F.inline(F.array(*rows))
+
+
+def count_categories(df: DataFrame, **dimensions: Column) -> DataFrame:
+    """``dimension``, ``category`` and its number of rows ``n``, without null categories."""
+    categories = df.select(stacked(dimensions)).dropna()
+    return categories.groupBy("dimension", "category").agg(F.count("*").alias("n"))
+
+
+def leading_categories(counts: DataFrame, keep: Mapping[str, int] | None = None) -> DataFrame:
+    """Add ``share_pct`` and ``category_rank``, and cut the dimensions named in ``keep``."""
+    counts = materialize(counts)
+    totals = counts.groupBy("dimension").agg(F.sum("n").alias("n_all"))
+    placed = in_order_within(counts, ["dimension"], place=[-F.col("n"), "category"])
+    for dimension, n in (keep or {}).items():
+        placed = placed.where((F.col("dimension") != dimension) | (F.col("place") <= n))
+    return lookup(placed, totals, "dimension", "inner").select(
+        *counts.columns,
+        percent("n", "n_all").alias("share_pct"),
+        F.col("place").cast("int").alias("category_rank"),
+    )
+
+
+def count_fractions(df: DataFrame, numerator: Column, denominator: Column | int = 1) -> DataFrame:
+    """The distinct non-null ``fraction`` values of a table, each with its number of rows ``n``.
+
+    A fraction is a struct that sorts by value and keeps its two integers, so that bins can be
+    decided without rounding error.
+    """
+    parts = numerator.cast("long").alias("top"), F.lit(denominator).cast("long").alias("bottom")
+    counts = df.select(*parts).dropna().groupBy("top", "bottom").agg(F.count("*").alias("n"))
+    value = (F.col("top") / F.col("bottom")).alias("value")
+    return counts.select(F.struct(value, "top", "bottom").alias("fraction"), "n")
+
+
+def histograms(counts: DataFrame) -> DataFrame:
+    """Equal-width bins over the range of each ``measure``, empty ones too, with its ``mean``.
+
+    ``counts`` holds counted fractions with their ``measure`` and its number of ``bins``. A bin has
+    its lower edge, and the last one its upper edge too. A single value lies in a range of width 1.
+    """
+    counts = materialize(counts)
+    ranges = counts.groupBy("measure", "bins").agg(
+        *_range_figures(), (F.sum(F.col("fraction.value") * F.col("n")) / F.sum("n")).alias("mean")
+    )
+    bins, is_flat = F.col("bins"), F.col("least.value") == F.col("greatest.value")
+    part, whole = _place_in_range()
+    index = F.when(is_flat, whole_quotient(bins, 2)).otherwise(whole_quotient(part * bins, whole))
+    filled = (
+        counts.join(F.broadcast(ranges), ["measure", "bins"])
+        .groupBy("measure", F.least(index + 1, bins).cast("int").alias("bin_no"))
+        .agg(F.sum("n").alias("n"))
+    )
+    margin = F.when(is_flat, 0.5).otherwise(0.0)
+    low, high = F.col("least.value") - margin, F.col("greatest.value") + margin
+
+    def edge(number: Column) -> Column:
+        return low + (high - low) * number / bins
+
+    every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), bins)))
+    return every_bin.join(filled, ["measure", "bin_no"], "left").select(
+        "measure",
+        "bin_no",
+        edge(F.col("bin_no") - 1).alias("lower_edge"),
+        edge(F.col("bin_no")).alias("upper_edge"),
+        F.coalesce("n", F.lit(0)).alias("n"),
+        "mean",
+    )
+
+
+def deciles(counts: DataFrame) -> DataFrame:
+    """Ten bins of counted fractions, each with its upper edge, by two schemes.
+
+    'fixed' spans 0 to 1, so zeros fall in no bin. 'observed' spans the values, and its first bin
+    takes the least one too.
+    """
+    counts = materialize(counts)
+    figures = counts.agg(*_range_figures(), F.sum("n").alias("n_all"))
+
+    def bin_of(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, whole_quotient(part * _DECILES + whole - 1, whole)).cast("int")
+
+    schemes = {
+        "fixed": bin_of(F.col("fraction.top"), F.col("fraction.bottom")),
+        "observed": F.greatest(bin_of(*_place_in_range()), F.lit(1)),
+    }
+    placed = with_figures(counts, figures).select("n", stacked(schemes, "scheme", "bin_no"))
+    filled = placed.groupBy("scheme", "bin_no").agg(F.sum("n").alias("n"))
+    return (
+        figures.where(F.col("n_all") > 0)
+        .withColumn("scheme", F.explode(F.lit(list(schemes))))
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(_DECILES))))
+        .join(filled, ["scheme", "bin_no"], "left")
+        .fillna({"n": 0})
+        .select("scheme", "bin_no", "n", percent("n", "n_all").alias("share_pct"))
+    )
+
+
+def cumulative_distribution(df: DataFrame, value: str) -> DataFrame:
+    """Each distinct non-null value in order, with its count and the count and share up to it."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("n"))
+    ordered = in_order(counts, [value], "value_no", running={"n_at_most": "n"})
+    share = F.col("n_at_most") / max(ordered.totals["n_at_most"], 1)
+    return ordered.rows.select("value_no", value, "n", "n_at_most", share.alias("cumulative_share"))
+
+
+def _range_figures() -> list[Column]:
+    return [F.min("fraction").alias("least"), F.max("fraction").alias("greatest")]
+
+
+def _place_in_range() -> tuple[Column, Column]:
+    """(fraction - least) / (greatest - least) as two exact integers."""
+
+    def above_least(name: str, scale: str) -> Column:
+        top, bottom = (F.col(f"{name}.{part}").cast("decimal(38, 0)") for part in ("top", "bottom"))
+        return (top * F.col("least.bottom") - bottom * F.col("least.top")) * F.col(f"{scale}.bottom")
+
+    return above_least("fraction", "greatest"), above_least("greatest", "fraction")

@@ -1,0 +1,126 @@
+"""Labelled, scored cases that put an item-neighbour model to the test."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, SOURCE, TARGET, USER
+from viewloom.functions.numeric import holds
+from viewloom.functions.randomness import DEFAULT_SEED, random_key
+from viewloom.operators import splits
+from viewloom.operators.coviews import CoViews
+from viewloom.operators.item_knn import rating_neighbours
+from viewloom.operators.joins import among, fan_out, lookup
+from viewloom.operators.ordering import Ordered, top_per_group
+from viewloom.operators.unseen import first_unseen, number_items, sample_unseen
+from viewloom.operators.views import unit_weights
+from viewloom.sources.scratch import materialize
+
+# Neighbours of an item, apart from itself, over which its score is averaged.
+SCORING_NEIGHBOURS = 9
+NEGATIVES_PER_POSITIVE = 4
+LIKED_RATING = 4
+
+
+class ItemHoldout:
+    """Views split per user in item order, and cases with a ``label`` and a ``score``.
+
+    A case has label 1 for a held-out item, and 0 for a train item that the user never viewed. Its
+    score is the item's mean similarity to those of its neighbours that the user viewed in training.
+    """
+
+    def __init__(self, views: DataFrame):
+        side = F.col("item_side")
+        self.pairs = materialize(
+            splits.per_user(views)
+            .groupBy(USER, ITEM)
+            .agg(
+                F.count_if(side == splits.TRAIN).alias("n_train"),
+                F.count_if(side == splits.TEST).alias("n_test"),
+            )
+        )
+        self.train = unit_weights(self.pairs.where(F.col("n_train") > 0))
+        self._test = self.pairs.where(F.col("n_test") > 0).select(USER, ITEM)
+        self._tested_users = self._test.groupBy(USER).agg(F.count("*").alias("n_items"))
+
+    def negatives(self, seed: int = DEFAULT_SEED) -> DataFrame:
+        """Unviewed train items drawn at random for each held-out item, numbered by ``draw_no``."""
+        n_draws = (F.col("n_items") * NEGATIVES_PER_POSITIVE).alias("n_draws")
+        return sample_unseen(self._tested_users.select(USER, n_draws), self.pairs, self._items, seed)
+
+    def sampled_cases(self, seed: int = DEFAULT_SEED) -> DataFrame:
+        """All held-out items and the drawn negatives."""
+        negatives = self.negatives(seed).select(USER, ITEM, F.lit(0))
+        cases = self._test.withColumn("label", F.lit(1)).union(negatives)
+        return cases.join(self._scores, [USER, ITEM], "left").fillna({"score": 0.0})
+
+    def all_cases(self) -> DataFrame:
+        """One row for every case."""
+        slots = fan_out(self._tested_users.select(USER), F.lit(self._items.count), "item_no")
+        offered = lookup(slots, self._items.rows, "item_no", "inner").select(USER, ITEM)
+        scored = offered.join(self._scores, [USER, ITEM], "left")
+        return self._labelled(scored).dropna(subset="label")
+
+    def counted_cases(self) -> DataFrame:
+        """All cases as ``label``, ``score`` and ``copies``, without listing the unrelated ones.
+
+        Cases that are neither viewed nor linked to a viewed item all have label and score 0, so
+        they are counted by subtraction.
+        """
+        related = self._labelled(self._scores)
+        marked = lookup(related, self._items.rows, ITEM).groupBy("label", "score")
+        counts = materialize(marked.agg(F.count("*").alias("copies"), F.count("item_no").alias("known")))
+        n_offered = self._tested_users.count() * self._items.count
+        unrelated = counts.agg(F.lit(0), F.lit(0.0), n_offered - F.sum("known"))
+        cases = counts.drop("known").dropna(subset="label").union(unrelated)
+        return cases.where(F.col("copies") > 0)
+
+    def _labelled(self, scored: DataFrame) -> DataFrame:
+        """Add the tested users' own pairs, and a label that is null for train-only pairs."""
+        own = among(self.pairs, self._tested_users, USER)
+        label = F.when(F.col("n_test") > 0, 1).when(F.col("n_test").isNull(), 0)
+        return scored.join(own, [USER, ITEM], "full").select(
+            USER, ITEM, label.alias("label"), F.coalesce("score", F.lit(0.0)).alias("score")
+        )
+
+    @cached_property
+    def _items(self) -> Ordered:
+        return number_items(self.train.select(ITEM).distinct())
+
+    @cached_property
+    def _scores(self) -> DataFrame:
+        viewed = among(self.train, self._tested_users, USER).withColumnRenamed(ITEM, TARGET)
+        reached = lookup(viewed, materialize(self._neighbourhoods()), TARGET, "inner")
+        return reached.groupBy(USER, F.col(SOURCE).alias(ITEM)).agg(F.avg("similarity").alias("score"))
+
+    def _neighbourhoods(self) -> DataFrame:
+        """Each item, its nearest others, and unrelated items by id to fill its neighbourhood."""
+        k, items = SCORING_NEIGHBOURS, self._items.rows
+        nearest = CoViews(self.train).nearest(k).select(SOURCE, TARGET, "similarity")
+        related = materialize(nearest.union(items.select(ITEM, ITEM, F.lit(1.0))))
+        gaps = related.groupBy(F.col(SOURCE).alias(USER)).agg((k + 1 - F.count("*")).alias("gap"))
+        gaps = gaps.where(F.col("gap") > 0)
+        if gaps.isEmpty():
+            return related
+        taken = among(related.toDF(USER, ITEM, "similarity"), gaps, USER)
+        fillers = first_unseen(gaps, taken, self._items, k).join(gaps, USER)
+        fillers = fillers.where(F.col("rec_rank") <= F.col("gap"))
+        return related.union(fillers.select(USER, ITEM, F.lit(0.0)))
+
+
+def rating_cases(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Cases from ratings with a ``side``: the neighbours of one random train item per user.
+
+    A neighbour's score is its similarity, and its label says whether the user rated it well on the
+    test side. Users without such a rating are not tested.
+    """
+    train = ratings.where(F.col("side") == splits.TRAIN)
+    liked = ratings.where((F.col("side") == splits.TEST) & (F.col("rating") >= LIKED_RATING))
+    # The split ordered pairs by the same seed, so the draw hashes its keys the other way round.
+    drawn = F.min_by(ITEM, F.struct(random_key(ITEM, USER, seed=seed), ITEM)).alias(SOURCE)
+    sources = among(train, liked.select(USER).distinct(), USER).groupBy(USER).agg(drawn)
+    neighbours = rating_neighbours(train).withColumnRenamed(TARGET, ITEM)
+    cases = lookup(sources, neighbours, SOURCE, "inner").join(liked, [USER, ITEM], "left")
+    label = holds(F.col("rating") >= LIKED_RATING).cast("int")
+    return cases.select(USER, SOURCE, ITEM, label.alias("label"), F.col("similarity").alias("score"))

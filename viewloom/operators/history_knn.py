@@ -1,0 +1,124 @@
+"""Ranking items by how close they lie to what a user watched, in a space of audience features.
+
+A history has one row per user and viewed item, with the item's ``point`` and the number of views,
+``copies``, that count as neighbours. An item with no copies is merely seen.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from viewloom.columns import ITEM, USER
+from viewloom.functions.numeric import array_sum
+from viewloom.kernels.distances import DISTANCES_SCHEMA, nearest_distances, rank_by_closeness
+from viewloom.kernels.ranking import RANKED_SCHEMA
+from viewloom.limits import BASKET_ITEMS
+from viewloom.operators.joins import among, hot_groups, lookup, not_among
+from viewloom.operators.ordering import top_per_group
+from viewloom.operators.scoring import best_scores
+from viewloom.operators.tiles import map_tiles
+from viewloom.sources.scratch import materialize
+
+_LANGUAGE = "language_code"
+
+
+def item_points(audiences: DataFrame, catalogue: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Every viewed or catalogued item with its language, ``n_views`` and ``point``.
+
+    A point is the audience's mean age and gender ratio, 0 if unknown, and the given one-hot
+    categories, in which null is a value like any other.
+    """
+    numbers = [F.coalesce(name, F.lit(0.0)).alias(name) for name in ("avg_age", "gender_ratio")]
+    items = audiences.join(catalogue.select(ITEM, "genre_id", _LANGUAGE), ITEM, "full")
+    return items.select(ITEM, _LANGUAGE, "n_views", F.struct(*numbers, *categories).alias("point"))
+
+
+def viewing_history(
+    watched: DataFrame, points: DataFrame, threshold: float, min_views: int = 0
+) -> DataFrame:
+    """Histories of the views above a watch share, or of all views if fewer than ``min_views`` are."""
+    is_watched = F.col("watch_pct") > threshold
+    pairs = watched.groupBy(USER, ITEM).agg(
+        F.count("*").alias("n_views"), F.count_if(is_watched).alias("copies")
+    )
+    if min_views:
+        pairs = materialize(pairs)
+        users = pairs.groupBy(USER).agg((F.sum("copies") < min_views).alias("is_thin"))
+        copies = F.when(F.col("is_thin"), F.col("n_views")).otherwise(F.col("copies"))
+        pairs = lookup(pairs, users, USER, "inner").withColumn("copies", copies)
+    return lookup(pairs.select(USER, ITEM, "copies"), points.select(ITEM, "point"), ITEM, "inner")
+
+
+def recommend_closest(
+    history: DataFrame, users: DataFrame, candidates: DataFrame, k: int, n: int
+) -> DataFrame:
+    """Each user's ``n`` unseen candidates in their language with the least ``distance``.
+
+    The distance is the mean over the ``k`` nearest views of the history.
+    """
+    history = materialize(history)
+    languages = users.select(USER, F.col("primary_language").alias(_LANGUAGE))
+    candidates = candidates.select(_LANGUAGE, ITEM, "point")
+    long_users = hot_groups(history, [USER], BASKET_ITEMS)
+    short = history if long_users is None else not_among(history, long_users, USER)
+    entries = F.collect_list(F.struct(ITEM, "copies", "point")).alias("history")
+    scores = map_tiles(
+        materialize(short.groupBy(USER).agg(entries).join(languages, USER)),
+        candidates,
+        lambda band, block: rank_by_closeness(band, block, k, n),
+        RANKED_SCHEMA,
+        row_key=USER,
+        by=[_LANGUAGE],
+    ).drop("rec_rank")
+    if long_users is not None:
+        offered = lookup(candidates, among(languages, long_users, USER), _LANGUAGE, "inner")
+        cases = not_among(offered, history, USER, ITEM)
+        distances = _tiled_distances(cases, among(history, long_users, USER), k)
+        scores = scores.union(distances.select(USER, ITEM, -F.col("distance")))
+    return best_scores(scores, n).select(USER, "rec_rank", ITEM, F.abs("score").alias("distance"))
+
+
+def mean_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    """For cases of user, item and ``point``: the mean ``distance`` to the ``k`` nearest views."""
+    history = materialize(history.where(F.col("copies") > 0))
+    long_users = hot_groups(history, [USER], BASKET_ITEMS)
+    if long_users is None:
+        return _basket_distances(cases, history, k)
+    short = _basket_distances(cases, not_among(history, long_users, USER), k)
+    long = _tiled_distances(among(cases, long_users, USER), among(history, long_users, USER), k)
+    return short.unionByName(long)
+
+
+def _basket_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    views = F.array_repeat("point", F.least("copies", F.lit(k)).cast("int"))
+    baskets = history.groupBy(USER).agg(F.flatten(F.collect_list(views)).alias("basket"))
+    space = history.schema["point"].dataType
+    distances = F.transform("basket", lambda view: _distance(view, F.col("point"), space))
+    nearest = F.slice(F.sort_array(distances), 1, k)
+    mean = array_sum(nearest) / F.least(F.size("basket"), F.lit(k))
+    return lookup(cases, baskets, USER, "inner").select(USER, ITEM, mean.alias("distance"))
+
+
+def _tiled_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    """Long histories are cut into bands, and the nearest views of all bands are merged."""
+    per_band = map_tiles(
+        history.where(F.col("copies") > 0),
+        materialize(cases.select(USER, ITEM, "point")),
+        lambda band, block: nearest_distances(band, block, k),
+        DISTANCES_SCHEMA,
+        row_key=ITEM,
+        by=[USER],
+    )
+    nearest = top_per_group(per_band, [USER, ITEM], ["distance"], k, "_rank")
+    return nearest.groupBy(USER, ITEM).agg(F.avg("distance").alias("distance"))
+
+
+def _distance(a: Column, b: Column, space: StructType) -> Column:
+    def squared_gap(name: str) -> Column:
+        if isinstance(space[name].dataType, StringType):
+            return F.when(a[name].eqNullSafe(b[name]), 0.0).otherwise(2.0)
+        return (a[name] - b[name]) * (a[name] - b[name])
+
+    return F.sqrt(sum(map(squared_gap, space.names)))

@@ -1,0 +1,118 @@
+"""The recommenders that share one engagement matrix: collaborative, content, hybrid, popular."""
+
+from collections.abc import Collection, Mapping
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, USER
+from viewloom.functions.numeric import ratio
+from viewloom.operators.coviews import CoViews
+from viewloom.operators.item_features import (
+    TEXT_COLUMNS,
+    attribute_features,
+    feature_cosines,
+    text_features,
+)
+from viewloom.operators.joins import among, lookup
+from viewloom.operators.ordering import top
+from viewloom.operators.scoring import Recommender
+from viewloom.operators.similarity import Blend, ItemSimilarity
+from viewloom.operators.unseen import first_unseen, number_items
+from viewloom.operators.views import watch_weights
+from viewloom.sources.scratch import materialize
+
+COLLABORATIVE_WEIGHT = 0.6
+CONTENT_WEIGHT = 0.4
+
+
+class EngagementModel:
+    """Users' watch shares of items, and the similarities and recommendations that follow.
+
+    With ``stop_words``, item features include title and description, if the catalogue has both.
+    """
+
+    def __init__(
+        self, views: DataFrame, catalogue: DataFrame, stop_words: Collection[str] | None = None
+    ):
+        self.weights = materialize(watch_weights(views, catalogue))
+        self._catalogue = catalogue
+        self._stop_words = stop_words
+
+    @property
+    def activity(self) -> DataFrame:
+        """Each user's ``activity``, the sum of their weights, and their ``n_items``."""
+        figures = F.sum("weight").alias("activity"), F.count("*").alias("n_items")
+        return self.weights.groupBy(USER).agg(*figures)
+
+    @property
+    def popularity(self) -> DataFrame:
+        """Each item's ``popularity``, its number of engaged users."""
+        return self.weights.groupBy(ITEM).agg(F.count("*").alias("popularity"))
+
+    @cached_property
+    def collaborative(self) -> ItemSimilarity:
+        """The cosine of two items' weights over users."""
+        return CoViews(self.weights).cosines()
+
+    @cached_property
+    def content(self) -> ItemSimilarity:
+        """The cosine of two items' features, scaled over the model's own items."""
+        items = self._catalogue.join(self.popularity, ITEM, "semi")
+        if self._stop_words is None or not set(TEXT_COLUMNS) <= set(items.columns):
+            return feature_cosines(attribute_features(items))
+        items = materialize(items)
+        return feature_cosines(attribute_features(items).union(text_features(items, self._stop_words)))
+
+    def blend(self, collaborative: float = 0.0, content: float = 0.0) -> Blend:
+        """A mix of the two similarities. One without weight is not computed."""
+        if not (collaborative or content):
+            raise ValueError("a blend needs a weight above 0")
+        blend = [(collaborative, self.collaborative)] if collaborative else []
+        return blend + ([(content, self.content)] if content else [])
+
+    def hybrid(self) -> Blend:
+        return self.blend(COLLABORATIVE_WEIGHT, CONTENT_WEIGHT)
+
+    def recommend(self, blend: Blend, n: int, users: DataFrame | None = None) -> DataFrame:
+        """The ``n`` best unseen items of all users with a history, or of those among ``users``."""
+        return self._recommender.recommend(self._histories(users), blend, n)
+
+    def recommend_each(
+        self, methods: Mapping[str, Blend], n: int, users: DataFrame | None = None
+    ) -> DataFrame:
+        """Like :meth:`recommend` for several blends in one pass, tagged by ``method_name``."""
+        return self._recommender.recommend_each(self._histories(users), methods, n)
+
+    def recommend_with_popularity(
+        self, n: int, popularity_weight: float, users: DataFrame | None = None
+    ) -> DataFrame:
+        """Mix the collaborative score, over the user's best, with popularity, over the greatest."""
+        histories, blend = self._histories(users), self.blend(collaborative=1 - popularity_weight)
+        best = self._recommender.recommend(histories, self.blend(collaborative=1.0), 1)
+        # A best score of 0 means that all the user's scores are 0 at any scale.
+        scale = best.select(USER, ratio(F.lit(1.0), "score", default=1).alias("scale"))
+        scaled = lookup(histories, scale, USER, "inner")
+        scaled = scaled.select(USER, ITEM, (F.col("weight") * F.col("scale")).alias("weight"))
+        share = F.col("popularity") / self.popularity.agg(F.max("popularity")).scalar()
+        bias = self.popularity.select(ITEM, (share * popularity_weight).alias("bias"))
+        return self._recommender.recommend(materialize(scaled), blend, n, bias)
+
+    def most_popular(self, n: int) -> list[str]:
+        """The ids of the ``n`` most popular items, best first."""
+        leaders = top(self.popularity, [-F.col("popularity"), ITEM], n, "item_rank")
+        return [row[ITEM] for row in leaders.collect()]
+
+    def popular_unseen(self, users: DataFrame, n: int) -> DataFrame:
+        """The ``n`` most popular items outside the history of each user, also an empty one."""
+        items = number_items(self.popularity, [-F.col("popularity"), ITEM])
+        found = first_unseen(users, self._histories(users), items, n)
+        return found.select(USER, "rec_rank", ITEM, "popularity")
+
+    @cached_property
+    def _recommender(self) -> Recommender:
+        return Recommender(self.popularity)
+
+    def _histories(self, users: DataFrame | None) -> DataFrame:
+        return self.weights if users is None else among(self.weights, users, USER)

@@ -1,0 +1,112 @@
+"""Feature vectors of items, as rows of item, ``feature_name`` and ``feature_value``."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, USER
+from viewloom.functions.text import adjacent_pairs, words
+from viewloom.operators.joins import lookup, with_figures
+from viewloom.operators.similarity import ItemSimilarity
+from viewloom.sources.scratch import materialize
+
+# Catalogue columns that are one-hot encoded, with the prefix of their feature names.
+ONE_HOT_PREFIXES = {"genre_id": "genre_", "language_code": "lang_"}
+
+TEXT_COLUMNS = ("title", "description")
+
+# What each gender adds to an item's gender ratio. Anything else adds 0.
+GENDER_SCORES = {"M": 1.0, "NB": 0.5}
+
+
+def attribute_features(items: DataFrame) -> DataFrame:
+    """Duration standardised over ``items``, and whichever of genre and language they have."""
+    scale = items.agg(
+        F.avg("minutes").alias("mean"),
+        F.when(F.min("minutes") < F.max("minutes"), F.stddev_pop("minutes")).alias("deviation"),
+    )
+    duration = F.coalesce((F.col("minutes") - F.col("mean")) / F.col("deviation"), F.lit(0.0))
+    features = [_feature(F.lit("duration_scaled"), duration)] + [
+        _feature(F.concat(F.lit(prefix), column), F.lit(1.0))
+        for column, prefix in ONE_HOT_PREFIXES.items()
+        if column in items.columns
+    ]
+    encoded = with_figures(items, scale).select(ITEM, F.inline(F.array(*features)))
+    return encoded.where(F.col("feature_name").isNotNull())
+
+
+def tfidf(
+    items: DataFrame,
+    stop_words: Collection[str],
+    vocabulary_size: int = 100,
+    min_items: int = 2,
+    max_items_pct: int = 80,
+) -> DataFrame:
+    """``term``, ``term_count`` and unit-length TF-IDF ``weight`` for each item's whole text.
+
+    Terms are words and adjacent word pairs. The vocabulary holds the most frequent terms among
+    those found in at least ``min_items`` items and at most ``max_items_pct`` percent of them.
+    """
+    n_items = items.count()
+    text = F.concat_ws(" ", *TEXT_COLUMNS)
+    tokens = items.select(ITEM, words(text, stop_words).alias("tokens"))
+    terms = F.explode(F.concat("tokens", adjacent_pairs(F.col("tokens")))).alias("term")
+    counts = tokens.select(ITEM, terms).groupBy(ITEM, "term").agg(F.count("*").alias("term_count"))
+    counts = materialize(counts)
+    n_holders = F.col("n_holders")
+    vocabulary = (
+        counts.groupBy("term")
+        .agg(F.count("*").alias("n_holders"), F.sum("term_count").alias("n_uses"))
+        .where((n_holders >= min_items) & (n_holders * 100 <= n_items * max_items_pct))
+        .orderBy(F.desc("n_uses"), "term")
+        .limit(vocabulary_size)
+    )
+    weight = F.col("term_count") * (1 + F.log((1 + n_items) / (1 + n_holders)))
+    known = counts.join(F.broadcast(vocabulary), "term")
+    return known.select(ITEM, "term", "term_count", _unit_length(weight).alias("weight"))
+
+
+def text_features(items: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """The TF-IDF weights of :func:`tfidf` as features."""
+    feature = _feature(F.concat(F.lit("term_"), "term"), F.col("weight"))
+    return tfidf(items, stop_words).select(ITEM, feature.alias("feature")).select(ITEM, "feature.*")
+
+
+def feature_cosines(features: DataFrame) -> ItemSimilarity:
+    """The cosine of items' feature vectors; 0 for a vector of zeros."""
+    value = F.col("feature_value")
+    unit = features.where(value != 0).withColumn("feature_value", _unit_length(value))
+    return ItemSimilarity(factors=unit)
+
+
+def demographics(views: DataFrame, users: DataFrame, with_region: bool = True) -> DataFrame:
+    """Each viewed item's ``n_views``, ``avg_age``, ``gender_ratio`` and ``common_region``.
+
+    Every view weighs the same. Leaving out the region makes the shuffle much smaller.
+    """
+    scores = [F.when(F.col("gender") == gender, score) for gender, score in GENDER_SCORES.items()]
+    viewers = lookup(views.select(USER, ITEM), users, USER)
+    parts = viewers.groupBy(ITEM, *(["region"] if with_region else [])).agg(
+        F.count("*").alias("n"),
+        F.count("age").alias("n_ages"),
+        F.sum("age").alias("ages"),
+        F.sum(F.coalesce(*scores, F.lit(0.0))).alias("genders"),
+    )
+    figures = [
+        F.sum("n").alias("n_views"),
+        F.try_divide(F.sum("ages"), F.sum("n_ages")).alias("avg_age"),
+        (F.sum("genders") / F.sum("n")).alias("gender_ratio"),
+    ]
+    if with_region:
+        commonest = F.min(F.when(F.col("region").isNotNull(), F.struct(-F.col("n"), "region")))
+        figures.append(commonest["region"].alias("common_region"))
+    return parts.groupBy(ITEM).agg(*figures)
+
+
+def _feature(name: Column, value: Column) -> Column:
+    return F.struct(name.alias("feature_name"), value.alias("feature_value"))
+
+
+def _unit_length(value: Column) -> Column:
+    return value / F.sqrt(F.sum(value * value).over(Window.partitionBy(ITEM)))

@@ -1,0 +1,78 @@
+"""Recommenders that follow each item to a fixed number of nearest neighbours."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, PUBLISHER, SOURCE, TARGET, USER
+from viewloom.functions.numeric import compared
+from viewloom.operators.coviews import CoViews, centred_cosine
+from viewloom.operators.joins import among, lookup, not_among
+from viewloom.operators.ordering import top_per_group
+from viewloom.operators.scoring import Recommender, linked_scores
+from viewloom.operators.similarity import ItemSimilarity
+from viewloom.sources.scratch import materialize
+
+# Neighbours of an item apart from itself.
+VIEW_NEIGHBOURS = 19
+RATING_NEIGHBOURS = 9
+
+# Ids hold only letters and digits, so this character can set a publisher's id before another.
+_QUALIFIER = "/"
+
+
+def recommend_neighbours(
+    weights: DataFrame, n: int, k: int = VIEW_NEIGHBOURS, full_lists_only: bool = False
+) -> DataFrame:
+    """Each user's ``n`` best unseen items when an item is similar only to its ``k`` neighbours."""
+    coviews = CoViews(weights)
+    neighbours = ItemSimilarity(links=coviews.nearest(k))
+    if full_lists_only:
+        sated = weights.groupBy(USER).count().where(F.col("count") > coviews.items.count() - n)
+        weights = not_among(weights, sated, USER)
+    return Recommender(coviews.items).recommend(weights, [(1.0, neighbours)], n)
+
+
+def recommend_per_publisher(
+    pairs: DataFrame, served: DataFrame, seen: DataFrame, n: int, k: int = VIEW_NEIGHBOURS
+) -> DataFrame:
+    """One neighbour model per publisher, all built and applied in the same job.
+
+    ``pairs`` holds distinct publishers, users and items, ``served`` the publishers and users who
+    get a list, and ``seen`` the users and items to leave out anywhere. Qualifying ids by publisher
+    makes the models blocks of one sparse matrix, so a large publisher is not a large task.
+    """
+
+    def qualified(column: str) -> Column:
+        return F.concat_ws(_QUALIFIER, PUBLISHER, column).alias(column)
+
+    def plain(column: str) -> Column:
+        return F.substring_index(column, _QUALIFIER, -1).alias(column)
+
+    weights = materialize(pairs.select(qualified(USER), qualified(ITEM), F.lit(1.0).alias("weight")))
+    neighbours = materialize(CoViews(weights).nearest(k).select(SOURCE, TARGET, "similarity"))
+    histories = among(weights, served.select(qualified(USER)), USER)
+    scores = linked_scores(histories, neighbours).select(
+        F.substring_index(USER, _QUALIFIER, 1).alias(PUBLISHER), plain(USER), plain(ITEM), "score"
+    )
+    candidates = not_among(scores, seen, USER, ITEM)
+    best = top_per_group(candidates, [PUBLISHER, USER], [-compared("score"), ITEM], n, "rec_rank")
+    return best.select(PUBLISHER, USER, "rec_rank", ITEM, "score")
+
+
+def rating_neighbours(ratings: DataFrame, k: int = RATING_NEIGHBOURS) -> DataFrame:
+    """Each item's ``k`` nearest others by mean-centred ratings, among those positively similar.
+
+    Ratings are positive, so items without a common rater are never positively similar.
+    """
+    measure = centred_cosine(ratings.select(USER).distinct().count())
+    nearest = CoViews(ratings.select(USER, ITEM, F.col("rating").alias("weight"))).nearest(k, measure)
+    return nearest.where(compared("similarity") > 0).drop("product")
+
+
+def recommend_per_rating(ratings: DataFrame, k: int = RATING_NEIGHBOURS) -> DataFrame:
+    """For each rating, as ``source_id``, the item's neighbours that the user has not rated."""
+    sources = ratings.select(USER, F.col(ITEM).alias(SOURCE))
+    neighbours = rating_neighbours(ratings, k).withColumnRenamed(TARGET, ITEM)
+    unrated = not_among(lookup(sources, neighbours, SOURCE, "inner"), ratings, USER, ITEM)
+    renumbered = top_per_group(unrated, [USER, SOURCE], ["neighbor_rank"], k, "rec_rank")
+    return renumbered.select(USER, SOURCE, "rec_rank", ITEM, "similarity")

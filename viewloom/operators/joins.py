@@ -1,0 +1,67 @@
+"""Joins and fan-outs that hold up when one key owns a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.limits import GROUP_ROWS, Limit
+from viewloom.sources.scratch import materialize
+
+_STRIDE = 4096
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join many ``rows`` to a ``table`` that has few rows per key.
+
+    Spark broadcasts the table if it finds it below the broadcast threshold. Otherwise it shuffles
+    both sides, and adaptive execution splits the partitions of hot keys, but only if the join
+    shares its shuffle with no aggregate before or after it. Joining on a hash of the key as well
+    gives the join shuffles of its own, so that the split always applies.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash = F.hash(*(F.col(key).cast("string") for key in keys))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def among(rows: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in ``members``."""
+    return lookup(rows, members.select(*keys), keys, "semi")
+
+
+def not_among(rows: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys do not occur in ``members``."""
+    return lookup(rows, members.select(*keys), keys, "anti")
+
+
+def hot_groups(rows: DataFrame, by: Sequence[str], limit: Limit = GROUP_ROWS) -> DataFrame | None:
+    """Keys and ``group_size`` of the groups with more rows than the limit; None without any."""
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_size"))
+    hot = materialize(sizes.where(F.col("group_size") > limit.of(rows)))
+    return None if hot.isEmpty() else hot
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, for rows that are small but stand for much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def fan_out(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    """Repeat each row ``count`` times, numbering the copies from 1 in the column ``name``.
+
+    The copies are made in strides that are spread over the cluster first, so that a large count
+    needs neither a large array nor a single task.
+    """
+    starts = F.sequence(F.lit(1).cast("long"), count.cast("long"), F.lit(_STRIDE))
+    strides = rows.where(count > 0).withColumn("_start", F.explode(starts))
+    numbers = F.sequence("_start", F.least(F.col("_start") + _STRIDE - 1, count))
+    return spread(strides, *strides.columns).withColumn(name, F.explode(numbers)).drop("_start")
+
+
+def with_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add the columns of a table of at most one row to every row, as a scalar subquery."""
+    packed = figures.select(F.struct(*figures.columns)).scalar()
+    return rows.withColumn("_figures", packed).select(*rows.columns, "_figures.*")

@@ -1,0 +1,174 @@
+"""k-means for several k and many random starts, at the price of a few passes over the data.
+
+Spark ML fits one k from one start at a time, so 20 starts for each of six k would read the data
+thousands of times. Here the starts compete on a bounded importance sample, and the winner of each k
+is then refined on all rows by Lloyd's algorithm, with every k sharing each pass. Inertia and
+silhouette are always those of all rows.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.errors import InsufficientDataError
+from viewloom.functions.numeric import SCORE_DECIMALS, compared, linear_form
+from viewloom.functions.randomness import DEFAULT_SEED, random_fraction
+from viewloom.kernels.arrays import numbers
+from viewloom.kernels.clustering import (
+    cluster_moments,
+    inertia_of,
+    means_of,
+    point_moments,
+    silhouette_sum,
+    trial_fit,
+    weighted_points,
+)
+from viewloom.sources.scratch import materialize
+
+RANDOM_STARTS = 20
+SILHOUETTE_DISTANCE = "squared_euclidean"
+
+_SAMPLE_POINTS = 4096
+_MAX_PASSES = 100
+
+# Refinement ends once moving the centres to the means lowers the inertia by less than this share.
+_TOLERANCE = 2e-4
+
+# Distributed sums differ in their last bits from run to run; figures are cut well above those.
+_SIGNIFICANT_DIGITS = 10
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """Rows belong to their nearest centre; ``moments`` describe the clusters that this gives."""
+
+    columns: Sequence[str]
+    centres: np.ndarray
+    moments: np.ndarray
+
+    @property
+    def k(self) -> int:
+        return len(self.centres)
+
+    @property
+    def n_rows(self) -> int:
+        return int(self.moments[:, 0].sum())
+
+    @property
+    def inertia(self) -> float:
+        return _stable(inertia_of(self.moments))
+
+    def cluster_id(self) -> Column:
+        """The number, from 0, of a row's nearest centre."""
+        distances = F.array(*(linear_form(self.columns, -2 * c, c @ c) for c in self.centres))
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+    def numbered_by(self, column: str) -> "Clustering":
+        """The same clusters, numbered by their rising mean of one column."""
+        means = means_of(self.moments)[:, self.columns.index(column)]
+        order = np.argsort(means.round(SCORE_DECIMALS), kind="stable")
+        return Clustering(self.columns, self.centres[order], self.moments[order])
+
+
+class KMeans:
+    """Clusters the rows of a table, unique in ``key``, on numeric columns with mean 0."""
+
+    def __init__(self, rows: DataFrame, key: str, columns: Sequence[str], seed: int = DEFAULT_SEED):
+        self._columns, self._seed = tuple(columns), seed
+        # Equal rows, such as those of all inactive users, become one weighted point.
+        points = rows.groupBy(*(compared(column).alias(column) for column in columns))
+        self._points = materialize(
+            points.agg(F.count("*").alias("_weight"), F.min(F.xxhash64(key)).alias("_id"))
+        )
+
+    def fit(self, ks: Iterable[int], starts: int = RANDOM_STARTS) -> list[Clustering]:
+        """A clustering without empty clusters for each k."""
+        moving = self._best_starts(sorted(set(ks)), starts)
+        fitted = {}
+        for _ in range(_MAX_PASSES):
+            proposals, moving = moving, []
+            for centres, moments in zip(proposals, self._cluster_moments(proposals)):
+                if moments[:, 0].all():
+                    fitted[len(centres)] = Clustering(self._columns, centres, moments)
+                    gain = moments[:, 0] @ ((means_of(moments) - centres) ** 2).sum(axis=1)
+                    means = means_of(moments).round(SCORE_DECIMALS)
+                    if gain > _TOLERANCE * inertia_of(moments) and (means != centres).any():
+                        moving.append(means)
+            if not moving:
+                break
+        return [fitted[k] for k in sorted(fitted)]
+
+    def silhouettes(self, clusterings: Sequence[Clustering]) -> list[float]:
+        """The mean silhouette of all rows under each clustering, from one pass."""
+        models = [(clustering.centres, clustering.moments) for clustering in clusterings]
+        sums = self._sum_over_points(
+            lambda points, weights: np.array([silhouette_sum(points, weights, *m) for m in models])
+        )
+        return [_stable(value / clustering.n_rows) for value, clustering in zip(sums, clusterings)]
+
+    def _cluster_moments(self, proposals: list[np.ndarray]) -> list[np.ndarray]:
+        def stacked_moments(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            moments = point_moments(points, weights)
+            return np.vstack([cluster_moments(points, moments, centres) for centres in proposals])
+
+        rows = self._sum_over_points(stacked_moments).reshape(-1, len(self._columns) + 2)
+        return np.split(rows, np.cumsum([len(centres) for centres in proposals])[:-1])
+
+    def _sum_over_points(self, figures: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Add up, first within tasks and then in Spark, a fixed-size array computed per batch."""
+
+        def partial_sum(batches):
+            sums = sum(figures(*weighted_points(batch)).ravel() for batch in batches)
+            if np.ndim(sums):
+                yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+
+        parts = self._points.drop("_id").mapInArrow(partial_sum, "cell long, value double")
+        return numbers(parts.groupBy("cell").agg(F.sum("value")).toArrow().sort_by("cell")[1])
+
+    def _best_starts(self, ks: list[int], starts: int) -> list[np.ndarray]:
+        """For each k, the centres of its best trial on the sample. Trials run as Spark tasks."""
+        points, weights = self._importance_sample()
+        if len(points) < ks[-1]:
+            raise InsufficientDataError(
+                f"{ks[-1]} clusters need as many distinct profiles, but there are only {len(points)}"
+            )
+        seed = self._seed
+
+        def run_trials(batches):
+            for batch in batches:
+                for trial in batch["id"].to_pylist():
+                    start, at = divmod(trial, len(ks))
+                    random = np.random.default_rng([seed, ks[at], start])
+                    inertia, centres = trial_fit(points, weights, ks[at], random)
+                    row = {"k": ks[at], "inertia": inertia, "centres": centres.tolist()}
+                    yield pa.RecordBatch.from_pylist([row])
+
+        trials = self._points.sparkSession.range(len(ks) * starts).mapInArrow(
+            run_trials, "k long, inertia double, centres array<array<double>>"
+        )
+        best = trials.groupBy("k").agg(F.min(F.struct("inertia", "centres"))["centres"])
+        return [np.array(centres) for _, centres in sorted(best.collect())]
+
+    def _importance_sample(self) -> tuple[np.ndarray, np.ndarray]:
+        """A weighted sample that favours remote points, which a uniform one would miss.
+
+        Points are drawn by priority sampling (Duffield, Lund and Thorup, 2007), half by weight and
+        half by their share of the variance (Bachem, Lucic and Krause, 2018).
+        """
+        remoteness = F.expr(" + ".join(f"`{column}` * `{column}`" for column in self._columns))
+        importance = F.col("_weight") * (len(self._columns) + remoteness)
+        priority = importance / random_fraction("_id", seed=self._seed)
+        rated = self._points.withColumns({"_importance": importance, "_priority": priority})
+        sample = rated.orderBy(F.desc("_priority"), "_id").limit(_SAMPLE_POINTS + 1).toArrow()
+        bar = numbers(sample["_priority"])[-1] if len(sample) > _SAMPLE_POINTS else 0.0
+        sample = sample[:_SAMPLE_POINTS]
+        points, weights = weighted_points(sample.select([*self._columns, "_weight"]))
+        return points, weights * np.maximum(1.0, bar / numbers(sample["_importance"]))
+
+
+def _stable(figure: float) -> float:
+    return float(f"{figure:.{_SIGNIFICANT_DIGITS}g}")

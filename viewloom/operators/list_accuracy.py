@@ -1,0 +1,204 @@
+"""How well shown recommendation lists match what their users like.
+
+``lists`` is wide: ``method_name``, the user and the slots ``rec1`` to ``recN``. Every row is a list,
+repeated rows too. ``likes`` holds distinct users and items. All methods are scored in one pass.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, METHOD, SOURCE, TARGET, USER
+from viewloom.functions.numeric import compared, ratio, total, whole_quotient
+from viewloom.operators.curves import INNER_TENTHS, confusion, with_best_f1
+from viewloom.operators.joins import fan_out, lookup, not_among, with_figures
+from viewloom.operators.lists import slots_of, to_long
+from viewloom.operators.ordering import ranked
+from viewloom.operators.similarity import ItemSimilarity
+
+# The precision expected of random recommendations, from which lift is measured.
+CHANCE_PRECISION = 0.02
+
+
+def judged_slots(lists: DataFrame, likes: DataFrame) -> DataFrame:
+    """One row per distinct list and slot, null slots included.
+
+    Beside the list's other columns it has its ``items`` and ``copies``, the ``slot_no``, the item,
+    whether that ``is_liked``, any other columns of ``likes``, and the user's ``n_likes``.
+    """
+    slots = slots_of(lists)
+    distinct = lists.groupBy(*lists.drop(*slots).columns, F.array(*slots).alias("items"))
+    counted = distinct.agg(F.count("*").alias("copies"))
+    n_likes = likes.groupBy(USER).agg(F.count("*").alias("n_likes"))
+    owned = lookup(counted, n_likes, USER).fillna({"n_likes": 0})
+    filled = owned.select("*", F.posexplode("items").alias("slot_no", ITEM))
+    judged = lookup(filled, likes.withColumn("is_liked", F.lit(True)), [USER, ITEM])
+    return judged.fillna({"is_liked": False}).withColumn("slot_no", F.col("slot_no") + 1)
+
+
+def macro_precision_recall(
+    lists: DataFrame, likes: DataFrame, scope: DataFrame, by: Sequence[str] = (METHOD,)
+) -> DataFrame:
+    """Mean ``precision`` and ``recall`` over the lists that hold an item and whose user has likes.
+
+    ``scope_violations`` counts the slots of all lists that hold an item outside ``scope``.
+    """
+    slots = lookup(judged_slots(lists, likes), scope.select(ITEM, F.lit(1).alias("in_scope")), ITEM)
+    n_filled, copies = F.size(F.array_compact("items")), F.col("copies")
+    is_hit = F.col("is_liked") & (F.array_position("items", F.col(ITEM)) == F.col("slot_no"))
+    n_evaluated = _count_lists(_has_likes() & (n_filled > 0))
+    is_violation = F.col(ITEM).isNotNull() & F.col("in_scope").isNull()
+    figures = slots.groupBy(*by).agg(
+        n_evaluated.alias("n_evaluated"),
+        ratio(total(ratio(copies, n_filled), is_hit), n_evaluated).alias("precision"),
+        ratio(total(ratio(copies, "n_likes"), is_hit), n_evaluated).alias("recall"),
+        total(copies, is_violation).alias("scope_violations"),
+    )
+    return figures.where(F.col("n_evaluated") > 0)
+
+
+def rank_by_lift(figures: DataFrame) -> DataFrame:
+    """Add each method's ``lift_pct`` over chance and its ``method_rank`` by precision."""
+    precision = F.col("precision")
+    lift = F.when(precision > 0, (precision - CHANCE_PRECISION) * 100 / CHANCE_PRECISION)
+    return ranked(figures.withColumn("lift_pct", lift), [-compared(precision), METHOD], "method_rank")
+
+
+def micro_precision(lists: DataFrame, likes: DataFrame) -> DataFrame:
+    """``hits`` over all slots, empty ones too, of the lists whose user has likes."""
+    figures = judged_slots(lists, likes).groupBy(METHOD)
+    figures = figures.agg(_count_lists(_has_likes()).alias("n_evaluated"), _hits().alias("hits"))
+    n_slots = F.col("n_evaluated") * len(slots_of(lists))
+    return figures.withColumn("precision", ratio("hits", n_slots, default=0))
+
+
+def list_details(lists: DataFrame, likes: DataFrame) -> DataFrame:
+    """Every list whose user has likes, with ``n_likes`` and its number of ``hits``."""
+    judged = judged_slots(lists, likes).where(_has_likes())
+    per_list = judged.groupBy(METHOD, USER, "items", "copies", "n_likes")
+    per_list = per_list.agg(F.count_if("is_liked").alias("hits"))
+    slots = [F.col("items")[at].alias(name) for at, name in enumerate(slots_of(lists))]
+    return fan_out(per_list, F.col("copies"), "copy_no").select(METHOD, USER, "n_likes", "hits", *slots)
+
+
+def pooled_precision_recall(lists: DataFrame, likes: DataFrame, users: DataFrame) -> DataFrame:
+    """Hits over all slots and over all likes of the lists shown to ``users``."""
+    counted = users.select(USER, F.lit(True).alias("counts"))
+    slots = lookup(judged_slots(lists, likes), counted, USER)
+    counts = F.col("counts")
+    figures = slots.groupBy(METHOD).agg(
+        total("copies", counts).alias("n_slots"),
+        _count_lists(counts, F.col("n_likes")).alias("n_possible"),
+        total("copies", counts & F.col("is_liked")).alias("hits"),
+    )
+    return figures.withColumns(
+        {
+            "precision": ratio("hits", "n_slots", default=0),
+            "recall": ratio("hits", "n_possible", default=0),
+        }
+    )
+
+
+def credited_precision(
+    lists: DataFrame, likes: DataFrame, similarity: ItemSimilarity, min_similarity: float
+) -> DataFrame:
+    """Precision in which a miss earns its greatest similarity to a liked item, if high enough."""
+    misses = not_among(to_long(lists).select(USER, ITEM).distinct(), likes, USER, ITEM)
+    liked = likes.select(USER, F.col(ITEM).alias(TARGET))
+    pairs = lookup(misses.withColumnRenamed(ITEM, SOURCE), liked, USER, "inner")
+    close = similarity.of_pairs(pairs, "credit").where(compared("credit") >= min_similarity)
+    credits = close.groupBy(USER, F.col(SOURCE).alias(ITEM)).agg(F.max("credit").alias("credit"))
+
+    n_evaluated = _count_lists(_has_likes())
+    n_slots = n_evaluated * len(slots_of(lists))
+    earnings = _hits() + total(F.col("copies") * F.col("credit"))
+    slots = lookup(judged_slots(lists, likes), credits, [USER, ITEM])
+    figures = slots.groupBy(METHOD).agg(
+        n_evaluated.alias("n_evaluated"),
+        ratio(_hits(), n_slots, default=0).alias("exact_precision"),
+        ratio(earnings, n_slots, default=0).alias("similar_precision"),
+    )
+    return ranked(figures, [-compared("similar_precision"), METHOD], "method_rank")
+
+
+def sweep_like_thresholds(lists: DataFrame, shares: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Likes and hits per method and threshold, from each pair's best ``watch_pct`` in ``shares``."""
+
+    def reaches(threshold: int) -> Column:
+        return F.col("watch_pct") >= threshold / 100
+
+    counts = [F.count_if(reaches(threshold)).alias(f"likes_{threshold}") for threshold in percents]
+    slots = lookup(judged_slots(lists, shares), shares.groupBy(USER).agg(*counts), USER)
+    n_lists = _count_lists(F.lit(True))
+
+    def figures(threshold: int) -> Column:
+        n_likes = F.col(f"likes_{threshold}")
+        return F.struct(
+            F.lit(threshold).alias("threshold_pct"),
+            n_lists.alias("n_lists"),
+            _count_lists(n_likes > 0).alias("lists_with_likes"),
+            (_count_lists(n_likes > 0, n_likes) / n_lists).alias("avg_likes"),
+            total("copies", reaches(threshold)).alias("hits"),
+        )
+
+    per_method = slots.groupBy(METHOD).agg(F.array(*map(figures, percents)).alias("figures"))
+    return per_method.select(METHOD, F.inline("figures"))
+
+
+def sweep_list_depth(ranked_items: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Confusion counts, F1 and curve areas when the first tenths of each ragged list are predicted.
+
+    A case is a list and one of its user's ``outcomes``, which say whether an item ``is_positive``.
+    Only cases that a list names are joined; the rest are counted per user.
+    """
+    is_positive = F.col("is_positive")
+    n_lists = ranked_items.where(F.col("rec_rank") == 1).groupBy(USER).count()
+    classes = lookup(outcomes, n_lists, USER, "inner").agg(
+        total("count", is_positive).alias("positives"), total("count", ~is_positive).alias("negatives")
+    )
+    counts, cells = [], []
+    for step in INNER_TENTHS:
+        is_predicted = F.col("rec_rank") <= whole_quotient(F.col("list_length") * step, 10)
+        counts.append(F.count_if(is_predicted & is_positive).alias(f"tp{step}"))
+        counts.append(F.count_if(is_predicted & ~is_positive).alias(f"fp{step}"))
+        cells.append(confusion(step, *map(F.col, (f"tp{step}", f"fp{step}", *classes.columns))))
+    named = lookup(ranked_items, outcomes, [USER, ITEM], "inner").agg(*counts)
+    sweep = with_figures(named, classes).select(F.inline(F.array(*cells)))
+    return with_best_f1(sweep, len(INNER_TENTHS)).withColumns(_single_point_areas())
+
+
+def single_point_curves(confusions: DataFrame) -> DataFrame:
+    """The corners of the ROC and precision-recall curves of a yes-or-no prediction."""
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    corners = [(tp * 0, fp * 0), (tp, fp), (tp + fn, fp + tn)]
+    points = [
+        F.struct(
+            ratio(hits, tp + fn).alias("tpr"),
+            ratio(false_alarms, fp + tn).alias("fpr"),
+            ratio(hits, hits + false_alarms, default=1).alias("ppv"),
+        )
+        for hits, false_alarms in corners
+    ]
+    return confusions.select("tenths", F.inline(F.array_distinct(F.array(*points))))
+
+
+def _single_point_areas() -> dict[str, Column]:
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    recall, specificity = ratio(tp, tp + fn), ratio(tn, fp + tn)
+    precision, base_rate = ratio(tp, tp + fp, default=1), ratio(tp + fn, tp + fp + fn + tn)
+    pr_auc = (recall * (1 + precision) + (1 - recall) * (precision + base_rate)) / 2
+    return {"roc_auc": (recall + specificity) / 2, "pr_auc": F.when(fp + tn > 0, pr_auc)}
+
+
+def _has_likes() -> Column:
+    return F.col("n_likes") > 0
+
+
+def _hits() -> Column:
+    return total("copies", F.col("is_liked"))
+
+
+def _count_lists(where: Column, each: Column | int = 1) -> Column:
+    """Aggregate over judged slots: add ``each`` once per list that meets ``where``."""
+    return total(F.col("copies") * each, where & (F.col("slot_no") == 1))

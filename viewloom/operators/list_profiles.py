@@ -1,0 +1,134 @@
+"""What recommendation lists contain and whom they serve, whether or not they are right.
+
+``lists`` is wide: ``method_name``, the user and the slots ``rec1`` to ``recN``.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, METHOD, USER
+from viewloom.functions.engagement import LIKED_SHARE
+from viewloom.functions.numeric import holds, percent, ratio, total
+from viewloom.operators.frequencies import stacked
+from viewloom.operators.joins import among, lookup
+from viewloom.operators.lists import slots_of, to_long
+from viewloom.operators.ordering import top_per_group
+from viewloom.operators.views import views_per_item, with_watch_pct
+from viewloom.sources.scratch import materialize
+
+_LEADING_REGIONS = 3
+
+
+def variety(lists: DataFrame, scope: DataFrame) -> DataFrame:
+    """Per method: how many different items it names, and how much of ``scope`` they cover."""
+    marked = _mentions(lists).join(scope.select(ITEM, F.lit(1).alias("in_scope")), ITEM, "left")
+    counts = marked.groupBy(METHOD).agg(
+        total("n_recs").alias("n_recs"),
+        F.count(ITEM).alias("unique_items"),
+        F.count("in_scope").alias("in_scope"),
+    )
+    return counts.withColumn("scope_items", scope.agg(F.count("*")).scalar()).select(
+        METHOD,
+        "n_recs",
+        "unique_items",
+        "scope_items",
+        (F.col("unique_items") - F.col("in_scope")).alias("out_of_scope_items"),
+        percent("unique_items", "scope_items").alias("coverage_pct"),
+        percent("in_scope", "scope_items").alias("in_scope_coverage_pct"),
+        ratio("unique_items", "n_recs").alias("diversity_ratio"),
+    )
+
+
+def overlap(lists: DataFrame) -> DataFrame:
+    """For every two methods: their distinct items, and the recommendations that both make.
+
+    Recommendations are counted by the set of methods that make them, and only those few counts
+    are expanded to pairs of methods.
+    """
+    makers = F.sort_array(F.collect_set(METHOD)).alias("makers")
+    patterns = to_long(lists).groupBy(USER, ITEM).agg(makers).groupBy("makers").count()
+    shared = materialize(
+        patterns.withColumn("method_a", F.explode("makers"))
+        .withColumn("method_b", F.explode("makers"))
+        .groupBy("method_a", "method_b")
+        .agg(F.sum("count").alias("shared_pairs"))
+    )
+    own = shared.where("method_a = method_b").select("method_a", F.col("shared_pairs").alias("pairs_a"))
+    methods = _mentions(lists).groupBy(METHOD).agg(F.count(ITEM))
+    others = methods.toDF("method_b", "items_b").agg(F.collect_list(F.struct("method_b", "items_b")))
+    return (
+        methods.toDF("method_a", "items_a")
+        .withColumn("others", others.scalar())
+        .select("method_a", "items_a", F.inline("others"))
+        .where("method_a <> method_b")
+        .join(own, "method_a", "left")
+        .join(shared, ["method_a", "method_b"], "left")
+        .fillna(0)
+        .withColumn("item_change", F.col("items_b") - F.col("items_a"))
+        .select("method_a", "method_b", "items_a", "items_b", "item_change", "pairs_a", "shared_pairs")
+        .withColumn("overlap_pct", percent("shared_pairs", "pairs_a"))
+    )
+
+
+def mix_against_catalogue(lists: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The share of each genre and language among a method's items and in the catalogue."""
+    dimensions = {name: F.col(name) for name in ("genre_id", "language_code")}
+    categories = catalogue.select(ITEM, stacked(dimensions))
+    named = to_long(lists).select(METHOD, ITEM).distinct().join(categories, ITEM)
+
+    def shares(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+        counts = rows.groupBy(*by, "category").agg(F.count("*").alias("n_items"))
+        totals = counts.groupBy(*by).agg(F.sum("n_items").alias("n_all"))
+        return counts.join(totals, by).withColumn(name, percent("n_items", "n_all")).drop("n_all")
+
+    recommended = shares(named, [METHOD, "dimension"], "rec_pct")
+    available = shares(categories.dropna(), ["dimension"], "catalog_pct").drop("n_items")
+    return recommended.join(available, ["dimension", "category"]).select(
+        METHOD, "dimension", "category", "n_items", "rec_pct", "catalog_pct"
+    )
+
+
+def served_audience(lists: DataFrame, users: DataFrame) -> DataFrame:
+    """Size and age range of each method's known users: in all, by language and in top regions."""
+    dimensions = {"all": F.lit("all"), "language": F.col("primary_language"), "region": F.col("region")}
+    served = lists.select(METHOD, USER).distinct().join(users, USER)
+    groups = materialize(
+        served.select(METHOD, "age", stacked(dimensions))
+        .dropna(subset="category")
+        .groupBy(METHOD, "dimension", "category")
+        .agg(F.count("*").alias("n_users"), F.min("age").alias("min_age"), F.max("age").alias("max_age"))
+    )
+    is_region = F.col("dimension") == "region"
+    order = [-F.col("n_users"), "category"]
+    regions = top_per_group(groups.where(is_region), [METHOD], order, _LEADING_REGIONS, "_rank")
+    return groups.where(~is_region).unionByName(regions.drop("_rank"))
+
+
+def diagnose(lists: DataFrame, views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each distinct recommendation with whether it was watched or liked, and the item's views."""
+    recs = to_long(lists).select(METHOD, USER, ITEM).distinct()
+    relevant = among(views, recs.select(USER, ITEM).distinct(), USER, ITEM)
+    own = with_watch_pct(relevant, catalogue).groupBy(USER, ITEM)
+    own = own.agg(
+        F.count("*").alias("n_own"),
+        F.max("watch_pct").alias("best_pct"),
+        F.min_by("watch_pct", "view_id").alias("first_watch_pct"),
+    )
+    popularity = materialize(views_per_item(views))
+    n_views = F.coalesce("n_views", F.lit(0))
+    return lookup(recs.join(own, [USER, ITEM], "left"), popularity, ITEM).select(
+        METHOD,
+        USER,
+        ITEM,
+        F.col("n_own").isNotNull().alias("watched"),
+        holds(F.col("best_pct") >= LIKED_SHARE).alias("liked"),
+        "first_watch_pct",
+        n_views.alias("item_views"),
+        percent(n_views, popularity.agg(F.sum("n_views")).scalar()).alias("view_share_pct"),
+    )
+
+
+def _mentions(lists: DataFrame) -> DataFrame:
+    """``n_recs`` per method and item. Empty slots leave a null item, so no method is lost."""
+    slots = lists.select(METHOD, F.explode(F.array(*slots_of(lists))).alias(ITEM))
+    return slots.groupBy(METHOD, ITEM).agg(F.count(ITEM).alias("n_recs"))

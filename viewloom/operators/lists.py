@@ -1,0 +1,62 @@
+"""The shapes that recommendation lists come in.
+
+Recommenders return long rows of user, ``rec_rank`` and item. Files hold wide rows with the slots
+``rec1`` to ``recN``, or ragged lines with any number of items.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, USER
+
+
+def slot_names(length: int) -> list[str]:
+    return [f"rec{slot}" for slot in range(1, length + 1)]
+
+
+def slots_of(lists: DataFrame) -> list[str]:
+    """The slot columns of wide lists, in order."""
+    return slot_names(sum(bool(re.fullmatch(r"rec\d+", column)) for column in lists.columns))
+
+
+def to_wide(recs: DataFrame, length: int, by: Sequence[str] = (USER,)) -> DataFrame:
+    """One row per list with ``length`` slots, null where the list is shorter."""
+    slots = [
+        F.max(F.when(F.col("rec_rank") == rank, F.col(ITEM))).alias(name)
+        for rank, name in enumerate(slot_names(length), start=1)
+    ]
+    return recs.groupBy(*by).agg(*slots)
+
+
+def full_lists(recs: DataFrame, length: int) -> DataFrame:
+    """The wide lists of the users who have an item for every slot."""
+    return to_wide(recs, length).dropna()
+
+
+def to_long(lists: DataFrame) -> DataFrame:
+    """One row per non-null slot: the list's other columns, ``slot_no`` and the item."""
+    slots = slots_of(lists)
+    others = [column for column in lists.columns if column not in slots]
+    exploded = lists.select(*others, F.posexplode(F.array(*slots)).alias("slot_no", ITEM))
+    return exploded.where(F.col(ITEM).isNotNull()).withColumn("slot_no", F.col("slot_no") + 1)
+
+
+def parse_ragged_lines(lines: DataFrame) -> DataFrame:
+    """One row per line and distinct item, with ``rec_rank`` and ``list_length``.
+
+    Headers and lines without a user are skipped, and so are empty fields. Nothing is trimmed.
+    """
+    fields = F.col("fields")
+    items = F.array_distinct(F.array_remove(F.slice(fields, 2, F.size(fields)), ""))
+    return (
+        lines.where(~F.substring_index("line_text", ",", 1).isin("", USER))
+        .select("line_id", F.split("line_text", ",").alias("fields"))
+        .select("line_id", fields[0].alias(USER), items.alias("items"))
+        .withColumn("list_length", F.size("items"))
+        .select("line_id", USER, "list_length", F.posexplode_outer("items").alias("place", ITEM))
+        .where(F.col(ITEM).isNotNull())
+        .select("line_id", (F.col("place") + 1).alias("rec_rank"), USER, ITEM, "list_length")
+    )

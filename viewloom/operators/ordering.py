@@ -1,0 +1,117 @@
+"""Ranks, row numbers and running totals that never sort an unbounded group in one task.
+
+An order is a sequence of columns, all ascending; negate a number to put the largest first. It
+should break every tie, so that a retried task numbers its rows as the first attempt did.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from viewloom.functions.numeric import as_column
+from viewloom.operators.joins import hot_groups, lookup, not_among
+from viewloom.sources.scratch import materialize
+
+Order = Sequence[Column | str]
+
+
+@dataclass(frozen=True)
+class Ordered:
+    """Numbered rows, how many there are, and where each running total ends."""
+
+    rows: DataFrame
+    count: int
+    totals: dict[str, int]
+
+
+def top_per_group(df: DataFrame, by: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
+    """The first ``n`` rows of each group. Spark trims every group to ``n`` before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn(rank, place).where(F.col(rank) <= n)
+
+
+def top(df: DataFrame, order: Order, n: int, rank: str) -> DataFrame:
+    """The first ``n`` rows of the whole table, numbered from 1 in the column ``rank``."""
+    keys = [as_column(key).alias(f"key{at}") for at, key in enumerate(order)]
+    entry = F.struct(*keys, F.struct(*df.columns).alias("row"))
+    leaders = df.orderBy(*order).limit(n).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    placed = leaders.select(F.posexplode("entries.row").alias("_place", "_row"))
+    return placed.select("_row.*", (F.col("_place") + 1).alias(rank))
+
+
+def in_order(
+    df: DataFrame, order: Order, position: str, running: Mapping[str, str] | None = None
+) -> Ordered:
+    """Number all rows from 1, and add running totals given as ``{name: integer column}``.
+
+    A distributed sort cuts the table into consecutive slices. One summary row per slice is
+    collected, and tells each slice how much lies before it.
+    """
+    running = running or {}
+    marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    rows = materialize(df.orderBy(*order).withColumns(marks))
+    sums = [F.sum(amount).alias(name) for name, amount in running.items()]
+    summary = [F.count("*").alias("size"), F.min("_serial").alias("first"), *sums]
+    slices = sorted(rows.groupBy("_slice").agg(*summary).collect())
+
+    def before(figure: str) -> Column:
+        return _per_slice(slices, list(accumulate((s[figure] for s in slices), initial=0)))
+
+    within = F.col("_serial") - _per_slice(slices, [s["first"] for s in slices])
+    added = {position: before("size") + within + 1}
+    so_far = Window.partitionBy("_slice").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    for name, amount in running.items():
+        added[name] = before(name) + F.sum(amount).over(so_far)
+    return Ordered(
+        rows=rows.withColumns(added).drop(*marks),
+        count=sum(s["size"] for s in slices),
+        totals={name: sum(s[name] for s in slices) for name in running},
+    )
+
+
+def ranked(df: DataFrame, order: Order, rank: str) -> DataFrame:
+    """Add an int rank from 1 over the whole table."""
+    return in_order(df, order, rank).rows.withColumn(rank, F.col(rank).cast("int"))
+
+
+def in_order_within(df: DataFrame, by: Sequence[str], **orders: Order) -> DataFrame:
+    """Add ``group_size`` and, for each ``name=order``, the row's position in its group from 1.
+
+    Ordinary groups are numbered by a window. Hot groups are sorted across many tasks instead.
+    """
+    hot = hot_groups(df, by)
+    if hot is None:
+        return _number_by_window(df, by, orders)
+    ordinary = _number_by_window(not_among(df, hot, *by), by, orders)
+    return ordinary.unionByName(_number_by_sorting(lookup(df, hot, by, "inner"), hot, by, orders))
+
+
+def _number_by_window(df: DataFrame, by: Sequence[str], orders: Mapping[str, Order]) -> DataFrame:
+    group = Window.partitionBy(*by)
+    whole_group = (Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {}
+    for name, order in orders.items():
+        added[name] = F.row_number().over(group.orderBy(*order)).cast("long")
+        added["group_size"] = F.count("*").over(group.orderBy(*order).rowsBetween(*whole_group))
+    return df.withColumns(added)
+
+
+def _number_by_sorting(
+    rows: DataFrame, groups: DataFrame, by: Sequence[str], orders: Mapping[str, Order]
+) -> DataFrame:
+    for name, order in orders.items():
+        rows = in_order(rows, [*by, *order], name).rows
+    ends = in_order(groups, by, "_group_no", running={"_end": "group_size"}).rows
+    starts = ends.select(*by, (F.col("_end") - F.col("group_size")).alias("_before"))
+    positions = {name: F.col(name) - F.col("_before") for name in orders}
+    return lookup(rows, starts, by, "inner").withColumns(positions).drop("_before")
+
+
+def _per_slice(slices: list[Row], values: list[int]) -> Column:
+    """The entry of ``values`` that belongs to each row's slice."""
+    by_slice = {summary["_slice"]: value for summary, value in zip(slices, values)}
+    dense = ", ".join(f"{by_slice.get(at, 0)}L" for at in range(max(by_slice, default=0) + 1))
+    return F.expr(f"array({dense})[_slice]")

@@ -1,0 +1,106 @@
+"""Personas: clusters of user profiles, how many there should be, and what they look like."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewloom.columns import USER
+from viewloom.functions.randomness import DEFAULT_SEED
+from viewloom.operators.components import PrincipalComponents
+from viewloom.operators.kmeans import SILHOUETTE_DISTANCE, Clustering, KMeans
+from viewloom.operators.profiles import BEHAVIOUR, group_means
+from viewloom.operators.scaling import min_max_scale, standardize
+from viewloom.sources.literals import small_table
+
+CLUSTER = "cluster_id"
+PERSONA_COUNTS = range(3, 9)
+
+# The traits on a persona card, and the profile column behind each.
+CARD_TRAITS = {
+    "views": "num_views",
+    "completion": "avg_completion_rate",
+    "churns": "num_churns",
+    "subs": "num_subscriptions",
+    "age": "age",
+}
+
+
+@dataclass(frozen=True)
+class PersonaSweep:
+    """Clusterings of the same users by rising k, with their silhouettes."""
+
+    clusterings: list[Clustering]
+    silhouettes: list[float]
+
+    @classmethod
+    def run(
+        cls,
+        points: DataFrame,
+        columns: Sequence[str],
+        ks: Iterable[int] = PERSONA_COUNTS,
+        seed: int = DEFAULT_SEED,
+    ) -> "PersonaSweep":
+        kmeans = KMeans(points, USER, columns, seed)
+        clusterings = kmeans.fit(ks)
+        return cls(clusterings, kmeans.silhouettes(clusterings))
+
+    @property
+    def best(self) -> Clustering:
+        """The clustering with the highest silhouette; the smaller k wins a tie."""
+        return self.clusterings[self.silhouettes.index(max(self.silhouettes))]
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add ``cluster_id`` and ``n_clusters`` of the best clustering."""
+        return points.withColumns({CLUSTER: self.best.cluster_id(), "n_clusters": F.lit(self.best.k)})
+
+    def scores(self, spark: SparkSession) -> DataFrame:
+        rows = [
+            (each.k, each.n_rows, each.inertia, silhouette, SILHOUETTE_DISTANCE, each is self.best)
+            for each, silhouette in zip(self.clusterings, self.silhouettes)
+        ]
+        figures = "k int, n_users long, inertia double, silhouette double"
+        return small_table(spark, rows, f"{figures}, distance_kind string, is_best boolean")
+
+
+def scaled_behaviour(profiles: DataFrame) -> DataFrame:
+    """The user and the ten behavioural features, standardised."""
+    return standardize(profiles.select(USER, *BEHAVIOUR), BEHAVIOUR)
+
+
+def assign_personas(profiles: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each user's ``cluster_id`` among ``k`` personas, numbered by rising mean views."""
+    points = scaled_behaviour(profiles)
+    (clustering,) = KMeans(points, USER, BEHAVIOUR, seed).fit([k])
+    return points.select(USER, clustering.numbered_by("num_views").cluster_id().alias(CLUSTER))
+
+
+def persona_means(clustered: DataFrame) -> DataFrame:
+    """Each persona's size, share and mean traits, from profiles with their cluster."""
+    return group_means(clustered, CLUSTER, {f"avg_{t}": column for t, column in CARD_TRAITS.items()})
+
+
+def cards(clustered: DataFrame) -> DataFrame:
+    """:func:`persona_means` with each trait also scaled from 0 to 1 over the personas."""
+    return min_max_scale(persona_means(clustered), {f"scaled_{t}": f"avg_{t}" for t in CARD_TRAITS})
+
+
+def with_names(personas: DataFrame, names: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Add ``name`` and ``description`` from ``{cluster_id: (name, description)}``; null if absent."""
+    rows = [(int(cluster), *texts) for cluster, texts in names.items()]
+    labels = small_table(personas.sparkSession, rows, f"{CLUSTER} int, name string, description string")
+    return personas.join(labels, CLUSTER, "left")
+
+
+def persona_map(points: DataFrame) -> DataFrame:
+    """Each user's first two principal components, and the share of variance that each explains."""
+    components = PrincipalComponents.fit(points, BEHAVIOUR)
+    first, second = components.coordinates(2)
+    return points.select(
+        USER,
+        first.alias("pc1"),
+        second.alias("pc2"),
+        F.lit(components.variance_share(0)).alias("pc1_variance_share"),
+        F.lit(components.variance_share(1)).alias("pc2_variance_share"),
+    )

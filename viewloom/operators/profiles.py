@@ -1,0 +1,112 @@
+"""One row of behaviour per user, and summaries of groups of such rows."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from viewloom.columns import PUBLISHER, USER
+from viewloom.functions.numeric import percent
+from viewloom.operators.frequencies import stacked
+from viewloom.operators.quantiles import exact_quantiles, summarize
+from viewloom.operators.scaling import between_extremes
+from viewloom.operators.views import engaged_pairs
+from viewloom.sources.scratch import materialize
+
+PROFILE_COLUMNS = (
+    "age",
+    "total_watch_time",
+    "avg_watch_time",
+    "num_views",
+    "avg_completion_rate",
+    "median_completion_rate",
+    "unique_content",
+    "num_subscriptions",
+    "num_publishers",
+    "num_churns",
+    "genre_diversity",
+    "lang_diversity",
+)
+
+# What personas are made of. Age describes a persona afterwards but does not shape it.
+BEHAVIOUR = (
+    "total_watch_time",
+    "avg_watch_time",
+    "num_views",
+    "unique_content",
+    "avg_completion_rate",
+    "num_subscriptions",
+    "num_publishers",
+    "num_churns",
+    "genre_diversity",
+    "lang_diversity",
+)
+BEHAVIOUR_AND_AGE = (*BEHAVIOUR, "age")
+
+
+def build_profiles(
+    users: DataFrame,
+    views: DataFrame,
+    catalogue: DataFrame,
+    events: DataFrame,
+    with_median: bool = True,
+) -> DataFrame:
+    """Every user's :data:`PROFILE_COLUMNS` from clean views and subscription events; 0 if absent.
+
+    The median completion rate costs passes of its own and can be left out.
+    """
+
+    def variety(code: str) -> Column:
+        # Genres and languages are short code lists, and a set spares the two distinct shuffles.
+        return F.size(F.collect_set(code)).cast("long")
+
+    pairs = engaged_pairs(views, catalogue, "genre_id", "language_code")
+    pairs = materialize(pairs) if with_median else pairs
+    viewing = pairs.groupBy(USER).agg(
+        F.sum("seconds_viewed").alias("total_watch_time"),
+        F.avg("seconds_viewed").alias("avg_watch_time"),
+        F.count("*").alias("num_views"),
+        F.avg("watch_pct").alias("avg_completion_rate"),
+        F.count("*").alias("unique_content"),
+        variety("genre_id").alias("genre_diversity"),
+        variety("language_code").alias("lang_diversity"),
+    )
+    per_publisher = events.groupBy(USER, PUBLISHER).agg(
+        F.count_if(~F.col("is_cancel")).alias("n_subs"), F.count_if("is_cancel").alias("n_cancels")
+    )
+    subscribing = per_publisher.groupBy(USER).agg(
+        F.sum("n_subs").alias("num_subscriptions"),
+        F.count_if(F.col("n_subs") > 0).alias("num_publishers"),
+        F.sum("n_cancels").alias("num_churns"),
+    )
+    profiles = users.select(USER, "age").join(viewing, USER, "left").join(subscribing, USER, "left")
+    if with_median:
+        medians = exact_quantiles(pairs, [USER], "watch_pct", {"median_completion_rate": 0.5})
+        profiles = profiles.join(medians, USER, "left")
+    return profiles.select(USER, *(c for c in PROFILE_COLUMNS if c in profiles.columns)).fillna(0)
+
+
+def summarize_groups(
+    profiles: DataFrame, group: str, features: Sequence[str] = BEHAVIOUR_AND_AGE
+) -> DataFrame:
+    """For each of a few groups and each feature: size, share, mean, median and scaled mean."""
+    values = stacked({name: F.col(name).cast("double") for name in features}, "feature_name", "value")
+    by = [group, "feature_name"]
+    summary = summarize(profiles.select(group, values), by, "value", {"median_value": 0.5})
+    groups, mean = Window.partitionBy("feature_name"), F.col("mean")
+    return summary.select(
+        *by,
+        F.col("n_rows").alias("n_users"),
+        percent("n_rows", F.sum("n_rows").over(groups)).alias("share_pct"),
+        mean.alias("mean_value"),
+        "median_value",
+        between_extremes(mean, F.min(mean).over(groups), F.max(mean).over(groups)).alias("scaled_mean"),
+    )
+
+
+def group_means(profiles: DataFrame, group: str, means: Mapping[str, str]) -> DataFrame:
+    """Each group's ``n_users``, ``share_pct`` and the means given as ``{name: column}``."""
+    figures = [F.avg(column).alias(name) for name, column in means.items()]
+    groups = materialize(profiles.groupBy(group).agg(F.count("*").alias("n_users"), *figures))
+    share = percent("n_users", groups.agg(F.sum("n_users")).scalar())
+    return groups.select(group, "n_users", share.alias("share_pct"), *means)

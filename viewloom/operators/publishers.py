@@ -1,0 +1,70 @@
+"""Publishers' reach, and the choice of the one publisher that a job serves."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, PUBLISHER, USER
+from viewloom.operators.ordering import in_order
+
+# Sketches of 2**13 registers count small sets all but exactly and large ones to about 1%.
+_SKETCH_BITS = 13
+
+# Quantile sketches place a value within 1/1000 of the wanted rank.
+_QUANTILE_ACCURACY = 1000
+
+
+def most_subscribed(subscriptions: DataFrame) -> Column:
+    """A filter for rows of the publisher with most distinct subscribers."""
+    return _is_leader(_distinct_count(subscriptions, USER, "n"))
+
+
+def broadest(views: DataFrame) -> Column:
+    """A filter for rows of the publisher with most distinct viewed items."""
+    return _is_leader(_distinct_count(views, ITEM, "n"))
+
+
+def rank_publishers(subscriptions: DataFrame, views: DataFrame) -> DataFrame:
+    """Every publisher with its distinct subscribers and viewed items, ranked by each."""
+    subscribers = _distinct_count(subscriptions, USER, "n_subscribers")
+    items = _distinct_count(views, ITEM, "n_items")
+    sizes = subscribers.join(items, PUBLISHER, "full").fillna(0)
+    sizes = in_order(sizes, [-F.col("n_subscribers"), PUBLISHER], "subscriber_rank").rows
+    return in_order(sizes, [-F.col("n_items"), PUBLISHER], "item_rank").rows
+
+
+def estimate_reach(subscriptions: DataFrame, views: DataFrame) -> DataFrame:
+    """Each publisher's views and estimated distinct viewers, items and subscribers.
+
+    Only one fixed-size sketch per publisher and task is shuffled.
+    """
+
+    def estimate(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS))
+
+    viewing = views.groupBy(PUBLISHER).agg(
+        F.count("*").alias("n_views"),
+        estimate(USER).alias("est_viewers"),
+        estimate(ITEM).alias("est_items"),
+    )
+    subscribing = subscriptions.groupBy(PUBLISHER).agg(estimate(USER).alias("est_subscribers"))
+    return viewing.join(subscribing, PUBLISHER, "full").fillna(0)
+
+
+def estimate_watch_quartiles(watched: DataFrame) -> DataFrame:
+    """Each publisher's number of ``watch_pct`` values and their estimated quartiles."""
+    quartiles = {"q1_pct": 0.25, "median_pct": 0.5, "q3_pct": 0.75}
+    sketch = F.percentile_approx("watch_pct", list(quartiles.values()), _QUANTILE_ACCURACY)
+    measured = watched.where(F.col("watch_pct").isNotNull()).groupBy(PUBLISHER)
+    found = measured.agg(F.count("*").alias("n"), sketch.alias("quartiles"))
+    named = [F.col("quartiles")[at].alias(name) for at, name in enumerate(quartiles)]
+    return found.select(PUBLISHER, "n", *named)
+
+
+def _distinct_count(events: DataFrame, column: str, name: str) -> DataFrame:
+    return events.groupBy(PUBLISHER).agg(F.count_distinct(column).alias(name))
+
+
+def _is_leader(sizes: DataFrame) -> Column:
+    """The leader is fetched once and becomes a literal, which Spark pushes into file scans."""
+    leader = sizes.orderBy(F.desc("n"), PUBLISHER).first()
+    return F.col(PUBLISHER) == leader[PUBLISHER] if leader else F.lit(False)

@@ -1,0 +1,77 @@
+"""Exact quantiles for groups of any size."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.operators.joins import among, hot_groups, lookup, not_among
+from viewloom.operators.ordering import in_order
+from viewloom.sources.scratch import materialize
+
+
+def exact_quantiles(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    copies: str | None = None,
+) -> DataFrame:
+    """Linearly interpolated quantiles ``{name: fraction}`` of each group's non-null values.
+
+    A row stands for as many values as its ``copies`` column says. Spark's own percentile holds a
+    group's values in one buffer, so it only gets the groups that were checked to be small.
+    """
+    weight = F.col(copies) if copies else F.lit(1).cast("long")
+    values = df.where(F.col(value).isNotNull()).select(*by, value, weight.alias("_copies"))
+    hot = hot_groups(values, by)
+    if hot is None:
+        return _in_memory(values, by, value, fractions)
+    ordinary = _in_memory(not_among(values, hot, *by), by, value, fractions)
+    return ordinary.unionByName(_by_sorting(among(values, hot, *by), by, value, fractions))
+
+
+def summarize(
+    df: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Per group ``n_rows``, ``n_values``, ``mean`` and exact quantiles, for a few large groups.
+
+    Equal values are counted first, so that only distinct values are shuffled and sorted.
+    """
+    counts = materialize(df.groupBy(*by, value).agg(F.count("*").alias("copies")))
+    n_values = F.sum(F.when(F.col(value).isNotNull(), F.col("copies")).otherwise(0))
+    moments = counts.groupBy(*by).agg(
+        F.sum("copies").alias("n_rows"),
+        n_values.alias("n_values"),
+        F.try_divide(F.sum(F.col(value) * F.col("copies")), n_values).alias("mean"),
+    )
+    return moments.join(exact_quantiles(counts, by, value, fractions, "copies"), list(by), "left")
+
+
+def _in_memory(
+    values: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    wanted = [float(fraction) for fraction in fractions.values()]
+    found = values.groupBy(*by).agg(F.percentile(value, wanted, F.col("_copies")).alias("_found"))
+    return found.select(*by, *(F.col("_found")[at].alias(name) for at, name in enumerate(fractions)))
+
+
+def _by_sorting(
+    values: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    counts = values.groupBy(*by, value).agg(F.sum("_copies").alias("_copies"))
+    rows = in_order(counts, [*by, value], "_row_no", running={"_end": "_copies"}).rows
+    start = F.col("_end") - F.col("_copies")
+    spans = rows.groupBy(*by).agg(F.min(start).alias("_before"), F.sum("_copies").alias("_size"))
+
+    def value_at(index: Column) -> Column:
+        place = F.col("_before") + index
+        return F.max(F.when((start <= place) & (place < F.col("_end")), F.col(value).cast("double")))
+
+    def quantile(fraction: float) -> Column:
+        index = (F.col("_size") - 1) * float(fraction)
+        below, above = value_at(F.floor(index)), value_at(F.ceil(index))
+        return below + (above - below) * F.max(index - F.floor(index))
+
+    quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
+    return lookup(rows, spans, by, "inner").groupBy(*by).agg(*quantiles)

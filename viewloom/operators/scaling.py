@@ -1,0 +1,54 @@
+"""Putting numeric columns on a common scale."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.functions.numeric import compared
+from viewloom.operators.joins import with_figures
+
+
+@dataclass(frozen=True)
+class Standardizer:
+    """Centres columns and divides by their population deviation; a constant one becomes 0.
+
+    Spark ML's scaler divides by the sample deviation and works on vectors only.
+    """
+
+    means: dict[str, float]
+    deviations: dict[str, float | None]
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Standardizer":
+        # Comparing the extremes recognises a constant that rounding gives a tiny deviation.
+        varying = (F.expr(f"if(min(`{c}`) < max(`{c}`), stddev_pop(`{c}`), null)") for c in columns)
+        means, deviations = df.agg(F.array(*map(F.avg, columns)), F.array(*varying)).first()
+        return cls(dict(zip(columns, means)), dict(zip(columns, deviations)))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({name: self._scaled(name) for name in self.means})
+
+    def _scaled(self, name: str) -> Column:
+        deviation = self.deviations[name]
+        return (F.col(name) - self.means[name]) / deviation if deviation else F.lit(0.0)
+
+
+def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return Standardizer.fit(df, columns).transform(df)
+
+
+def between_extremes(value: Column, least: Column, greatest: Column) -> Column:
+    """A value's place from 0 to 1 in a range; null if the range is 0."""
+    return F.when(compared(greatest - least) > 0, (value - least) / (greatest - least))
+
+
+def min_max_scale(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add ``{name: column}`` scaled from 0 at the column's least value to 1 at its greatest."""
+    extremes = df.agg(*(F.array(F.min(c), F.max(c)).alias(name) for name, c in columns.items()))
+    scaled = {
+        name: between_extremes(F.col(column), F.col(name)[0], F.col(name)[1])
+        for name, column in columns.items()
+    }
+    return with_figures(df, extremes).withColumns(scaled)

@@ -1,0 +1,168 @@
+"""Recommending to every user the unseen items most similar to their history.
+
+A user's score for an item is the sum, over the items in their history, of weight times similarity.
+No route below produces a row for each user and item.
+"""
+
+from collections.abc import Mapping
+from functools import cached_property, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, METHOD, SOURCE, TARGET, USER
+from viewloom.functions.numeric import compared
+from viewloom.kernels.arrays import dense, numbers, places, whole
+from viewloom.kernels.ranking import RANKED_SCHEMA, rank_baskets, rank_profiles
+from viewloom.limits import BLOCK_ITEMS
+from viewloom.operators.joins import lookup, not_among
+from viewloom.operators.ordering import top_per_group
+from viewloom.operators.similarity import Blend, ItemSimilarity, blended, feature_entries
+from viewloom.operators.tiles import map_tiles
+from viewloom.operators.unseen import first_unseen, number_items
+from viewloom.sources.scratch import materialize
+
+# The factor that every user holds once, and every item by its bias.
+_BIAS_FACTOR = "bias"
+
+
+class Recommender:
+    """Ranks a set of candidate items, all of them whatever their score, for any users.
+
+    If the candidates fit one block, the similarity matrix is broadcast. Otherwise links are
+    followed by joins and factors are multiplied tile by tile.
+    """
+
+    def __init__(self, items: DataFrame):
+        self._items = items.select(ITEM)
+        self._matrices: dict[ItemSimilarity, np.ndarray] = {}
+
+    def recommend(
+        self, histories: DataFrame, blend: Blend, n: int, bias: DataFrame | None = None
+    ) -> DataFrame:
+        """Each user's ``n`` best unseen items, with ``rec_rank`` and ``score``.
+
+        ``histories`` has distinct users and candidate items with a positive ``weight``. ``bias``
+        may give items a ``bias`` that is added to every user's score.
+        """
+        return self.recommend_each(histories, {"": blend}, n, bias).drop(METHOD)
+
+    def recommend_each(
+        self,
+        histories: DataFrame,
+        methods: Mapping[str, Blend],
+        n: int,
+        bias: DataFrame | None = None,
+    ) -> DataFrame:
+        """Like :meth:`recommend` for several blends at once, tagged by ``method_name``."""
+        if n < 1:
+            raise ValueError("a list needs at least one slot")
+        if any(weight < 0 for blend in methods.values() for weight, _ in blend):
+            raise ValueError("blend weights must not be negative")
+        if self._block is not None:
+            return self._by_broadcast(histories, methods, n, bias)
+        lists = [
+            self._by_shuffle(histories, blended(blend), n, bias).withColumn(METHOD, F.lit(method))
+            for method, blend in methods.items()
+        ]
+        return reduce(DataFrame.unionByName, lists)
+
+    @cached_property
+    def _block(self) -> pa.Array | None:
+        """The sorted candidates, or None if there are more than one block holds."""
+        limit = BLOCK_ITEMS.of(self._items)
+        ids = whole(self._items.orderBy(ITEM).limit(limit + 1).toArrow()[ITEM])
+        return ids if len(ids) <= limit else None
+
+    def _by_broadcast(
+        self, histories: DataFrame, methods: Mapping[str, Blend], n: int, bias: DataFrame | None
+    ) -> DataFrame:
+        similarities = {
+            method: sum(weight * self._matrix(part) for weight, part in blend)
+            for method, blend in methods.items()
+        }
+        offsets = np.zeros(len(self._block))
+        if bias is not None:
+            listed = bias.join(self._items, ITEM, "semi").toArrow()
+            offsets[places(listed[ITEM], self._block)] = numbers(listed["bias"])
+        model = histories.sparkSession.sparkContext.broadcast((self._block, similarities, offsets))
+
+        def rank(batches):
+            for batch in batches:
+                yield from rank_baskets(batch, *model.value, n)
+
+        basket = F.collect_list(F.struct(ITEM, "weight")).alias("basket")
+        return histories.groupBy(USER).agg(basket).mapInArrow(rank, f"{RANKED_SCHEMA}, {METHOD} string")
+
+    def _matrix(self, similarity: ItemSimilarity) -> np.ndarray:
+        """A similarity among the candidates as a square matrix, fetched once."""
+        if similarity not in self._matrices:
+            ids, size = self._block, len(self._block)
+            matrix = np.zeros((size, size))
+            if similarity.links is not None:
+                links = similarity.links.select(SOURCE, TARGET, "similarity").toArrow()
+                cells = places(links[SOURCE], ids), places(links[TARGET], ids)
+                matrix += dense(*cells, links["similarity"], matrix.shape)
+            if similarity.factors is not None:
+                factors = similarity.factors.toArrow()
+                names = factors["feature_name"].unique()
+                cells = places(factors[ITEM], ids), places(factors["feature_name"], names)
+                loadings = dense(*cells, factors["feature_value"], (size, len(names)))
+                matrix += loadings @ loadings.T
+            self._matrices[similarity] = matrix
+        return self._matrices[similarity]
+
+    def _by_shuffle(
+        self, histories: DataFrame, similarity: ItemSimilarity, n: int, bias: DataFrame | None
+    ) -> DataFrame:
+        if similarity.factors is not None or bias is not None:
+            return best_scores(self._tiled_scores(histories, similarity, n, bias), n)
+        # All items without a link score 0, so only the first n of them by id can make a list.
+        users = histories.select(USER).distinct()
+        fillers = first_unseen(users, histories, number_items(self._items), n)
+        linked = not_among(linked_scores(histories, similarity.links), histories, USER, ITEM)
+        scores = linked.union(fillers.select(USER, ITEM, F.lit(0.0)))
+        return best_scores(scores.groupBy(USER, ITEM).agg(F.sum("score").alias("score")), n)
+
+    def _tiled_scores(
+        self, histories: DataFrame, similarity: ItemSimilarity, n: int, bias: DataFrame | None
+    ) -> DataFrame:
+        """The ``n`` best items of every user in every block."""
+        name = F.lit(_BIAS_FACTOR).alias("feature_name")
+        biased = self._items.withColumn("bias", F.lit(0.0))
+        if bias is not None:
+            biased = self._items.join(bias, ITEM, "left").fillna({"bias": 0.0})
+        loadings = biased.select(ITEM, name, F.col("bias").alias("feature_value"))
+        tastes = histories.select(USER, name, F.lit(1.0).alias("feature_value")).distinct()
+        if similarity.factors is not None:
+            loadings = loadings.unionByName(similarity.factors)
+            held = lookup(histories, similarity.factors, ITEM, "inner").groupBy(USER, "feature_name")
+            tastes = tastes.union(held.agg(F.sum(F.col("weight") * F.col("feature_value"))))
+
+        pairs = histories.select(USER, ITEM, F.lit(float("-inf")).alias("score"))
+        if similarity.links is not None:
+            pairs = pairs.union(linked_scores(histories, similarity.links))
+            pairs = pairs.groupBy(USER, ITEM).agg(F.sum("score").alias("score"))
+        return map_tiles(
+            materialize(tastes.groupBy(USER).agg(feature_entries().alias("vector"))),
+            materialize(loadings.groupBy(ITEM).agg(feature_entries().alias("vector"))),
+            lambda users, items: rank_profiles(users, items, n),
+            RANKED_SCHEMA,
+            row_key=USER,
+            pairs=pairs,
+        )
+
+
+def linked_scores(histories: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``score`` of each user for the items that their history links to, seen ones included."""
+    reached = lookup(histories.withColumnRenamed(ITEM, SOURCE), links, SOURCE, "inner")
+    score = F.sum(F.col("weight") * F.col("similarity")).alias("score")
+    return reached.groupBy(USER, F.col(TARGET).alias(ITEM)).agg(score)
+
+
+def best_scores(scores: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` items with the highest ``score``; ties go to the smaller item id."""
+    best = top_per_group(scores, [USER], [-compared("score"), ITEM], n, "rec_rank")
+    return best.select(USER, "rec_rank", ITEM, "score")

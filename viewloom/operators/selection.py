@@ -1,0 +1,38 @@
+"""Choosing the handful of users for whom an entry is handed in."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import USER
+from viewloom.functions.numeric import compared
+from viewloom.operators.ordering import top_per_group
+
+TOP_UP = "top_up"
+
+
+@dataclass(frozen=True)
+class Tier:
+    """A band of activity and how many of its most active users are wanted."""
+
+    name: str
+    quota: int
+    accepts: Callable[[Column], Column]
+
+
+def choose_by_tier(activity: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
+    """The most active users of each ``tier``, topped up by other users where a tier falls short.
+
+    The overall leaders all lead their own tier too, so one trimmed ranking per tier finds both.
+    """
+    size = sum(tier.quota for tier in tiers)
+    level = compared("activity")
+    order = [-level, USER]
+    band = F.coalesce(*(F.when(tier.accepts(level), tier.name) for tier in tiers))
+    leaders = top_per_group(activity.withColumn("tier", band), ["tier"], order, size, "place")
+    quota = F.coalesce(*(F.when(F.col("tier") == tier.name, tier.quota) for tier in tiers))
+    label = F.when(F.col("place") <= quota, F.col("tier")).otherwise(TOP_UP)
+    labelled = leaders.select(USER, label.alias("tier"), "activity")
+    return labelled.orderBy(F.col("tier") == TOP_UP, *order).limit(size)

@@ -1,0 +1,77 @@
+"""Item-by-item similarities in a form that need not list every pair."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, SOURCE, TARGET
+from viewloom.functions.numeric import sparse_dot
+from viewloom.operators.joins import fan_out, lookup
+from viewloom.operators.unseen import number_items
+
+
+@dataclass(frozen=True, eq=False)
+class ItemSimilarity:
+    """The similarity of two items is their link, if any, plus the product of their factors.
+
+    ``links`` has ``source_id``, ``target_id`` and a non-negative ``similarity``, and suits what is
+    sparse, like co-viewing. ``factors`` has the item, ``feature_name`` and ``feature_value``, a
+    bounded number per item, and suits what would link every pair, like a shared language.
+    """
+
+    links: DataFrame | None = None
+    factors: DataFrame | None = None
+
+    def of_pairs(self, pairs: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name`` to rows with two different items as source and target."""
+        found, value = pairs, F.lit(0.0)
+        if self.links is not None:
+            links = self.links.select(SOURCE, TARGET, F.col("similarity").alias("_link"))
+            found = lookup(found, links, [SOURCE, TARGET])
+            value = F.coalesce("_link", value)
+        if self.factors is not None:
+            vectors = self.factors.groupBy(ITEM).agg(F.map_from_entries(feature_entries()))
+            found = lookup(found, vectors.toDF(SOURCE, "_from"), SOURCE)
+            found = lookup(found, vectors.toDF(TARGET, "_to"), TARGET)
+            value = value + sparse_dot(F.col("_from"), F.col("_to"))
+        return found.select(*pairs.columns, value.alias(name))
+
+
+Blend = Sequence[tuple[float, ItemSimilarity]]
+
+
+def blended(blend: Blend) -> ItemSimilarity:
+    """The weighted sum of several similarities as one."""
+    links, factors = [], []
+    for part_no, (weight, part) in enumerate(blend):
+        if part.links is not None:
+            scaled = (F.col("similarity") * weight).alias("similarity")
+            links.append(part.links.select(SOURCE, TARGET, scaled))
+        if part.factors is not None:
+            name = F.concat(F.lit(f"{part_no}:"), "feature_name").alias("feature_name")
+            value = (F.col("feature_value") * math.sqrt(weight)).alias("feature_value")
+            factors.append(part.factors.select(ITEM, name, value))
+    summed = _union(links)
+    if len(links) > 1:
+        summed = summed.groupBy(SOURCE, TARGET).agg(F.sum("similarity").alias("similarity"))
+    return ItemSimilarity(summed, _union(factors))
+
+
+def feature_entries() -> Column:
+    """Aggregate: the features of one item or user as a list of name and value."""
+    return F.collect_list(F.struct("feature_name", "feature_value"))
+
+
+def item_pairs(items: DataFrame) -> DataFrame:
+    """Every pair of different items, the smaller as source, for reports that publish them all."""
+    numbered = number_items(items.select(ITEM)).rows
+    earlier = fan_out(numbered.toDF(TARGET, "target_no"), F.col("target_no") - 1, "item_no")
+    return lookup(earlier, numbered.toDF(SOURCE, "item_no"), "item_no", "inner").select(SOURCE, TARGET)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame | None:
+    return reduce(DataFrame.unionByName, parts) if parts else None

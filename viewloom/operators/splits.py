@@ -1,0 +1,84 @@
+"""Train and test splits of exact size that depend on neither row order nor repeated rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import DAY, ITEM, USER
+from viewloom.functions.calendar import day_number
+from viewloom.functions.numeric import whole_quotient
+from viewloom.functions.randomness import DEFAULT_SEED, random_key
+from viewloom.operators.ordering import in_order, in_order_within
+from viewloom.operators.views import distinct_views
+
+TRAIN, VALIDATION, TEST = "train", "validation", "test"
+
+TRAIN_PCT = 80
+
+# In the split by item order, users with fewer views keep all of them for training.
+MIN_VIEWS_TO_HOLD_OUT = 5
+
+
+def by_time(
+    views: DataFrame, *columns: str, train_pct: int = 60, validation_pct: int = 20
+) -> DataFrame:
+    """Distinct views with ``day_number``, ``view_no`` in time order and their ``side``."""
+    dated = distinct_views(views, *columns, day_number().alias(DAY))
+    ordered = in_order(dated, [DAY, "view_id"], "view_no")
+    view_no = F.col("view_no")
+    side = (
+        F.when(view_no <= ordered.count * train_pct // 100, TRAIN)
+        .when(view_no <= ordered.count * (train_pct + validation_pct) // 100, VALIDATION)
+        .otherwise(TEST)
+    )
+    return ordered.rows.withColumn("side", side)
+
+
+def arrives_last(views: DataFrame, train_pct: int = TRAIN_PCT) -> Column:
+    """A filter for the views that were delivered after the first ``train_pct`` percent."""
+    ordered = in_order(distinct_views(views), ["view_id"], "view_no")
+    first_late = ordered.rows.where(F.col("view_no") == ordered.count * train_pct // 100 + 1).first()
+    return F.col("view_id") >= first_late["view_id"] if first_late else F.lit(False)
+
+
+def per_user(views: DataFrame, *columns: str, train_pct: int = TRAIN_PCT) -> DataFrame:
+    """Distinct views with two splits of each user's history.
+
+    ``time_side`` holds out the latest views and ``item_side`` those last in item order.
+    """
+    dated = distinct_views(views, USER, ITEM, *columns, day_number().alias(DAY))
+    numbered = in_order_within(dated, [USER], by_day=[DAY, "view_id"], by_item=[ITEM, "view_id"])
+    n_views = F.col("group_size")
+    n_train = whole_quotient(n_views * train_pct, 100)
+    return numbered.select(
+        *dated.columns,
+        _side(F.col("by_day") > n_train).alias("time_side"),
+        _side((F.col("by_item") > n_train) & (n_views >= MIN_VIEWS_TO_HOLD_OUT)).alias("item_side"),
+    )
+
+
+def at_random(
+    df: DataFrame, keys: Sequence[str], train_pct: int = TRAIN_PCT, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add a random ``side`` to rows that are unique in ``keys``; an odd remainder goes to test."""
+    ordered = in_order(df, [random_key(*keys, seed=seed), *keys], "_draw")
+    is_test = F.col("_draw") > ordered.count * train_pct // 100
+    return ordered.rows.withColumn("side", _side(is_test)).drop("_draw")
+
+
+def stratified(
+    df: DataFrame,
+    keys: Sequence[str],
+    label: str,
+    validation_pct: int = 20,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Add a random ``side`` that holds out the same share, to the nearest row, of every label."""
+    drawn = in_order_within(df, [label], draw=[random_key(*keys, seed=seed), *keys])
+    quota = whole_quotient(F.col("group_size") * validation_pct + 50, 100)
+    return drawn.select(*df.columns, _side(F.col("draw") <= quota, VALIDATION).alias("side"))
+
+
+def _side(is_held_out: Column, held_out: str = TEST) -> Column:
+    return F.when(is_held_out, held_out).otherwise(TRAIN)

@@ -1,0 +1,94 @@
+"""Subscription state, derived from the unlinked logs of subscriptions and cancellations."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from viewloom.columns import DAY, PUBLISHER, USER
+from viewloom.functions.calendar import DAYS_PER_MONTH, day_number
+from viewloom.functions.numeric import holds, total
+
+PAIR = [USER, PUBLISHER]
+
+
+def subscription_events(subscriptions: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Both logs as one: user, publisher, ``day_number`` and ``is_cancel``."""
+
+    def events(log: DataFrame, is_cancel: bool) -> DataFrame:
+        return log.select(*PAIR, day_number().alias(DAY), F.lit(is_cancel).alias("is_cancel"))
+
+    return events(subscriptions, False).unionByName(events(cancellations, True))
+
+
+def subscribed_on() -> Column:
+    """The day of an event if it is a subscription."""
+    return F.when(~F.col("is_cancel"), F.col(DAY))
+
+
+def cancelled_on() -> Column:
+    """The day of an event if it is a cancellation."""
+    return F.when(F.col("is_cancel"), F.col(DAY))
+
+
+def status(events: DataFrame) -> DataFrame:
+    """Each pair's latest days and ``is_active``. Subscribing on the day of a cancellation wins."""
+    latest = events.groupBy(*PAIR).agg(
+        F.max(subscribed_on()).alias("last_sub_day"),
+        F.max(cancelled_on()).alias("last_cancel_day"),
+    )
+    last_event = F.greatest("last_sub_day", "last_cancel_day")
+    return latest.withColumns(
+        {"last_event_day": last_event, "is_active": holds(F.col("last_sub_day") == last_event)}
+    )
+
+
+def active_pairs(events: DataFrame) -> DataFrame:
+    """The users and publishers whose latest event leaves them subscribed."""
+    return status(events).where("is_active").select(*PAIR)
+
+
+def spells(events: DataFrame) -> DataFrame:
+    """Each subscription day with the first cancellation on or after it as ``end_day``.
+
+    Events are first reduced to one row per pair and day, so the calendar bounds every window.
+    """
+    days = events.groupBy(*PAIR, DAY).agg(
+        F.max(subscribed_on()).alias("start_day"), F.max(cancelled_on()).alias("cancel_day")
+    )
+    latest_first = Window.partitionBy(*PAIR).orderBy(F.desc(DAY))
+    end_day = F.min("cancel_day").over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        days.select(*PAIR, "start_day", end_day.alias("end_day"))
+        .where(F.col("start_day").isNotNull())
+        .withColumn("length_days", F.col("end_day") - F.col("start_day"))
+    )
+
+
+def monthly_churn(events: DataFrame) -> DataFrame:
+    """Each publisher's active and churning users at every month start with a full month after it.
+
+    Spells that one cancellation ends are merged, which leaves disjoint stretches per pair. These
+    are counted by the month starts they span, and only the counts are expanded to months.
+    """
+
+    def next_month_start(day: Column) -> Column:
+        return F.ceil(day / DAYS_PER_MONTH) * DAYS_PER_MONTH
+
+    last_cutoff = events.agg(F.max(DAY) - DAYS_PER_MONTH).scalar()
+    stretches = spells(events).groupBy(*PAIR, "end_day").agg(F.min("start_day").alias("start_day"))
+    spans = stretches.groupBy(
+        PUBLISHER,
+        next_month_start(F.col("start_day")).alias("first_cutoff"),
+        (next_month_start(F.col("end_day")) - DAYS_PER_MONTH).alias("churn_cutoff"),
+    ).agg(F.count("*").alias("n_users"))
+    cutoffs = F.sequence("first_cutoff", "last_cutoff", F.lit(DAYS_PER_MONTH))
+    return (
+        spans.withColumn("last_cutoff", F.least("churn_cutoff", last_cutoff))
+        .where(F.col("first_cutoff") <= F.col("last_cutoff"))
+        .withColumn("cutoff_day", F.explode(cutoffs))
+        .groupBy(PUBLISHER, "cutoff_day")
+        .agg(
+            total("n_users").alias("n_active"),
+            total("n_users", F.col("cutoff_day") == F.col("churn_cutoff")).alias("n_churned"),
+        )
+        .withColumn("churn_rate", F.col("n_churned") / F.col("n_active"))
+    )

@@ -1,0 +1,57 @@
+"""Comparing many rows with many items in bounded tiles, without a row for every pair."""
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM
+from viewloom.functions.randomness import random_part
+from viewloom.limits import BAND_ROWS, BLOCK_ITEMS
+from viewloom.operators.joins import lookup, with_figures
+
+
+def map_tiles(
+    rows: DataFrame,
+    items: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    row_key: str,
+    by: Sequence[str] = (),
+    pairs: DataFrame | None = None,
+) -> DataFrame:
+    """Call ``compare(rows, items)`` so that each row meets each item of its ``by`` group once.
+
+    Every group's rows are hashed into bands and its items into blocks, as many as its size asks
+    for, so a hot group becomes many tiles of the usual size. Both inputs are read twice.
+
+    ``pairs`` may hold a ``score`` for some combinations of ``row_key`` and item. Each row then has
+    those of the tile at hand in a list column ``pairs``.
+    """
+    sides = rows.select(*by, F.lit(True).alias("is_row")).union(items.select(*by, F.lit(False)))
+    grid = sides.groupBy(*by).agg(
+        F.ceil(F.count_if("is_row") / BAND_ROWS.of(rows)).alias("_bands"),
+        F.ceil(F.count_if(~F.col("is_row")) / BLOCK_ITEMS.of(rows)).alias("_blocks"),
+    )
+    bands, blocks = F.col("_bands"), F.col("_blocks")
+    own_band, own_block = random_part(bands, row_key), random_part(blocks, ITEM)
+
+    def every(parts: Column) -> Column:
+        return F.explode(F.when(parts > 0, F.sequence(F.lit(0), parts - 1)))
+
+    def placed(df: DataFrame, **parts: Column) -> DataFrame:
+        df = lookup(df, grid, by, "inner") if by else with_figures(df, grid)
+        for name, part in parts.items():
+            df = df.withColumn(name, part)
+        return df.drop("_bands", "_blocks")
+
+    row_copies = placed(rows, _band=own_band, _block=every(blocks))
+    item_copies = placed(items, _block=own_block, _band=every(bands))
+    if pairs is not None:
+        listed = F.collect_list(F.struct(ITEM, "score")).alias("pairs")
+        in_block = placed(pairs, _block=own_block).groupBy(row_key, "_block").agg(listed)
+        row_copies = row_copies.join(in_block, [row_key, "_block"], "left")
+    tile = [*by, "_band", "_block"]
+    left, right = (side.toDF(*side.columns).groupBy(*tile) for side in (row_copies, item_copies))
+    return left.cogroup(right).applyInArrow(compare, schema)

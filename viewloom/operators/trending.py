@@ -1,0 +1,67 @@
+"""The items most viewed lately, per language."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import DAY, ITEM, USER
+from viewloom.functions.numeric import total
+from viewloom.operators.joins import lookup
+from viewloom.operators.ordering import top_per_group
+from viewloom.sources.scratch import materialize
+
+WINDOW_DAYS = 60
+
+# The window widens to this many days if it holds fewer views than the minimum.
+WIDE_WINDOW_DAYS = 120
+MIN_RECENT_VIEWS = 100
+
+
+def recommend_trending(
+    served: DataFrame, views: DataFrame, catalogue: DataFrame, users: DataFrame, n: int
+) -> DataFrame:
+    """The ``n`` most viewed items for each ``served`` user, with ``n_views`` and their ``basis``.
+
+    The basis is 'language', the recent views in the user's language; without any it is 'recent',
+    all recent views; and if that pool cannot fill the list it is 'overall', views of any date.
+    Lists are made once per language and then handed out. ``views`` needs its ``day_number``.
+    """
+    daily = materialize(views.groupBy(ITEM, DAY).agg(F.count("*").alias("n")))
+    overall = daily.groupBy(ITEM).agg(total("n").alias("n_views"))
+    recent = daily.where(_is_recent(daily)).groupBy(ITEM).agg(total("n").alias("n_views"))
+
+    order = [-F.col("n_views"), ITEM]
+    as_list = F.sort_array(F.collect_list(F.struct(*order, "n_views")))
+    languages = catalogue.select(ITEM, F.col("language_code").alias("primary_language"))
+    leaders = top_per_group(recent.join(languages, ITEM), ["primary_language"], order, n, "_rank")
+    by_language = leaders.groupBy("primary_language").agg(as_list.alias("in_language"))
+
+    def pool(basis: str, items: Column) -> Column:
+        return F.struct(F.lit(basis).alias("basis"), items.alias("items"))
+
+    def leading(counts: DataFrame) -> Column:
+        return counts.orderBy(*order).limit(n).agg(as_list).scalar()
+
+    in_language = F.col("in_language")
+    first_choice = F.when(in_language.isNotNull(), pool("language", in_language)).otherwise(
+        pool("recent", leading(recent))
+    )
+    choice = F.when(F.size("pool.items") >= n, F.col("pool")).otherwise(
+        pool("overall", leading(overall))
+    )
+    speakers = served.select(USER).join(users.select(USER, "primary_language"), USER, "left")
+    pools = lookup(speakers, by_language, "primary_language").select(USER, first_choice.alias("pool"))
+    listed = pools.select(USER, choice.alias("pool")).select(
+        USER, "pool.basis", F.posexplode("pool.items").alias("place", "item")
+    )
+    return listed.select(
+        USER, (F.col("place") + 1).alias("rec_rank"), f"item.{ITEM}", "item.n_views", "basis"
+    )
+
+
+def _is_recent(daily: DataFrame) -> Column:
+    latest = daily.groupBy(DAY).agg(F.sum("n").alias("n")).orderBy(F.desc(DAY)).take(WINDOW_DAYS)
+    if not latest:
+        return F.lit(False)
+    last_day = latest[0][DAY]
+    n_recent = sum(day["n"] for day in latest if day[DAY] > last_day - WINDOW_DAYS)
+    return F.col(DAY) > last_day - (WINDOW_DAYS if n_recent >= MIN_RECENT_VIEWS else WIDE_WINDOW_DAYS)

@@ -1,0 +1,52 @@
+"""Finding items that a user has not seen, at a cost that follows the history and not the catalogue.
+
+``items`` is a table numbered from 1 in ``item_no``. ``seen`` holds distinct users and items.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, USER
+from viewloom.functions.randomness import DEFAULT_SEED, permuted, random_key
+from viewloom.operators.joins import fan_out, lookup, not_among
+from viewloom.operators.ordering import Order, Ordered, in_order, in_order_within
+from viewloom.sources.scratch import materialize
+
+
+def number_items(items: DataFrame, order: Order = (ITEM,)) -> Ordered:
+    return in_order(items, order, "item_no")
+
+
+def first_unseen(users: DataFrame, seen: DataFrame, items: Ordered, n: int) -> DataFrame:
+    """The first ``n`` unseen items, with ``rec_rank``, for ``users``, who include all in ``seen``.
+
+    The t-th unseen item has number t plus the count of seen items that have fewer than t unseen
+    ones before them. Giving every user a seen item 0 brings in those without any history.
+    """
+    taken = lookup(seen, items.rows.select(ITEM, "item_no"), ITEM, "inner").select(USER, "item_no")
+    taken = taken.union(users.select(USER, F.lit(0)))
+    unseen_before = F.col("item_no") - F.col("nth") + 1
+    wanted = F.array(*(F.count_if(unseen_before < t) + (t - 1) for t in range(1, n + 1)))
+    found = in_order_within(taken, [USER], nth=["item_no"]).groupBy(USER).agg(wanted.alias("wanted"))
+    slots = found.select(USER, F.posexplode("wanted").alias("rec_rank", "item_no"))
+    slots = slots.withColumn("rec_rank", F.col("rec_rank") + 1)
+    return lookup(slots, items.rows, "item_no", "inner").drop("item_no")
+
+
+def sample_unseen(
+    quotas: DataFrame, seen: DataFrame, items: Ordered, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw ``n_draws`` different unseen items per user of ``quotas``, or all if there are fewer.
+
+    Each user walks their own random permutation of the items, just far enough to have their quota
+    left after skipping what they have seen.
+    """
+    n_seen = seen.groupBy(USER).agg(F.count("*").alias("n_seen"))
+    users = quotas.join(n_seen, USER, "left").fillna({"n_seen": 0})
+    steps = fan_out(users, F.least(F.col("n_draws") + F.col("n_seen"), F.lit(items.count)), "step")
+    item_no = permuted(F.col("step") - 1, max(items.count, 1), random_key(USER, seed=seed)) + 1
+    visited = materialize(steps.select(USER, "n_draws", "step", item_no.alias("item_no")))
+    fresh = not_among(lookup(visited, items.rows, "item_no", "inner"), seen, USER, ITEM)
+    drawn = in_order_within(fresh, [USER], draw_no=["step"])
+    kept = drawn.where(F.col("draw_no") <= F.col("n_draws"))
+    return kept.select(USER, F.col("draw_no").cast("int"), ITEM)

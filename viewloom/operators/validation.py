@@ -1,0 +1,135 @@
+"""Checks of competition entries, both of handed-in files and of the library's own."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, USER
+from viewloom.functions.numeric import holds, percent, ratio, total
+from viewloom.operators.frequencies import stacked
+from viewloom.operators.joins import not_among
+from viewloom.operators.lists import slot_names, slots_of, to_long
+from viewloom.sources.scratch import materialize
+
+# The competition's format, and the variety below which an entry earns a warning.
+ENTRY_ROWS = 30
+ENTRY_SLOTS = 3
+MIN_UNIQUE_ITEMS = 20
+
+
+def check_files(files: DataFrame, users: DataFrame, catalogue: DataFrame, popular: DataFrame) -> DataFrame:
+    """Count the flaws of each CSV ``body``, and say whether it ``is_valid``.
+
+    A file is a single row, so all but the checks against known ids need no shuffle, and no
+    malformed file can fail the job. ``popular`` holds the few items whose uses are counted.
+    """
+    read = materialize(_read_files(files, popular.agg(F.collect_list(ITEM)).scalar()))
+
+    def unknown(ids: str, known: DataFrame, key: str, name: str) -> DataFrame:
+        named = read.select("file_name", F.explode(ids).alias(key))
+        return not_among(named, known, key).groupBy("file_name").agg(F.count("*").alias(name))
+
+    checked = (
+        read.join(unknown("user_ids", users, USER, "unknown_users"), "file_name", "left")
+        .join(unknown("item_ids", catalogue, ITEM, "unknown_items"), "file_name", "left")
+        .fillna(0)
+    )
+    return checked.select(
+        "file_name",
+        "columns_ok",
+        "n_rows",
+        "missing_values",
+        "duplicate_users",
+        "unknown_users",
+        "unknown_items",
+        "rows_with_repeats",
+        "unique_items",
+        "popular_uses",
+        (F.size(_failed_checks()) == 0).alias("is_valid"),
+    )
+
+
+def verdicts(checked: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each checked file's failed checks and warnings, catalogue coverage and diversity ratio."""
+    n_slots = F.col("n_rows") * ENTRY_SLOTS
+    warnings = _names_of(
+        repeated_items=F.col("rows_with_repeats") > 0,
+        low_diversity=F.col("unique_items") < MIN_UNIQUE_ITEMS,
+        mostly_popular_items=F.col("popular_uses") * 2 > n_slots,
+    )
+    return checked.select(
+        "file_name",
+        "is_valid",
+        F.array_join(_failed_checks(), ";").alias("failed_checks"),
+        F.array_join(warnings, ";").alias("warnings"),
+        percent("unique_items", catalogue.agg(F.count("*")).scalar()).alias("coverage_pct"),
+        ratio("unique_items", n_slots).alias("diversity_ratio"),
+    )
+
+
+def check_entry(entry: DataFrame, scope: DataFrame) -> DataFrame:
+    """For wide lists: each ``check`` with its ``n_failures`` and whether it ``passed``."""
+    n_missing = sum(F.col(name).isNull().cast("long") for name in [USER, *slots_of(entry)])
+    counts = entry.agg(
+        total(n_missing).alias("missing_values"),
+        (F.count(USER) - F.count_distinct(USER)).alias("repeated_users"),
+    )
+    checks = counts.select(stacked({c: F.col(c) for c in counts.columns}, "check", "n_failures"))
+    passed = F.col("n_failures") == 0
+    return checks.withColumn("passed", passed).union(check_scope(to_long(entry), scope))
+
+
+def check_scope(recs: DataFrame, scope: DataFrame) -> DataFrame:
+    """One row like those of :func:`check_entry` that counts the items outside ``scope``."""
+    return not_among(recs, scope, ITEM).agg(
+        F.lit("items_out_of_scope").alias("check"),
+        F.count("*").alias("n_failures"),
+        (F.count("*") == 0).alias("passed"),
+    )
+
+
+def _read_files(files: DataFrame, popular_ids: Column) -> DataFrame:
+    def size(values: Column | str) -> Column:
+        return F.size(values).cast("long")
+
+    def items_of(fields: Column) -> Column:
+        return F.array_remove(F.slice(fields, 2, ENTRY_SLOTS), "")
+
+    lines = F.array_remove(F.split(F.coalesce("body", F.lit("")), r"\r?\n"), "")
+    rows = F.transform(F.slice("lines", 2, F.size("lines")), lambda line: F.split(line, ","))
+    header = ",".join([USER, *slot_names(ENTRY_SLOTS)])
+    parsed = (
+        files.withColumn("lines", lines)
+        .withColumn("rows", rows)
+        .withColumn("users", F.array_remove(F.transform("rows", lambda fields: fields[0]), ""))
+        .withColumn("lists", F.transform("rows", items_of))
+        .withColumn("items", F.flatten("lists"))
+        .withColumns({"user_ids": F.array_distinct("users"), "item_ids": F.array_distinct("items")})
+        .withColumn("popular", popular_ids)
+    )
+    repeating = F.filter("lists", lambda items: F.size(F.array_distinct(items)) < F.size(items))
+    return parsed.select(
+        "file_name",
+        holds(F.get("lines", 0) == header).alias("columns_ok"),
+        size("rows").alias("n_rows"),
+        (size("rows") * (ENTRY_SLOTS + 1) - size("users") - size("items")).alias("missing_values"),
+        (size("users") - size("user_ids")).alias("duplicate_users"),
+        size(repeating).alias("rows_with_repeats"),
+        size("item_ids").alias("unique_items"),
+        size(F.filter("items", lambda item: F.array_contains("popular", item))).alias("popular_uses"),
+        "user_ids",
+        "item_ids",
+    )
+
+
+def _failed_checks() -> Column:
+    counts = ("missing_values", "duplicate_users", "unknown_users", "unknown_items")
+    return _names_of(
+        columns=~F.col("columns_ok"),
+        row_count=F.col("n_rows") != ENTRY_ROWS,
+        **{name: F.col(name) > 0 for name in counts},
+    )
+
+
+def _names_of(**conditions: Column) -> Column:
+    """The names of the conditions that hold."""
+    return F.array_compact(F.array(*(F.when(met, name) for name, met in conditions.items())))

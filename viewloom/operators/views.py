@@ -1,0 +1,96 @@
+"""Cleaning and enriching the view log."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import DAY, ITEM, PUBLISHER, USER
+from viewloom.functions.calendar import with_day_number
+from viewloom.functions.engagement import LIKED_SHARE, is_engaged, watch_pct
+from viewloom.functions.numeric import total
+from viewloom.operators.joins import lookup
+from viewloom.operators.ordering import top
+
+
+def with_watch_pct(views: DataFrame, catalogue: DataFrame, *item_columns: str) -> DataFrame:
+    """Add ``minutes``, ``watch_pct`` and the named catalogue columns; null for unknown items."""
+    items = catalogue.select(ITEM, "minutes", *item_columns)
+    return lookup(views, items, ITEM).withColumn("watch_pct", watch_pct())
+
+
+def distinct_views(views: DataFrame, *columns: Column | str) -> DataFrame:
+    """``view_id`` and the given columns, once per view however often it was delivered."""
+    return views.select("view_id", *columns).distinct()
+
+
+def longest_view(*columns: str) -> Column:
+    """Aggregate: a struct of the view with most seconds, nulls last, then the smallest id."""
+    seconds = F.col("seconds_viewed")
+    order = [seconds.isNull().alias("_untimed"), (-seconds.cast("long")).alias("_shortness")]
+    return F.min(F.struct(*order, "view_id", seconds, *columns)).dropFields("_untimed", "_shortness")
+
+
+def clean(views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each user's longest view of each item, unless even that one is a bounce."""
+    longest = longest_view(PUBLISHER, "rating", DAY).alias("view")
+    chosen = with_day_number(views).groupBy(USER, ITEM).agg(longest).select(USER, ITEM, "view.*")
+    kept = with_watch_pct(chosen, catalogue).where(is_engaged())
+    return kept.select(USER, ITEM, "view_id", PUBLISHER, "seconds_viewed", "rating", DAY, "watch_pct")
+
+
+def engaged_pairs(views: DataFrame, catalogue: DataFrame, *item_columns: str) -> DataFrame:
+    """The users and items of :func:`clean` with ``seconds_viewed`` and ``watch_pct`` only.
+
+    As no particular view has to be chosen, a plain hash aggregate is enough.
+    """
+    engaged = with_watch_pct(views, catalogue, *item_columns).where(is_engaged())
+    return engaged.groupBy(USER, ITEM, *item_columns).agg(
+        F.max("seconds_viewed").alias("seconds_viewed"), F.max("watch_pct").alias("watch_pct")
+    )
+
+
+def watch_weights(views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The sparse user-by-item matrix: each engaged pair with its best watch share as ``weight``."""
+    pairs = engaged_pairs(views, catalogue).where(F.col("watch_pct").isNotNull())
+    return pairs.select(USER, ITEM, F.col("watch_pct").alias("weight"))
+
+
+def unit_weights(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs of user and item as a matrix of ones."""
+    return pairs.select(USER, ITEM, F.lit(1.0).alias("weight"))
+
+
+def cleaning_summary(views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row saying how many views :func:`clean` removes as duplicates and as bounces."""
+    marked = with_watch_pct(views, catalogue).groupBy(USER, ITEM)
+    pairs = marked.agg(F.count("*").alias("n_views"), F.max(is_engaged()).alias("is_kept"))
+    return pairs.agg(
+        total("n_views").alias("views_read"),
+        total(F.col("n_views") - 1).alias("duplicates_removed"),
+        F.count_if(~F.col("is_kept")).alias("low_engagement_removed"),
+        F.count_if("is_kept").alias("views_kept"),
+    )
+
+
+def likes(
+    views: DataFrame, catalogue: DataFrame, threshold: float = LIKED_SHARE, per: Sequence[str] = ()
+) -> DataFrame:
+    """Users and items with a view that reaches the threshold, and its best share, ``per`` group."""
+    liked = with_watch_pct(views, catalogue).where(F.col("watch_pct") >= threshold)
+    return liked.groupBy(USER, ITEM, *per).agg(F.max("watch_pct").alias("watch_pct"))
+
+
+def first_ratings(views: DataFrame) -> DataFrame:
+    """The first ``rating`` that each user gave each item."""
+    rated = views.where(F.col("rating").isNotNull())
+    return rated.groupBy(USER, ITEM).agg(F.min_by("rating", "view_id").alias("rating"))
+
+
+def views_per_item(views: DataFrame) -> DataFrame:
+    return views.groupBy(ITEM).agg(F.count("*").alias("n_views"))
+
+
+def most_viewed(views: DataFrame, n: int) -> DataFrame:
+    """The ``n`` items with most view rows, with ``n_views`` and ``item_rank``."""
+    return top(views_per_item(views), [-F.col("n_views"), ITEM], n, "item_rank")
