@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Cells in the largest array that a kernel builds at once: 8 MB of doubles.
-_CELL_BUDGET = 2**20
+CELL_BUDGET = 2**20
 
 Values = pa.Array | pa.ChunkedArray
 
@@ -49,5 +49,5 @@ def dense_rows(lists: Values, vocabulary: Values) -> np.ndarray:
 
 def strides(n_rows: int, cells_per_row: int) -> Iterator[slice]:
     """Slices of the rows that keep a working array within the cell budget."""
-    step = max(1, _CELL_BUDGET // max(1, cells_per_row))
+    step = max(1, CELL_BUDGET // max(1, cells_per_row))
     return (slice(start, start + step) for start in range(0, n_rows, step))

@@ -83,19 +83,23 @@ def labelled_features(
 ) -> DataFrame:
     """The active pairs with the ten :data:`FEATURES` and the label."""
     history = materialize(history)
-    active = history.where("is_active")
 
     def mean_length(default: int) -> Column:
         return ratio(F.sum("ended_days"), F.sum("n_ended"), default)
 
-    per_user = history.groupBy(USER).agg(mean_length(0).alias("avg_sub_length_user"))
+    starts = F.sort_array(F.collect_set(F.when(F.col("is_active"), F.col("start_day"))))
+    per_user = materialize(
+        history.groupBy(USER)
+        .agg(mean_length(0).alias("avg_sub_length_user"), starts.alias("starts"))
+        .where(F.size("starts") > 0)
+        .join(users.select(USER, "age"), USER, "left")
+    )
     per_publisher = history.groupBy(PUBLISHER).agg(
         ratio(F.sum("n_ended"), F.sum("num_subscriptions")).alias("pub_churn_rate"),
         mean_length(DEFAULT_PUBLISHER_SPELL_DAYS).alias("pub_avg_sub_length"),
     )
-    rows = lookup(active, per_user.join(users.select(USER, "age"), USER, "left"), USER, "inner")
-    rows = lookup(rows, per_publisher, PUBLISHER, "inner")
-    rows = lookup(rows, _viewing_since_start(active, views, cutoff), [USER, "start_day"])
+    rows = lookup(lookup(history.where("is_active"), per_user, USER), per_publisher, PUBLISHER)
+    rows = lookup(rows, _viewing_since_start(per_user, views, cutoff), [USER, "start_day"])
     unviewed = dict.fromkeys(["num_content_viewed", "total_seconds_viewed", "median_seconds_viewed"], 0)
     return (
         rows.fillna({"age": DEFAULT_AGE, **unviewed})
@@ -109,16 +113,15 @@ def _label(cutoff: int, horizon: int) -> Column:
     return holds(F.col("end_day") <= cutoff + horizon).cast("int").alias(LABEL)
 
 
-def _viewing_since_start(active: DataFrame, views: DataFrame, cutoff: int) -> DataFrame:
-    """Viewing at any publisher from each of a user's start days through the cutoff.
+def _viewing_since_start(users: DataFrame, views: DataFrame, cutoff: int) -> DataFrame:
+    """Viewing at any publisher from each of a user's ``starts`` through the cutoff.
 
     Instead of a range join, each view looks up the user's start days, which the calendar bounds.
     Views that follow the same starts and last equally long are counted before they are repeated
     per start, so a median sees at most one row per start and whole number of seconds.
     """
-    starts = active.groupBy(USER).agg(F.sort_array(F.collect_set("start_day")).alias("starts"))
     dated = views.select(USER, "seconds_viewed", day_number().alias(DAY))
-    covered = lookup(dated.where(F.col(DAY) <= cutoff), starts, USER, "inner")
+    covered = lookup(dated.where(F.col(DAY) <= cutoff), users.select(USER, "starts"), USER, "inner")
     followed = F.filter("starts", lambda start: start <= F.col(DAY)).alias("followed")
     return (
         covered.where(F.col(DAY) >= F.col("starts")[0])

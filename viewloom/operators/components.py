@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from viewloom.functions.numeric import SCORE_DECIMALS, linear_form
 

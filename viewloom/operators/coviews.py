@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared, dot, ratio
 from viewloom.functions.randomness import random_part
+from viewloom.kernels.products import PRODUCTS_SCHEMA, basket_products
 from viewloom.limits import BASKET_ITEMS, FACTORED_USERS
-from viewloom.operators.joins import hot_groups, lookup, spread
+from viewloom.operators.interactions import Interactions
+from viewloom.operators.joins import lookup, spread
 from viewloom.operators.ordering import top_per_group
 from viewloom.operators.similarity import ItemSimilarity
+from viewloom.operators.skew import long_histories
 from viewloom.sources.scratch import materialize
 
 # From the inner product of two items and the ``total`` and ``squares`` of each one's weights to
@@ -46,26 +49,25 @@ def centred_cosine(n_users: int) -> Measure:
 
 
 class CoViews:
-    """Item similarities of a matrix given as distinct rows of user, item and positive ``weight``.
+    """The item similarities of a matrix.
 
-    The matrix is read several times, so it should be stored. Pairs come back with ``source_id``,
-    ``target_id``, ``similarity`` and their inner ``product``, which for ones counts common users.
+    Pairs come back with ``source_id``, ``target_id``, ``similarity`` and their inner ``product``,
+    which for weights of 1 counts their common users.
     """
 
-    def __init__(self, weights: DataFrame):
-        long_users = hot_groups(weights, [USER], BASKET_ITEMS)
-        self._factored: list = []
+    def __init__(self, matrix: Interactions):
+        cells, items, long_users = matrix.cells, matrix.items.drop("n_users"), matrix.long_users
+        self._factored: list[str] = []
         if long_users is not None:
-            longest = long_users.orderBy(F.desc("group_size"), USER).take(FACTORED_USERS.of(weights))
+            longest = long_users.orderBy(F.desc("n_items"), USER).take(FACTORED_USERS.of(cells))
             self._factored = [row[USER] for row in longest]
-        self._items = materialize(_item_summaries(weights, self._factored))
-        multiplied = weights.where(~F.col(USER).isin(self._factored)) if self._factored else weights
-        self._products = _pair_products(multiplied, long_users)
-
-    @property
-    def items(self) -> DataFrame:
-        """The distinct items of the matrix."""
-        return self._items.select(ITEM)
+        if self._factored:
+            items = materialize(_with_factored_weights(items, cells, self._factored))
+            is_multiplied = ~F.col(USER).isin(self._factored)
+            cells, long_users = cells.where(is_multiplied), long_users.where(is_multiplied)
+            long_users = None if long_users.isEmpty() else long_users
+        self._items = items.select(ITEM, F.struct(*items.drop(ITEM).columns).alias("summary"))
+        self._products = _pair_products(cells, long_users)
 
     def nearest(self, k: int, measure: Measure = cosine) -> DataFrame:
         """Each item's ``k`` most similar others that share a user, with ``neighbor_rank``."""
@@ -121,7 +123,7 @@ class CoViews:
     def _kind_pairs(self) -> DataFrame:
         """Kinds that share a factored user, each with itself too, as if they shared no other."""
         weights = _factored_weights(self._kinds).select(USER, ITEM, "weight")
-        pairs = _pair_products(weights, hot_groups(weights, [USER], BASKET_ITEMS))
+        pairs = _pair_products(weights, long_histories(weights))
         linked = pairs.select(SOURCE, TARGET).union(self._kinds.select(ITEM, ITEM))
         return linked.withColumn("product", F.lit(0.0))
 
@@ -137,13 +139,12 @@ class CoViews:
         return self._with_summaries(pairs).select(SOURCE, TARGET, product.alias("product"), similarity)
 
 
-def _item_summaries(weights: DataFrame, factored: list) -> DataFrame:
-    weight = F.col("weight")
-    fields = [F.sum(weight).alias("total"), F.sum(weight * weight).alias("squares")]
-    if factored:
-        own = [F.sum(F.when(F.col(USER) == user, weight).otherwise(0.0)) for user in factored]
-        fields.append(F.array(*own).alias("factored"))
-    return weights.groupBy(ITEM).agg(F.struct(*fields).alias("summary"))
+def _with_factored_weights(items: DataFrame, cells: DataFrame, users: list[str]) -> DataFrame:
+    """Add to each item the array ``factored`` of the given users' weights."""
+    own = [F.sum(F.when(F.col(USER) == user, F.col("weight")).otherwise(0.0)) for user in users]
+    vectors = cells.where(F.col(USER).isin(users)).groupBy(ITEM).agg(F.array(*own).alias("factored"))
+    zeros = F.array_repeat(F.lit(0.0), len(users))
+    return items.join(vectors, ITEM, "left").withColumn("factored", F.coalesce("factored", zeros))
 
 
 def _factored_weights(items: DataFrame) -> DataFrame:
@@ -159,24 +160,23 @@ def _pair_products(weights: DataFrame, long_users: DataFrame | None) -> DataFram
     """
     piece = F.lit(0)
     if long_users is not None:
-        weights = lookup(weights, long_users, USER).fillna({"group_size": 1})
-        piece = random_part(F.ceil(F.col("group_size") / BASKET_ITEMS.of(weights)), ITEM)
+        weights = lookup(weights, long_users, USER).fillna({"n_items": 1})
+        piece = random_part(F.ceil(F.col("n_items") / BASKET_ITEMS.of(weights)), ITEM)
     basket = F.collect_list(F.struct(ITEM, "weight")).alias("basket")
     baskets = weights.groupBy(USER, piece.alias("piece")).agg(basket)
-    later = F.slice("basket", F.col("at") + 2, F.size("basket"))
-    entries = baskets.select("basket", F.posexplode("basket").alias("at", "a"))
-    work = entries.select("a", later.alias("partners"))
+    work = baskets.select("basket", F.lit(0).alias("split"))
     if long_users is not None:
-        others = baskets.where(F.col("piece") > 0).toDF(USER, "other_piece", "partners")
+        others = baskets.where(F.col("piece") > 0).toDF(USER, "other_piece", "other_basket")
         units = lookup(baskets, others, USER, "inner").where(F.col("piece") < F.col("other_piece"))
         units = spread(units, USER, "piece", "other_piece")
-        work = work.union(units.select(F.explode("basket"), "partners"))
-    a, b = F.col("a"), F.col("b")
-    return (
-        work.select(a, F.explode("partners").alias("b"))
-        .groupBy(F.least(a[ITEM], b[ITEM]).alias(SOURCE), F.greatest(a[ITEM], b[ITEM]).alias(TARGET))
-        .agg(F.sum(a["weight"] * b["weight"]).alias("product"))
-    )
+        work = work.union(units.select(F.concat("basket", "other_basket"), F.size("basket")))
+
+    def multiply(batches):
+        for batch in batches:
+            yield from basket_products(batch)
+
+    sums = work.mapInArrow(multiply, PRODUCTS_SCHEMA)
+    return sums.groupBy(SOURCE, TARGET).agg(F.sum("product").alias("product"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

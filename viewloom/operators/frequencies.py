@@ -29,7 +29,7 @@ def leading_categories(counts: DataFrame, keep: Mapping[str, int] | None = None)
     """Add ``share_pct`` and ``category_rank``, and cut the dimensions named in ``keep``."""
     counts = materialize(counts)
     totals = counts.groupBy("dimension").agg(F.sum("n").alias("n_all"))
-    placed = in_order_within(counts, ["dimension"], place=[-F.col("n"), "category"])
+    placed = in_order_within(counts, ["dimension"], {"place": [-F.col("n"), "category"]})
     for dimension, n in (keep or {}).items():
         placed = placed.where((F.col("dimension") != dimension) | (F.col("place") <= n))
     return lookup(placed, totals, "dimension", "inner").select(
@@ -62,8 +62,7 @@ def histograms(counts: DataFrame) -> DataFrame:
         *_range_figures(), (F.sum(F.col("fraction.value") * F.col("n")) / F.sum("n")).alias("mean")
     )
     bins, is_flat = F.col("bins"), F.col("least.value") == F.col("greatest.value")
-    part, whole = _place_in_range()
-    index = F.when(is_flat, whole_quotient(bins, 2)).otherwise(whole_quotient(part * bins, whole))
+    index = F.when(is_flat, whole_quotient(bins, 2)).otherwise(_widths_from("least", bins))
     filled = (
         counts.join(F.broadcast(ranges), ["measure", "bins"])
         .groupBy("measure", F.least(index + 1, bins).cast("int").alias("bin_no"))
@@ -94,13 +93,10 @@ def deciles(counts: DataFrame) -> DataFrame:
     """
     counts = materialize(counts)
     figures = counts.agg(*_range_figures(), F.sum("n").alias("n_all"))
-
-    def bin_of(part: Column, whole: Column) -> Column:
-        return F.when(whole > 0, whole_quotient(part * _DECILES + whole - 1, whole)).cast("int")
-
+    below_one = F.col("fraction.bottom") - F.col("fraction.top")
     schemes = {
-        "fixed": bin_of(F.col("fraction.top"), F.col("fraction.bottom")),
-        "observed": F.greatest(bin_of(*_place_in_range()), F.lit(1)),
+        "fixed": _DECILES - whole_quotient(below_one * _DECILES, F.col("fraction.bottom")),
+        "observed": F.greatest(_DECILES - _widths_from("greatest", F.lit(_DECILES)), F.lit(1)),
     }
     placed = with_figures(counts, figures).select("n", stacked(schemes, "scheme", "bin_no"))
     filled = placed.groupBy("scheme", "bin_no").agg(F.sum("n").alias("n"))
@@ -126,11 +122,20 @@ def _range_figures() -> list[Column]:
     return [F.min("fraction").alias("least"), F.max("fraction").alias("greatest")]
 
 
-def _place_in_range() -> tuple[Column, Column]:
-    """(fraction - least) / (greatest - least) as two exact integers."""
+def _widths_from(end: str, bins: Column) -> Column:
+    """The whole bin widths between a fraction and one end of the range; null if the range is 0.
+
+    The arithmetic is on integers: 64-bit ones, or decimals for the rows where those overflow.
+    """
+
+    def widths(kind: str) -> Column:
+        def cross(a: str, b: str) -> Column:
+            return F.try_multiply(F.col(f"{a}.top").cast(kind), f"{b}.bottom")
 
-    def above_least(name: str, scale: str) -> Column:
-        top, bottom = (F.col(f"{name}.{part}").cast("decimal(38, 0)") for part in ("top", "bottom"))
-        return (top * F.col("least.bottom") - bottom * F.col("least.top")) * F.col(f"{scale}.bottom")
+        other_end = "least" if end == "greatest" else "greatest"
+        distance = F.abs(F.try_subtract(cross("fraction", end), cross(end, "fraction")))
+        width = F.try_subtract(cross("greatest", "least"), cross("least", "greatest"))
+        part = F.try_multiply(F.try_multiply(distance, f"{other_end}.bottom"), bins)
+        return whole_quotient(part, F.try_multiply(F.when(width > 0, width), "fraction.bottom"))
 
-    return above_least("fraction", "greatest"), above_least("greatest", "fraction")
+    return F.coalesce(widths("long"), widths("decimal(38, 0)"))

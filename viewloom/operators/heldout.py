@@ -10,11 +10,11 @@ from viewloom.functions.numeric import holds
 from viewloom.functions.randomness import DEFAULT_SEED, random_key
 from viewloom.operators import splits
 from viewloom.operators.coviews import CoViews
+from viewloom.operators.interactions import Interactions
 from viewloom.operators.item_knn import rating_neighbours
 from viewloom.operators.joins import among, fan_out, lookup
-from viewloom.operators.ordering import Ordered, top_per_group
+from viewloom.operators.ordering import Ordered
 from viewloom.operators.unseen import first_unseen, number_items, sample_unseen
-from viewloom.operators.views import unit_weights
 from viewloom.sources.scratch import materialize
 
 # Neighbours of an item, apart from itself, over which its score is averaged.
@@ -31,16 +31,16 @@ class ItemHoldout:
     """
 
     def __init__(self, views: DataFrame):
-        side = F.col("item_side")
+        side = F.col(splits.ITEM_SIDE)
         self.pairs = materialize(
-            splits.per_user(views)
+            splits.per_user(views, [splits.ITEM_SIDE])
             .groupBy(USER, ITEM)
             .agg(
                 F.count_if(side == splits.TRAIN).alias("n_train"),
                 F.count_if(side == splits.TEST).alias("n_test"),
             )
         )
-        self.train = unit_weights(self.pairs.where(F.col("n_train") > 0))
+        self.train = Interactions(self.pairs.where(F.col("n_train") > 0))
         self._test = self.pairs.where(F.col("n_test") > 0).select(USER, ITEM)
         self._tested_users = self._test.groupBy(USER).agg(F.count("*").alias("n_items"))
 
@@ -71,7 +71,7 @@ class ItemHoldout:
         related = self._labelled(self._scores)
         marked = lookup(related, self._items.rows, ITEM).groupBy("label", "score")
         counts = materialize(marked.agg(F.count("*").alias("copies"), F.count("item_no").alias("known")))
-        n_offered = self._tested_users.count() * self._items.count
+        n_offered = self._tested_users.agg(F.count("*")).scalar() * self._items.count
         unrelated = counts.agg(F.lit(0), F.lit(0.0), n_offered - F.sum("known"))
         cases = counts.drop("known").dropna(subset="label").union(unrelated)
         return cases.where(F.col("copies") > 0)
@@ -86,12 +86,12 @@ class ItemHoldout:
 
     @cached_property
     def _items(self) -> Ordered:
-        return number_items(self.train.select(ITEM).distinct())
+        return number_items(self.train.items.select(ITEM))
 
     @cached_property
     def _scores(self) -> DataFrame:
-        viewed = among(self.train, self._tested_users, USER).withColumnRenamed(ITEM, TARGET)
-        reached = lookup(viewed, materialize(self._neighbourhoods()), TARGET, "inner")
+        viewed = self.train.colocated(among(self.train.cells, self._tested_users, USER))
+        reached = lookup(viewed.withColumnRenamed(ITEM, TARGET), self._neighbourhoods(), TARGET, "inner")
         return reached.groupBy(USER, F.col(SOURCE).alias(ITEM)).agg(F.avg("similarity").alias("score"))
 
     def _neighbourhoods(self) -> DataFrame:
@@ -106,7 +106,7 @@ class ItemHoldout:
         taken = among(related.toDF(USER, ITEM, "similarity"), gaps, USER)
         fillers = first_unseen(gaps, taken, self._items, k).join(gaps, USER)
         fillers = fillers.where(F.col("rec_rank") <= F.col("gap"))
-        return related.union(fillers.select(USER, ITEM, F.lit(0.0)))
+        return materialize(related.union(fillers.select(USER, ITEM, F.lit(0.0))))
 
 
 def rating_cases(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -117,7 +117,7 @@ def rating_cases(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """
     train = ratings.where(F.col("side") == splits.TRAIN)
     liked = ratings.where((F.col("side") == splits.TEST) & (F.col("rating") >= LIKED_RATING))
-    # The split ordered pairs by the same seed, so the draw hashes its keys the other way round.
+    # The split ordered pairs by the same seed, so the draw hashes its keys in the opposite order.
     drawn = F.min_by(ITEM, F.struct(random_key(ITEM, USER, seed=seed), ITEM)).alias(SOURCE)
     sources = among(train, liked.select(USER).distinct(), USER).groupBy(USER).agg(drawn)
     neighbours = rating_neighbours(train).withColumnRenamed(TARGET, ITEM)

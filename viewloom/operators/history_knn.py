@@ -14,10 +14,10 @@ from viewloom.columns import ITEM, USER
 from viewloom.functions.numeric import array_sum
 from viewloom.kernels.distances import DISTANCES_SCHEMA, nearest_distances, rank_by_closeness
 from viewloom.kernels.ranking import RANKED_SCHEMA
-from viewloom.limits import BASKET_ITEMS
-from viewloom.operators.joins import among, hot_groups, lookup, not_among
+from viewloom.operators.joins import among, lookup, not_among, spread
 from viewloom.operators.ordering import top_per_group
 from viewloom.operators.scoring import best_scores
+from viewloom.operators.skew import long_histories
 from viewloom.operators.tiles import map_tiles
 from viewloom.sources.scratch import materialize
 
@@ -61,7 +61,7 @@ def recommend_closest(
     history = materialize(history)
     languages = users.select(USER, F.col("primary_language").alias(_LANGUAGE))
     candidates = candidates.select(_LANGUAGE, ITEM, "point")
-    long_users = hot_groups(history, [USER], BASKET_ITEMS)
+    long_users = long_histories(history)
     short = history if long_users is None else not_among(history, long_users, USER)
     entries = F.collect_list(F.struct(ITEM, "copies", "point")).alias("history")
     scores = map_tiles(
@@ -83,7 +83,7 @@ def recommend_closest(
 def mean_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame:
     """For cases of user, item and ``point``: the mean ``distance`` to the ``k`` nearest views."""
     history = materialize(history.where(F.col("copies") > 0))
-    long_users = hot_groups(history, [USER], BASKET_ITEMS)
+    long_users = long_histories(history)
     if long_users is None:
         return _basket_distances(cases, history, k)
     short = _basket_distances(cases, not_among(history, long_users, USER), k)
@@ -98,7 +98,8 @@ def _basket_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame
     distances = F.transform("basket", lambda view: _distance(view, F.col("point"), space))
     nearest = F.slice(F.sort_array(distances), 1, k)
     mean = array_sum(nearest) / F.least(F.size("basket"), F.lit(k))
-    return lookup(cases, baskets, USER, "inner").select(USER, ITEM, mean.alias("distance"))
+    paired = lookup(spread(cases, USER, ITEM), materialize(baskets), USER, "inner")
+    return paired.select(USER, ITEM, mean.alias("distance"))
 
 
 def _tiled_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame:

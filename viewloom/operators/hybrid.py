@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, USER
 from viewloom.functions.numeric import ratio
 from viewloom.operators.coviews import CoViews
+from viewloom.operators.interactions import Interactions
 from viewloom.operators.item_features import (
     TEXT_COLUMNS,
     attribute_features,
@@ -37,6 +38,7 @@ class EngagementModel:
         self, views: DataFrame, catalogue: DataFrame, stop_words: Collection[str] | None = None
     ):
         self.weights = materialize(watch_weights(views, catalogue))
+        self._matrix = Interactions(self.weights, "weight")
         self._catalogue = catalogue
         self._stop_words = stop_words
 
@@ -49,12 +51,12 @@ class EngagementModel:
     @property
     def popularity(self) -> DataFrame:
         """Each item's ``popularity``, its number of engaged users."""
-        return self.weights.groupBy(ITEM).agg(F.count("*").alias("popularity"))
+        return self._matrix.items.select(ITEM, F.col("n_users").alias("popularity"))
 
     @cached_property
     def collaborative(self) -> ItemSimilarity:
         """The cosine of two items' weights over users."""
-        return CoViews(self.weights).cosines()
+        return CoViews(self._matrix).cosines()
 
     @cached_property
     def content(self) -> ItemSimilarity:
@@ -112,7 +114,7 @@ class EngagementModel:
 
     @cached_property
     def _recommender(self) -> Recommender:
-        return Recommender(self.popularity)
+        return Recommender(self._matrix)
 
     def _histories(self, users: DataFrame | None) -> DataFrame:
         return self.weights if users is None else among(self.weights, users, USER)

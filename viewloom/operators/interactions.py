@@ -1,0 +1,60 @@
+"""The sparse user-by-item matrix from which similarities and recommendations are made."""
+
+from functools import cached_property
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import ITEM, USER
+from viewloom.kernels.arrays import whole
+from viewloom.limits import BASKET_ITEMS, BLOCK_ITEMS
+from viewloom.operators.joins import spread
+from viewloom.operators.skew import long_histories
+from viewloom.sources.scratch import materialize
+
+
+class Interactions:
+    """``cells`` of distinct user and item with a positive ``weight``, and facts about their shape.
+
+    The cells are read several times, so they should come from a stored table. Each fact is worked
+    out once, when it is first needed.
+    """
+
+    def __init__(self, pairs: DataFrame, weight: str | None = None):
+        """``weight`` names the column of weights; without it every pair weighs 1."""
+        value = F.col(weight).cast("double") if weight else F.lit(1.0)
+        self.cells = pairs.select(USER, ITEM, value.alias("weight"))
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """Each item with its ``n_users`` and the ``total`` and ``squares`` of its weights."""
+        weight = F.col("weight")
+        return materialize(
+            self.cells.groupBy(ITEM).agg(
+                F.count("*").alias("n_users"),
+                F.sum(weight).alias("total"),
+                F.sum(weight * weight).alias("squares"),
+            )
+        )
+
+    @cached_property
+    def item_block(self) -> pa.Array | None:
+        """The sorted item ids, or None if there are more than one block holds."""
+        limit = BLOCK_ITEMS.of(self.cells)
+        ids = whole(self.items.select(ITEM).orderBy(ITEM).limit(limit + 1).toArrow()[ITEM])
+        return ids if len(ids) <= limit else None
+
+    @cached_property
+    def long_users(self) -> DataFrame | None:
+        """The users whose items overflow a basket. With few items in all, nobody's can."""
+        if self.item_block is not None and len(self.item_block) <= BASKET_ITEMS.of(self.cells):
+            return None
+        return long_histories(self.cells)
+
+    def colocated(self, cells: DataFrame) -> DataFrame:
+        """Bring each user's cells together, unless some history is too long for that.
+
+        If the cells are then multiplied by a broadcast table, sums per user need no shuffle.
+        """
+        return spread(cells, USER) if self.long_users is None else cells

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
 from viewloom.functions.text import adjacent_pairs, words
-from viewloom.operators.joins import lookup, with_figures
+from viewloom.operators.joins import lookup, spread, with_figures
 from viewloom.operators.similarity import ItemSimilarity
 from viewloom.sources.scratch import materialize
 
@@ -50,7 +50,8 @@ def tfidf(
     """
     n_items = items.count()
     text = F.concat_ws(" ", *TEXT_COLUMNS)
-    tokens = items.select(ITEM, words(text, stop_words).alias("tokens"))
+    # Shuffling the texts by item moves fewer bytes than shuffling their terms would.
+    tokens = spread(items, ITEM).select(ITEM, words(text, stop_words).alias("tokens"))
     terms = F.explode(F.concat("tokens", adjacent_pairs(F.col("tokens")))).alias("term")
     counts = tokens.select(ITEM, terms).groupBy(ITEM, "term").agg(F.count("*").alias("term_count"))
     counts = materialize(counts)

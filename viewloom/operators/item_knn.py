@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, PUBLISHER, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared
 from viewloom.operators.coviews import CoViews, centred_cosine
+from viewloom.operators.interactions import Interactions
 from viewloom.operators.joins import among, lookup, not_among
 from viewloom.operators.ordering import top_per_group
 from viewloom.operators.scoring import Recommender, linked_scores
@@ -21,15 +22,15 @@ _QUALIFIER = "/"
 
 
 def recommend_neighbours(
-    weights: DataFrame, n: int, k: int = VIEW_NEIGHBOURS, full_lists_only: bool = False
+    matrix: Interactions, n: int, k: int = VIEW_NEIGHBOURS, full_lists_only: bool = False
 ) -> DataFrame:
     """Each user's ``n`` best unseen items when an item is similar only to its ``k`` neighbours."""
-    coviews = CoViews(weights)
-    neighbours = ItemSimilarity(links=coviews.nearest(k))
+    histories = matrix.cells
     if full_lists_only:
-        sated = weights.groupBy(USER).count().where(F.col("count") > coviews.items.count() - n)
-        weights = not_among(weights, sated, USER)
-    return Recommender(coviews.items).recommend(weights, [(1.0, neighbours)], n)
+        n_unseen = matrix.items.agg(F.count("*")).scalar() - F.col("count")
+        histories = not_among(histories, histories.groupBy(USER).count().where(n_unseen < n), USER)
+    neighbours = ItemSimilarity(links=CoViews(matrix).nearest(k))
+    return Recommender(matrix).recommend(histories, [(1.0, neighbours)], n)
 
 
 def recommend_per_publisher(
@@ -48,9 +49,9 @@ def recommend_per_publisher(
     def plain(column: str) -> Column:
         return F.substring_index(column, _QUALIFIER, -1).alias(column)
 
-    weights = materialize(pairs.select(qualified(USER), qualified(ITEM), F.lit(1.0).alias("weight")))
-    neighbours = materialize(CoViews(weights).nearest(k).select(SOURCE, TARGET, "similarity"))
-    histories = among(weights, served.select(qualified(USER)), USER)
+    matrix = Interactions(materialize(pairs.select(qualified(USER), qualified(ITEM))))
+    neighbours = materialize(CoViews(matrix).nearest(k).select(SOURCE, TARGET, "similarity"))
+    histories = matrix.colocated(among(matrix.cells, served.select(qualified(USER)), USER))
     scores = linked_scores(histories, neighbours).select(
         F.substring_index(USER, _QUALIFIER, 1).alias(PUBLISHER), plain(USER), plain(ITEM), "score"
     )
@@ -65,7 +66,7 @@ def rating_neighbours(ratings: DataFrame, k: int = RATING_NEIGHBOURS) -> DataFra
     Ratings are positive, so items without a common rater are never positively similar.
     """
     measure = centred_cosine(ratings.select(USER).distinct().count())
-    nearest = CoViews(ratings.select(USER, ITEM, F.col("rating").alias("weight"))).nearest(k, measure)
+    nearest = CoViews(Interactions(ratings, "rating")).nearest(k, measure)
     return nearest.where(compared("similarity") > 0).drop("product")
 
 

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.limits import GROUP_ROWS, Limit
-from viewloom.sources.scratch import materialize
-
 _STRIDE = 4096
 
 
@@ -37,13 +34,6 @@ def not_among(rows: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, members.select(*keys), keys, "anti")
 
 
-def hot_groups(rows: DataFrame, by: Sequence[str], limit: Limit = GROUP_ROWS) -> DataFrame | None:
-    """Keys and ``group_size`` of the groups with more rows than the limit; None without any."""
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_size"))
-    hot = materialize(sizes.where(F.col("group_size") > limit.of(rows)))
-    return None if hot.isEmpty() else hot
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, for rows that are small but stand for much work."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
@@ -55,7 +45,7 @@ def fan_out(rows: DataFrame, count: Column, name: str) -> DataFrame:
     The copies are made in strides that are spread over the cluster first, so that a large count
     needs neither a large array nor a single task.
     """
-    starts = F.sequence(F.lit(1).cast("long"), count.cast("long"), F.lit(_STRIDE))
+    starts = F.sequence(F.lit(1).cast("long"), F.greatest(count, F.lit(1)), F.lit(_STRIDE))
     strides = rows.where(count > 0).withColumn("_start", F.explode(starts))
     numbers = F.sequence("_start", F.least(F.col("_start") + _STRIDE - 1, count))
     return spread(strides, *strides.columns).withColumn(name, F.explode(numbers)).drop("_start")

@@ -21,20 +21,19 @@ from viewloom.operators.similarity import ItemSimilarity
 CHANCE_PRECISION = 0.02
 
 
-def judged_slots(lists: DataFrame, likes: DataFrame) -> DataFrame:
-    """One row per distinct list and slot, null slots included.
+def marked_slots(lists: DataFrame, likes: DataFrame) -> DataFrame:
+    """One row per slot, null slots included.
 
-    Beside the list's other columns it has its ``items`` and ``copies``, the ``slot_no``, the item,
+    Beside the list's other columns it has all its ``items``, the ``slot_no``, the slot's item,
     whether that ``is_liked``, any other columns of ``likes``, and the user's ``n_likes``.
     """
     slots = slots_of(lists)
-    distinct = lists.groupBy(*lists.drop(*slots).columns, F.array(*slots).alias("items"))
-    counted = distinct.agg(F.count("*").alias("copies"))
+    packed = lists.withColumn("items", F.array(*slots)).drop(*slots)
     n_likes = likes.groupBy(USER).agg(F.count("*").alias("n_likes"))
-    owned = lookup(counted, n_likes, USER).fillna({"n_likes": 0})
+    owned = lookup(packed, n_likes, USER).fillna({"n_likes": 0})
     filled = owned.select("*", F.posexplode("items").alias("slot_no", ITEM))
-    judged = lookup(filled, likes.withColumn("is_liked", F.lit(True)), [USER, ITEM])
-    return judged.fillna({"is_liked": False}).withColumn("slot_no", F.col("slot_no") + 1)
+    marked = lookup(filled, likes.withColumn("is_liked", F.lit(True)), [USER, ITEM])
+    return marked.fillna({"is_liked": False}).withColumn("slot_no", F.col("slot_no") + 1)
 
 
 def macro_precision_recall(
@@ -44,16 +43,16 @@ def macro_precision_recall(
 
     ``scope_violations`` counts the slots of all lists that hold an item outside ``scope``.
     """
-    slots = lookup(judged_slots(lists, likes), scope.select(ITEM, F.lit(1).alias("in_scope")), ITEM)
-    n_filled, copies = F.size(F.array_compact("items")), F.col("copies")
+    slots = lookup(marked_slots(lists, likes), scope.select(ITEM, F.lit(1).alias("in_scope")), ITEM)
+    n_filled = sum(F.col("items")[at].isNotNull().cast("int") for at in range(len(slots_of(lists))))
     is_hit = F.col("is_liked") & (F.array_position("items", F.col(ITEM)) == F.col("slot_no"))
     n_evaluated = _count_lists(_has_likes() & (n_filled > 0))
     is_violation = F.col(ITEM).isNotNull() & F.col("in_scope").isNull()
     figures = slots.groupBy(*by).agg(
         n_evaluated.alias("n_evaluated"),
-        ratio(total(ratio(copies, n_filled), is_hit), n_evaluated).alias("precision"),
-        ratio(total(ratio(copies, "n_likes"), is_hit), n_evaluated).alias("recall"),
-        total(copies, is_violation).alias("scope_violations"),
+        ratio(total(1 / n_filled, is_hit), n_evaluated).alias("precision"),
+        ratio(total(1 / F.col("n_likes"), is_hit), n_evaluated).alias("recall"),
+        F.count_if(is_violation).alias("scope_violations"),
     )
     return figures.where(F.col("n_evaluated") > 0)
 
@@ -67,7 +66,7 @@ def rank_by_lift(figures: DataFrame) -> DataFrame:
 
 def micro_precision(lists: DataFrame, likes: DataFrame) -> DataFrame:
     """``hits`` over all slots, empty ones too, of the lists whose user has likes."""
-    figures = judged_slots(lists, likes).groupBy(METHOD)
+    figures = marked_slots(lists, likes).groupBy(METHOD)
     figures = figures.agg(_count_lists(_has_likes()).alias("n_evaluated"), _hits().alias("hits"))
     n_slots = F.col("n_evaluated") * len(slots_of(lists))
     return figures.withColumn("precision", ratio("hits", n_slots, default=0))
@@ -75,9 +74,10 @@ def micro_precision(lists: DataFrame, likes: DataFrame) -> DataFrame:
 
 def list_details(lists: DataFrame, likes: DataFrame) -> DataFrame:
     """Every list whose user has likes, with ``n_likes`` and its number of ``hits``."""
-    judged = judged_slots(lists, likes).where(_has_likes())
-    per_list = judged.groupBy(METHOD, USER, "items", "copies", "n_likes")
-    per_list = per_list.agg(F.count_if("is_liked").alias("hits"))
+    marked = marked_slots(lists, likes).where(_has_likes())
+    copies = _count_lists(F.lit(True))
+    per_list = marked.groupBy(METHOD, USER, "items", "n_likes")
+    per_list = per_list.agg(copies.alias("copies"), whole_quotient(_hits(), copies).alias("hits"))
     slots = [F.col("items")[at].alias(name) for at, name in enumerate(slots_of(lists))]
     return fan_out(per_list, F.col("copies"), "copy_no").select(METHOD, USER, "n_likes", "hits", *slots)
 
@@ -85,12 +85,12 @@ def list_details(lists: DataFrame, likes: DataFrame) -> DataFrame:
 def pooled_precision_recall(lists: DataFrame, likes: DataFrame, users: DataFrame) -> DataFrame:
     """Hits over all slots and over all likes of the lists shown to ``users``."""
     counted = users.select(USER, F.lit(True).alias("counts"))
-    slots = lookup(judged_slots(lists, likes), counted, USER)
+    slots = lookup(marked_slots(lists, likes), counted, USER)
     counts = F.col("counts")
     figures = slots.groupBy(METHOD).agg(
-        total("copies", counts).alias("n_slots"),
+        F.count_if(counts).alias("n_slots"),
         _count_lists(counts, F.col("n_likes")).alias("n_possible"),
-        total("copies", counts & F.col("is_liked")).alias("hits"),
+        F.count_if(counts & F.col("is_liked")).alias("hits"),
     )
     return figures.withColumns(
         {
@@ -112,8 +112,8 @@ def credited_precision(
 
     n_evaluated = _count_lists(_has_likes())
     n_slots = n_evaluated * len(slots_of(lists))
-    earnings = _hits() + total(F.col("copies") * F.col("credit"))
-    slots = lookup(judged_slots(lists, likes), credits, [USER, ITEM])
+    earnings = _hits() + total("credit")
+    slots = lookup(marked_slots(lists, likes), credits, [USER, ITEM])
     figures = slots.groupBy(METHOD).agg(
         n_evaluated.alias("n_evaluated"),
         ratio(_hits(), n_slots, default=0).alias("exact_precision"),
@@ -129,7 +129,7 @@ def sweep_like_thresholds(lists: DataFrame, shares: DataFrame, percents: Sequenc
         return F.col("watch_pct") >= threshold / 100
 
     counts = [F.count_if(reaches(threshold)).alias(f"likes_{threshold}") for threshold in percents]
-    slots = lookup(judged_slots(lists, shares), shares.groupBy(USER).agg(*counts), USER)
+    slots = lookup(marked_slots(lists, shares), shares.groupBy(USER).agg(*counts), USER)
     n_lists = _count_lists(F.lit(True))
 
     def figures(threshold: int) -> Column:
@@ -139,7 +139,7 @@ def sweep_like_thresholds(lists: DataFrame, shares: DataFrame, percents: Sequenc
             n_lists.alias("n_lists"),
             _count_lists(n_likes > 0).alias("lists_with_likes"),
             (_count_lists(n_likes > 0, n_likes) / n_lists).alias("avg_likes"),
-            total("copies", reaches(threshold)).alias("hits"),
+            F.count_if(reaches(threshold)).alias("hits"),
         )
 
     per_method = slots.groupBy(METHOD).agg(F.array(*map(figures, percents)).alias("figures"))
@@ -196,9 +196,9 @@ def _has_likes() -> Column:
 
 
 def _hits() -> Column:
-    return total("copies", F.col("is_liked"))
+    return F.count_if("is_liked")
 
 
 def _count_lists(where: Column, each: Column | int = 1) -> Column:
-    """Aggregate over judged slots: add ``each`` once per list that meets ``where``."""
-    return total(F.col("copies") * each, where & (F.col("slot_no") == 1))
+    """Aggregate over marked slots: add ``each`` once per list that meets ``where``."""
+    return total(F.lit(each), where & (F.col("slot_no") == 1))

@@ -107,7 +107,7 @@ def served_audience(lists: DataFrame, users: DataFrame) -> DataFrame:
 def diagnose(lists: DataFrame, views: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each distinct recommendation with whether it was watched or liked, and the item's views."""
     recs = to_long(lists).select(METHOD, USER, ITEM).distinct()
-    relevant = among(views, recs.select(USER, ITEM).distinct(), USER, ITEM)
+    relevant = among(views, lists.select(USER).distinct(), USER)
     own = with_watch_pct(relevant, catalogue).groupBy(USER, ITEM)
     own = own.agg(
         F.count("*").alias("n_own"),

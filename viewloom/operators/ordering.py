@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from viewloom.functions.numeric import as_column
-from viewloom.operators.joins import hot_groups, lookup, not_among
+from viewloom.operators.joins import lookup
+from viewloom.operators.skew import split_hot_groups
 from viewloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -52,7 +53,9 @@ def in_order(
     """
     running = running or {}
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    rows = materialize(df.orderBy(*order).withColumns(marks))
+    so_far = Window.partitionBy("_slice").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = {name: F.sum(amount).over(so_far) for name, amount in running.items()}
+    rows = materialize(df.orderBy(*order).withColumns(marks).withColumns(in_slice))
     sums = [F.sum(amount).alias(name) for name, amount in running.items()]
     summary = [F.count("*").alias("size"), F.min("_serial").alias("first"), *sums]
     slices = sorted(rows.groupBy("_slice").agg(*summary).collect())
@@ -61,10 +64,7 @@ def in_order(
         return _per_slice(slices, list(accumulate((s[figure] for s in slices), initial=0)))
 
     within = F.col("_serial") - _per_slice(slices, [s["first"] for s in slices])
-    added = {position: before("size") + within + 1}
-    so_far = Window.partitionBy("_slice").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
-    for name, amount in running.items():
-        added[name] = before(name) + F.sum(amount).over(so_far)
+    added = {position: before("size") + within + 1} | {n: before(n) + F.col(n) for n in running}
     return Ordered(
         rows=rows.withColumns(added).drop(*marks),
         count=sum(s["size"] for s in slices),
@@ -77,16 +77,21 @@ def ranked(df: DataFrame, order: Order, rank: str) -> DataFrame:
     return in_order(df, order, rank).rows.withColumn(rank, F.col(rank).cast("int"))
 
 
-def in_order_within(df: DataFrame, by: Sequence[str], **orders: Order) -> DataFrame:
-    """Add ``group_size`` and, for each ``name=order``, the row's position in its group from 1.
+def in_order_within(
+    df: DataFrame, by: Sequence[str], orders: Mapping[str, Order], distinct: bool = False
+) -> DataFrame:
+    """Add ``group_size`` and, for each ``{name: order}``, the row's position in its group from 1.
 
-    Ordinary groups are numbered by a window. Hot groups are sorted across many tasks instead.
+    Ordinary groups are numbered by a window. Hot groups are sorted across many tasks instead. With
+    ``distinct``, repeated rows are dropped first, which for ordinary groups takes no extra shuffle.
     """
-    hot = hot_groups(df, by)
+    ordinary, hot = split_hot_groups(df, by)
+    if distinct:
+        ordinary = ordinary.repartition(*by).distinct()
+    numbered = _number_by_window(ordinary, by, orders)
     if hot is None:
-        return _number_by_window(df, by, orders)
-    ordinary = _number_by_window(not_among(df, hot, *by), by, orders)
-    return ordinary.unionByName(_number_by_sorting(lookup(df, hot, by, "inner"), hot, by, orders))
+        return numbered
+    return numbered.unionByName(_number_by_sorting(hot.distinct() if distinct else hot, by, orders))
 
 
 def _number_by_window(df: DataFrame, by: Sequence[str], orders: Mapping[str, Order]) -> DataFrame:
@@ -99,15 +104,14 @@ def _number_by_window(df: DataFrame, by: Sequence[str], orders: Mapping[str, Ord
     return df.withColumns(added)
 
 
-def _number_by_sorting(
-    rows: DataFrame, groups: DataFrame, by: Sequence[str], orders: Mapping[str, Order]
-) -> DataFrame:
+def _number_by_sorting(rows: DataFrame, by: Sequence[str], orders: Mapping[str, Order]) -> DataFrame:
+    """Sorted by group first, a group takes the same run of positions in every order."""
     for name, order in orders.items():
         rows = in_order(rows, [*by, *order], name).rows
-    ends = in_order(groups, by, "_group_no", running={"_end": "group_size"}).rows
-    starts = ends.select(*by, (F.col("_end") - F.col("group_size")).alias("_before"))
+    before = (F.min(next(iter(orders))) - 1).alias("_before")
+    runs = materialize(rows.groupBy(*by).agg(before, F.count("*").alias("group_size")))
     positions = {name: F.col(name) - F.col("_before") for name in orders}
-    return lookup(rows, starts, by, "inner").withColumns(positions).drop("_before")
+    return lookup(rows, runs, by).withColumns(positions).drop("_before")
 
 
 def _per_slice(slices: list[Row], values: list[int]) -> Column:

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.operators.joins import among, hot_groups, lookup, not_among
+from viewloom.operators.joins import lookup
 from viewloom.operators.ordering import in_order
+from viewloom.operators.skew import split_hot_groups
 from viewloom.sources.scratch import materialize
 
 
@@ -24,11 +25,9 @@ def exact_quantiles(
     """
     weight = F.col(copies) if copies else F.lit(1).cast("long")
     values = df.where(F.col(value).isNotNull()).select(*by, value, weight.alias("_copies"))
-    hot = hot_groups(values, by)
-    if hot is None:
-        return _in_memory(values, by, value, fractions)
-    ordinary = _in_memory(not_among(values, hot, *by), by, value, fractions)
-    return ordinary.unionByName(_by_sorting(among(values, hot, *by), by, value, fractions))
+    ordinary, hot = split_hot_groups(values, by)
+    found = _in_memory(ordinary, by, value, fractions)
+    return found if hot is None else found.unionByName(_by_sorting(hot, by, value, fractions))
 
 
 def summarize(
@@ -74,4 +73,4 @@ def _by_sorting(
         return below + (above - below) * F.max(index - F.floor(index))
 
     quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return lookup(rows, spans, by, "inner").groupBy(*by).agg(*quantiles)
+    return lookup(rows, materialize(spans), by).groupBy(*by).agg(*quantiles)

@@ -5,18 +5,18 @@ No route below produces a row for each user and item.
 """
 
 from collections.abc import Mapping
-from functools import cached_property, reduce
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, METHOD, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared
-from viewloom.kernels.arrays import dense, numbers, places, whole
+from viewloom.kernels.arrays import dense, numbers, places
 from viewloom.kernels.ranking import RANKED_SCHEMA, rank_baskets, rank_profiles
-from viewloom.limits import BLOCK_ITEMS
+from viewloom.operators.interactions import Interactions
 from viewloom.operators.joins import lookup, not_among
 from viewloom.operators.ordering import top_per_group
 from viewloom.operators.similarity import Blend, ItemSimilarity, blended, feature_entries
@@ -29,15 +29,16 @@ _BIAS_FACTOR = "bias"
 
 
 class Recommender:
-    """Ranks a set of candidate items, all of them whatever their score, for any users.
+    """Ranks the items of a matrix, all of them whatever their score, for any of its users.
 
-    If the candidates fit one block, the similarity matrix is broadcast. Otherwise links are
-    followed by joins and factors are multiplied tile by tile.
+    If the items fit one block, their similarities are broadcast. Otherwise links are followed by
+    joins and factors are multiplied tile by tile.
     """
 
-    def __init__(self, items: DataFrame):
-        self._items = items.select(ITEM)
-        self._matrices: dict[ItemSimilarity, np.ndarray] = {}
+    def __init__(self, matrix: Interactions):
+        self._matrix = matrix
+        self._items, self._block = matrix.items.select(ITEM), matrix.item_block
+        self._fetched: dict[ItemSimilarity, np.ndarray] = {}
 
     def recommend(
         self, histories: DataFrame, blend: Blend, n: int, bias: DataFrame | None = None
@@ -69,18 +70,12 @@ class Recommender:
         ]
         return reduce(DataFrame.unionByName, lists)
 
-    @cached_property
-    def _block(self) -> pa.Array | None:
-        """The sorted candidates, or None if there are more than one block holds."""
-        limit = BLOCK_ITEMS.of(self._items)
-        ids = whole(self._items.orderBy(ITEM).limit(limit + 1).toArrow()[ITEM])
-        return ids if len(ids) <= limit else None
-
     def _by_broadcast(
         self, histories: DataFrame, methods: Mapping[str, Blend], n: int, bias: DataFrame | None
     ) -> DataFrame:
+        self._fetch([part for blend in methods.values() for _, part in blend])
         similarities = {
-            method: sum(weight * self._matrix(part) for weight, part in blend)
+            method: sum(weight * self._fetched[part] for weight, part in blend)
             for method, blend in methods.items()
         }
         offsets = np.zeros(len(self._block))
@@ -96,23 +91,28 @@ class Recommender:
         basket = F.collect_list(F.struct(ITEM, "weight")).alias("basket")
         return histories.groupBy(USER).agg(basket).mapInArrow(rank, f"{RANKED_SCHEMA}, {METHOD} string")
 
-    def _matrix(self, similarity: ItemSimilarity) -> np.ndarray:
-        """A similarity among the candidates as a square matrix, fetched once."""
-        if similarity not in self._matrices:
-            ids, size = self._block, len(self._block)
-            matrix = np.zeros((size, size))
-            if similarity.links is not None:
-                links = similarity.links.select(SOURCE, TARGET, "similarity").toArrow()
-                cells = places(links[SOURCE], ids), places(links[TARGET], ids)
-                matrix += dense(*cells, links["similarity"], matrix.shape)
-            if similarity.factors is not None:
-                factors = similarity.factors.toArrow()
-                names = factors["feature_name"].unique()
-                cells = places(factors[ITEM], ids), places(factors["feature_name"], names)
-                loadings = dense(*cells, factors["feature_value"], (size, len(names)))
-                matrix += loadings @ loadings.T
-            self._matrices[similarity] = matrix
-        return self._matrices[similarity]
+    def _fetch(self, similarities: list[ItemSimilarity]) -> None:
+        """Turn similarities among the block's items into square arrays, all in one Spark query."""
+        ids, size = self._block, len(self._block)
+        wanted = [part for part in dict.fromkeys(similarities) if part not in self._fetched]
+        if not wanted:
+            return
+        tables = (part.cells().withColumn("part", F.lit(at)) for at, part in enumerate(wanted))
+        cells = reduce(DataFrame.union, tables).toArrow()
+
+        def as_array(part_no: int, is_link: bool) -> np.ndarray:
+            own = cells.filter((pc.field("part") == part_no) & (pc.field("is_link") == is_link))
+            columns = ids if is_link else own["column"].unique()
+            at = places(own[ITEM], ids), places(own["column"], columns)
+            return dense(*at, own["value"], (size, len(columns)))
+
+        for part_no, part in enumerate(wanted):
+            factors = as_array(part_no, is_link=False)
+            self._fetched[part] = as_array(part_no, is_link=True) + factors @ factors.T
+
+    def _linked_scores(self, histories: DataFrame, similarity: ItemSimilarity) -> DataFrame:
+        links = materialize(similarity.links)
+        return linked_scores(self._matrix.colocated(histories), links)
 
     def _by_shuffle(
         self, histories: DataFrame, similarity: ItemSimilarity, n: int, bias: DataFrame | None
@@ -122,7 +122,7 @@ class Recommender:
         # All items without a link score 0, so only the first n of them by id can make a list.
         users = histories.select(USER).distinct()
         fillers = first_unseen(users, histories, number_items(self._items), n)
-        linked = not_among(linked_scores(histories, similarity.links), histories, USER, ITEM)
+        linked = not_among(self._linked_scores(histories, similarity), histories, USER, ITEM)
         scores = linked.union(fillers.select(USER, ITEM, F.lit(0.0)))
         return best_scores(scores.groupBy(USER, ITEM).agg(F.sum("score").alias("score")), n)
 
@@ -143,7 +143,7 @@ class Recommender:
 
         pairs = histories.select(USER, ITEM, F.lit(float("-inf")).alias("score"))
         if similarity.links is not None:
-            pairs = pairs.union(linked_scores(histories, similarity.links))
+            pairs = pairs.union(self._linked_scores(histories, similarity))
             pairs = pairs.groupBy(USER, ITEM).agg(F.sum("score").alias("score"))
         return map_tiles(
             materialize(tastes.groupBy(USER).agg(feature_entries().alias("vector"))),

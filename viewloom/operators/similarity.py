@@ -26,6 +26,15 @@ class ItemSimilarity:
     links: DataFrame | None = None
     factors: DataFrame | None = None
 
+    def cells(self) -> DataFrame:
+        """Links and factors as one table of item, ``column``, ``value`` and ``is_link``."""
+        parts = []
+        if self.links is not None:
+            parts.append(self.links.select(SOURCE, TARGET, "similarity", F.lit(True)))
+        if self.factors is not None:
+            parts.append(self.factors.select(ITEM, "feature_name", "feature_value", F.lit(False)))
+        return _union([part.toDF(ITEM, "column", "value", "is_link") for part in parts])
+
     def of_pairs(self, pairs: DataFrame, name: str) -> DataFrame:
         """Add the column ``name`` to rows with two different items as source and target."""
         found, value = pairs, F.lit(0.0)

@@ -1,0 +1,39 @@
+"""Finding the groups that are too large for one task, so that they can take another route."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewloom.columns import USER
+from viewloom.functions.randomness import DEFAULT_SEED
+from viewloom.limits import BASKET_ITEMS, GROUP_ROWS
+from viewloom.operators.joins import among, not_among
+from viewloom.sources.scratch import materialize
+
+# Sampled rows to expect from a group at the limit. It shows fewer than half of them, and so is
+# missed, about once in 10**8; larger groups far more rarely.
+_EXPECTED_HITS = 100
+
+
+def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """All rows, as those of ordinary groups and those of hot groups; None if no group is hot.
+
+    Groups are sized on a thin sample, which shuffles next to nothing. The sample only picks each
+    group's route, and has no effect on a result.
+    """
+    limit = GROUP_ROWS.of(rows)
+    fraction = min(1.0, _EXPECTED_HITS / limit)
+    hits = rows.select(*by).sample(fraction, seed=DEFAULT_SEED).groupBy(*by).count()
+    hot = hits.where(F.col("count") > limit * fraction / 2)
+    if hot.isEmpty():
+        return rows, None
+    hot = materialize(hot)
+    return not_among(rows, hot, *by), among(rows, hot, *by)
+
+
+def long_histories(pairs: DataFrame) -> DataFrame | None:
+    """The users with more items than one basket holds, with their ``n_items``; None without any."""
+    sizes = pairs.groupBy(USER).agg(F.count("*").alias("n_items"))
+    long_users = materialize(sizes.where(F.col("n_items") > BASKET_ITEMS.of(pairs)))
+    return None if long_users.isEmpty() else long_users

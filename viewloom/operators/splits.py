@@ -1,8 +1,8 @@
 """Train and test splits of exact size that depend on neither row order nor repeated rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewloom.columns import DAY, ITEM, USER
@@ -16,15 +16,15 @@ TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
 TRAIN_PCT = 80
 
-# In the split by item order, users with fewer views keep all of them for training.
-MIN_VIEWS_TO_HOLD_OUT = 5
+# The two splits per user: the order of each, and the views below which it holds nothing out.
+TIME_SIDE, ITEM_SIDE = "time_side", "item_side"
+_USER_ORDERS = {TIME_SIDE: [DAY, "view_id"], ITEM_SIDE: [ITEM, "view_id"]}
+_MIN_VIEWS = {TIME_SIDE: 1, ITEM_SIDE: 5}
 
 
-def by_time(
-    views: DataFrame, *columns: str, train_pct: int = 60, validation_pct: int = 20
-) -> DataFrame:
+def by_time(views: DataFrame, train_pct: int = 60, validation_pct: int = 20) -> DataFrame:
     """Distinct views with ``day_number``, ``view_no`` in time order and their ``side``."""
-    dated = distinct_views(views, *columns, day_number().alias(DAY))
+    dated = distinct_views(views, day_number().alias(DAY))
     ordered = in_order(dated, [DAY, "view_id"], "view_no")
     view_no = F.col("view_no")
     side = (
@@ -35,26 +35,34 @@ def by_time(
     return ordered.rows.withColumn("side", side)
 
 
+def side_by_time(views: DataFrame, train_pct: int = 60, validation_pct: int = 20) -> Column:
+    """The side of :func:`by_time` as an expression over raw view rows, which need not be sorted."""
+    order = {DAY: day_number(), "view_id": F.col("view_id")}
+    is_held_out, is_test = _beyond(views, order, [train_pct, train_pct + validation_pct])
+    return F.when(is_test, TEST).when(is_held_out, VALIDATION).otherwise(TRAIN)
+
+
 def arrives_last(views: DataFrame, train_pct: int = TRAIN_PCT) -> Column:
     """A filter for the views that were delivered after the first ``train_pct`` percent."""
-    ordered = in_order(distinct_views(views), ["view_id"], "view_no")
-    first_late = ordered.rows.where(F.col("view_no") == ordered.count * train_pct // 100 + 1).first()
-    return F.col("view_id") >= first_late["view_id"] if first_late else F.lit(False)
+    (is_late,) = _beyond(views, {"view_id": F.col("view_id")}, [train_pct])
+    return is_late
 
 
-def per_user(views: DataFrame, *columns: str, train_pct: int = TRAIN_PCT) -> DataFrame:
-    """Distinct views with two splits of each user's history.
+def per_user(
+    views: DataFrame, sides: Sequence[str], *columns: str, train_pct: int = TRAIN_PCT
+) -> DataFrame:
+    """Distinct views with their ``day_number`` and one or both splits of each user's history.
 
-    ``time_side`` holds out the latest views and ``item_side`` those last in item order.
+    :data:`TIME_SIDE` holds out the latest views and :data:`ITEM_SIDE` those last in item order.
     """
-    dated = distinct_views(views, USER, ITEM, *columns, day_number().alias(DAY))
-    numbered = in_order_within(dated, [USER], by_day=[DAY, "view_id"], by_item=[ITEM, "view_id"])
+    dated = views.select("view_id", USER, ITEM, *columns, day_number().alias(DAY))
+    orders = {side: _USER_ORDERS[side] for side in sides}
     n_views = F.col("group_size")
     n_train = whole_quotient(n_views * train_pct, 100)
-    return numbered.select(
-        *dated.columns,
-        _side(F.col("by_day") > n_train).alias("time_side"),
-        _side((F.col("by_item") > n_train) & (n_views >= MIN_VIEWS_TO_HOLD_OUT)).alias("item_side"),
+    return (
+        in_order_within(dated, [USER], orders, distinct=True)
+        .withColumns({s: _side((F.col(s) > n_train) & (n_views >= _MIN_VIEWS[s])) for s in sides})
+        .drop("group_size")
     )
 
 
@@ -75,10 +83,26 @@ def stratified(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add a random ``side`` that holds out the same share, to the nearest row, of every label."""
-    drawn = in_order_within(df, [label], draw=[random_key(*keys, seed=seed), *keys])
+    drawn = in_order_within(df, [label], {"draw": [random_key(*keys, seed=seed), *keys]})
     quota = whole_quotient(F.col("group_size") * validation_pct + 50, 100)
     return drawn.select(*df.columns, _side(F.col("draw") <= quota, VALIDATION).alias("side"))
 
 
+def _beyond(views: DataFrame, order: Mapping[str, Column], pcts: Sequence[int]) -> list[Column]:
+    """Per percentage, a filter for the views that come after that share of the distinct views."""
+    keys = views.select(*(key.alias(name) for name, key in order.items())).distinct()
+    ordered = in_order(keys, list(order), "view_no")
+    places = [ordered.count * pct // 100 + 1 for pct in pcts]
+    firsts = {row["view_no"]: row for row in ordered.rows.where(F.col("view_no").isin(places)).collect()}
+
+    def from_view(first: Row) -> Column:
+        is_reached = F.lit(True)
+        for name, key in reversed(order.items()):
+            is_reached = (key > first[name]) | ((key == first[name]) & is_reached)
+        return is_reached
+
+    return [from_view(firsts[place]) if place in firsts else F.lit(False) for place in places]
+
+
 def _side(is_held_out: Column, held_out: str = TEST) -> Column:
     return F.when(is_held_out, held_out).otherwise(TRAIN)

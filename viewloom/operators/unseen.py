@@ -27,7 +27,7 @@ def first_unseen(users: DataFrame, seen: DataFrame, items: Ordered, n: int) -> D
     taken = taken.union(users.select(USER, F.lit(0)))
     unseen_before = F.col("item_no") - F.col("nth") + 1
     wanted = F.array(*(F.count_if(unseen_before < t) + (t - 1) for t in range(1, n + 1)))
-    found = in_order_within(taken, [USER], nth=["item_no"]).groupBy(USER).agg(wanted.alias("wanted"))
+    found = in_order_within(taken, [USER], {"nth": ["item_no"]}).groupBy(USER).agg(wanted.alias("wanted"))
     slots = found.select(USER, F.posexplode("wanted").alias("rec_rank", "item_no"))
     slots = slots.withColumn("rec_rank", F.col("rec_rank") + 1)
     return lookup(slots, items.rows, "item_no", "inner").drop("item_no")
@@ -47,6 +47,6 @@ def sample_unseen(
     item_no = permuted(F.col("step") - 1, max(items.count, 1), random_key(USER, seed=seed)) + 1
     visited = materialize(steps.select(USER, "n_draws", "step", item_no.alias("item_no")))
     fresh = not_among(lookup(visited, items.rows, "item_no", "inner"), seen, USER, ITEM)
-    drawn = in_order_within(fresh, [USER], draw_no=["step"])
+    drawn = in_order_within(fresh, [USER], {"draw_no": ["step"]})
     kept = drawn.where(F.col("draw_no") <= F.col("n_draws"))
     return kept.select(USER, F.col("draw_no").cast("int"), ITEM)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, USER
 from viewloom.functions.numeric import holds, percent, ratio, total
 from viewloom.operators.frequencies import stacked
-from viewloom.operators.joins import not_among
+from viewloom.operators.joins import not_among, spread
 from viewloom.operators.lists import slot_names, slots_of, to_long
 from viewloom.sources.scratch import materialize
 
@@ -19,10 +19,11 @@ MIN_UNIQUE_ITEMS = 20
 def check_files(files: DataFrame, users: DataFrame, catalogue: DataFrame, popular: DataFrame) -> DataFrame:
     """Count the flaws of each CSV ``body``, and say whether it ``is_valid``.
 
-    A file is a single row, so all but the checks against known ids need no shuffle, and no
+    A file is a single row, so all but the checks against known ids are array expressions, and no
     malformed file can fail the job. ``popular`` holds the few items whose uses are counted.
     """
-    read = materialize(_read_files(files, popular.agg(F.collect_list(ITEM)).scalar()))
+    popular_ids = popular.agg(F.collect_list(ITEM)).scalar()
+    read = materialize(_read_files(spread(files, "file_name"), popular_ids))
 
     def unknown(ids: str, known: DataFrame, key: str, name: str) -> DataFrame:
         named = read.select("file_name", F.explode(ids).alias(key))

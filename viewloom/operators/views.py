@@ -33,9 +33,10 @@ def longest_view(*columns: str) -> Column:
 
 def clean(views: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each user's longest view of each item, unless even that one is a bounce."""
-    longest = longest_view(PUBLISHER, "rating", DAY).alias("view")
-    chosen = with_day_number(views).groupBy(USER, ITEM).agg(longest).select(USER, ITEM, "view.*")
-    kept = with_watch_pct(chosen, catalogue).where(is_engaged())
+    # A pair's longest view is engaged if any of its views is, so bounces go before the shuffle.
+    engaged = with_watch_pct(with_day_number(views), catalogue).where(is_engaged())
+    longest = longest_view(PUBLISHER, "rating", DAY, "watch_pct").alias("view")
+    kept = engaged.groupBy(USER, ITEM).agg(longest).select(USER, ITEM, "view.*")
     return kept.select(USER, ITEM, "view_id", PUBLISHER, "seconds_viewed", "rating", DAY, "watch_pct")
 
 
@@ -56,11 +57,6 @@ def watch_weights(views: DataFrame, catalogue: DataFrame) -> DataFrame:
     return pairs.select(USER, ITEM, F.col("watch_pct").alias("weight"))
 
 
-def unit_weights(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs of user and item as a matrix of ones."""
-    return pairs.select(USER, ITEM, F.lit(1.0).alias("weight"))
-
-
 def cleaning_summary(views: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row saying how many views :func:`clean` removes as duplicates and as bounces."""
     marked = with_watch_pct(views, catalogue).groupBy(USER, ITEM)

@@ -148,7 +148,8 @@ def churn_prediction(
     scored = scored.withColumn("predicted_churn", predicts_churn().cast("int"))
     if output_dir:
         output, scored = Output(spark, output_dir), materialize(scored)
-        output.report("validation", compare_models({"always_churn": AlwaysChurn(), "forest": forest}, validation))
+        models = {"always_churn": AlwaysChurn(), "forest": forest}
+        output.report("validation", compare_models(models, validation))
         output.report("top_features", forest.importances(spark).where("importance_rank <= 5"))
         output.csv("predicted_churners", scored.where(predicts_churn()).select(*PAIR))
         output.csv("scored_pairs", scored)

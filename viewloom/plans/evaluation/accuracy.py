@@ -10,6 +10,7 @@ from viewloom.functions.engagement import LIKED_SHARE, activity_segment
 from viewloom.functions.numeric import holds
 from viewloom.operators import list_accuracy, splits
 from viewloom.operators.coviews import CoViews
+from viewloom.operators.interactions import Interactions
 from viewloom.operators.joins import among, lookup
 from viewloom.operators.list_profiles import variety
 from viewloom.operators.lists import parse_ragged_lines
@@ -76,9 +77,12 @@ def eval_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each method only against what users liked in the latest fifth of their views."""
     tables = Tables(spark, data_dir)
     views = Audience(tables).views
-    later = splits.per_user(views, "seconds_viewed").where(F.col("time_side") == splits.TEST)
-    liked, viewers = materialize(likes(later, tables.catalogue)), views.select(USER).distinct()
-    return list_accuracy.pooled_precision_recall(tables.rec_lists, liked, viewers).withColumnsRenamed(_AT_TWO)
+    later = splits.per_user(views, [splits.TIME_SIDE], "seconds_viewed")
+    later = materialize(later.where(F.col(splits.TIME_SIDE) == splits.TEST))
+    # Everyone with a view has a test view, even if it is their only one.
+    liked, viewers = likes(later, tables.catalogue), later.select(USER).distinct()
+    figures = list_accuracy.pooled_precision_recall(tables.rec_lists, liked, viewers)
+    return figures.withColumnsRenamed(_AT_TWO)
 
 
 @job
@@ -90,10 +94,10 @@ def eval_similarity_credit(spark: SparkSession, data_dir: str, *, min_similarity
     tables = Tables(spark, data_dir)
     pairs = with_watch_pct(Audience(tables).views, tables.catalogue).groupBy(USER, ITEM)
     pairs = materialize(
-        pairs.agg(F.count("*").cast("double").alias("weight"), F.max("watch_pct").alias("best_pct"))
+        pairs.agg(F.count("*").alias("n_views"), F.max("watch_pct").alias("best_pct"))
     )
     liked = pairs.where(F.col("best_pct") >= LIKED_SHARE).select(USER, ITEM)
-    similarity = CoViews(pairs.drop("best_pct")).cosines()
+    similarity = CoViews(Interactions(pairs, "n_views")).cosines()
     return list_accuracy.credited_precision(tables.rec_lists, liked, similarity, min_similarity)
 
 
@@ -124,7 +128,8 @@ def eval_ranked_lists(
     sweep = sweep.select("tenths", "tp", "fp", "fn", "tn", "f1", "roc_auc", "pr_auc", "is_best")
     if output_dir:
         sweep = materialize(sweep)
-        Output(spark, output_dir).csv("curve_points", list_accuracy.single_point_curves(sweep.where("is_best")))
+        points = list_accuracy.single_point_curves(sweep.where("is_best"))
+        Output(spark, output_dir).csv("curve_points", points)
     return sweep
 
 

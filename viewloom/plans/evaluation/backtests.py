@@ -31,7 +31,8 @@ def hybrid_weight_tuning(
     The model learns from the first 60% of all views. The test side has no say in the choice.
     """
     tables = Tables(spark, data_dir)
-    views = Audience(tables).rows_of(splits.by_time(tables.views, USER, ITEM, "seconds_viewed"))
+    views = Audience(tables).views.withColumn("side", splits.side_by_time(tables.views))
+    views = materialize(views.select(USER, ITEM, "seconds_viewed", "side"))
     is_train = F.col("side") == splits.TRAIN
     model = EngagementModel(views.where(is_train), tables.catalogue)
     liked = materialize(likes(views.where(~is_train), tables.catalogue, per=["side"]))
@@ -56,8 +57,8 @@ def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     A user who likes something later counts against every method, even one that gave them nothing.
     """
     tables = Tables(spark, data_dir)
-    views = materialize(splits.per_user(Audience(tables).views, "seconds_viewed").drop("item_side"))
-    is_train = F.col("time_side") == splits.TRAIN
+    views = materialize(splits.per_user(Audience(tables).views, [splits.TIME_SIDE], "seconds_viewed"))
+    is_train = F.col(splits.TIME_SIDE) == splits.TRAIN
     train = views.where(is_train)
     liked = lookup(likes(views.where(~is_train), tables.catalogue), train.groupBy(USER).count(), USER)
     liked = materialize(liked.select(USER, ITEM, activity_segment(F.col("count")).alias("segment")))

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, METHOD, USER
-from viewloom.functions.engagement import watch_pct
 from viewloom.operators import list_profiles
 from viewloom.operators.item_features import demographics
 from viewloom.operators.joins import among, lookup
 from viewloom.operators.lists import parse_ragged_lines, slots_of, to_long
 from viewloom.operators.ordering import in_order_within
-from viewloom.operators.views import distinct_views, most_viewed
+from viewloom.operators.views import most_viewed, with_watch_pct
 from viewloom.plans.common.audience import Audience
 from viewloom.registry import job
 from viewloom.sources.list_files import read_method_folders, report_missing_methods
@@ -62,7 +61,7 @@ def rec_diagnosis(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 @job
 def viewing_history_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay out the views of everyone who was shown a list, to judge by eye whether it fits them.
+    """Lay out the views of everyone who was shown a list, to see by eye whether it fits them.
 
     Each history runs from the least to the most watched. The recommended items are written with
     the same item features.
@@ -75,11 +74,13 @@ def viewing_history_report(spark: SparkSession, data_dir: str, output_dir: str |
         recommended = lookup(to_long(tables.rec_lists), items.drop("minutes"), ITEM)
         Output(spark, output_dir).csv("recommended_items", recommended)
     shown = among(tables.views, tables.rec_lists.select(USER).distinct(), USER)
-    views = lookup(distinct_views(shown, USER, ITEM, "playlist_id", "seconds_viewed"), items, ITEM)
+    views = with_watch_pct(shown, items).select("view_id", USER, ITEM, "playlist_id", "watch_pct")
     order = [F.col("watch_pct").isNull(), "watch_pct", "view_id"]
-    history = in_order_within(views.withColumn("watch_pct", watch_pct()), [USER], history_rank=order)
+    history = in_order_within(views, [USER], {"history_rank": order}, distinct=True)
     rank = F.col("history_rank").cast("int")
-    return history.select("view_id", USER, rank, ITEM, "playlist_id", *_ITEM_FEATURES, "watch_pct")
+    return lookup(history, items, ITEM).select(
+        "view_id", USER, rank, ITEM, "playlist_id", *_ITEM_FEATURES, "watch_pct"
+    )
 
 
 @job

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.operators.coviews import CoViews
 from viewloom.operators.hybrid import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT
+from viewloom.operators.interactions import Interactions
 from viewloom.operators.item_features import TEXT_COLUMNS, attribute_features, demographics, tfidf
 from viewloom.operators.item_knn import RATING_NEIGHBOURS, VIEW_NEIGHBOURS, rating_neighbours
 from viewloom.operators.joins import lookup
 from viewloom.operators.similarity import item_pairs
-from viewloom.operators.views import engaged_pairs, first_ratings, unit_weights
+from viewloom.operators.views import engaged_pairs, first_ratings
 from viewloom.plans.common.audience import Audience
 from viewloom.plans.common.inputs import stop_words_of
 from viewloom.registry import job
@@ -104,4 +105,5 @@ def rating_item_neighbors(
 
 
 def _all_coviews(tables: Tables) -> CoViews:
-    return CoViews(materialize(unit_weights(engaged_pairs(tables.views, tables.catalogue))))
+    pairs = engaged_pairs(tables.views, tables.catalogue).select(USER, ITEM)
+    return CoViews(Interactions(materialize(pairs)))

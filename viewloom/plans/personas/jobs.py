@@ -56,7 +56,8 @@ def segmentation_agreement(
     spark: SparkSession, data_dir: str, *, label_a: str = "region", label_b: str = "primary_language"
 ) -> DataFrame:
     """Tell whether two columns of the user table cut the users into much the same groups."""
-    return agreement(Tables(spark, data_dir).read("adventurer_metadata", keep_undeclared=True), label_a, label_b)
+    users = Tables(spark, data_dir).read("adventurer_metadata", keep_undeclared=True)
+    return agreement(users, label_a, label_b)
 
 
 @job

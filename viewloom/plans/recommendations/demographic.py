@@ -98,7 +98,7 @@ def rank_heldout_items(
     history = viewing_history(watched, points, watch_threshold, REGIONAL_MIN_VIEWS)
     cases = lookup(views.where(is_test).select(USER, ITEM).distinct(), points, ITEM, "inner")
     distances = materialize(mean_distances(cases, history, neighbours))
-    placed = in_order_within(distances, [USER], rec_rank=[compared("distance"), ITEM])
+    placed = in_order_within(distances, [USER], {"rec_rank": [compared("distance"), ITEM]})
     rankings = placed.select(USER, F.col("rec_rank").cast("int"), ITEM, "distance")
     if output_dir:
         write_ragged_lists(Output(spark, output_dir), "rankings", rankings)

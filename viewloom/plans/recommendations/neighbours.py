@@ -7,6 +7,7 @@ from viewloom.columns import ITEM, PUBLISHER, USER
 from viewloom.errors import InsufficientDataError
 from viewloom.functions.numeric import total
 from viewloom.operators import list_profiles
+from viewloom.operators.interactions import Interactions
 from viewloom.operators.item_knn import (
     RATING_NEIGHBOURS,
     VIEW_NEIGHBOURS,
@@ -18,7 +19,7 @@ from viewloom.operators.joins import among
 from viewloom.operators.lists import full_lists
 from viewloom.operators.ordering import top
 from viewloom.operators.subscriptions import PAIR, status
-from viewloom.operators.views import clean, cleaning_summary, first_ratings, unit_weights
+from viewloom.operators.views import clean, cleaning_summary, first_ratings
 from viewloom.plans.common.audience import Audience
 from viewloom.plans.common.inputs import events_of
 from viewloom.plans.common.outputs import as_method, export_lists
@@ -45,15 +46,16 @@ def rec_item_knn(
     tables = Tables(spark, data_dir)
     audience = Audience(tables)
     kept = audience.at_publisher(clean(audience.views, tables.catalogue))
-    weights = materialize(unit_weights(kept))
-    if weights.isEmpty():
+    matrix = Interactions(materialize(kept.select(USER, ITEM)))
+    if matrix.items.isEmpty():
         raise InsufficientDataError("no item is left after cleaning the top publisher's views")
-    recs = recommend_neighbours(weights, list_length, neighbours, full_lists_only=True)
+    recs = recommend_neighbours(matrix, list_length, neighbours, full_lists_only=True)
     if output_dir:
         output, recs = Output(spark, output_dir), materialize(recs)
         output.report("cleaning", cleaning_summary(tables.views, tables.catalogue))
         path = output.csv("recommendations", full_lists(recs, list_length))
-        _report_on_lists(output, as_method(read_lists(spark, path, list_length), "item_knn"), weights, tables)
+        lists = as_method(read_lists(spark, path, list_length), "item_knn")
+        _report_on_lists(output, lists, matrix.cells, tables)
     return recs
 
 

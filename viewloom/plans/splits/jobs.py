@@ -22,8 +22,8 @@ def split_global_temporal(
 @job
 def split_per_user(spark: SparkSession, data_dir: str, *, train_pct: int = splits.TRAIN_PCT) -> DataFrame:
     """Set aside the last views of every user for testing, by time and again by item order."""
-    sides = splits.per_user(Tables(spark, data_dir).views, train_pct=train_pct)
-    return sides.select("view_id", USER, "time_side", "item_side")
+    views, sides = Tables(spark, data_dir).views, [splits.TIME_SIDE, splits.ITEM_SIDE]
+    return splits.per_user(views, sides, train_pct=train_pct).select("view_id", USER, *sides)
 
 
 @job

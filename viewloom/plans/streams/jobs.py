@@ -49,6 +49,7 @@ def stream_trending_items(
 ) -> DataFrame:
     """Update the stored charts of the most viewed items per language and 60-day window."""
     tables = Tables(spark, data_dir)
-    charts = TrendingItems(Output(spark, output_dir).folder / "trending_stream", tables.catalogue, chart_length)
+    folder = Output(spark, output_dir).folder / "trending_stream"
+    charts = TrendingItems(folder, tables.catalogue, chart_length)
     charts.start(tables.read_stream("content_views", files_per_batch)).awaitTermination()
     return charts.table.read()

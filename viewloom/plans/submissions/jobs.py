@@ -109,7 +109,7 @@ def _two_slot_entry(chosen: DataFrame, audience: Audience, output_dir: str | Non
     lists = _with_lists(chosen, audience.model, audience.model.hybrid(), 2)
     is_full = F.col("rec2").isNotNull()
     if output_dir:
-        output, lists = Output(spark, output_dir), materialize(lists)
+        output, lists = Output(lists.sparkSession, output_dir), materialize(lists)
         success = percent(F.count_if(is_full), F.count("*")).alias("success_pct")
         output.report("success", lists.agg(F.count("*").alias("n_chosen"), success))
         output.report("users_without_full_list", lists.where(~is_full))

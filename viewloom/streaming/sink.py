@@ -62,6 +62,8 @@ class UpsertTable:
         """Insert or replace rows that are unique in the keys, unless the batch is already stored."""
         live = self._live()
         if live and live[-1].batch_id >= batch_id:
+            # A stateful stream commits its state only if the replayed batch is read to the end.
+            rows.write.format("noop").mode("append").save()
             return
         rows = rows.to(self._empty.schema)
         kind = _CHANGES if 0 < len(live) < self._compact_after else _SNAPSHOT

@@ -38,14 +38,14 @@ class TrendingItems:
             .select(ITEM, F.explode(window_ends).alias("window_end_day"))
             .groupBy(ITEM, "window_end_day")
             .agg(F.count("*").alias("n_views"))
+            .join(self._languages, ITEM)
         )
         return start_updates(counts, self.apply, self._folder, interval)
 
     def apply(self, counts: DataFrame, batch_id: int) -> None:
         """Let the changed counts of items and windows compete with the stored charts."""
-        contenders = counts.join(self._languages, ITEM)
         holders = self.table.read(before=batch_id).drop("trend_rank")
-        latest = contenders.unionByName(holders).groupBy(*_CHART, ITEM)
+        latest = counts.unionByName(holders).groupBy(*_CHART, ITEM)
         latest = latest.agg(F.max("n_views").alias("n_views"))
         order = [-F.col("n_views"), ITEM]
         self.table.upsert(top_per_group(latest, _CHART, order, self._n, "trend_rank"), batch_id)
