@@ -7,7 +7,7 @@ from viewloom import limits
 from viewloom.operators.coviews import CoViews
 from viewloom.operators.interactions import Interactions
 from viewloom.operators.scoring import Recommender
-from viewloom.operators.trending import recommend_trending
+from viewloom.operators.trending import TrendingLists
 from viewloom.operators.unseen import first_unseen, number_items
 from viewloom.sources.literals import small_table
 
@@ -103,7 +103,7 @@ def test_trending_widens_a_thin_window_and_falls_back_by_pool(spark, n_latest, l
     users = small_table(spark, speakers, "adventurer_id string, primary_language string")
     views = small_table(spark, days, "content_id string, day_number long")
     catalogue = small_table(spark, languages, "content_id string, language_code string")
-    firsts = recommend_trending(users, views, catalogue, users, 2).where("rec_rank = 1")
+    firsts = TrendingLists(views, catalogue, 2).recommend(users, users).where("rec_rank = 1")
     assert sorted(firsts.select("adventurer_id", "content_id", "basis").collect()) == [
         ("a", leader, "language"),
         ("b", "ancient", "overall"),

@@ -8,6 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows, defined_rows, pairwise_auc, run_sql
 from tests.made_up import awkward_tables, read_csv, write_tables
 from viewloom.operators.curves import INNER_TENTHS, ScoredCases
+from viewloom.operators.publishers import estimate_reach
 from viewloom.plans.churn.jobs import churn_stratified_split
 from viewloom.plans.evaluation.holdout import eval_item_knn_sampled, eval_rating_knn, negative_samples
 from viewloom.plans.publishers.jobs import approx_publisher_reach, approx_watch_quantiles
@@ -118,6 +119,16 @@ def test_reach_estimates_are_close_to_exact_counts(spark, request, folder):
         assert estimate[2:] == pytest.approx(counts[2:], rel=0.05, abs=2)
 
 
+def test_reach_estimates_ignore_repeats_order_and_partitioning(spark):
+    def estimates(numbers):
+        rows = numbers.selectExpr("'p' AS publisher_id", "id AS adventurer_id", "id % 900 AS content_id")
+        return estimate_reach(rows, rows).drop("n_views").collect()
+
+    assert estimates(spark.range(0, 50_000, 1, 1)) == estimates(
+        spark.range(49_999, -1, -1, 7).union(spark.range(9000))
+    )
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_quartile_estimates_are_within_a_percent_in_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared, dot, ratio
-from viewloom.functions.randomness import random_part
 from viewloom.kernels.products import PRODUCTS_SCHEMA, basket_products
-from viewloom.limits import BASKET_ITEMS, FACTORED_USERS
+from viewloom.limits import FACTORED_USERS
 from viewloom.operators.interactions import Interactions
 from viewloom.operators.joins import lookup, spread
 from viewloom.operators.ordering import top_per_group
 from viewloom.operators.similarity import ItemSimilarity
-from viewloom.operators.skew import long_histories
+from viewloom.operators.skew import in_pieces, long_histories
 from viewloom.sources.scratch import materialize
 
 # From the inner product of two items and the ``total`` and ``squares`` of each one's weights to
@@ -158,12 +157,8 @@ def _pair_products(weights: DataFrame, long_users: DataFrame | None) -> DataFram
 
     The history of a long user is cut into baskets, and every two of them are a unit of work.
     """
-    piece = F.lit(0)
-    if long_users is not None:
-        weights = lookup(weights, long_users, USER).fillna({"n_items": 1})
-        piece = random_part(F.ceil(F.col("n_items") / BASKET_ITEMS.of(weights)), ITEM)
     basket = F.collect_list(F.struct(ITEM, "weight")).alias("basket")
-    baskets = weights.groupBy(USER, piece.alias("piece")).agg(basket)
+    baskets = in_pieces(weights, long_users).groupBy(USER, "piece").agg(basket)
     work = baskets.select("basket", F.lit(0).alias("split"))
     if long_users is not None:
         others = baskets.where(F.col("piece") > 0).toDF(USER, "other_piece", "other_basket")

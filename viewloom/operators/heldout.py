@@ -1,7 +1,5 @@
 """Labelled, scored cases that put an item-neighbour model to the test."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,7 @@ from viewloom.operators.coviews import CoViews
 from viewloom.operators.interactions import Interactions
 from viewloom.operators.item_knn import rating_neighbours
 from viewloom.operators.joins import among, fan_out, lookup
-from viewloom.operators.ordering import Ordered
-from viewloom.operators.unseen import first_unseen, number_items, sample_unseen
+from viewloom.operators.unseen import first_unseen, sample_unseen
 from viewloom.sources.scratch import materialize
 
 # Neighbours of an item, apart from itself, over which its score is averaged.
@@ -41,26 +38,25 @@ class ItemHoldout:
             )
         )
         self.train = Interactions(self.pairs.where(F.col("n_train") > 0))
-        self._test = self.pairs.where(F.col("n_test") > 0).select(USER, ITEM)
-        self._tested_users = self._test.groupBy(USER).agg(F.count("*").alias("n_items"))
+        held_out = self.pairs.where(F.col("n_test") > 0)
+        self._tested_users = held_out.groupBy(USER).agg(F.count("*").alias("n_items"))
 
     def negatives(self, seed: int = DEFAULT_SEED) -> DataFrame:
         """Unviewed train items drawn at random for each held-out item, numbered by ``draw_no``."""
-        n_draws = (F.col("n_items") * NEGATIVES_PER_POSITIVE).alias("n_draws")
-        return sample_unseen(self._tested_users.select(USER, n_draws), self.pairs, self._items, seed)
+        quotas = self._tested_users.select(USER, (F.col("n_items") * NEGATIVES_PER_POSITIVE).alias("n_draws"))
+        return sample_unseen(quotas, self.pairs, self.train.numbered_items, seed)
 
     def sampled_cases(self, seed: int = DEFAULT_SEED) -> DataFrame:
         """All held-out items and the drawn negatives."""
-        negatives = self.negatives(seed).select(USER, ITEM, F.lit(0))
-        cases = self._test.withColumn("label", F.lit(1)).union(negatives)
-        return cases.join(self._scores, [USER, ITEM], "left").fillna({"score": 0.0})
+        cases = self._scored(self.negatives(seed))
+        return cases.where(F.col("is_asked") | (F.col("label") == 1)).drop("is_asked")
 
     def all_cases(self) -> DataFrame:
         """One row for every case."""
-        slots = fan_out(self._tested_users.select(USER), F.lit(self._items.count), "item_no")
-        offered = lookup(slots, self._items.rows, "item_no", "inner").select(USER, ITEM)
-        scored = offered.join(self._scores, [USER, ITEM], "left")
-        return self._labelled(scored).dropna(subset="label")
+        items = self.train.numbered_items
+        slots = fan_out(self._tested_users.select(USER), F.lit(items.count), "item_no")
+        cases = self._scored(lookup(slots, items.rows, "item_no", "inner"))
+        return cases.dropna(subset="label").drop("is_asked")
 
     def counted_cases(self) -> DataFrame:
         """All cases as ``label``, ``score`` and ``copies``, without listing the unrelated ones.
@@ -68,43 +64,49 @@ class ItemHoldout:
         Cases that are neither viewed nor linked to a viewed item all have label and score 0, so
         they are counted by subtraction.
         """
-        related = self._labelled(self._scores)
-        marked = lookup(related, self._items.rows, ITEM).groupBy("label", "score")
-        counts = materialize(marked.agg(F.count("*").alias("copies"), F.count("item_no").alias("known")))
-        n_offered = self._tested_users.agg(F.count("*")).scalar() * self._items.count
+        items = self.train.numbered_items
+        related = lookup(self._scored(), items.rows, ITEM).groupBy("label", "score")
+        counts = materialize(related.agg(F.count("*").alias("copies"), F.count("item_no").alias("known")))
+        n_offered = self._tested_users.agg(F.count("*")).scalar() * items.count
         unrelated = counts.agg(F.lit(0), F.lit(0.0), n_offered - F.sum("known"))
         cases = counts.drop("known").dropna(subset="label").union(unrelated)
         return cases.where(F.col("copies") > 0)
 
-    def _labelled(self, scored: DataFrame) -> DataFrame:
-        """Add the tested users' own pairs, and a label that is null for train-only pairs."""
-        own = among(self.pairs, self._tested_users, USER)
-        label = F.when(F.col("n_test") > 0, 1).when(F.col("n_test").isNull(), 0)
-        return scored.join(own, [USER, ITEM], "full").select(
-            USER, ITEM, label.alias("label"), F.coalesce("score", F.lit(0.0)).alias("score")
-        )
-
-    @cached_property
-    def _items(self) -> Ordered:
-        return number_items(self.train.items.select(ITEM))
+    def _scored(self, asked: DataFrame | None = None) -> DataFrame:
+        """The tested users' own pairs, the items that these link to, and any pairs ``asked`` for.
 
-    @cached_property
-    def _scores(self) -> DataFrame:
-        viewed = self.train.colocated(among(self.train.cells, self._tested_users, USER))
-        reached = lookup(viewed.withColumnRenamed(ITEM, TARGET), self._neighbourhoods(), TARGET, "inner")
-        return reached.groupBy(USER, F.col(SOURCE).alias(ITEM)).agg(F.avg("similarity").alias("score"))
+        A train pair leads to every item that has it as a neighbour, itself included. Any other pair
+        leads only to itself. The label is null for an item viewed in training alone.
+        """
+        pairs = among(self.pairs, self._tested_users, USER).withColumn("is_asked", F.lit(False))
+        if asked is not None:
+            pairs = pairs.union(asked.select(USER, ITEM, F.lit(0), F.lit(0), F.lit(True)))
+        pairs = self.train.colocated(pairs).withColumn(TARGET, F.when(F.col("n_train") > 0, F.col(ITEM)))
+        reached = F.coalesce(SOURCE, ITEM)
+        is_own = reached == F.col(ITEM)
+        is_held_out = F.max(is_own & (F.col("n_test") > 0))
+        is_trained = F.max(is_own & (F.col("n_train") > 0))
+        return (
+            lookup(pairs, self._neighbourhoods(), TARGET)
+            .groupBy(USER, reached.alias(ITEM))
+            .agg(
+                F.when(is_held_out, 1).when(~is_trained, 0).alias("label"),
+                F.coalesce(F.avg("similarity"), F.lit(0.0)).alias("score"),
+                F.max("is_asked").alias("is_asked"),
+            )
+        )
 
     def _neighbourhoods(self) -> DataFrame:
         """Each item, its nearest others, and unrelated items by id to fill its neighbourhood."""
-        k, items = SCORING_NEIGHBOURS, self._items.rows
+        k, items = SCORING_NEIGHBOURS, self.train.numbered_items
         nearest = CoViews(self.train).nearest(k).select(SOURCE, TARGET, "similarity")
-        related = materialize(nearest.union(items.select(ITEM, ITEM, F.lit(1.0))))
+        related = materialize(nearest.union(items.rows.select(ITEM, ITEM, F.lit(1.0))))
         gaps = related.groupBy(F.col(SOURCE).alias(USER)).agg((k + 1 - F.count("*")).alias("gap"))
         gaps = gaps.where(F.col("gap") > 0)
         if gaps.isEmpty():
             return related
         taken = among(related.toDF(USER, ITEM, "similarity"), gaps, USER)
-        fillers = first_unseen(gaps, taken, self._items, k).join(gaps, USER)
+        fillers = first_unseen(gaps, taken, items, k).join(gaps, USER)
         fillers = fillers.where(F.col("rec_rank") <= F.col("gap"))
         return materialize(related.union(fillers.select(USER, ITEM, F.lit(0.0))))
 

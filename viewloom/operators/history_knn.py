@@ -1,8 +1,4 @@
-"""Ranking items by how close they lie to what a user watched, in a space of audience features.
-
-A history has one row per user and viewed item, with the item's ``point`` and the number of views,
-``copies``, that count as neighbours. An item with no copies is merely seen.
-"""
+"""Ranking items by how close they lie to what a user watched, in a space of audience features."""
 
 from collections.abc import Sequence
 
@@ -19,6 +15,7 @@ from viewloom.operators.ordering import top_per_group
 from viewloom.operators.scoring import best_scores
 from viewloom.operators.skew import long_histories
 from viewloom.operators.tiles import map_tiles
+from viewloom.operators.views import with_watch_pct
 from viewloom.sources.scratch import materialize
 
 _LANGUAGE = "language_code"
@@ -35,65 +32,67 @@ def item_points(audiences: DataFrame, catalogue: DataFrame, categories: Sequence
     return items.select(ITEM, _LANGUAGE, "n_views", F.struct(*numbers, *categories).alias("point"))
 
 
-def viewing_history(
-    watched: DataFrame, points: DataFrame, threshold: float, min_views: int = 0
-) -> DataFrame:
-    """Histories of the views above a watch share, or of all views if fewer than ``min_views`` are."""
-    is_watched = F.col("watch_pct") > threshold
-    pairs = watched.groupBy(USER, ITEM).agg(
-        F.count("*").alias("n_views"), F.count_if(is_watched).alias("copies")
-    )
-    if min_views:
-        pairs = materialize(pairs)
-        users = pairs.groupBy(USER).agg((F.sum("copies") < min_views).alias("is_thin"))
-        copies = F.when(F.col("is_thin"), F.col("n_views")).otherwise(F.col("copies"))
-        pairs = lookup(pairs, users, USER, "inner").withColumn("copies", copies)
-    return lookup(pairs.select(USER, ITEM, "copies"), points.select(ITEM, "point"), ITEM, "inner")
-
+class ViewingHistory:
+    """Each user's viewed items, with the number of views, ``copies``, that count as neighbours.
 
-def recommend_closest(
-    history: DataFrame, users: DataFrame, candidates: DataFrame, k: int, n: int
-) -> DataFrame:
-    """Each user's ``n`` unseen candidates in their language with the least ``distance``.
-
-    The distance is the mean over the ``k`` nearest views of the history.
+    Those are the views above a watch share, or all of them for a user with fewer than ``min_views``
+    such views. An item without copies is merely seen. The ``distance`` of another item is its mean
+    distance to the user's ``k`` nearest neighbours.
     """
-    history = materialize(history)
-    languages = users.select(USER, F.col("primary_language").alias(_LANGUAGE))
-    candidates = candidates.select(_LANGUAGE, ITEM, "point")
-    long_users = long_histories(history)
-    short = history if long_users is None else not_among(history, long_users, USER)
-    entries = F.collect_list(F.struct(ITEM, "copies", "point")).alias("history")
-    scores = map_tiles(
-        materialize(short.groupBy(USER).agg(entries).join(languages, USER)),
-        candidates,
-        lambda band, block: rank_by_closeness(band, block, k, n),
-        RANKED_SCHEMA,
-        row_key=USER,
-        by=[_LANGUAGE],
-    ).drop("rec_rank")
-    if long_users is not None:
-        offered = lookup(candidates, among(languages, long_users, USER), _LANGUAGE, "inner")
-        cases = not_among(offered, history, USER, ITEM)
-        distances = _tiled_distances(cases, among(history, long_users, USER), k)
-        scores = scores.union(distances.select(USER, ITEM, -F.col("distance")))
-    return best_scores(scores, n).select(USER, "rec_rank", ITEM, F.abs("score").alias("distance"))
-
-
-def mean_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame:
-    """For cases of user, item and ``point``: the mean ``distance`` to the ``k`` nearest views."""
-    history = materialize(history.where(F.col("copies") > 0))
-    long_users = long_histories(history)
-    if long_users is None:
-        return _basket_distances(cases, history, k)
-    short = _basket_distances(cases, not_among(history, long_users, USER), k)
-    long = _tiled_distances(among(cases, long_users, USER), among(history, long_users, USER), k)
-    return short.unionByName(long)
+
+    def __init__(self, views: DataFrame, catalogue: DataFrame, threshold: float, min_views: int = 0):
+        counts = F.count("*").alias("n_views"), F.count_if(F.col("watch_pct") > threshold).alias("copies")
+        pairs = materialize(with_watch_pct(views, catalogue).groupBy(USER, ITEM).agg(*counts))
+        self._long_users = long_histories(pairs)
+        if min_views:
+            users = pairs.groupBy(USER).agg((F.sum("copies") < min_views).alias("is_thin"))
+            copies = F.when(F.col("is_thin"), F.col("n_views")).otherwise(F.col("copies"))
+            pairs = lookup(pairs, users, USER).withColumn("copies", copies)
+        self._pairs = pairs.select(USER, ITEM, "copies")
+
+    def recommend(
+        self, users: DataFrame, candidates: DataFrame, points: DataFrame, k: int, n: int
+    ) -> DataFrame:
+        """Each user's ``n`` closest unseen candidates in their language."""
+        short, long = self._by_length(points)
+        languages = users.select(USER, F.col("primary_language").alias(_LANGUAGE))
+        candidates = candidates.select(_LANGUAGE, ITEM, "point")
+        entries = F.collect_list(F.struct(ITEM, "copies", "point")).alias("history")
+        scores = map_tiles(
+            materialize(short.groupBy(USER).agg(entries).join(languages, USER)),
+            candidates,
+            lambda band, block: rank_by_closeness(band, block, k, n),
+            RANKED_SCHEMA,
+            row_key=USER,
+            by=[_LANGUAGE],
+        ).drop("rec_rank")
+        if long is not None:
+            offered = lookup(candidates, among(languages, self._long_users, USER), _LANGUAGE, "inner")
+            distances = _tiled_distances(not_among(offered, long, USER, ITEM), long, k)
+            scores = scores.union(distances.select(USER, ITEM, -F.col("distance")))
+        return best_scores(scores, n).select(USER, "rec_rank", ITEM, F.abs("score").alias("distance"))
+
+    def distances(self, cases: DataFrame, points: DataFrame, k: int) -> DataFrame:
+        """The distance of each given user and item, for the users who have any neighbour."""
+        short, long = self._by_length(points)
+        cases = lookup(cases, points.select(ITEM, "point"), ITEM)
+        found = _basket_distances(cases, short, k)
+        if long is None:
+            return found
+        return found.unionByName(_tiled_distances(among(cases, self._long_users, USER), long, k))
+
+    def _by_length(self, points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The histories with their points: those that fit a basket, and any others."""
+        placed = lookup(self._pairs, points.select(ITEM, "point"), ITEM)
+        if self._long_users is None:
+            return placed, None
+        return not_among(placed, self._long_users, USER), among(placed, self._long_users, USER)
 
 
 def _basket_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame:
     views = F.array_repeat("point", F.least("copies", F.lit(k)).cast("int"))
-    baskets = history.groupBy(USER).agg(F.flatten(F.collect_list(views)).alias("basket"))
+    counted = history.where(F.col("copies") > 0).groupBy(USER)
+    baskets = counted.agg(F.flatten(F.collect_list(views)).alias("basket"))
     space = history.schema["point"].dataType
     distances = F.transform("basket", lambda view: _distance(view, F.col("point"), space))
     nearest = F.slice(F.sort_array(distances), 1, k)

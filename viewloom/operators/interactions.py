@@ -10,7 +10,10 @@ from viewloom.columns import ITEM, USER
 from viewloom.kernels.arrays import whole
 from viewloom.limits import BASKET_ITEMS, BLOCK_ITEMS
 from viewloom.operators.joins import spread
-from viewloom.operators.skew import long_histories
+from viewloom.operators.ordering import Ordered
+from viewloom.operators.skew import in_pieces, long_histories
+from viewloom.operators.unseen import number_items
+from viewloom.sources.literals import small_table
 from viewloom.sources.scratch import materialize
 
 
@@ -45,6 +48,14 @@ class Interactions:
         ids = whole(self.items.select(ITEM).orderBy(ITEM).limit(limit + 1).toArrow()[ITEM])
         return ids if len(ids) <= limit else None
 
+    @cached_property
+    def numbered_items(self) -> Ordered:
+        """The item ids, numbered from 1 in ``item_no``."""
+        if self.item_block is None:
+            return number_items(self.items.select(ITEM))
+        rows = [(item, at) for at, item in enumerate(self.item_block.to_pylist(), start=1)]
+        return Ordered(small_table(self.cells.sparkSession, rows, f"{ITEM} string, item_no long"), len(rows))
+
     @cached_property
     def long_users(self) -> DataFrame | None:
         """The users whose items overflow a basket. With few items in all, nobody's can."""
@@ -53,8 +64,10 @@ class Interactions:
         return long_histories(self.cells)
 
     def colocated(self, cells: DataFrame) -> DataFrame:
-        """Bring each user's cells together, unless some history is too long for that.
+        """Spread cells over all tasks, keeping each history, or each piece of a long one, together.
 
-        If the cells are then multiplied by a broadcast table, sums per user need no shuffle.
+        If they are then multiplied by a broadcast table, the products are summed per user in place.
         """
-        return spread(cells, USER) if self.long_users is None else cells
+        if self.long_users is None:
+            return spread(cells, USER)
+        return spread(in_pieces(cells, self.long_users), USER, "piece").drop("piece")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, METHOD, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared, ratio, total, whole_quotient
 from viewloom.operators.curves import INNER_TENTHS, confusion, with_best_f1
-from viewloom.operators.joins import fan_out, lookup, not_among, with_figures
+from viewloom.operators.joins import fan_out, lookup, not_among, spread, with_figures
 from viewloom.operators.lists import slots_of, to_long
 from viewloom.operators.ordering import ranked
 from viewloom.operators.similarity import ItemSimilarity
@@ -106,7 +106,7 @@ def credited_precision(
     """Precision in which a miss earns its greatest similarity to a liked item, if high enough."""
     misses = not_among(to_long(lists).select(USER, ITEM).distinct(), likes, USER, ITEM)
     liked = likes.select(USER, F.col(ITEM).alias(TARGET))
-    pairs = lookup(misses.withColumnRenamed(ITEM, SOURCE), liked, USER, "inner")
+    pairs = lookup(spread(misses, USER, ITEM).withColumnRenamed(ITEM, SOURCE), liked, USER, "inner")
     close = similarity.of_pairs(pairs, "credit").where(compared("credit") >= min_similarity)
     credits = close.groupBy(USER, F.col(SOURCE).alias(ITEM)).agg(F.max("credit").alias("credit"))
 

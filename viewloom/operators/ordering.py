@@ -5,7 +5,7 @@ should break every tie, so that a retried task numbers its rows as the first att
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -25,7 +25,7 @@ class Ordered:
 
     rows: DataFrame
     count: int
-    totals: dict[str, int]
+    totals: dict[str, int] = field(default_factory=dict)
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:

@@ -39,7 +39,10 @@ def estimate_reach(subscriptions: DataFrame, views: DataFrame) -> DataFrame:
     """
 
     def estimate(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS))
+        # A sketch that was never merged estimates from the order of its rows. Merging it with
+        # itself makes the estimate depend on the set of values alone.
+        sketch = F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     viewing = views.groupBy(PUBLISHER).agg(
         F.count("*").alias("n_views"),

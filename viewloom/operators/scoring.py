@@ -21,7 +21,7 @@ from viewloom.operators.joins import lookup, not_among
 from viewloom.operators.ordering import top_per_group
 from viewloom.operators.similarity import Blend, ItemSimilarity, blended, feature_entries
 from viewloom.operators.tiles import map_tiles
-from viewloom.operators.unseen import first_unseen, number_items
+from viewloom.operators.unseen import first_unseen
 from viewloom.sources.scratch import materialize
 
 # The factor that every user holds once, and every item by its bias.
@@ -121,7 +121,7 @@ class Recommender:
             return best_scores(self._tiled_scores(histories, similarity, n, bias), n)
         # All items without a link score 0, so only the first n of them by id can make a list.
         users = histories.select(USER).distinct()
-        fillers = first_unseen(users, histories, number_items(self._items), n)
+        fillers = first_unseen(users, histories, self._matrix.numbered_items, n)
         linked = not_among(self._linked_scores(histories, similarity), histories, USER, ITEM)
         scores = linked.union(fillers.select(USER, ITEM, F.lit(0.0)))
         return best_scores(scores.groupBy(USER, ITEM).agg(F.sum("score").alias("score")), n)

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.columns import USER
-from viewloom.functions.randomness import DEFAULT_SEED
+from viewloom.columns import ITEM, USER
+from viewloom.functions.randomness import DEFAULT_SEED, random_part
 from viewloom.limits import BASKET_ITEMS, GROUP_ROWS
-from viewloom.operators.joins import among, not_among
+from viewloom.operators.joins import among, lookup, not_among
 from viewloom.sources.scratch import materialize
 
 # Sampled rows to expect from a group at the limit. It shows fewer than half of them, and so is
@@ -37,3 +37,11 @@ def long_histories(pairs: DataFrame) -> DataFrame | None:
     sizes = pairs.groupBy(USER).agg(F.count("*").alias("n_items"))
     long_users = materialize(sizes.where(F.col("n_items") > BASKET_ITEMS.of(pairs)))
     return None if long_users.isEmpty() else long_users
+
+
+def in_pieces(pairs: DataFrame, long_users: DataFrame | None) -> DataFrame:
+    """Add a ``piece`` number that salts each long history into parts of about a basket's size."""
+    if long_users is None:
+        return pairs.withColumn("piece", F.lit(0))
+    n_pieces = F.ceil(F.coalesce("n_items", F.lit(1)) / BASKET_ITEMS.of(pairs))
+    return lookup(pairs, long_users, USER).withColumn("piece", random_part(n_pieces, ITEM)).drop("n_items")

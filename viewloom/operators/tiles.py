@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM
 from viewloom.functions.randomness import random_part
 from viewloom.limits import BAND_ROWS, BLOCK_ITEMS
-from viewloom.operators.joins import lookup, with_figures
+from viewloom.operators.joins import lookup, spread, with_figures
 
 
 def map_tiles(
@@ -53,5 +53,5 @@ def map_tiles(
         in_block = placed(pairs, _block=own_block).groupBy(row_key, "_block").agg(listed)
         row_copies = row_copies.join(in_block, [row_key, "_block"], "left")
     tile = [*by, "_band", "_block"]
-    left, right = (side.toDF(*side.columns).groupBy(*tile) for side in (row_copies, item_copies))
-    return left.cogroup(right).applyInArrow(compare, schema)
+    left, right = (spread(side.toDF(*side.columns), *tile) for side in (row_copies, item_copies))
+    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(compare, schema)

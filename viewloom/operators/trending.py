@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import DAY, ITEM, USER
 from viewloom.functions.numeric import total
+from viewloom.operators.frequencies import stacked
 from viewloom.operators.joins import lookup
 from viewloom.operators.ordering import top_per_group
 from viewloom.sources.scratch import materialize
@@ -16,46 +17,47 @@ WIDE_WINDOW_DAYS = 120
 MIN_RECENT_VIEWS = 100
 
 
-def recommend_trending(
-    served: DataFrame, views: DataFrame, catalogue: DataFrame, users: DataFrame, n: int
-) -> DataFrame:
-    """The ``n`` most viewed items for each ``served`` user, with ``n_views`` and their ``basis``.
+class TrendingLists:
+    """The ``n`` most viewed items of each pool of views, made once and then handed out to users.
 
-    The basis is 'language', the recent views in the user's language; without any it is 'recent',
-    all recent views; and if that pool cannot fill the list it is 'overall', views of any date.
-    Lists are made once per language and then handed out. ``views`` needs its ``day_number``.
+    A user's pool, or ``basis``, is 'language', the recent views in their language; without any it is
+    'recent', all recent views; and if that pool cannot fill the list it is 'overall', all views.
     """
-    daily = materialize(views.groupBy(ITEM, DAY).agg(F.count("*").alias("n")))
-    overall = daily.groupBy(ITEM).agg(total("n").alias("n_views"))
-    recent = daily.where(_is_recent(daily)).groupBy(ITEM).agg(total("n").alias("n_views"))
 
-    order = [-F.col("n_views"), ITEM]
-    as_list = F.sort_array(F.collect_list(F.struct(*order, "n_views")))
-    languages = catalogue.select(ITEM, F.col("language_code").alias("primary_language"))
-    leaders = top_per_group(recent.join(languages, ITEM), ["primary_language"], order, n, "_rank")
-    by_language = leaders.groupBy("primary_language").agg(as_list.alias("in_language"))
+    def __init__(self, views: DataFrame, catalogue: DataFrame, n: int):
+        """``views`` needs its ``day_number``."""
+        daily = materialize(views.groupBy(ITEM, DAY).agg(F.count("*").alias("n")))
+        counts = daily.groupBy(ITEM).agg(
+            total("n").alias("overall"), total("n", _is_recent(daily)).alias("recent")
+        )
+        pools = {"language": F.col("recent"), "recent": F.col("recent"), "overall": F.col("overall")}
+        language = F.when(F.col("basis") == "language", F.col("language_code"))
+        pooled = (
+            counts.join(catalogue.select(ITEM, "language_code"), ITEM, "left")
+            .select(ITEM, "language_code", stacked(pools, "basis", "n_views"))
+            .where(F.col("n_views") > 0)
+            .withColumn("primary_language", language)
+        )
+        by, order = ["basis", "primary_language"], [-F.col("n_views"), ITEM]
+        items = F.sort_array(F.collect_list(F.struct("rec_rank", ITEM, "n_views", "basis")))
+        leaders = top_per_group(pooled, by, order, n, "rec_rank")
+        self._lists, self._n = materialize(leaders.groupBy(*by).agg(items.alias("items"))), n
 
-    def pool(basis: str, items: Column) -> Column:
-        return F.struct(F.lit(basis).alias("basis"), items.alias("items"))
+    def recommend(self, served: DataFrame, users: DataFrame) -> DataFrame:
+        """The list of each ``served`` user, known or not, with ``n_views`` and ``basis``."""
 
-    def leading(counts: DataFrame) -> Column:
-        return counts.orderBy(*order).limit(n).agg(as_list).scalar()
+        def fallback(basis: str) -> Column:
+            return self._lists.where(F.col("basis") == basis).select("items").scalar()
 
-    in_language = F.col("in_language")
-    first_choice = F.when(in_language.isNotNull(), pool("language", in_language)).otherwise(
-        pool("recent", leading(recent))
-    )
-    choice = F.when(F.size("pool.items") >= n, F.col("pool")).otherwise(
-        pool("overall", leading(overall))
-    )
-    speakers = served.select(USER).join(users.select(USER, "primary_language"), USER, "left")
-    pools = lookup(speakers, by_language, "primary_language").select(USER, first_choice.alias("pool"))
-    listed = pools.select(USER, choice.alias("pool")).select(
-        USER, "pool.basis", F.posexplode("pool.items").alias("place", "item")
-    )
-    return listed.select(
-        USER, (F.col("place") + 1).alias("rec_rank"), f"item.{ITEM}", "item.n_views", "basis"
-    )
+        first_choice = F.coalesce("items", fallback("recent"))
+        choice = F.when(F.size("items") >= self._n, F.col("items")).otherwise(fallback("overall"))
+        speakers = served.select(USER).join(users.select(USER, "primary_language"), USER, "left")
+        return (
+            lookup(speakers, self._lists.drop("basis"), "primary_language")
+            .withColumn("items", first_choice)
+            .withColumn("items", choice)
+            .select(USER, F.inline("items"))
+        )
 
 
 def _is_recent(daily: DataFrame) -> Column:

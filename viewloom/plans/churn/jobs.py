@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewloom.concurrency import concurrently
 from viewloom.functions.calendar import DAYS_PER_MONTH, day_of
 from viewloom.functions.randomness import DEFAULT_SEED
 from viewloom.operators import splits
@@ -101,11 +102,10 @@ def churn_model_comparison(
 ) -> DataFrame:
     """Test logistic regression, a random forest and "everyone churns" on the same held-out rows."""
     train, validation = _training_sides(Tables(spark, data_dir), cutoff, seed)
-    models = {
-        "always_churn": AlwaysChurn(),
-        "logistic": LogisticChurn.fit(train),
-        "forest": ForestChurn.fit(train, seed),
-    }
+    logistic, forest = concurrently(
+        spark, lambda: LogisticChurn.fit(train), lambda: ForestChurn.fit(train, seed)
+    )
+    models = {"always_churn": AlwaysChurn(), "logistic": logistic, "forest": forest}
     return compare_models(models, validation).select(
         "model_name",
         train.agg(F.count("*")).scalar().alias("n_train"),
@@ -142,9 +142,13 @@ def churn_prediction(
     if training_day + HORIZON_DAYS > scoring_day:
         raise ValueError("the training labels must be known by the scoring day")
     tables = Tables(spark, data_dir)
-    train, validation = _training_sides(tables, training_day, seed)
+    (train, validation), current = concurrently(
+        spark,
+        lambda: _training_sides(tables, training_day, seed),
+        lambda: materialize(_features(tables, scoring_day)),
+    )
     forest = ForestChurn.fit(train, seed)
-    scored = forest.score(_features(tables, scoring_day)).drop(LABEL)
+    scored = forest.score(current).drop(LABEL)
     scored = scored.withColumn("predicted_churn", predicts_churn().cast("int"))
     if output_dir:
         output, scored = Output(spark, output_dir), materialize(scored)

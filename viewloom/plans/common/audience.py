@@ -5,10 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from viewloom.columns import ITEM, USER
+from viewloom.functions.calendar import with_day_number
 from viewloom.operators.heldout import ItemHoldout
 from viewloom.operators.hybrid import EngagementModel
 from viewloom.operators.joins import among
 from viewloom.operators.publishers import most_subscribed
+from viewloom.operators.trending import TrendingLists
 from viewloom.sources.tables import Tables
 
 
@@ -20,10 +22,6 @@ class Audience:
         self._is_own = most_subscribed(tables.subscriptions)
         self.users = tables.subscriptions.where(self._is_own).select(USER).distinct()
 
-    def rows_of(self, df: DataFrame) -> DataFrame:
-        """The rows of audience users."""
-        return among(df, self.users, USER)
-
     def at_publisher(self, df: DataFrame) -> DataFrame:
         """The rows of the audience's own publisher."""
         return df.where(self._is_own)
@@ -31,7 +29,7 @@ class Audience:
     @cached_property
     def views(self) -> DataFrame:
         """The audience's view rows at any publisher."""
-        return self.rows_of(self._tables.views)
+        return among(self._tables.views, self.users, USER)
 
     @property
     def scope(self) -> DataFrame:
@@ -42,6 +40,9 @@ class Audience:
     def model(self) -> EngagementModel:
         return EngagementModel(self.views, self._tables.catalogue)
 
+    def trending(self, n: int) -> TrendingLists:
+        return TrendingLists(with_day_number(self.views), self._tables.catalogue, n)
+
     @cached_property
     def holdout(self) -> ItemHoldout:
         """The views at the audience's own publisher, with a fifth of each user's held out."""

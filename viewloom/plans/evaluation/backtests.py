@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, METHOD, USER
+from viewloom.concurrency import concurrently
 from viewloom.functions.engagement import activity_segment
 from viewloom.operators import splits
 from viewloom.operators.backtest import score_methods
 from viewloom.operators.hybrid import EngagementModel
 from viewloom.operators.joins import lookup
-from viewloom.operators.trending import recommend_trending
+from viewloom.operators.trending import TrendingLists
 from viewloom.operators.views import likes
 from viewloom.plans.common.audience import Audience
 from viewloom.registry import job
@@ -31,16 +32,19 @@ def hybrid_weight_tuning(
     The model learns from the first 60% of all views. The test side has no say in the choice.
     """
     tables = Tables(spark, data_dir)
-    views = Audience(tables).views.withColumn("side", splits.side_by_time(tables.views))
-    views = materialize(views.select(USER, ITEM, "seconds_viewed", "side"))
+    audience, side = concurrently(spark, lambda: Audience(tables), lambda: splits.side_by_time(tables.views))
+    views = materialize(audience.views.select(USER, ITEM, "seconds_viewed", side.alias("side")))
     is_train = F.col("side") == splits.TRAIN
-    model = EngagementModel(views.where(is_train), tables.catalogue)
-    liked = materialize(likes(views.where(~is_train), tables.catalogue, per=["side"]))
+    model, liked = concurrently(
+        spark,
+        lambda: EngagementModel(views.where(is_train), tables.catalogue),
+        lambda: materialize(likes(views.where(~is_train), tables.catalogue, per=["side"])),
+    )
     blends = {str(pct): model.blend(pct / 100, (100 - pct) / 100) for pct in alpha_pcts}
     recs = model.recommend_each(blends, _LIST_LENGTH, liked.select(USER).distinct())
     figures = score_methods(recs, liked, "side").withColumn("alpha_pct", F.col(METHOD).cast("int"))
 
-    trials = [(pct, side) for pct in alpha_pcts for side in (splits.VALIDATION, splits.TEST)]
+    trials = [(pct, name) for pct in alpha_pcts for name in (splits.VALIDATION, splits.TEST)]
     grid = small_table(spark, trials, "alpha_pct int, side string")
     results = grid.join(figures, grid.columns, "left").fillna(0)
     results = materialize(results.withColumnsRenamed({"n_served": "n_users", "precision": "precision_at_2"}))
@@ -61,19 +65,22 @@ def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     is_train = F.col(splits.TIME_SIDE) == splits.TRAIN
     train = views.where(is_train)
     liked = lookup(likes(views.where(~is_train), tables.catalogue), train.groupBy(USER).count(), USER)
-    liked = materialize(liked.select(USER, ITEM, activity_segment(F.col("count")).alias("segment")))
-    users = liked.select(USER).distinct()
+    segmented = liked.select(USER, ITEM, activity_segment(F.col("count")).alias("segment"))
+    liked, model, trending = concurrently(
+        spark,
+        lambda: materialize(segmented),
+        lambda: EngagementModel(train, tables.catalogue),
+        lambda: TrendingLists(train, tables.catalogue, _LIST_LENGTH),
+    )
 
-    model = EngagementModel(train, tables.catalogue)
+    users = liked.select(USER).distinct()
     blends = {
         "collaborative": model.blend(collaborative=1.0),
         "content": model.blend(content=1.0),
         "hybrid": model.hybrid(),
     }
-    trending = recommend_trending(users, train, tables.catalogue, tables.users, _LIST_LENGTH)
-    recs = model.recommend_each(blends, _LIST_LENGTH, users).unionByName(
-        trending.withColumn(METHOD, F.lit("trending")), allowMissingColumns=True
-    )
+    popular = trending.recommend(users, tables.users).withColumn(METHOD, F.lit("trending"))
+    recs = model.recommend_each(blends, _LIST_LENGTH, users).unionByName(popular, allowMissingColumns=True)
     sizes = F.count_distinct(USER).alias("n_users"), F.count("*").alias("n_likes")
     grid = liked.groupBy("segment").agg(*sizes).withColumn(METHOD, F.explode(F.lit([*blends, "trending"])))
     return grid.join(score_methods(recs, liked, "segment"), [METHOD, "segment"], "left").fillna(0).select(

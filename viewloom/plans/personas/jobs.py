@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import USER
+from viewloom.concurrency import concurrently
 from viewloom.functions.engagement import activity_segment
 from viewloom.functions.numeric import compared
 from viewloom.functions.randomness import DEFAULT_SEED
@@ -157,8 +158,12 @@ def persona_churn_risk(
 
     Personas are drawn from all dates, so they are joined on afterwards and never reach the model.
     """
-    clusters = personas.assign_personas(_stored_profiles(spark, data_dir), n_personas, seed)
-    scored = materialize(lookup(churn_prediction(spark, data_dir, seed=seed), clusters, USER, "inner"))
+    clusters, predictions = concurrently(
+        spark,
+        lambda: personas.assign_personas(_stored_profiles(spark, data_dir), n_personas, seed),
+        lambda: churn_prediction(spark, data_dir, seed=seed),
+    )
+    scored = materialize(lookup(predictions, clusters, USER, "inner"))
     risks = scored.groupBy(CLUSTER).agg(F.avg(PROBABILITY).alias("persona_risk"))
     risks = top(risks, [-F.col("persona_risk"), CLUSTER], n_personas, "risk_rank")
     if output_dir:

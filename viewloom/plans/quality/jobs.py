@@ -1,11 +1,12 @@
 """Loading, auditing and cleaning the raw tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import DAY
+from viewloom.concurrency import concurrently
 from viewloom.errors import InputError
 from viewloom.functions.calendar import date_is_defaulted, month_index, with_day_number
 from viewloom.operators import audit
@@ -28,7 +29,7 @@ def data_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns one row per table and metric, zeros included, so that runs can be compared over time.
     """
     tables = Tables(spark, data_dir)
-    parts = [(name, audit.completeness(tables.read(name))) for name in RAW_TABLES]
+    parts = [(name, audit.completeness(tables.read(name, keep_undeclared=True))) for name in RAW_TABLES]
     parts.append(("content_views", audit.view_metrics(tables.views, tables.catalogue)))
     parts.append(("adventurer_metadata", audit.age_metrics(tables.users)))
     metrics = _by_table(parts)
@@ -58,8 +59,9 @@ def dated_events_load(
         for name, rows in events.items():
             _require_known_months(rows, name)
     figures = F.count("*").alias("n_rows"), F.count_if(date_is_defaulted()).alias("n_defaulted")
-    stored = {name: output.parquet(name, with_day_number(rows)) for name, rows in events.items()}
-    return _by_table([(name, rows.groupBy(DAY).agg(*figures)) for name, rows in stored.items()])
+    writes = (partial(output.parquet, name, with_day_number(rows)) for name, rows in events.items())
+    stored = zip(events, concurrently(spark, *writes))
+    return _by_table([(name, rows.groupBy(DAY).agg(*figures)) for name, rows in stored])
 
 
 @job

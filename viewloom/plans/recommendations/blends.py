@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, METHOD, USER
-from viewloom.functions.calendar import with_day_number
+from viewloom.concurrency import concurrently
 from viewloom.functions.engagement import activity_segment
 from viewloom.functions.numeric import percent
 from viewloom.operators.hybrid import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT, EngagementModel
 from viewloom.operators.item_features import ONE_HOT_PREFIXES
 from viewloom.operators.lists import full_lists, slot_names, to_wide
-from viewloom.operators.trending import recommend_trending
 from viewloom.operators.validation import check_scope
 from viewloom.plans.common.audience import Audience
 from viewloom.plans.common.inputs import stop_words_of
@@ -97,7 +96,7 @@ def rec_trending(
     """
     tables = Tables(spark, data_dir)
     audience = Audience(tables)
-    recs = _trending(audience.users, audience, tables, list_length)
+    recs = audience.trending(list_length).recommend(audience.users, tables.users)
     recs = export_lists(recs, output_dir, to_wide, list_length)
     if output_dir:
         Output(spark, output_dir).report("checks", check_scope(recs, audience.scope))
@@ -115,7 +114,7 @@ def rec_segment_routed(
     """
     tables = Tables(spark, data_dir)
     audience = Audience(tables)
-    model = audience.model
+    model, trending = concurrently(spark, lambda: audience.model, lambda: audience.trending(list_length))
     known = audience.users.join(model.activity, USER, "left")
     segments = materialize(known.select(USER, activity_segment(F.col("n_items")).alias("segment")))
 
@@ -126,7 +125,7 @@ def rec_segment_routed(
         label, value = F.lit(segment).alias("segment"), F.col(score).cast("double").alias("score")
         return recs.select(USER, "rec_rank", label, ITEM, value)
 
-    cold = _trending(users_in("cold"), audience, tables, list_length)
+    cold = trending.recommend(users_in("cold"), tables.users)
     warm = model.recommend(model.hybrid(), list_length, users_in("warm"))
     hot = model.recommend_with_popularity(list_length, HOT_USER_POPULARITY_WEIGHT, users_in("hot"))
     recs = tagged("cold", cold, "n_views").union(tagged("warm", warm)).union(tagged("hot", hot))
@@ -144,13 +143,14 @@ def compare_methods(
     """
     tables = Tables(spark, data_dir)
     audience = Audience(tables)
-    model, panel = audience.model, tables.rec_lists.select(USER).distinct()
+    model, trending = concurrently(spark, lambda: audience.model, lambda: audience.trending(list_length))
+    panel = tables.rec_lists.select(USER).distinct()
     blends = {"collaborative": model.blend(collaborative=1.0), "hybrid": model.hybrid()}
-    trending = _trending(panel, audience, tables, list_length).withColumn(METHOD, F.lit("trending"))
+    popular = trending.recommend(panel, tables.users).withColumn(METHOD, F.lit("trending"))
     blanks = panel.withColumn(METHOD, F.explode(F.lit([*blends, "trending"])))
     recs = (
         model.recommend_each(blends, list_length, panel)
-        .unionByName(trending, allowMissingColumns=True)
+        .unionByName(popular, allowMissingColumns=True)
         .unionByName(blanks, allowMissingColumns=True)
     )
     lists = materialize(to_wide(recs, list_length, by=[METHOD, USER]))
@@ -161,8 +161,3 @@ def compare_methods(
         output.csv("recommendations", lists, partition_by=[METHOD])
         output.report("success", success)
     return lists.join(F.broadcast(success), METHOD)
-
-
-def _trending(served: DataFrame, audience: Audience, tables: Tables, n: int) -> DataFrame:
-    views = with_day_number(audience.views)
-    return recommend_trending(served, views, tables.catalogue, tables.users, n)

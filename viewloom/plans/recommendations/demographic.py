@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
+from viewloom.concurrency import concurrently
 from viewloom.functions.numeric import compared
-from viewloom.operators.history_knn import item_points, mean_distances, recommend_closest, viewing_history
+from viewloom.operators.history_knn import ViewingHistory, item_points
 from viewloom.operators.item_features import demographics
-from viewloom.operators.joins import among, lookup
+from viewloom.operators.joins import among
 from viewloom.operators.lists import to_wide
 from viewloom.operators.ordering import in_order_within
 from viewloom.operators.publishers import broadest
 from viewloom.operators.splits import arrives_last
 from viewloom.operators.subscriptions import active_pairs
-from viewloom.operators.views import distinct_views, with_watch_pct
+from viewloom.operators.views import distinct_views
 from viewloom.plans.common.inputs import events_of
 from viewloom.plans.common.outputs import export_lists
 from viewloom.registry import job
@@ -47,10 +48,12 @@ def rec_demographic_knn(
     Items are compared by genre and by the mean age and gender ratio of their viewers.
     """
     tables = Tables(spark, data_dir)
-    points = _points(tables, ["genre_id"])
-    watched = with_watch_pct(_subscriber_views(tables), tables.catalogue)
-    history = viewing_history(watched, points, watch_threshold)
-    recs = recommend_closest(history, tables.users, points, neighbours, list_length)
+    points, history = concurrently(
+        spark,
+        lambda: _points(tables, ["genre_id"]),
+        lambda: ViewingHistory(_subscriber_views(tables), tables.catalogue, watch_threshold),
+    )
+    recs = history.recommend(tables.users, points, points, neighbours, list_length)
     return export_lists(recs, output_dir, to_wide, list_length)
 
 
@@ -70,11 +73,13 @@ def rec_regional_knn(
     viewed are offered, as the others have no audience to compare.
     """
     tables = Tables(spark, data_dir)
-    points = _points(tables, REGIONAL_CATEGORIES)
-    watched = with_watch_pct(_subscriber_views(tables), tables.catalogue)
-    history = viewing_history(watched, points, watch_threshold, REGIONAL_MIN_VIEWS)
+    points, history = concurrently(
+        spark,
+        lambda: _points(tables, REGIONAL_CATEGORIES),
+        lambda: _regional_history(_subscriber_views(tables), tables, watch_threshold),
+    )
     viewed = points.where(F.col("n_views") > 0)
-    recs = recommend_closest(history, tables.users, viewed, neighbours, list_length)
+    recs = history.recommend(tables.users, viewed, points, neighbours, list_length)
     return export_lists(recs, output_dir, to_wide, list_length)
 
 
@@ -92,12 +97,15 @@ def rank_heldout_items(
     The rankings are written as ragged CSV, for ``eval_ranked_lists`` to score.
     """
     tables = Tables(spark, data_dir)
-    points, is_test = _points(tables, REGIONAL_CATEGORIES), arrives_last(tables.views)
-    views = materialize(distinct_views(_subscriber_views(tables), USER, ITEM, "seconds_viewed"))
-    watched = with_watch_pct(views.where(~is_test), tables.catalogue)
-    history = viewing_history(watched, points, watch_threshold, REGIONAL_MIN_VIEWS)
-    cases = lookup(views.where(is_test).select(USER, ITEM).distinct(), points, ITEM, "inner")
-    distances = materialize(mean_distances(cases, history, neighbours))
+    points, is_test, views = concurrently(
+        spark,
+        lambda: _points(tables, REGIONAL_CATEGORIES),
+        lambda: arrives_last(tables.views),
+        lambda: materialize(distinct_views(_subscriber_views(tables), USER, ITEM, "seconds_viewed")),
+    )
+    history = _regional_history(views.where(~is_test), tables, watch_threshold)
+    cases = views.where(is_test).select(USER, ITEM).distinct()
+    distances = materialize(history.distances(cases, points, neighbours))
     placed = in_order_within(distances, [USER], {"rec_rank": [compared("distance"), ITEM]})
     rankings = placed.select(USER, F.col("rec_rank").cast("int"), ITEM, "distance")
     if output_dir:
@@ -110,6 +118,10 @@ def _subscriber_views(tables: Tables) -> DataFrame:
     return among(tables.views, subscribers, USER)
 
 
+def _regional_history(views: DataFrame, tables: Tables, threshold: float) -> ViewingHistory:
+    return ViewingHistory(views, tables.catalogue, threshold, REGIONAL_MIN_VIEWS)
+
+
 def _points(tables: Tables, categories: Sequence[str]) -> DataFrame:
     audiences = demographics(tables.views, tables.users, with_region="common_region" in categories)
     return materialize(item_points(audiences, tables.catalogue, categories))
