@@ -23,6 +23,23 @@ def with_rows_on(day, folder):
     return write_tables(folder, **tables)
 
 
+def newton_logistic(train, scored):
+    """The optimal coefficients on one table, and the probabilities that they give another."""
+    mean, deviation = train[list(FEATURES)].mean(), train[list(FEATURES)].std(ddof=0)
+
+    def design(rows):
+        return np.column_stack([np.ones(len(rows)), (rows[list(FEATURES)] - mean) / deviation])
+
+    x, y = design(train), train.churn.to_numpy()
+    weights, penalty = len(y) / (2 * np.bincount(y))[y], np.diag([0] + [1] * len(FEATURES))
+    beta = np.zeros(x.shape[1])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-x @ beta))
+        curvature = x.T * (weights * p * (1 - p)) @ x + penalty
+        beta -= np.linalg.solve(curvature, x.T @ (weights * (p - y)) + penalty @ beta)
+    return beta, 1 / (1 + np.exp(-design(scored) @ beta))
+
+
 def test_cutoff_and_horizon_are_parameters(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in",
@@ -53,15 +70,7 @@ def test_rows_after_the_scoring_day_change_no_prediction(spark, awkward_dir, tmp
 def test_logistic_model_reaches_the_optimum_that_newtons_method_finds(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     rows = defined_rows(data_dir, "churn_features").to_pandas().sort_values(PAIR)
-    raw, y = rows[list(FEATURES)].to_numpy(float), rows.churn.to_numpy()
-    x = np.column_stack([np.ones(len(y)), (raw - raw.mean(axis=0)) / raw.std(axis=0)])
-    weights, penalty = len(y) / (2 * np.bincount(y))[y], np.diag([0] + [1] * len(FEATURES))
-    beta = np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-x @ beta))
-        curvature = x.T * (weights * p * (1 - p)) @ x + penalty
-        beta -= np.linalg.solve(curvature, x.T @ (weights * (p - y)) + penalty @ beta)
-
+    beta, p = newton_logistic(rows, rows)
     scored = jobs.churn_logistic_scores(spark, data_dir, str(tmp_path)).toPandas().sort_values(PAIR)
     assert list(scored.churn_probability) == pytest.approx(p, rel=1e-3)
     reported = {row["term"]: float(row["coefficient"]) for row in read_csv(tmp_path / "reports")}
@@ -88,6 +97,29 @@ def test_both_models_beat_the_baseline_on_held_out_rows(spark, medium_dir):
     assert min(figures["logistic"].roc_auc, figures["forest"].roc_auc) >= 0.58
 
 
+def test_threshold_sweep_counts_held_out_rows_under_a_model_of_the_others(spark, awkward_dir):
+    sides = jobs.churn_stratified_split(spark, awkward_dir).toPandas()
+    rows = defined_rows(awkward_dir, "churn_features").to_pandas().merge(sides)
+    held_out = rows[rows.side == "validation"]
+    _, p = newton_logistic(rows[rows.side == "train"], held_out)
+    sweep = jobs.churn_threshold_sweep(spark, awkward_dir).collect()
+    assert len(sweep) == 9
+    for row in sweep:
+        flagged = held_out.churn[p >= row.tenths / 10]
+        assert (row.tp, row.fp) == (flagged.sum(), len(flagged) - flagged.sum())
+
+
+def test_walk_forward_scores_each_month_by_a_model_of_the_month_before(spark, awkward_dir):
+    days = [jobs.SCORING_DAY - 48, jobs.SCORING_DAY - 24, jobs.SCORING_DAY]
+    months = [jobs.churn_features(spark, awkward_dir, cutoff=day).toPandas() for day in days]
+    found = sorted(jobs.churn_walk_forward(spark, awkward_dir).collect())
+    assert [row.cutoff_day for row in found] == days[1:]
+    for row, earlier, later in zip(found, months, months[1:]):
+        _, p = newton_logistic(earlier, later)
+        expected = (len(later), ((p > 0.5) == later.churn).mean(), pairwise_auc(later.churn, p))
+        assert (row.n_active_pairs, row.accuracy, row.roc_auc) == pytest.approx(expected)
+
+
 def test_importances_are_ranked_shares(spark, medium_dir):
     rows = jobs.churn_feature_importance(spark, medium_dir).toPandas().sort_values("importance_rank")
     assert sorted(rows.feature_name) == sorted(FEATURES)

@@ -177,6 +177,15 @@ def test_a_method_without_lists_is_reported_and_skipped(run, caplog, name):
     assert "skipping method retired" in caplog.text
 
 
+def test_exported_lists_are_evaluated_like_the_table(spark, run, out, awkward_dir):
+    run("rec_files_roundtrip")
+    files = {"first": str(out / "lists/method_name=first"), "lost": str(out / "nowhere")}
+    ranking = JOBS["eval_macro_precision_recall"](spark, awkward_dir, list_files=files)
+    expected = defined_rows(awkward_dir, "eval_macro_precision_recall").to_pandas().set_index("method_name")
+    (row,) = ranking.collect()
+    assert row.precision_at_2 == pytest.approx(expected.precision_at_2["first"])
+
+
 def test_details_add_up_to_the_micro_precision(run, out):
     figures = run("eval_micro_precision").toPandas()
     details = read_csv(out / "details")
@@ -195,7 +204,7 @@ def test_details_add_up_to_the_micro_precision(run, out):
         ("rec_item_knn_train_split", "reports/split", "n_train,n_test"),
         ("rec_segment_routed", "recommendations", "adventurer_id,rec1,rec2"),
         ("rec_trending", "reports/checks", "check,n_failures,passed"),
-        ("viewing_history_report", "recommended_items", "content_id,method_name,adventurer_id"),
+        ("viewing_history_report", "recommended_items", "method_name,adventurer_id,slot_no,content_id"),
         ("viewing_investigation", "reports/watch_pct_bins", "scheme,bin_no,n,share_pct"),
     ],
 )

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from viewloom.kernels import baskets as gathering
 from viewloom.kernels import clustering, products
 from viewloom.kernels.ranking import best_items
 
@@ -48,6 +49,15 @@ def test_basket_products_are_the_same_in_small_portions(monkeypatch):
     assert summed_products(baskets, [0] * 7) == at_once
 
 
+@pytest.mark.parametrize("cells_per_batch", [1, 4, 100])
+def test_no_history_is_cut_at_the_end_of_a_batch(monkeypatch, cells_per_batch):
+    monkeypatch.setattr(gathering, "_CELLS_PER_BATCH", cells_per_batch)
+    cells = pa.table({"adventurer_id": list("abbbbbbbcdd"), "weight": range(11)})
+    rows = [row for batch in gathering.gather_baskets(cells.to_batches(3)) for row in batch.to_pylist()]
+    found = [(row["adventurer_id"], [entry["weight"] for entry in row["basket"]]) for row in rows]
+    assert found == [("a", [0]), ("b", list(range(1, 8))), ("c", [8]), ("d", [9, 10])]
+
+
 def test_best_items_break_near_ties_by_id_and_skip_excluded_items():
     scores = np.array([[0.3, 0.1 + 0.2, -1.0], [-np.inf, -np.inf, -2.0]])
     best = best_items(pa.array(["u", "v"]), pa.array(["a", "b", "c"]), scores, 2).to_pydict()

@@ -134,6 +134,17 @@ def test_cards_summarise_the_written_profiles_and_carry_names(spark, small_dir,
     assert (written["0"], written["6"]) == (names[0], ("", ""))
 
 
+def test_feature_summary_describes_the_personas_of_the_cards(spark, awkward_dir, tmp_path):
+    jobs.persona_cards(spark, awkward_dir, str(tmp_path))
+    groups = pd.read_parquet(tmp_path / "profiles").groupby("cluster_id")
+    summary = jobs.persona_feature_summary(spark, awkward_dir).collect()
+    assert len(summary) == 7 * len(BEHAVIOUR_AND_AGE)
+    for row in summary:
+        values = groups.get_group(row.cluster_id)[row.feature_name]
+        expected = (len(values), values.mean(), values.median())
+        assert (row.n_users, row.mean_value, row.median_value) == pytest.approx(expected)
+
+
 def test_personas_are_ranked_by_their_mean_churn_probability(spark, awkward_dir, tmp_path):
     rows = jobs.persona_churn_risk(spark, awkward_dir, str(tmp_path)).toPandas()
     known = by_user(defined_rows(awkward_dir, "user_profiles")).index

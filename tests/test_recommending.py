@@ -6,6 +6,7 @@ import pytest
 from viewloom import limits
 from viewloom.operators.coviews import CoViews
 from viewloom.operators.interactions import Interactions
+from viewloom.operators.publishers import most_subscribed
 from viewloom.operators.scoring import Recommender
 from viewloom.operators.trending import TrendingLists
 from viewloom.operators.unseen import first_unseen, number_items
@@ -79,6 +80,12 @@ def test_recommendations_match_the_dense_product(spark, either_route, n_shared_a
     assert sorted(map(tuple, recs.collect())) == expected
 
 
+def test_the_top_publisher_need_not_be_among_those_with_most_rows(spark):
+    rows = [(publisher, "loyal") for publisher in "abcd" for _ in range(3)] + [("e", "u"), ("e", "v")]
+    subscriptions = small_table(spark, rows, "publisher_id string, adventurer_id string")
+    assert subscriptions.where(most_subscribed(subscriptions)).first().publisher_id == "e"
+
+
 def test_first_unseen_skips_the_history_and_stops_where_items_end(spark):
     histories = {"new": "", "gaps": "acd", "nearly done": "abde", "done": "abcde"}
     users = small_table(spark, zip(histories), "adventurer_id string")

@@ -16,12 +16,13 @@ Cells = Iterator[tuple[np.ndarray, np.ndarray]]
 def basket_products(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The non-zero sums of weight times weight per two items, the smaller item as source.
 
-    A row has a ``basket`` of (item, weight). If its ``split`` is above 0, the basket is two pieces
+    A row has a ``basket`` of (item, weight). If it has a ``split`` above 0, the basket is two pieces
     of one history that meet at that index, and only the products across them count.
     """
     items = batch["basket"].flatten().field(ITEM).unique().sort()
-    is_compact = len(items) ** 2 <= CELL_BUDGET and not numbers(batch["split"]).any()
-    for cells, sums in (_dense_sums if is_compact else _sparse_sums)(batch, items):
+    splits = numbers(batch["split"]) if "split" in batch.column_names else np.zeros(len(batch), dtype=int)
+    is_compact = len(items) ** 2 <= CELL_BUDGET and not splits.any()
+    for cells, sums in _dense_sums(batch, items) if is_compact else _sparse_sums(batch, items, splits):
         source, target = np.divmod(cells, len(items))
         yield pa.record_batch({SOURCE: items.take(source), TARGET: items.take(target), "product": sums})
 
@@ -35,14 +36,13 @@ def _dense_sums(batch: pa.RecordBatch, items: pa.Array) -> Cells:
     yield cells, gram.ravel()[cells]
 
 
-def _sparse_sums(batch: pa.RecordBatch, items: pa.Array) -> Cells:
+def _sparse_sums(batch: pa.RecordBatch, items: pa.Array, splits: np.ndarray) -> Cells:
     owners, entries = entries_of(batch["basket"])
     codes = places(entries.field(ITEM), items).astype(np.int64)
     weights, at = numbers(entries.field("weight")), np.arange(len(entries))
     starts, ends = np.searchsorted(owners, owners), np.searchsorted(owners, owners, side="right")
-    splits = numbers(batch["split"])[owners]
     # An entry's partners are a run of later entries that reaches to the end of its basket.
-    first = np.where(splits > 0, starts + splits, at + 1)
+    first = np.where(splits[owners] > 0, starts + splits[owners], at + 1)
     n_partners = np.where(at < first, ends - first, 0)
     portions = np.flatnonzero(np.diff(np.cumsum(n_partners) // CELL_BUDGET)) + 1
     for portion in np.split(at, portions):

@@ -17,8 +17,8 @@ from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared, dot, ratio
 from viewloom.kernels.products import PRODUCTS_SCHEMA, basket_products
 from viewloom.limits import FACTORED_USERS
-from viewloom.operators.interactions import Interactions
-from viewloom.operators.joins import lookup, spread
+from viewloom.operators.interactions import Interactions, map_baskets
+from viewloom.operators.joins import among, lookup, not_among, spread
 from viewloom.operators.ordering import top_per_group
 from viewloom.operators.similarity import ItemSimilarity
 from viewloom.operators.skew import in_pieces, long_histories
@@ -152,26 +152,32 @@ def _factored_weights(items: DataFrame) -> DataFrame:
     return cells.where(F.col("weight") > 0)
 
 
-def _pair_products(weights: DataFrame, long_users: DataFrame | None) -> DataFrame:
-    """Inner products of the items that share a user, the smaller item as source.
+def _pair_products(cells: DataFrame, long_users: DataFrame | None) -> DataFrame:
+    """Inner products of the items that share a user, the smaller item as source."""
+    if long_users is None:
+        sums = map_baskets(cells, basket_products, PRODUCTS_SCHEMA)
+    else:
+        sums = map_baskets(not_among(cells, long_users, USER), basket_products, PRODUCTS_SCHEMA)
+        sums = sums.union(_products_in_pieces(among(cells, long_users, USER), long_users))
+    return sums.groupBy(SOURCE, TARGET).agg(F.sum("product").alias("product"))
 
-    The history of a long user is cut into baskets, and every two of them are a unit of work.
-    """
+
+def _products_in_pieces(cells: DataFrame, long_users: DataFrame) -> DataFrame:
+    """Long histories are cut into baskets. Each of them, and every two, are a unit of work."""
     basket = F.collect_list(F.struct(ITEM, "weight")).alias("basket")
-    baskets = in_pieces(weights, long_users).groupBy(USER, "piece").agg(basket)
-    work = baskets.select("basket", F.lit(0).alias("split"))
-    if long_users is not None:
-        others = baskets.where(F.col("piece") > 0).toDF(USER, "other_piece", "other_basket")
-        units = lookup(baskets, others, USER, "inner").where(F.col("piece") < F.col("other_piece"))
-        units = spread(units, USER, "piece", "other_piece")
-        work = work.union(units.select(F.concat("basket", "other_basket"), F.size("basket")))
+    baskets = in_pieces(cells, long_users).groupBy(USER, "piece").agg(basket)
+    units = lookup(baskets, baskets.toDF(USER, "other_piece", "other_basket"), USER, "inner")
+    is_across = F.col("piece") < F.col("other_piece")
+    work = spread(units.where("piece <= other_piece"), USER, "piece", "other_piece").select(
+        F.when(is_across, F.concat("basket", "other_basket")).otherwise(F.col("basket")).alias("basket"),
+        F.when(is_across, F.size("basket")).otherwise(0).alias("split"),
+    )
 
     def multiply(batches):
         for batch in batches:
             yield from basket_products(batch)
 
-    sums = work.mapInArrow(multiply, PRODUCTS_SCHEMA)
-    return sums.groupBy(SOURCE, TARGET).agg(F.sum("product").alias("product"))
+    return work.mapInArrow(multiply, PRODUCTS_SCHEMA)
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The sparse user-by-item matrix from which similarities and recommendations are made."""
 
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
 from viewloom.kernels.arrays import whole
+from viewloom.kernels.baskets import gather_baskets
 from viewloom.limits import BASKET_ITEMS, BLOCK_ITEMS
 from viewloom.operators.joins import spread
 from viewloom.operators.ordering import Ordered
@@ -71,3 +73,20 @@ class Interactions:
         if self.long_users is None:
             return spread(cells, USER)
         return spread(in_pieces(cells, self.long_users), USER, "piece").drop("piece")
+
+
+def map_baskets(
+    cells: DataFrame, process: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Pass batches of users, each with a ``basket`` of item and weight, through ``process``.
+
+    Every history must be known to be bounded. Sorting the cells and cutting them inside the task is
+    faster than aggregating them into arrays.
+    """
+
+    def run(batches):
+        for baskets in gather_baskets(batches):
+            yield from process(baskets)
+
+    by_user = cells.select(USER, ITEM, "weight").repartition(USER).sortWithinPartitions(USER)
+    return by_user.mapInArrow(run, schema)

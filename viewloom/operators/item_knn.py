@@ -9,7 +9,7 @@ from viewloom.operators.coviews import CoViews, centred_cosine
 from viewloom.operators.interactions import Interactions
 from viewloom.operators.joins import among, lookup, not_among
 from viewloom.operators.ordering import top_per_group
-from viewloom.operators.scoring import Recommender, linked_scores
+from viewloom.operators.scoring import Recommender
 from viewloom.operators.similarity import ItemSimilarity
 from viewloom.sources.scratch import materialize
 
@@ -50,10 +50,16 @@ def recommend_per_publisher(
         return F.substring_index(column, _QUALIFIER, -1).alias(column)
 
     matrix = Interactions(materialize(pairs.select(qualified(USER), qualified(ITEM))))
-    neighbours = materialize(CoViews(matrix).nearest(k).select(SOURCE, TARGET, "similarity"))
-    histories = matrix.colocated(among(matrix.cells, served.select(qualified(USER)), USER))
-    scores = linked_scores(histories, neighbours).select(
-        F.substring_index(USER, _QUALIFIER, 1).alias(PUBLISHER), plain(USER), plain(ITEM), "score"
+    # An item's neighbours travel as one array, and become rows only in the task that sums them.
+    listed = F.collect_list(F.struct(TARGET, "similarity")).alias("neighbours")
+    neighbours = materialize(CoViews(matrix).nearest(k).groupBy(F.col(SOURCE).alias(ITEM)).agg(listed))
+    histories = among(matrix.cells, served.select(qualified(USER)), USER)
+    scores = (
+        matrix.colocated(lookup(histories, neighbours, ITEM))
+        .select(USER, F.inline("neighbours"))
+        .groupBy(USER, F.col(TARGET).alias(ITEM))
+        .agg(F.sum("similarity").alias("score"))
+        .select(F.substring_index(USER, _QUALIFIER, 1).alias(PUBLISHER), plain(USER), plain(ITEM), "score")
     )
     candidates = not_among(scores, seen, USER, ITEM)
     best = top_per_group(candidates, [PUBLISHER, USER], [-compared("score"), ITEM], n, "rec_rank")

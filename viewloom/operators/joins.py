@@ -1,6 +1,6 @@
 """Joins and fan-outs that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +11,23 @@ _STRIDE = 4096
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has few rows per key.
+    """Join many ``rows`` to a ``table`` that has few rows per key: left, inner, semi or anti.
 
     Spark broadcasts the table if it finds it below the broadcast threshold. Otherwise it shuffles
-    both sides, and adaptive execution splits the partitions of hot keys, but only if the join
-    shares its shuffle with no aggregate before or after it. Joining on a hash of the key as well
-    gives the join shuffles of its own, so that the split always applies.
+    both sides, and adaptive execution splits the partitions of hot keys, but only if the join shares
+    its shuffle with no aggregate before or after it. Joining on a hash of the key gives the join
+    shuffles of its own, so that the split always applies, and lets Spark sort by radix.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*(F.col(key).cast("string") for key in keys))
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    theirs = {key: f"_table_{key}" for key in keys}
+
+    def hashed(names: Iterable[str]) -> Column:
+        return F.xxhash64(*(F.col(name).cast("string") for name in names))
+
+    # The keys are compared too, as a range: an equality would become part of the shuffle key.
+    same_keys = " AND ".join(f"`{a}` >= `{b}` AND `{a}` <= `{b}`" for a, b in theirs.items())
+    matches = (hashed(keys) == hashed(theirs.values())) & F.expr(same_keys)
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def among(rows: DataFrame, members: DataFrame, *keys: str) -> DataFrame:

@@ -88,6 +88,20 @@ def mix_against_catalogue(lists: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def taste_fit(lists: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per method: the share of slots in the user's language and favourite genre, where both are known."""
+    described = lookup(lookup(_slots(lists), users, USER), catalogue, ITEM)
+    matches = {
+        "language": F.col("language_code") == F.col("primary_language"),
+        "genre": F.col("genre_id") == F.col("favorite_genre"),
+    }
+    figures = [F.count(ITEM).alias("n_recs")]
+    for name, is_match in matches.items():
+        figures.append(F.count(is_match).alias(f"n_{name}_known"))
+        figures.append(percent(F.count_if(is_match), F.count(is_match)).alias(f"{name}_match_pct"))
+    return described.groupBy(METHOD).agg(*figures)
+
+
 def served_audience(lists: DataFrame, users: DataFrame) -> DataFrame:
     """Size and age range of each method's known users: in all, by language and in top regions."""
     dimensions = {"all": F.lit("all"), "language": F.col("primary_language"), "region": F.col("region")}
@@ -128,7 +142,10 @@ def diagnose(lists: DataFrame, views: DataFrame, catalogue: DataFrame) -> DataFr
     )
 
 
+def _slots(lists: DataFrame) -> DataFrame:
+    """One row per slot. Empty slots leave a null item, so that no method is lost."""
+    return lists.select(METHOD, USER, F.explode(F.array(*slots_of(lists))).alias(ITEM))
+
+
 def _mentions(lists: DataFrame) -> DataFrame:
-    """``n_recs`` per method and item. Empty slots leave a null item, so no method is lost."""
-    slots = lists.select(METHOD, F.explode(F.array(*slots_of(lists))).alias(ITEM))
-    return slots.groupBy(METHOD, ITEM).agg(F.count(ITEM).alias("n_recs"))
+    return _slots(lists).groupBy(METHOD, ITEM).agg(F.count(ITEM).alias("n_recs"))

@@ -1,11 +1,13 @@
 """Publishers' reach, and the choice of the one publisher that a job serves."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, PUBLISHER, USER
 from viewloom.operators.ordering import in_order
 
+_SHORTLIST = 3
+
 # Sketches of 2**13 registers count small sets all but exactly and large ones to about 1%.
 _SKETCH_BITS = 13
 
@@ -14,13 +16,22 @@ _QUANTILE_ACCURACY = 1000
 
 
 def most_subscribed(subscriptions: DataFrame) -> Column:
-    """A filter for rows of the publisher with most distinct subscribers."""
-    return _is_leader(_distinct_count(subscriptions, USER, "n"))
+    """A filter for rows of the publisher with most distinct subscribers.
+
+    No publisher has more subscribers than rows, and rows are cheap to count. So the distinct count
+    covers only the busiest few, unless the next in line has rows enough to catch up.
+    """
+    busiest = subscriptions.groupBy(PUBLISHER).count().orderBy(F.desc("count")).take(_SHORTLIST + 1)
+    is_listed = F.col(PUBLISHER).isin([row[PUBLISHER] for row in busiest[:_SHORTLIST]])
+    leader = _leader(subscriptions.where(is_listed), USER)
+    if any(row["count"] >= leader["n"] for row in busiest[_SHORTLIST:]):
+        leader = _leader(subscriptions, USER)
+    return _rows_of(leader)
 
 
 def broadest(views: DataFrame) -> Column:
     """A filter for rows of the publisher with most distinct viewed items."""
-    return _is_leader(_distinct_count(views, ITEM, "n"))
+    return _rows_of(_leader(views, ITEM))
 
 
 def rank_publishers(subscriptions: DataFrame, views: DataFrame) -> DataFrame:
@@ -67,7 +78,10 @@ def _distinct_count(events: DataFrame, column: str, name: str) -> DataFrame:
     return events.groupBy(PUBLISHER).agg(F.count_distinct(column).alias(name))
 
 
-def _is_leader(sizes: DataFrame) -> Column:
-    """The leader is fetched once and becomes a literal, which Spark pushes into file scans."""
-    leader = sizes.orderBy(F.desc("n"), PUBLISHER).first()
+def _leader(events: DataFrame, column: str) -> Row | None:
+    return _distinct_count(events, column, "n").orderBy(F.desc("n"), PUBLISHER).first()
+
+
+def _rows_of(leader: Row | None) -> Column:
+    """The leader becomes a literal, which Spark pushes into file scans."""
     return F.col(PUBLISHER) == leader[PUBLISHER] if leader else F.lit(False)

@@ -16,7 +16,7 @@ from viewloom.columns import ITEM, METHOD, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared
 from viewloom.kernels.arrays import dense, numbers, places
 from viewloom.kernels.ranking import RANKED_SCHEMA, rank_baskets, rank_profiles
-from viewloom.operators.interactions import Interactions
+from viewloom.operators.interactions import Interactions, map_baskets
 from viewloom.operators.joins import lookup, not_among
 from viewloom.operators.ordering import top_per_group
 from viewloom.operators.similarity import Blend, ItemSimilarity, blended, feature_entries
@@ -83,13 +83,8 @@ class Recommender:
             listed = bias.join(self._items, ITEM, "semi").toArrow()
             offsets[places(listed[ITEM], self._block)] = numbers(listed["bias"])
         model = histories.sparkSession.sparkContext.broadcast((self._block, similarities, offsets))
-
-        def rank(batches):
-            for batch in batches:
-                yield from rank_baskets(batch, *model.value, n)
-
-        basket = F.collect_list(F.struct(ITEM, "weight")).alias("basket")
-        return histories.groupBy(USER).agg(basket).mapInArrow(rank, f"{RANKED_SCHEMA}, {METHOD} string")
+        schema = f"{RANKED_SCHEMA}, {METHOD} string"
+        return map_baskets(histories, lambda baskets: rank_baskets(baskets, *model.value, n), schema)
 
     def _fetch(self, similarities: list[ItemSimilarity]) -> None:
         """Turn similarities among the block's items into square arrays, all in one Spark query."""
@@ -111,8 +106,11 @@ class Recommender:
             self._fetched[part] = as_array(part_no, is_link=True) + factors @ factors.T
 
     def _linked_scores(self, histories: DataFrame, similarity: ItemSimilarity) -> DataFrame:
-        links = materialize(similarity.links)
-        return linked_scores(self._matrix.colocated(histories), links)
+        """The ``score`` of each user for the items that their history links to, seen ones included."""
+        sources = self._matrix.colocated(histories).withColumnRenamed(ITEM, SOURCE)
+        reached = lookup(sources, materialize(similarity.links), SOURCE, "inner")
+        score = F.sum(F.col("weight") * F.col("similarity")).alias("score")
+        return reached.groupBy(USER, F.col(TARGET).alias(ITEM)).agg(score)
 
     def _by_shuffle(
         self, histories: DataFrame, similarity: ItemSimilarity, n: int, bias: DataFrame | None
@@ -155,13 +153,6 @@ class Recommender:
         )
 
 
-def linked_scores(histories: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``score`` of each user for the items that their history links to, seen ones included."""
-    reached = lookup(histories.withColumnRenamed(ITEM, SOURCE), links, SOURCE, "inner")
-    score = F.sum(F.col("weight") * F.col("similarity")).alias("score")
-    return reached.groupBy(USER, F.col(TARGET).alias(ITEM)).agg(score)
-
-
 def best_scores(scores: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` items with the highest ``score``; ties go to the smaller item id."""
     best = top_per_group(scores, [USER], [-compared("score"), ITEM], n, "rec_rank")

@@ -63,19 +63,28 @@ def spells(events: DataFrame) -> DataFrame:
     )
 
 
+def stretches(events: DataFrame) -> DataFrame:
+    """Each pair's disjoint times of being subscribed: its spells, merged where they share an end."""
+    return spells(events).groupBy(*PAIR, "end_day").agg(F.min("start_day").alias("start_day"))
+
+
+def lapses(events: DataFrame) -> DataFrame:
+    """Each ended stretch with the ``gap_days`` until the pair's next one; null without a return."""
+    next_start = F.lead("start_day").over(Window.partitionBy(*PAIR).orderBy("start_day"))
+    return stretches(events).withColumn("gap_days", next_start - F.col("end_day")).dropna(subset="end_day")
+
+
 def monthly_churn(events: DataFrame) -> DataFrame:
     """Each publisher's active and churning users at every month start with a full month after it.
 
-    Spells that one cancellation ends are merged, which leaves disjoint stretches per pair. These
-    are counted by the month starts they span, and only the counts are expanded to months.
+    Stretches are counted by the month starts they span, and only the counts are expanded to months.
     """
 
     def next_month_start(day: Column) -> Column:
         return F.ceil(day / DAYS_PER_MONTH) * DAYS_PER_MONTH
 
     last_cutoff = events.agg(F.max(DAY) - DAYS_PER_MONTH).scalar()
-    stretches = spells(events).groupBy(*PAIR, "end_day").agg(F.min("start_day").alias("start_day"))
-    spans = stretches.groupBy(
+    spans = stretches(events).groupBy(
         PUBLISHER,
         next_month_start(F.col("start_day")).alias("first_cutoff"),
         (next_month_start(F.col("end_day")) - DAYS_PER_MONTH).alias("churn_cutoff"),

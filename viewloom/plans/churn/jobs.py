@@ -1,8 +1,11 @@
 """Churn labels, features and models."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewloom.columns import PUBLISHER
 from viewloom.concurrency import concurrently
 from viewloom.functions.calendar import DAYS_PER_MONTH, day_of
 from viewloom.functions.randomness import DEFAULT_SEED
@@ -18,10 +21,15 @@ from viewloom.operators.churn_models import (
     AlwaysChurn,
     ForestChurn,
     LogisticChurn,
+    as_cases,
     compare_models,
+    fit_model,
     predicts_churn,
 )
-from viewloom.operators.subscriptions import PAIR, monthly_churn
+from viewloom.operators.curves import INNER_TENTHS
+from viewloom.operators.joins import with_figures
+from viewloom.operators.quantiles import summarize
+from viewloom.operators.subscriptions import PAIR, lapses, monthly_churn
 from viewloom.plans.common.inputs import events_of
 from viewloom.registry import job
 from viewloom.sources.output import Output
@@ -41,6 +49,20 @@ def churn_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_churn(events_of(Tables(spark, data_dir)))
 
 
+@job
+def resubscription_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per publisher how much of its churn is only a pause, and how long the pauses last."""
+    gaps = lapses(events_of(Tables(spark, data_dir)))
+    return summarize(gaps, [PUBLISHER], "gap_days", {"median_gap_days": 0.5}).select(
+        PUBLISHER,
+        F.col("n_rows").alias("n_lapses"),
+        F.col("n_values").alias("n_returns"),
+        (F.col("n_values") / F.col("n_rows")).alias("return_rate"),
+        F.col("mean").alias("mean_gap_days"),
+        "median_gap_days",
+    )
+
+
 @job
 def churn_features(
     spark: SparkSession,
@@ -57,8 +79,7 @@ def churn_features(
     rows = _features(Tables(spark, data_dir), cutoff, horizon)
     if output_dir:
         rows = materialize(rows)
-        summary = rows.agg(F.count("*").alias("n_active_pairs"), F.avg(LABEL).alias("churn_rate"))
-        Output(spark, output_dir).report("labels", summary)
+        Output(spark, output_dir).report("labels", _label_summary(rows))
     return rows
 
 
@@ -160,6 +181,48 @@ def churn_prediction(
     return scored
 
 
+@job
+def churn_threshold_sweep(
+    spark: SparkSession, data_dir: str, *, model: str = "logistic", cutoff: int = TRAINING_DAY
+) -> DataFrame:
+    """Try each tenth as the probability from which to flag a churner, on held-out subscriptions."""
+    train, validation = _training_sides(Tables(spark, data_dir), cutoff, DEFAULT_SEED)
+    return as_cases(fit_model(model, train).score(validation)).sweep(INNER_TENTHS)
+
+
+@job
+def churn_walk_forward(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = "logistic",
+    last_cutoff: int = SCORING_DAY,
+    n_months: int = 2,
+) -> DataFrame:
+    """Test a churn model as it would be used: learn from one month, predict the next, and repeat.
+
+    A random split shares its month with the training rows, so it cannot show drift; this can.
+    """
+    tables = Tables(spark, data_dir)
+    cutoffs = range(last_cutoff - n_months * HORIZON_DAYS, last_cutoff + 1, HORIZON_DAYS)
+
+    def stored_features(cutoff: int) -> DataFrame:
+        return materialize(_features(tables, cutoff))
+
+    months = dict(zip(cutoffs, concurrently(spark, *(partial(stored_features, day) for day in cutoffs))))
+
+    def tested_on(cutoff: int) -> DataFrame:
+        models, rows = {model: fit_model(model, months[cutoff - HORIZON_DAYS])}, months[cutoff]
+        summary = _label_summary(rows).select(F.lit(cutoff).cast("long").alias("cutoff_day"), "*")
+        return with_figures(summary, compare_models(models, rows))
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(tested_on, day) for day in cutoffs[1:])))
+
+
+def _label_summary(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.count("*").alias("n_active_pairs"), F.avg(LABEL).alias("churn_rate"))
+
+
 def _features(tables: Tables, cutoff: int, horizon: int = HORIZON_DAYS) -> DataFrame:
     history = spell_history(events_of(tables), cutoff)
     return labelled_features(history, tables.views, tables.users, cutoff, horizon)

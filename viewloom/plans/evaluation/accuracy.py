@@ -1,6 +1,6 @@
 """Scoring the lists that outside recommenders showed against what their users like."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from viewloom.operators.lists import parse_ragged_lines
 from viewloom.operators.views import likes, with_watch_pct
 from viewloom.plans.common.audience import Audience
 from viewloom.registry import job
-from viewloom.sources.list_files import read_ragged_lines, report_missing_methods
+from viewloom.sources.list_files import read_method_files, read_ragged_lines, report_missing_methods
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
@@ -27,15 +27,23 @@ _AT_TWO = {"precision": "precision_at_2", "recall": "recall_at_2"}
 
 @job
 def eval_macro_precision_recall(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, methods: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    methods: Sequence[str] = (),
+    list_files: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Rank methods by their mean precision per list, with recall and lift over chance.
 
-    ``methods`` narrows the run to some names; those that have no lists are reported and skipped.
+    The lists are those of the table rec_lists, or the wide CSV files given as ``{method: path}``.
+    ``methods`` narrows the run to some names. A method that has no lists is reported and skipped.
     """
     tables = Tables(spark, data_dir)
-    lists = tables.rec_lists.where(F.col(METHOD).isin(*methods)) if methods else tables.rec_lists
-    report_missing_methods(lists, methods)
+    lists = read_method_files(spark, list_files, 2) if list_files else tables.rec_lists
+    if methods:
+        lists = lists.where(F.col(METHOD).isin(*methods))
+        report_missing_methods(lists, methods)
     scope = materialize(Audience(tables).scope)
     figures = list_accuracy.macro_precision_recall(lists, _likes_in_scope(tables, scope), scope)
     ranking = list_accuracy.rank_by_lift(figures).withColumnsRenamed(_AT_TWO)

@@ -17,7 +17,7 @@ from viewloom.registry import job
 from viewloom.sources.list_files import read_method_folders, report_missing_methods
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
-from viewloom.sources.tables import Tables
+from viewloom.sources.tables import Tables, require_columns
 
 _ITEM_FEATURES = ("genre_id", "language_code", "avg_age", "gender_ratio")
 
@@ -42,6 +42,17 @@ def rec_mix_vs_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_profiles.mix_against_catalogue(tables.rec_lists, tables.catalogue)
 
 
+@job
+def rec_taste_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check how often each method keeps to its users' own language and favourite genre.
+
+    Co-viewing knows neither, so a low share here is the case for filtering its candidates.
+    """
+    tables = Tables(spark, data_dir)
+    require_columns(tables.users, ["favorite_genre"], "adventurer_metadata")
+    return list_profiles.taste_fit(tables.rec_lists, tables.users, tables.catalogue)
+
+
 @job
 def rec_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the users of each method by language and leading region, with their age range."""

@@ -145,6 +145,19 @@ def persona_cards(
     return cards
 
 
+@job
+def persona_feature_summary(
+    spark: SparkSession, data_dir: str, *, n_personas: int = CARD_PERSONAS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Give the mean and exact median of every feature for the personas of ``persona_cards``.
+
+    A few shared accounts can pull a mean far from the typical user; the median shows where they do.
+    """
+    profiles = _stored_profiles(spark, data_dir)
+    clusters = personas.assign_personas(profiles, n_personas, seed)
+    return summarize_groups(profiles.join(clusters, USER), CLUSTER)
+
+
 @job
 def persona_churn_risk(
     spark: SparkSession,
