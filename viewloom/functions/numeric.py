@@ -50,11 +50,6 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def dot(left: Column, right: Column) -> Column:
-    """Inner product of two arrays of equal length."""
-    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
-
-
 def sparse_dot(left: Column, right: Column) -> Column:
     """Inner product of two maps from feature to value; a null map is the zero vector."""
     products = F.transform_values(

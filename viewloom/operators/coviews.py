@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
-from viewloom.functions.numeric import compared, dot, ratio
+from viewloom.functions.numeric import compared, ratio, sparse_dot
 from viewloom.kernels.products import PRODUCTS_SCHEMA, basket_products
 from viewloom.limits import FACTORED_USERS
 from viewloom.operators.interactions import Interactions, map_baskets
@@ -56,10 +56,7 @@ class CoViews:
 
     def __init__(self, matrix: Interactions):
         cells, items, long_users = matrix.cells, matrix.items.drop("n_users"), matrix.long_users
-        self._factored: list[str] = []
-        if long_users is not None:
-            longest = long_users.orderBy(F.desc("n_items"), USER).take(FACTORED_USERS.of(cells))
-            self._factored = [row[USER] for row in longest]
+        self._factored = _users_to_factor(matrix)
         if self._factored:
             items = materialize(_with_factored_weights(items, cells, self._factored))
             is_multiplied = ~F.col(USER).isin(self._factored)
@@ -102,7 +99,7 @@ class CoViews:
             return ItemSimilarity(links)
         factors = _factored_weights(self._items).select(
             ITEM,
-            F.col(USER).cast("string").alias("feature_name"),
+            F.col(USER).alias("feature_name"),
             (F.col("weight") / F.sqrt("summary.squares")).alias("feature_value"),
         )
         return ItemSimilarity(links, factors)
@@ -110,7 +107,7 @@ class CoViews:
     @cached_property
     def _kinds(self) -> DataFrame:
         """The distinct summaries of the factored users' items, each named by its smallest item."""
-        touched = self._items.where(F.array_max("summary.factored") > 0)
+        touched = self._items.where(F.col("summary.factored").isNotNull())
         return materialize(touched.groupBy("summary").agg(F.min(ITEM).alias(ITEM)))
 
     @cached_property
@@ -133,23 +130,30 @@ class CoViews:
     def _measured(self, pairs: DataFrame, measure: Measure) -> DataFrame:
         source, target, product = F.col("source"), F.col("target"), F.col("product")
         if self._factored:
-            product = product + dot(source["factored"], target["factored"])
+            vectors = (F.map_from_entries(end["factored"]) for end in (source, target))
+            product = product + sparse_dot(*vectors)
         similarity = measure(product, source, target).alias("similarity")
         return self._with_summaries(pairs).select(SOURCE, TARGET, product.alias("product"), similarity)
 
 
+def _users_to_factor(matrix: Interactions) -> list[str]:
+    """The longest of the users whose products alone would outnumber the cells of the matrix."""
+    if matrix.long_users is None:
+        return []
+    n_cells = matrix.items.agg(F.sum("n_users")).scalar()
+    costly = matrix.long_users.where(F.col("n_items") > F.sqrt(n_cells)).orderBy(F.desc("n_items"), USER)
+    return [row[USER] for row in costly.take(FACTORED_USERS.of(costly))]
+
+
 def _with_factored_weights(items: DataFrame, cells: DataFrame, users: list[str]) -> DataFrame:
-    """Add to each item the array ``factored`` of the given users' weights."""
-    own = [F.sum(F.when(F.col(USER) == user, F.col("weight")).otherwise(0.0)) for user in users]
-    vectors = cells.where(F.col(USER).isin(users)).groupBy(ITEM).agg(F.array(*own).alias("factored"))
-    zeros = F.array_repeat(F.lit(0.0), len(users))
-    return items.join(vectors, ITEM, "left").withColumn("factored", F.coalesce("factored", zeros))
+    """Add to each item the list ``factored`` of these few users and their weights; null without any."""
+    listed = F.sort_array(F.collect_list(F.struct(USER, "weight"))).alias("factored")
+    return items.join(cells.where(F.col(USER).isin(users)).groupBy(ITEM).agg(listed), ITEM, "left")
 
 
 def _factored_weights(items: DataFrame) -> DataFrame:
-    """The vectors of the factored users as matrix rows, with their index as the user."""
-    cells = items.select(ITEM, "summary", F.posexplode("summary.factored").alias(USER, "weight"))
-    return cells.where(F.col("weight") > 0)
+    """The factored users' weights as cells of the matrix again."""
+    return items.select(ITEM, "summary", F.inline("summary.factored"))
 
 
 def _pair_products(cells: DataFrame, long_users: DataFrame | None) -> DataFrame:

@@ -27,10 +27,10 @@ class ItemHoldout:
     score is the item's mean similarity to those of its neighbours that the user viewed in training.
     """
 
-    def __init__(self, views: DataFrame):
+    def __init__(self, views: DataFrame, source: DataFrame | None = None):
         side = F.col(splits.ITEM_SIDE)
         self.pairs = materialize(
-            splits.per_user(views, [splits.ITEM_SIDE])
+            splits.per_user(views, [splits.ITEM_SIDE], source=source)
             .groupBy(USER, ITEM)
             .agg(
                 F.count_if(side == splits.TRAIN).alias("n_train"),

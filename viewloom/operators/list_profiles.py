@@ -43,7 +43,7 @@ def overlap(lists: DataFrame) -> DataFrame:
     """For every two methods: their distinct items, and the recommendations that both make.
 
     Recommendations are counted by the set of methods that make them, and only those few counts
-    are expanded to pairs of methods.
+    are expanded to pairs of methods. The lists of methods are far smaller than the result itself.
     """
     makers = F.sort_array(F.collect_set(METHOD)).alias("makers")
     patterns = to_long(lists).groupBy(USER, ITEM).agg(makers).groupBy("makers").count()

@@ -78,14 +78,19 @@ def ranked(df: DataFrame, order: Order, rank: str) -> DataFrame:
 
 
 def in_order_within(
-    df: DataFrame, by: Sequence[str], orders: Mapping[str, Order], distinct: bool = False
+    df: DataFrame,
+    by: Sequence[str],
+    orders: Mapping[str, Order],
+    distinct: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``group_size`` and, for each ``{name: order}``, the row's position in its group from 1.
 
     Ordinary groups are numbered by a window. Hot groups are sorted across many tasks instead. With
     ``distinct``, repeated rows are dropped first, which for ordinary groups takes no extra shuffle.
+    For ``source``, see :func:`split_hot_groups`.
     """
-    ordinary, hot = split_hot_groups(df, by)
+    ordinary, hot = split_hot_groups(df, by, source)
     if distinct:
         ordinary = ordinary.repartition(*by).distinct()
     numbered = _number_by_window(ordinary, by, orders)

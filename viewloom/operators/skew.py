@@ -16,15 +16,19 @@ from viewloom.sources.scratch import materialize
 _EXPECTED_HITS = 100
 
 
-def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_groups(
+    rows: DataFrame, by: Sequence[str], source: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """All rows, as those of ordinary groups and those of hot groups; None if no group is hot.
 
     Groups are sized on a thin sample, which shuffles next to nothing. The sample only picks each
-    group's route, and has no effect on a result.
+    group's route, and has no effect on a result. If the rows are a costly selection from a
+    ``source`` table, sampling that instead saves computing them twice.
     """
     limit = GROUP_ROWS.of(rows)
     fraction = min(1.0, _EXPECTED_HITS / limit)
-    hits = rows.select(*by).sample(fraction, seed=DEFAULT_SEED).groupBy(*by).count()
+    sized = rows if source is None else source
+    hits = sized.select(*by).sample(fraction, seed=DEFAULT_SEED).groupBy(*by).count()
     hot = hits.where(F.col("count") > limit * fraction / 2)
     if hot.isEmpty():
         return rows, None

@@ -49,18 +49,23 @@ def arrives_last(views: DataFrame, train_pct: int = TRAIN_PCT) -> Column:
 
 
 def per_user(
-    views: DataFrame, sides: Sequence[str], *columns: str, train_pct: int = TRAIN_PCT
+    views: DataFrame,
+    sides: Sequence[str],
+    *columns: str,
+    train_pct: int = TRAIN_PCT,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct views with their ``day_number`` and one or both splits of each user's history.
 
     :data:`TIME_SIDE` holds out the latest views and :data:`ITEM_SIDE` those last in item order.
+    ``source`` may be the log that the views were selected from, where hot users are cheaper to find.
     """
     dated = views.select("view_id", USER, ITEM, *columns, day_number().alias(DAY))
     orders = {side: _USER_ORDERS[side] for side in sides}
     n_views = F.col("group_size")
     n_train = whole_quotient(n_views * train_pct, 100)
     return (
-        in_order_within(dated, [USER], orders, distinct=True)
+        in_order_within(dated, [USER], orders, distinct=True, source=source)
         .withColumns({s: _side((F.col(s) > n_train) & (n_views >= _MIN_VIEWS[s])) for s in sides})
         .drop("group_size")
     )

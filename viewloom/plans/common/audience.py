@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from viewloom.columns import ITEM, USER
 from viewloom.functions.calendar import with_day_number
+from viewloom.operators import splits
 from viewloom.operators.heldout import ItemHoldout
 from viewloom.operators.hybrid import EngagementModel
 from viewloom.operators.joins import among
@@ -31,6 +32,10 @@ class Audience:
         """The audience's view rows at any publisher."""
         return among(self._tables.views, self.users, USER)
 
+    def views_split_by_time(self) -> DataFrame:
+        """The audience's distinct views, with the latest fifth of each user's on the test side."""
+        return splits.per_user(self.views, [splits.TIME_SIDE], "seconds_viewed", source=self._tables.views)
+
     @property
     def scope(self) -> DataFrame:
         """Every item that the audience viewed."""
@@ -46,4 +51,4 @@ class Audience:
     @cached_property
     def holdout(self) -> ItemHoldout:
         """The views at the audience's own publisher, with a fifth of each user's held out."""
-        return ItemHoldout(self.at_publisher(self.views))
+        return ItemHoldout(self.at_publisher(self.views), source=self.at_publisher(self._tables.views))

@@ -84,9 +84,7 @@ def eval_micro_precision(spark: SparkSession, data_dir: str, output_dir: str | N
 def eval_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each method only against what users liked in the latest fifth of their views."""
     tables = Tables(spark, data_dir)
-    views = Audience(tables).views
-    later = splits.per_user(views, [splits.TIME_SIDE], "seconds_viewed")
-    later = materialize(later.where(F.col(splits.TIME_SIDE) == splits.TEST))
+    later = materialize(Audience(tables).views_split_by_time().where(F.col(splits.TIME_SIDE) == splits.TEST))
     # Everyone with a view has a test view, even if it is their only one.
     liked, viewers = likes(later, tables.catalogue), later.select(USER).distinct()
     figures = list_accuracy.pooled_precision_recall(tables.rec_lists, liked, viewers)

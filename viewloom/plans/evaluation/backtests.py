@@ -61,7 +61,7 @@ def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     A user who likes something later counts against every method, even one that gave them nothing.
     """
     tables = Tables(spark, data_dir)
-    views = materialize(splits.per_user(Audience(tables).views, [splits.TIME_SIDE], "seconds_viewed"))
+    views = materialize(Audience(tables).views_split_by_time())
     is_train = F.col(splits.TIME_SIDE) == splits.TRAIN
     train = views.where(is_train)
     liked = lookup(likes(views.where(~is_train), tables.catalogue), train.groupBy(USER).count(), USER)

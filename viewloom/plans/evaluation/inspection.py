@@ -87,7 +87,7 @@ def viewing_history_report(spark: SparkSession, data_dir: str, output_dir: str |
     shown = among(tables.views, tables.rec_lists.select(USER).distinct(), USER)
     views = with_watch_pct(shown, items).select("view_id", USER, ITEM, "playlist_id", "watch_pct")
     order = [F.col("watch_pct").isNull(), "watch_pct", "view_id"]
-    history = in_order_within(views, [USER], {"history_rank": order}, distinct=True)
+    history = in_order_within(views, [USER], {"history_rank": order}, distinct=True, source=tables.views)
     rank = F.col("history_rank").cast("int")
     return lookup(history, items, ITEM).select(
         "view_id", USER, rank, ITEM, "playlist_id", *_ITEM_FEATURES, "watch_pct"

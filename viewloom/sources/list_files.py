@@ -55,7 +55,10 @@ def report_missing_methods(lists: DataFrame, expected: Iterable[str]) -> list[st
 
 
 def write_ragged_lists(output: Output, name: str, recs: DataFrame) -> str:
-    """Write a header, then one line per user with all their items in the order of ``rec_rank``."""
+    """Write a header, then one line per user with all their items in the order of ``rec_rank``.
+
+    The format makes a whole list one line, so a list must fit in one task's memory.
+    """
     header = ",".join([USER, *slot_names(2)])
     ranked = F.sort_array(F.collect_list(F.struct("rec_rank", ITEM)))
     lines = recs.groupBy(USER).agg(F.concat_ws(",", USER, ranked[ITEM]).alias(header))
