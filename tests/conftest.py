@@ -2,24 +2,16 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import awkward_tables, write_tables
-from viewloom import limits
+from tests.settings import TIGHT_LIMITS, session_settings
 from viewloom.session import build_session
 
-# Limits so low that a few hundred rows take every route that is meant for very large data.
-TIGHT_LIMITS = {
-    limits.GROUP_ROWS.key: 20,
-    limits.BASKET_ITEMS.key: 12,
-    limits.FACTORED_USERS.key: 2,
-    limits.BLOCK_ITEMS.key: 15,
-    limits.BAND_ROWS.key: 16,
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -28,6 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tests are thousands of tiny queries, on which the optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.retainedExecutions": "1",
             "spark.ui.showConsoleProgress": "false",
@@ -43,19 +37,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""
-    earlier = {}
-
-    def apply(settings: dict) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield apply
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture

@@ -1,11 +1,13 @@
 """Every job with an exact result against its SQL definition, and the shape of its Spark plans."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparison import assert_same_rows, defined_rows
+from tests.settings import TIGHT_LIMITS, session_settings
 from viewloom.plans.definitions import has_definition
 from viewloom.registry import all_jobs
 
@@ -35,40 +37,93 @@ SIZE_SENSITIVE = [
 ]
 
 
-@pytest.fixture
-def written(monkeypatch) -> list[DataFrame]:
-    """The intermediate tables that a job stores on its way."""
-    tables, write = [], DataFrameWriter.parquet
+class Run:
+    """Jobs run side by side, as tiny tables leave Spark mostly idle, with all the plans they store."""
 
-    def record(writer, *arguments, **options):
-        tables.append(writer._df)
-        return write(writer, *arguments, **options)
+    def __init__(self, spark, data_dir: str, names: list[str]):
+        self.data_dir, self.plans = data_dir, []
+        write = DataFrameWriter.parquet
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return tables
+        def record_and_write(writer, *arguments, **options):
+            self.plans.append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        def rows_of(name: str):
+            result = JOBS[name](spark, data_dir)
+            self.plans.append(plan_of(result))
+            return result.toArrow()
+
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as threads:
+            patch.setattr(DataFrameWriter, "parquet", record_and_write)
+            self._results = {name: threads.submit(rows_of, name) for name in names}
+
+    def check(self, name: str) -> None:
+        assert_same_rows(self._results[name].result(), defined_rows(self.data_dir, name))
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def unscalable_steps(plans: list[str]) -> list[str]:
+    """The cross joins, and the windows whose first list after the functions is not a partition key."""
+    pattern = r"CartesianProduct|BroadcastNestedLoopJoin|Window \[[^\]]*\](?:$|, \[[^\]]* NULLS )"
+    return [line for plan in plans for line in plan.splitlines() if re.search(pattern, line)]
+
+
+def selected_jobs(request) -> list[str]:
+    """The jobs that the selected tests will ask this fixture about."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return sorted({item.callspec.params["name"] for item in tests if "name" in item.fixturenames})
+
+
+@pytest.fixture(scope="module")
+def supplied(spark, small_dir, request):
+    return Run(spark, small_dir, selected_jobs(request))
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, awkward_dir, request):
+    return Run(spark, awkward_dir, selected_jobs(request))
+
+
+@pytest.fixture(scope="module")
+def as_if_large(spark, awkward_dir, request):
+    with session_settings(spark, TIGHT_LIMITS):
+        return Run(spark, awkward_dir, selected_jobs(request))
+
+
+@pytest.fixture(scope="module")
+def empty(spark, empty_dir, request):
+    return Run(spark, empty_dir, selected_jobs(request))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_supplied_tables(spark, small_dir, written, name):
-    result = JOBS[name](spark, small_dir)
-    assert_same_rows(result, defined_rows(small_dir, name))
-    for table in [*written, result]:
-        plan = table._jdf.queryExecution().sparkPlan().toString()
-        assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin", plan)
-        assert not re.search(r"Window \[.*?\], \[\]|Window \[[^\]]*\]$", plan, re.MULTILINE)
+def test_supplied_tables(supplied, name):
+    supplied.check(name)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), defined_rows(awkward_dir, name))
+def test_awkward_tables(awkward, name):
+    awkward.check(name)
 
 
 @pytest.mark.parametrize("name", SIZE_SENSITIVE)
-def test_routes_for_large_data(spark, awkward_dir, tight_limits, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), defined_rows(awkward_dir, name))
+def test_routes_for_large_data(as_if_large, name):
+    as_if_large.check(name)
 
 
 @pytest.mark.parametrize("name", [name for name in DEFINED if name != "rec_item_knn"])
-def test_empty_tables(spark, empty_dir, name):
+def test_empty_tables(empty, name):
     """rec_item_knn refuses to run without items, and is tested for that with its other steps."""
-    assert_same_rows(JOBS[name](spark, empty_dir), defined_rows(empty_dir, name))
+    empty.check(name)
+
+
+def test_no_plan_has_a_cross_join_or_a_window_over_everything(supplied, as_if_large):
+    assert not unscalable_steps(supplied.plans + as_if_large.plans)
+
+
+def test_such_plans_would_be_noticed(spark):
+    rows = spark.range(9)
+    windows = [rows.selectExpr(f"sum(id) OVER ({spec})") for spec in ("", "ORDER BY id")]
+    assert len(unscalable_steps([plan_of(df) for df in [rows.crossJoin(rows), *windows]])) == 3

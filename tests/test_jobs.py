@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import assert_same_rows, defined_rows
 from tests.made_up import LARGEST_INT, awkward_tables, event, item, read_csv, view, write_tables
 from viewloom import cli
-from viewloom.errors import InputError, InsufficientDataError
+from viewloom.errors import CheckError, InputError, InsufficientDataError
 from viewloom.registry import all_jobs
 
 JOBS = all_jobs()
@@ -160,6 +160,19 @@ def test_entries_cope_with_short_lists_and_pass_their_own_checks(run, out, three
     assert [row["passed"] for row in reports(out)["checks"]] == ["true"] * 3
 
 
+def test_an_entry_with_empty_slots_fails_its_checks(run, out, tmp_path):
+    tables = {"content_views": [view(1, "u", "x")], "content_metadata": [item("x")]}
+    with pytest.raises(CheckError, match="missing_values"):
+        run("submission_hybrid", write_tables(tmp_path / "in", subscriptions=[event("u")], **tables))
+    assert [row["n_failures"] for row in reports(out)["checks"] if row["passed"] == "false"] == ["2"]
+
+
+def test_a_column_needed_only_for_reports_is_missed_before_any_work(run, out, tmp_path):
+    with pytest.raises(InputError, match="region"):
+        run("rec_item_knn", write_tables(tmp_path / "in", without=("region",), **awkward_tables()))
+    assert not out.exists()
+
+
 def test_verdicts_name_failed_checks_and_warnings(run, out, tmp_path):
     # The file is made up, and broken on purpose.
     files = [{"file_name": "late.csv", "body": "adventurer_id,rec1,rec2,rec3\nu,x,x,nope\n"}]

@@ -55,13 +55,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each keyword-only parameter as an option. Anything but text is given as JSON."""
+    """Offer each keyword-only parameter as an option. Lists and mappings are given as JSON."""
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            default = parameter.default
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                default=default,
-                type=type(default) if type(default) in (str, int, float) else json.loads,
-                help=f"default: {json.dumps(default)}",
-            )
+        if parameter.kind is not parameter.KEYWORD_ONLY:
+            continue
+        default, kind = parameter.default, type(parameter.default)
+        if kind is bool:
+            parsing = {"action": argparse.BooleanOptionalAction}
+        else:
+            parsing = {"type": kind if kind in (str, int, float) else json.loads}
+        flag = f"--{name.replace('_', '-')}"
+        command.add_argument(flag, default=default, help=f"default: {json.dumps(default)}", **parsing)

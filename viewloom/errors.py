@@ -9,6 +9,14 @@ class InputError(ViewloomError):
     """A table or column is missing, or holds a value that the job was told to refuse."""
 
 
+class ParameterError(ViewloomError, ValueError):
+    """A parameter makes no sense, alone or together with another."""
+
+
+class CheckError(ViewloomError):
+    """A result has failed the job's own checks and should not be used."""
+
+
 class InsufficientDataError(ViewloomError):
     """The input is well formed but too thin for the model that was asked for."""
 

@@ -1,6 +1,6 @@
-"""Moving Arrow columns into NumPy."""
+"""Helpers for Arrow batches, and for moving their columns into NumPy."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,3 +51,8 @@ def strides(n_rows: int, cells_per_row: int) -> Iterator[slice]:
     """Slices of the rows that keep a working array within the cell budget."""
     step = max(1, CELL_BUDGET // max(1, cells_per_row))
     return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
+from viewloom.errors import ParameterError
 from viewloom.functions.numeric import ratio
 from viewloom.operators.coviews import CoViews
 from viewloom.operators.interactions import Interactions
@@ -70,7 +71,7 @@ class EngagementModel:
     def blend(self, collaborative: float = 0.0, content: float = 0.0) -> Blend:
         """A mix of the two similarities. One without weight is not computed."""
         if not (collaborative or content):
-            raise ValueError("a blend needs a weight above 0")
+            raise ParameterError("a blend needs a weight above 0")
         blend = [(collaborative, self.collaborative)] if collaborative else []
         return blend + ([(content, self.content)] if content else [])
 

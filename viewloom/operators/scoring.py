@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, METHOD, SOURCE, TARGET, USER
+from viewloom.errors import ParameterError
 from viewloom.functions.numeric import compared
 from viewloom.kernels.arrays import dense, numbers, places
 from viewloom.kernels.ranking import RANKED_SCHEMA, rank_baskets, rank_profiles
@@ -59,9 +60,9 @@ class Recommender:
     ) -> DataFrame:
         """Like :meth:`recommend` for several blends at once, tagged by ``method_name``."""
         if n < 1:
-            raise ValueError("a list needs at least one slot")
+            raise ParameterError("a list needs at least one slot")
         if any(weight < 0 for blend in methods.values() for weight, _ in blend):
-            raise ValueError("blend weights must not be negative")
+            raise ParameterError("blend weights must not be negative")
         if self._block is not None:
             return self._by_broadcast(histories, methods, n, bias)
         lists = [

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import PUBLISHER
 from viewloom.concurrency import concurrently
+from viewloom.errors import ParameterError
 from viewloom.functions.calendar import DAYS_PER_MONTH, day_of
 from viewloom.functions.randomness import DEFAULT_SEED
 from viewloom.operators import splits
@@ -33,6 +34,7 @@ from viewloom.operators.subscriptions import PAIR, lapses, monthly_churn
 from viewloom.plans.common.inputs import events_of
 from viewloom.registry import job
 from viewloom.sources.output import Output
+from viewloom.sources.schemas import RAW_TABLES
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 
@@ -161,8 +163,8 @@ def churn_prediction(
     A random forest learns from the subscriptions that were active on the training day.
     """
     if training_day + HORIZON_DAYS > scoring_day:
-        raise ValueError("the training labels must be known by the scoring day")
-    tables = Tables(spark, data_dir)
+        raise ParameterError("the training labels must be known by the scoring day")
+    tables = Tables(spark, data_dir).require(*RAW_TABLES)
     (train, validation), current = concurrently(
         spark,
         lambda: _training_sides(tables, training_day, seed),
@@ -203,7 +205,7 @@ def churn_walk_forward(
 
     A random split shares its month with the training rows, so it cannot show drift; this can.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).require(*RAW_TABLES)
     cutoffs = range(last_cutoff - n_months * HORIZON_DAYS, last_cutoff + 1, HORIZON_DAYS)
 
     def stored_features(cutoff: int) -> DataFrame:

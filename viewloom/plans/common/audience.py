@@ -14,6 +14,9 @@ from viewloom.operators.publishers import most_subscribed
 from viewloom.operators.trending import TrendingLists
 from viewloom.sources.tables import Tables
 
+# The tables behind the audience's engagement model.
+MODEL_TABLES = ("content_views", "content_metadata", "subscriptions")
+
 
 class Audience:
     """Everyone who ever subscribed to the publisher with most distinct subscribers."""

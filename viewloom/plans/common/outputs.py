@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.columns import METHOD
+from viewloom.errors import CheckError
 from viewloom.operators.curves import ScoredCases
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
@@ -21,6 +22,15 @@ def export_lists(
     return recs
 
 
+def enforce(output: Output, checks: DataFrame) -> None:
+    """Report a few named checks, and fail the job unless all have ``passed``."""
+    checks = materialize(checks)
+    output.report("checks", checks)
+    failed = [row["check"] for row in checks.where("NOT passed").collect()]
+    if failed:
+        raise CheckError(f"the result fails these checks: {', '.join(sorted(failed))}")
+
+
 def as_method(lists: DataFrame, name: str) -> DataFrame:
     """Tag one recommender's wide lists for the operators that compare methods."""
     return lists.withColumn(METHOD, F.lit(name))

@@ -25,6 +25,7 @@ from viewloom.plans.common.inputs import events_of
 from viewloom.registry import job
 from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output
+from viewloom.sources.schemas import RAW_TABLES
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 
@@ -35,8 +36,7 @@ EMBEDDING_SIZE = 8
 @job
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each known user's viewing, taste and subscription record into one row."""
-    tables = Tables(spark, data_dir)
-    return build_profiles(tables.users, tables.views, tables.catalogue, events_of(tables))
+    return _profiles(spark, data_dir, with_median=True)
 
 
 @job
@@ -190,9 +190,11 @@ def persona_churn_risk(
     return ranked.select(*PAIR, CLUSTER, PROBABILITY, "persona_risk", "risk_rank")
 
 
+def _profiles(spark: SparkSession, data_dir: str, with_median: bool) -> DataFrame:
+    tables = Tables(spark, data_dir).require(*RAW_TABLES)
+    return build_profiles(tables.users, tables.views, tables.catalogue, events_of(tables), with_median)
+
+
 def _stored_profiles(spark: SparkSession, data_dir: str, with_median: bool = False) -> DataFrame:
     """Profiles for jobs that read them repeatedly. No model uses the median; only exports do."""
-    tables = Tables(spark, data_dir)
-    return materialize(
-        build_profiles(tables.users, tables.views, tables.catalogue, events_of(tables), with_median)
-    )
+    return materialize(_profiles(spark, data_dir, with_median))

@@ -15,12 +15,10 @@ from viewloom.operators.views import clean, cleaning_summary
 from viewloom.registry import job
 from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output
+from viewloom.sources.schemas import EVENT_TABLES, RAW_TABLES
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 
-EVENT_TABLES = ("content_views", "subscriptions", "cancellations")
-RAW_TABLES = (*EVENT_TABLES, "content_metadata", "adventurer_metadata")
-
 
 @job
 def data_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,7 +26,7 @@ def data_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Returns one row per table and metric, zeros included, so that runs can be compared over time.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).require(*RAW_TABLES)
     parts = [(name, audit.completeness(tables.read(name, keep_undeclared=True))) for name in RAW_TABLES]
     parts.append(("content_views", audit.view_metrics(tables.views, tables.catalogue)))
     parts.append(("adventurer_metadata", audit.age_metrics(tables.users)))

@@ -11,9 +11,9 @@ from viewloom.operators.hybrid import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT, Enga
 from viewloom.operators.item_features import ONE_HOT_PREFIXES
 from viewloom.operators.lists import full_lists, slot_names, to_wide
 from viewloom.operators.validation import check_scope
-from viewloom.plans.common.audience import Audience
+from viewloom.plans.common.audience import MODEL_TABLES, Audience
 from viewloom.plans.common.inputs import stop_words_of
-from viewloom.plans.common.outputs import export_lists
+from viewloom.plans.common.outputs import enforce, export_lists
 from viewloom.registry import job
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
@@ -28,7 +28,7 @@ def rec_weighted_cf(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, list_length: int = 2
 ) -> DataFrame:
     """Recommend unseen items by co-viewing, with each view weighted by how much was watched."""
-    model = Audience(Tables(spark, data_dir)).model
+    model = Audience(_model_tables(spark, data_dir)).model
     recs = model.recommend(model.blend(collaborative=1.0), list_length)
     return export_lists(recs, output_dir, full_lists, list_length)
 
@@ -38,7 +38,7 @@ def rec_content_based(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, list_length: int = 2
 ) -> DataFrame:
     """Recommend unseen items that match a user's history in duration, genre and language."""
-    model = Audience(Tables(spark, data_dir, optional=ONE_HOT_PREFIXES)).model
+    model = Audience(_model_tables(spark, data_dir)).model
     recs = model.recommend(model.blend(content=1.0), list_length)
     return export_lists(recs, output_dir, full_lists, list_length)
 
@@ -58,7 +58,7 @@ def rec_hybrid(
     Features let rarely watched items compete. Genre or language is left out if the catalogue lacks
     that column.
     """
-    model = Audience(Tables(spark, data_dir, optional=ONE_HOT_PREFIXES)).model
+    model = Audience(_model_tables(spark, data_dir)).model
     recs = model.recommend(model.blend(collaborative_weight, content_weight), list_length)
     return export_lists(recs, output_dir, full_lists, list_length)
 
@@ -71,7 +71,7 @@ def rec_hybrid_text(
 
     Without a title or a description column it is the plain hybrid.
     """
-    tables = Tables(spark, data_dir, optional=ONE_HOT_PREFIXES)
+    tables = _model_tables(spark, data_dir)
     model = EngagementModel(Audience(tables).views, tables.catalogue, stop_words_of(tables))
     return export_lists(model.recommend(model.hybrid(), list_length), output_dir, full_lists, list_length)
 
@@ -81,7 +81,7 @@ def rec_popular_unseen(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, list_length: int = 3
 ) -> DataFrame:
     """Offer every audience user the most popular items they have not engaged with."""
-    audience = Audience(Tables(spark, data_dir))
+    audience = Audience(_model_tables(spark, data_dir))
     recs = audience.model.popular_unseen(audience.users, list_length)
     return export_lists(recs, output_dir, to_wide, list_length)
 
@@ -94,12 +94,12 @@ def rec_trending(
 
     It needs no history, and falls back on wider pools of views where a language has too few.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).require(*MODEL_TABLES, "adventurer_metadata")
     audience = Audience(tables)
     recs = audience.trending(list_length).recommend(audience.users, tables.users)
     recs = export_lists(recs, output_dir, to_wide, list_length)
     if output_dir:
-        Output(spark, output_dir).report("checks", check_scope(recs, audience.scope))
+        enforce(Output(spark, output_dir), check_scope(recs, audience.scope))
     return recs
 
 
@@ -112,7 +112,7 @@ def rec_segment_routed(
     Cold users get trending items, warm users the hybrid, and hot users co-viewing with a touch of
     popularity.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).require(*MODEL_TABLES, "adventurer_metadata")
     audience = Audience(tables)
     model, trending = concurrently(spark, lambda: audience.model, lambda: audience.trending(list_length))
     known = audience.users.join(model.activity, USER, "left")
@@ -141,7 +141,7 @@ def compare_methods(
     The models learn from the whole audience. ``success_pct`` is the share of its slots that a
     method could fill.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).require(*MODEL_TABLES, "adventurer_metadata")
     audience = Audience(tables)
     model, trending = concurrently(spark, lambda: audience.model, lambda: audience.trending(list_length))
     panel = tables.rec_lists.select(USER).distinct()
@@ -161,3 +161,7 @@ def compare_methods(
         output.csv("recommendations", lists, partition_by=[METHOD])
         output.report("success", success)
     return lists.join(F.broadcast(success), METHOD)
+
+
+def _model_tables(spark: SparkSession, data_dir: str) -> Tables:
+    return Tables(spark, data_dir, optional=ONE_HOT_PREFIXES).require(*MODEL_TABLES)

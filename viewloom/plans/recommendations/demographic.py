@@ -22,6 +22,7 @@ from viewloom.plans.common.outputs import export_lists
 from viewloom.registry import job
 from viewloom.sources.list_files import write_ragged_lists
 from viewloom.sources.output import Output
+from viewloom.sources.schemas import RAW_TABLES
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 
@@ -47,7 +48,7 @@ def rec_demographic_knn(
 
     Items are compared by genre and by the mean age and gender ratio of their viewers.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).require(*RAW_TABLES)
     points, history = concurrently(
         spark,
         lambda: _points(tables, ["genre_id"]),
@@ -72,7 +73,7 @@ def rec_regional_knn(
     Users with hardly any longer views are matched on all their views. Only items that somebody has
     viewed are offered, as the others have no audience to compare.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).require(*RAW_TABLES)
     points, history = concurrently(
         spark,
         lambda: _points(tables, REGIONAL_CATEGORIES),
@@ -96,7 +97,7 @@ def rank_heldout_items(
 
     The rankings are written as ragged CSV, for ``eval_ranked_lists`` to score.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).require(*RAW_TABLES)
     points, is_test, views = concurrently(
         spark,
         lambda: _points(tables, REGIONAL_CATEGORIES),

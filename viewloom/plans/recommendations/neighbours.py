@@ -20,7 +20,7 @@ from viewloom.operators.lists import full_lists
 from viewloom.operators.ordering import top
 from viewloom.operators.subscriptions import PAIR, status
 from viewloom.operators.views import clean, cleaning_summary, first_ratings
-from viewloom.plans.common.audience import Audience
+from viewloom.plans.common.audience import MODEL_TABLES, Audience
 from viewloom.plans.common.inputs import events_of
 from viewloom.plans.common.outputs import as_method, export_lists
 from viewloom.registry import job
@@ -43,7 +43,7 @@ def rec_item_knn(
 
     Only clean views at that publisher count. Users who have seen too much for a full list get none.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).require(*MODEL_TABLES, "adventurer_metadata")
     audience = Audience(tables)
     kept = audience.at_publisher(clean(audience.views, tables.catalogue))
     matrix = Interactions(materialize(kept.select(USER, ITEM)))

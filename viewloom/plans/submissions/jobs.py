@@ -14,8 +14,8 @@ from viewloom.operators.selection import Tier, choose_by_tier
 from viewloom.operators.similarity import Blend
 from viewloom.operators.validation import ENTRY_ROWS, ENTRY_SLOTS
 from viewloom.operators.views import most_viewed
-from viewloom.plans.common.audience import Audience
-from viewloom.plans.common.outputs import as_method
+from viewloom.plans.common.audience import MODEL_TABLES, Audience
+from viewloom.plans.common.outputs import as_method, enforce
 from viewloom.registry import job
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
@@ -43,8 +43,7 @@ def submission_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None
 
     A user with fewer than three unseen items gets the three most popular instead.
     """
-    audience = Audience(Tables(spark, data_dir))
-    model = audience.model
+    model = _audience(spark, data_dir).model
     lists = _with_lists(choose_by_tier(model.activity, THIRTY_USER_TIERS), model, model.hybrid(), ENTRY_SLOTS)
     used_fallback = F.size(_items(lists)) < ENTRY_SLOTS
     items = F.when(used_fallback, _popular_items(model)).otherwise(_items(lists))
@@ -63,7 +62,7 @@ def submission_collaborative(spark: SparkSession, data_dir: str, output_dir: str
 
     Short lists are continued with popular items, even seen ones.
     """
-    model = Audience(Tables(spark, data_dir)).model
+    model = _audience(spark, data_dir).model
     chosen = top(model.activity, [-compared("activity"), USER], ENTRY_ROWS, "user_rank")
     lists = _with_lists(chosen, model, model.blend(collaborative=1.0), ENTRY_SLOTS)
     items = F.slice(F.array_union(_items(lists), _popular_items(model)), 1, ENTRY_SLOTS)
@@ -78,14 +77,14 @@ def submission_collaborative(spark: SparkSession, data_dir: str, output_dir: str
 @job
 def submission_tiered_twenty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make an entry of ten heavy, five moderate and five light viewers, with two hybrid items each."""
-    audience = Audience(Tables(spark, data_dir))
+    audience = _audience(spark, data_dir)
     return _two_slot_entry(choose_by_tier(audience.model.activity, TWENTY_USER_TIERS), audience, output_dir)
 
 
 @job
 def submission_rank_slice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make an entry of the users ranked 1-15 and 21-25 by views, with two hybrid items each."""
-    audience = Audience(Tables(spark, data_dir))
+    audience = _audience(spark, data_dir)
     viewers = audience.views.groupBy(USER).agg(F.count("*").alias("n_views"))
     leaders = top(viewers, [-F.col("n_views"), USER], max(SLICE_RANKS), "user_rank")
     chosen = leaders.where(F.col("user_rank").isin(*SLICE_RANKS)).select(USER, "user_rank", "n_views")
@@ -104,6 +103,10 @@ def validate_submissions(spark: SparkSession, data_dir: str, output_dir: str | N
     return checked
 
 
+def _audience(spark: SparkSession, data_dir: str) -> Audience:
+    return Audience(Tables(spark, data_dir).require(*MODEL_TABLES))
+
+
 def _two_slot_entry(chosen: DataFrame, audience: Audience, output_dir: str | None) -> DataFrame:
     """The chosen users who get two hybrid items. The others are reported, and not replaced."""
     lists = _with_lists(chosen, audience.model, audience.model.hybrid(), 2)
@@ -127,7 +130,7 @@ def _hand_in(output: Output, entry: DataFrame, scope: DataFrame) -> None:
     # An entry has a few dozen rows at most and is handed in as one file.
     output.csv("entry", lists.coalesce(1))
     output.report("variety", variety(as_method(lists, "entry"), scope))
-    output.report("checks", validation.check_entry(lists, scope))
+    enforce(output, validation.check_entry(lists, scope))
 
 
 def _items(lists: DataFrame) -> Column:

@@ -55,5 +55,9 @@ SCHEMAS = {
     "stop_words": _schema(word=_TEXT),
 }
 
+# The service's own tables, as against those that outside teams hand in.
+EVENT_TABLES = ("content_views", "subscriptions", "cancellations")
+RAW_TABLES = (*EVENT_TABLES, "content_metadata", "adventurer_metadata")
+
 # Descriptive columns that a table may lack unless a job says that it needs them.
 OPTIONAL_COLUMNS = frozenset({"playlist_id", "title", "description", "studio", "favorite_genre"})

@@ -1,10 +1,11 @@
 """The input tables of a data folder, checked against their declared schemas."""
 
 from collections.abc import Collection, Iterable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewloom.concurrency import concurrently
 from viewloom.errors import InputError
 from viewloom.sources.filesystem import Location
 from viewloom.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
@@ -22,6 +23,11 @@ class Tables:
         self._optional = OPTIONAL_COLUMNS.union(optional)
         self._stored: dict[str, DataFrame] = {}
 
+    def require(self, *names: str) -> "Tables":
+        """Open and check these tables now, so that a long job does not fail over one half-way."""
+        concurrently(self.spark, *(partial(self.read, name) for name in names))
+        return self
+
     @cached_property
     def views(self) -> DataFrame:
         return self.read("content_views")

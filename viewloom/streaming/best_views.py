@@ -29,12 +29,13 @@ class BestViews:
 
     def apply(self, views: DataFrame, batch_id: int) -> None:
         """Merge a batch of views into the pairs that it touches."""
-        arrived = _merged(views.withColumn("last_day", day_number()))
-        stored = self.table.read(before=batch_id, keys=arrived).select(*arrived.columns)
-        rows = with_watch_pct(_merged(arrived.union(stored)), self._catalogue)
+        arrived = views.select(USER, ITEM, "view_id", "seconds_viewed", day_number().alias("last_day"))
+        stored = self.table.read(before=batch_id, keys=arrived.select(USER, ITEM).distinct())
+        merged = (
+            arrived.union(stored.select(*arrived.columns))
+            .groupBy(USER, ITEM)
+            .agg(longest_view().alias("view"), F.max("last_day").alias("last_day"))
+            .select(USER, ITEM, "view.*", "last_day")
+        )
+        rows = with_watch_pct(merged, self._catalogue)
         self.table.upsert(rows.withColumn("is_engaged", is_engaged()), batch_id)
-
-
-def _merged(views: DataFrame) -> DataFrame:
-    best = views.groupBy(USER, ITEM).agg(longest_view().alias("view"), F.max("last_day").alias("last_day"))
-    return best.select(USER, ITEM, "view.*", "last_day")

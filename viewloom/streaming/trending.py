@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewloom.columns import DAY, ITEM
 from viewloom.functions.calendar import DAYS_PER_MONTH, day_number
+from viewloom.kernels.arrays import distinct_per_batch
 from viewloom.operators.ordering import top_per_group
 from viewloom.operators.trending import WINDOW_DAYS
 from viewloom.sources.filesystem import Location
@@ -32,8 +33,11 @@ class TrendingItems:
         day = F.col(DAY)
         month_end = day - F.pmod(day, F.lit(DAYS_PER_MONTH)) + DAYS_PER_MONTH - 1
         window_ends = F.sequence(month_end, day + WINDOW_DAYS - 1, F.lit(DAYS_PER_MONTH))
+        dated = views.select("view_id", ITEM, day_number().alias(DAY))
         counts = (
-            views.select("view_id", ITEM, day_number().alias(DAY))
+            # A stream drops duplicates only after its shuffle, which would send a flood of
+            # redeliveries of one view to one task.
+            dated.mapInArrow(distinct_per_batch, dated.schema)
             .dropDuplicates(["view_id"])
             .select(ITEM, F.explode(window_ends).alias("window_end_day"))
             .groupBy(ITEM, "window_end_day")
