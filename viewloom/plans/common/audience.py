@@ -12,6 +12,7 @@ from viewloom.operators.hybrid import EngagementModel
 from viewloom.operators.joins import among
 from viewloom.operators.publishers import most_subscribed
 from viewloom.operators.trending import TrendingLists
+from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 
 # The tables behind the audience's engagement model.
@@ -24,7 +25,8 @@ class Audience:
     def __init__(self, tables: Tables):
         self._tables = tables
         self._is_own = most_subscribed(tables.subscriptions)
-        self.users = tables.subscriptions.where(self._is_own).select(USER).distinct()
+        # Once stored, the audience has a known size, so a small one spares the view log a shuffle.
+        self.users = materialize(tables.subscriptions.where(self._is_own).select(USER).distinct())
 
     def at_publisher(self, df: DataFrame) -> DataFrame:
         """The rows of the audience's own publisher."""

@@ -116,7 +116,7 @@ def rank_heldout_items(
 
 def _subscriber_views(tables: Tables) -> DataFrame:
     subscribers = active_pairs(events_of(tables).where(broadest(tables.views)))
-    return among(tables.views, subscribers, USER)
+    return among(tables.views, materialize(subscribers.select(USER)), USER)
 
 
 def _regional_history(views: DataFrame, tables: Tables, threshold: float) -> ViewingHistory:

@@ -19,7 +19,8 @@ def materialize(df: DataFrame) -> DataFrame:
     optimizer its true size.
     """
     table = new_scratch_location(df.sparkSession)
-    df.write.parquet(table.path)
+    # Dictionaries would slow the write, and make a large table look small enough to broadcast.
+    df.write.option("parquet.enable.dictionary", False).parquet(table.path)
     return df.sparkSession.read.schema(df.schema).parquet(table.pattern)
 
 
