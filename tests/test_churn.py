@@ -6,7 +6,7 @@ import pytest
 from tests.comparison import assert_same_rows, defined_rows, pairwise_auc
 from tests.made_up import awkward_tables, event, read_csv, view, write_tables
 from viewloom.errors import InsufficientDataError
-from viewloom.operators.churn_features import FEATURES
+from viewloom.operators.modelling.churn_features import FEATURES
 from viewloom.plans.churn import jobs
 
 PAIR = ["adventurer_id", "publisher_id"]

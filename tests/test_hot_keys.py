@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from viewloom.operators.joins import fan_out, lookup
-from viewloom.operators.ordering import in_order, in_order_within, top
-from viewloom.operators.quantiles import exact_quantiles
-from viewloom.operators.skew import split_hot_groups
-from viewloom.operators.tiles import map_tiles
+from viewloom.operators.distributed.joins import fan_out, lookup
+from viewloom.operators.distributed.ordering import in_order, in_order_within, top
+from viewloom.operators.distributed.quantiles import exact_quantiles
+from viewloom.operators.distributed.skew import split_hot_groups
+from viewloom.operators.distributed.tiles import map_tiles
 from viewloom.sources.literals import small_table
 
 

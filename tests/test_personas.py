@@ -7,10 +7,10 @@ import pytest
 from tests.comparison import assert_same_rows, defined_rows
 from tests.made_up import event, read_csv, write_tables
 from viewloom.errors import InsufficientDataError
-from viewloom.operators import kmeans
-from viewloom.operators.agreement import agreement
-from viewloom.operators.personas import CARD_TRAITS
-from viewloom.operators.profiles import BEHAVIOUR, BEHAVIOUR_AND_AGE
+from viewloom.operators.evaluating.agreement import agreement
+from viewloom.operators.modelling import kmeans
+from viewloom.operators.modelling.personas import CARD_TRAITS
+from viewloom.operators.modelling.profiles import BEHAVIOUR, BEHAVIOUR_AND_AGE
 from viewloom.plans.personas import jobs
 from viewloom.sources.literals import small_table
 

@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from viewloom import limits
-from viewloom.operators.coviews import CoViews
-from viewloom.operators.interactions import Interactions
-from viewloom.operators.publishers import most_subscribed
-from viewloom.operators.scoring import Recommender
-from viewloom.operators.trending import TrendingLists
-from viewloom.operators.unseen import first_unseen, number_items
+from viewloom.operators.preparing.publishers import most_subscribed
+from viewloom.operators.recommending.coviews import CoViews
+from viewloom.operators.recommending.interactions import Interactions
+from viewloom.operators.recommending.scoring import Recommender
+from viewloom.operators.recommending.trending import TrendingLists
+from viewloom.operators.recommending.unseen import first_unseen, number_items
 from viewloom.sources.literals import small_table
 
 N_USERS, N_ITEMS = 50, 45

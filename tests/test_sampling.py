@@ -7,8 +7,8 @@ import pytest
 
 from tests.comparison import assert_same_rows, defined_rows, pairwise_auc, run_sql
 from tests.made_up import awkward_tables, read_csv, write_tables
-from viewloom.operators.curves import INNER_TENTHS, ScoredCases
-from viewloom.operators.publishers import estimate_reach
+from viewloom.operators.evaluating.curves import INNER_TENTHS, ScoredCases
+from viewloom.operators.preparing.publishers import estimate_reach
 from viewloom.plans.churn.jobs import churn_stratified_split
 from viewloom.plans.evaluation.holdout import eval_item_knn_sampled, eval_rating_knn, negative_samples
 from viewloom.plans.publishers.jobs import approx_publisher_reach, approx_watch_quantiles

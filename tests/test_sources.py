@@ -6,7 +6,7 @@ import pytest
 
 from tests.made_up import item, read_csv, write_tables
 from viewloom.errors import InputError, StorageError
-from viewloom.operators.lists import parse_ragged_lines
+from viewloom.operators.recommending.lists import parse_ragged_lines
 from viewloom.sources import list_files
 from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from viewloom.functions.numeric import as_column
-from viewloom.operators.joins import lookup
-from viewloom.operators.skew import split_hot_groups
+from viewloom.operators.distributed.joins import lookup
+from viewloom.operators.distributed.skew import split_hot_groups
 from viewloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]

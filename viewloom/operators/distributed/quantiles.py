@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.operators.joins import lookup
-from viewloom.operators.ordering import in_order
-from viewloom.operators.skew import split_hot_groups
+from viewloom.operators.distributed.joins import lookup
+from viewloom.operators.distributed.ordering import in_order
+from viewloom.operators.distributed.skew import split_hot_groups
 from viewloom.sources.scratch import materialize
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, USER
 from viewloom.functions.randomness import DEFAULT_SEED, random_part
 from viewloom.limits import BASKET_ITEMS, GROUP_ROWS
-from viewloom.operators.joins import among, lookup, not_among
+from viewloom.operators.distributed.joins import among, lookup, not_among
 from viewloom.sources.scratch import materialize
 
 # Sampled rows to expect from a group at the limit. It shows fewer than half of them, and so is

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM
 from viewloom.functions.randomness import random_part
 from viewloom.limits import BAND_ROWS, BLOCK_ITEMS
-from viewloom.operators.joins import lookup, spread, with_figures
+from viewloom.operators.distributed.joins import lookup, spread, with_figures
 
 
 def map_tiles(

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.functions.numeric import compared, ratio, total
-from viewloom.operators.joins import with_figures
-from viewloom.operators.ordering import in_order, top
+from viewloom.operators.distributed.joins import with_figures
+from viewloom.operators.distributed.ordering import in_order, top
 from viewloom.sources.scratch import materialize
 
 # Thresholds, in tenths, with and without the trivial ones at both ends.

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.functions.numeric import holds
 from viewloom.functions.randomness import DEFAULT_SEED, random_key
-from viewloom.operators import splits
-from viewloom.operators.coviews import CoViews
-from viewloom.operators.interactions import Interactions
-from viewloom.operators.item_knn import rating_neighbours
-from viewloom.operators.joins import among, fan_out, lookup
-from viewloom.operators.unseen import first_unseen, sample_unseen
+from viewloom.operators.distributed.joins import among, fan_out, lookup
+from viewloom.operators.preparing import splits
+from viewloom.operators.recommending.coviews import CoViews
+from viewloom.operators.recommending.interactions import Interactions
+from viewloom.operators.recommending.item_knn import rating_neighbours
+from viewloom.operators.recommending.unseen import first_unseen, sample_unseen
 from viewloom.sources.scratch import materialize
 
 # Neighbours of an item, apart from itself, over which its score is averaged.

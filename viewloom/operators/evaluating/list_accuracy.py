@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, METHOD, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared, ratio, total, whole_quotient
-from viewloom.operators.curves import INNER_TENTHS, confusion, with_best_f1
-from viewloom.operators.joins import fan_out, lookup, not_among, spread, with_figures
-from viewloom.operators.lists import slots_of, to_long
-from viewloom.operators.ordering import ranked
-from viewloom.operators.similarity import ItemSimilarity
+from viewloom.operators.distributed.joins import fan_out, lookup, not_among, spread, with_figures
+from viewloom.operators.distributed.ordering import ranked
+from viewloom.operators.evaluating.curves import INNER_TENTHS, confusion, with_best_f1
+from viewloom.operators.recommending.lists import slots_of, to_long
+from viewloom.operators.recommending.similarity import ItemSimilarity
 
 # The precision expected of random recommendations, from which lift is measured.
 CHANCE_PRECISION = 0.02

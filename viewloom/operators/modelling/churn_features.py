@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from viewloom.columns import DAY, PUBLISHER, USER
 from viewloom.functions.calendar import day_number
 from viewloom.functions.numeric import holds, ratio, total
-from viewloom.operators.joins import lookup
-from viewloom.operators.subscriptions import PAIR, cancelled_on, spells, subscribed_on
+from viewloom.operators.distributed.joins import lookup
+from viewloom.operators.preparing.subscriptions import PAIR, cancelled_on, spells, subscribed_on
 from viewloom.sources.scratch import materialize
 
 LABEL = "churn"

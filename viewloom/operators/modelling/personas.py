@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import USER
 from viewloom.functions.randomness import DEFAULT_SEED
-from viewloom.operators.components import PrincipalComponents
-from viewloom.operators.kmeans import SILHOUETTE_DISTANCE, Clustering, KMeans
-from viewloom.operators.profiles import BEHAVIOUR, group_means
-from viewloom.operators.scaling import min_max_scale, standardize
+from viewloom.operators.modelling.components import PrincipalComponents
+from viewloom.operators.modelling.kmeans import SILHOUETTE_DISTANCE, Clustering, KMeans
+from viewloom.operators.modelling.profiles import BEHAVIOUR, group_means
+from viewloom.operators.modelling.scaling import min_max_scale, standardize
 from viewloom.sources.literals import small_table
 
 CLUSTER = "cluster_id"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.functions.numeric import compared
-from viewloom.operators.joins import with_figures
+from viewloom.operators.distributed.joins import with_figures
 
 
 @dataclass(frozen=True)

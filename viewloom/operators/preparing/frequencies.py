@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.functions.numeric import percent, whole_quotient
-from viewloom.operators.joins import lookup, with_figures
-from viewloom.operators.ordering import in_order, in_order_within
+from viewloom.operators.distributed.joins import lookup, with_figures
+from viewloom.operators.distributed.ordering import in_order, in_order_within
 from viewloom.sources.scratch import materialize
 
 _DECILES = 10

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, PUBLISHER, USER
-from viewloom.operators.ordering import in_order
+from viewloom.operators.distributed.ordering import in_order
 
 _SHORTLIST = 3
 

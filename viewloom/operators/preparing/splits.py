@@ -9,8 +9,8 @@ from viewloom.columns import DAY, ITEM, USER
 from viewloom.functions.calendar import day_number
 from viewloom.functions.numeric import whole_quotient
 from viewloom.functions.randomness import DEFAULT_SEED, random_key
-from viewloom.operators.ordering import in_order, in_order_within
-from viewloom.operators.views import distinct_views
+from viewloom.operators.distributed.ordering import in_order, in_order_within
+from viewloom.operators.preparing.views import distinct_views
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 

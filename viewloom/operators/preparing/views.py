@@ -9,8 +9,8 @@ from viewloom.columns import DAY, ITEM, PUBLISHER, USER
 from viewloom.functions.calendar import with_day_number
 from viewloom.functions.engagement import LIKED_SHARE, is_engaged, watch_pct
 from viewloom.functions.numeric import total
-from viewloom.operators.joins import lookup
-from viewloom.operators.ordering import top
+from viewloom.operators.distributed.joins import lookup
+from viewloom.operators.distributed.ordering import top
 
 
 def with_watch_pct(views: DataFrame, catalogue: DataFrame, *item_columns: str) -> DataFrame:

@@ -17,11 +17,11 @@ from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared, ratio, sparse_dot
 from viewloom.kernels.products import PRODUCTS_SCHEMA, basket_products
 from viewloom.limits import FACTORED_USERS
-from viewloom.operators.interactions import Interactions, map_baskets
-from viewloom.operators.joins import among, lookup, not_among, spread
-from viewloom.operators.ordering import top_per_group
-from viewloom.operators.similarity import ItemSimilarity
-from viewloom.operators.skew import in_pieces, long_histories
+from viewloom.operators.distributed.joins import among, lookup, not_among, spread
+from viewloom.operators.distributed.ordering import top_per_group
+from viewloom.operators.distributed.skew import in_pieces, long_histories
+from viewloom.operators.recommending.interactions import Interactions, map_baskets
+from viewloom.operators.recommending.similarity import ItemSimilarity
 from viewloom.sources.scratch import materialize
 
 # From the inner product of two items and the ``total`` and ``squares`` of each one's weights to

@@ -10,12 +10,12 @@ from viewloom.columns import ITEM, USER
 from viewloom.functions.numeric import array_sum
 from viewloom.kernels.distances import DISTANCES_SCHEMA, nearest_distances, rank_by_closeness
 from viewloom.kernels.ranking import RANKED_SCHEMA
-from viewloom.operators.joins import among, lookup, not_among, spread
-from viewloom.operators.ordering import top_per_group
-from viewloom.operators.scoring import best_scores
-from viewloom.operators.skew import long_histories
-from viewloom.operators.tiles import map_tiles
-from viewloom.operators.views import with_watch_pct
+from viewloom.operators.distributed.joins import among, lookup, not_among, spread
+from viewloom.operators.distributed.ordering import top_per_group
+from viewloom.operators.distributed.skew import long_histories
+from viewloom.operators.distributed.tiles import map_tiles
+from viewloom.operators.preparing.views import with_watch_pct
+from viewloom.operators.recommending.scoring import best_scores
 from viewloom.sources.scratch import materialize
 
 _LANGUAGE = "language_code"

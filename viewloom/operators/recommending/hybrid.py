@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, USER
 from viewloom.errors import ParameterError
 from viewloom.functions.numeric import ratio
-from viewloom.operators.coviews import CoViews
-from viewloom.operators.interactions import Interactions
-from viewloom.operators.item_features import (
+from viewloom.operators.distributed.joins import among, lookup
+from viewloom.operators.distributed.ordering import top
+from viewloom.operators.preparing.views import watch_weights
+from viewloom.operators.recommending.coviews import CoViews
+from viewloom.operators.recommending.interactions import Interactions
+from viewloom.operators.recommending.item_features import (
     TEXT_COLUMNS,
     attribute_features,
     feature_cosines,
     text_features,
 )
-from viewloom.operators.joins import among, lookup
-from viewloom.operators.ordering import top
-from viewloom.operators.scoring import Recommender
-from viewloom.operators.similarity import Blend, ItemSimilarity
-from viewloom.operators.unseen import first_unseen, number_items
-from viewloom.operators.views import watch_weights
+from viewloom.operators.recommending.scoring import Recommender
+from viewloom.operators.recommending.similarity import Blend, ItemSimilarity
+from viewloom.operators.recommending.unseen import first_unseen, number_items
 from viewloom.sources.scratch import materialize
 
 COLLABORATIVE_WEIGHT = 0.6

@@ -11,10 +11,10 @@ from viewloom.columns import ITEM, USER
 from viewloom.kernels.arrays import whole
 from viewloom.kernels.baskets import gather_baskets
 from viewloom.limits import BASKET_ITEMS, BLOCK_ITEMS
-from viewloom.operators.joins import spread
-from viewloom.operators.ordering import Ordered
-from viewloom.operators.skew import in_pieces, long_histories
-from viewloom.operators.unseen import number_items
+from viewloom.operators.distributed.joins import spread
+from viewloom.operators.distributed.ordering import Ordered
+from viewloom.operators.distributed.skew import in_pieces, long_histories
+from viewloom.operators.recommending.unseen import number_items
 from viewloom.sources.literals import small_table
 from viewloom.sources.scratch import materialize
 

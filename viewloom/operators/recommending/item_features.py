@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
 from viewloom.functions.text import adjacent_pairs, words
-from viewloom.operators.joins import lookup, spread, with_figures
-from viewloom.operators.similarity import ItemSimilarity
+from viewloom.operators.distributed.joins import lookup, spread, with_figures
+from viewloom.operators.recommending.similarity import ItemSimilarity
 from viewloom.sources.scratch import materialize
 
 # Catalogue columns that are one-hot encoded, with the prefix of their feature names.

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, PUBLISHER, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared
-from viewloom.operators.coviews import CoViews, centred_cosine
-from viewloom.operators.interactions import Interactions
-from viewloom.operators.joins import among, lookup, not_among
-from viewloom.operators.ordering import top_per_group
-from viewloom.operators.scoring import Recommender
-from viewloom.operators.similarity import ItemSimilarity
+from viewloom.operators.distributed.joins import among, lookup, not_among
+from viewloom.operators.distributed.ordering import top_per_group
+from viewloom.operators.recommending.coviews import CoViews, centred_cosine
+from viewloom.operators.recommending.interactions import Interactions
+from viewloom.operators.recommending.scoring import Recommender
+from viewloom.operators.recommending.similarity import ItemSimilarity
 from viewloom.sources.scratch import materialize
 
 # Neighbours of an item apart from itself.

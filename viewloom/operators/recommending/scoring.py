@@ -17,12 +17,12 @@ from viewloom.errors import ParameterError
 from viewloom.functions.numeric import compared
 from viewloom.kernels.arrays import dense, numbers, places
 from viewloom.kernels.ranking import RANKED_SCHEMA, rank_baskets, rank_profiles
-from viewloom.operators.interactions import Interactions, map_baskets
-from viewloom.operators.joins import lookup, not_among
-from viewloom.operators.ordering import top_per_group
-from viewloom.operators.similarity import Blend, ItemSimilarity, blended, feature_entries
-from viewloom.operators.tiles import map_tiles
-from viewloom.operators.unseen import first_unseen
+from viewloom.operators.distributed.joins import lookup, not_among
+from viewloom.operators.distributed.ordering import top_per_group
+from viewloom.operators.distributed.tiles import map_tiles
+from viewloom.operators.recommending.interactions import Interactions, map_baskets
+from viewloom.operators.recommending.similarity import Blend, ItemSimilarity, blended, feature_entries
+from viewloom.operators.recommending.unseen import first_unseen
 from viewloom.sources.scratch import materialize
 
 # The factor that every user holds once, and every item by its bias.

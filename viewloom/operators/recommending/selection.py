@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import USER
 from viewloom.functions.numeric import compared
-from viewloom.operators.ordering import top_per_group
+from viewloom.operators.distributed.ordering import top_per_group
 
 TOP_UP = "top_up"
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, SOURCE, TARGET
 from viewloom.functions.numeric import sparse_dot
-from viewloom.operators.joins import fan_out, lookup
-from viewloom.operators.unseen import number_items
+from viewloom.operators.distributed.joins import fan_out, lookup
+from viewloom.operators.recommending.unseen import number_items
 
 
 @dataclass(frozen=True, eq=False)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
 from viewloom.functions.randomness import DEFAULT_SEED, permuted, random_key
-from viewloom.operators.joins import fan_out, lookup, not_among
-from viewloom.operators.ordering import Order, Ordered, in_order, in_order_within
+from viewloom.operators.distributed.joins import fan_out, lookup, not_among
+from viewloom.operators.distributed.ordering import Order, Ordered, in_order, in_order_within
 from viewloom.sources.scratch import materialize
 
 

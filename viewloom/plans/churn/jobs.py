@@ -10,15 +10,17 @@ from viewloom.concurrency import concurrently
 from viewloom.errors import ParameterError
 from viewloom.functions.calendar import DAYS_PER_MONTH, day_of
 from viewloom.functions.randomness import DEFAULT_SEED
-from viewloom.operators import splits
-from viewloom.operators.churn_features import (
+from viewloom.operators.distributed.joins import with_figures
+from viewloom.operators.distributed.quantiles import summarize
+from viewloom.operators.evaluating.curves import INNER_TENTHS
+from viewloom.operators.modelling.churn_features import (
     LABEL,
     all_pairings_history,
     labelled_features,
     labels,
     spell_history,
 )
-from viewloom.operators.churn_models import (
+from viewloom.operators.modelling.churn_models import (
     AlwaysChurn,
     ForestChurn,
     LogisticChurn,
@@ -27,10 +29,8 @@ from viewloom.operators.churn_models import (
     fit_model,
     predicts_churn,
 )
-from viewloom.operators.curves import INNER_TENTHS
-from viewloom.operators.joins import with_figures
-from viewloom.operators.quantiles import summarize
-from viewloom.operators.subscriptions import PAIR, lapses, monthly_churn
+from viewloom.operators.preparing import splits
+from viewloom.operators.preparing.subscriptions import PAIR, lapses, monthly_churn
 from viewloom.plans.common.inputs import events_of
 from viewloom.registry import job
 from viewloom.sources.output import Output

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from viewloom.columns import ITEM, USER
 from viewloom.functions.calendar import with_day_number
-from viewloom.operators import splits
-from viewloom.operators.heldout import ItemHoldout
-from viewloom.operators.hybrid import EngagementModel
-from viewloom.operators.joins import among
-from viewloom.operators.publishers import most_subscribed
-from viewloom.operators.trending import TrendingLists
+from viewloom.operators.distributed.joins import among
+from viewloom.operators.evaluating.heldout import ItemHoldout
+from viewloom.operators.preparing import splits
+from viewloom.operators.preparing.publishers import most_subscribed
+from viewloom.operators.recommending.hybrid import EngagementModel
+from viewloom.operators.recommending.trending import TrendingLists
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 

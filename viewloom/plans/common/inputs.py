@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from viewloom.errors import InputError
-from viewloom.operators.subscriptions import subscription_events
+from viewloom.operators.preparing.subscriptions import subscription_events
 from viewloom.sources.tables import Tables
 
 _MAX_STOP_WORDS = 10_000

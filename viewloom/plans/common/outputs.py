@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import METHOD
 from viewloom.errors import CheckError
-from viewloom.operators.curves import ScoredCases
+from viewloom.operators.evaluating.curves import ScoredCases
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
 

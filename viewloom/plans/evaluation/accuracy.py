@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, METHOD, USER
 from viewloom.functions.engagement import LIKED_SHARE, activity_segment
 from viewloom.functions.numeric import holds
-from viewloom.operators import list_accuracy, splits
-from viewloom.operators.coviews import CoViews
-from viewloom.operators.interactions import Interactions
-from viewloom.operators.joins import among, lookup
-from viewloom.operators.list_profiles import variety
-from viewloom.operators.lists import parse_ragged_lines
-from viewloom.operators.views import likes, with_watch_pct
+from viewloom.operators.distributed.joins import among, lookup
+from viewloom.operators.evaluating import list_accuracy
+from viewloom.operators.evaluating.list_profiles import variety
+from viewloom.operators.preparing import splits
+from viewloom.operators.preparing.views import likes, with_watch_pct
+from viewloom.operators.recommending.coviews import CoViews
+from viewloom.operators.recommending.interactions import Interactions
+from viewloom.operators.recommending.lists import parse_ragged_lines
 from viewloom.plans.common.audience import Audience
 from viewloom.registry import job
 from viewloom.sources.list_files import read_method_files, read_ragged_lines, report_missing_methods

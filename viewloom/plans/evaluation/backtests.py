@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, METHOD, USER
 from viewloom.concurrency import concurrently
 from viewloom.functions.engagement import activity_segment
-from viewloom.operators import splits
-from viewloom.operators.backtest import score_methods
-from viewloom.operators.hybrid import EngagementModel
-from viewloom.operators.joins import lookup
-from viewloom.operators.trending import TrendingLists
-from viewloom.operators.views import likes
+from viewloom.operators.distributed.joins import lookup
+from viewloom.operators.evaluating.backtest import score_methods
+from viewloom.operators.preparing import splits
+from viewloom.operators.preparing.views import likes
+from viewloom.operators.recommending.hybrid import EngagementModel
+from viewloom.operators.recommending.trending import TrendingLists
 from viewloom.plans.common.audience import Audience
 from viewloom.registry import job
 from viewloom.sources.literals import small_table

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewloom.functions.randomness import DEFAULT_SEED
-from viewloom.operators.curves import ALL_TENTHS, INNER_TENTHS, ScoredCases
-from viewloom.operators.heldout import ItemHoldout, rating_cases
+from viewloom.operators.evaluating.curves import ALL_TENTHS, INNER_TENTHS, ScoredCases
+from viewloom.operators.evaluating.heldout import ItemHoldout, rating_cases
 from viewloom.plans.common.audience import Audience
 from viewloom.plans.common.outputs import evaluate_cases
 from viewloom.plans.splits.jobs import split_ratings_random

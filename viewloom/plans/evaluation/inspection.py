@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, METHOD, USER
-from viewloom.operators import list_profiles
-from viewloom.operators.item_features import demographics
-from viewloom.operators.joins import among, lookup
-from viewloom.operators.lists import parse_ragged_lines, slots_of, to_long
-from viewloom.operators.ordering import in_order_within
-from viewloom.operators.views import most_viewed, with_watch_pct
+from viewloom.operators.distributed.joins import among, lookup
+from viewloom.operators.distributed.ordering import in_order_within
+from viewloom.operators.evaluating import list_profiles
+from viewloom.operators.preparing.views import most_viewed, with_watch_pct
+from viewloom.operators.recommending.item_features import demographics
+from viewloom.operators.recommending.lists import parse_ragged_lines, slots_of, to_long
 from viewloom.plans.common.audience import Audience
 from viewloom.registry import job
 from viewloom.sources.list_files import read_method_folders, report_missing_methods

@@ -9,8 +9,10 @@ from viewloom.columns import DAY, ITEM, PUBLISHER, USER
 from viewloom.functions.calendar import with_day_number
 from viewloom.functions.engagement import item_seconds, watched_seconds
 from viewloom.functions.numeric import ratio
-from viewloom.operators import audit
-from viewloom.operators.frequencies import (
+from viewloom.operators.distributed.joins import lookup
+from viewloom.operators.distributed.quantiles import summarize
+from viewloom.operators.preparing import audit
+from viewloom.operators.preparing.frequencies import (
     count_categories,
     count_fractions,
     cumulative_distribution,
@@ -19,9 +21,7 @@ from viewloom.operators.frequencies import (
     leading_categories,
     stacked,
 )
-from viewloom.operators.joins import lookup
-from viewloom.operators.quantiles import summarize
-from viewloom.operators.views import views_per_item, with_watch_pct
+from viewloom.operators.preparing.views import views_per_item, with_watch_pct
 from viewloom.registry import job
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
-from viewloom.operators.coviews import CoViews
-from viewloom.operators.hybrid import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT
-from viewloom.operators.interactions import Interactions
-from viewloom.operators.item_features import TEXT_COLUMNS, attribute_features, demographics, tfidf
-from viewloom.operators.item_knn import RATING_NEIGHBOURS, VIEW_NEIGHBOURS, rating_neighbours
-from viewloom.operators.joins import lookup
-from viewloom.operators.similarity import item_pairs
-from viewloom.operators.views import engaged_pairs, first_ratings
+from viewloom.operators.distributed.joins import lookup
+from viewloom.operators.preparing.views import engaged_pairs, first_ratings
+from viewloom.operators.recommending.coviews import CoViews
+from viewloom.operators.recommending.hybrid import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT
+from viewloom.operators.recommending.interactions import Interactions
+from viewloom.operators.recommending.item_features import (
+    TEXT_COLUMNS,
+    attribute_features,
+    demographics,
+    tfidf,
+)
+from viewloom.operators.recommending.item_knn import RATING_NEIGHBOURS, VIEW_NEIGHBOURS, rating_neighbours
+from viewloom.operators.recommending.similarity import item_pairs
 from viewloom.plans.common.audience import Audience
 from viewloom.plans.common.inputs import stop_words_of
 from viewloom.registry import job

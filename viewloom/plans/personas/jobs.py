@@ -10,16 +10,21 @@ from viewloom.concurrency import concurrently
 from viewloom.functions.engagement import activity_segment
 from viewloom.functions.numeric import compared
 from viewloom.functions.randomness import DEFAULT_SEED
-from viewloom.operators import personas
-from viewloom.operators.agreement import agreement
-from viewloom.operators.churn_models import PROBABILITY
-from viewloom.operators.components import PrincipalComponents
-from viewloom.operators.joins import lookup
-from viewloom.operators.ordering import top
-from viewloom.operators.personas import CLUSTER, PersonaSweep, scaled_behaviour
-from viewloom.operators.profiles import BEHAVIOUR, BEHAVIOUR_AND_AGE, build_profiles, summarize_groups
-from viewloom.operators.scaling import standardize
-from viewloom.operators.subscriptions import PAIR
+from viewloom.operators.distributed.joins import lookup
+from viewloom.operators.distributed.ordering import top
+from viewloom.operators.evaluating.agreement import agreement
+from viewloom.operators.modelling import personas
+from viewloom.operators.modelling.churn_models import PROBABILITY
+from viewloom.operators.modelling.components import PrincipalComponents
+from viewloom.operators.modelling.personas import CLUSTER, PersonaSweep, scaled_behaviour
+from viewloom.operators.modelling.profiles import (
+    BEHAVIOUR,
+    BEHAVIOUR_AND_AGE,
+    build_profiles,
+    summarize_groups,
+)
+from viewloom.operators.modelling.scaling import standardize
+from viewloom.operators.preparing.subscriptions import PAIR
 from viewloom.plans.churn.jobs import churn_prediction
 from viewloom.plans.common.inputs import events_of
 from viewloom.registry import job

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
-from viewloom.operators import publishers, subscriptions
-from viewloom.operators.ordering import top
-from viewloom.operators.views import with_watch_pct
+from viewloom.operators.distributed.ordering import top
+from viewloom.operators.preparing import publishers, subscriptions
+from viewloom.operators.preparing.views import with_watch_pct
 from viewloom.plans.common.inputs import events_of
 from viewloom.registry import job
 from viewloom.sources.tables import Tables

@@ -9,9 +9,9 @@ from viewloom.columns import DAY
 from viewloom.concurrency import concurrently
 from viewloom.errors import InputError
 from viewloom.functions.calendar import date_is_defaulted, month_index, with_day_number
-from viewloom.operators import audit
-from viewloom.operators.frequencies import count_categories, leading_categories
-from viewloom.operators.views import clean, cleaning_summary
+from viewloom.operators.preparing import audit
+from viewloom.operators.preparing.frequencies import count_categories, leading_categories
+from viewloom.operators.preparing.views import clean, cleaning_summary
 from viewloom.registry import job
 from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output

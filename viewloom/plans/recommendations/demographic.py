@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, USER
 from viewloom.concurrency import concurrently
 from viewloom.functions.numeric import compared
-from viewloom.operators.history_knn import ViewingHistory, item_points
-from viewloom.operators.item_features import demographics
-from viewloom.operators.joins import among
-from viewloom.operators.lists import to_wide
-from viewloom.operators.ordering import in_order_within
-from viewloom.operators.publishers import broadest
-from viewloom.operators.splits import arrives_last
-from viewloom.operators.subscriptions import active_pairs
-from viewloom.operators.views import distinct_views
+from viewloom.operators.distributed.joins import among
+from viewloom.operators.distributed.ordering import in_order_within
+from viewloom.operators.preparing.publishers import broadest
+from viewloom.operators.preparing.splits import arrives_last
+from viewloom.operators.preparing.subscriptions import active_pairs
+from viewloom.operators.preparing.views import distinct_views
+from viewloom.operators.recommending.history_knn import ViewingHistory, item_points
+from viewloom.operators.recommending.item_features import demographics
+from viewloom.operators.recommending.lists import to_wide
 from viewloom.plans.common.inputs import events_of
 from viewloom.plans.common.outputs import export_lists
 from viewloom.registry import job

@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, PUBLISHER, USER
 from viewloom.errors import InsufficientDataError
 from viewloom.functions.numeric import total
-from viewloom.operators import list_profiles
-from viewloom.operators.interactions import Interactions
-from viewloom.operators.item_knn import (
+from viewloom.operators.distributed.joins import among
+from viewloom.operators.distributed.ordering import top
+from viewloom.operators.evaluating import list_profiles
+from viewloom.operators.preparing.subscriptions import PAIR, status
+from viewloom.operators.preparing.views import clean, cleaning_summary, first_ratings
+from viewloom.operators.recommending.interactions import Interactions
+from viewloom.operators.recommending.item_knn import (
     RATING_NEIGHBOURS,
     VIEW_NEIGHBOURS,
     recommend_neighbours,
     recommend_per_publisher,
     recommend_per_rating,
 )
-from viewloom.operators.joins import among
-from viewloom.operators.lists import full_lists
-from viewloom.operators.ordering import top
-from viewloom.operators.subscriptions import PAIR, status
-from viewloom.operators.views import clean, cleaning_summary, first_ratings
+from viewloom.operators.recommending.lists import full_lists
 from viewloom.plans.common.audience import MODEL_TABLES, Audience
 from viewloom.plans.common.inputs import events_of
 from viewloom.plans.common.outputs import as_method, export_lists

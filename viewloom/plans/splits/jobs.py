@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewloom.columns import ITEM, USER
 from viewloom.functions.randomness import DEFAULT_SEED
-from viewloom.operators import splits
-from viewloom.operators.views import first_ratings
+from viewloom.operators.preparing import splits
+from viewloom.operators.preparing.views import first_ratings
 from viewloom.registry import job
 from viewloom.sources.tables import Tables
 

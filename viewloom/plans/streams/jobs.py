@@ -6,7 +6,7 @@ the files that have arrived since. ``files_per_batch`` bounds the size of a micr
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewloom.operators.subscriptions import subscription_events
+from viewloom.operators.preparing.subscriptions import subscription_events
 from viewloom.registry import job
 from viewloom.sources.output import Output
 from viewloom.sources.tables import Tables

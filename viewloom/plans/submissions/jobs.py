@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import USER
 from viewloom.functions.numeric import compared, percent
-from viewloom.operators import validation
-from viewloom.operators.hybrid import EngagementModel
-from viewloom.operators.list_profiles import variety
-from viewloom.operators.lists import slot_names, slots_of, to_wide
-from viewloom.operators.ordering import top
-from viewloom.operators.selection import Tier, choose_by_tier
-from viewloom.operators.similarity import Blend
-from viewloom.operators.validation import ENTRY_ROWS, ENTRY_SLOTS
-from viewloom.operators.views import most_viewed
+from viewloom.operators.distributed.ordering import top
+from viewloom.operators.evaluating import validation
+from viewloom.operators.evaluating.list_profiles import variety
+from viewloom.operators.evaluating.validation import ENTRY_ROWS, ENTRY_SLOTS
+from viewloom.operators.preparing.views import most_viewed
+from viewloom.operators.recommending.hybrid import EngagementModel
+from viewloom.operators.recommending.lists import slot_names, slots_of, to_wide
+from viewloom.operators.recommending.selection import Tier, choose_by_tier
+from viewloom.operators.recommending.similarity import Blend
 from viewloom.plans.common.audience import MODEL_TABLES, Audience
 from viewloom.plans.common.outputs import as_method, enforce
 from viewloom.registry import job

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewloom.columns import ITEM, USER
 from viewloom.functions.calendar import day_number
 from viewloom.functions.engagement import is_engaged
-from viewloom.operators.views import longest_view, with_watch_pct
+from viewloom.operators.preparing.views import longest_view, with_watch_pct
 from viewloom.sources.filesystem import Location
 from viewloom.streaming.sink import UpsertTable, start_updates
 

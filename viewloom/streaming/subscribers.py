@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewloom.columns import PUBLISHER, USER
 from viewloom.functions.numeric import total
-from viewloom.operators.subscriptions import PAIR, status
+from viewloom.operators.preparing.subscriptions import PAIR, status
 from viewloom.sources.filesystem import Location
 from viewloom.streaming.sink import UpsertTable, start_updates
 

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from viewloom.columns import DAY, ITEM
 from viewloom.functions.calendar import DAYS_PER_MONTH, day_number
 from viewloom.kernels.arrays import distinct_per_batch
-from viewloom.operators.ordering import top_per_group
-from viewloom.operators.trending import WINDOW_DAYS
+from viewloom.operators.distributed.ordering import top_per_group
+from viewloom.operators.recommending.trending import WINDOW_DAYS
 from viewloom.sources.filesystem import Location
 from viewloom.streaming.sink import UpsertTable, start_updates
 
