@@ -80,6 +80,17 @@ def test_recommendations_match_the_dense_product(spark, either_route, n_shared_a
     assert sorted(map(tuple, recs.collect())) == expected
 
 
+def test_closest_held_item_matches_the_dense_maximum(spark, either_route):
+    weights = random_weights(3)
+    similarity, matrix = cosines(weights), as_matrix(spark, weights)
+    expected = {
+        (name(u), name(i)): similarity[i, weights[u] > 0].max() for u, i in zip(*np.nonzero(weights == 0))
+    }
+    found = CoViews(matrix).cosines().to_closest(as_matrix(spark, 1 - weights).cells, matrix.cells)
+    related = {(user, item): value for user, item, value in found.collect()}
+    assert dict.fromkeys(expected, 0) | related == pytest.approx(expected)
+
+
 def test_the_top_publisher_need_not_be_among_those_with_most_rows(spark):
     rows = [(publisher, "loyal") for publisher in "abcd" for _ in range(3)] + [("e", "u"), ("e", "v")]
     subscriptions = small_table(spark, rows, "publisher_id string, adventurer_id string")

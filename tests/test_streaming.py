@@ -1,5 +1,8 @@
 """Streamed tables must end up equal to the batch result, whatever the arrivals and failures."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,11 +18,13 @@ STREAMED = ("content_views", "subscriptions", "cancellations")
 
 
 def deliver(folder, **rows):
-    """Add one new file to each of the given tables."""
+    """Add one new file to each of the given tables, dated a year before the previous one."""
     for name, arrived in rows.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(as_table(name, arrived), table / f"{len(list(table.iterdir()))}.parquet")
+        file_no = len(list(table.iterdir()))
+        pq.write_table(as_table(name, arrived), table / f"{file_no}.parquet")
+        os.utime(table / f"{file_no}.parquet", (0, time.time() - file_no * 365 * 86400))
 
 
 @pytest.mark.parametrize(

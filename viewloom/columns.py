@@ -9,3 +9,8 @@ DAY = "day_number"
 # The two ends of a pair of items.
 SOURCE = "source_id"
 TARGET = "target_id"
+
+
+def slot_names(length: int) -> list[str]:
+    """The columns of a wide recommendation list."""
+    return [f"rec{slot}" for slot in range(1, length + 1)]

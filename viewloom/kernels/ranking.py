@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 
-from viewloom.columns import ITEM, METHOD, USER
+from viewloom.columns import ITEM, METHOD, SOURCE, USER
 from viewloom.functions.numeric import SCORE_SCALE
 from viewloom.kernels.arrays import Values, dense_rows, entries_of, strides, whole
 
@@ -60,3 +60,14 @@ def rank_profiles(users: pa.Table, items: pa.Table, n: int) -> pa.Table:
             scores += dense_rows(batch["pairs"], items[ITEM])
             found.append(best_items(batch[USER], items[ITEM], scores, n))
     return pa.Table.from_batches(found, RANKED_FIELDS)
+
+
+def greatest_products(cases: pa.Table, items: pa.Table) -> pa.Table:
+    """Replace each case's ``vector`` by its greatest product, as ``similarity``, with any item's."""
+    features = entries_of(items["vector"])[1].field(0).unique()
+    loadings = dense_rows(items["vector"], features).T
+    best = np.empty(len(cases))
+    for stride in strides(len(cases), max(loadings.shape)):
+        products = dense_rows(cases["vector"][stride], features) @ loadings
+        best[stride] = products.max(axis=1, initial=-np.inf)
+    return cases.select([USER, SOURCE]).append_column("similarity", pa.array(best))

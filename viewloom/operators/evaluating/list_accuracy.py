@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.columns import ITEM, METHOD, SOURCE, TARGET, USER
+from viewloom.columns import ITEM, METHOD, USER
 from viewloom.functions.numeric import compared, ratio, total, whole_quotient
-from viewloom.operators.distributed.joins import fan_out, lookup, not_among, spread, with_figures
+from viewloom.operators.distributed.joins import fan_out, lookup, not_among, with_figures
 from viewloom.operators.distributed.ordering import ranked
 from viewloom.operators.evaluating.curves import INNER_TENTHS, confusion, with_best_f1
 from viewloom.operators.recommending.lists import slots_of, to_long
@@ -105,10 +105,8 @@ def credited_precision(
 ) -> DataFrame:
     """Precision in which a miss earns its greatest similarity to a liked item, if high enough."""
     misses = not_among(to_long(lists).select(USER, ITEM).distinct(), likes, USER, ITEM)
-    liked = likes.select(USER, F.col(ITEM).alias(TARGET))
-    pairs = lookup(spread(misses, USER, ITEM).withColumnRenamed(ITEM, SOURCE), liked, USER, "inner")
-    close = similarity.of_pairs(pairs, "credit").where(compared("credit") >= min_similarity)
-    credits = close.groupBy(USER, F.col(SOURCE).alias(ITEM)).agg(F.max("credit").alias("credit"))
+    closest = similarity.to_closest(misses, likes).withColumnRenamed("similarity", "credit")
+    credits = closest.where(compared("credit") >= min_similarity)
 
     n_evaluated = _count_lists(_has_likes())
     n_slots = n_evaluated * len(slots_of(lists))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, METHOD, USER
 from viewloom.functions.engagement import LIKED_SHARE
 from viewloom.functions.numeric import holds, percent, ratio, total
+from viewloom.functions.reshaping import stacked
 from viewloom.operators.distributed.joins import among, lookup
 from viewloom.operators.distributed.ordering import top_per_group
-from viewloom.operators.preparing.frequencies import stacked
 from viewloom.operators.preparing.views import views_per_item, with_watch_pct
 from viewloom.operators.recommending.lists import slots_of, to_long
 from viewloom.sources.scratch import materialize

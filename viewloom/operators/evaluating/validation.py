@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.columns import ITEM, USER
+from viewloom.columns import ITEM, USER, slot_names
 from viewloom.functions.numeric import holds, percent, ratio, total
+from viewloom.functions.reshaping import stacked
 from viewloom.operators.distributed.joins import not_among, spread
-from viewloom.operators.preparing.frequencies import stacked
-from viewloom.operators.recommending.lists import slot_names, slots_of, to_long
+from viewloom.operators.recommending.lists import slots_of, to_long
 from viewloom.sources.scratch import materialize
 
 # The competition's format, and the variety below which an entry earns a warning.

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import PUBLISHER, USER
 from viewloom.functions.numeric import percent
+from viewloom.functions.reshaping import stacked
 from viewloom.operators.distributed.quantiles import exact_quantiles, summarize
 from viewloom.operators.modelling.scaling import between_extremes
-from viewloom.operators.preparing.frequencies import stacked
 from viewloom.operators.preparing.views import engaged_pairs
 from viewloom.sources.scratch import materialize
 

@@ -9,8 +9,8 @@ from viewloom.columns import DAY, ITEM, USER
 from viewloom.functions.calendar import day_number, with_day_number
 from viewloom.functions.engagement import item_seconds, watch_ratio
 from viewloom.functions.numeric import percent, total
+from viewloom.functions.reshaping import stacked
 from viewloom.operators.distributed.joins import lookup
-from viewloom.operators.preparing.frequencies import stacked
 
 # Ages above this are legitimate, but rare enough to be worth a look.
 OUTLIER_AGE = 1000

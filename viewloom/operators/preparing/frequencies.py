@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.functions.numeric import percent, whole_quotient
+from viewloom.functions.reshaping import stacked
 from viewloom.operators.distributed.joins import lookup, with_figures
 from viewloom.operators.distributed.ordering import in_order, in_order_within
 from viewloom.sources.scratch import materialize
@@ -13,12 +14,6 @@ from viewloom.sources.scratch import materialize
 _DECILES = 10
 
 
-def stacked(values: Mapping[str, Column], name: str = "dimension", value: str = "category") -> Column:
-    """A generator with one row of name and value per entry, to treat several columns in one pass."""
-    rows = [F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in values.items()]
-    return F.inline(F.array(*rows))
-
-
 def count_categories(df: DataFrame, **dimensions: Column) -> DataFrame:
     """``dimension``, ``category`` and its number of rows ``n``, without null categories."""
     categories = df.select(stacked(dimensions)).dropna()

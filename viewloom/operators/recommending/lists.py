@@ -10,11 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.columns import ITEM, USER
-
-
-def slot_names(length: int) -> list[str]:
-    return [f"rec{slot}" for slot in range(1, length + 1)]
+from viewloom.columns import ITEM, USER, slot_names
 
 
 def slots_of(lists: DataFrame) -> list[str]:

@@ -8,10 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.columns import ITEM, SOURCE, TARGET
+from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.functions.numeric import sparse_dot
-from viewloom.operators.distributed.joins import fan_out, lookup
+from viewloom.kernels.ranking import greatest_products
+from viewloom.operators.distributed.joins import among, fan_out, lookup, not_among, spread
+from viewloom.operators.distributed.skew import long_histories
+from viewloom.operators.distributed.tiles import map_tiles
 from viewloom.operators.recommending.unseen import number_items
+from viewloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,6 +53,39 @@ class ItemSimilarity:
             value = value + sparse_dot(F.col("_from"), F.col("_to"))
         return found.select(*pairs.columns, value.alias(name))
 
+    def to_closest(self, cases: DataFrame, held: DataFrame) -> DataFrame:
+        """For each user and item of ``cases``: its greatest ``similarity`` to an item they hold.
+
+        A case is set against each item of a short holding. Against a long one it follows its links,
+        and its factors are multiplied in tiles. Cases that nothing relates to may get no row.
+        """
+        sources = spread(cases, USER, ITEM).select(USER, F.col(ITEM).alias(SOURCE))
+        targets = held.select(USER, F.col(ITEM).alias(TARGET))
+        long_users = long_histories(held)
+        if long_users is None:
+            found = self.of_pairs(lookup(sources, targets, USER, "inner"), "similarity")
+        else:
+            pairs = lookup(sources, not_among(targets, long_users, USER), USER, "inner")
+            sources = among(sources, long_users, USER)
+            if self.links is not None:
+                linked = lookup(sources, self.links.select(SOURCE, TARGET), SOURCE, "inner")
+                pairs = pairs.union(among(linked, targets, USER, TARGET))
+            found = self.of_pairs(pairs, "similarity").drop(TARGET)
+            if self.factors is not None:
+                found = found.union(self._by_factors_alone(sources, among(held, long_users, USER)))
+        return found.groupBy(USER, F.col(SOURCE).alias(ITEM)).agg(F.max("similarity").alias("similarity"))
+
+    def _by_factors_alone(self, sources: DataFrame, held: DataFrame) -> DataFrame:
+        vectors = self.factors.groupBy(ITEM).agg(feature_entries().alias("vector"))
+        return map_tiles(
+            materialize(lookup(sources, vectors.withColumnRenamed(ITEM, SOURCE), SOURCE, "inner")),
+            materialize(lookup(held.select(USER, ITEM), vectors, ITEM)),
+            greatest_products,
+            f"{USER} string, {SOURCE} string, similarity double",
+            row_key=SOURCE,
+            by=[USER],
+        )
+
 
 Blend = Sequence[tuple[float, ItemSimilarity]]
 

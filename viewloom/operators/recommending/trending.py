@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import DAY, ITEM, USER
 from viewloom.functions.numeric import total
+from viewloom.functions.reshaping import stacked
 from viewloom.operators.distributed.joins import lookup
 from viewloom.operators.distributed.ordering import top_per_group
-from viewloom.operators.preparing.frequencies import stacked
 from viewloom.sources.scratch import materialize
 
 WINDOW_DAYS = 60

@@ -9,6 +9,7 @@ from viewloom.columns import DAY, ITEM, PUBLISHER, USER
 from viewloom.functions.calendar import with_day_number
 from viewloom.functions.engagement import item_seconds, watched_seconds
 from viewloom.functions.numeric import ratio
+from viewloom.functions.reshaping import stacked
 from viewloom.operators.distributed.joins import lookup
 from viewloom.operators.distributed.quantiles import summarize
 from viewloom.operators.preparing import audit
@@ -19,7 +20,6 @@ from viewloom.operators.preparing.frequencies import (
     deciles,
     histograms,
     leading_categories,
-    stacked,
 )
 from viewloom.operators.preparing.views import views_per_item, with_watch_pct
 from viewloom.registry import job

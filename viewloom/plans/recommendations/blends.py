@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewloom.columns import ITEM, METHOD, USER
+from viewloom.columns import ITEM, METHOD, USER, slot_names
 from viewloom.concurrency import concurrently
 from viewloom.functions.engagement import activity_segment
 from viewloom.functions.numeric import percent
 from viewloom.operators.evaluating.validation import check_scope
 from viewloom.operators.recommending.hybrid import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT, EngagementModel
 from viewloom.operators.recommending.item_features import ONE_HOT_PREFIXES
-from viewloom.operators.recommending.lists import full_lists, slot_names, to_wide
+from viewloom.operators.recommending.lists import full_lists, to_wide
 from viewloom.plans.common.audience import MODEL_TABLES, Audience
 from viewloom.plans.common.inputs import stop_words_of
 from viewloom.plans.common.outputs import enforce, export_lists

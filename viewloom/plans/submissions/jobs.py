@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewloom.columns import USER
+from viewloom.columns import USER, slot_names
 from viewloom.functions.numeric import compared, percent
 from viewloom.operators.distributed.ordering import top
 from viewloom.operators.evaluating import validation
@@ -11,7 +11,7 @@ from viewloom.operators.evaluating.list_profiles import variety
 from viewloom.operators.evaluating.validation import ENTRY_ROWS, ENTRY_SLOTS
 from viewloom.operators.preparing.views import most_viewed
 from viewloom.operators.recommending.hybrid import EngagementModel
-from viewloom.operators.recommending.lists import slot_names, slots_of, to_wide
+from viewloom.operators.recommending.lists import slots_of, to_wide
 from viewloom.operators.recommending.selection import Tier, choose_by_tier
 from viewloom.operators.recommending.similarity import Blend
 from viewloom.plans.common.audience import MODEL_TABLES, Audience

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewloom.columns import ITEM, METHOD, USER
-from viewloom.operators.recommending.lists import slot_names
+from viewloom.columns import ITEM, METHOD, USER, slot_names
 from viewloom.sources.filesystem import Location
 from viewloom.sources.literals import small_table
 from viewloom.sources.output import CSV_OPTIONS, Output

@@ -58,7 +58,8 @@ class Tables:
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream in which every new file is an arrival."""
-        reader = self.spark.readStream.schema(self.as_stored(name).schema)
+        # By default Spark would ignore a file that arrives with a timestamp over a week old.
+        reader = self.spark.readStream.schema(self.as_stored(name).schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         table = self._location(name)
