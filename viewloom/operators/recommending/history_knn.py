@@ -97,7 +97,7 @@ def _basket_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame
     distances = F.transform("basket", lambda view: _distance(view, F.col("point"), space))
     nearest = F.slice(F.sort_array(distances), 1, k)
     mean = array_sum(nearest) / F.least(F.size("basket"), F.lit(k))
-    paired = lookup(spread(cases, USER, ITEM), materialize(baskets), USER, "inner")
+    paired = spread(lookup(cases, baskets, USER, "inner"), USER, ITEM)
     return paired.select(USER, ITEM, mean.alias("distance"))
 
 
