@@ -10,17 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from viewloom.plans.definitions import definition
-from viewloom.sources.schemas import SCHEMAS
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run a query in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in query:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(query))
 
 

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,23 +15,28 @@ from viewloom.sources.output import Output
 
 log = logging.getLogger("viewloom")
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, **options) -> DataFrame:
+
+def run_job(
+    spark: SparkSession, name: str, data_dir: str, output_dir: str, jobs: Jobs | None = None, **options
+) -> DataFrame:
     """Run a job with all its files and reports, and store what it returns as ``result``."""
-    job = all_jobs()[name]
+    job = (jobs or all_jobs())[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     return Output(spark, output_dir).parquet("result", job(spark, data_dir, **options))
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
+    """Run the job that the arguments name: one of ``jobs``, by default those under ``viewloom.plans``."""
+    options = vars(_parser(jobs or all_jobs()).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     spark = build_session(f"viewloom {options['name']}", settings)
     try:
-        run_job(spark, **options)
+        run_job(spark, jobs=jobs, **options)
     except ViewloomError as error:
         log.error("%s", error)
         return 1
@@ -39,10 +44,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="viewloom", description=__doc__)
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("data_dir", help="folder that holds the input tables")

@@ -21,6 +21,12 @@ class Location:
         """The path with wildcard characters escaped, as Spark's readers expect it."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same place on every machine."""
+        system, path = self._resolve(self.path)
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._resolve(self.path)
         return system.exists(path)
