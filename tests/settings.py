@@ -14,6 +14,9 @@ TIGHT_LIMITS = {
     limits.FACTORED_USERS.key: 2,
     limits.BLOCK_ITEMS.key: 15,
     limits.BAND_ROWS.key: 16,
+    limits.BAND_CELLS.key: 25,
+    limits.FOLLOWED_LINKS.key: 19,
+    limits.FETCHED_PARTS.key: 2,
 }
 
 

@@ -5,18 +5,17 @@ import pyarrow as pa
 
 from viewloom.kernels.arrays import numbers
 
-_MAX_TRIAL_STEPS = 100
-_TRIAL_TOLERANCE = 1e-4
+_GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 
 
-def weighted_points(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Split a batch whose last column is the weight into a matrix of points and their weights."""
-    *coordinates, weights = (numbers(column).astype(float) for column in batch.columns)
-    return np.column_stack(coordinates), weights
+def weighted_points(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Split a batch into a matrix of points, and their weights and random ids in the last two columns."""
+    *coordinates, weights, ids = (numbers(column) for column in batch.columns)
+    return np.column_stack(coordinates), weights.astype(float), ids.view(np.uint64)
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+    return (points @ (-2 * centres.T) + (centres**2).sum(axis=1)).argmin(axis=1)
 
 
 def point_moments(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -26,7 +25,13 @@ def point_moments(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def cluster_moments(points: np.ndarray, moments: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The moments of the points summed per nearest centre. Those of several batches add up."""
-    return np.eye(len(centres))[nearest_centre(points, centres)].T @ moments
+    return (nearest_centre(points, centres) == np.arange(len(centres))[:, None]) @ moments
+
+
+def stacked_moments(points: np.ndarray, weights: np.ndarray, proposals: list[np.ndarray]) -> np.ndarray:
+    """The :func:`cluster_moments` under several sets of centres, one below the other."""
+    moments = point_moments(points, weights)
+    return np.vstack([cluster_moments(points, moments, centres) for centres in proposals])
 
 
 def means_of(moments: np.ndarray) -> np.ndarray:
@@ -55,30 +60,30 @@ def silhouette_sum(
     return float(weights[counts] @ ((between - within)[counts] / scale[counts]))
 
 
-def trial_fit(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One k-means++ start and descent on a small set of distinct points: inertia and centres."""
-    moments = point_moments(points, weights)
-    inertia, centres = np.inf, _spread_out_centres(points, weights, k, random)
-    proposal = centres
-    for _ in range(_MAX_TRIAL_STEPS):
-        clusters = cluster_moments(points, moments, proposal)
-        if not clusters[:, 0].all():
-            break
-        previous, inertia, centres = inertia, inertia_of(clusters), proposal
-        if inertia >= previous * (1 - _TRIAL_TOLERANCE):
-            break
-        proposal = means_of(clusters)
-    return inertia, centres
-
-
-def _spread_out_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+def draw_next_centres(
+    centres: np.ndarray, points: np.ndarray, weights: np.ndarray, ids: np.ndarray
 ) -> np.ndarray:
-    chosen, odds, gaps = [], weights, np.inf
-    for _ in range(k):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        gaps = np.minimum(gaps, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
-        odds = weights * gaps
-    return points[chosen]
+    """For each start with its ``centres`` so far: the winning ticket of these points, and its point.
+
+    A ticket is a point's odds, weight times squared distance to the nearest centre, divided by an
+    exponential variate. The highest ticket of any number of batches wins in proportion to the odds.
+    """
+    draws = []
+    for start, own in enumerate(centres):
+        gaps = np.min([((points - centre) ** 2).sum(axis=1) for centre in own] or [1.0], axis=0)
+        tickets = weights * gaps / -np.log(_uniform(ids, stream=len(own) * len(centres) + start))
+        draws.append([tickets.max(), *points[tickets.argmax()]])
+    return np.array(draws)
+
+
+def better_draws(n_starts: int, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    some, others = some.reshape(n_starts, -1), others.reshape(n_starts, -1)
+    return np.where(some[:, :1] >= others[:, :1], some, others).ravel()
+
+
+def _uniform(ids: np.ndarray, stream: int) -> np.ndarray:
+    """Numbers strictly between 0 and 1 that depend only on the ids and the stream."""
+    bits = ids + np.uint64(stream)
+    for _ in range(3):
+        bits = (bits ^ bits >> np.uint64(31)) * _GOLDEN_GAMMA
+    return ((bits >> np.uint64(12)) + 0.5) / 2**52

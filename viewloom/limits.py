@@ -33,3 +33,12 @@ BLOCK_ITEMS = Limit("spark.viewloom.maxBlockItems", 1024)
 
 # Users that one task scores against a block of items.
 BAND_ROWS = Limit("spark.viewloom.maxBandRows", 8192)
+
+# History cells that one task multiplies by a block of similarities.
+BAND_CELLS = Limit("spark.viewloom.maxBandCells", 2**19)
+
+# Links per item up to which scores are found by a join, and not in tiles.
+FOLLOWED_LINKS = Limit("spark.viewloom.maxFollowedLinks", 64)
+
+# Partial results of a fixed size that are fetched from the tasks of one pass.
+FETCHED_PARTS = Limit("spark.viewloom.maxFetchedParts", 256)

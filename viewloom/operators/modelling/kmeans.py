@@ -1,13 +1,14 @@
-"""k-means for several k and many random starts, at the price of a few passes over the data.
+"""k-means for several k and many random starts, all of which share every pass over the data.
 
 Spark ML fits one k from one start at a time, so 20 starts for each of six k would read the data
-thousands of times. Here the starts compete on a bounded importance sample, and the winner of each k
-is then refined on all rows by Lloyd's algorithm, with every k sharing each pass. Inertia and
-silhouette are always those of all rows.
+thousands of times. Here each pass adds one k-means++ centre to every start, or takes one step of
+Lloyd's algorithm for every start and k. All of them are seeded, moved and judged on all rows.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,26 +17,27 @@ from pyspark.sql import functions as F
 
 from viewloom.errors import InsufficientDataError
 from viewloom.functions.numeric import SCORE_DECIMALS, compared, linear_form
-from viewloom.functions.randomness import DEFAULT_SEED, random_fraction
-from viewloom.kernels.arrays import numbers
+from viewloom.functions.randomness import DEFAULT_SEED, random_key
 from viewloom.kernels.clustering import (
-    cluster_moments,
+    better_draws,
+    draw_next_centres,
     inertia_of,
     means_of,
-    point_moments,
     silhouette_sum,
-    trial_fit,
+    stacked_moments,
     weighted_points,
 )
+from viewloom.limits import FETCHED_PARTS
+from viewloom.operators.distributed.joins import spread
 from viewloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 RANDOM_STARTS = 20
+MAX_PASSES = 300
 SILHOUETTE_DISTANCE = "squared_euclidean"
 
-_SAMPLE_POINTS = 4096
-_MAX_PASSES = 100
-
-# Refinement ends once moving the centres to the means lowers the inertia by less than this share.
+# A fit has converged once moving the centres to the means lowers the inertia by less than this share.
 _TOLERANCE = 2e-4
 
 # Distributed sums differ in their last bits from run to run; figures are cut well above those.
@@ -62,6 +64,15 @@ class Clustering:
     def inertia(self) -> float:
         return _stable(inertia_of(self.moments))
 
+    @property
+    def means(self) -> np.ndarray:
+        return means_of(self.moments).round(SCORE_DECIMALS)
+
+    @property
+    def has_converged(self) -> bool:
+        gain = self.moments[:, 0] @ ((self.means - self.centres.round(SCORE_DECIMALS)) ** 2).sum(axis=1)
+        return bool(gain <= _TOLERANCE * self.inertia)
+
     def cluster_id(self) -> Column:
         """The number, from 0, of a row's nearest centre."""
         distances = F.array(*(linear_form(self.columns, -2 * c, c @ c) for c in self.centres))
@@ -69,105 +80,93 @@ class Clustering:
 
     def numbered_by(self, column: str) -> "Clustering":
         """The same clusters, numbered by their rising mean of one column."""
-        means = means_of(self.moments)[:, self.columns.index(column)]
-        order = np.argsort(means.round(SCORE_DECIMALS), kind="stable")
-        return Clustering(self.columns, self.centres[order], self.moments[order])
+        order = np.argsort(self.means[:, self.columns.index(column)], kind="stable")
+        return replace(self, centres=self.centres[order], moments=self.moments[order])
 
 
 class KMeans:
-    """Clusters the rows of a table, unique in ``key``, on numeric columns with mean 0."""
+    """Clusters the rows of a table on numeric columns with mean 0. Random draws are hashes of ``key``."""
 
     def __init__(self, rows: DataFrame, key: str, columns: Sequence[str], seed: int = DEFAULT_SEED):
-        self._columns, self._seed = tuple(columns), seed
+        self._columns = tuple(columns)
         # Equal rows, such as those of all inactive users, become one weighted point.
         points = rows.groupBy(*(compared(column).alias(column) for column in columns))
-        self._points = materialize(
-            points.agg(F.count("*").alias("_weight"), F.min(F.xxhash64(key)).alias("_id"))
-        )
+        points = points.agg(F.count("*").alias("_weight"), F.min(random_key(key, seed=seed)).alias("_id"))
+        self._points = materialize(spread(points, "_id"))
+        self._n_tasks = self._points.rdd.getNumPartitions()
+
+    def fit(
+        self, ks: Iterable[int], starts: int = RANDOM_STARTS, max_passes: int = MAX_PASSES
+    ) -> list[Clustering]:
+        """For each k, the clustering with the least inertia of all starts. No cluster is empty.
 
-    def fit(self, ks: Iterable[int], starts: int = RANDOM_STARTS) -> list[Clustering]:
-        """A clustering without empty clusters for each k."""
-        moving = self._best_starts(sorted(set(ks)), starts)
+        Starts that are still moving after ``max_passes`` compete as they stand, with a warning.
+        """
+        ks = sorted(set(ks))
+        seeds = self._seeds(ks[-1], starts)
+        moving = {(k, start): seeds[start, :k] for k in ks for start in range(starts)}
         fitted = {}
-        for _ in range(_MAX_PASSES):
-            proposals, moving = moving, []
-            for centres, moments in zip(proposals, self._cluster_moments(proposals)):
-                if moments[:, 0].all():
-                    fitted[len(centres)] = Clustering(self._columns, centres, moments)
-                    gain = moments[:, 0] @ ((means_of(moments) - centres) ** 2).sum(axis=1)
-                    means = means_of(moments).round(SCORE_DECIMALS)
-                    if gain > _TOLERANCE * inertia_of(moments) and (means != centres).any():
-                        moving.append(means)
+        for _ in range(max_passes):
+            stepped = zip(moving, self._assign(list(moving.values())))
+            complete = {trial: found for trial, found in stepped if found.moments[:, 0].all()}
+            fitted |= complete
+            moving = {trial: found.means for trial, found in complete.items() if not found.has_converged}
             if not moving:
                 break
-        return [fitted[k] for k in sorted(fitted)]
+        else:
+            log.warning("%d k-means starts have not converged after %d passes", len(moving), max_passes)
+        by_k = [[found for found in fitted.values() if found.k == k] for k in ks]
+        if not all(by_k):
+            raise InsufficientDataError(f"the profiles are too much alike for {ks[-1]} clusters")
+        return [min(rivals, key=lambda found: found.inertia) for rivals in by_k]
 
     def silhouettes(self, clusterings: Sequence[Clustering]) -> list[float]:
         """The mean silhouette of all rows under each clustering, from one pass."""
         models = [(clustering.centres, clustering.moments) for clustering in clusterings]
-        sums = self._sum_over_points(
-            lambda points, weights: np.array([silhouette_sum(points, weights, *m) for m in models])
+        sums = self._over_points(
+            lambda points, weights, _: np.array([silhouette_sum(points, weights, *m) for m in models])
         )
         return [_stable(value / clustering.n_rows) for value, clustering in zip(sums, clusterings)]
 
-    def _cluster_moments(self, proposals: list[np.ndarray]) -> list[np.ndarray]:
-        def stacked_moments(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-            moments = point_moments(points, weights)
-            return np.vstack([cluster_moments(points, moments, centres) for centres in proposals])
-
-        rows = self._sum_over_points(stacked_moments).reshape(-1, len(self._columns) + 2)
-        return np.split(rows, np.cumsum([len(centres) for centres in proposals])[:-1])
-
-    def _sum_over_points(self, figures: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Add up, first within tasks and then in Spark, a fixed-size array computed per batch."""
-
-        def partial_sum(batches):
-            sums = sum(figures(*weighted_points(batch)).ravel() for batch in batches)
-            if np.ndim(sums):
-                yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
-
-        parts = self._points.drop("_id").mapInArrow(partial_sum, "cell long, value double")
-        return numbers(parts.groupBy("cell").agg(F.sum("value")).toArrow().sort_by("cell")[1])
-
-    def _best_starts(self, ks: list[int], starts: int) -> list[np.ndarray]:
-        """For each k, the centres of its best trial on the sample. Trials run as Spark tasks."""
-        points, weights = self._importance_sample()
-        if len(points) < ks[-1]:
+    def _seeds(self, k: int, starts: int) -> np.ndarray:
+        """``k`` centres for each start. Their first few are just as good a start for a smaller k."""
+        n_points = self._points.count()
+        if n_points < k:
             raise InsufficientDataError(
-                f"{ks[-1]} clusters need as many distinct profiles, but there are only {len(points)}"
+                f"{k} clusters need as many distinct profiles, but there are only {n_points}"
             )
-        seed = self._seed
-
-        def run_trials(batches):
-            for batch in batches:
-                for trial in batch["id"].to_pylist():
-                    start, at = divmod(trial, len(ks))
-                    random = np.random.default_rng([seed, ks[at], start])
-                    inertia, centres = trial_fit(points, weights, ks[at], random)
-                    row = {"k": ks[at], "inertia": inertia, "centres": centres.tolist()}
-                    yield pa.RecordBatch.from_pylist([row])
-
-        trials = self._points.sparkSession.range(len(ks) * starts).mapInArrow(
-            run_trials, "k long, inertia double, centres array<array<double>>"
-        )
-        best = trials.groupBy("k").agg(F.min(F.struct("inertia", "centres"))["centres"])
-        return [np.array(centres) for _, centres in sorted(best.collect())]
+        centres = np.empty((starts, 0, len(self._columns)))
+        for _ in range(k):
+            draws = self._over_points(partial(draw_next_centres, centres), partial(better_draws, starts))
+            centres = np.concatenate([centres, draws.reshape(starts, 1, -1)[:, :, 1:]], axis=1)
+        return centres
+
+    def _assign(self, proposals: list[np.ndarray]) -> list[Clustering]:
+        sums = self._over_points(lambda points, weights, _: stacked_moments(points, weights, proposals))
+        ends = np.cumsum([len(centres) for centres in proposals])
+        moments = np.split(sums.reshape(ends[-1], -1), ends[:-1])
+        return [Clustering(self._columns, *clustering) for clustering in zip(proposals, moments)]
+
+    def _over_points(self, figures: Callable[..., np.ndarray], combine: Callable = np.add) -> np.ndarray:
+        """Combine the flat arrays of one size that ``figures(points, weights, ids)`` gives per batch.
+
+        Each task combines its own. If there are many tasks, a second stage thins them further.
+        """
 
-    def _importance_sample(self) -> tuple[np.ndarray, np.ndarray]:
-        """A weighted sample that favours remote points, which a uniform one would miss.
+        def combined(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for first in arrays:
+                yield pa.record_batch({"figures": [reduce(combine, arrays, first).tobytes()]})
 
-        Points are drawn by priority sampling (Duffield, Lund and Thorup, 2007), half by weight and
-        half by their share of the variance (Bachem, Lucic and Krause, 2018).
-        """
-        remoteness = F.expr(" + ".join(f"`{column}` * `{column}`" for column in self._columns))
-        importance = F.col("_weight") * (len(self._columns) + remoteness)
-        priority = importance / random_fraction("_id", seed=self._seed)
-        rated = self._points.withColumns({"_importance": importance, "_priority": priority})
-        sample = rated.orderBy(F.desc("_priority"), "_id").limit(_SAMPLE_POINTS + 1).toArrow()
-        bar = numbers(sample["_priority"])[-1] if len(sample) > _SAMPLE_POINTS else 0.0
-        sample = sample[:_SAMPLE_POINTS]
-        points, weights = weighted_points(sample.select([*self._columns, "_weight"]))
-        return points, weights * np.maximum(1.0, bar / numbers(sample["_importance"]))
+        def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            return (np.frombuffer(packed) for batch in batches for packed in batch["figures"].to_pylist())
+
+        def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return combined(figures(*weighted_points(batch)).ravel() for batch in batches)
+
+        parts, limit = self._points.mapInArrow(of_task, "figures binary"), FETCHED_PARTS.of(self._points)
+        if self._n_tasks > limit:
+            parts = parts.repartition(limit).mapInArrow(lambda some: combined(unpacked(some)), parts.schema)
+        return reduce(combine, unpacked(parts.toArrow().to_batches()))
 
 
 def _stable(figure: float) -> float:
