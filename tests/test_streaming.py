@@ -2,6 +2,7 @@
 
 import os
 import time
+from functools import partialmethod
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, defined_rows
 from tests.made_up import as_table, awkward_tables, event
+from tests.plans import all_plans, lines_with
 from viewloom.plans.streams import jobs
 from viewloom.sources.filesystem import Location
 from viewloom.sources.literals import small_table
 from viewloom.streaming.sink import UpsertTable
 
 STREAMED = ("content_views", "subscriptions", "cancellations")
+STREAM_JOBS = [jobs.stream_best_view_upsert, jobs.stream_active_subscribers, jobs.stream_trending_items]
 
 
 def deliver(folder, **rows):
@@ -27,9 +30,7 @@ def deliver(folder, **rows):
         os.utime(table / f"{file_no}.parquet", (0, time.time() - file_no * 365 * 86400))
 
 
-@pytest.mark.parametrize(
-    "job", [jobs.stream_best_view_upsert, jobs.stream_active_subscribers, jobs.stream_trending_items]
-)
+@pytest.mark.parametrize("job", STREAM_JOBS)
 def test_late_rows_repeats_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
     tables, source = awkward_tables(), tmp_path / "in"
 
@@ -54,12 +55,44 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, awkward_dir, tmp_pa
     assert_same_rows(run(), defined_rows(awkward_dir, job.__name__))
 
 
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_a_stream_starts_without_files_and_runs_through_compaction(spark, tmp_path, monkeypatch, job):
+    tables, source, out = awkward_tables(), tmp_path / "in", tmp_path / "out"
+    monkeypatch.setattr(UpsertTable, "__init__", partialmethod(UpsertTable.__init__, compact_after=2))
+    deliver(source, content_metadata=tables["content_metadata"])
+    for name in STREAMED:
+        (source / f"{name}.parquet").mkdir()
+    assert job(spark, str(source), str(out)).isEmpty()
+
+    for part in range(4):
+        deliver(source, **{name: tables[name][part::4] for name in STREAMED})
+    result = job(spark, str(source), str(out), files_per_batch=1)
+    assert_same_rows(result, defined_rows(str(source), job.__name__))
+    assert len(list(out.rglob("*-snapshot-*"))) == 2
+    assert "RocksDB" in next(out.rglob("offsets/0")).read_text()
+
+
+def test_a_batch_of_views_does_not_read_the_stored_table(spark, tmp_path, configure):
+    tables, source = awkward_tables(), tmp_path / "in"
+    deliver(source, content_metadata=tables["content_metadata"], content_views=tables["content_views"][:50])
+    deliver(source, content_views=tables["content_views"][40:60])
+
+    def run():
+        jobs.stream_best_view_upsert(spark, str(source), str(tmp_path / "out"), files_per_batch=1)
+        return spark.range(0)
+
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    scans = lines_with(all_plans(run), "FileScan")
+    assert len(scans) == 2 and all("content_metadata" in scan for scan in scans)
+
+
 def test_a_cancellation_may_arrive_before_its_subscription(spark, tmp_path):
     def counts_after(**rows):
         deliver(tmp_path / "in", **rows)
         return jobs.stream_active_subscribers(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
 
-    assert counts_after(subscriptions=[], cancellations=[event("a", day=20)]) == [("p", 0, 0, 1)]
+    (tmp_path / "in/subscriptions.parquet").mkdir(parents=True)
+    assert counts_after(cancellations=[event("a", day=20)]) == [("p", 0, 0, 1)]
     assert counts_after(subscriptions=[event("a", day=10)]) == [("p", 0, 1, 0)]
     assert counts_after(subscriptions=[event("a", day=20)]) == [("p", 1, 0, 0)]
 
@@ -74,4 +107,5 @@ def test_upserts_survive_replays_unfinished_writes_and_compaction(spark, tmp_pat
         table.upsert(small_table(spark, [(-1, 99)], schema), batch_id)
     assert dict(table.read().collect()) == {-1: 3, 0: None, 1: None, 2: None, 3: None}
     assert dict(table.read(before=2).collect()) == {-1: 1, 0: None, 1: None}
-    assert len(table.superseded()) == 2
+    outdated = [os.path.basename(folder).split("-")[:2] for folder in table.superseded()]
+    assert [(int(at), kind) for at, kind in outdated] == [(0, "snapshot"), (1, "changes"), (2, "changes")]

@@ -4,6 +4,8 @@ The table and its checkpoint live under ``output_dir``, so the next run with tha
 the files that have arrived since. ``files_per_batch`` bounds the size of a micro-batch.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewloom.operators.preparing.subscriptions import subscription_events
@@ -11,9 +13,12 @@ from viewloom.registry import job
 from viewloom.sources.output import Output
 from viewloom.sources.tables import Tables
 from viewloom.streaming.best_views import BestViews
+from viewloom.streaming.sink import UpsertTable
 from viewloom.streaming.subscribers import SubscriberCounts
 from viewloom.streaming.trending import TrendingItems
 
+log = logging.getLogger(__name__)
+
 
 @job
 def stream_best_view_upsert(
@@ -23,7 +28,7 @@ def stream_best_view_upsert(
     tables = Tables(spark, data_dir)
     best = BestViews(Output(spark, output_dir).folder / "best_view_stream", tables.catalogue)
     best.start(tables.read_stream("content_views", files_per_batch)).awaitTermination()
-    return best.table.read()
+    return _current_rows(best.table)
 
 
 @job
@@ -35,7 +40,7 @@ def stream_active_subscribers(
     logs = (tables.read_stream(name, files_per_batch) for name in ("subscriptions", "cancellations"))
     counts = SubscriberCounts(spark, Output(spark, output_dir).folder / "subscriber_stream")
     counts.start(subscription_events(*logs)).awaitTermination()
-    return counts.table.read()
+    return _current_rows(counts.table)
 
 
 @job
@@ -52,4 +57,11 @@ def stream_trending_items(
     folder = Output(spark, output_dir).folder / "trending_stream"
     charts = TrendingItems(folder, tables.catalogue, chart_length)
     charts.start(tables.read_stream("content_views", files_per_batch)).awaitTermination()
-    return charts.table.read()
+    return _current_rows(charts.table)
+
+
+def _current_rows(table: UpsertTable) -> DataFrame:
+    """The rows of a table. Its outdated folders may stem from earlier runs, so they are only named."""
+    for folder in table.superseded():
+        log.info("%s is superseded and can be removed", folder)
+    return table.read()

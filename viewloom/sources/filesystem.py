@@ -2,6 +2,8 @@
 
 import posixpath
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,11 @@ class Location:
         system, path = self._resolve(self.path)
         return system.getFileStatus(path).isDirectory()
 
+    def holds_data(self) -> bool:
+        """Whether this is a file, or a folder with anything that Spark's readers do not ignore."""
+        system, visible = self._resolve(posixpath.join(self.pattern, "[^._]*"))
+        return self.exists() and (not self.is_folder() or len(system.globStatus(visible)) > 0)
+
     def touch(self) -> None:
         """Create an empty file here, with its parent folders, unless there is one."""
         system, path = self._resolve(self.path)
@@ -47,11 +54,24 @@ class Location:
 
     def create_for_this_run(self) -> None:
         """Create a new folder here that is removed when the application ends."""
+        system, path = self._create()
+        system.deleteOnExit(path)
+
+    @contextmanager
+    def created_for_a_while(self) -> Iterator[None]:
+        """Create a new folder here that is removed when the block ends."""
+        system, path = self._create()
+        try:
+            yield
+        finally:
+            system.delete(path, True)
+
+    def _create(self):
         system, path = self._resolve(self.path)
         if system.exists(path):
             raise FileExistsError(self.path)
         system.mkdirs(path)
-        system.deleteOnExit(path)
+        return system, path
 
     def _resolve(self, text: str):
         path = self._spark._jvm.org.apache.hadoop.fs.Path(text)

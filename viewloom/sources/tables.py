@@ -57,15 +57,20 @@ class Tables:
         return self._conform(name, self.as_stored(name), keep_undeclared)
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream in which every new file is an arrival."""
+        """The table, in its declared schema, as a stream in which every new file is an arrival.
+
+        Its folder need not hold a file yet. If it does, their columns are checked now.
+        """
+        table = self._location(name)
+        if table.holds_data() or not table.exists():
+            self.read(name)
         # By default Spark would ignore a file that arrives with a timestamp over a week old.
-        reader = self.spark.readStream.schema(self.as_stored(name).schema).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        table = self._location(name)
         # The file source accepts a folder or a wildcard, so a lone file is named by a wildcard.
         source = table.pattern if table.is_folder() else f"{self._folder.pattern}/{{{name}}}.parquet"
-        return self._conform(name, reader.parquet(source))
+        return reader.parquet(source)
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns and types that its files have."""

@@ -18,24 +18,20 @@ _SCHEMA = (
 
 
 class BestViews:
-    """The stored table is the only state. Merging keeps maxima, so redelivery does no harm."""
+    """Spark's state store holds each pair's best view, so a batch touches only its own pairs.
+
+    Merging keeps maxima, so redelivery does no harm.
+    """
 
     def __init__(self, folder: Location, catalogue: DataFrame):
         self._folder, self._catalogue = folder, catalogue
         self.table = UpsertTable(catalogue.sparkSession, folder / "best_views", [USER, ITEM], _SCHEMA)
 
     def start(self, views: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_updates(views, self.apply, self._folder, interval)
-
-    def apply(self, views: DataFrame, batch_id: int) -> None:
-        """Merge a batch of views into the pairs that it touches."""
-        arrived = views.select(USER, ITEM, "view_id", "seconds_viewed", day_number().alias("last_day"))
-        stored = self.table.read(before=batch_id, keys=arrived.select(USER, ITEM).distinct())
-        merged = (
-            arrived.union(stored.select(*arrived.columns))
-            .groupBy(USER, ITEM)
-            .agg(longest_view().alias("view"), F.max("last_day").alias("last_day"))
-            .select(USER, ITEM, "view.*", "last_day")
-        )
-        rows = with_watch_pct(merged, self._catalogue)
+        figures = longest_view().alias("view"), F.max(day_number()).alias("last_day")
+        return start_updates(views.groupBy(USER, ITEM).agg(*figures), self.apply, self._folder, interval)
+
+    def apply(self, updated: DataFrame, batch_id: int) -> None:
+        """Store the pairs that a batch has touched."""
+        rows = with_watch_pct(updated.select(USER, ITEM, "view.*", "last_day"), self._catalogue)
         self.table.upsert(rows.withColumn("is_engaged", is_engaged()), batch_id)

@@ -14,6 +14,9 @@ from viewloom.sources.literals import small_table
 _COMMITTED = "_COMMITTED"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class _Version(NamedTuple):
     batch_id: int
@@ -25,8 +28,8 @@ class UpsertTable:
     """A table with one row per key, to which each micro-batch adds a folder of changed rows.
 
     A folder counts once it is marked as committed and is never rewritten, so a crash leaves nothing
-    half applied and a replayed batch is recognised. After ``compact_after`` folders, the next batch
-    stores a snapshot of the whole table, which keeps reads short.
+    half applied and a replayed batch is recognised. An upsert reads nothing that is stored, except that
+    more than ``compact_after`` folders are merged into a snapshot, which keeps reads short.
     """
 
     def __init__(
@@ -41,18 +44,9 @@ class UpsertTable:
         self._schema, self._compact_after = schema, compact_after
         self._empty = small_table(spark, [], schema)
 
-    def changes(self, before: int | None = None) -> DataFrame:
-        """The stored rows, replaced ones too, with the ``batch_id`` that wrote them."""
-        paths = [(self._folder / version.name).pattern for version in self._live(before)]
-        if not paths:
-            return self._empty.withColumn("batch_id", F.lit(0).cast("long"))
-        return self._spark.read.schema(f"{self._schema}, batch_id long").parquet(*paths)
-
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch; all of them, or those of some keys."""
-        rows = self.changes(before)
-        if keys is not None:
-            rows = rows.join(keys, self._keys, "semi")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a batch."""
+        rows = self._stored(before)
         if len(self._live(before)) <= 1:
             return rows.select(*self._empty.columns)
         latest = F.max_by(F.struct(*self._empty.drop(*self._keys).columns), "batch_id").alias("row")
@@ -65,19 +59,27 @@ class UpsertTable:
             # A stateful stream commits its state only if the replayed batch is read to the end.
             rows.write.format("noop").mode("append").save()
             return
-        rows = rows.to(self._empty.schema)
-        kind = _CHANGES if 0 < len(live) < self._compact_after else _SNAPSHOT
-        if live and kind == _SNAPSHOT:
-            rows = rows.unionByName(self.read().join(rows, self._keys, "anti"))
-        target = self._folder / f"{batch_id:012d}-{kind}-{uuid4().hex}"
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(target.path)
-        (target / _COMMITTED).touch()
+        self._commit(rows.to(self._empty.schema), batch_id, _CHANGES if live else _SNAPSHOT)
+        if len(live) >= self._compact_after:
+            self._commit(self.read(), batch_id, _SNAPSHOT)
 
     def superseded(self) -> list[str]:
         """Folders that neither a read nor a replay needs, for a retention policy to remove."""
         versions = self._versions()
-        needed = self._live(before=versions[-1].batch_id) + versions[-1:] if versions else []
-        return [(self._folder / version.name).path for version in versions if version not in needed]
+        needed = self._live(before=versions[-1].batch_id) if versions else []
+        return [(self._folder / version.name).path for version in versions if needed and version < needed[0]]
+
+    def _stored(self, before: int | None = None) -> DataFrame:
+        """The stored rows, replaced ones too, with the ``batch_id`` that wrote them."""
+        paths = [(self._folder / version.name).pattern for version in self._live(before)]
+        if not paths:
+            return self._empty.withColumn("batch_id", F.lit(0).cast("long"))
+        return self._spark.read.schema(f"{self._schema}, batch_id long").parquet(*paths)
+
+    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        target = self._folder / f"{batch_id:012d}-{kind}-{uuid4().hex}"
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(target.path)
+        (target / _COMMITTED).touch()
 
     def _versions(self) -> list[_Version]:
         parts = ((name.split("-"), name) for name in self._folder.folders_holding(_COMMITTED))
@@ -99,7 +101,16 @@ def start_updates(
     """Hand each micro-batch to ``apply``, resuming from the checkpoint kept under ``folder``.
 
     The query runs at an ``interval`` such as '1 minute', or without one stops when it has caught up.
+    Its state grows with the data, so it is kept in RocksDB unless the session names another store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+    writer, conf = writer.option("checkpointLocation", (folder / "checkpoint").path), stream.sparkSession.conf
+    if conf.get(_STATE_STORE, None):
+        return writer.start()
+    # A query copies the session's settings as it starts.
+    conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.unset(_STATE_STORE)

@@ -1,12 +1,11 @@
 """Each publisher's active and lapsed subscribers, kept current from the two event streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewloom.columns import PUBLISHER, USER
-from viewloom.functions.numeric import total
-from viewloom.operators.preparing.subscriptions import PAIR, status
+from viewloom.columns import DAY, PUBLISHER
+from viewloom.operators.preparing.subscriptions import PAIR
 from viewloom.sources.filesystem import Location
 from viewloom.streaming.sink import UpsertTable, start_updates
 
@@ -14,35 +13,44 @@ _COUNTS = ("n_active", "n_lapsed", "n_orphans")
 
 
 class SubscriberCounts:
-    """Spark's state store holds each pair's latest days, and counts move only as pairs change.
+    """Spark's state store holds each pair's events, stamped with the time of the batch that brought them.
 
-    A pair that has only cancellations so far is an orphan until its subscription arrives.
+    That tells a pair's status both before and after a batch, so the counts move without a look at
+    any other pair. A pair that has only cancellations so far is an orphan until its subscription
+    arrives.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
         self._folder = folder
-        pairs = f"{USER} string, {PUBLISHER} string, counted_in string"
         counts = ", ".join([f"{PUBLISHER} string", *(f"{name} long" for name in _COUNTS)])
-        self._pairs = UpsertTable(spark, folder / "pairs", PAIR, pairs)
         self.table = UpsertTable(spark, folder / "subscriber_counts", [PUBLISHER], counts)
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_updates(status(events), self.apply, self._folder, interval)
+        # In a stream this is the time of the batch, which Spark logs and gives a replay again.
+        now = F.current_timestamp()
+        stamped = events.withColumn("arrival", now)
+        known = F.collect_set(F.struct(DAY, "is_cancel", "arrival")).alias("events")
+        pairs = stamped.groupBy(*PAIR).agg(known)
+        return start_updates(pairs.withColumn("now", now), self.apply, self._folder, interval)
 
     def apply(self, updated: DataFrame, batch_id: int) -> None:
-        """Store the pairs' new status, and move each from its old count to its new one."""
-        active, lapsed, orphans = _COUNTS
-        inactive = F.when(F.col("last_sub_day").isNull(), orphans).otherwise(lapsed)
-        counted_in = F.when(F.col("is_active"), active).otherwise(inactive)
-        self._pairs.upsert(updated.withColumn("counted_in", counted_in), batch_id)
-
-        now = self._pairs.changes(before=batch_id + 1).where(F.col("batch_id") == batch_id)
-        earlier = self._pairs.read(before=batch_id, keys=now)
-        touched = self.table.read(before=batch_id, keys=now.select(PUBLISHER).distinct())
-        parts = _tally(now, 1).union(_tally(earlier, -1)).union(touched)
-        self.table.upsert(parts.groupBy(PUBLISHER).agg(*(total(c).alias(c) for c in _COUNTS)), batch_id)
-
-
-def _tally(pairs: DataFrame, sign: int) -> DataFrame:
-    marks = (F.when(F.col("counted_in") == name, sign).cast("long").alias(name) for name in _COUNTS)
-    return pairs.select(PUBLISHER, *marks)
+        """Move each pair that a batch has touched from its old count to its new one."""
+        earlier = F.filter("events", lambda event: event["arrival"] != F.col("now"))
+        moves = updated.withColumns({"old": _counted_in(earlier), "new": _counted_in("events")})
+        gains = (F.count_if(F.col("new") == name) - F.count_if(F.col("old") == name) for name in _COUNTS)
+        changes = moves.groupBy(PUBLISHER).agg(F.array(*gains).alias("gains"))
+        stored = changes.join(self.table.read(before=batch_id), PUBLISHER, "left").fillna(0)
+        counts = {name: F.col(name) + F.col("gains")[at] for at, name in enumerate(_COUNTS)}
+        self.table.upsert(stored.withColumns(counts), batch_id)
+
+
+def _counted_in(events: Column | str) -> Column:
+    """The name of the count that a pair with these events belongs to; null without any."""
+
+    def last_day(is_cancel: bool) -> Column:
+        return F.array_max(F.filter(events, lambda event: event["is_cancel"] == is_cancel)[DAY])
+
+    active, lapsed, orphans = _COUNTS
+    subscribed, cancelled = last_day(False), last_day(True)
+    status = F.when(cancelled > subscribed, lapsed).when(subscribed.isNotNull(), active)
+    return status.when(cancelled.isNotNull(), orphans)
