@@ -1,6 +1,6 @@
 """Checks of the raw tables: missing values, duplicates, ranges and broken constraints."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +16,38 @@ from viewloom.operators.distributed.joins import lookup
 OUTLIER_AGE = 1000
 
 
-def completeness(table: DataFrame) -> DataFrame:
+def table_metrics(table: DataFrame) -> DataFrame:
     """Metrics of any table: its rows, duplicate rows and the nulls of each column."""
-    distinct = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-    nulls = {f"nulls:{name}": total("_copies", F.col(name).isNull()) for name in table.columns}
-    sizes = {"rows": total("_copies"), "duplicate_rows": total(F.col("_copies") - 1)}
-    return _metrics(distinct, sizes | nulls)
+    return _metrics(table, _counts(table)).union(_duplicates(table))
 
 
 def view_metrics(views: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Metrics of the view log: repeated pairs, rating coverage, violations and watch ratios."""
+    """:func:`table_metrics` with repeated pairs, rating coverage, violations and watch ratios.
+
+    One pass counts all that needs no shuffle, and one shuffle by pair gives both kinds of duplicates.
+    """
+    nulls = {f"_null_{at}": F.col(f"`{name}`").isNull() for at, name in enumerate(views.columns)}
     figures = {
+        **_counts(views, list(map(F.col, nulls))),
         "rating_coverage_pct": percent(F.count("rating"), F.count("*")),
         **{name: F.count_if(excess > 0) for name, excess in _excesses().items()},
         **_spread("watch_ratio", watch_ratio()),
     }
-    pairs = views.groupBy(USER, ITEM).agg((F.count("*") - 1).alias("repeats"))
-    repeats = _metrics(pairs, {"duplicate_pairs": total("repeats")})
-    return _metrics(_beside_item(views, catalogue), figures).union(repeats)
+    rows = views.select(USER, ITEM, *_digest(views)).repartition(USER, ITEM)
+    pairs = rows.groupBy(*rows.columns).count().groupBy(USER, ITEM)
+    pairs = pairs.agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct"))
+    duplicates = {
+        "duplicate_rows": total(F.col("n_rows") - F.col("n_distinct")),
+        "duplicate_pairs": total(F.col("n_rows") - 1),
+    }
+    checked = _beside_item(views.withColumns(nulls), catalogue)
+    return _metrics(checked, figures).union(_metrics(pairs, duplicates))
 
 
-def age_metrics(users: DataFrame) -> DataFrame:
+def user_metrics(users: DataFrame) -> DataFrame:
+    """:func:`table_metrics` with the range, mean and outliers of age."""
     outliers = {f"age_over_{OUTLIER_AGE}": F.count_if(F.col("age") > OUTLIER_AGE)}
-    return _metrics(users, _spread("age", F.col("age")) | outliers)
+    return _metrics(users, _counts(users) | _spread("age", F.col("age")) | outliers).union(_duplicates(users))
 
 
 def with_percentages(metrics: DataFrame) -> DataFrame:
@@ -62,6 +71,23 @@ def age_outliers(users: DataFrame) -> DataFrame:
     return old.groupBy("region").agg(F.count("*").alias("n_users"), F.avg("age").alias("mean_age"))
 
 
+def _counts(table: DataFrame, is_null: Sequence[Column] = ()) -> dict[str, Column]:
+    """Aggregates: the rows, and the nulls of each column, which may be marked by columns of their own."""
+    marks = zip(table.columns, is_null or [F.col(f"`{name}`").isNull() for name in table.columns])
+    return {"rows": F.count("*")} | {f"nulls:{name}": F.count_if(mark) for name, mark in marks}
+
+
+def _duplicates(table: DataFrame) -> DataFrame:
+    copies = table.groupBy(*_digest(table)).count()
+    return _metrics(copies, {"duplicate_rows": total(F.col("count") - 1)})
+
+
+def _digest(table: DataFrame) -> list[Column]:
+    """128 bits that stand for a whole row in a shuffle. The hash skips nulls, so it is told of them."""
+    values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in table.columns)
+    return [F.expr(f"xxhash64({half}, {values})").alias(f"_digest_{half}") for half in (0, 1)]
+
+
 def _beside_item(views: DataFrame, catalogue: DataFrame) -> DataFrame:
     items = catalogue.select(ITEM, "minutes", day_number().alias("release_day"))
     return lookup(with_day_number(views), items, ITEM)

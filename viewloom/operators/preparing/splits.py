@@ -21,6 +21,9 @@ TIME_SIDE, ITEM_SIDE = "time_side", "item_side"
 _USER_ORDERS = {TIME_SIDE: [DAY, "view_id"], ITEM_SIDE: [ITEM, "view_id"]}
 _MIN_VIEWS = {TIME_SIDE: 1, ITEM_SIDE: 5}
 
+# Cut points are first located among ranges of 2 to this power view ids.
+_RANGE_BITS = 16
+
 
 def by_time(views: DataFrame, train_pct: int = 60, validation_pct: int = 20) -> DataFrame:
     """Distinct views with ``day_number``, ``view_no`` in time order and their ``side``."""
@@ -88,17 +91,47 @@ def stratified(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add a random ``side`` that holds out the same share, to the nearest row, of every label."""
-    drawn = in_order_within(df, [label], {"draw": [random_key(*keys, seed=seed), *keys]})
+    drawn = shuffled_within(df, keys, label, seed)
     quota = whole_quotient(F.col("group_size") * validation_pct + 50, 100)
     return drawn.select(*df.columns, _side(F.col("draw") <= quota, VALIDATION).alias("side"))
 
 
+def in_folds(
+    df: DataFrame, keys: Sequence[str], label: str, n_folds: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add a random ``fold_no`` from 1. Within a label, the sizes of folds differ by one at most."""
+    fold = ((F.col("draw") - 1) % n_folds + 1).cast("int")
+    return shuffled_within(df, keys, label, seed).select(*df.columns, fold.alias("fold_no"))
+
+
+def shuffled_within(df: DataFrame, keys: Sequence[str], label: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add each label's ``group_size``, and each row's ``draw``, its random place there from 1."""
+    return in_order_within(df, [label], {"draw": [random_key(*keys, seed=seed), *keys]})
+
+
 def _beyond(views: DataFrame, order: Mapping[str, Column], pcts: Sequence[int]) -> list[Column]:
-    """Per percentage, a filter for the views that come after that share of the distinct views."""
-    keys = views.select(*(key.alias(name) for name, key in order.items())).distinct()
-    ordered = in_order(keys, list(order), "view_no")
-    places = [ordered.count * pct // 100 + 1 for pct in pcts]
-    firsts = {row["view_no"]: row for row in ordered.rows.where(F.col("view_no").isin(places)).collect()}
+    """Per percentage, a filter for the views that come after that share of the distinct views.
+
+    The order ends with ``view_id``. Distinct ids are counted per range of ids, 64 to a shuffled row
+    where they are dense, and only the one range that holds a cut is sorted.
+    """
+    keys, leading = views.select(*(key.alias(name) for name, key in order.items())), list(order)[:-1]
+    bits = F.bit_or(F.expr("shiftleft(1L, int(view_id & 63))")).alias("bits")
+    words = keys.groupBy(*leading, F.shiftright("view_id", 6).alias("word")).agg(bits)
+    ranges = words.groupBy(*leading, F.shiftright("word", _RANGE_BITS - 6).alias("id_range"))
+    sizes = ranges.agg(F.sum(F.bit_count("bits")).alias("size"))
+    ordered = in_order(sizes, [*leading, "id_range"], "range_no", running={"end": "size"})
+
+    def first_after(n_views: int) -> Row | None:
+        start = (F.col("end") - F.col("size")).alias("start")
+        found = ordered.rows.select("*", start).where(f"start <= {n_views} AND {n_views} < end").first()
+        if found is None:
+            return None
+        least = found["id_range"] << _RANGE_BITS
+        inside = keys.where(F.col("view_id").between(least, least + 2**_RANGE_BITS - 1))
+        for name in leading:
+            inside = inside.where(F.col(name) == found[name])
+        return inside.distinct().orderBy("view_id").offset(n_views - found["start"]).first()
 
     def from_view(first: Row) -> Column:
         is_reached = F.lit(True)
@@ -106,7 +139,8 @@ def _beyond(views: DataFrame, order: Mapping[str, Column], pcts: Sequence[int])
             is_reached = (key > first[name]) | ((key == first[name]) & is_reached)
         return is_reached
 
-    return [from_view(firsts[place]) if place in firsts else F.lit(False) for place in places]
+    firsts = (first_after(ordered.totals["end"] * pct // 100) for pct in pcts)
+    return [F.lit(False) if first is None else from_view(first) for first in firsts]
 
 
 def _side(is_held_out: Column, held_out: str = TEST) -> Column:

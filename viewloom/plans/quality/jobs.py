@@ -27,10 +27,11 @@ def data_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns one row per table and metric, zeros included, so that runs can be compared over time.
     """
     tables = Tables(spark, data_dir).require(*RAW_TABLES)
-    parts = [(name, audit.completeness(tables.read(name, keep_undeclared=True))) for name in RAW_TABLES]
-    parts.append(("content_views", audit.view_metrics(tables.views, tables.catalogue)))
-    parts.append(("adventurer_metadata", audit.age_metrics(tables.users)))
-    metrics = _by_table(parts)
+    checks = dict.fromkeys(RAW_TABLES, audit.table_metrics) | {
+        "content_views": partial(audit.view_metrics, catalogue=tables.catalogue),
+        "adventurer_metadata": audit.user_metrics,
+    }
+    metrics = _by_table([(name, checks[name](tables.read(name, keep_undeclared=True))) for name in checks])
     if output_dir:
         output, metrics = Output(spark, output_dir), materialize(metrics)
         genders = count_categories(tables.users, gender=F.col("gender"))
