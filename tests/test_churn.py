@@ -7,6 +7,7 @@ from tests.comparison import assert_same_rows, defined_rows, pairwise_auc
 from tests.made_up import awkward_tables, event, read_csv, view, write_tables
 from viewloom.errors import InsufficientDataError
 from viewloom.operators.modelling.churn_features import FEATURES
+from viewloom.operators.modelling.churn_models import ForestChurn
 from viewloom.plans.churn import jobs
 
 PAIR = ["adventurer_id", "publisher_id"]
@@ -120,6 +121,38 @@ def test_walk_forward_scores_each_month_by_a_model_of_the_month_before(spark, aw
         assert (row.n_active_pairs, row.accuracy, row.roc_auc) == pytest.approx(expected)
 
 
+def test_a_bounded_fit_learns_from_a_sample_and_scores_everyone(spark, medium_dir):
+    rows = spark.createDataFrame(defined_rows(medium_dir, "churn_features"))
+    forest = ForestChurn.fit(rows, max_training_rows=500, depth=3)
+    learnt = forest.model.summary.predictions.select("churn").toPandas()
+    scored = forest.score(rows).toPandas()
+    assert (len(learnt), len(scored)) == (500, rows.count())
+    assert learnt.churn.mean() == pytest.approx(scored.churn.mean(), abs=1 / 500)
+    assert pairwise_auc(scored.churn, scored.churn_probability) > 0.6
+
+
+def test_tuning_scores_every_row_out_of_fold_at_every_depth(spark, medium_dir, tmp_path):
+    rows = jobs.churn_forest_tuning(spark, medium_dir, str(tmp_path), depths=[2, 9]).toPandas()
+    assert len(rows) == 2 * len(defined_rows(medium_dir, "churn_features"))
+    assert rows.groupby(PAIR).fold_no.nunique().max() == 1
+    sizes = rows[rows.max_depth == 2].groupby(["churn", "fold_no"]).size().unstack()
+    assert list(sizes.columns) == [1, 2, 3] and np.ptp(sizes.to_numpy(), axis=1).max() <= 1
+    folds = rows.groupby(["max_depth", "fold_no"])[["churn", "churn_probability"]]
+    means = folds.apply(lambda fold: pairwise_auc(fold.churn, fold.churn_probability)).groupby(level=0).mean()
+    assert list(rows.cv_roc_auc) == pytest.approx(list(means[rows.max_depth]))
+    # A deep forest that had seen its fold would score far higher.
+    assert means.between(0.6, 0.8).all()
+    assert list(rows.is_best) == list(rows.max_depth == means.idxmax())
+    assert len(read_csv(tmp_path / "reports/roc_auc")) == 6
+
+
+def test_tuning_needs_a_row_of_each_class_for_each_fold(spark, tmp_path):
+    ends = [event(user, day=jobs.TRAINING_DAY + 1) for user in "ab"]
+    data_dir = write_tables(tmp_path, subscriptions=[event(user) for user in "abcdef"], cancellations=ends)
+    with pytest.raises(InsufficientDataError, match="3 folds"):
+        jobs.churn_forest_tuning(spark, data_dir)
+
+
 def test_importances_are_ranked_shares(spark, medium_dir):
     rows = jobs.churn_feature_importance(spark, medium_dir).toPandas().sort_values("importance_rank")
     assert sorted(rows.feature_name) == sorted(FEATURES)

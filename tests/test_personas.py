@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 
 from tests.comparison import assert_same_rows, defined_rows
-from tests.made_up import event, read_csv, write_tables
+from tests.made_up import LAST_DAY, awkward_tables, date, event, read_csv, write_tables
+from viewloom import limits
 from viewloom.errors import InsufficientDataError
 from viewloom.operators.evaluating.agreement import agreement
-from viewloom.operators.modelling import kmeans
+from viewloom.operators.modelling.kmeans import KMeans
 from viewloom.operators.modelling.personas import CARD_TRAITS
 from viewloom.operators.modelling.profiles import BEHAVIOUR, BEHAVIOUR_AND_AGE
 from viewloom.plans.personas import jobs
@@ -57,9 +58,7 @@ def assert_settled(points, assigned):
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
-def test_sweep_is_as_tight_as_twenty_starts_on_all_users(spark, request, monkeypatch, folder):
-    """The sample is made far smaller than the table, as it is in real use."""
-    monkeypatch.setattr(kmeans, "_SAMPLE_POINTS", 500)
+def test_sweep_is_as_tight_as_twenty_starts_on_all_users(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     points, sweep = scaled(data_dir), jobs.persona_k_sweep(spark, data_dir).toPandas()
     assert list(sweep.k) == [3, 4, 5, 6, 7, 8]
@@ -69,6 +68,59 @@ def test_sweep_is_as_tight_as_twenty_starts_on_all_users(spark, request, monkeyp
         assert row.inertia <= 1.05 * best_inertia_of_twenty(points, row.k)
 
 
+@pytest.fixture(scope="module")
+def many_points(spark):
+    """Twelve thousand distinct points, three of which lie far out and deserve a cluster."""
+    chance = np.random.default_rng(2)
+    points = chance.normal(size=(12_000, 3)) + chance.integers(2, size=(12_000, 3)) * [6, 4, 0]
+    points[:3] += 150
+    rows = small_table(spark, zip(range(len(points)), *points.T), "id long, a double, b double, c double")
+    return points, KMeans(rows, "id", ["a", "b", "c"])
+
+
+def test_every_start_sees_every_point_however_partial_sums_are_gathered(many_points, configure):
+    points, kmeans = many_points
+    (direct,) = kmeans.fit([5])
+    assert direct.has_converged and direct.n_rows == len(points)
+    assert direct.inertia <= 1.05 * best_inertia_of_twenty(points, 5)
+    assert min(direct.moments[:, 0]) == 3
+    configure({limits.FETCHED_PARTS.key: 2})
+    assert kmeans.fit([5])[0].centres == pytest.approx(direct.centres)
+
+
+def test_a_fit_that_is_cut_short_says_so(many_points, caplog):
+    (clustering,) = many_points[1].fit([3], max_passes=1)
+    assert not clustering.has_converged
+    assert "have not converged" in caplog.text
+
+
+def test_transitions_compare_the_profiles_of_two_periods(spark, tmp_path):
+    tables, logs = awkward_tables(), ("content_views", "subscriptions", "cancellations")
+
+    def dated(start: int, day: int) -> dict:
+        return {name: [row | date(day) for row in tables[name][start::3]] for name in logs}
+
+    periods = [dated(0, LAST_DAY - 240), dated(1, LAST_DAY - 239)]
+    periods[0]["subscriptions"].append(event("0001", day=LAST_DAY - 479))
+    periods[1]["cancellations"].append(event("0001", day=LAST_DAY))
+    every = {name: periods[0][name] + periods[1][name] + dated(2, LAST_DAY - 480)[name] for name in logs}
+    result = jobs.persona_transitions(spark, write_tables(tmp_path / "all", **tables | every), str(tmp_path))
+    moves = by_user(result.toArrow())
+
+    folders = [write_tables(tmp_path / str(at), **tables | rows) for at, rows in enumerate(periods)]
+    profiles = pd.concat([by_user(defined_rows(folder, "user_profiles")) for folder in folders])[[*BEHAVIOUR]]
+    points = ((profiles - profiles.mean()) / profiles.std(ddof=0)).to_numpy()
+    labels = np.concatenate([moves.earlier_cluster, moves.later_cluster])
+    assert_settled(points, pd.DataFrame({"cluster_id": labels, "n_clusters": 7}))
+    assert inertia(points, labels) <= 1.05 * best_inertia_of_twenty(points, 7)
+    assert profiles.num_views.groupby(labels).mean().is_monotonic_increasing
+    alike = moves.groupby(["earlier_cluster", "later_cluster"]).transform("size")
+    shares = alike / moves.groupby("earlier_cluster").transform("size")
+    assert list(moves.transition_share) == pytest.approx(list(shares))
+    assert sum(int(row["n_users"]) for row in read_csv(tmp_path / "transitions")) == len(moves)
+    assert sum(int(row["n_users"]) for row in read_csv(tmp_path / "personas")) == len(profiles)
+
+
 def test_discovery_assigns_everyone_repeatably_and_writes_its_tables(spark, medium_dir, tmp_path, configure):
     result = jobs.persona_discovery(spark, medium_dir, str(tmp_path)).toArrow()
     points, assigned = scaled(medium_dir), by_user(result)

@@ -1,10 +1,13 @@
 """Point-in-time features and labels of the subscriptions that are active at a cutoff.
 
-A subscription history has one row per user and publisher with a subscription by the cutoff:
-``num_subscriptions``, how many of them count as ended, ``n_ended``, and their ``ended_days``;
-``start_day`` and ``end_day`` of the current one; and whether the pair ``is_active``.
+A subscription history has one row per ``cutoff_day``, user and publisher with a subscription by
+then: ``num_subscriptions``, how many of them count as ended, ``n_ended``, and their ``ended_days``;
+``start_day`` and ``end_day`` of the current one; and whether the pair ``is_active``. Any number of
+cutoffs share one pass over the events and one over the views.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +15,12 @@ from viewloom.columns import DAY, PUBLISHER, USER
 from viewloom.functions.calendar import day_number
 from viewloom.functions.numeric import holds, ratio, total
 from viewloom.operators.distributed.joins import lookup
+from viewloom.operators.distributed.quantiles import exact_quantiles
+from viewloom.operators.distributed.skew import split_hot_groups
 from viewloom.operators.preparing.subscriptions import PAIR, cancelled_on, spells, subscribed_on
 from viewloom.sources.scratch import materialize
 
+CUTOFF = "cutoff_day"
 LABEL = "churn"
 FEATURES = (
     "days_subbed",
@@ -33,13 +39,18 @@ FEATURES = (
 DEFAULT_AGE = 25
 DEFAULT_PUBLISHER_SPELL_DAYS = 30
 
+_PERIOD = [USER, CUTOFF, "start_day"]
+
 
-def spell_history(events: DataFrame, cutoff: int) -> DataFrame:
-    """The history as known at the cutoff. Only ``end_day``, for the label, looks beyond it."""
-    has_ended = holds(F.col("end_day") <= cutoff)
+def spell_history(events: DataFrame, cutoffs: Iterable[int]) -> DataFrame:
+    """The history as known at each cutoff. Only ``end_day``, for the label, looks beyond it."""
+    cutoffs = sorted(set(cutoffs))
+    has_ended = holds(F.col("end_day") <= F.col(CUTOFF))
     return (
-        spells(events.where(F.col("is_cancel") | (F.col(DAY) <= cutoff)))
-        .groupBy(*PAIR)
+        spells(events.where(F.col("is_cancel") | (F.col(DAY) <= cutoffs[-1])))
+        .withColumn(CUTOFF, F.explode(F.lit(cutoffs).cast("array<long>")))
+        .where(F.col("start_day") <= F.col(CUTOFF))
+        .groupBy(*PAIR, CUTOFF)
         .agg(
             F.count("*").alias("num_subscriptions"),
             F.count_if(has_ended).alias("n_ended"),
@@ -70,69 +81,79 @@ def all_pairings_history(events: DataFrame, cutoff: int) -> DataFrame:
         end_day.alias("end_day"),
         ((n_cancels == 0) | end_day.isNotNull()).alias("is_active"),
     )
-    return history.where(F.col("start_day").isNotNull())
+    return history.where(F.col("start_day").isNotNull()).withColumn(CUTOFF, F.lit(cutoff).cast("long"))
 
 
-def labels(history: DataFrame, cutoff: int, horizon: int) -> DataFrame:
+def labels(history: DataFrame, horizon: int) -> DataFrame:
     """The active pairs, with ``churn`` 1 if they end within ``horizon`` days after the cutoff."""
-    return history.where("is_active").select(*PAIR, _label(cutoff, horizon))
+    return history.where("is_active").select(*PAIR, _label(horizon))
 
 
-def labelled_features(
-    history: DataFrame, views: DataFrame, users: DataFrame, cutoff: int, horizon: int
-) -> DataFrame:
-    """The active pairs with the ten :data:`FEATURES` and the label."""
-    history = materialize(history)
+def labelled_features(history: DataFrame, views: DataFrame, users: DataFrame, horizon: int) -> DataFrame:
+    """The pairs that are active on each ``cutoff_day``, with the ten :data:`FEATURES` and the label."""
+    history, cutoff = materialize(history), F.col(CUTOFF)
 
     def mean_length(default: int) -> Column:
         return ratio(F.sum("ended_days"), F.sum("n_ended"), default)
 
-    starts = F.sort_array(F.collect_set(F.when(F.col("is_active"), F.col("start_day"))))
+    # A period runs from the start of an active subscription to the cutoff. The calendar bounds their number.
+    starts = F.collect_set(F.when(F.col("is_active"), F.col("start_day")))
+    periods = F.transform("starts", lambda start: F.struct(CUTOFF, start.alias("start_day"), "mean_length"))
     per_user = materialize(
-        history.groupBy(USER)
-        .agg(mean_length(0).alias("avg_sub_length_user"), starts.alias("starts"))
+        history.groupBy(USER, CUTOFF)
+        .agg(mean_length(0).alias("mean_length"), starts.alias("starts"))
         .where(F.size("starts") > 0)
+        .groupBy(USER)
+        .agg(F.flatten(F.collect_list(periods)).alias("periods"))
         .join(users.select(USER, "age"), USER, "left")
     )
-    per_publisher = history.groupBy(PUBLISHER).agg(
+    per_period = per_user.select(USER, "age", F.inline("periods"))
+    per_period = per_period.join(_viewing_by_period(per_user, views), _PERIOD, "left")
+    per_publisher = history.groupBy(PUBLISHER, CUTOFF).agg(
         ratio(F.sum("n_ended"), F.sum("num_subscriptions")).alias("pub_churn_rate"),
         mean_length(DEFAULT_PUBLISHER_SPELL_DAYS).alias("pub_avg_sub_length"),
     )
-    rows = lookup(lookup(history.where("is_active"), per_user, USER), per_publisher, PUBLISHER)
-    rows = lookup(rows, _viewing_since_start(per_user, views, cutoff), [USER, "start_day"])
+    rows = lookup(lookup(history.where("is_active"), per_period, _PERIOD), per_publisher, [PUBLISHER, CUTOFF])
     unviewed = dict.fromkeys(["num_content_viewed", "total_seconds_viewed", "median_seconds_viewed"], 0)
     return (
         rows.fillna({"age": DEFAULT_AGE, **unviewed})
+        .withColumnRenamed("mean_length", "avg_sub_length_user")
         .withColumn("days_subbed", cutoff - F.col("start_day"))
         .withColumn("days_since_last_view", cutoff - F.coalesce("last_view_day", "start_day"))
-        .select(*PAIR, *FEATURES, _label(cutoff, horizon))
+        .select(CUTOFF, *PAIR, *FEATURES, _label(horizon))
     )
 
 
-def _label(cutoff: int, horizon: int) -> Column:
-    return holds(F.col("end_day") <= cutoff + horizon).cast("int").alias(LABEL)
+def _label(horizon: int) -> Column:
+    return holds(F.col("end_day") <= F.col(CUTOFF) + horizon).cast("int").alias(LABEL)
 
 
-def _viewing_since_start(users: DataFrame, views: DataFrame, cutoff: int) -> DataFrame:
-    """Viewing at any publisher from each of a user's ``starts`` through the cutoff.
+def _viewing_by_period(users: DataFrame, views: DataFrame) -> DataFrame:
+    """Viewing at any publisher in each of a user's ``periods``.
 
-    Instead of a range join, each view looks up the user's start days, which the calendar bounds.
-    Views that follow the same starts and last equally long are counted before they are repeated
-    per start, so a median sees at most one row per start and whole number of seconds.
+    Instead of a range join, each view looks up the user's periods. Views that lie in the same periods
+    and last equally long are counted before they are repeated per period. A user who still has too
+    many rows for one buffer gets the median from a distributed sort.
     """
     dated = views.select(USER, "seconds_viewed", day_number().alias(DAY))
-    covered = lookup(dated.where(F.col(DAY) <= cutoff), users.select(USER, "starts"), USER, "inner")
-    followed = F.filter("starts", lambda start: start <= F.col(DAY)).alias("followed")
-    return (
-        covered.where(F.col(DAY) >= F.col("starts")[0])
-        .groupBy(USER, followed, "seconds_viewed")
+    bounds = F.transform("periods", lambda period: period.dropFields("mean_length")).alias("periods")
+    covering = F.filter("periods", lambda period: F.col(DAY).between(period["start_day"], period[CUTOFF]))
+    counted = materialize(
+        lookup(dated, users.select(USER, bounds), USER, "inner")
+        .withColumn("periods", covering)
+        .where(F.size("periods") > 0)
+        .groupBy(USER, "periods", "seconds_viewed")
         .agg(F.count("*").alias("copies"), F.max(DAY).alias(DAY))
-        .withColumn("start_day", F.explode("followed"))
-        .groupBy(USER, "start_day")
-        .agg(
-            F.sum("copies").alias("num_content_viewed"),
-            F.sum(F.col("seconds_viewed") * F.col("copies")).alias("total_seconds_viewed"),
-            F.percentile("seconds_viewed", 0.5, F.col("copies")).alias("median_seconds_viewed"),
-            F.max(DAY).alias("last_view_day"),
-        )
     )
+    figures = [
+        F.sum("copies").alias("num_content_viewed"),
+        F.sum(F.col("seconds_viewed") * F.col("copies")).alias("total_seconds_viewed"),
+        F.max(DAY).alias("last_view_day"),
+    ]
+    ordinary, hot = split_hot_groups(counted.select("*", F.inline("periods")), [USER], source=counted)
+    median = F.percentile("seconds_viewed", 0.5, F.col("copies")).alias("median_seconds_viewed")
+    viewing = ordinary.groupBy(*_PERIOD).agg(*figures, median)
+    if hot is None:
+        return viewing
+    medians = exact_quantiles(hot, _PERIOD, "seconds_viewed", {"median_seconds_viewed": 0.5}, "copies")
+    return viewing.union(hot.groupBy(*_PERIOD).agg(*figures).join(medians, _PERIOD, "left"))

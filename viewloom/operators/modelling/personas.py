@@ -57,11 +57,11 @@ class PersonaSweep:
 
     def scores(self, spark: SparkSession) -> DataFrame:
         rows = [
-            (each.k, each.n_rows, each.inertia, silhouette, SILHOUETTE_DISTANCE, each is self.best)
-            for each, silhouette in zip(self.clusterings, self.silhouettes)
+            (fit.k, fit.n_rows, fit.inertia, score, SILHOUETTE_DISTANCE, fit is self.best, fit.has_converged)
+            for fit, score in zip(self.clusterings, self.silhouettes)
         ]
-        figures = "k int, n_users long, inertia double, silhouette double"
-        return small_table(spark, rows, f"{figures}, distance_kind string, is_best boolean")
+        figures = "k int, n_users long, inertia double, silhouette double, distance_kind string"
+        return small_table(spark, rows, f"{figures}, is_best boolean, has_converged boolean")
 
 
 def scaled_behaviour(profiles: DataFrame) -> DataFrame:

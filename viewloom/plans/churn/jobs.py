@@ -1,6 +1,8 @@
 """Churn labels, features and models."""
 
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,13 @@ from viewloom.columns import PUBLISHER
 from viewloom.concurrency import concurrently
 from viewloom.errors import ParameterError
 from viewloom.functions.calendar import DAYS_PER_MONTH, day_of
+from viewloom.functions.numeric import SCORE_DECIMALS
 from viewloom.functions.randomness import DEFAULT_SEED
 from viewloom.operators.distributed.joins import with_figures
 from viewloom.operators.distributed.quantiles import summarize
 from viewloom.operators.evaluating.curves import INNER_TENTHS
 from viewloom.operators.modelling.churn_features import (
+    CUTOFF,
     LABEL,
     all_pairings_history,
     labelled_features,
@@ -21,20 +25,24 @@ from viewloom.operators.modelling.churn_features import (
     spell_history,
 )
 from viewloom.operators.modelling.churn_models import (
+    MAX_TRAINING_ROWS,
     AlwaysChurn,
     ForestChurn,
     LogisticChurn,
     as_cases,
     compare_models,
+    cross_validate,
     fit_model,
     predicts_churn,
 )
+from viewloom.operators.modelling.survival import retention_curves
 from viewloom.operators.preparing import splits
 from viewloom.operators.preparing.subscriptions import PAIR, lapses, monthly_churn
 from viewloom.plans.common.inputs import events_of
 from viewloom.registry import job
+from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output
-from viewloom.sources.schemas import RAW_TABLES
+from viewloom.sources.schemas import EVENT_TABLES
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 
@@ -65,6 +73,15 @@ def resubscription_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each publisher's retention curve and median subscription life.
+
+    Unlike a mean of ended subscriptions, it also counts those that are still running.
+    """
+    return retention_curves(events_of(Tables(spark, data_dir)))
+
+
 @job
 def churn_features(
     spark: SparkSession,
@@ -78,7 +95,7 @@ def churn_features(
 
     Only the label, whether it ends within ``horizon`` days, depends on anything later.
     """
-    rows = _features(Tables(spark, data_dir), cutoff, horizon)
+    rows = _features(Tables(spark, data_dir), [cutoff], horizon).drop(CUTOFF)
     if output_dir:
         rows = materialize(rows)
         Output(spark, output_dir).report("labels", _label_summary(rows))
@@ -95,7 +112,7 @@ def churn_features_all_pairings(
     """
     tables = Tables(spark, data_dir)
     history = all_pairings_history(events_of(tables), cutoff)
-    return labelled_features(history, tables.views, tables.users, cutoff, horizon)
+    return labelled_features(history, tables.views, tables.users, horizon).drop(CUTOFF)
 
 
 @job
@@ -103,8 +120,8 @@ def churn_stratified_split(
     spark: SparkSession, data_dir: str, *, cutoff: int = TRAINING_DAY, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Label the active subscriptions and set a fifth of each class aside for validation."""
-    history = spell_history(events_of(Tables(spark, data_dir)), cutoff)
-    return splits.stratified(materialize(labels(history, cutoff, HORIZON_DAYS)), PAIR, LABEL, seed=seed)
+    history = spell_history(events_of(Tables(spark, data_dir)), [cutoff])
+    return splits.stratified(materialize(labels(history, HORIZON_DAYS)), PAIR, LABEL, seed=seed)
 
 
 @job
@@ -112,7 +129,7 @@ def churn_logistic_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: int = TRAINING_DAY
 ) -> DataFrame:
     """Fit a logistic churn model, whose coefficients can be read, and score its training rows."""
-    rows = materialize(_features(Tables(spark, data_dir), cutoff))
+    (rows,) = _stored_features(spark, data_dir, cutoff)
     model = LogisticChurn.fit(rows)
     if output_dir:
         Output(spark, output_dir).report("coefficients", model.terms(spark))
@@ -121,12 +138,17 @@ def churn_logistic_scores(
 
 @job
 def churn_model_comparison(
-    spark: SparkSession, data_dir: str, *, cutoff: int = TRAINING_DAY, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: int = TRAINING_DAY,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Test logistic regression, a random forest and "everyone churns" on the same held-out rows."""
-    train, validation = _training_sides(Tables(spark, data_dir), cutoff, seed)
+    train, validation = _training_sides(*_stored_features(spark, data_dir, cutoff), seed)
     logistic, forest = concurrently(
-        spark, lambda: LogisticChurn.fit(train), lambda: ForestChurn.fit(train, seed)
+        spark, lambda: LogisticChurn.fit(train), lambda: ForestChurn.fit(train, seed, max_training_rows)
     )
     models = {"always_churn": AlwaysChurn(), "logistic": logistic, "forest": forest}
     return compare_models(models, validation).select(
@@ -141,11 +163,16 @@ def churn_model_comparison(
 
 @job
 def churn_feature_importance(
-    spark: SparkSession, data_dir: str, *, cutoff: int = TRAINING_DAY, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: int = TRAINING_DAY,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Show which of the ten features the churn forest leans on most."""
-    train, _ = _training_sides(Tables(spark, data_dir), cutoff, seed)
-    return ForestChurn.fit(train, seed).importances(spark)
+    train, _ = _training_sides(*_stored_features(spark, data_dir, cutoff), seed)
+    return ForestChurn.fit(train, seed, max_training_rows).importances(spark)
 
 
 @job
@@ -157,20 +184,18 @@ def churn_prediction(
     training_day: int = TRAINING_DAY,
     scoring_day: int = SCORING_DAY,
     seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Estimate for each subscription active on the scoring day whether it ends within a month.
 
-    A random forest learns from the subscriptions that were active on the training day.
+    A random forest learns from the subscriptions that were active on the training day, or from a
+    stratified sample of ``max_training_rows`` of them. All active subscriptions are scored.
     """
     if training_day + HORIZON_DAYS > scoring_day:
         raise ParameterError("the training labels must be known by the scoring day")
-    tables = Tables(spark, data_dir).require(*RAW_TABLES)
-    (train, validation), current = concurrently(
-        spark,
-        lambda: _training_sides(tables, training_day, seed),
-        lambda: materialize(_features(tables, scoring_day)),
-    )
-    forest = ForestChurn.fit(train, seed)
+    labelled, current = _stored_features(spark, data_dir, training_day, scoring_day)
+    train, validation = _training_sides(labelled, seed)
+    forest = ForestChurn.fit(train, seed, max_training_rows)
     scored = forest.score(current).drop(LABEL)
     scored = scored.withColumn("predicted_churn", predicts_churn().cast("int"))
     if output_dir:
@@ -183,12 +208,42 @@ def churn_prediction(
     return scored
 
 
+@job
+def churn_forest_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    depths: Sequence[int] = (4, 7, 10),
+    n_folds: int = 3,
+    cutoff: int = TRAINING_DAY,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Choose the churn forest's depth by stratified cross-validation.
+
+    Every subscription keeps its out-of-fold probability at each depth, for error analysis.
+    ``cv_roc_auc`` is the mean over a depth's folds, and the shallower depth wins a tie.
+    """
+    (rows,) = _stored_features(spark, data_dir, cutoff)
+    scored, areas = cross_validate(rows, depths, n_folds, seed, max_training_rows)
+    means = {depth: fmean(area for (tried, _), area in areas.items() if tried == depth) for depth in depths}
+    best = min(means, key=lambda depth: (-round(means[depth], SCORE_DECIMALS), depth))
+    if output_dir:
+        trials = [(*trial, area) for trial, area in areas.items()]
+        report = small_table(spark, trials, "max_depth int, fold_no int, roc_auc double")
+        Output(spark, output_dir).report("roc_auc", report)
+    depth = F.col("max_depth")
+    mean_area = F.map_from_arrays(F.lit(list(means)), F.lit(list(means.values())))[depth]
+    return scored.withColumns({"cv_roc_auc": mean_area, "is_best": depth == best})
+
+
 @job
 def churn_threshold_sweep(
     spark: SparkSession, data_dir: str, *, model: str = "logistic", cutoff: int = TRAINING_DAY
 ) -> DataFrame:
     """Try each tenth as the probability from which to flag a churner, on held-out subscriptions."""
-    train, validation = _training_sides(Tables(spark, data_dir), cutoff, DEFAULT_SEED)
+    train, validation = _training_sides(*_stored_features(spark, data_dir, cutoff), DEFAULT_SEED)
     return as_cases(fit_model(model, train).score(validation)).sweep(INNER_TENTHS)
 
 
@@ -205,13 +260,8 @@ def churn_walk_forward(
 
     A random split shares its month with the training rows, so it cannot show drift; this can.
     """
-    tables = Tables(spark, data_dir).require(*RAW_TABLES)
     cutoffs = range(last_cutoff - n_months * HORIZON_DAYS, last_cutoff + 1, HORIZON_DAYS)
-
-    def stored_features(cutoff: int) -> DataFrame:
-        return materialize(_features(tables, cutoff))
-
-    months = dict(zip(cutoffs, concurrently(spark, *(partial(stored_features, day) for day in cutoffs))))
+    months = dict(zip(cutoffs, _stored_features(spark, data_dir, *cutoffs)))
 
     def tested_on(cutoff: int) -> DataFrame:
         models, rows = {model: fit_model(model, months[cutoff - HORIZON_DAYS])}, months[cutoff]
@@ -225,13 +275,18 @@ def _label_summary(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("n_active_pairs"), F.avg(LABEL).alias("churn_rate"))
 
 
-def _features(tables: Tables, cutoff: int, horizon: int = HORIZON_DAYS) -> DataFrame:
-    history = spell_history(events_of(tables), cutoff)
-    return labelled_features(history, tables.views, tables.users, cutoff, horizon)
+def _features(tables: Tables, cutoffs: Iterable[int], horizon: int = HORIZON_DAYS) -> DataFrame:
+    history = spell_history(events_of(tables.require(*EVENT_TABLES, "adventurer_metadata")), cutoffs)
+    return labelled_features(history, tables.views, tables.users, horizon)
+
+
+def _stored_features(spark: SparkSession, data_dir: str, *cutoffs: int) -> list[DataFrame]:
+    """The features at each cutoff, all from one pass over the tables."""
+    rows = materialize(_features(Tables(spark, data_dir), cutoffs))
+    return [rows.where(F.col(CUTOFF) == cutoff).drop(CUTOFF) for cutoff in cutoffs]
 
 
-def _training_sides(tables: Tables, cutoff: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    rows = materialize(_features(tables, cutoff))
+def _training_sides(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     rows = materialize(splits.stratified(rows, PAIR, LABEL, seed=seed))
     is_train = F.col("side") == splits.TRAIN
     return rows.where(is_train), rows.where(~is_train)

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewloom.columns import USER
+from viewloom.columns import DAY, USER
 from viewloom.concurrency import concurrently
+from viewloom.functions.calendar import DAYS_PER_YEAR, with_day_number
 from viewloom.functions.engagement import activity_segment
 from viewloom.functions.numeric import compared
 from viewloom.functions.randomness import DEFAULT_SEED
@@ -75,7 +76,8 @@ def profile_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def persona_k_sweep(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give the inertia and silhouette of three to eight personas, to choose their number."""
-    return PersonaSweep.run(user_profiles_scaled(spark, data_dir), BEHAVIOUR, seed=seed).scores(spark)
+    sweep = PersonaSweep.run(user_profiles_scaled(spark, data_dir), BEHAVIOUR, seed=seed)
+    return sweep.scores(spark).drop("has_converged")
 
 
 @job
@@ -195,6 +197,52 @@ def persona_churn_risk(
     return ranked.select(*PAIR, CLUSTER, PROBABILITY, "persona_risk", "risk_rank")
 
 
+@job
+def persona_transitions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_personas: int = CARD_PERSONAS,
+    period_days: int = DAYS_PER_YEAR,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Show how users move between personas from the last year but one to the last year.
+
+    Every user has one profile per period. Both periods are scaled and clustered together, so that a
+    persona means the same in each. ``transition_share`` is the part of the earlier persona that
+    makes the same move.
+    """
+    profiles = materialize(_period_profiles(Tables(spark, data_dir).require(*RAW_TABLES), period_days))
+    is_later, user = F.col(USER).startswith("0"), F.substr(USER, F.lit(2)).alias(USER)
+    clusters = personas.assign_personas(profiles, n_personas, seed)
+    ends = {"earlier_cluster": ~is_later, "later_cluster": is_later}
+    in_periods = (F.max(F.when(in_period, F.col(CLUSTER))).alias(name) for name, in_period in ends.items())
+    moves = materialize(clusters.groupBy(user).agg(*in_periods))
+    share = F.col("n_users") / F.sum("n_users").over(Window.partitionBy("earlier_cluster"))
+    table = moves.groupBy(*ends).agg(F.count("*").alias("n_users")).withColumn("transition_share", share)
+    table = materialize(table)
+    if output_dir:
+        output, period = Output(spark, output_dir), F.when(is_later, "later").otherwise("earlier")
+        groups = profiles.join(clusters, USER).groupBy(period.alias("period"), CLUSTER)
+        means = (F.avg(feature).alias(f"mean_{feature}") for feature in BEHAVIOUR)
+        output.csv("transitions", table)
+        output.csv("personas", groups.agg(F.count("*").alias("n_users"), *means))
+    return lookup(moves, table, list(ends)).select(USER, *ends, "transition_share")
+
+
+def _period_profiles(tables: Tables, period_days: int) -> DataFrame:
+    """Profiles of the last two periods from one pass. A user's id is led by 0 or 1, the periods ago."""
+    views, events = with_day_number(tables.views), events_of(tables)
+    (last_day,) = views.select(DAY).union(events.select(DAY)).agg(F.max(DAY)).first()
+    periods_ago = F.floor(((last_day or 0) - F.col(DAY)) / period_days)
+    views, events = (
+        log.where(periods_ago < 2).withColumn(USER, F.concat(periods_ago, USER)) for log in (views, events)
+    )
+    users = tables.users.select(F.explode(F.array(*(F.concat(F.lit(ago), USER) for ago in "01"))), "age")
+    return build_profiles(users.toDF(USER, "age"), views, tables.catalogue, events, with_median=False)
+
+
 def _profiles(spark: SparkSession, data_dir: str, with_median: bool) -> DataFrame:
     tables = Tables(spark, data_dir).require(*RAW_TABLES)
     return build_profiles(tables.users, tables.views, tables.catalogue, events_of(tables), with_median)
