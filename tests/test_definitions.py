@@ -4,9 +4,10 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_same_rows, defined_rows
+from tests.plans import plan_of
 from tests.settings import TIGHT_LIMITS, session_settings
 from viewloom.plans.definitions import has_definition
 from viewloom.registry import all_jobs
@@ -18,8 +19,11 @@ DEFINED = sorted(filter(has_definition, JOBS))
 SIZE_SENSITIVE = [
     "approx_similar_items",
     "category_frequencies",
+    "churn_features",
+    "compare_methods",
     "eval_similarity_credit",
     "heldout_item_scores",
+    "item_neighbors",
     "item_similarity_blend",
     "rank_heldout_items",
     "rec_demographic_knn",
@@ -61,10 +65,6 @@ class Run:
         assert_same_rows(self._results[name].result(), defined_rows(self.data_dir, name))
 
 
-def plan_of(df: DataFrame) -> str:
-    return df._jdf.queryExecution().sparkPlan().toString()
-
-
 def unscalable_steps(plans: list[str]) -> list[str]:
     """The cross joins, and the windows whose first list after the functions is not a partition key."""
     pattern = r"CartesianProduct|BroadcastNestedLoopJoin|Window \[[^\]]*\](?:$|, \[[^\]]* NULLS )"

@@ -42,11 +42,9 @@ def test_rounding_error_breaks_no_tie(spark):
     assert first == second < third
 
 
-def test_words_of_any_script_pair_up_across_stop_words(spark):
-    tokens = text.words(F.col("text"), ["the"])
-    texts = [("Été, THE x r2_d2!\tТуман",)]
-    found = evaluate(spark, "text string", texts, tokens, text.adjacent_pairs(tokens))
-    assert found == [(["été", "r2_d2", "туман"], ["été r2_d2", "r2_d2 туман"])]
+def test_words_are_of_any_script_and_two_characters_at_least(spark):
+    found = evaluate(spark, "text string", [("Été, THE x r2_d2!\tТуман",)], text.words(F.col("text")))
+    assert found == [(["été", "the", "r2_d2", "туман"],)]
 
 
 @pytest.mark.parametrize("size", [1, 2, 37, 1000])

@@ -167,6 +167,17 @@ def test_an_entry_with_empty_slots_fails_its_checks(run, out, tmp_path):
     assert [row["n_failures"] for row in reports(out)["checks"] if row["passed"] == "false"] == ["2"]
 
 
+def test_the_backup_entry_may_run_out_of_items_but_the_main_one_may_not(spark, out, tmp_path, monkeypatch):
+    tables = {"content_views": [view(1, "u", "x"), view(2, "v", "y")], "content_metadata": [*map(item, "xy")]}
+    data_dir = write_tables(tmp_path / "in", subscriptions=[event("u"), event("v")], **tables)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
+    assert cli.main(["submission_collaborative", data_dir, str(out)]) == 0
+    written = sorted(tuple(row.values()) for row in read_csv(out / "entry"))
+    assert written == [("u", "y", "x", ""), ("v", "x", "y", "")]
+    with pytest.raises(CheckError, match="missing_values"):
+        JOBS["submission_hybrid"](spark, data_dir)
+
+
 def test_a_column_needed_only_for_reports_is_missed_before_any_work(run, out, tmp_path):
     with pytest.raises(InputError, match="region"):
         run("rec_item_knn", write_tables(tmp_path / "in", without=("region",), **awkward_tables()))
@@ -214,6 +225,7 @@ def test_details_add_up_to_the_micro_precision(run, out):
         ("rec_demographic_knn", "recommendations", "adventurer_id,rec1,rec2"),
         ("rec_diagnosis", "reports/most_viewed_items", "content_id,n_views,item_rank"),
         ("rec_files_roundtrip", "lists/method_name=stalled", "adventurer_id,rec1,rec2"),
+        ("rec_files_scorecard", "reports/overlap", "method_a,method_b,items_a,items_b"),
         ("rec_item_knn_train_split", "reports/split", "n_train,n_test"),
         ("rec_segment_routed", "recommendations", "adventurer_id,rec1,rec2"),
         ("rec_trending", "reports/checks", "check,n_failures,passed"),

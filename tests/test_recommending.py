@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from tests.plans import most_rows
 from viewloom import limits
 from viewloom.operators.preparing.publishers import most_subscribed
 from viewloom.operators.recommending.coviews import CoViews
 from viewloom.operators.recommending.interactions import Interactions
+from viewloom.operators.recommending.item_features import tfidf
 from viewloom.operators.recommending.scoring import Recommender
 from viewloom.operators.recommending.trending import TrendingLists
 from viewloom.operators.recommending.unseen import first_unseen, number_items
@@ -16,7 +18,7 @@ N_USERS, N_ITEMS = 50, 45
 
 
 def name(index):
-    return f"{index:02d}"
+    return f"{index:04d}"
 
 
 def random_weights(n_shared_accounts):
@@ -80,6 +82,51 @@ def test_recommendations_match_the_dense_product(spark, either_route, n_shared_a
     assert sorted(map(tuple, recs.collect())) == expected
 
 
+def test_a_hot_item_in_a_large_catalogue_makes_no_row_per_user_and_item(spark):
+    n_users, n_items = 3000, 2200
+    chance = np.random.default_rng(8)
+    weights = (chance.random((n_users, n_items)) < 0.002) * chance.integers(1, 5, (n_users, n_items)) / 4
+    weights[:, 0] = weights[np.arange(n_users), np.arange(n_users) % n_items] = 1
+    scores = np.where(weights > 0, -np.inf, weights @ cosines(weights))
+    leaders = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :2]
+    matrix = as_matrix(spark, weights)
+    recs = Recommender(matrix).recommend(matrix.cells, [(1.0, CoViews(matrix).cosines())], 2)
+    rows = sorted(recs.collect())
+    assert [row.content_id for row in rows] == [name(item) for item in leaders.ravel()]
+    assert [row.score for row in rows] == pytest.approx(np.take_along_axis(scores, leaders, 1).ravel())
+    assert most_rows(recs) < n_users * n_items / 40
+
+
+def test_unlike_shared_accounts_return_only_their_best_pairs_from_a_task(spark):
+    chance = np.random.default_rng(9)
+    weights = (chance.random((400, 1200)) < np.array([0.6] * 8 + [0.005] * 392)[:, None]).astype(float)
+    weights[8 + np.arange(1200) % 392, np.arange(1200)] = 1
+    similarity = cosines(weights) - np.eye(1200)
+    nearest = CoViews(as_matrix(spark, weights)).nearest(3)
+    found = sorted(nearest.collect(), key=lambda row: (row.source_id, row.neighbor_rank))
+    leaders = np.argsort(-similarity.round(9), axis=1, kind="stable")[:, :3]
+    assert [row.target_id for row in found] == [name(item) for item in leaders.ravel()]
+    assert most_rows(nearest, "CoGroup") <= 1200 * (3 + 1) * 2
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
+def test_pruning_loses_no_strong_pair(spark, either_route, threshold):
+    weights = random_weights(3)
+    weights[:, 0], weights[:, 2] = 1, weights[:, 1]
+    weights[:, 3:] *= np.random.default_rng(6).integers(2, 5, (N_USERS, N_ITEMS - 3)) / 4
+    strong = np.argwhere(np.triu(cosines(weights).round(9), 1) >= threshold)
+    pairs = CoViews(as_matrix(spark, weights)).at_least(threshold)
+    assert sorted(row[:2] for row in pairs.collect()) == [(name(a), name(b)) for a, b in strong]
+
+
+def test_any_number_of_stop_words_is_skipped_and_pairs_form_across_them(spark):
+    texts = [("a", "The King's, the ÉTÉ", "w7 туман"), ("b", None, None)]
+    items = small_table(spark, texts, "content_id string, title string, description string")
+    stop_words = spark.range(20_000).selectExpr("if(id = 0, 'the', 'w' || id) AS word")
+    terms = {row.term for row in tfidf(items, stop_words, min_items=1).collect()}
+    assert terms == {"king", "été", "туман", "king été", "été туман"}
+
+
 def test_closest_held_item_matches_the_dense_maximum(spark, either_route):
     weights = random_weights(3)
     similarity, matrix = cosines(weights), as_matrix(spark, weights)

@@ -75,8 +75,9 @@ def test_sampled_evaluation_scores_the_cases_that_it_writes(spark, medium_dir, t
     assert float(read_csv(tmp_path / "roc_pr_points")[0]["pr_auc"]) == pytest.approx(summary.pr_auc)
 
 
-def test_rating_evaluation_matches_dense_correlations_of_the_train_side(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", **awkward_tables(n_views=4000))
+@pytest.mark.parametrize("n_views", [600, 4000])
+def test_rating_evaluation_matches_dense_correlations_of_the_train_side(spark, tmp_path, n_views):
+    data_dir = write_tables(tmp_path / "in", **awkward_tables(n_views=n_views))
     (summary,) = eval_rating_knn(spark, data_dir, str(tmp_path / "out")).collect()
     cases = spark.read.parquet(str(tmp_path / "out" / "cases")).toPandas()
     ratings = split_ratings_random(spark, data_dir).toPandas()
@@ -89,7 +90,7 @@ def test_rating_evaluation_matches_dense_correlations_of_the_train_side(spark, t
         (source,) = set(own.source_id)
         assert matrix.loc[user, source] > 0
         nearest = correlations[source].drop(source).nlargest(9)
-        assert dict(zip(own.content_id, own.score)) == pytest.approx(dict(nearest[nearest > 0]), abs=1e-9)
+        assert dict(zip(own.content_id, own.score)) == pytest.approx(dict(nearest), abs=1e-9)
         assert list(own.label) == list(own.content_id.isin(liked[liked.adventurer_id == user].content_id))
     assert summary.roc_auc == pytest.approx(pairwise_auc(cases.label, cases.score))
 

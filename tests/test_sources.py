@@ -5,12 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from tests.made_up import item, read_csv, write_tables
+from viewloom.concurrency import concurrently
 from viewloom.errors import InputError, StorageError
 from viewloom.operators.recommending.lists import parse_ragged_lines
 from viewloom.sources import list_files
+from viewloom.sources.filesystem import Location
 from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output
-from viewloom.sources.scratch import materialize, new_scratch_location
+from viewloom.sources.scratch import materialize, new_scratch_location, scratch_scope
 from viewloom.sources.tables import Tables
 
 
@@ -44,6 +46,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def stored() -> Location:
+        return Location(spark, materialize(spark.range(3)).inputFiles()[0])
+
+    before = stored()
+    with scratch_scope(spark):
+        inside = [stored(), *concurrently(spark, stored)]
+        assert all(table.exists() for table in inside)
+    assert [table.exists() for table in (before, *inside, stored())] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     # A stand-in for a session on a cluster, made up for the test.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -67,11 +80,26 @@ def test_wide_lists_come_back_exactly_and_a_missing_method_is_skipped(spark, tmp
     rows = [("007", "1e5", None), ("adventurer_id", "rec1", "rec2"), ("#x", ' a,"b" ', "two\nlines")]
     lists = small_table(spark, rows, "adventurer_id string, rec1 string, rec2 string")
     paths = {"kept": Output(spark, str(tmp_path)).csv("kept", lists), "lost": str(tmp_path / "lost")}
-    found = list_files.read_method_files(spark, paths, 2).collect()
+    found = list_files.read_method_files(spark, paths, multiline=True).collect()
     assert sorted(found) == sorted(("kept", *row) for row in rows)
     assert "skipping method lost" in caplog.text
 
 
+def test_one_large_list_file_is_read_by_many_tasks(spark, tmp_path, configure):
+    rows = [(f"{at:05d}", "1e5", None) for at in range(3000)]
+    lists = small_table(spark, rows, "adventurer_id string, rec1 string, rec2 string").coalesce(1)
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    found = list_files.read_lists(spark, Output(spark, str(tmp_path)).csv("lists", lists))
+    assert found.rdd.getNumPartitions() > 3
+    assert sorted(found.collect()) == rows
+
+
+def test_user_ids_come_back_as_written(spark, tmp_path):
+    users = small_table(spark, zip([" ", " a", "007", "adventurer_id"]), "adventurer_id string")
+    path = list_files.write_users(Output(spark, str(tmp_path)), "users", users)
+    assert sorted(list_files.read_users(spark, path).collect()) == users.collect()
+
+
 def test_ragged_lists_come_back_whole(spark, tmp_path):
     rows = [("007", rank, f"{1000 - rank:04d}") for rank in range(1, 901)] + [("b", 1, "x")]
     recs = small_table(spark, rows, "adventurer_id string, rec_rank int, content_id string")

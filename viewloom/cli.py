@@ -12,6 +12,7 @@ from viewloom.errors import ViewloomError
 from viewloom.registry import all_jobs
 from viewloom.session import build_session
 from viewloom.sources.output import Output
+from viewloom.sources.scratch import scratch_scope
 
 log = logging.getLogger("viewloom")
 
@@ -25,7 +26,8 @@ def run_job(
     job = (jobs or all_jobs())[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
-    return Output(spark, output_dir).parquet("result", job(spark, data_dir, **options))
+    with scratch_scope(spark):
+        return Output(spark, output_dir).parquet("result", job(spark, data_dir, **options))
 
 
 def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:

@@ -1,6 +1,4 @@
-"""Words and word pairs of free text."""
-
-from collections.abc import Collection
+"""The words of free text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,13 +7,6 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
-def words(text: Column, stop_words: Collection[str] = ()) -> Column:
-    """The lower-cased words of a text in order, without the stop words."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
-    return F.filter(found, lambda word: ~word.isin(*stop_words)) if stop_words else found
-
-
-def adjacent_pairs(tokens: Column) -> Column:
-    """Each token joined by a space to the one that follows it."""
-    pairs = F.transform(tokens, lambda token, at: F.concat(token, F.lit(" "), F.get(tokens, at + 1)))
-    return F.array_compact(pairs)
+def words(text: Column) -> Column:
+    """The lower-cased words of a text in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)

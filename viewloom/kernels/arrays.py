@@ -43,7 +43,7 @@ def dense(rows: np.ndarray, columns: np.ndarray, values: Values, shape: tuple) -
 def dense_rows(lists: Values, vocabulary: Values) -> np.ndarray:
     """A matrix with one row per list of (key, value) and one column per vocabulary entry."""
     rows, entries = entries_of(lists)
-    keys, values = entries.flatten()
+    keys, values, *_ = entries.flatten()
     return dense(rows, places(keys, vocabulary), values, (len(lists), len(vocabulary)))
 
 

@@ -18,13 +18,21 @@ def basket_products(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
     A row has a ``basket`` of (item, weight). If it has a ``split`` above 0, the basket is two pieces
     of one history that meet at that index, and only the products across them count.
+    If the entries have a ``reach`` and a ``need``, two items count only if each reaches the other's need.
     """
-    items = batch["basket"].flatten().field(ITEM).unique().sort()
+    entries = batch["basket"].flatten()
+    items = entries.field(ITEM).unique().sort()
     splits = numbers(batch["split"]) if "split" in batch.column_names else np.zeros(len(batch), dtype=int)
     is_compact = len(items) ** 2 <= CELL_BUDGET and not splits.any()
+    reach, need = np.zeros((2, len(items)))
+    if "reach" in entries.type.names:
+        at = places(entries.field(ITEM), items)
+        reach[at], need[at] = numbers(entries.field("reach")), numbers(entries.field("need"))
     for cells, sums in _dense_sums(batch, items) if is_compact else _sparse_sums(batch, items, splits):
         source, target = np.divmod(cells, len(items))
-        yield pa.record_batch({SOURCE: items.take(source), TARGET: items.take(target), "product": sums})
+        possible = (reach[source] >= need[target]) & (reach[target] >= need[source])
+        ends = {SOURCE: items.take(source[possible]), TARGET: items.take(target[possible])}
+        yield pa.record_batch({**ends, "product": sums[possible]})
 
 
 def _dense_sums(batch: pa.RecordBatch, items: pa.Array) -> Cells:

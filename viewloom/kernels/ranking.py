@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from viewloom.columns import ITEM, METHOD, SOURCE, USER
 from viewloom.functions.numeric import SCORE_SCALE
-from viewloom.kernels.arrays import Values, dense_rows, entries_of, strides, whole
+from viewloom.kernels.arrays import Values, dense_rows, entries_of, numbers, places, strides, whole
 
 RANKED_SCHEMA = f"{USER} string, rec_rank int, {ITEM} string, score double"
 RANKED_FIELDS = pa.schema(
@@ -47,17 +47,17 @@ def rank_baskets(
             yield best.append_column(METHOD, pa.repeat(method, len(best)))
 
 
-def rank_profiles(users: pa.Table, items: pa.Table, n: int) -> pa.Table:
-    """Multiply users' by items' ``vector`` and add the scores listed in the users' ``pairs``."""
+def rank_by_product(users: pa.Table, items: pa.Table, n: int) -> pa.Table:
+    """Multiply users' by items' dense ``vector``, leaving out the items that a user has ``seen``."""
     found = []
-    if len(items):
+    if len(users) and len(items):
         items = items.sort_by(ITEM)
-        features = entries_of(items["vector"])[1].field(0).unique()
-        loadings = dense_rows(items["vector"], features).T
-        for stride in strides(len(users), max(loadings.shape)):
+        loadings = _as_matrix(items["vector"]).T
+        for stride in strides(len(users), len(items)):
             batch = users[stride]
-            scores = dense_rows(batch["vector"], features) @ loadings
-            scores += dense_rows(batch["pairs"], items[ITEM])
+            scores = _as_matrix(batch["vector"]) @ loadings
+            row, seen = entries_of(batch["seen"])
+            scores[row, places(seen, items[ITEM])] = -np.inf
             found.append(best_items(batch[USER], items[ITEM], scores, n))
     return pa.Table.from_batches(found, RANKED_FIELDS)
 
@@ -71,3 +71,7 @@ def greatest_products(cases: pa.Table, items: pa.Table) -> pa.Table:
         products = dense_rows(cases["vector"][stride], features) @ loadings
         best[stride] = products.max(axis=1, initial=-np.inf)
     return cases.select([USER, SOURCE]).append_column("similarity", pa.array(best))
+
+
+def _as_matrix(vectors: Values) -> np.ndarray:
+    return numbers(whole(vectors).flatten()).astype(float).reshape(len(vectors), -1)

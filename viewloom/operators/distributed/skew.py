@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
 from viewloom.functions.randomness import DEFAULT_SEED, random_part
-from viewloom.limits import BASKET_ITEMS, GROUP_ROWS
+from viewloom.limits import BASKET_ITEMS, GROUP_ROWS, Limit
 from viewloom.operators.distributed.joins import among, lookup, not_among
 from viewloom.sources.scratch import materialize
 
@@ -36,10 +36,10 @@ def split_hot_groups(
     return not_among(rows, hot, *by), among(rows, hot, *by)
 
 
-def long_histories(pairs: DataFrame) -> DataFrame | None:
-    """The users with more items than one basket holds, with their ``n_items``; None without any."""
+def long_histories(pairs: DataFrame, limit: Limit = BASKET_ITEMS) -> DataFrame | None:
+    """The users with more items than the limit, with their ``n_items``; None without any."""
     sizes = pairs.groupBy(USER).agg(F.count("*").alias("n_items"))
-    long_users = materialize(sizes.where(F.col("n_items") > BASKET_ITEMS.of(pairs)))
+    long_users = materialize(sizes.where(F.col("n_items") > limit.of(pairs)))
     return None if long_users.isEmpty() else long_users
 
 

@@ -19,15 +19,15 @@ def map_tiles(
     schema: str,
     row_key: str,
     by: Sequence[str] = (),
-    pairs: DataFrame | None = None,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Call ``compare(rows, items)`` so that each row meets each item of its ``by`` group once.
 
     Every group's rows are hashed into bands and its items into blocks, as many as its size asks
     for, so a hot group becomes many tiles of the usual size. Both inputs are read twice.
 
-    ``pairs`` may hold a ``score`` for some combinations of ``row_key`` and item. Each row then has
-    those of the tile at hand in a list column ``pairs``.
+    ``seen`` may hold some combinations of ``row_key`` and item, with their ``by`` columns. Each row
+    then has its items of the tile at hand in a list column ``seen``.
     """
     sides = rows.select(*by, F.lit(True).alias("is_row")).union(items.select(*by, F.lit(False)))
     grid = sides.groupBy(*by).agg(
@@ -48,10 +48,20 @@ def map_tiles(
 
     row_copies = placed(rows, _band=own_band, _block=every(blocks))
     item_copies = placed(items, _block=own_block, _band=every(bands))
-    if pairs is not None:
-        listed = F.collect_list(F.struct(ITEM, "score")).alias("pairs")
-        in_block = placed(pairs, _block=own_block).groupBy(row_key, "_block").agg(listed)
-        row_copies = row_copies.join(in_block, [row_key, "_block"], "left")
-    tile = [*by, "_band", "_block"]
-    left, right = (spread(side.toDF(*side.columns), *tile) for side in (row_copies, item_copies))
+    if seen is not None:
+        visit = [row_key, *by, "_block"]
+        in_block = placed(seen, _block=own_block).groupBy(*visit).agg(F.collect_list(ITEM).alias("seen"))
+        row_copies = row_copies.join(in_block, visit, "left")
+    return meet_in_tiles(row_copies, item_copies, [*by, "_band", "_block"], compare, schema)
+
+
+def meet_in_tiles(
+    rows: DataFrame,
+    items: DataFrame,
+    tile: Sequence[str],
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``compare(rows, items)`` for each value of the ``tile`` columns, which must bound both."""
+    left, right = (spread(side.toDF(*side.columns), *tile) for side in (rows, items))
     return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(compare, schema)

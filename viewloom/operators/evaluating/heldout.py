@@ -10,7 +10,7 @@ from viewloom.operators.distributed.joins import among, fan_out, lookup
 from viewloom.operators.preparing import splits
 from viewloom.operators.recommending.coviews import CoViews
 from viewloom.operators.recommending.interactions import Interactions
-from viewloom.operators.recommending.item_knn import rating_neighbours
+from viewloom.operators.recommending.item_knn import full_rating_neighbours
 from viewloom.operators.recommending.unseen import first_unseen, sample_unseen
 from viewloom.sources.scratch import materialize
 
@@ -81,13 +81,17 @@ class ItemHoldout:
         pairs = among(self.pairs, self._tested_users, USER).withColumn("is_asked", F.lit(False))
         if asked is not None:
             pairs = pairs.union(asked.select(USER, ITEM, F.lit(0), F.lit(0), F.lit(True)))
-        pairs = self.train.colocated(pairs).withColumn(TARGET, F.when(F.col("n_train") > 0, F.col(ITEM)))
+        pairs, is_train = self.train.colocated(pairs), F.col("n_train") > 0
+        # Popular items are hot among the pairs and fillers among the neighbourhoods. Spark can split
+        # both sides only of an inner join.
+        neighbourhoods = self._neighbourhoods().withColumnRenamed(TARGET, ITEM)
+        linked = lookup(pairs.where(is_train), neighbourhoods, ITEM, "inner")
         reached = F.coalesce(SOURCE, ITEM)
         is_own = reached == F.col(ITEM)
         is_held_out = F.max(is_own & (F.col("n_test") > 0))
         is_trained = F.max(is_own & (F.col("n_train") > 0))
         return (
-            lookup(pairs, self._neighbourhoods(), TARGET)
+            linked.unionByName(pairs.where(~is_train), allowMissingColumns=True)
             .groupBy(USER, reached.alias(ITEM))
             .agg(
                 F.when(is_held_out, 1).when(~is_trained, 0).alias("label"),
@@ -115,14 +119,14 @@ def rating_cases(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cases from ratings with a ``side``: the neighbours of one random train item per user.
 
     A neighbour's score is its similarity, and its label says whether the user rated it well on the
-    test side. Users without such a rating are not tested.
+    test side. Every user with such a rating and a train item gets a full neighbourhood of cases.
     """
     train = ratings.where(F.col("side") == splits.TRAIN)
     liked = ratings.where((F.col("side") == splits.TEST) & (F.col("rating") >= LIKED_RATING))
     # The split ordered pairs by the same seed, so the draw hashes its keys in the opposite order.
     drawn = F.min_by(ITEM, F.struct(random_key(ITEM, USER, seed=seed), ITEM)).alias(SOURCE)
     sources = among(train, liked.select(USER).distinct(), USER).groupBy(USER).agg(drawn)
-    neighbours = rating_neighbours(train).withColumnRenamed(TARGET, ITEM)
+    neighbours = full_rating_neighbours(train).withColumnRenamed(TARGET, ITEM)
     cases = lookup(sources, neighbours, SOURCE, "inner").join(liked, [USER, ITEM], "left")
     label = holds(F.col("rating") >= LIKED_RATING).cast("int")
     return cases.select(USER, SOURCE, ITEM, label.alias("label"), F.col("similarity").alias("score"))

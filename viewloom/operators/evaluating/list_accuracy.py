@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, METHOD, USER
 from viewloom.functions.numeric import compared, ratio, total, whole_quotient
-from viewloom.operators.distributed.joins import fan_out, lookup, not_among, with_figures
+from viewloom.operators.distributed.joins import fan_out, lookup, with_figures
 from viewloom.operators.distributed.ordering import ranked
 from viewloom.operators.evaluating.curves import INNER_TENTHS, confusion, with_best_f1
 from viewloom.operators.recommending.lists import slots_of, to_long
@@ -41,20 +41,20 @@ def macro_precision_recall(
 ) -> DataFrame:
     """Mean ``precision`` and ``recall`` over the lists that hold an item and whose user has likes.
 
-    ``scope_violations`` counts the slots of all lists that hold an item outside ``scope``.
+    Both are null without such a list. ``scope_violations`` counts the slots of all lists that hold
+    an item outside ``scope``.
     """
     slots = lookup(marked_slots(lists, likes), scope.select(ITEM, F.lit(1).alias("in_scope")), ITEM)
     n_filled = sum(F.col("items")[at].isNotNull().cast("int") for at in range(len(slots_of(lists))))
     is_hit = F.col("is_liked") & (F.array_position("items", F.col(ITEM)) == F.col("slot_no"))
     n_evaluated = _count_lists(_has_likes() & (n_filled > 0))
     is_violation = F.col(ITEM).isNotNull() & F.col("in_scope").isNull()
-    figures = slots.groupBy(*by).agg(
+    return slots.groupBy(*by).agg(
         n_evaluated.alias("n_evaluated"),
         ratio(total(1 / n_filled, is_hit), n_evaluated).alias("precision"),
         ratio(total(1 / F.col("n_likes"), is_hit), n_evaluated).alias("recall"),
         F.count_if(is_violation).alias("scope_violations"),
     )
-    return figures.where(F.col("n_evaluated") > 0)
 
 
 def rank_by_lift(figures: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def credited_precision(
     lists: DataFrame, likes: DataFrame, similarity: ItemSimilarity, min_similarity: float
 ) -> DataFrame:
     """Precision in which a miss earns its greatest similarity to a liked item, if high enough."""
-    misses = not_among(to_long(lists).select(USER, ITEM).distinct(), likes, USER, ITEM)
+    misses = to_long(lists).select(USER, ITEM).distinct().join(likes, [USER, ITEM], "anti")
     closest = similarity.to_closest(misses, likes).withColumnRenamed("similarity", "credit")
     credits = closest.where(compared("credit") >= min_similarity)
 

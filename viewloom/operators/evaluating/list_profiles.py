@@ -10,8 +10,8 @@ from viewloom.columns import ITEM, METHOD, USER
 from viewloom.functions.engagement import LIKED_SHARE
 from viewloom.functions.numeric import holds, percent, ratio, total
 from viewloom.functions.reshaping import stacked
-from viewloom.operators.distributed.joins import among, lookup
-from viewloom.operators.distributed.ordering import top_per_group
+from viewloom.operators.distributed.joins import among, fan_out, lookup
+from viewloom.operators.distributed.ordering import in_order, top_per_group
 from viewloom.operators.preparing.views import views_per_item, with_watch_pct
 from viewloom.operators.recommending.lists import slots_of, to_long
 from viewloom.sources.scratch import materialize
@@ -54,12 +54,10 @@ def overlap(lists: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("shared_pairs"))
     )
     own = shared.where("method_a = method_b").select("method_a", F.col("shared_pairs").alias("pairs_a"))
-    methods = _mentions(lists).groupBy(METHOD).agg(F.count(ITEM))
-    others = methods.toDF("method_b", "items_b").agg(F.collect_list(F.struct("method_b", "items_b")))
+    methods = in_order(_mentions(lists).groupBy(METHOD).agg(F.count(ITEM).alias("n_items")), [METHOD], "no")
+    slots = fan_out(methods.rows.drop("no").toDF("method_a", "items_a"), F.lit(methods.count), "no")
     return (
-        methods.toDF("method_a", "items_a")
-        .withColumn("others", others.scalar())
-        .select("method_a", "items_a", F.inline("others"))
+        slots.join(methods.rows.toDF("method_b", "items_b", "no"), "no")
         .where("method_a <> method_b")
         .join(own, "method_a", "left")
         .join(shared, ["method_a", "method_b"], "left")

@@ -4,47 +4,34 @@ An ordinary user's items form a basket of bounded size, whose products are summe
 holds it; only the sums are shuffled. A shared account that has watched much of the catalogue would
 link nearly every pair, so the longest histories are never multiplied out. Each item carries those
 users' weights as a short vector instead, and items that these vectors cannot tell apart are
-compared once, as one kind. Every user still counts in full.
+compared once, as one kind. Kinds meet in tiles, which return only the pairs that can make the
+result. Every user still counts in full.
 """
 
-from collections.abc import Callable
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
-from viewloom.functions.numeric import compared, ratio, sparse_dot
+from viewloom.functions.numeric import SCORE_SCALE, compared, ratio, sparse_dot
+from viewloom.kernels.kinds import PAIRS_SCHEMA, Cosine, similar_pairs
 from viewloom.kernels.products import PRODUCTS_SCHEMA, basket_products
 from viewloom.limits import FACTORED_USERS
 from viewloom.operators.distributed.joins import among, lookup, not_among, spread
 from viewloom.operators.distributed.ordering import top_per_group
-from viewloom.operators.distributed.skew import in_pieces, long_histories
+from viewloom.operators.distributed.skew import in_pieces
+from viewloom.operators.distributed.tiles import map_tiles
 from viewloom.operators.recommending.interactions import Interactions, map_baskets
 from viewloom.operators.recommending.similarity import ItemSimilarity
 from viewloom.sources.scratch import materialize
 
-# From the inner product of two items and the ``total`` and ``squares`` of each one's weights to
-# their similarity. It must be symmetric and must not fall as the product rises.
-Measure = Callable[[Column, Column, Column], Column]
 
-
-def cosine(product: Column, source: Column, target: Column) -> Column:
-    return ratio(product, F.sqrt(source["squares"] * target["squares"]), default=0)
-
-
-def centred_cosine(n_users: int) -> Measure:
-    """The cosine after subtracting from each item its mean over all users, zeros included."""
-    n = float(n_users)
-
-    def scatter(item: Column) -> Column:
-        return F.greatest(n * item["squares"] - item["total"] * item["total"], F.lit(0.0))
-
-    def measure(product: Column, source: Column, target: Column) -> Column:
-        centred = n * product - source["total"] * target["total"]
-        return ratio(centred, F.sqrt(scatter(source) * scatter(target)), default=0)
-
-    return measure
+def similarity_of(measure: Cosine, product: Column, source: Column, target: Column) -> Column:
+    """The similarity of two items from their inner product and their summaries."""
+    numerator, square = measure.terms(product, source, target)
+    return ratio(numerator, F.sqrt(F.greatest(square, F.lit(0.0))), default=0)
 
 
 class CoViews:
@@ -55,7 +42,7 @@ class CoViews:
     """
 
     def __init__(self, matrix: Interactions):
-        cells, items, long_users = matrix.cells, matrix.items.drop("n_users"), matrix.long_users
+        cells, items, long_users = matrix.cells, matrix.items.drop("n_users", "peak"), matrix.long_users
         self._factored = _users_to_factor(matrix)
         if self._factored:
             items = materialize(_with_factored_weights(items, cells, self._factored))
@@ -63,9 +50,10 @@ class CoViews:
             cells, long_users = cells.where(is_multiplied), long_users.where(is_multiplied)
             long_users = None if long_users.isEmpty() else long_users
         self._items = items.select(ITEM, F.struct(*items.drop(ITEM).columns).alias("summary"))
+        self._matrix, self._cells, self._long_users = matrix, cells, long_users
         self._products = _pair_products(cells, long_users)
 
-    def nearest(self, k: int, measure: Measure = cosine) -> DataFrame:
+    def nearest(self, k: int, measure: Cosine = Cosine()) -> DataFrame:
         """Each item's ``k`` most similar others that share a user, with ``neighbor_rank``."""
         order = [-compared("similarity"), TARGET]
         pairs = _both_ways(self._measured(self._products, measure))
@@ -73,19 +61,29 @@ class CoViews:
             # Within a kind the smallest ids win every tie. One more than k is kept, because an
             # item may find itself among them.
             leaders = top_per_group(self._members, ["kind"], [ITEM], k + 1, "_rank")
-            kind_pairs = _both_ways(self._measured(self._kind_pairs, measure)).distinct()
-            to_items = _expand(kind_pairs, TARGET, leaders)
+            leaders = materialize(lookup(leaders, self._kinds.withColumnRenamed(ITEM, "kind"), "kind"))
+            to_items = _tiled_pairs(self._kinds, leaders, measure, k=k + 1)
             best = top_per_group(to_items, [SOURCE], order, k + 1, "_rank").drop("_rank")
             pairs = _merge(pairs, _expand(best, SOURCE, self._members))
         return top_per_group(pairs, [SOURCE], order, k, "neighbor_rank")
 
     def at_least(self, threshold: float) -> DataFrame:
-        """All pairs whose cosine reaches a positive threshold, the smaller item as source."""
-        is_strong = compared("similarity") >= threshold
-        pairs = self._measured(self._products, cosine).where(is_strong)
+        """All pairs whose cosine reaches a positive threshold, the smaller item as source.
+
+        Two exact filters drop pairs before any shuffle. An inner product is at most one item's total
+        times the other's peak weight, which rules out items of very different sizes. And an item
+        cannot get further through the factored users than their share of its length.
+        """
+        least, length = threshold - 1 / SCORE_SCALE, F.sqrt("squares")
+        bounds = (F.col("total") / length).alias("reach"), (least * length / F.col("peak")).alias("need")
+        cells = lookup(self._cells, self._matrix.items.select(ITEM, *bounds), ITEM)
+        pairs = self._measured(_pair_products(cells, self._long_users), Cosine())
+        pairs = pairs.where(compared("similarity") >= threshold)
         if not self._factored:
             return pairs
-        kind_pairs = _both_ways(self._measured(self._kind_pairs, cosine).where(is_strong))
+        vector = F.map_from_entries("summary.factored")
+        kinds = self._kinds.where(F.sqrt(sparse_dot(vector, vector) / F.col("summary.squares")) >= least)
+        kind_pairs = _tiled_pairs(kinds, kinds, Cosine(), threshold=threshold)
         from_items = spread(_expand(kind_pairs, SOURCE, self._members), SOURCE, TARGET)
         between_items = _expand(from_items, TARGET, self._members)
         return _merge(pairs, between_items.where(F.col(SOURCE) < F.col(TARGET)))
@@ -93,7 +91,7 @@ class CoViews:
     def cosines(self) -> ItemSimilarity:
         """The cosine of every pair of different items."""
         pairs = self._with_summaries(self._products)
-        link = cosine(F.col("product"), F.col("source"), F.col("target"))
+        link = similarity_of(Cosine(), F.col("product"), F.col("source"), F.col("target"))
         links = _both_ways(pairs.select(SOURCE, TARGET, link.alias("similarity")))
         if not self._factored:
             return ItemSimilarity(links)
@@ -115,24 +113,16 @@ class CoViews:
         kinds = self._kinds.withColumnRenamed(ITEM, "kind")
         return materialize(lookup(self._items, kinds, "summary", "inner").select("kind", ITEM))
 
-    @cached_property
-    def _kind_pairs(self) -> DataFrame:
-        """Kinds that share a factored user, each with itself too, as if they shared no other."""
-        weights = _factored_weights(self._kinds).select(USER, ITEM, "weight")
-        pairs = _pair_products(weights, long_histories(weights))
-        linked = pairs.select(SOURCE, TARGET).union(self._kinds.select(ITEM, ITEM))
-        return linked.withColumn("product", F.lit(0.0))
-
     def _with_summaries(self, pairs: DataFrame) -> DataFrame:
         pairs = lookup(pairs, self._items.toDF(SOURCE, "source"), SOURCE, "inner")
         return lookup(pairs, self._items.toDF(TARGET, "target"), TARGET, "inner")
 
-    def _measured(self, pairs: DataFrame, measure: Measure) -> DataFrame:
+    def _measured(self, pairs: DataFrame, measure: Cosine) -> DataFrame:
         source, target, product = F.col("source"), F.col("target"), F.col("product")
         if self._factored:
             vectors = (F.map_from_entries(end["factored"]) for end in (source, target))
             product = product + sparse_dot(*vectors)
-        similarity = measure(product, source, target).alias("similarity")
+        similarity = similarity_of(measure, product, source, target).alias("similarity")
         return self._with_summaries(pairs).select(SOURCE, TARGET, product.alias("product"), similarity)
 
 
@@ -156,6 +146,15 @@ def _factored_weights(items: DataFrame) -> DataFrame:
     return items.select(ITEM, "summary", F.inline("summary.factored"))
 
 
+def _tiled_pairs(sources: DataFrame, targets: DataFrame, measure: Cosine, **wanted) -> DataFrame:
+    """Wanted pairs of items that share a factored user, measured as if they shared no other."""
+
+    def compare(band: pa.Table, block: pa.Table) -> pa.Table:
+        return similar_pairs(band, block, measure, **wanted)
+
+    return map_tiles(sources, targets, compare, PAIRS_SCHEMA, row_key=ITEM)
+
+
 def _pair_products(cells: DataFrame, long_users: DataFrame | None) -> DataFrame:
     """Inner products of the items that share a user, the smaller item as source."""
     if long_users is None:
@@ -168,7 +167,7 @@ def _pair_products(cells: DataFrame, long_users: DataFrame | None) -> DataFrame:
 
 def _products_in_pieces(cells: DataFrame, long_users: DataFrame) -> DataFrame:
     """Long histories are cut into baskets. Each of them, and every two, are a unit of work."""
-    basket = F.collect_list(F.struct(ITEM, "weight")).alias("basket")
+    basket = F.collect_list(F.struct(*cells.drop(USER).columns)).alias("basket")
     baskets = in_pieces(cells, long_users).groupBy(USER, "piece").agg(basket)
     units = lookup(baskets, baskets.toDF(USER, "other_piece", "other_basket"), USER, "inner")
     is_across = F.col("piece") < F.col("other_piece")

@@ -9,13 +9,13 @@ from pyspark.sql.types import StringType, StructType
 from viewloom.columns import ITEM, USER
 from viewloom.functions.numeric import array_sum
 from viewloom.kernels.distances import DISTANCES_SCHEMA, nearest_distances, rank_by_closeness
-from viewloom.kernels.ranking import RANKED_SCHEMA
 from viewloom.operators.distributed.joins import among, lookup, not_among, spread
 from viewloom.operators.distributed.ordering import top_per_group
 from viewloom.operators.distributed.skew import long_histories
 from viewloom.operators.distributed.tiles import map_tiles
 from viewloom.operators.preparing.views import with_watch_pct
 from viewloom.operators.recommending.scoring import best_scores
+from viewloom.operators.recommending.slabs import search_slabs
 from viewloom.sources.scratch import materialize
 
 _LANGUAGE = "language_code"
@@ -53,22 +53,36 @@ class ViewingHistory:
     def recommend(
         self, users: DataFrame, candidates: DataFrame, points: DataFrame, k: int, n: int
     ) -> DataFrame:
-        """Each user's ``n`` closest unseen candidates in their language."""
+        """Each user's ``n`` closest unseen candidates in their language.
+
+        The gap in mean age, which is not scaled, is most of a distance and never more than all of
+        it. So candidates whose audiences are far younger or older are skipped unseen.
+        """
         short, long = self._by_length(points)
         languages = users.select(USER, F.col("primary_language").alias(_LANGUAGE))
-        candidates = candidates.select(_LANGUAGE, ITEM, "point")
+        candidates = candidates.select(_LANGUAGE, ITEM, "point", F.col("point.avg_age").alias("level"))
         entries = F.collect_list(F.struct(ITEM, "copies", "point")).alias("history")
-        scores = map_tiles(
-            materialize(short.groupBy(USER).agg(entries).join(languages, USER)),
+        histories = short.groupBy(USER).agg(entries).where(F.array_max("history.copies") > 0)
+
+        def ceiling(youngest: Column, oldest: Column) -> Column:
+            def gaps(entry: Column) -> Column:
+                age, copies = entry["point"]["avg_age"], F.least(entry["copies"], F.lit(k)).cast("int")
+                return F.array_repeat(F.greatest(youngest - age, age - oldest, F.lit(0.0)), copies)
+
+            n_views = F.least(array_sum(F.col("history.copies")), F.lit(k))
+            return -array_sum(F.slice(F.sort_array(F.flatten(F.transform("history", gaps))), 1, k)) / n_views
+
+        scores = search_slabs(
+            materialize(histories.join(languages, USER)),
             candidates,
             lambda band, block: rank_by_closeness(band, block, k, n),
-            RANKED_SCHEMA,
-            row_key=USER,
+            ceiling,
+            n,
             by=[_LANGUAGE],
-        ).drop("rec_rank")
+        )
         if long is not None:
             offered = lookup(candidates, among(languages, self._long_users, USER), _LANGUAGE, "inner")
-            distances = _tiled_distances(not_among(offered, long, USER, ITEM), long, k)
+            distances = _tiled_distances(offered.join(long, [USER, ITEM], "anti"), long, k)
             scores = scores.union(distances.select(USER, ITEM, -F.col("distance")))
         return best_scores(scores, n).select(USER, "rec_rank", ITEM, F.abs("score").alias("distance"))
 

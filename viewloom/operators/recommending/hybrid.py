@@ -1,6 +1,6 @@
 """The recommenders that share one engagement matrix: collaborative, content, hybrid, popular."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, USER
 from viewloom.errors import ParameterError
 from viewloom.functions.numeric import ratio
-from viewloom.operators.distributed.joins import among, lookup
+from viewloom.operators.distributed.joins import lookup
 from viewloom.operators.distributed.ordering import top
 from viewloom.operators.preparing.views import watch_weights
 from viewloom.operators.recommending.coviews import CoViews
@@ -35,9 +35,7 @@ class EngagementModel:
     With ``stop_words``, item features include title and description, if the catalogue has both.
     """
 
-    def __init__(
-        self, views: DataFrame, catalogue: DataFrame, stop_words: Collection[str] | None = None
-    ):
+    def __init__(self, views: DataFrame, catalogue: DataFrame, stop_words: DataFrame | None = None):
         self.weights = materialize(watch_weights(views, catalogue))
         self._matrix = Interactions(self.weights, "weight")
         self._catalogue = catalogue
@@ -80,19 +78,19 @@ class EngagementModel:
 
     def recommend(self, blend: Blend, n: int, users: DataFrame | None = None) -> DataFrame:
         """The ``n`` best unseen items of all users with a history, or of those among ``users``."""
-        return self._recommender.recommend(self._histories(users), blend, n)
+        return self._recommender.recommend(self._matrix.of_users(users), blend, n)
 
     def recommend_each(
         self, methods: Mapping[str, Blend], n: int, users: DataFrame | None = None
     ) -> DataFrame:
         """Like :meth:`recommend` for several blends in one pass, tagged by ``method_name``."""
-        return self._recommender.recommend_each(self._histories(users), methods, n)
+        return self._recommender.recommend_each(self._matrix.of_users(users), methods, n)
 
     def recommend_with_popularity(
         self, n: int, popularity_weight: float, users: DataFrame | None = None
     ) -> DataFrame:
         """Mix the collaborative score, over the user's best, with popularity, over the greatest."""
-        histories, blend = self._histories(users), self.blend(collaborative=1 - popularity_weight)
+        histories, blend = self._matrix.of_users(users), self.blend(collaborative=1 - popularity_weight)
         best = self._recommender.recommend(histories, self.blend(collaborative=1.0), 1)
         # A best score of 0 means that all the user's scores are 0 at any scale.
         scale = best.select(USER, ratio(F.lit(1.0), "score", default=1).alias("scale"))
@@ -110,12 +108,9 @@ class EngagementModel:
     def popular_unseen(self, users: DataFrame, n: int) -> DataFrame:
         """The ``n`` most popular items outside the history of each user, also an empty one."""
         items = number_items(self.popularity, [-F.col("popularity"), ITEM])
-        found = first_unseen(users, self._histories(users), items, n)
+        found = first_unseen(users, self._matrix.of_users(users), items, n)
         return found.select(USER, "rec_rank", ITEM, "popularity")
 
     @cached_property
     def _recommender(self) -> Recommender:
         return Recommender(self._matrix)
-
-    def _histories(self, users: DataFrame | None) -> DataFrame:
-        return self.weights if users is None else among(self.weights, users, USER)

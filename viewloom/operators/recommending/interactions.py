@@ -11,7 +11,7 @@ from viewloom.columns import ITEM, USER
 from viewloom.kernels.arrays import whole
 from viewloom.kernels.baskets import gather_baskets
 from viewloom.limits import BASKET_ITEMS, BLOCK_ITEMS
-from viewloom.operators.distributed.joins import spread
+from viewloom.operators.distributed.joins import among, spread
 from viewloom.operators.distributed.ordering import Ordered
 from viewloom.operators.distributed.skew import in_pieces, long_histories
 from viewloom.operators.recommending.unseen import number_items
@@ -33,13 +33,14 @@ class Interactions:
 
     @cached_property
     def items(self) -> DataFrame:
-        """Each item with its ``n_users`` and the ``total`` and ``squares`` of its weights."""
+        """Each item with its ``n_users`` and the ``total``, ``squares`` and ``peak`` of its weights."""
         weight = F.col("weight")
         return materialize(
             self.cells.groupBy(ITEM).agg(
                 F.count("*").alias("n_users"),
                 F.sum(weight).alias("total"),
                 F.sum(weight * weight).alias("squares"),
+                F.max(weight).alias("peak"),
             )
         )
 
@@ -65,6 +66,10 @@ class Interactions:
             return None
         return long_histories(self.cells)
 
+    def of_users(self, users: DataFrame | None) -> DataFrame:
+        """The cells of some users, or all of them for None."""
+        return self.cells if users is None else among(self.cells, users, USER)
+
     def colocated(self, cells: DataFrame) -> DataFrame:
         """Spread cells over all tasks, keeping each history, or each piece of a long one, together.
 
@@ -78,7 +83,7 @@ class Interactions:
 def map_baskets(
     cells: DataFrame, process: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Pass batches of users, each with a ``basket`` of item and weight, through ``process``.
+    """Pass batches of users, each with a ``basket`` of their cells' other columns, through ``process``.
 
     Every history must be known to be bounded. Sorting the cells and cutting them inside the task is
     faster than aggregating them into arrays.
@@ -88,5 +93,5 @@ def map_baskets(
         for baskets in gather_baskets(batches):
             yield from process(baskets)
 
-    by_user = cells.select(USER, ITEM, "weight").repartition(USER).sortWithinPartitions(USER)
+    by_user = cells.repartition(USER).sortWithinPartitions(USER)
     return by_user.mapInArrow(run, schema)

@@ -1,13 +1,11 @@
 """Feature vectors of items, as rows of item, ``feature_name`` and ``feature_value``."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
-from viewloom.functions.text import adjacent_pairs, words
-from viewloom.operators.distributed.joins import lookup, spread, with_figures
+from viewloom.functions.text import words
+from viewloom.operators.distributed.joins import lookup, not_among, spread, with_figures
 from viewloom.operators.recommending.similarity import ItemSimilarity
 from viewloom.sources.scratch import materialize
 
@@ -38,22 +36,25 @@ def attribute_features(items: DataFrame) -> DataFrame:
 
 def tfidf(
     items: DataFrame,
-    stop_words: Collection[str],
+    stop_words: DataFrame,
     vocabulary_size: int = 100,
     min_items: int = 2,
     max_items_pct: int = 80,
 ) -> DataFrame:
     """``term``, ``term_count`` and unit-length TF-IDF ``weight`` for each item's whole text.
 
-    Terms are words and adjacent word pairs. The vocabulary holds the most frequent terms among
-    those found in at least ``min_items`` items and at most ``max_items_pct`` percent of them.
+    Terms are the words that are no ``word`` of ``stop_words``, and the pairs of them that are then
+    adjacent. The vocabulary holds the most frequent terms among those found in at least
+    ``min_items`` items and at most ``max_items_pct`` percent of them.
     """
     n_items = items.count()
     text = F.concat_ws(" ", *TEXT_COLUMNS)
     # Shuffling the texts by item moves fewer bytes than shuffling their terms would.
-    tokens = spread(items, ITEM).select(ITEM, words(text, stop_words).alias("tokens"))
-    terms = F.explode(F.concat("tokens", adjacent_pairs(F.col("tokens")))).alias("term")
-    counts = tokens.select(ITEM, terms).groupBy(ITEM, "term").agg(F.count("*").alias("term_count"))
+    tokens = spread(items, ITEM).select(ITEM, F.posexplode(words(text)).alias("place", "word"))
+    following = F.lead("word").over(Window.partitionBy(ITEM).orderBy("place"))
+    paired = not_among(tokens, stop_words, "word").withColumn("pair", F.concat("word", F.lit(" "), following))
+    terms = paired.select(ITEM, F.explode(F.array("word", "pair")).alias("term")).dropna()
+    counts = terms.groupBy(ITEM, "term").agg(F.count("*").alias("term_count"))
     counts = materialize(counts)
     n_holders = F.col("n_holders")
     vocabulary = (
@@ -64,11 +65,11 @@ def tfidf(
         .limit(vocabulary_size)
     )
     weight = F.col("term_count") * (1 + F.log((1 + n_items) / (1 + n_holders)))
-    known = counts.join(F.broadcast(vocabulary), "term")
+    known = lookup(counts, vocabulary, "term", "inner")
     return known.select(ITEM, "term", "term_count", _unit_length(weight).alias("weight"))
 
 
-def text_features(items: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def text_features(items: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The TF-IDF weights of :func:`tfidf` as features."""
     feature = _feature(F.concat(F.lit("term_"), "term"), F.col("weight"))
     return tfidf(items, stop_words).select(ITEM, feature.alias("feature")).select(ITEM, "feature.*")

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, PUBLISHER, SOURCE, TARGET, USER
-from viewloom.functions.numeric import compared
-from viewloom.operators.distributed.joins import among, lookup, not_among
+from viewloom.functions.numeric import compared, ratio
+from viewloom.kernels.kinds import Cosine
+from viewloom.operators.distributed.joins import among, lookup, not_among, with_figures
 from viewloom.operators.distributed.ordering import top_per_group
-from viewloom.operators.recommending.coviews import CoViews, centred_cosine
+from viewloom.operators.recommending.coviews import CoViews, similarity_of
 from viewloom.operators.recommending.interactions import Interactions
 from viewloom.operators.recommending.scoring import Recommender
 from viewloom.operators.recommending.similarity import ItemSimilarity
@@ -22,10 +23,14 @@ _QUALIFIER = "/"
 
 
 def recommend_neighbours(
-    matrix: Interactions, n: int, k: int = VIEW_NEIGHBOURS, full_lists_only: bool = False
+    matrix: Interactions,
+    n: int,
+    k: int = VIEW_NEIGHBOURS,
+    full_lists_only: bool = False,
+    users: DataFrame | None = None,
 ) -> DataFrame:
-    """Each user's ``n`` best unseen items when an item is similar only to its ``k`` neighbours."""
-    histories = matrix.cells
+    """The ``n`` best unseen items of all or some users, when an item has only ``k`` similar ones."""
+    histories = matrix.of_users(users)
     if full_lists_only:
         n_unseen = matrix.items.agg(F.count("*")).scalar() - F.col("count")
         histories = not_among(histories, histories.groupBy(USER).count().where(n_unseen < n), USER)
@@ -61,7 +66,7 @@ def recommend_per_publisher(
         .agg(F.sum("similarity").alias("score"))
         .select(F.substring_index(USER, _QUALIFIER, 1).alias(PUBLISHER), plain(USER), plain(ITEM), "score")
     )
-    candidates = not_among(scores, seen, USER, ITEM)
+    candidates = scores.join(seen, [USER, ITEM], "anti")
     best = top_per_group(candidates, [PUBLISHER, USER], [-compared("score"), ITEM], n, "rec_rank")
     return best.select(PUBLISHER, USER, "rec_rank", ITEM, "score")
 
@@ -71,11 +76,35 @@ def rating_neighbours(ratings: DataFrame, k: int = RATING_NEIGHBOURS) -> DataFra
 
     Ratings are positive, so items without a common rater are never positively similar.
     """
-    measure = centred_cosine(ratings.select(USER).distinct().count())
+    measure = Cosine(ratings.select(USER).distinct().count())
     nearest = CoViews(Interactions(ratings, "rating")).nearest(k, measure)
     return nearest.where(compared("similarity") > 0).drop("product")
 
 
+def full_rating_neighbours(ratings: DataFrame, k: int = RATING_NEIGHBOURS) -> DataFrame:
+    """Each item's ``k`` nearest others by mean-centred ratings, however dissimilar they are.
+
+    Without a common rater, the similarity is minus the product of the two items' means over their
+    deviations. So the same few items are the best unrelated neighbours of every item.
+    """
+    n_users, matrix = ratings.select(USER).distinct().count(), Interactions(ratings, "rating")
+    measure, summary = Cosine(n_users), F.struct("total", "squares")
+    mean_square = F.col("total") * F.col("total")
+    steadiness = ratio(mean_square, n_users * F.col("squares") - mean_square, default=0)
+    fillers = matrix.items.orderBy(compared(steadiness), ITEM).limit(k + 1)
+    listed = F.collect_list(F.struct(F.col(ITEM).alias(TARGET), summary.alias("target"))).alias("fillers")
+    unrelated = (
+        with_figures(matrix.items, fillers.agg(listed))
+        .select(ITEM, summary.alias("source"), F.inline("fillers"))
+        .where(F.col(ITEM) != F.col(TARGET))
+        .select(ITEM, TARGET, similarity_of(measure, F.lit(0.0), F.col("source"), F.col("target")))
+    )
+    # A filler that does share a rater is undervalued here, and loses to its true figure or to k others.
+    pairs = CoViews(matrix).nearest(k, measure).select(SOURCE, TARGET, "similarity").union(unrelated)
+    merged = pairs.groupBy(SOURCE, TARGET).agg(F.max("similarity").alias("similarity"))
+    return top_per_group(merged, [SOURCE], [-compared("similarity"), TARGET], k, "neighbor_rank")
+
+
 def recommend_per_rating(ratings: DataFrame, k: int = RATING_NEIGHBOURS) -> DataFrame:
     """For each rating, as ``source_id``, the item's neighbours that the user has not rated."""
     sources = ratings.select(USER, F.col(ITEM).alias(SOURCE))

@@ -1,10 +1,9 @@
 """Recommending to every user the unseen items most similar to their history.
 
 A user's score for an item is the sum, over the items in their history, of weight times similarity.
-No route below produces a row for each user and item.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -16,30 +15,28 @@ from viewloom.columns import ITEM, METHOD, SOURCE, TARGET, USER
 from viewloom.errors import ParameterError
 from viewloom.functions.numeric import compared
 from viewloom.kernels.arrays import dense, numbers, places
-from viewloom.kernels.ranking import RANKED_SCHEMA, rank_baskets, rank_profiles
-from viewloom.operators.distributed.joins import lookup, not_among
+from viewloom.kernels.ranking import RANKED_SCHEMA, rank_baskets
+from viewloom.limits import FOLLOWED_LINKS
+from viewloom.operators.distributed.joins import lookup
 from viewloom.operators.distributed.ordering import top_per_group
-from viewloom.operators.distributed.tiles import map_tiles
 from viewloom.operators.recommending.interactions import Interactions, map_baskets
-from viewloom.operators.recommending.similarity import Blend, ItemSimilarity, blended, feature_entries
+from viewloom.operators.recommending.similarity import Blend, ItemSimilarity
+from viewloom.operators.recommending.tiled_scores import tiled_scores
 from viewloom.operators.recommending.unseen import first_unseen
-from viewloom.sources.scratch import materialize
-
-# The factor that every user holds once, and every item by its bias.
-_BIAS_FACTOR = "bias"
 
 
 class Recommender:
     """Ranks the items of a matrix, all of them whatever their score, for any of its users.
 
-    If the items fit one block, their similarities are broadcast. Otherwise links are followed by
-    joins and factors are multiplied tile by tile.
+    If the items fit one block, their similarities are broadcast. Otherwise short lists of neighbours
+    are followed by a join, and any other similarity is multiplied tile by tile.
     """
 
     def __init__(self, matrix: Interactions):
         self._matrix = matrix
         self._items, self._block = matrix.items.select(ITEM), matrix.item_block
         self._fetched: dict[ItemSimilarity, np.ndarray] = {}
+        self._stored: dict[ItemSimilarity, ItemSimilarity] = {}
 
     def recommend(
         self, histories: DataFrame, blend: Blend, n: int, bias: DataFrame | None = None
@@ -65,11 +62,21 @@ class Recommender:
             raise ParameterError("blend weights must not be negative")
         if self._block is not None:
             return self._by_broadcast(histories, methods, n, bias)
-        lists = [
-            self._by_shuffle(histories, blended(blend), n, bias).withColumn(METHOD, F.lit(method))
-            for method, blend in methods.items()
-        ]
-        return reduce(DataFrame.unionByName, lists)
+        methods = {method: self._store(blend) for method, blend in methods.items()}
+        if bias is None and len(methods) == 1:
+            ((method, blend),) = methods.items()
+            if len(blend) == 1 and _are_short_lists(blend[0][1]):
+                return self._by_join(histories, *blend[0], n).withColumn(METHOD, F.lit(method))
+        items = self._items.withColumn("bias", F.lit(0.0))
+        if bias is not None:
+            items = self._items.join(bias, ITEM, "left").fillna({"bias": 0.0})
+        return best_scores(tiled_scores(histories, items, methods, n), n, per=[METHOD])
+
+    def _store(self, blend: Blend) -> Blend:
+        for _, part in blend:
+            if part not in self._stored:
+                self._stored[part] = part.stored()
+        return [(weight, self._stored[part]) for weight, part in blend]
 
     def _by_broadcast(
         self, histories: DataFrame, methods: Mapping[str, Blend], n: int, bias: DataFrame | None
@@ -85,7 +92,8 @@ class Recommender:
             offsets[places(listed[ITEM], self._block)] = numbers(listed["bias"])
         model = histories.sparkSession.sparkContext.broadcast((self._block, similarities, offsets))
         schema = f"{RANKED_SCHEMA}, {METHOD} string"
-        return map_baskets(histories, lambda baskets: rank_baskets(baskets, *model.value, n), schema)
+        cells = histories.select(USER, ITEM, "weight")
+        return map_baskets(cells, lambda baskets: rank_baskets(baskets, *model.value, n), schema)
 
     def _fetch(self, similarities: list[ItemSimilarity]) -> None:
         """Turn similarities among the block's items into square arrays, all in one Spark query."""
@@ -106,55 +114,25 @@ class Recommender:
             factors = as_array(part_no, is_link=False)
             self._fetched[part] = as_array(part_no, is_link=True) + factors @ factors.T
 
-    def _linked_scores(self, histories: DataFrame, similarity: ItemSimilarity) -> DataFrame:
-        """The ``score`` of each user for the items that their history links to, seen ones included."""
+    def _by_join(self, histories: DataFrame, weight: float, similarity: ItemSimilarity, n: int) -> DataFrame:
         sources = self._matrix.colocated(histories).withColumnRenamed(ITEM, SOURCE)
-        reached = lookup(sources, materialize(similarity.links), SOURCE, "inner")
-        score = F.sum(F.col("weight") * F.col("similarity")).alias("score")
-        return reached.groupBy(USER, F.col(TARGET).alias(ITEM)).agg(score)
-
-    def _by_shuffle(
-        self, histories: DataFrame, similarity: ItemSimilarity, n: int, bias: DataFrame | None
-    ) -> DataFrame:
-        if similarity.factors is not None or bias is not None:
-            return best_scores(self._tiled_scores(histories, similarity, n, bias), n)
+        reached = lookup(sources, similarity.links, SOURCE, "inner").groupBy(USER, F.col(TARGET).alias(ITEM))
+        linked = reached.agg((weight * F.sum(F.col("weight") * F.col("similarity"))).alias("score"))
         # All items without a link score 0, so only the first n of them by id can make a list.
-        users = histories.select(USER).distinct()
-        fillers = first_unseen(users, histories, self._matrix.numbered_items, n)
-        linked = not_among(self._linked_scores(histories, similarity), histories, USER, ITEM)
-        scores = linked.union(fillers.select(USER, ITEM, F.lit(0.0)))
+        fillers = first_unseen(histories.select(USER).distinct(), histories, self._matrix.numbered_items, n)
+        scores = linked.join(histories, [USER, ITEM], "anti").union(fillers.select(USER, ITEM, F.lit(0.0)))
         return best_scores(scores.groupBy(USER, ITEM).agg(F.sum("score").alias("score")), n)
 
-    def _tiled_scores(
-        self, histories: DataFrame, similarity: ItemSimilarity, n: int, bias: DataFrame | None
-    ) -> DataFrame:
-        """The ``n`` best items of every user in every block."""
-        name = F.lit(_BIAS_FACTOR).alias("feature_name")
-        biased = self._items.withColumn("bias", F.lit(0.0))
-        if bias is not None:
-            biased = self._items.join(bias, ITEM, "left").fillna({"bias": 0.0})
-        loadings = biased.select(ITEM, name, F.col("bias").alias("feature_value"))
-        tastes = histories.select(USER, name, F.lit(1.0).alias("feature_value")).distinct()
-        if similarity.factors is not None:
-            loadings = loadings.unionByName(similarity.factors)
-            held = lookup(histories, similarity.factors, ITEM, "inner").groupBy(USER, "feature_name")
-            tastes = tastes.union(held.agg(F.sum(F.col("weight") * F.col("feature_value"))))
-
-        pairs = histories.select(USER, ITEM, F.lit(float("-inf")).alias("score"))
-        if similarity.links is not None:
-            pairs = pairs.union(self._linked_scores(histories, similarity))
-            pairs = pairs.groupBy(USER, ITEM).agg(F.sum("score").alias("score"))
-        return map_tiles(
-            materialize(tastes.groupBy(USER).agg(feature_entries().alias("vector"))),
-            materialize(loadings.groupBy(ITEM).agg(feature_entries().alias("vector"))),
-            lambda users, items: rank_profiles(users, items, n),
-            RANKED_SCHEMA,
-            row_key=USER,
-            pairs=pairs,
-        )
-
-
-def best_scores(scores: DataFrame, n: int) -> DataFrame:
+
+def best_scores(scores: DataFrame, n: int, per: Sequence[str] = ()) -> DataFrame:
     """Each user's ``n`` items with the highest ``score``; ties go to the smaller item id."""
-    best = top_per_group(scores, [USER], [-compared("score"), ITEM], n, "rec_rank")
-    return best.select(USER, "rec_rank", ITEM, "score")
+    best = top_per_group(scores, [USER, *per], [-compared("score"), ITEM], n, "rec_rank")
+    return best.select(USER, "rec_rank", ITEM, "score", *per)
+
+
+def _are_short_lists(similarity: ItemSimilarity) -> bool:
+    """Whether a join with the links multiplies the cells of a history by a small number at most."""
+    if similarity.factors is not None:
+        return False
+    degrees = similarity.links.groupBy(SOURCE).count()
+    return degrees.where(F.col("count") > FOLLOWED_LINKS.of(degrees)).isEmpty()

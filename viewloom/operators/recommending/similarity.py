@@ -1,6 +1,5 @@
 """Item-by-item similarities in a form that need not list every pair."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -30,6 +29,11 @@ class ItemSimilarity:
     links: DataFrame | None = None
     factors: DataFrame | None = None
 
+    def stored(self) -> "ItemSimilarity":
+        """The same similarity, computed now."""
+        links = self.links and materialize(self.links.select(SOURCE, TARGET, "similarity"))
+        return ItemSimilarity(links, self.factors and materialize(self.factors))
+
     def cells(self) -> DataFrame:
         """Links and factors as one table of item, ``column``, ``value`` and ``is_link``."""
         parts = []
@@ -37,7 +41,7 @@ class ItemSimilarity:
             parts.append(self.links.select(SOURCE, TARGET, "similarity", F.lit(True)))
         if self.factors is not None:
             parts.append(self.factors.select(ITEM, "feature_name", "feature_value", F.lit(False)))
-        return _union([part.toDF(ITEM, "column", "value", "is_link") for part in parts])
+        return reduce(DataFrame.union, (part.toDF(ITEM, "column", "value", "is_link") for part in parts))
 
     def of_pairs(self, pairs: DataFrame, name: str) -> DataFrame:
         """Add the column ``name`` to rows with two different items as source and target."""
@@ -90,23 +94,6 @@ class ItemSimilarity:
 Blend = Sequence[tuple[float, ItemSimilarity]]
 
 
-def blended(blend: Blend) -> ItemSimilarity:
-    """The weighted sum of several similarities as one."""
-    links, factors = [], []
-    for part_no, (weight, part) in enumerate(blend):
-        if part.links is not None:
-            scaled = (F.col("similarity") * weight).alias("similarity")
-            links.append(part.links.select(SOURCE, TARGET, scaled))
-        if part.factors is not None:
-            name = F.concat(F.lit(f"{part_no}:"), "feature_name").alias("feature_name")
-            value = (F.col("feature_value") * math.sqrt(weight)).alias("feature_value")
-            factors.append(part.factors.select(ITEM, name, value))
-    summed = _union(links)
-    if len(links) > 1:
-        summed = summed.groupBy(SOURCE, TARGET).agg(F.sum("similarity").alias("similarity"))
-    return ItemSimilarity(summed, _union(factors))
-
-
 def feature_entries() -> Column:
     """Aggregate: the features of one item or user as a list of name and value."""
     return F.collect_list(F.struct("feature_name", "feature_value"))
@@ -117,7 +104,3 @@ def item_pairs(items: DataFrame) -> DataFrame:
     numbered = number_items(items.select(ITEM)).rows
     earlier = fan_out(numbered.toDF(TARGET, "target_no"), F.col("target_no") - 1, "item_no")
     return lookup(earlier, numbered.toDF(SOURCE, "item_no"), "item_no", "inner").select(SOURCE, TARGET)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame | None:
-    return reduce(DataFrame.unionByName, parts) if parts else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
 from viewloom.functions.randomness import DEFAULT_SEED, permuted, random_key
-from viewloom.operators.distributed.joins import fan_out, lookup, not_among
+from viewloom.operators.distributed.joins import fan_out, lookup
 from viewloom.operators.distributed.ordering import Order, Ordered, in_order, in_order_within
 from viewloom.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def sample_unseen(
     steps = fan_out(users, F.least(F.col("n_draws") + F.col("n_seen"), F.lit(items.count)), "step")
     item_no = permuted(F.col("step") - 1, max(items.count, 1), random_key(USER, seed=seed)) + 1
     visited = materialize(steps.select(USER, "n_draws", "step", item_no.alias("item_no")))
-    fresh = not_among(lookup(visited, items.rows, "item_no", "inner"), seen, USER, ITEM)
+    fresh = lookup(visited, items.rows, "item_no", "inner").join(seen, [USER, ITEM], "anti")
     drawn = in_order_within(fresh, [USER], {"draw_no": ["step"]})
     kept = drawn.where(F.col("draw_no") <= F.col("n_draws"))
     return kept.select(USER, F.col("draw_no").cast("int"), ITEM)

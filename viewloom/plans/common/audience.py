@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from viewloom.columns import ITEM, USER
 from viewloom.functions.calendar import with_day_number
@@ -11,6 +11,7 @@ from viewloom.operators.evaluating.heldout import ItemHoldout
 from viewloom.operators.preparing import splits
 from viewloom.operators.preparing.publishers import most_subscribed
 from viewloom.operators.recommending.hybrid import EngagementModel
+from viewloom.operators.recommending.item_features import ONE_HOT_PREFIXES
 from viewloom.operators.recommending.trending import TrendingLists
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
@@ -19,6 +20,11 @@ from viewloom.sources.tables import Tables
 MODEL_TABLES = ("content_views", "content_metadata", "subscriptions")
 
 
+def model_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The checked tables of the engagement model, whose catalogue may lack genre and language."""
+    return Tables(spark, data_dir, optional=ONE_HOT_PREFIXES).require(*MODEL_TABLES)
+
+
 class Audience:
     """Everyone who ever subscribed to the publisher with most distinct subscribers."""
 
@@ -46,6 +52,10 @@ class Audience:
         """Every item that the audience viewed."""
         return self.views.select(ITEM).distinct()
 
+    def scope_within(self, items: DataFrame) -> DataFrame:
+        """The part of the scope among a few stored items, whose views are picked out before any shuffle."""
+        return among(among(self._tables.views, items, ITEM), self.users, USER).select(ITEM).distinct()
+
     @cached_property
     def model(self) -> EngagementModel:
         return EngagementModel(self.views, self._tables.catalogue)

@@ -1,12 +1,18 @@
 """Inputs that take more than reading one table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
-from viewloom.errors import InputError
+from pyspark.sql import DataFrame, SparkSession
+
+from viewloom.columns import USER
+from viewloom.operators.distributed.joins import among
 from viewloom.operators.preparing.subscriptions import subscription_events
+from viewloom.sources.list_files import read_method_files, read_users
+from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 
-_MAX_STOP_WORDS = 10_000
+# Wide CSV files of recommendations, as ``{method: path}``.
+ListFiles = Mapping[str, str] | None
 
 
 def events_of(tables: Tables) -> DataFrame:
@@ -14,9 +20,18 @@ def events_of(tables: Tables) -> DataFrame:
     return subscription_events(tables.subscriptions, tables.cancellations)
 
 
-def stop_words_of(tables: Tables) -> list[str]:
-    """The stop words, a short fixed list that becomes part of the tokenizing expression."""
-    rows = tables.read("stop_words").take(_MAX_STOP_WORDS + 1)
-    if len(rows) > _MAX_STOP_WORDS:
-        raise InputError(f"table stop_words has more than {_MAX_STOP_WORDS} rows")
-    return sorted(row["word"] for row in rows)
+def listed_users(spark: SparkSession, users_file: str) -> DataFrame | None:
+    """The distinct users of a CSV file, or None, which stands for everyone, without a path."""
+    return materialize(read_users(spark, users_file)) if users_file else None
+
+
+def only_listed(rows: DataFrame, users_file: str) -> DataFrame:
+    """The rows of the users in a CSV file, or all rows without a path."""
+    users = listed_users(rows.sparkSession, users_file)
+    return rows if users is None else among(rows, users, USER)
+
+
+def shown_lists(tables: Tables, list_files: ListFiles, users_file: str) -> DataFrame:
+    """The lists to evaluate: those of the files or else of the table rec_lists, for the listed users."""
+    lists = read_method_files(tables.spark, list_files) if list_files else tables.rec_lists
+    return materialize(only_listed(lists, users_file)) if list_files or users_file else lists

@@ -22,10 +22,11 @@ def export_lists(
     return recs
 
 
-def enforce(output: Output, checks: DataFrame) -> None:
-    """Report a few named checks, and fail the job unless all have ``passed``."""
-    checks = materialize(checks)
-    output.report("checks", checks)
+def enforce(checks: DataFrame, output_dir: str | None) -> None:
+    """Fail the job unless a few named checks have all ``passed``. Report them if there is a folder."""
+    if output_dir:
+        checks = materialize(checks)
+        Output(checks.sparkSession, output_dir).report("checks", checks)
     failed = [row["check"] for row in checks.where("NOT passed").collect()]
     if failed:
         raise CheckError(f"the result fails these checks: {', '.join(sorted(failed))}")

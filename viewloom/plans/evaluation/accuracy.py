@@ -1,6 +1,10 @@
-"""Scoring the lists that outside recommenders showed against what their users like."""
+"""Scoring recommendation lists against what their users like.
 
-from collections.abc import Mapping, Sequence
+The lists are those of the table rec_lists, or the wide CSV files given as ``list_files``, a mapping
+from method to path. A ``users_file`` narrows them to the users in that CSV.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +15,22 @@ from viewloom.functions.numeric import holds
 from viewloom.operators.distributed.joins import among, lookup
 from viewloom.operators.evaluating import list_accuracy
 from viewloom.operators.evaluating.list_profiles import variety
+from viewloom.operators.evaluating.significance import paired_differences
 from viewloom.operators.preparing import splits
 from viewloom.operators.preparing.views import likes, with_watch_pct
 from viewloom.operators.recommending.coviews import CoViews
 from viewloom.operators.recommending.interactions import Interactions
-from viewloom.operators.recommending.lists import parse_ragged_lines
+from viewloom.operators.recommending.lists import parse_ragged_lines, slots_of
 from viewloom.plans.common.audience import Audience
+from viewloom.plans.common.inputs import ListFiles, shown_lists
 from viewloom.registry import job
-from viewloom.sources.list_files import read_method_files, read_ragged_lines, report_missing_methods
+from viewloom.sources.list_files import read_ragged_lines, report_missing_methods
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 
-_AT_TWO = {"precision": "precision_at_2", "recall": "recall_at_2"}
+# The similarity to a liked item from which a miss earns credit.
+MIN_SIMILARITY = 0.3
 
 
 @job
@@ -33,21 +40,20 @@ def eval_macro_precision_recall(
     output_dir: str | None = None,
     *,
     methods: Sequence[str] = (),
-    list_files: Mapping[str, str] | None = None,
+    list_files: ListFiles = None,
+    users_file: str = "",
 ) -> DataFrame:
     """Rank methods by their mean precision per list, with recall and lift over chance.
 
-    The lists are those of the table rec_lists, or the wide CSV files given as ``{method: path}``.
     ``methods`` narrows the run to some names. A method that has no lists is reported and skipped.
     """
     tables = Tables(spark, data_dir)
-    lists = read_method_files(spark, list_files, 2) if list_files else tables.rec_lists
+    lists = shown_lists(tables, list_files, users_file)
     if methods:
         lists = lists.where(F.col(METHOD).isin(*methods))
         report_missing_methods(lists, methods)
     scope = materialize(Audience(tables).scope)
-    figures = list_accuracy.macro_precision_recall(lists, _likes_in_scope(tables, scope), scope)
-    ranking = list_accuracy.rank_by_lift(figures).withColumnsRenamed(_AT_TWO)
+    ranking = at_length(list_accuracy.rank_by_lift(_evaluated(tables, lists, scope)), lists)
     if output_dir:
         output, coverage = Output(spark, output_dir), materialize(variety(lists, scope))
         output.csv("ranking", ranking.orderBy("method_rank"))
@@ -57,65 +63,96 @@ def eval_macro_precision_recall(
 
 
 @job
-def eval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def eval_by_segment(
+    spark: SparkSession, data_dir: str, *, list_files: ListFiles = None, users_file: str = ""
+) -> DataFrame:
     """Break each method's mean precision and recall down by cold, warm and hot users.
 
     Users are segmented by their number of view rows. It shows whom each method should serve.
     """
     tables = Tables(spark, data_dir)
-    scope = materialize(Audience(tables).scope)
-    lists = lookup(tables.rec_lists, tables.views.groupBy(USER).count(), USER)
-    lists = lists.withColumn("segment", activity_segment(F.col("count"))).drop("count")
-    liked = _likes_in_scope(tables, scope)
-    figures = list_accuracy.macro_precision_recall(lists, liked, scope, by=[METHOD, "segment"])
-    return figures.withColumnsRenamed(_AT_TWO)
+    lists = lookup(shown_lists(tables, list_files, users_file), tables.views.groupBy(USER).count(), USER)
+    lists = materialize(lists.withColumn("segment", activity_segment(F.col("count"))).drop("count"))
+    return at_length(_evaluated(tables, lists, materialize(Audience(tables).scope), "segment"), lists)
 
 
 @job
-def eval_micro_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def eval_method_significance(
+    spark: SparkSession, data_dir: str, *, list_files: ListFiles = None, users_file: str = ""
+) -> DataFrame:
+    """Tell for every two methods whether their precision differs by more than chance.
+
+    Only the users evaluated under both take part, each once with the mean of their lists.
+    """
+    tables = Tables(spark, data_dir)
+    lists = shown_lists(tables, list_files, users_file)
+    per_user = _evaluated(tables, lists, materialize(Audience(tables).scope), USER)
+    return paired_differences(per_user, "precision")
+
+
+@job
+def eval_micro_precision(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    list_files: ListFiles = None,
+    users_file: str = "",
+) -> DataFrame:
     """Give each method's share of slots that hold a liked item, so that empty slots cost too."""
     tables = Tables(spark, data_dir)
+    lists = shown_lists(tables, list_files, users_file)
     liked = materialize(likes(Audience(tables).views, tables.catalogue))
     if output_dir:
-        Output(spark, output_dir).csv("details", list_accuracy.list_details(tables.rec_lists, liked))
-    return list_accuracy.micro_precision(tables.rec_lists, liked).withColumnsRenamed(_AT_TWO)
+        Output(spark, output_dir).csv("details", list_accuracy.list_details(lists, liked))
+    return at_length(list_accuracy.micro_precision(lists, liked), lists)
 
 
 @job
-def eval_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def eval_temporal_split(
+    spark: SparkSession, data_dir: str, *, list_files: ListFiles = None, users_file: str = ""
+) -> DataFrame:
     """Score each method only against what users liked in the latest fifth of their views."""
     tables = Tables(spark, data_dir)
+    lists = shown_lists(tables, list_files, users_file)
     later = materialize(Audience(tables).views_split_by_time().where(F.col(splits.TIME_SIDE) == splits.TEST))
     # Everyone with a view has a test view, even if it is their only one.
     liked, viewers = likes(later, tables.catalogue), later.select(USER).distinct()
-    figures = list_accuracy.pooled_precision_recall(tables.rec_lists, liked, viewers)
-    return figures.withColumnsRenamed(_AT_TWO)
+    return at_length(list_accuracy.pooled_precision_recall(lists, liked, viewers), lists)
 
 
 @job
-def eval_similarity_credit(spark: SparkSession, data_dir: str, *, min_similarity: float = 0.3) -> DataFrame:
+def eval_similarity_credit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_similarity: float = MIN_SIMILARITY,
+    list_files: ListFiles = None,
+    users_file: str = "",
+) -> DataFrame:
     """Rank methods by a precision that credits near misses: items co-viewed with a liked one.
 
     Exact precision is unfair to methods that only recommend what a user has not seen yet.
     """
     tables = Tables(spark, data_dir)
-    pairs = with_watch_pct(Audience(tables).views, tables.catalogue).groupBy(USER, ITEM)
-    pairs = materialize(
-        pairs.agg(F.count("*").alias("n_views"), F.max("watch_pct").alias("best_pct"))
-    )
-    liked = pairs.where(F.col("best_pct") >= LIKED_SHARE).select(USER, ITEM)
-    similarity = CoViews(Interactions(pairs, "n_views")).cosines()
-    return list_accuracy.credited_precision(tables.rec_lists, liked, similarity, min_similarity)
+    lists = shown_lists(tables, list_files, users_file)
+    return similarity_credit(tables, Audience(tables), lists, min_similarity)
 
 
 @job
 def eval_like_thresholds(
-    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (30, 40, 50, 60, 70)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    percents: Sequence[int] = (30, 40, 50, 60, 70),
+    list_files: ListFiles = None,
+    users_file: str = "",
 ) -> DataFrame:
     """Test how much the evaluations depend on the watch share that counts as a like."""
     tables = Tables(spark, data_dir)
-    shares = _likes_in_scope(tables, Audience(tables).scope, min(percents) / 100)
-    return list_accuracy.sweep_like_thresholds(tables.rec_lists, shares, percents)
+    lists = shown_lists(tables, list_files, users_file)
+    shares = likes_in_scope(tables, lists, Audience(tables).scope, min(percents) / 100)
+    return list_accuracy.sweep_like_thresholds(lists, shares, percents)
 
 
 @job
@@ -140,7 +177,30 @@ def eval_ranked_lists(
     return sweep
 
 
-def _likes_in_scope(tables: Tables, scope: DataFrame, threshold: float = LIKED_SHARE) -> DataFrame:
-    """What the users who were shown a list like among the items of the scope."""
-    shown = among(tables.views, tables.rec_lists.select(USER).distinct(), USER)
+def likes_in_scope(
+    tables: Tables, lists: DataFrame, scope: DataFrame, threshold: float = LIKED_SHARE
+) -> DataFrame:
+    """What the users who have a list like among the items of the scope."""
+    shown = among(tables.views, lists.select(USER).distinct(), USER)
     return materialize(among(likes(shown, tables.catalogue, threshold), scope, ITEM))
+
+
+def similarity_credit(tables: Tables, audience: Audience, lists: DataFrame, least: float) -> DataFrame:
+    """Ranked precision with credit for near misses, by the audience's likes and view counts."""
+    pairs = with_watch_pct(audience.views, tables.catalogue).groupBy(USER, ITEM)
+    pairs = materialize(pairs.agg(F.count("*").alias("n_views"), F.max("watch_pct").alias("best_pct")))
+    liked = pairs.where(F.col("best_pct") >= LIKED_SHARE).select(USER, ITEM)
+    similarity = CoViews(Interactions(pairs, "n_views")).cosines()
+    return list_accuracy.credited_precision(lists, liked, similarity, least)
+
+
+def at_length(figures: DataFrame, lists: DataFrame) -> DataFrame:
+    """Name precision and recall after the number of slots, as in ``precision_at_2``."""
+    length = len(slots_of(lists))
+    return figures.withColumnsRenamed({name: f"{name}_at_{length}" for name in ("precision", "recall")})
+
+
+def _evaluated(tables: Tables, lists: DataFrame, scope: DataFrame, *per: str) -> DataFrame:
+    """Mean precision and recall per method and group, where any list could be evaluated."""
+    liked = likes_in_scope(tables, lists, scope)
+    return list_accuracy.macro_precision_recall(lists, liked, scope, [METHOD, *per]).where("n_evaluated > 0")

@@ -1,4 +1,8 @@
-"""Looking into the lists that outside recommenders showed: variety, bias, audience and files."""
+"""Looking into recommendation lists: their variety, bias, audience and files.
+
+The lists are those of the table rec_lists, or the wide CSV files given as ``list_files``, a mapping
+from method to path. A ``users_file`` narrows them to the users in that CSV.
+"""
 
 from collections.abc import Sequence
 
@@ -13,6 +17,7 @@ from viewloom.operators.preparing.views import most_viewed, with_watch_pct
 from viewloom.operators.recommending.item_features import demographics
 from viewloom.operators.recommending.lists import parse_ragged_lines, slots_of, to_long
 from viewloom.plans.common.audience import Audience
+from viewloom.plans.common.inputs import ListFiles, shown_lists
 from viewloom.registry import job
 from viewloom.sources.list_files import read_method_folders, report_missing_methods
 from viewloom.sources.output import Output
@@ -23,68 +28,98 @@ _ITEM_FEATURES = ("genre_id", "language_code", "avg_age", "gender_ratio")
 
 
 @job
-def rec_diversity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def rec_diversity_coverage(
+    spark: SparkSession, data_dir: str, *, list_files: ListFiles = None, users_file: str = ""
+) -> DataFrame:
     """Count the different items that each method names, against those that the audience views."""
     tables = Tables(spark, data_dir)
-    return list_profiles.variety(tables.rec_lists, materialize(Audience(tables).scope))
+    lists = shown_lists(tables, list_files, users_file)
+    return list_profiles.variety(lists, materialize(Audience(tables).scope))
 
 
 @job
-def eval_method_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def eval_method_overlap(
+    spark: SparkSession, data_dir: str, *, list_files: ListFiles = None, users_file: str = ""
+) -> DataFrame:
     """Show what switching from one method to another would change, in items and in lists."""
-    return list_profiles.overlap(Tables(spark, data_dir).rec_lists)
+    return list_profiles.overlap(shown_lists(Tables(spark, data_dir), list_files, users_file))
 
 
 @job
-def rec_mix_vs_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def rec_mix_vs_catalog(
+    spark: SparkSession, data_dir: str, *, list_files: ListFiles = None, users_file: str = ""
+) -> DataFrame:
     """Set each method's mix of genres and languages against the catalogue's, to reveal bias."""
     tables = Tables(spark, data_dir)
-    return list_profiles.mix_against_catalogue(tables.rec_lists, tables.catalogue)
+    lists = shown_lists(tables, list_files, users_file)
+    return list_profiles.mix_against_catalogue(lists, tables.catalogue)
 
 
 @job
-def rec_taste_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rec_taste_fit(
+    spark: SparkSession, data_dir: str, *, list_files: ListFiles = None, users_file: str = ""
+) -> DataFrame:
     """Check how often each method keeps to its users' own language and favourite genre.
 
     Co-viewing knows neither, so a low share here is the case for filtering its candidates.
     """
     tables = Tables(spark, data_dir)
+    lists = shown_lists(tables, list_files, users_file)
     require_columns(tables.users, ["favorite_genre"], "adventurer_metadata")
-    return list_profiles.taste_fit(tables.rec_lists, tables.users, tables.catalogue)
+    return list_profiles.taste_fit(lists, tables.users, tables.catalogue)
 
 
 @job
-def rec_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def rec_audience_profile(
+    spark: SparkSession, data_dir: str, *, list_files: ListFiles = None, users_file: str = ""
+) -> DataFrame:
     """Count the users of each method by language and leading region, with their age range."""
     tables = Tables(spark, data_dir)
-    return list_profiles.served_audience(tables.rec_lists, tables.users)
+    lists = shown_lists(tables, list_files, users_file)
+    return list_profiles.served_audience(lists, tables.users)
 
 
 @job
-def rec_diagnosis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rec_diagnosis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    list_files: ListFiles = None,
+    users_file: str = "",
+) -> DataFrame:
     """Trace each recommendation: did the user watch it, like it, and is the item popular anyway?"""
     tables = Tables(spark, data_dir)
+    lists = shown_lists(tables, list_files, users_file)
     views = Audience(tables).views
     if output_dir:
         Output(spark, output_dir).report("most_viewed_items", most_viewed(views, 10))
-    return list_profiles.diagnose(tables.rec_lists, views, tables.catalogue)
+    return list_profiles.diagnose(lists, views, tables.catalogue)
 
 
 @job
-def viewing_history_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def viewing_history_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    list_files: ListFiles = None,
+    users_file: str = "",
+) -> DataFrame:
     """Lay out the views of everyone who was shown a list, to see by eye whether it fits them.
 
     Each history runs from the least to the most watched. The recommended items are written with
     the same item features.
     """
     tables = Tables(spark, data_dir)
+    lists = shown_lists(tables, list_files, users_file)
     audiences = demographics(tables.views, tables.users, with_region=False)
     items = tables.catalogue.join(audiences, ITEM, "left").select(ITEM, "minutes", *_ITEM_FEATURES)
     items = materialize(items)
     if output_dir:
-        recommended = lookup(to_long(tables.rec_lists), items.drop("minutes"), ITEM)
+        recommended = lookup(to_long(lists), items.drop("minutes"), ITEM)
         Output(spark, output_dir).csv("recommended_items", recommended)
-    shown = among(tables.views, tables.rec_lists.select(USER).distinct(), USER)
+    shown = among(tables.views, lists.select(USER).distinct(), USER)
     views = with_watch_pct(shown, items).select("view_id", USER, ITEM, "playlist_id", "watch_pct")
     order = [F.col("watch_pct").isNull(), "watch_pct", "view_id"]
     history = in_order_within(views, [USER], {"history_rank": order}, distinct=True, source=tables.views)

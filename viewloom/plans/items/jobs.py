@@ -18,7 +18,6 @@ from viewloom.operators.recommending.item_features import (
 from viewloom.operators.recommending.item_knn import RATING_NEIGHBOURS, VIEW_NEIGHBOURS, rating_neighbours
 from viewloom.operators.recommending.similarity import item_pairs
 from viewloom.plans.common.audience import Audience
-from viewloom.plans.common.inputs import stop_words_of
 from viewloom.registry import job
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables, require_columns
@@ -53,7 +52,7 @@ def item_tfidf(spark: SparkSession, data_dir: str, *, vocabulary_size: int = 100
     """Give each item TF-IDF weights for the commonest words and word pairs of the catalogue."""
     tables = Tables(spark, data_dir)
     require_columns(tables.catalogue, TEXT_COLUMNS, "content_metadata")
-    return tfidf(tables.catalogue, stop_words_of(tables), vocabulary_size)
+    return tfidf(tables.catalogue, tables.read("stop_words"), vocabulary_size)
 
 
 @job

@@ -1,4 +1,8 @@
-"""Recommenders for the top publisher's audience from co-viewing, features and popularity."""
+"""Recommenders for the top publisher's audience from co-viewing, features and popularity.
+
+With a ``users_file``, a CSV that has the user column, only those users are served. The models
+still learn from the whole audience.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +13,9 @@ from viewloom.functions.engagement import activity_segment
 from viewloom.functions.numeric import percent
 from viewloom.operators.evaluating.validation import check_scope
 from viewloom.operators.recommending.hybrid import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT, EngagementModel
-from viewloom.operators.recommending.item_features import ONE_HOT_PREFIXES
 from viewloom.operators.recommending.lists import full_lists, to_wide
-from viewloom.plans.common.audience import MODEL_TABLES, Audience
-from viewloom.plans.common.inputs import stop_words_of
+from viewloom.plans.common.audience import MODEL_TABLES, Audience, model_tables
+from viewloom.plans.common.inputs import listed_users
 from viewloom.plans.common.outputs import enforce, export_lists
 from viewloom.registry import job
 from viewloom.sources.output import Output
@@ -25,21 +28,31 @@ HOT_USER_POPULARITY_WEIGHT = 0.2
 
 @job
 def rec_weighted_cf(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, list_length: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    list_length: int = 2,
+    users_file: str = "",
 ) -> DataFrame:
     """Recommend unseen items by co-viewing, with each view weighted by how much was watched."""
-    model = Audience(_model_tables(spark, data_dir)).model
-    recs = model.recommend(model.blend(collaborative=1.0), list_length)
+    model = Audience(model_tables(spark, data_dir)).model
+    recs = model.recommend(model.blend(collaborative=1.0), list_length, listed_users(spark, users_file))
     return export_lists(recs, output_dir, full_lists, list_length)
 
 
 @job
 def rec_content_based(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, list_length: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    list_length: int = 2,
+    users_file: str = "",
 ) -> DataFrame:
     """Recommend unseen items that match a user's history in duration, genre and language."""
-    model = Audience(_model_tables(spark, data_dir)).model
-    recs = model.recommend(model.blend(content=1.0), list_length)
+    model = Audience(model_tables(spark, data_dir)).model
+    recs = model.recommend(model.blend(content=1.0), list_length, listed_users(spark, users_file))
     return export_lists(recs, output_dir, full_lists, list_length)
 
 
@@ -52,43 +65,61 @@ def rec_hybrid(
     collaborative_weight: float = COLLABORATIVE_WEIGHT,
     content_weight: float = CONTENT_WEIGHT,
     list_length: int = 2,
+    users_file: str = "",
 ) -> DataFrame:
     """Recommend unseen items by a weighted blend of co-viewing and item features.
 
     Features let rarely watched items compete. Genre or language is left out if the catalogue lacks
     that column.
     """
-    model = Audience(_model_tables(spark, data_dir)).model
-    recs = model.recommend(model.blend(collaborative_weight, content_weight), list_length)
+    model = Audience(model_tables(spark, data_dir)).model
+    blend = model.blend(collaborative_weight, content_weight)
+    recs = model.recommend(blend, list_length, listed_users(spark, users_file))
     return export_lists(recs, output_dir, full_lists, list_length)
 
 
 @job
 def rec_hybrid_text(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, list_length: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    list_length: int = 2,
+    users_file: str = "",
 ) -> DataFrame:
     """Recommend as the hybrid does, with TF-IDF terms among the item features.
 
     Without a title or a description column it is the plain hybrid.
     """
-    tables = _model_tables(spark, data_dir)
-    model = EngagementModel(Audience(tables).views, tables.catalogue, stop_words_of(tables))
-    return export_lists(model.recommend(model.hybrid(), list_length), output_dir, full_lists, list_length)
+    tables = model_tables(spark, data_dir)
+    model = EngagementModel(Audience(tables).views, tables.catalogue, tables.read("stop_words"))
+    recs = model.recommend(model.hybrid(), list_length, listed_users(spark, users_file))
+    return export_lists(recs, output_dir, full_lists, list_length)
 
 
 @job
 def rec_popular_unseen(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, list_length: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    list_length: int = 3,
+    users_file: str = "",
 ) -> DataFrame:
     """Offer every audience user the most popular items they have not engaged with."""
-    audience = Audience(_model_tables(spark, data_dir))
-    recs = audience.model.popular_unseen(audience.users, list_length)
+    audience = Audience(model_tables(spark, data_dir))
+    recs = audience.model.popular_unseen(listed_users(spark, users_file) or audience.users, list_length)
     return export_lists(recs, output_dir, to_wide, list_length)
 
 
 @job
 def rec_trending(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, list_length: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    list_length: int = 2,
+    users_file: str = "",
 ) -> DataFrame:
     """Offer every audience user what was most viewed lately in their language, seen or not.
 
@@ -96,16 +127,21 @@ def rec_trending(
     """
     tables = Tables(spark, data_dir).require(*MODEL_TABLES, "adventurer_metadata")
     audience = Audience(tables)
-    recs = audience.trending(list_length).recommend(audience.users, tables.users)
-    recs = export_lists(recs, output_dir, to_wide, list_length)
-    if output_dir:
-        enforce(Output(spark, output_dir), check_scope(recs, audience.scope))
-    return recs
+    users = listed_users(spark, users_file) or audience.users
+    recs = audience.trending(list_length).recommend(users, tables.users)
+    offered = materialize(recs.select(ITEM).distinct())
+    enforce(check_scope(offered, audience.scope_within(offered)), output_dir)
+    return export_lists(recs, output_dir, to_wide, list_length)
 
 
 @job
 def rec_segment_routed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, list_length: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    list_length: int = 2,
+    users_file: str = "",
 ) -> DataFrame:
     """Pick each audience user's recommender by how much is known of them.
 
@@ -115,7 +151,7 @@ def rec_segment_routed(
     tables = Tables(spark, data_dir).require(*MODEL_TABLES, "adventurer_metadata")
     audience = Audience(tables)
     model, trending = concurrently(spark, lambda: audience.model, lambda: audience.trending(list_length))
-    known = audience.users.join(model.activity, USER, "left")
+    known = (listed_users(spark, users_file) or audience.users).join(model.activity, USER, "left")
     segments = materialize(known.select(USER, activity_segment(F.col("n_items")).alias("segment")))
 
     def users_in(segment: str) -> DataFrame:
@@ -134,26 +170,21 @@ def rec_segment_routed(
 
 @job
 def compare_methods(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, list_length: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    list_length: int = 2,
+    users_file: str = "",
 ) -> DataFrame:
-    """Lay three recommenders' lists side by side for the users in rec_lists.
+    """Lay three recommenders' lists side by side for the users in rec_lists, or in a file.
 
     The models learn from the whole audience. ``success_pct`` is the share of its slots that a
     method could fill.
     """
     tables = Tables(spark, data_dir).require(*MODEL_TABLES, "adventurer_metadata")
-    audience = Audience(tables)
-    model, trending = concurrently(spark, lambda: audience.model, lambda: audience.trending(list_length))
-    panel = tables.rec_lists.select(USER).distinct()
-    blends = {"collaborative": model.blend(collaborative=1.0), "hybrid": model.hybrid()}
-    popular = trending.recommend(panel, tables.users).withColumn(METHOD, F.lit("trending"))
-    blanks = panel.withColumn(METHOD, F.explode(F.lit([*blends, "trending"])))
-    recs = (
-        model.recommend_each(blends, list_length, panel)
-        .unionByName(popular, allowMissingColumns=True)
-        .unionByName(blanks, allowMissingColumns=True)
-    )
-    lists = materialize(to_wide(recs, list_length, by=[METHOD, USER]))
+    panel = listed_users(spark, users_file) or tables.rec_lists
+    lists = materialize(lists_side_by_side(tables, Audience(tables), panel, list_length))
     n_filled = sum(F.count(slot) for slot in slot_names(list_length))
     success = lists.groupBy(METHOD).agg(percent(n_filled, F.count("*") * list_length).alias("success_pct"))
     if output_dir:
@@ -163,5 +194,16 @@ def compare_methods(
     return lists.join(F.broadcast(success), METHOD)
 
 
-def _model_tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir, optional=ONE_HOT_PREFIXES).require(*MODEL_TABLES)
+def lists_side_by_side(tables: Tables, audience: Audience, users: DataFrame, length: int) -> DataFrame:
+    """A wide list, even if empty, for each of the users and three methods."""
+    model, trending = concurrently(tables.spark, lambda: audience.model, lambda: audience.trending(length))
+    panel = users.select(USER).distinct()
+    blends = {"collaborative": model.blend(collaborative=1.0), "hybrid": model.hybrid()}
+    popular = trending.recommend(panel, tables.users).withColumn(METHOD, F.lit("trending"))
+    blanks = panel.withColumn(METHOD, F.explode(F.lit([*blends, "trending"])))
+    recs = (
+        model.recommend_each(blends, length, panel)
+        .unionByName(popular, allowMissingColumns=True)
+        .unionByName(blanks, allowMissingColumns=True)
+    )
+    return to_wide(recs, length, by=[METHOD, USER])

@@ -1,4 +1,7 @@
-"""Recommenders that compare items by who watches them, for the broadest publisher's subscribers."""
+"""Recommenders that compare items by who watches them, for the broadest publisher's subscribers.
+
+With a ``users_file``, only the subscribers in that CSV are served.
+"""
 
 from collections.abc import Sequence
 
@@ -17,7 +20,7 @@ from viewloom.operators.preparing.views import distinct_views
 from viewloom.operators.recommending.history_knn import ViewingHistory, item_points
 from viewloom.operators.recommending.item_features import demographics
 from viewloom.operators.recommending.lists import to_wide
-from viewloom.plans.common.inputs import events_of
+from viewloom.plans.common.inputs import events_of, only_listed
 from viewloom.plans.common.outputs import export_lists
 from viewloom.registry import job
 from viewloom.sources.list_files import write_ragged_lists
@@ -43,6 +46,7 @@ def rec_demographic_knn(
     watch_threshold: float = 0.5,
     neighbours: int = 2,
     list_length: int = 2,
+    users_file: str = "",
 ) -> DataFrame:
     """Recommend unseen items in the user's language that resemble what they watched at length.
 
@@ -52,7 +56,7 @@ def rec_demographic_knn(
     points, history = concurrently(
         spark,
         lambda: _points(tables, ["genre_id"]),
-        lambda: ViewingHistory(_subscriber_views(tables), tables.catalogue, watch_threshold),
+        lambda: ViewingHistory(_subscriber_views(tables, users_file), tables.catalogue, watch_threshold),
     )
     recs = history.recommend(tables.users, points, points, neighbours, list_length)
     return export_lists(recs, output_dir, to_wide, list_length)
@@ -67,6 +71,7 @@ def rec_regional_knn(
     watch_threshold: float = REGIONAL_THRESHOLD,
     neighbours: int = REGIONAL_NEIGHBOURS,
     list_length: int = 2,
+    users_file: str = "",
 ) -> DataFrame:
     """Recommend by genre and by viewers' age, gender and commonest region.
 
@@ -77,7 +82,7 @@ def rec_regional_knn(
     points, history = concurrently(
         spark,
         lambda: _points(tables, REGIONAL_CATEGORIES),
-        lambda: _regional_history(_subscriber_views(tables), tables, watch_threshold),
+        lambda: _regional_history(_subscriber_views(tables, users_file), tables, watch_threshold),
     )
     viewed = points.where(F.col("n_views") > 0)
     recs = history.recommend(tables.users, viewed, points, neighbours, list_length)
@@ -114,9 +119,9 @@ def rank_heldout_items(
     return rankings
 
 
-def _subscriber_views(tables: Tables) -> DataFrame:
+def _subscriber_views(tables: Tables, users_file: str = "") -> DataFrame:
     subscribers = active_pairs(events_of(tables).where(broadest(tables.views)))
-    return among(tables.views, materialize(subscribers.select(USER)), USER)
+    return among(tables.views, materialize(only_listed(subscribers.select(USER), users_file)), USER)
 
 
 def _regional_history(views: DataFrame, tables: Tables, threshold: float) -> ViewingHistory:

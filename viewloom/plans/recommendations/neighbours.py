@@ -1,4 +1,7 @@
-"""Recommenders that follow the items a user watched or rated to their nearest neighbours."""
+"""Recommenders that follow the items a user watched or rated to their nearest neighbours.
+
+With a ``users_file``, only the users in that CSV are served.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from viewloom.operators.recommending.item_knn import (
 )
 from viewloom.operators.recommending.lists import full_lists
 from viewloom.plans.common.audience import MODEL_TABLES, Audience
-from viewloom.plans.common.inputs import events_of
+from viewloom.plans.common.inputs import events_of, listed_users
 from viewloom.plans.common.outputs import as_method, export_lists
 from viewloom.registry import job
 from viewloom.sources.list_files import read_lists
@@ -38,6 +41,7 @@ def rec_item_knn(
     *,
     list_length: int = 10,
     neighbours: int = VIEW_NEIGHBOURS,
+    users_file: str = "",
 ) -> DataFrame:
     """Fill a list for each subscriber of the top publisher from the neighbours of their items.
 
@@ -49,7 +53,8 @@ def rec_item_knn(
     matrix = Interactions(materialize(kept.select(USER, ITEM)))
     if matrix.items.isEmpty():
         raise InsufficientDataError("no item is left after cleaning the top publisher's views")
-    recs = recommend_neighbours(matrix, list_length, neighbours, full_lists_only=True)
+    users = listed_users(spark, users_file)
+    recs = recommend_neighbours(matrix, list_length, neighbours, full_lists_only=True, users=users)
     if output_dir:
         output, recs = Output(spark, output_dir), materialize(recs)
         output.report("cleaning", cleaning_summary(tables.views, tables.catalogue))
@@ -67,13 +72,14 @@ def rec_item_knn_train_split(
     *,
     list_length: int = 2,
     neighbours: int = VIEW_NEIGHBOURS,
+    users_file: str = "",
 ) -> DataFrame:
     """Recommend by item neighbours from four fifths of each subscriber's views, to test on the rest."""
     holdout = Audience(Tables(spark, data_dir)).holdout
     if output_dir:
         sizes = holdout.pairs.agg(total("n_train").alias("n_train"), total("n_test").alias("n_test"))
         Output(spark, output_dir).report("split", sizes)
-    recs = recommend_neighbours(holdout.train, list_length, neighbours)
+    recs = recommend_neighbours(holdout.train, list_length, neighbours, users=listed_users(spark, users_file))
     return export_lists(recs, output_dir, full_lists, list_length)
 
 

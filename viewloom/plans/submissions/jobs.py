@@ -1,9 +1,12 @@
 """Building and checking competition entries: short wide lists for a chosen few users."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewloom.columns import USER, slot_names
+from viewloom.columns import ITEM, USER, slot_names
+from viewloom.errors import ParameterError
 from viewloom.functions.numeric import compared, percent
 from viewloom.operators.distributed.ordering import top
 from viewloom.operators.evaluating import validation
@@ -11,12 +14,14 @@ from viewloom.operators.evaluating.list_profiles import variety
 from viewloom.operators.evaluating.validation import ENTRY_ROWS, ENTRY_SLOTS
 from viewloom.operators.preparing.views import most_viewed
 from viewloom.operators.recommending.hybrid import EngagementModel
-from viewloom.operators.recommending.lists import slots_of, to_wide
+from viewloom.operators.recommending.lists import slots_of, to_long, to_wide
 from viewloom.operators.recommending.selection import Tier, choose_by_tier
 from viewloom.operators.recommending.similarity import Blend
 from viewloom.plans.common.audience import MODEL_TABLES, Audience
 from viewloom.plans.common.outputs import as_method, enforce
 from viewloom.registry import job
+from viewloom.sources.list_files import read_whole_files
+from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
@@ -41,18 +46,17 @@ SLICE_RANKS = (*range(1, 16), *range(21, 26))
 def submission_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make the main entry: 30 users across three activity tiers, with three hybrid items each.
 
-    A user with fewer than three unseen items gets the three most popular instead.
+    A user with fewer than three unseen items gets the three most popular instead. The job fails if
+    the entry lacks a value, repeats a user or names an item outside the model.
     """
     model = _audience(spark, data_dir).model
-    lists = _with_lists(choose_by_tier(model.activity, THIRTY_USER_TIERS), model, model.hybrid(), ENTRY_SLOTS)
-    used_fallback = F.size(_items(lists)) < ENTRY_SLOTS
-    items = F.when(used_fallback, _popular_items(model)).otherwise(_items(lists))
-    entry = lists.select(USER, "tier", *_as_slots(items), used_fallback.alias("used_fallback"))
+    entry = _hybrid_entry(model)
     if output_dir:
-        output, entry = Output(spark, output_dir), materialize(entry)
+        output = Output(spark, output_dir)
         sizes = F.count("*").alias("n_users"), F.count_if("used_fallback").alias("n_fallbacks")
         output.report("tiers", entry.groupBy("tier").agg(*sizes))
         _hand_in(output, entry, model.popularity)
+    enforce(validation.check_entry(_as_handed_in(entry), model.popularity), output_dir)
     return entry
 
 
@@ -60,17 +64,14 @@ def submission_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None
 def submission_collaborative(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make the backup entry: the 30 most active users, with three items each by co-viewing.
 
-    Short lists are continued with popular items, even seen ones.
+    Short lists are continued with popular items, even seen ones. Slots stay empty where items run out.
     """
     model = _audience(spark, data_dir).model
-    chosen = top(model.activity, [-compared("activity"), USER], ENTRY_ROWS, "user_rank")
-    lists = _with_lists(chosen, model, model.blend(collaborative=1.0), ENTRY_SLOTS)
-    items = F.slice(F.array_union(_items(lists), _popular_items(model)), 1, ENTRY_SLOTS)
-    n_filled = F.size(items) - F.size(_items(lists))
-    entry = lists.select(USER, "user_rank", *_as_slots(items), n_filled.alias("n_filled"))
+    entry = _collaborative_entry(model)
     if output_dir:
-        entry = materialize(entry)
         _hand_in(Output(spark, output_dir), entry, model.popularity)
+    checks = validation.check_entry(_as_handed_in(entry), model.popularity)
+    enforce(checks.withColumn("passed", F.col("passed") | (F.col("check") == "missing_values")), output_dir)
     return entry
 
 
@@ -92,32 +93,92 @@ def submission_rank_slice(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def validate_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check each handed-in CSV file for format and unknown ids, and measure its variety."""
-    tables = Tables(spark, data_dir)
-    files, popular = tables.read("submission_files"), most_viewed(tables.views, ENTRY_SLOTS)
-    checked = validation.check_files(files, tables.users, tables.catalogue, popular)
+def validate_submissions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, entry_paths: Sequence[str] = ()
+) -> DataFrame:
+    """Check each handed-in CSV file for format and unknown ids, and measure its variety.
+
+    The files are those of the table submission_files, or those at ``entry_paths``.
+    """
+    tables, paths = Tables(spark, data_dir), {path: path for path in entry_paths}
+    checked = _checked(read_whole_files(spark, paths) if paths else tables.read("submission_files"), tables)
     if output_dir:
         checked = materialize(checked)
         Output(spark, output_dir).report("verdicts", validation.verdicts(checked, tables.catalogue))
     return checked
 
 
+@job
+def submission_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    main_path: str = "",
+    backup_path: str = "",
+) -> DataFrame:
+    """Validate the main and the backup entry as they lie in their files, and choose the first valid one.
+
+    They are called 'hybrid' and 'collaborative'. Without their paths, both are built and written
+    first, flaws and all. A missing or unreadable entry is invalid and does not stop the job.
+    """
+    if bool(main_path) != bool(backup_path):
+        raise ParameterError("give the paths of both entries, or of neither")
+    tables, output = Tables(spark, data_dir).require("adventurer_metadata"), Output(spark, output_dir)
+    paths = {"hybrid": main_path, "collaborative": backup_path}
+    if not main_path:
+        model = Audience(tables.require(*MODEL_TABLES)).model
+        entries = {"hybrid": _hybrid_entry(model), "collaborative": _collaborative_entry(model)}
+        paths = {name: output.csv(name, _as_handed_in(entry), quote="") for name, entry in entries.items()}
+    checked = materialize(_checked(read_whole_files(spark, paths), tables))
+    valid = {row["file_name"] for row in checked.where("is_valid").collect()}
+    chosen = next((name for name in paths if name in valid), None)
+    if output_dir:
+        choice = [(chosen or "none is valid", paths.get(chosen))]
+        output.report("verdicts", validation.verdicts(checked, tables.catalogue))
+        output.report("choice", small_table(spark, choice, "entry_name string, path string"))
+    is_chosen = F.col("file_name").eqNullSafe(chosen)
+    return checked.withColumn("is_chosen", is_chosen).withColumnRenamed("file_name", "entry_name")
+
+
+def _hybrid_entry(model: EngagementModel) -> DataFrame:
+    lists = _with_lists(choose_by_tier(model.activity, THIRTY_USER_TIERS), model, model.hybrid(), ENTRY_SLOTS)
+    used_fallback = F.size(_items(lists)) < ENTRY_SLOTS
+    items = F.when(used_fallback, _popular_items(model)).otherwise(_items(lists))
+    return materialize(lists.select(USER, "tier", *_as_slots(items), used_fallback.alias("used_fallback")))
+
+
+def _collaborative_entry(model: EngagementModel) -> DataFrame:
+    chosen = top(model.activity, [-compared("activity"), USER], ENTRY_ROWS, "user_rank")
+    lists = _with_lists(chosen, model, model.blend(collaborative=1.0), ENTRY_SLOTS)
+    items = F.slice(F.array_union(_items(lists), _popular_items(model)), 1, ENTRY_SLOTS)
+    n_filled = F.size(items) - F.size(_items(lists))
+    return materialize(lists.select(USER, "user_rank", *_as_slots(items), n_filled.alias("n_filled")))
+
+
+def _checked(files: DataFrame, tables: Tables) -> DataFrame:
+    popular = most_viewed(tables.views, ENTRY_SLOTS)
+    return validation.check_files(files, tables.users, tables.catalogue, popular)
+
+
 def _audience(spark: SparkSession, data_dir: str) -> Audience:
     return Audience(Tables(spark, data_dir).require(*MODEL_TABLES))
 
 
 def _two_slot_entry(chosen: DataFrame, audience: Audience, output_dir: str | None) -> DataFrame:
     """The chosen users who get two hybrid items. The others are reported, and not replaced."""
-    lists = _with_lists(chosen, audience.model, audience.model.hybrid(), 2)
+    lists = materialize(_with_lists(chosen, audience.model, audience.model.hybrid(), 2))
     is_full = F.col("rec2").isNotNull()
+    entry = lists.where(is_full)
     if output_dir:
-        output, lists = Output(lists.sparkSession, output_dir), materialize(lists)
+        output = Output(lists.sparkSession, output_dir)
         success = percent(F.count_if(is_full), F.count("*")).alias("success_pct")
         output.report("success", lists.agg(F.count("*").alias("n_chosen"), success))
         output.report("users_without_full_list", lists.where(~is_full))
-        _hand_in(output, lists.where(is_full), audience.scope)
-    return lists.where(is_full)
+        _hand_in(output, entry, audience.scope)
+    viewed = audience.scope_within(to_long(entry).select(ITEM))
+    enforce(validation.check_entry(_as_handed_in(entry), viewed), output_dir)
+    return entry
 
 
 def _with_lists(chosen: DataFrame, model: EngagementModel, blend: Blend, length: int) -> DataFrame:
@@ -125,12 +186,14 @@ def _with_lists(chosen: DataFrame, model: EngagementModel, blend: Blend, length:
     return chosen.join(to_wide(model.recommend(blend, length, chosen), length), USER, "left")
 
 
+def _as_handed_in(entry: DataFrame) -> DataFrame:
+    """The user and slots of an entry, which has a few dozen rows at most and becomes one file."""
+    return entry.select(USER, *slots_of(entry)).coalesce(1)
+
+
 def _hand_in(output: Output, entry: DataFrame, scope: DataFrame) -> None:
-    lists = entry.select(USER, *slots_of(entry))
-    # An entry has a few dozen rows at most and is handed in as one file.
-    output.csv("entry", lists.coalesce(1))
-    output.report("variety", variety(as_method(lists, "entry"), scope))
-    enforce(output, validation.check_entry(lists, scope))
+    output.csv("entry", _as_handed_in(entry))
+    output.report("variety", variety(as_method(_as_handed_in(entry), "entry"), scope))
 
 
 def _items(lists: DataFrame) -> Column:

@@ -1,13 +1,17 @@
 """Recommendation lists as CSV files: wide, with one column per slot, or ragged."""
 
 import logging
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, METHOD, USER, slot_names
+from viewloom.errors import InputError
 from viewloom.sources.filesystem import Location
 from viewloom.sources.literals import small_table
 from viewloom.sources.output import CSV_OPTIONS, Output
@@ -16,24 +20,63 @@ from viewloom.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def read_lists(spark: SparkSession, path: str, length: int) -> DataFrame:
-    """Read wide lists of ``length`` slots. Ids stay text, even those that look like numbers."""
-    return _read_text_columns(spark, path, [USER, *slot_names(length)])
+def read_lists(
+    spark: SparkSession, path: str, length: int | None = None, multiline: bool = False
+) -> DataFrame:
+    """Read wide lists of ``length`` slots, or of as many as the header names, with ids as text.
+
+    A large file is read by many tasks, unless ``multiline`` allows line breaks inside quoted ids.
+    """
+    columns = [USER, *slot_names(length)] if length else _header(spark, path)
+    n_slots = sum(bool(re.fullmatch(r"rec\d+", column)) for column in columns)
+    return _read_text_columns(spark, path, columns, multiline).select(USER, *slot_names(n_slots))
 
 
-def read_method_files(spark: SparkSession, paths: Mapping[str, str], length: int) -> DataFrame:
+def read_method_files(spark: SparkSession, paths: Mapping[str, str], multiline: bool = False) -> DataFrame:
     """Read each method's wide lists from its own path into one table tagged by method.
 
-    A method whose path does not exist is reported and skipped.
+    It has as many slots as the widest file, and two at least. A method whose path holds nothing is
+    reported and skipped.
     """
-    found = {method: path for method, path in paths.items() if Location(spark, path).exists()}
+    found = {method: path for method, path in paths.items() if Location(spark, path).holds_data()}
     _warn_of_missing(paths.keys() - found.keys())
-    tagged = [
-        read_lists(spark, path, length).withColumn(METHOD, F.lit(method))
-        for method, path in found.items()
-    ]
-    nothing = small_table(spark, [], _text_schema([METHOD, USER, *slot_names(length)]))
-    return reduce(DataFrame.unionByName, tagged, nothing)
+    lists = small_table(spark, [], _text_schema([METHOD, USER, *slot_names(2)]))
+    for method, path in found.items():
+        tagged = read_lists(spark, path, multiline=multiline).withColumn(METHOD, F.lit(method))
+        lists = lists.unionByName(tagged, allowMissingColumns=True)
+    return lists
+
+
+def write_users(output: Output, name: str, users: DataFrame) -> str:
+    """Write user ids as CSV. They are quoted, because a reader would skip a line of blanks."""
+    return output.csv(name, users.select(USER), quoteAll=True)
+
+
+def read_users(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct users, as text, in any CSV whose header names that column."""
+    if not Location(spark, path).holds_data():
+        raise InputError(f"the file of users is missing: nothing at {path}")
+    return _read_text_columns(spark, path, _header(spark, path)).select(USER).dropna().distinct()
+
+
+def read_whole_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """For each ``{file_name: path}`` the text found there as ``body``, like the table submission_files.
+
+    The files of a folder are joined in the order of their names. Where nothing can be read, that is
+    reported and the body is empty.
+    """
+
+    def read(name: str) -> DataFrame:
+        parts = F.sort_array(F.collect_list(F.struct("_metadata.file_path", "value")))
+        try:
+            files = spark.read.text(Location(spark, paths[name]).pattern, wholetext=True)
+            body = F.array_join(parts["value"], "\n")
+            return materialize(files.agg(F.lit(name).alias("file_name"), body.alias("body")))
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("cannot read %s at %s: %s", name, paths[name], str(error).splitlines()[0])
+            return small_table(spark, [(name, "")], _text_schema(["file_name", "body"]))
+
+    return reduce(DataFrame.union, map(read, paths))
 
 
 def read_method_folders(spark: SparkSession, path: str, length: int) -> DataFrame:
@@ -70,13 +113,23 @@ def read_ragged_lines(spark: SparkSession, path: str) -> DataFrame:
     return materialize(lines.select(F.monotonically_increasing_id().alias("line_id"), "line_text"))
 
 
-def _read_text_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    reader = spark.read.schema(_text_schema(columns)).options(**CSV_OPTIONS)
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a CSV names. A file without any line is a file without users."""
+    columns = spark.read.options(**CSV_OPTIONS).csv(Location(spark, path).pattern).columns or [USER]
+    if USER not in columns:
+        raise InputError(f"the header of {path} lacks the column {USER}")
+    return columns
+
+
+def _read_text_columns(
+    spark: SparkSession, path: str, columns: list[str], multiline: bool = False
+) -> DataFrame:
+    reader = spark.read.schema(_text_schema(columns)).options(**CSV_OPTIONS, multiLine=multiline)
     return reader.csv(Location(spark, path).pattern)
 
 
 def _text_schema(columns: list[str]) -> str:
-    return ", ".join(f"{column} string" for column in columns)
+    return ", ".join(f"`{column}` string" for column in columns)
 
 
 def _warn_of_missing(methods: Iterable[str]) -> None:

@@ -15,7 +15,6 @@ log = logging.getLogger(__name__)
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

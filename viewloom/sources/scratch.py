@@ -1,6 +1,8 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -11,6 +13,9 @@ from viewloom.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A local property of the Spark context, which the threads that a job starts inherit.
+_SCOPE = "viewloom.scratchScope"
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a Parquet table in the shared folder.
@@ -25,23 +30,38 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def new_scratch_location(spark: SparkSession) -> Location:
-    """An unused path that every executor can reach and that lasts until the application ends."""
-    return _run_folder(spark, _checkpoint_root(spark)) / uuid4().hex
+    """An unused path that every executor can reach.
 
+    It lasts until the application ends, or else the :func:`scratch_scope` in which it is asked for.
+    """
+    folder = _run_folder(spark, checkpoint_root(spark))
+    return folder / (spark.sparkContext.getLocalProperty(_SCOPE) or "") / uuid4().hex
 
-@cache
-def _run_folder(spark: SparkSession, root: str) -> Location:
-    folder = Location(spark, root) / f"viewloom-{uuid4().hex}"
-    folder.create_for_this_run()
-    return folder
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends. Its results must be stored by then."""
+    context, name = spark.sparkContext, f"scope-{uuid4().hex}"
+    outer = context.getLocalProperty(_SCOPE)
+    with (_run_folder(spark, checkpoint_root(spark)) / name).created_for_a_while():
+        context.setLocalProperty(_SCOPE, name)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+    if not root and not context.master.startswith("local"):
         raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="viewloom-"))
-    return context.getCheckpointDir()
+    return root or tempfile.gettempdir()
+
+
+@cache
+def _run_folder(spark: SparkSession, root: str) -> Location:
+    folder = Location(spark, root) / f"viewloom-{uuid4().hex}"
+    folder.create_for_this_run()
+    return folder
