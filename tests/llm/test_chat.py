@@ -17,7 +17,8 @@ def turns(spark, rows):
 
 
 def test_adjacent_turns_of_a_role_are_one_message(spark):
-    rows = [(1, 2, "assistant", "🙂</s>"), (1, 0, "user", "Hi"), (1, 1, "user", None), (1, 5, "assistant", "b")]
+    rows = [(1, 2, "assistant", "🙂</s>"), (1, 0, "user", "Hi"), (1, 1, "user", None)]
+    rows.append((1, 5, "assistant", "b"))
     formatted = format_chats(turns(spark, rows))
     (row,) = formatted.collect()
     assert row.transcript == (
@@ -46,7 +47,8 @@ def test_any_turns_read_back(spark, max_turns):
     rows += [*rows[:20], (99, 0, "assistant", prose(1, 100_000))]
     expected = {}
     for conversation in {row[0] for row in rows}:
-        own = [(99 if at is None else at, role or "", text or "") for c, at, role, text in rows if c == conversation]
+        own = [row[1:] for row in rows if row[0] == conversation]
+        own = [(99 if at is None else at, role or "", text or "") for at, role, text in own]
         said = "".join(f"{role}\n{text}\n" for _, role, text in sorted(own))
         trained = "".join(text for _, role, text in sorted(own) if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (said, trained)]

@@ -22,7 +22,8 @@ QUOTE = prose(77, 14, vocabulary=10**6)
 
 
 def write_corpus(folder: Path, rows: list[tuple], extra: list[str] = ()) -> str:
-    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    ids = pa.array([doc_id for doc_id, _ in rows], pa.int64())
+    texts = pa.array([text for _, text in rows], pa.string())
     others = {name: pa.array([name] * len(rows), pa.string()) for name in extra}
     tables = {
         "documents": {"doc_id": ids, "text": texts, "n_chars": pa.nulls(len(rows), pa.int64()), **others},

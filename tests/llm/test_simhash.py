@@ -23,7 +23,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def plain_pairs(prints: dict[int, int], distance: int) -> list[tuple[int, int]]:
-    return [(a, b) for a, b in combinations(sorted(prints), 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
+    pairs = combinations(sorted(prints), 2)
+    return [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
 
 
 def plain_components(nodes, links) -> dict[int, int]:

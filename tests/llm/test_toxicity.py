@@ -71,7 +71,8 @@ def test_probabilities_sum_to_one_after_any_word(model):
 def test_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
     harmless = prose(7, 80, vocabulary=10**6)
     copies = {5000 + at: f"{harmless} zork w{at} zork" for at in range(200)}
-    fitted = fit_toxicity(documents(spark, TEXTS | copies), labels(spark, LABELS + [(at, 1) for at in copies]))
+    labelled = labels(spark, LABELS + [(at, 1) for at in copies])
+    fitted = fit_toxicity(documents(spark, TEXTS | copies), labelled)
     assert by_id(fitted.score(documents(spark, {1: harmless})), "score")[1] < 0.5
 
 

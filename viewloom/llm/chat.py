@@ -1,6 +1,9 @@
 """Conversations as training transcripts with a loss mask, built from Spark expressions alone.
 
-A transcript reads ``<s><|role|>user<|text|>Hi<|more|>Anyone?<|end|><|role|>assistant<|text|>Hello<|end|></s>``.
+A transcript reads::
+
+    <s><|role|>user<|text|>Hi<|more|>Anyone?<|end|><|role|>assistant<|text|>Hello<|end|></s>
+
 Adjacent turns of one role are merged into one message, in which ``<|more|>`` parts their texts.
 
 No role or text can forge a control string: the character ``ESCAPE`` is put after the first
