@@ -12,7 +12,7 @@ from tests.llm.corpora import by_id
 from viewloom.errors import ParameterError
 from viewloom.llm.jobs import URL_RULES
 from viewloom.llm.kernels.shift_and import GlobAutomaton
-from viewloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from viewloom.llm.url_filter import ALLOW, BLOCK, RULE_BYTES, UrlRule, judge_urls
 from viewloom.sources.literals import small_table
 
 RULES = [UrlRule(*rule) for rule in URL_RULES]
@@ -37,7 +37,9 @@ def test_first_match_agrees_with_regular_expressions(padding, globs, texts):
     assert GlobAutomaton(globs).first_match(pa.array(texts)).tolist() == expected
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.mark.parametrize("rule_bytes", [RULE_BYTES.default, 20])
+def test_the_longest_fitting_rule_decides(spark, configure, rule_bytes):
+    configure({RULE_BYTES.key: rule_bytes})
     long_path = "/fr/" + "x" * 30_000
     cases = {
         "https://A.Example.COM/en/x?y#z": ("a.example.com", "/en/x", "example.com/en/", BLOCK),

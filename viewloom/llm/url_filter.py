@@ -3,21 +3,26 @@
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.errors import ParameterError
+from viewloom.limits import Limit
 from viewloom.llm.documents import ascii_lower
 from viewloom.llm.kernels.shift_and import GlobAutomaton
 from viewloom.llm.runtime import share
+from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import require_columns
 
 ALLOW, BLOCK = "allow", "block"
 
-# The automaton takes about 128 bytes for each byte of the rules, and is sent to every executor.
-MAX_RULE_BYTES = 2**19
+# Bytes of rules in one broadcast automaton, which is about 128 times as large. More take more passes.
+RULE_BYTES = Limit("spark.viewloom.maxRuleBytes", 2**18)
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -48,7 +53,7 @@ class UrlRule:
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW) -> DataFrame:
-    """Judge each row's ``url`` by the longest rule that fits it, in one pass without a shuffle.
+    """Judge each row's ``url`` by the longest rule that fits it, without a shuffle.
 
     The host runs from the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and
     the path from there up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
@@ -59,26 +64,48 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
     any length are read whole, and other columns are not read.
     """
     require_columns(pages, ["page_id", "url"], "pages")
-    fallback = UrlRule(default, "")
-    rules = sorted(set(rules), key=lambda rule: (-len(rule.pattern), rule.verdict != BLOCK, rule.pattern))
-    if sum(len(rule.pattern.encode()) for rule in rules) > MAX_RULE_BYTES:
-        raise ParameterError(f"the rules are longer than {MAX_RULE_BYTES} bytes; apply them in parts")
-    owners = [rule for rule in rules for _ in rule.globs]
-    patterns = pa.array([None, *(rule.pattern for rule in owners)], pa.string())
-    verdicts = pa.array([rule.verdict for rule in (fallback, *owners)])
-    automaton = share(pages.sparkSession, GlobAutomaton([glob for rule in rules for glob in rule.globs]))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owner = automaton.value.first_match(batch["canonical"]) + 1
-            judged = batch.drop_columns("canonical").append_column("rule", patterns.take(owner))
-            yield judged.append_column("verdict", verdicts.take(owner))
-
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    parts = pages.select(
+    fallback = F.lit(UrlRule(default, "").verdict)
+    url, undecided = F.coalesce(F.col("url").cast("string"), F.lit("")), F.lit(None).cast("string")
+    judged = pages.select(
         "page_id",
         ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+        undecided.alias("rule"),
+        undecided.alias("verdict"),
     )
-    schema = f"page_id {parts.dtypes[0][1]}, host string, path string, rule string, verdict string"
-    return parts.withColumn("canonical", F.concat("host", "path")).mapInArrow(judge, schema)
+    parts = _by_precedence(rules, RULE_BYTES.of(pages))
+    for part in parts:
+        matcher = _compiled(part, pages)
+        judged = _decide(judged, matcher)
+        if part is not parts[-1]:
+            judged = materialize(judged)
+            matcher.destroy()
+    return judged.withColumn("verdict", F.coalesce("verdict", fallback))
+
+
+def _by_precedence(rules: Iterable[UrlRule], part_bytes: int) -> list[list[UrlRule]]:
+    """The rules from the strongest to the weakest, in parts that each fit an automaton."""
+    ranked = sorted(set(rules), key=lambda rule: (-len(rule.pattern), rule.verdict != BLOCK, rule.pattern))
+    ends = dict(zip(ranked, accumulate(len(rule.pattern.encode()) for rule in ranked)))
+    return [list(part) for _, part in groupby(ranked, key=lambda rule: ends[rule] // part_bytes)]
+
+
+def _compiled(rules: list[UrlRule], pages: DataFrame) -> Broadcast:
+    """An automaton of the rules' globs, and the rule and verdict of each glob."""
+    owners = [{"rule": rule.pattern, "verdict": rule.verdict} for rule in rules for _ in rule.globs]
+    automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs])
+    return share(pages.sparkSession, (automaton, pa.RecordBatch.from_pylist(owners)))
+
+
+def _decide(pages: DataFrame, matcher: Broadcast) -> DataFrame:
+    """Give the pages that have no rule yet the first one that fits."""
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton, owners = matcher.value
+        for batch in batches:
+            glob = automaton.first_match(batch["canonical"])
+            fitting = owners.take(pa.array(glob, mask=glob < 0))
+            decided = {name: pc.coalesce(batch[name], fitting[name]) for name in owners.column_names}
+            yield pa.record_batch({name: batch[name] for name in ("page_id", "host", "path")} | decided)
+
+    return pages.withColumn("canonical", F.concat("host", "path")).mapInArrow(decide, pages.schema)
