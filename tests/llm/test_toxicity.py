@@ -46,6 +46,14 @@ def test_words_and_phrases_are_learnt(spark, model):
     assert {at for at, score in scores.items() if score >= 0.5} == {at for at in unseen if at % 3 == 0}
 
 
+def test_bounds_limit_the_model_and_not_what_is_scored(spark, model):
+    docs = documents(spark, TEXTS)
+    small = fit_toxicity(docs, labels(spark, LABELS), max_training_documents=300, max_expressions=2000)
+    assert len(small.class_models.value._bigrams) <= 2000 < len(model.class_models.value._bigrams)
+    scores = by_id(small.score(docs), "score")
+    assert pairwise_auc([toxic for _, toxic in LABELS], [scores[at] for at in TEXTS]) > 0.99
+
+
 def test_odd_texts_get_scores_and_length_does_not_count(spark, model):
     texts = with_odd_texts({1: made_up(2000, True), 2: " ".join([made_up(2000, True)] * 1500)})
     found = by_id(model.score(documents(spark, texts)), "score", "margin")

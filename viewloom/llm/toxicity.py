@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewloom.concurrency import concurrently
 from viewloom.errors import ParameterError
+from viewloom.functions.randomness import random_fraction
 from viewloom.kernels.arrays import numbers
 from viewloom.llm.documents import DOC, TEXT, texts_of, without
 from viewloom.llm.kernels.batches import in_chunks
@@ -76,8 +77,8 @@ def fit_toxicity(
     require_columns(labels, [DOC, "toxic"], "labels")
     texts = texts_of(docs)
     known = labels.groupBy(DOC).agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")).dropna()
-    sample = known.join(texts, DOC, "semi").orderBy(F.xxhash64(DOC), DOC).limit(max_training_documents)
-    labelled = texts.join(F.broadcast(materialize(sample)), DOC).withColumn("text_hash", F.xxhash64(TEXT))
+    sample = _at_most(materialize(known.join(texts, DOC, "semi")), max_training_documents)
+    labelled = texts.join(F.broadcast(sample), DOC).withColumn("text_hash", F.xxhash64(TEXT))
     # Splitting by text keeps the copies of a counted text from flattering the calibration.
     set_aside = F.pmod("text_hash", F.lit(_CALIBRATION_PARTS)) == 0
 
@@ -120,6 +121,14 @@ def calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
         curve = better
 
 
+def _at_most(labels: DataFrame, limit: int) -> DataFrame:
+    """The labels with the smallest hashes. They are thinned first, so that no task ranks them all."""
+    n_labels, draw = labels.count(), random_fraction(DOC)
+    if n_labels <= limit:
+        return labels
+    return materialize(labels.where(draw <= (2 * limit + 50) / n_labels).orderBy(draw, DOC).limit(limit))
+
+
 def _count_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         yield count_bigrams(chunk[TEXT], numbers(chunk["toxic"]), numbers(chunk["text_hash"]))
