@@ -3,10 +3,13 @@
 Every stage takes the documents that the one before kept. All but the last return the columns that
 they were given, extra ones included. Odd rows are treated as :mod:`viewloom.llm` describes: a null
 text counts as empty, a row without an id is left out, and rows that share an id become one.
+
+From the command line: ``python corpus_pipeline.py run DATA_DIR OUTPUT_DIR``
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewloom.cli import main
 from viewloom.llm.decontamination import drop_contaminated
 from viewloom.llm.jobs import read_table, toxicity_model
 from viewloom.llm.line_dedup import drop_shared_lines
@@ -55,3 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs={"run": run}))
