@@ -34,6 +34,11 @@ def test_encoder_agrees_with_the_library(name, texts):
     assert (encoder_of(name).count(pa.array(texts)) + 1 == np.diff(offsets)).all()
 
 
+def test_every_character_below_armenian_is_encoded_like_the_library():
+    text = "".join(f" a{chr(code)}b {chr(code) * 2}" for code in range(0x530))
+    assert encoder_of("byte_bpe_50k.json").encode(pa.array([text]), 2)[0].tolist() == plain_ids(text)
+
+
 def test_a_full_memo_changes_no_id(monkeypatch):
     monkeypatch.setattr(encoder, "_MEMO_BYTES", 500)
     for seed in range(5):

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from viewloom.kernels.arrays import Values, numbers, places
 from viewloom.llm.kernels.batches import byte_strings, flat_bytes, in_chunks, lists, offsets_of
@@ -25,13 +26,17 @@ _KINDS = bytes(
     for byte in range(256)
 )
 
+# Latin and Cyrillic words, which a byte-level tokenizer leaves whole under any Unicode version.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ȟЀ-ҁ]+$"
+
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer never merges across the end of a run of letters, nor across the place
     before the space that leads a word. Texts are cut there, and the ids of the pieces are kept in a
-    memo of bounded size. Other tokenizers, and texts that spell an added token, are not cut.
+    memo of bounded size. Other tokenizers, and texts that spell an added token, are not cut. A piece
+    that is plainly one word goes straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
@@ -39,6 +44,7 @@ class Encoder:
         parsed = json.loads(definition)
         self._cuts_at_words = _is_plain_byte_level(parsed)
         self._added_tokens = [token["content"] for token in parsed["added_tokens"]]
+        self._symbols = _byte_symbols()
         self._pieces = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -67,9 +73,8 @@ class Encoder:
             kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
             cut[1:-1] = (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _SEPARATOR > 0)
             cut[:-2] |= (data[:-1] == ord(" ")) & (kinds[1:] & _VISIBLE > 0)
-            for token in self._added_tokens:
-                for text in np.flatnonzero(numbers(pc.match_substring(texts, token))):
-                    cut[offsets[text] : offsets[text + 1]] = False
+            for text in np.flatnonzero(self._spell_added_tokens(texts)):
+                cut[offsets[text] : offsets[text + 1]] = False
         cut[offsets] = True
         return np.flatnonzero(cut)
 
@@ -90,10 +95,25 @@ class Encoder:
         return found
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        texts = pieces.cast(pa.large_string()).to_pylist()
-        ids = [piece.ids for piece in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        texts, split_word = pieces.cast(pa.large_string()), self._tokenizer.model.tokenize
+        is_word = numbers(pc.match_substring_regex(texts, _ONE_WORD)) & ~self._spell_added_tokens(texts)
+        is_word &= self._cuts_at_words
+        others = texts.filter(~is_word).to_pylist()
+        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        ids = [
+            [token.id for token in split_word(piece.decode("latin-1").translate(self._symbols))]
+            if plain
+            else next(encoded).ids
+            for piece, plain in zip(numbers(pieces), is_word.tolist())
+        ]
         return lists(offsets_of(list(map(len, ids))), np.fromiter(chain.from_iterable(ids), np.int32))
 
+    def _spell_added_tokens(self, texts: Values) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for token in self._added_tokens:
+            found |= numbers(pc.match_substring(texts, token))
+        return found
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task on each core.
@@ -104,6 +124,13 @@ class Encoder:
         return tokenizer
 
 
+def _byte_symbols() -> list[str]:
+    """The character that stands for each byte: its own where that is printable, else the next spare one."""
+    alphabet = sorted(ByteLevel.alphabet())
+    spare = (symbol for symbol in alphabet if ord(symbol) > 255)
+    return [chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256)]
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
