@@ -60,27 +60,42 @@ def silhouette_sum(
     return float(weights[counts] @ ((between - within)[counts] / scale[counts]))
 
 
-def draw_next_centres(
-    centres: np.ndarray, points: np.ndarray, weights: np.ndarray, ids: np.ndarray
+def draw_candidates(
+    centres: np.ndarray, n_candidates: int, points: np.ndarray, weights: np.ndarray, ids: np.ndarray
 ) -> np.ndarray:
-    """For each start with its ``centres`` so far: the winning ticket of these points, and its point.
+    """For each start with its ``centres`` so far, some lotteries: the winning ticket and its point.
 
     A ticket is a point's odds, weight times squared distance to the nearest centre, divided by an
     exponential variate. The highest ticket of any number of batches wins in proportion to the odds.
     """
-    draws = []
-    for start, own in enumerate(centres):
-        gaps = np.min([((points - centre) ** 2).sum(axis=1) for centre in own] or [1.0], axis=0)
-        tickets = weights * gaps / -np.log(_uniform(ids, stream=len(own) * len(centres) + start))
-        draws.append([tickets.max(), *points[tickets.argmax()]])
+    draws, first_stream = [], centres.shape[1] * len(centres) * n_candidates
+    for own in centres:
+        odds = weights * _squared_distances(own, points).min(axis=0) if len(own) else weights
+        for _ in range(n_candidates):
+            tickets = odds / -np.log(_uniform(ids, first_stream + len(draws)))
+            draws.append([tickets.max(), *points[tickets.argmax()]])
     return np.array(draws)
 
 
-def better_draws(n_starts: int, some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    some, others = some.reshape(n_starts, -1), others.reshape(n_starts, -1)
+def better_draws(n_draws: int, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    some, others = some.reshape(n_draws, -1), others.reshape(n_draws, -1)
     return np.where(some[:, :1] >= others[:, :1], some, others).ravel()
 
 
+def costs_with(
+    centres: np.ndarray, candidates: np.ndarray, points: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """For each start and candidate: the sum of squared distances if it joined the start's centres."""
+    gaps = (_squared_distances(own, points).min(axis=0, initial=np.inf) for own in centres)
+    reaches = (_squared_distances(own, points) for own in candidates)
+    return np.array([np.minimum(gap, reach) @ weights for gap, reach in zip(gaps, reaches)])
+
+
+def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    lengths = np.einsum("ij,ij->i", points, points) + (centres**2).sum(axis=1, keepdims=True)
+    return np.maximum(lengths - 2 * centres @ points.T, 0)
+
+
 def _uniform(ids: np.ndarray, stream: int) -> np.ndarray:
     """Numbers strictly between 0 and 1 that depend only on the ids and the stream."""
     bits = ids + np.uint64(stream)

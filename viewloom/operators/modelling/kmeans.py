@@ -1,8 +1,8 @@
 """k-means for several k and many random starts, all of which share every pass over the data.
 
 Spark ML fits one k from one start at a time, so 20 starts for each of six k would read the data
-thousands of times. Here each pass adds one k-means++ centre to every start, or takes one step of
-Lloyd's algorithm for every start and k. All of them are seeded, moved and judged on all rows.
+thousands of times. Here two passes add one greedy k-means++ centre to every start, and one takes a
+step of Lloyd's algorithm for every start and k. All are seeded, moved and judged on all rows.
 """
 
 import logging
@@ -20,7 +20,8 @@ from viewloom.functions.numeric import SCORE_DECIMALS, compared, linear_form
 from viewloom.functions.randomness import DEFAULT_SEED, random_key
 from viewloom.kernels.clustering import (
     better_draws,
-    draw_next_centres,
+    costs_with,
+    draw_candidates,
     inertia_of,
     means_of,
     silhouette_sum,
@@ -37,6 +38,9 @@ RANDOM_STARTS = 20
 MAX_PASSES = 300
 SILHOUETTE_DISTANCE = "squared_euclidean"
 
+# Points that are drawn for each new centre of a start. The one that helps most is taken.
+_CANDIDATES = 4
+
 # A fit has converged once moving the centres to the means lowers the inertia by less than this share.
 _TOLERANCE = 2e-4
 
@@ -137,10 +141,20 @@ class KMeans:
             )
         centres = np.empty((starts, 0, len(self._columns)))
         for _ in range(k):
-            draws = self._over_points(partial(draw_next_centres, centres), partial(better_draws, starts))
-            centres = np.concatenate([centres, draws.reshape(starts, 1, -1)[:, :, 1:]], axis=1)
+            centres = np.concatenate([centres, self._next_centres(centres)], axis=1)
         return centres
 
+    def _next_centres(self, centres: np.ndarray) -> np.ndarray:
+        # The first centre is left to chance, so that the starts differ.
+        starts, n = len(centres), _CANDIDATES if centres.size else 1
+        draws = self._over_points(partial(draw_candidates, centres, n), partial(better_draws, starts * n))
+        candidates = draws.reshape(starts, n, -1)[:, :, 1:]
+        if n == 1:
+            return candidates
+        costs = self._over_points(lambda points, weights, _: costs_with(centres, candidates, points, weights))
+        best = np.reshape([_stable(cost) for cost in costs], (starts, n)).argmin(axis=1)
+        return candidates[np.arange(starts), best, None]
+
     def _assign(self, proposals: list[np.ndarray]) -> list[Clustering]:
         sums = self._over_points(lambda points, weights, _: stacked_moments(points, weights, proposals))
         ends = np.cumsum([len(centres) for centres in proposals])
