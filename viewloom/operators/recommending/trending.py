@@ -43,6 +43,11 @@ class TrendingLists:
         leaders = top_per_group(pooled, by, order, n, "rec_rank")
         self._lists, self._n = materialize(leaders.groupBy(*by).agg(items.alias("items"))), n
 
+    @property
+    def items(self) -> DataFrame:
+        """The items on any of the lists."""
+        return self._lists.select(F.explode(f"items.{ITEM}").alias(ITEM))
+
     def recommend(self, served: DataFrame, users: DataFrame) -> DataFrame:
         """The list of each ``served`` user, known or not, with ``n_views`` and ``basis``."""
 

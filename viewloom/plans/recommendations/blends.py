@@ -127,10 +127,9 @@ def rec_trending(
     """
     tables = Tables(spark, data_dir).require(*MODEL_TABLES, "adventurer_metadata")
     audience = Audience(tables)
-    users = listed_users(spark, users_file) or audience.users
-    recs = audience.trending(list_length).recommend(users, tables.users)
-    offered = materialize(recs.select(ITEM).distinct())
-    enforce(check_scope(offered, audience.scope_within(offered)), output_dir)
+    trending = audience.trending(list_length)
+    enforce(check_scope(trending.items, audience.scope_within(trending.items)), output_dir)
+    recs = trending.recommend(listed_users(spark, users_file) or audience.users, tables.users)
     return export_lists(recs, output_dir, to_wide, list_length)
 
 
