@@ -15,6 +15,7 @@ from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_toxicity import LABELS, TEXTS, made_up
 from viewloom.cli import run_job
 from viewloom.llm.jobs import JOBS, definition, read_table
+from viewloom.llm.runtime import BROADCAST_VALUES
 
 ON_DOCUMENTS = [name for name in JOBS if name not in ("url_verdicts", "chat_transcripts")]
 CLASHING = ["row", "order", "count", "lines", "dropped", "n_dropped", "score", "toxic", "rejected_id", "a.b"]
@@ -74,7 +75,8 @@ def test_null_ids_repeated_ids_extra_columns_and_empty_tables(spark, folders, jo
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
-def test_filtering_stages_keep_all_columns(spark, folders, stage):
+def test_filtering_stages_keep_all_columns_also_without_broadcasts(spark, configure, folders, stage):
+    configure({BROADCAST_VALUES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     docs = read_table(spark, folders["untidy"], "documents")
     kept = stage(spark, docs, folders["untidy"])
     assert kept.dtypes == docs.dtypes

@@ -48,7 +48,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents in which :func:`benchmark_overlap` finds nothing, with all their columns."""
     overlap = benchmark_overlap(docs, benchmark, window)
-    return without(docs, materialize(overlap.where(F.size("hit_words") > 0).select(DOC)))
+    return without(docs, overlap.where(F.size("hit_words") > 0))
 
 
 def _bounded_parts(benchmark: DataFrame) -> list[DataFrame]:

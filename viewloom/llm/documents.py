@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewloom.llm.runtime import broadcast_if_small, settle
 from viewloom.sources.tables import require_columns
 
 DOC = "doc_id"
@@ -34,7 +35,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
     docs = one_row_per_document(docs)
-    ids = rejected.select(F.col(DOC).alias("rejected_id"))
+    ids = settle(rejected.select(F.col(DOC).alias("rejected_id")))
+    ids = broadcast_if_small(ids, ids.count())
     return docs.join(ids, docs[DOC] == ids["rejected_id"], "anti")
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.errors import ParameterError
+from viewloom.functions.numeric import total
 from viewloom.llm.documents import DOC, TEXT, ascii_lower, one_row_per_document, texts_of
-from viewloom.llm.runtime import settle
+from viewloom.llm.runtime import broadcast_if_small, settle
 from viewloom.operators.distributed.joins import lookup
 from viewloom.sources.scratch import materialize
 
@@ -73,4 +74,5 @@ def _dropped_positions(texts: DataFrame, min_length: int, min_documents: int) ->
     counts = holders.agg(F.count("*").alias("n_documents"), F.min(DOC).alias("first_id"))
     shared = lookup(hashes, counts.where(F.col("n_documents") >= min_documents), _HASH, "inner")
     later = shared.where(F.col(DOC) > F.col("first_id"))
-    return settle(later.groupBy(DOC).agg(F.collect_list("position").alias("dropped")))
+    dropped = settle(later.groupBy(DOC).agg(F.collect_list("position").alias("dropped")))
+    return broadcast_if_small(dropped, dropped.agg(total(F.size("dropped") + 1)).first()[0])

@@ -1,12 +1,17 @@
-"""Handing models to tasks, and storing the result of a step that shuffles much."""
+"""Handing models and small tables to tasks, and storing the result of a step that shuffles much."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewloom.limits import Limit
 from viewloom.sources.scratch import materialize
 
+# Ids and positions that may be broadcast to the texts. To meet more, the texts are shuffled.
+BROADCAST_VALUES = Limit("spark.viewloom.maxBroadcastValues", 2_000_000)
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -15,6 +20,11 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def broadcast_if_small(table: DataFrame, n_values: int) -> DataFrame:
+    """Mark a table of ``n_values`` whole numbers for broadcast, if they are few enough."""
+    return F.broadcast(table) if n_values <= BROADCAST_VALUES.of(table) else table
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Store ``df`` in the shared folder, and let Spark free the shuffle files that it took."""
     conf = df.sparkSession.conf

@@ -51,7 +51,7 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The documents that score below the threshold, with all their columns."""
-        return without(docs, materialize(self.score(docs).where(F.col("score") >= threshold).select(DOC)))
+        return without(docs, self.score(docs).where(F.col("score") >= threshold))
 
 
 def fit_toxicity(
