@@ -58,7 +58,9 @@ def test_anchors_find_exactly_the_close_pairs(spark, configure, distance, slot_b
     assert sorted(close_pairs(rows, distance).collect()) == plain_pairs(prints, distance)
 
 
-def test_components_span_chains_and_hubs(spark):
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_components_span_chains_and_hubs(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     chance = random.Random(5)
     shuffled = chance.sample(range(100, 160), 60)
     links = [*zip(range(40), range(1, 41)), *zip(shuffled, shuffled[1:]), (7, 7), (1, 0)]

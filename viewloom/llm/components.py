@@ -1,25 +1,35 @@
 """Connected components of a graph that is as large as the corpus."""
 
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewloom.kernels.arrays import numbers
 from viewloom.llm.runtime import settle
 from viewloom.operators.distributed.joins import lookup
 
+# Arrow batches of edges that a task joins up in memory at once.
+_BATCHES_AT_ONCE = 64
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links given as two columns of ids: each ``node`` with the smallest id that it reaches.
+    """For links given as two columns of long ids: each ``node`` with the smallest id that it reaches.
 
     That ``root`` has no row of its own. Large-star and small-star steps alternate until the graph
     is a set of stars (Kiveris et al., Connected Components in MapReduce and Beyond). A step
-    takes a minimum per node and joins it back, so no task gathers the neighbours of a hub.
+    takes a minimum per node and joins it back, so no task gathers the neighbours of a hub. In
+    between, each task replaces the edges that it holds by stars, which thins out dense groups.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = settle(edges.where(F.col("node") > F.col("root")))
     while not _are_stars(edges):
-        edges = settle(_small_star(settle(_large_star(edges))))
-    return edges
+        edges = settle(_as_local_stars(_small_star(settle(_as_local_stars(_large_star(edges))))))
+    return edges.distinct()
 
 
 def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
@@ -36,11 +46,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Join each node and its smaller neighbours to the least of them."""
     known = lookup(edges, _least_neighbours(edges, "node"), "node")
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return known.select(node.alias("node"), F.col("least").alias("root")).distinct()
+    return known.select(node.alias("node"), F.col("least").alias("root"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_larger", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_larger").alias("is_larger"))
-    return degrees.where((F.col("is_larger") == 1) & (F.col("degree") > 1)).isEmpty()
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    roots = edges.select(F.explode(F.array("node", "root")).alias("end"), "root").groupBy("end")
+    return roots.agg((F.min("root") < F.max("root")).alias("is_torn")).where("is_torn").isEmpty()
+
+
+def _as_local_stars(edges: DataFrame) -> DataFrame:
+    return edges.mapInArrow(_stars_of, "node long, root long")
+
+
+def _stars_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = iter(batches)
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(some)
+        ids, ends = np.unique([numbers(edges["node"]), numbers(edges["root"])], return_inverse=True)
+        root = np.arange(len(ids))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        is_leaf = ids[root] < ids
+        yield pa.record_batch({"node": ids[is_leaf], "root": ids[root[is_leaf]]})

@@ -1,6 +1,7 @@
 """What every operator does to its documents before and after its own work."""
 
 from string import ascii_lowercase, ascii_uppercase
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from viewloom.sources.tables import require_columns
 DOC = "doc_id"
 TEXT = "text"
 
+# The tables whose ids have proved unique, so that several operators on one check it only once.
+_UNIQUE: WeakSet[DataFrame] = WeakSet()
+
 
 def one_row_per_document(docs: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``, and of those that share one, the row with the greatest text.
@@ -18,11 +22,12 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
     The ids are checked first, so that texts are only shuffled if some id does repeat.
     """
     require_columns(docs, [DOC, TEXT], "documents")
-    docs = docs.where(F.col(DOC).isNotNull())
-    if docs.groupBy(DOC).count().where(F.col("count") > 1).isEmpty():
-        return docs
+    identified = docs.where(F.col(DOC).isNotNull())
+    if docs in _UNIQUE or identified.groupBy(DOC).count().where(F.col("count") > 1).isEmpty():
+        _UNIQUE.add(docs)
+        return identified
     row = F.struct("*")
-    packed = docs.select(DOC, row.alias("row"), F.struct(TEXT, F.md5(F.to_json(row))).alias("order"))
+    packed = identified.select(DOC, row.alias("row"), F.struct(TEXT, F.md5(F.to_json(row))).alias("order"))
     return packed.groupBy(DOC).agg(F.max_by("row", "order").alias("row")).select("row.*")
 
 

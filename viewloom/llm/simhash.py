@@ -20,7 +20,7 @@ from viewloom.llm.documents import DOC, TEXT, texts_of, without
 from viewloom.llm.kernels import covering
 from viewloom.llm.kernels.batches import in_chunks
 from viewloom.llm.runtime import settle, share
-from viewloom.operators.distributed.joins import lookup, spread
+from viewloom.operators.distributed.joins import lookup
 from viewloom.sources.scratch import materialize
 
 # The bitmap of inhabited anchors has at most 2 to this power bits. A full one saves no visits.
@@ -92,7 +92,7 @@ def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
                 visitors = batch.take(rows).rename_columns(["visitor", "visiting_print"])
                 yield visitors.append_column("anchor", pa.array(anchors.view(np.int64)))
 
-    visits = spread(distinct, "node").mapInArrow(visit, "visitor long, visiting_print long, anchor long")
+    visits = distinct.mapInArrow(visit, "visitor long, visiting_print long, anchor long")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("visiting_print")))
     close = (distance <= max_distance) & (F.col("node") < F.col("visitor"))
     return visits.join(homes, "anchor").where(close).select("node", "visitor")

@@ -24,7 +24,6 @@ from viewloom.llm.kernels.kneser_ney import (
     count_bigrams,
 )
 from viewloom.llm.runtime import settle, share
-from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import require_columns
 
 # One labelled text in this many is kept out of the counts, to calibrate the score.
@@ -77,7 +76,7 @@ def fit_toxicity(
     require_columns(labels, [DOC, "toxic"], "labels")
     texts = texts_of(docs)
     known = labels.groupBy(DOC).agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")).dropna()
-    sample = _at_most(materialize(known.join(texts, DOC, "semi")), max_training_documents)
+    sample = _at_most(known.join(texts, DOC, "semi"), max_training_documents)
     labelled = texts.join(F.broadcast(sample), DOC).withColumn("text_hash", F.xxhash64(TEXT))
     # Splitting by text keeps the copies of a counted text from flattering the calibration.
     set_aside = F.pmod("text_hash", F.lit(_CALIBRATION_PARTS)) == 0
@@ -122,11 +121,11 @@ def calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def _at_most(labels: DataFrame, limit: int) -> DataFrame:
-    """The labels with the smallest hashes. They are thinned first, so that no task ranks them all."""
+    """All labels, or else those with the smallest hashes, thinned first so that no task ranks them all."""
     n_labels, draw = labels.count(), random_fraction(DOC)
-    if n_labels <= limit:
-        return labels
-    return materialize(labels.where(draw <= (2 * limit + 50) / n_labels).orderBy(draw, DOC).limit(limit))
+    if n_labels > limit:
+        labels = labels.where(draw <= (2 * limit + 50) / n_labels).orderBy(draw, DOC).limit(limit)
+    return labels.sparkSession.createDataFrame(labels.toArrow())
 
 
 def _count_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
