@@ -41,6 +41,9 @@ SILHOUETTE_DISTANCE = "squared_euclidean"
 # Points that are drawn for each new centre of a start. The one that helps most is taken.
 _CANDIDATES = 4
 
+# A step moves each centre this many times the way to its mean. Any factor below 2 lowers the inertia.
+_OVER_RELAXATION = 1.5
+
 # A fit has converged once moving the centres to the means lowers the inertia by less than this share.
 _TOLERANCE = 2e-4
 
@@ -72,6 +75,11 @@ class Clustering:
     def means(self) -> np.ndarray:
         return means_of(self.moments).round(SCORE_DECIMALS)
 
+    @property
+    def moved_centres(self) -> np.ndarray:
+        """Centres beyond the means, which take a slowly drifting fit to its end in fewer passes."""
+        return self.centres + _OVER_RELAXATION * (self.means - self.centres)
+
     @property
     def has_converged(self) -> bool:
         gain = self.moments[:, 0] @ ((self.means - self.centres.round(SCORE_DECIMALS)) ** 2).sum(axis=1)
@@ -114,7 +122,7 @@ class KMeans:
             stepped = zip(moving, self._assign(list(moving.values())))
             complete = {trial: found for trial, found in stepped if found.moments[:, 0].all()}
             fitted |= complete
-            moving = {trial: found.means for trial, found in complete.items() if not found.has_converged}
+            moving = {trial: fit.moved_centres for trial, fit in complete.items() if not fit.has_converged}
             if not moving:
                 break
         else:
