@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_odd_texts
-from viewloom.llm.decontamination import INDEX_BYTES, benchmark_overlap
+from viewloom.llm.decontamination import INDEX_BYTES, benchmark_overlap, drop_contaminated
 from viewloom.sources.literals import small_table
 
 
@@ -52,3 +52,12 @@ def test_agrees_with_brute_force(spark, configure, window, index_bytes):
     configure({INDEX_BYTES.key: index_bytes})
     expected = {doc_id: brute_force(text, items, window) for doc_id, text in texts.items()}
     assert overlap(spark, texts, items, window) == expected
+
+
+@pytest.mark.parametrize("index_bytes", [2**22, 60])
+def test_exactly_the_documents_with_a_hit_are_dropped(spark, configure, index_bytes):
+    items = [(1, prose(1, 12)), (None, "two WORDS"), (2, prose(2, 12)), (3, None)]
+    texts = with_odd_texts({1: f"{prose(3, 500)} {prose(1, 10)}", 2: prose(2, 9), 3: prose(2, 40)})
+    configure({INDEX_BYTES.key: index_bytes})
+    kept = drop_contaminated(documents(spark, texts), small_table(spark, items, "item_id long, text string"))
+    assert by_id(kept, "text") == {at: text for at, text in texts.items() if at not in (1, 3, -5)}

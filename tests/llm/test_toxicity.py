@@ -46,6 +46,14 @@ def test_words_and_phrases_are_learnt(spark, model):
     assert {at for at, score in scores.items() if score >= 0.5} == {at for at in unseen if at % 3 == 0}
 
 
+@pytest.mark.parametrize("threshold", [0.0, 0.5])
+def test_documents_are_dropped_by_their_scores(spark, model, threshold):
+    texts = with_odd_texts({at: made_up(at, at % 3 == 0) for at in range(1000, 1030)})
+    docs = documents(spark, texts)
+    expected = {at: texts[at] for at, score in by_id(model.score(docs), "score").items() if score < threshold}
+    assert by_id(model.drop_toxic(docs, threshold), "text") == expected
+
+
 def test_bounds_limit_the_model_and_not_what_is_scored(spark, model):
     docs = documents(spark, TEXTS)
     small = fit_toxicity(docs, labels(spark, LABELS), max_training_documents=300, max_expressions=2000)
