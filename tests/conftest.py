@@ -12,6 +12,9 @@ from tests.made_up import awkward_tables, write_tables
 from tests.settings import TIGHT_LIMITS, session_settings
 from viewloom.session import build_session
 
+# Tests are thousands of tiny queries, on which neither the optimizing compiler nor a large nursery pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn500m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -20,8 +23,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests are thousands of tiny queries, on which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            # By default every sort and aggregate of a few rows would clear a page of many megabytes.
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.retainedExecutions": "1",
             "spark.ui.showConsoleProgress": "false",
