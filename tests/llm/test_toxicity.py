@@ -98,6 +98,19 @@ def test_nothing_is_toxic_without_both_classes(spark, rows):
     assert fit_toxicity(docs, labels(spark, rows)).drop_toxic(docs).count() == len(TEXTS)
 
 
+def test_too_few_toxic_labels_to_calibrate_cost_no_ordinary_text(spark):
+    texts = {at: prose(at, 80, vocabulary=300) for at in range(200)}
+    docs = documents(spark, texts | {200: made_up(201, toxic=True)})
+    fitted = fit_toxicity(docs, labels(spark, [(at, int(at == 200)) for at in range(201)]))
+    assert set(texts) <= set(by_id(fitted.drop_toxic(docs), "text"))
+
+
+@pytest.mark.parametrize("toxic", [[], [False] * 3, [True] * 3, [True, False, False]])
+def test_noise_is_not_toxic_where_no_curve_can_be_fitted(toxic):
+    slope, intercept = calibrate(np.arange(len(toxic)) / 1000, np.array(toxic, bool))
+    assert slope * 0.01 + intercept < 0 < slope * 1.0 + intercept
+
+
 def test_calibration_puts_the_threshold_between_separate_classes():
     slope, intercept = calibrate(np.array([-1.0, 0, 2, 3]), np.array([False, False, True, True]))
     assert slope > 0 and -intercept / slope == pytest.approx(1)

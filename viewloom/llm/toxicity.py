@@ -97,11 +97,12 @@ def calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of Platt's logistic curve, whose softened labels keep the slope finite.
 
     Both classes weigh the same, but a margin of 0, which is no evidence, never scores above the
-    share of toxic texts. Where the margins show no rising curve, the likelier model decides.
+    share of toxic texts. Margins that show no rising curve are mostly noise. A text is then toxic
+    only if the toxic model finds its average word twice as likely.
     """
     n_toxic, n_ordinary = toxic.sum(), (~toxic).sum()
     if not (n_toxic and n_ordinary and margins[toxic].mean() > margins[~toxic].mean()):
-        return 1.0, 0.0
+        return 1.0, float(-np.log(2))
     targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
     weights = np.where(toxic, 1 / n_toxic, 1 / n_ordinary)
     inputs, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
