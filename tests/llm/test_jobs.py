@@ -13,6 +13,7 @@ from tests.llm.corpora import by_id, plain_ids, prose, stored_texts, with_odd_te
 from tests.llm.test_repeated_spans import brute_force
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_toxicity import LABELS, TEXTS, made_up
+from tests.plans import lines_with, plan_of
 from viewloom.cli import run_job
 from viewloom.llm.jobs import JOBS, definition, read_table
 from viewloom.llm.runtime import BROADCAST_VALUES
@@ -83,6 +84,13 @@ def test_filtering_stages_keep_all_columns_also_without_broadcasts(spark, config
     assert {tuple(row[name] for name in CLASHING) for row in kept.collect()} == {tuple(CLASHING)}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_toxic, corpus_pipeline.remove_contaminated])
+def test_stages_that_judge_each_text_alone_never_shuffle_it(spark, configure, folders, stage):
+    configure({BROADCAST_VALUES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(stage(spark, read_table(spark, folders["tidy"], "documents"), folders["tidy"]))
+    assert len(lines_with(plan, "FileScan")) == 1 and not lines_with(plan, "Exchange")
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = {at: prose(at, 3000) for at in range(1000, 1004)}
     planted = {

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.errors import ParameterError
+from viewloom.kernels.arrays import numbers
 from viewloom.limits import Limit
-from viewloom.llm.documents import DOC, TEXT, texts_of, without
+from viewloom.llm.documents import DOC, TEXT, texts_of, where_text, without
 from viewloom.llm.kernels.batches import in_chunks
 from viewloom.llm.kernels.wu_manber import BenchmarkIndex
 from viewloom.llm.runtime import share
@@ -33,26 +34,31 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     the distinct ``item_ids`` that match, sorted as strings. Rows that share an ``item_id`` are all
     searched for. So is an item without an id, though it is not listed.
     """
-    if window < 1:
-        raise ParameterError("window must be positive")
-    require_columns(benchmark, ["item_id", TEXT], "benchmark")
-    texts, parts = texts_of(docs), _bounded_parts(benchmark)
-    if len(parts) == 1:
-        found = _scan(texts, _index(parts[0], window))
-    else:
-        scans = reduce(DataFrame.union, (_stored_scan(texts, part, window) for part in parts))
+    texts, (*earlier, last) = texts_of(docs), _bounded_parts(benchmark)
+    hits = [_stored_hits(texts, part, window) for part in earlier]
+    found = _scan(texts, _index(last, window))
+    if hits:
+        scans = reduce(DataFrame.union, hits, found)
         found = scans.groupBy(DOC, "n_words").agg(_union("hit_words"), _union("item_ids"))
     return found.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents in which :func:`benchmark_overlap` finds nothing, with all their columns."""
-    overlap = benchmark_overlap(docs, benchmark, window)
-    return without(docs, overlap.where(F.size("hit_words") > 0))
+    """The documents in which :func:`benchmark_overlap` finds nothing, with all their columns.
+
+    A benchmark that fits one index takes one scan and no shuffle, however many documents go.
+    """
+    *earlier, last = _bounded_parts(benchmark)
+    hits = [_stored_hits(texts_of(docs), part, window) for part in earlier]
+    if hits:
+        docs = without(docs, reduce(DataFrame.union, hits))
+    index = _index(last, window)
+    return where_text(docs, lambda texts: numbers(index.value.scan(texts)["hit_words"].value_lengths()) == 0)
 
 
 def _bounded_parts(benchmark: DataFrame) -> list[DataFrame]:
     """The items in parts that exceed the size of an index by one item at most."""
+    require_columns(benchmark, ["item_id", TEXT], "benchmark")
     items = benchmark.select(F.col("item_id").cast("string"), F.col(TEXT).cast("string"))
     items = items.where(F.col(TEXT) != "").withColumn("size", F.octet_length(F.concat_ws("", *items.columns)))
     limit = INDEX_BYTES.of(items)
@@ -65,6 +71,8 @@ def _bounded_parts(benchmark: DataFrame) -> list[DataFrame]:
 
 
 def _index(items: DataFrame, window: int) -> Broadcast:
+    if window < 1:
+        raise ParameterError("window must be positive")
     fetched = items.toArrow()
     return share(items.sparkSession, BenchmarkIndex(fetched["item_id"], fetched[TEXT], window))
 
@@ -77,10 +85,10 @@ def _scan(texts: DataFrame, index: Broadcast) -> DataFrame:
     return texts.mapInArrow(scan, f"{DOC} long, n_words long, hit_words array<int>, item_ids array<string>")
 
 
-def _stored_scan(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Scan now, so that only one index is held at a time."""
+def _stored_hits(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The documents with a hit. They are found now, so that only one index is held at a time."""
     index = _index(items, window)
-    found = materialize(_scan(texts, index))
+    found = materialize(_scan(texts, index).where(F.size("hit_words") > 0))
     index.destroy()
     return found
 

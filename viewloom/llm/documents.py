@@ -1,11 +1,15 @@
 """What every operator does to its documents before and after its own work."""
 
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 from weakref import WeakSet
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewloom.llm.kernels.batches import in_chunks
 from viewloom.llm.runtime import broadcast_if_small, settle
 from viewloom.sources.tables import require_columns
 
@@ -37,6 +41,22 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_document(docs).select(F.col(DOC).cast("long").alias(DOC), text.alias(TEXT))
 
 
+def where_text(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The documents, with all their columns, whose text passes a test. One scan, and no text is shuffled.
+
+    ``passes`` takes some texts, none of them null, and gives a boolean for each.
+    """
+
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            yield chunk.filter(passes(chunk[TEXT].fill_null("")))
+
+    # The other columns travel under their places, as a name may hold dots or occur twice.
+    names = (TEXT if name == TEXT else f"_{at}" for at, name in enumerate(docs.columns))
+    rows = one_row_per_document(docs).toDF(*names).withColumn(TEXT, F.col(TEXT).cast("string"))
+    return rows.mapInArrow(sieve, rows.schema).toDF(*docs.columns)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
     docs = one_row_per_document(docs)

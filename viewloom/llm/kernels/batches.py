@@ -18,7 +18,7 @@ _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in
 def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose column ``text`` holds ``size`` bytes at most, plus one text."""
     for batch in batches:
-        starts = offsets_of(numbers(pc.binary_length(batch["text"])))[:-1]
+        starts = offsets_of(numbers(pc.binary_length(batch["text"]).fill_null(0)))[:-1]
         for begin, end in pairwise(run_edges(starts // size)):
             yield batch.slice(begin, end - begin)
 

@@ -1,7 +1,8 @@
 """Scoring toxicity by how much better a model of toxic text explains a text than an ordinary one."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from viewloom.concurrency import concurrently
 from viewloom.errors import ParameterError
 from viewloom.functions.randomness import random_fraction
 from viewloom.kernels.arrays import numbers
-from viewloom.llm.documents import DOC, TEXT, texts_of, without
+from viewloom.llm.documents import DOC, TEXT, texts_of, where_text
 from viewloom.llm.kernels.batches import in_chunks
 from viewloom.llm.kernels.kneser_ney import (
     CLASSES,
@@ -29,6 +30,8 @@ from viewloom.sources.tables import require_columns
 # One labelled text in this many is kept out of the counts, to calibrate the score.
 _CALIBRATION_PARTS = 5
 
+Scorer = Callable[[pa.Array], dict[str, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -44,13 +47,15 @@ class ToxicityModel:
         Per document: ``n_words``, the ``margin`` by which their mean log-likelihood is higher in
         the toxic model, and a ``score`` from 0 to 1 that rises with it. Both are 0 without words.
         """
-        odds = F.exp(-(self.slope * F.col("margin") + self.intercept))
-        score = F.when(F.col("n_words") > 0, 1 / (1 + odds)).otherwise(0.0)
-        return _with_margins(texts_of(docs), self.class_models).withColumn("score", score)
+        return _with_scores(texts_of(docs), self._scorer())
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The documents that score below the threshold, with all their columns."""
-        return without(docs, self.score(docs).where(F.col("score") >= threshold))
+        """The documents that score below the threshold, with all their columns and without a shuffle."""
+        scorer = self._scorer()
+        return where_text(docs, lambda texts: scorer(texts)["score"] < threshold)
+
+    def _scorer(self) -> Scorer:
+        return partial(_scores, class_models=self.class_models, slope=self.slope, intercept=self.intercept)
 
 
 def fit_toxicity(
@@ -88,7 +93,8 @@ def fit_toxicity(
     class_models = share(docs.sparkSession, ClassModels(*_model_tables(bigrams, least), discount))
     if not all(n_words):
         return ToxicityModel(class_models, slope=0.0, intercept=-20.0)
-    trial = _with_margins(labelled.where(set_aside), class_models).where(F.col("n_words") > 0)
+    uncalibrated = partial(_scores, class_models=class_models, slope=1.0, intercept=0.0)
+    trial = _with_scores(labelled.where(set_aside), uncalibrated).where(F.col("n_words") > 0)
     trial = trial.select("margin", "toxic").toArrow().sort_by("toxic").sort_by("margin")
     return ToxicityModel(class_models, *calibrate(numbers(trial["margin"]), numbers(trial["toxic"])))
 
@@ -112,7 +118,7 @@ def calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
         return weights @ (np.logaddexp(0, logits) - targets * logits)
 
     while True:
-        fitted = np.exp(-np.logaddexp(0, -inputs @ curve))
+        fitted = _logistic(inputs @ curve)
         curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs
         step = np.linalg.pinv(curvature) @ (inputs.T @ (weights * (targets - fitted)))
         better = min((curve + step / 4**damping for damping in range(8)), key=loss)
@@ -150,14 +156,26 @@ def _summed(counts: DataFrame, key: Column) -> DataFrame:
     return merged.toDF(*counts.columns)
 
 
-def _with_margins(texts: DataFrame, class_models: Broadcast) -> DataFrame:
-    """Replace the column ``text`` by ``n_words`` and ``margin``."""
+def _scores(
+    texts: pa.Array, class_models: Broadcast, slope: float, intercept: float
+) -> dict[str, np.ndarray]:
+    n_words, (ordinary, toxic) = class_models.value.log_likelihoods(texts)
+    margin = toxic - ordinary
+    score = np.where(n_words > 0, _logistic(slope * margin + intercept), 0.0)
+    return {"n_words": n_words, "margin": margin, "score": score}
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+def _with_scores(texts: DataFrame, scorer: Scorer) -> DataFrame:
+    """Replace the column ``text`` by ``n_words``, ``margin`` and ``score``."""
+    others = dict(texts.drop(TEXT).dtypes)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            n_words, (ordinary, toxic) = class_models.value.log_likelihoods(chunk[TEXT])
-            counted = chunk.drop_columns(TEXT).append_column("n_words", pa.array(n_words))
-            yield counted.append_column("margin", pa.array(toxic - ordinary))
+            yield pa.record_batch({name: chunk[name] for name in others} | scorer(chunk[TEXT]))
 
-    others = ", ".join(f"{name} {kind}" for name, kind in texts.drop(TEXT).dtypes)
-    return texts.mapInArrow(compare, f"{others}, n_words long, margin double")
+    columns = ", ".join(f"{name} {kind}" for name, kind in others.items())
+    return texts.mapInArrow(score, f"{columns}, n_words long, margin double, score double")
