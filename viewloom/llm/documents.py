@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.llm.kernels.batches import in_chunks
-from viewloom.llm.runtime import broadcast_if_small, settle
+from viewloom.llm.runtime import broadcast_if_small, prefer_small_batches, settle
 from viewloom.sources.tables import require_columns
 
 DOC = "doc_id"
@@ -26,6 +26,7 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
     The ids are checked first, so that texts are only shuffled if some id does repeat.
     """
     require_columns(docs, [DOC, TEXT], "documents")
+    prefer_small_batches(docs.sparkSession)
     identified = docs.where(F.col(DOC).isNotNull())
     if docs in _UNIQUE or identified.groupBy(DOC).count().where(F.col("count") > 1).isEmpty():
         _UNIQUE.add(docs)

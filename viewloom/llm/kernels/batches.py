@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from viewloom.kernels.arrays import Values, numbers, whole
 
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 
 # Lower-cases the bytes of words, which are ASCII letters, digits and all beyond ASCII; zeroes the rest.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -21,6 +21,8 @@ def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Ite
         starts = offsets_of(numbers(pc.binary_length(batch["text"]).fill_null(0)))[:-1]
         for begin, end in pairwise(run_edges(starts // size)):
             yield batch.slice(begin, end - begin)
+            # Workers outlive their tasks, and Arrow would hold on to the memory that they have freed.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -13,6 +13,17 @@ from viewloom.sources.scratch import materialize
 BROADCAST_VALUES = Limit("spark.viewloom.maxBroadcastValues", 2_000_000)
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send 4 MB at a time to Python workers, unless the session has chosen a size.
+
+    A batch of texts is held several times over, outside the executor's heap. The setting stays,
+    because the caller runs the plans, and it changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
