@@ -68,4 +68,6 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and nothing else, so that no Unicode version or locale affects a result."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # On ASCII text both agree, and only translate has to decode it and look up every character.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
