@@ -18,7 +18,8 @@ from viewloom.cli import run_job
 from viewloom.llm.jobs import JOBS, definition, read_table
 from viewloom.llm.runtime import BROADCAST_VALUES
 
-ON_DOCUMENTS = [name for name in JOBS if name not in ("url_verdicts", "chat_transcripts")]
+ON_OTHER_TABLES = ("url_verdicts", "chat_transcripts", "conversation_trie", "hard_negatives")
+ON_DOCUMENTS = [name for name in JOBS if name not in ON_OTHER_TABLES]
 CLASHING = ["row", "order", "count", "lines", "dropped", "n_dropped", "score", "toxic", "rejected_id", "a.b"]
 QUOTE = prose(77, 14, vocabulary=10**6)
 

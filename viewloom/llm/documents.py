@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewloom.functions.randomness import random_fraction
 from viewloom.llm.kernels.batches import in_chunks
 from viewloom.llm.runtime import broadcast_if_small, prefer_small_batches, settle
 from viewloom.sources.tables import require_columns
@@ -66,6 +67,14 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(ids, docs[DOC] == ids["rejected_id"], "anti")
 
 
+def at_most(rows: DataFrame, limit: int) -> DataFrame:
+    """All rows, or else those whose ids have the smallest hashes, thinned so that no task ranks them all."""
+    n_rows, draw = rows.count(), random_fraction(DOC)
+    if n_rows <= limit:
+        return rows
+    return rows.where(draw <= (2 * limit + 50) / n_rows).orderBy(draw, DOC).limit(limit)
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and nothing else, so that no Unicode version or locale affects a result."""
     # On ASCII text both agree, and only translate has to decode it and look up every character.

@@ -15,10 +15,12 @@ CHUNK_BYTES = 2**20
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches whose column ``text`` holds ``size`` bytes at most, plus one text."""
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches whose ``column`` holds ``size`` bytes at most, plus one value."""
     for batch in batches:
-        starts = offsets_of(numbers(pc.binary_length(batch["text"]).fill_null(0)))[:-1]
+        starts = offsets_of(numbers(pc.binary_length(batch[column]).fill_null(0)))[:-1]
         for begin, end in pairwise(run_edges(starts // size)):
             yield batch.slice(begin, end - begin)
             # Workers outlive their tasks, and Arrow would hold on to the memory that they have freed.
