@@ -1,7 +1,7 @@
 """The output folder of a job."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -34,16 +34,26 @@ class Output:
         self._spark = spark
         self.folder = Location(spark, folder) if folder else new_scratch_location(spark)
 
-    def parquet(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return it as read back."""
-        target = self._claim(name)
-        _writer(df, partition_by).parquet(target.path)
+    def parquet(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        row_group_bytes: int | None = None,
+        on_write: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Write a table and return it as read back. ``on_write`` is applied in the tasks that write."""
+        target = self.claim(name)
+        writer = _writer(on_write(_balanced(df, partition_by)), partition_by)
+        if row_group_bytes:
+            writer = writer.option("parquet.block.size", row_group_bytes)
+        writer.parquet(target.path)
         return self._spark.read.schema(df.schema).parquet(target.pattern).select(*df.columns)
 
     def csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **options) -> str:
         """Write CSV files, each with the header, and return their folder."""
-        target = self._claim(name)
-        _writer(df, partition_by).options(**{**CSV_OPTIONS, **options}).csv(target.path)
+        target = self.claim(name)
+        _writer(_balanced(df, partition_by), partition_by).options(**CSV_OPTIONS | options).csv(target.path)
         return target.path
 
     def report(self, name: str, df: DataFrame) -> None:
@@ -54,7 +64,8 @@ class Output:
             rows = "".join(f"\n  {row.asDict()}" for row in summary.take(_LOGGED_ROWS))
             log.info("report %s, written to %s%s", name, path, rows)
 
-    def _claim(self, name: str) -> Location:
+    def claim(self, name: str) -> Location:
+        """The place of a result that is about to be written or replaced."""
         target = self.folder / name
         marker = self.folder / "_written" / name
         if not marker.exists():
@@ -64,9 +75,11 @@ class Output:
         return target
 
 
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rebalancing gives a small partition one file and spreads a hot one over many tasks."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    if partition_by:
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by)
