@@ -4,15 +4,16 @@ import random
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, pairwise_auc
 from tests.llm.corpora import by_id, documents, prose, with_odd_texts
+from tests.llm.plain_models import PlainModels
+from viewloom.llm.class_models import BROADCAST_WEIGHTS, ClassModels
+from viewloom.llm.documents import texts_of
 from viewloom.llm.jobs import read_table, toxicity_scores
-from viewloom.llm.kernels.kneser_ney import SHARED_CELLS, WORD_BITS, count_bigrams
 from viewloom.llm.toxicity import calibrate, fit_toxicity
 from viewloom.sources.literals import small_table
 
@@ -56,8 +57,8 @@ def test_documents_are_dropped_by_their_scores(spark, model, threshold):
 
 def test_bounds_limit_the_model_and_not_what_is_scored(spark, model):
     docs = documents(spark, TEXTS)
-    small = fit_toxicity(docs, labels(spark, LABELS), max_training_documents=300, max_expressions=2000)
-    assert len(small.class_models.value._bigrams) <= 2000 < len(model.class_models.value._bigrams)
+    small = fit_toxicity(docs, labels(spark, LABELS), max_training_documents=300)
+    assert small.class_models.weights.count() < model.class_models.weights.count() / 2
     scores = by_id(small.score(docs), "score")
     assert pairwise_auc([toxic for _, toxic in LABELS], [scores[at] for at in TEXTS]) > 0.99
 
@@ -70,18 +71,42 @@ def test_odd_texts_get_scores_and_length_does_not_count(spark, model):
     assert found[1][1] == pytest.approx(found[2][1], rel=0.05)
 
 
-def test_probabilities_sum_to_one_after_any_word(model):
-    texts = pa.array([text or "" for text in with_odd_texts(TEXTS).values()])
-    bigrams = count_bigrams(texts, np.zeros(len(texts), bool), np.zeros(len(texts), int))
-    models = model.class_models.value
-    frequent = np.intersect1d(bigrams["key"].to_numpy() % 2**WORD_BITS, models._words)
-    one_rare_word_per_cell = SHARED_CELLS + np.arange(SHARED_CELLS)
-    vocabulary = np.concatenate([frequent, one_rare_word_per_cell, [0]])
-    assert len(np.unique(vocabulary)) == len(vocabulary)
-    words = np.arange(len(vocabulary) - 1)
-    for previous in [0, 1, 50, len(frequent), len(vocabulary) - 1]:
-        totals = models.probabilities(vocabulary, np.full(len(words), previous), words).sum(axis=1)
-        assert totals == pytest.approx([1, 1])
+def test_margins_are_those_of_plain_models_whose_probabilities_sum_to_one(spark):
+    rare = {1000 + at: (prose(at, 40, vocabulary=3000), at % 4 == 0) for at in range(100)}
+    labelled = {at: (TEXTS[at], bool(toxic)) for at, toxic in LABELS} | rare
+    plain = PlainModels(labelled.values(), min_count=2, discount=0.75)
+    for previous in ["", "blip", "w1", "w2999", "unknown"]:
+        probabilities = [plain.probabilities(previous, word) for word in [*plain.words, "unknown"]]
+        assert np.sum(probabilities, axis=0) == pytest.approx([1, 1])
+
+    models = ClassModels(small_table(spark, labelled.values(), "text string, toxic boolean"), 2, 0.75)
+    texts = {at: f"{made_up(at, at % 3 == 0)} {prose(at, at % 20, 4000)}" for at in range(550, 650)}
+    margins = by_id(models.margins(texts_of(documents(spark, texts))), "margin")
+    assert margins == pytest.approx({at: plain.margin(text) for at, text in texts.items()}, abs=1e-6)
+
+
+def test_a_model_in_parts_gives_the_same_scores(spark, configure, model):
+    configure({BROADCAST_WEIGHTS.key: model.class_models.weights.count() // 3 + 1})
+    docs = documents(spark, with_odd_texts(TEXTS))
+    divided = fit_toxicity(docs, labels(spark, [*LABELS, (-1, 0), (-2, 1)]))
+    assert divided.class_models.n_parts == 3
+    assert sorted(divided.score(docs).collect()) == sorted(model.score(docs).collect())
+    assert_same_rows(divided.drop_toxic(docs), model.drop_toxic(docs))
+
+
+@pytest.mark.parametrize("n_clean", [2000, 60_000])
+def test_rare_insults_are_kept_however_many_clean_labels_there_are(spark, n_clean):
+    def texts(first: int, n: int, insult: str = "'w0'"):
+        words = "transform(sequence(1, 60), at -> concat('w', pmod(xxhash64(id, at), 3000)))"
+        text = f"array_join(array_insert({words}, int(id % 50) + 1, {insult}), ' ') AS text"
+        return spark.range(first, first + n).selectExpr("id AS doc_id", text)
+
+    # Forty made-up insults, each of which is in ten labelled texts.
+    insults = "concat('insult', id % 40)"
+    docs = texts(0, 400, insults).union(texts(400, n_clean))
+    fitted = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < 400).alias("toxic")))
+    assert fitted.drop_toxic(texts(10**6, 200, insults)).count() <= 20
+    assert fitted.drop_toxic(texts(10**6, 1000)).count() >= 995
 
 
 def test_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
@@ -121,6 +146,12 @@ def test_no_evidence_scores_no_higher_than_the_toxic_share():
     assert 1 / (1 + np.exp(-intercept)) == pytest.approx(0.25)
 
 
+def test_the_slope_is_refitted_beside_a_lowered_intercept():
+    margins, toxic = np.repeat([-1.0, 0.1], [5000, 50]), np.repeat([False, True], [5000, 50])
+    slope, intercept = calibrate(margins, toxic)
+    assert intercept == pytest.approx(np.log(0.01)) and slope * 0.1 + intercept > 0
+
+
 def test_held_out_accuracy(spark, large_dir):
     scores = toxicity_scores(spark, large_dir).where("held_out")
     rows = scores.join(read_table(spark, large_dir, "labels"), "doc_id").toPandas()

@@ -1,136 +1,72 @@
-"""Interpolated Kneser-Ney bigram models of two classes, which back off to shared counts.
-
-With n the class's count of a bigram, m the number of different words that a word follows in the
-class, D the discount and ``left`` the mass that discounts and pruning have freed::
-
-    P(word | previous) = max(n - D, 0) / total(previous) + left(previous) * P(word)
-    P(word)            = max(m - D, 0) / total           + left / vocabulary size
-
-Most expressions are too rare for their counts to differ between the classes by more than chance,
-and that noise would drown the few that matter. So n and m are each a blend of the class's own count
-and the count that both classes share, weighted by the evidence that the classes really differ.
-"""
+"""Counting the bigrams of labelled texts, and scoring texts by the weights of their expressions."""
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh32_intdigest
 
 from viewloom.kernels.arrays import Values, numbers
-from viewloom.llm.kernels.batches import run_edges, words_of
+from viewloom.llm.kernels.batches import offsets_of, run_edges, words_of
 
-CLASSES = ("ordinary", "toxic")
-
-# For each class, two bitmaps of 32 bits: the hashed texts and contexts that an expression occurs in.
-WITNESSES = ("ordinary_witnesses", "toxic_witnesses")
+COUNTED = "key long, toxic boolean, count long, texts long, firsts long, contexts long"
 
 # A word is a hash of this many bits, and a bigram its two words side by side. Texts start after word 0.
 WORD_BITS = 28
 
-# Rare words are pooled into this many cells of shared counts.
-SHARED_CELLS = 2**16
+# Weights are whole multiples of this, so that their sums are the same in any order and any parts.
+WEIGHT_UNIT = 2.0**-24
 
-# The log-likelihood ratio at which own and shared counts weigh the same.
-_EVEN_EVIDENCE = 8.0
 
+def count_bigrams(texts: Values, toxic: bool) -> pa.RecordBatch:
+    """Each bigram of some texts of one class, as ``key``, with its ``count``.
 
-def count_bigrams(texts: Values, toxic: np.ndarray, text_hashes: np.ndarray) -> pa.RecordBatch:
-    """Each bigram of the texts as ``key``, with its counts and witnesses in both classes."""
+    Also the ``texts`` that hold it, the ``firsts`` in which it brings its last word's first occurrence,
+    and as ``contexts`` a bitmap of the hashed words before it.
+    """
     vocabulary, word, previous, offsets = _coded(texts)
+    text = np.arange(len(texts)).repeat(np.diff(offsets))
+    is_first = np.zeros(len(word), bool)
+    is_first[np.unique(word * len(texts) + text, return_index=True)[1]] = True
+    occurrences = (previous * len(vocabulary) + word) * len(texts) + text
+    order = np.argsort(occurrences)
+    starts = run_edges(occurrences[order] // len(texts))
     keys = vocabulary[previous] << WORD_BITS | vocabulary[word]
-    context = vocabulary[_shifted(previous, offsets)]
-    witness = 1 << (32 + text_hashes.repeat(np.diff(offsets)) % 32) | 1 << context % 32
-    order = np.argsort(keys)
-    keys, witness, toxic = keys[order], witness[order], toxic.repeat(np.diff(offsets))[order]
-    firsts = run_edges(keys)[:-1]
-    counts = [np.add.reduceat(in_class, firsts, dtype=np.int64) for in_class in (~toxic, toxic)]
-    witnesses = [np.bitwise_or.reduceat(witness * in_class, firsts) for in_class in (~toxic, toxic)]
-    return pa.record_batch([keys[firsts], *counts, *witnesses], ["key", *CLASSES, *WITNESSES])
-
+    contexts = 1 << vocabulary[_shifted(previous, offsets)] % 64
+    return pa.record_batch(
+        {
+            "key": keys[order[starts[:-1]]],
+            "toxic": np.full(len(starts) - 1, toxic),
+            "count": np.diff(starts),
+            "texts": np.diff(np.searchsorted(run_edges(occurrences[order]), starts)),
+            "firsts": np.diff(offsets_of(is_first[order])[starts]),
+            "contexts": np.bitwise_or.reduceat(contexts[order], starts[:-1]),
+        }
+    )
 
-class ClassModels:
-    """Both models, from three tables with the columns of :func:`count_bigrams`.
 
-    ``bigrams`` holds the frequent bigrams, and ``histories`` the totals of at least their first
-    words. ``continuations`` holds the frequent words, and under ``-1 - cell`` the rare ones.
-    """
+class Weights:
+    """Some rows of ``key`` and ``weight``.
 
-    def __init__(self, bigrams: pa.Table, histories: pa.Table, continuations: pa.Table, discount: float):
-        self._words, counts, support = _columns(continuations)
-        shares = _shares(counts)
-        word_trust = _trust(counts, support, shares) * (self._words >= 0)
-        blended = _blend(counts, shares, word_trust)
-        terms = np.maximum(blended - discount, 0) / np.maximum(blended.sum(axis=1, keepdims=True), 1)
-        vocabulary_size = np.count_nonzero(self._words[:-1] >= 0) + SHARED_CELLS
-        self._word_terms = terms + (1 - terms.sum(axis=1, keepdims=True)) / vocabulary_size
-
-        self._histories, totals, _ = _columns(histories)
-        self._bigrams, counts, support = _columns(bigrams)
-        shares = _shares(totals)
-        of_last_word = word_trust[_find(self._words, self._bigrams % 2**WORD_BITS)]
-        blended = _blend(counts, shares, np.maximum(_trust(counts, support, shares), of_last_word))
-        history = _find(self._histories, self._bigrams >> WORD_BITS)
-
-        def by_history(values: np.ndarray) -> np.ndarray:
-            return np.array([np.bincount(history, of_class, len(self._histories)) for of_class in values])
-
-        totals = totals.sum(axis=0) + by_history(blended - counts.sum(axis=0))
-        self._bigram_terms = np.maximum(blended - discount, 0) / np.maximum(totals[:, history], 1)
-        self._left_by_history = 1 - by_history(self._bigram_terms)
-
-    def log_likelihoods(self, texts: Values) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of words, and in each class their mean log-probability (0 for none)."""
-        vocabulary, word, previous, offsets = _coded(texts)
-        n_words = np.diff(offsets)
-        text = np.repeat(np.arange(len(n_words)), n_words)
-        logs = np.log(self.probabilities(vocabulary, previous, word))
-        totals = np.array([np.bincount(text, of_class, len(n_words)) for of_class in logs])
-        return n_words, totals / np.maximum(n_words, 1)
-
-    def probabilities(self, vocabulary: np.ndarray, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """For each class, P(word | previous) of pairs of indexes into a vocabulary of hashes."""
-        entry = _find(self._words, vocabulary)
-        rare = self._words[entry] != vocabulary
-        entry[rare] = _find(self._words, -1 - vocabulary[rare] % SHARED_CELLS)
-        history = _find(self._histories, vocabulary)[previous]
-        found = self._left_by_history[:, history] * self._word_terms[:, entry[word]]
-        known = np.flatnonzero(history < len(self._histories) - 1)
-        bigram = vocabulary[previous[known]] << WORD_BITS | vocabulary[word[known]]
-        found[:, known] += self._bigram_terms[:, _find(self._bigrams, bigram)]
-        return found
-
-
-def _trust(counts: np.ndarray, support: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """From 0 to 1, how sure it is that an expression is more frequent in one class.
-
-    The evidence is the likelihood ratio of a G-test. It is scaled down to the number of independent
-    occurrences, so that neither copies of a passage nor repeats within a text add to it.
+    A key names a bigram, a word as a history if its last word is 0, or a word itself if it is negative.
     """
-    surprise = counts * np.log(np.maximum(counts, 1) / (np.maximum(counts.sum(axis=0), 1) * shares))
-    independent = np.choose(surprise.argmax(axis=0), np.minimum(support / np.maximum(counts, 1), 1))
-    return 1 / (1 + np.exp(_EVEN_EVIDENCE - surprise.sum(axis=0) * independent))
 
+    def __init__(self, table: pa.Table):
+        order = np.argsort(keys := numbers(table["key"]))
+        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self._weights = np.append(numbers(table["weight"])[order], np.int32(0))
 
-def _blend(counts: np.ndarray, shares: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    """Each class's counts on the scale of both classes together, backed off to the shared count."""
-    return trust * counts / shares + (1 - trust) * counts.sum(axis=0)
-
-
-def _shares(counts: np.ndarray) -> np.ndarray:
-    totals = counts.sum(axis=1, keepdims=True) + 1
-    return totals / totals.sum()
+    def sums(self, texts: Values) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of words, and the total weight of its words, histories and bigrams."""
+        vocabulary, word, previous, offsets = _coded(texts)
+        histories = vocabulary << WORD_BITS
+        weights = self._of(-vocabulary)[word] + self._of(histories)[previous]
+        weights += self._of(histories[previous] | vocabulary[word])
+        return np.diff(offsets), np.diff(offsets_of(weights)[offsets])
 
-
-def _columns(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Ascending keys, and per class their counts and independent occurrences.
-
-    A last entry of zeros stands for all other keys.
-    """
-    table = table.sort_by("key")
-    counts, witnesses = (
-        np.array([np.append(numbers(table[name]), 0) for name in names]) for names in (CLASSES, WITNESSES)
-    )
-    support = np.bitwise_count(witnesses.view(np.uint32)).reshape(len(CLASSES), -1, 2).min(axis=2)
-    return np.append(numbers(table["key"]), np.iinfo(np.int64).max), counts, support
+    def _of(self, keys: np.ndarray) -> np.ndarray:
+        # Searching in order keeps a large table's pages in the processor's cache.
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.searchsorted(self._keys, keys[order])
+        return np.where(self._keys[at] == keys, self._weights[at], np.int64(0))
 
 
 def _coded(texts: Values) -> tuple[np.ndarray, ...]:
@@ -138,7 +74,7 @@ def _coded(texts: Values) -> tuple[np.ndarray, ...]:
     words, offsets = words_of(texts)
     coded = words.dictionary_encode()
     hashes = np.fromiter(map(xxh32_intdigest, numbers(coded.dictionary)), np.int64) % (2**WORD_BITS - 1) + 1
-    word = numbers(coded.indices) + 1
+    word = numbers(coded.indices).astype(np.int64) + 1
     return np.append(0, hashes), word, _shifted(word, offsets), offsets
 
 
@@ -147,8 +83,3 @@ def _shifted(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     before = np.append(0, words)
     before[offsets] = 0
     return before[:-1]
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    at = np.searchsorted(keys, wanted)
-    return np.where(keys[at] == wanted, at, len(keys) - 1)

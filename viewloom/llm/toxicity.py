@@ -1,61 +1,55 @@
 """Scoring toxicity by how much better a model of toxic text explains a text than an ordinary one."""
 
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.concurrency import concurrently
 from viewloom.errors import ParameterError
-from viewloom.functions.randomness import random_fraction
 from viewloom.kernels.arrays import numbers
-from viewloom.llm.documents import DOC, TEXT, texts_of, where_text
-from viewloom.llm.kernels.batches import in_chunks
-from viewloom.llm.kernels.kneser_ney import (
-    CLASSES,
-    SHARED_CELLS,
-    WITNESSES,
-    WORD_BITS,
-    ClassModels,
-    count_bigrams,
-)
-from viewloom.llm.runtime import settle, share
+from viewloom.llm.class_models import ClassModels
+from viewloom.llm.documents import DOC, TEXT, at_most, texts_of, where_text, without
+from viewloom.llm.runtime import settle
 from viewloom.sources.tables import require_columns
 
 # One labelled text in this many is kept out of the counts, to calibrate the score.
 _CALIBRATION_PARTS = 5
 
-Scorer = Callable[[pa.Array], dict[str, np.ndarray]]
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Kneser-Ney models of toxic and ordinary text, and a logistic curve over their difference."""
 
-    class_models: Broadcast
+    class_models: ClassModels
     slope: float
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Score every whole text, from nothing but its words and without a shuffle.
+        """Score every whole text, from nothing but its words and without shuffling it.
 
         Per document: ``n_words``, the ``margin`` by which their mean log-likelihood is higher in
         the toxic model, and a ``score`` from 0 to 1 that rises with it. Both are 0 without words.
         """
-        return _with_scores(texts_of(docs), self._scorer())
+        curve = 1 / (1 + F.exp(-(self.slope * F.col("margin") + self.intercept)))
+        margins = self.class_models.margins(texts_of(docs))
+        return margins.withColumn("score", F.when(F.col("n_words") > 0, curve).otherwise(0.0))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The documents that score below the threshold, with all their columns and without a shuffle."""
-        scorer = self._scorer()
-        return where_text(docs, lambda texts: scorer(texts)["score"] < threshold)
+        """The documents that score below the threshold, with all their columns.
+
+        A model that is broadcast whole drops them in the scan that scores them.
+        """
+        if self.class_models.n_parts > 1:
+            return without(docs, self.score(docs).where(F.col("score") >= threshold))
+        margins, slope, intercept = self.class_models.in_tasks(), self.slope, self.intercept
 
-    def _scorer(self) -> Scorer:
-        return partial(_scores, class_models=self.class_models, slope=self.slope, intercept=self.intercept)
+        def passes(texts: pa.Array) -> np.ndarray:
+            n_words, margin = margins(texts)
+            return (n_words > 0) * _logistic(slope * margin + intercept) < threshold
+
+        return where_text(docs, passes)
 
 
 def fit_toxicity(
@@ -63,119 +57,75 @@ def fit_toxicity(
     labels: DataFrame,
     max_training_documents: int = 250_000,
     min_count: int = 2,
-    max_expressions: int = 1_000_000,
     discount: float = 0.75,
 ) -> ToxicityModel:
     """Fit both models on the documents that have a ``toxic`` label, 0 or 1.
 
     At most ``max_training_documents`` labelled documents take part, chosen by a hash of their id;
-    that bound lets their labels be broadcast. An expression is left wholly to the shared backoff
-    counts if it occurs less than ``min_count`` times or less than once in ``max_expressions``
-    words. So no table of the broadcast model has more than ``max_expressions`` entries of its own.
+    that bound lets their labels be broadcast. Copies of a text with the same label count once. Every
+    expression that occurs ``min_count`` times is learnt, however many labels there are.
 
     Null labels and those of unknown documents are ignored, and a document with both labels is
     toxic. Unless both classes have words there is nothing to compare, and every score is near 0.
     """
-    if not 0 < discount < 1 or min(max_training_documents, min_count, max_expressions) < 1:
+    if not 0 < discount < 1 or min(max_training_documents, min_count) < 1:
         raise ParameterError("discount must lie between 0 and 1, and all counts be positive")
     require_columns(labels, [DOC, "toxic"], "labels")
     texts = texts_of(docs)
     known = labels.groupBy(DOC).agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")).dropna()
-    sample = _at_most(known.join(texts, DOC, "semi"), max_training_documents)
-    labelled = texts.join(F.broadcast(sample), DOC).withColumn("text_hash", F.xxhash64(TEXT))
-    # Splitting by text keeps the copies of a counted text from flattering the calibration.
+    sample = settle(at_most(known.join(texts, DOC, "semi"), max_training_documents))
+    copies = texts.join(F.broadcast(sample), DOC).groupBy(F.xxhash64(TEXT).alias("text_hash"), "toxic")
+    distinct = settle(copies.agg(F.min(DOC).alias(DOC)))
     set_aside = F.pmod("text_hash", F.lit(_CALIBRATION_PARTS)) == 0
 
-    columns = ", ".join(f"{name} long" for name in ("key", *CLASSES, *WITNESSES))
-    bigrams = settle(_summed(labelled.where(~set_aside).mapInArrow(_count_bigrams, columns), F.col("key")))
-    n_words = [total or 0 for total in bigrams.agg(*map(F.sum, CLASSES)).first()]
-    least = max(min_count, -(-sum(n_words) // max_expressions))
-    class_models = share(docs.sparkSession, ClassModels(*_model_tables(bigrams, least), discount))
-    if not all(n_words):
-        return ToxicityModel(class_models, slope=0.0, intercept=-20.0)
-    uncalibrated = partial(_scores, class_models=class_models, slope=1.0, intercept=0.0)
-    trial = _with_scores(labelled.where(set_aside), uncalibrated).where(F.col("n_words") > 0)
+    models = ClassModels(texts.join(F.broadcast(distinct.where(~set_aside)), DOC), min_count, discount)
+    if not models.has_both_classes:
+        return ToxicityModel(models, slope=0.0, intercept=-20.0)
+    held_out = F.broadcast(distinct.where(set_aside))
+    trial = models.margins(texts.join(held_out, DOC, "semi")).where(F.col("n_words") > 0).join(held_out, DOC)
     trial = trial.select("margin", "toxic").toArrow().sort_by("toxic").sort_by("margin")
-    return ToxicityModel(class_models, *calibrate(numbers(trial["margin"]), numbers(trial["toxic"])))
+    return ToxicityModel(models, *calibrate(numbers(trial["margin"]), numbers(trial["toxic"])))
 
 
 def calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of Platt's logistic curve, whose softened labels keep the slope finite.
 
     Both classes weigh the same, but a margin of 0, which is no evidence, never scores above the
-    share of toxic texts. Margins that show no rising curve are mostly noise. A text is then toxic
-    only if the toxic model finds its average word twice as likely.
+    share of toxic texts; where that holds the intercept down, the slope is the best one beside it.
+    Margins that show no rising curve are mostly noise. A text is then toxic only if the toxic model
+    finds its average word twice as likely.
     """
     n_toxic, n_ordinary = toxic.sum(), (~toxic).sum()
-    if not (n_toxic and n_ordinary and margins[toxic].mean() > margins[~toxic].mean()):
-        return 1.0, float(-np.log(2))
-    targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
-    weights = np.where(toxic, 1 / n_toxic, 1 / n_ordinary)
-    inputs, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    if n_toxic and n_ordinary and margins[toxic].mean() > margins[~toxic].mean():
+        targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
+        weights = np.where(toxic, 1 / n_toxic, 1 / n_ordinary)
+        slope, intercept = _regression(np.column_stack([margins, np.ones(len(margins))]), targets, weights)
+        if intercept > (prior := np.log(n_toxic / n_ordinary)):
+            (slope,), intercept = _regression(margins[:, None], targets, weights, prior), prior
+        if slope > 0:
+            return float(slope), float(intercept)
+    return 1.0, float(-np.log(2))
+
+
+def _regression(
+    inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, offset: float = 0
+) -> np.ndarray:
+    """The coefficients of a weighted logistic regression, by damped Newton steps."""
 
     def loss(candidate: np.ndarray) -> float:
-        logits = inputs @ candidate
+        logits = inputs @ candidate + offset
         return weights @ (np.logaddexp(0, logits) - targets * logits)
 
+    curve = np.zeros(inputs.shape[1])
     while True:
-        fitted = _logistic(inputs @ curve)
+        fitted = _logistic(inputs @ curve + offset)
         curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs
         step = np.linalg.pinv(curvature) @ (inputs.T @ (weights * (targets - fitted)))
-        better = min((curve + step / 4**damping for damping in range(8)), key=loss)
+        better = min((curve + step / 4**damping for damping in range(12)), key=loss)
         if loss(better) > loss(curve) - 1e-9:
-            return float(curve[0]), float(min(curve[1], np.log(n_toxic / n_ordinary)))
+            return curve
         curve = better
 
 
-def _at_most(labels: DataFrame, limit: int) -> DataFrame:
-    """All labels, or else those with the smallest hashes, thinned first so that no task ranks them all."""
-    n_labels, draw = labels.count(), random_fraction(DOC)
-    if n_labels > limit:
-        labels = labels.where(draw <= (2 * limit + 50) / n_labels).orderBy(draw, DOC).limit(limit)
-    return labels.sparkSession.createDataFrame(labels.toArrow())
-
-
-def _count_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches):
-        yield count_bigrams(chunk[TEXT], numbers(chunk["toxic"]), numbers(chunk["text_hash"]))
-
-
-def _model_tables(bigrams: DataFrame, least: int) -> list[pa.Table]:
-    """The tables that :class:`ClassModels` takes, for expressions that occur ``least`` times."""
-    key, frequent = F.col("key"), F.col("ordinary") + F.col("toxic") >= least
-    histories = _summed(bigrams, F.shiftright(key, WORD_BITS))
-    kinds = bigrams.withColumns({name: (F.col(name) > 0).cast("long") for name in CLASSES})
-    words = _summed(kinds, key % 2**WORD_BITS)
-    continuations = _summed(words, F.when(frequent, key).otherwise(-1 - key % SHARED_CELLS))
-    tables = (bigrams.where(frequent), histories.where(frequent), continuations)
-    return concurrently(bigrams.sparkSession, *(table.toArrow for table in tables))
-
-
-def _summed(counts: DataFrame, key: Column) -> DataFrame:
-    merged = counts.groupBy(key.alias("key")).agg(*map(F.sum, CLASSES), *map(F.bit_or, WITNESSES))
-    return merged.toDF(*counts.columns)
-
-
-def _scores(
-    texts: pa.Array, class_models: Broadcast, slope: float, intercept: float
-) -> dict[str, np.ndarray]:
-    n_words, (ordinary, toxic) = class_models.value.log_likelihoods(texts)
-    margin = toxic - ordinary
-    score = np.where(n_words > 0, _logistic(slope * margin + intercept), 0.0)
-    return {"n_words": n_words, "margin": margin, "score": score}
-
-
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
-
-
-def _with_scores(texts: DataFrame, scorer: Scorer) -> DataFrame:
-    """Replace the column ``text`` by ``n_words``, ``margin`` and ``score``."""
-    others = dict(texts.drop(TEXT).dtypes)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            yield pa.record_batch({name: chunk[name] for name in others} | scorer(chunk[TEXT]))
-
-    columns = ", ".join(f"{name} {kind}" for name, kind in others.items())
-    return texts.mapInArrow(score, f"{columns}, n_words long, margin double, score double")
