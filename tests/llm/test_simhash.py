@@ -1,5 +1,6 @@
 """Fingerprints follow their definition, and anchors lose no close pair."""
 
+import math
 import random
 import re
 from itertools import combinations
@@ -9,9 +10,10 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import by_id, documents, prose, stored_texts, with_odd_texts
+from viewloom.limits import GROUP_ROWS
 from viewloom.llm.components import connected_components
-from viewloom.llm.kernels.covering import home_anchors, syndromes
-from viewloom.llm.simhash import ANCHOR_SLOT_BITS, close_pairs, near_duplicate_groups
+from viewloom.llm.kernels.covering import Route, home_anchors, syndromes
+from viewloom.llm.simhash import bundled, close_pairs, near_duplicate_groups
 from viewloom.sources.literals import small_table
 
 
@@ -45,8 +47,8 @@ def test_every_word_is_at_most_one_bit_from_its_anchor():
     assert np.bitwise_count(words ^ home_anchors(words)).max() == 1
 
 
-@pytest.mark.parametrize(("distance", "slot_bits"), [(1, 27), (2, 27), (2, 6), (3, 27)])
-def test_anchors_find_exactly_the_close_pairs(spark, configure, distance, slot_bits):
+@pytest.mark.parametrize(("distance", "shard_rows"), [(0, 10**5), (1, 10**5), (2, 10**5), (2, 4), (3, 60)])
+def test_anchors_find_exactly_the_close_pairs(spark, configure, distance, shard_rows):
     chance = random.Random(distance)
     words = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(20))]
     for _ in range(500):
@@ -54,10 +56,24 @@ def test_anchors_find_exactly_the_close_pairs(spark, configure, distance, slot_b
         words.append(chance.choice(words) ^ sum(1 << bit for bit in flips))
     prints = dict(enumerate(set(words)))
     rows = small_table(spark, zip(prints, map(signed, prints.values())), "node long, fingerprint long")
-    configure({ANCHOR_SLOT_BITS.key: slot_bits})
+    configure({GROUP_ROWS.key: shard_rows})
     assert sorted(close_pairs(rows, distance).collect()) == plain_pairs(prints, distance)
 
 
+def test_routes_lead_to_every_anchor_in_reach_once():
+    first, *others = Route().refined(3)
+    flips = np.concatenate([route.flips(3) for route in (*first.refined(3), *others)])
+    assert len(flips) == len(set(flips)) == sum(math.comb(64, weight) for weight in range(4))
+    assert np.bitwise_count(flips).max() == 3
+
+
+@pytest.mark.parametrize("n_prints", [10**4, 10**6])
+def test_a_fingerprint_travels_as_five_rows_in_any_corpus(spark, n_prints):
+    unsharded = "0L AS route", "0L AS mask", "0L AS shard"
+    rows = spark.range(n_prints).selectExpr("id AS node", "xxhash64(id) AS fingerprint", *unsharded)
+    assert 4 * n_prints < bundled(rows, [(0, route) for route in Route().refined(3)]).count() <= 5 * n_prints
+
+
 @pytest.mark.parametrize("batch_rows", [1, 10_000])
 def test_components_span_chains_and_hubs(spark, configure, batch_rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})

@@ -3,21 +3,26 @@
 The code is the Hamming code on bits 1 to 63, with bit 0 free: a word is an anchor if the numbers of
 its set bits XOR to zero. Otherwise that XOR, its syndrome, names the one bit whose flip leads to
 the word's home anchor. So the covering radius is 1, and every anchor is home to 64 words.
+
+Cut the bits into r + 1 groups, and an anchor within r bits of a word equals it in one of them. So a
+word's hundreds of anchors lie in r + 1 *shards*, each holding all anchors with one value in one group.
 """
 
 from collections.abc import Iterator
-from itertools import combinations, islice, repeat
+from dataclasses import dataclass
+from itertools import islice, repeat
 
 import numpy as np
 from xxhash import xxh64_intdigest
 
 from viewloom.kernels.arrays import strides
+from viewloom.llm.kernels.batches import members
 
 COVERING_RADIUS = 1
+PARITY_CHECKS = [sum(1 << bit for bit in range(64) if bit >> check & 1) for check in range(6)]
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
-_PARITY_CHECKS = [sum(1 << bit for bit in range(64) if bit >> check & 1) for check in range(6)]
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,7 +40,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def syndromes(words: np.ndarray) -> np.ndarray:
-    parities = [np.bitwise_count(words & np.uint64(bits)) & 1 for bits in _PARITY_CHECKS]
+    parities = [np.bitwise_count(words & np.uint64(bits)) & 1 for bits in PARITY_CHECKS]
     return sum(parity << check for check, parity in enumerate(parities))
 
 
@@ -44,36 +49,50 @@ def home_anchors(words: np.ndarray) -> np.ndarray:
     return words ^ ((syndrome > 0).astype(np.uint64) << syndrome)
 
 
-def slots(anchors: np.ndarray, slot_bits: int) -> np.ndarray:
-    """A hash of each anchor that has ``slot_bits`` bits."""
-    mixed = (anchors ^ anchors >> np.uint64(32)) * _ODD_MULTIPLIER
-    return (mixed >> np.uint64(64 - slot_bits)).astype(np.int64)
-
+@dataclass(frozen=True)
+class Route:
+    """One way to shard the anchors: by their bits under ``mask``.
 
-class Replicator:
-    """Sends words to all anchors within the covering radius plus ``max_distance``.
-
-    Those are the homes of all words within ``max_distance``. ``inhabited`` is a bitmap over the
-    :func:`slots` of the anchors that are home to some word; a visit elsewhere would meet nobody.
+    A word visits there the anchors that equal it under the mask, and differ from it in each of the
+    groups that were ``passed`` over. So it reaches each of its anchors by exactly one route.
     """
 
-    def __init__(self, max_distance: int, inhabited: np.ndarray):
-        bits = [1 << bit for bit in range(64)]
-        weights = range(COVERING_RADIUS + max_distance + 1)
-        flips = np.array([sum(some) for weight in weights for some in combinations(bits, weight)], np.uint64)
-        # Flipping some bits of a word gives an anchor if the bits have the word's syndrome.
-        syndrome = syndromes(flips)
-        self._flips = [flips[syndrome == value] for value in range(64)]
-        self._inhabited = inhabited
-        self._slot_bits = (8 * len(inhabited)).bit_length() - 1
-
-    def visits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Anchors, and the index of the word that visits each."""
-        syndrome = syndromes(words)
-        for value in np.unique(syndrome):
-            alike, flips = np.flatnonzero(syndrome == value), self._flips[value]
-            for part in strides(len(alike), len(flips)):
-                anchors = words[alike[part], None] ^ flips
-                slot = slots(anchors, self._slot_bits)
-                word, flip = np.nonzero(self._inhabited[slot >> 3] >> (slot & 7) & 1)
-                yield anchors[word, flip], alike[part][word]
+    mask: int = 0
+    passed: tuple[int, ...] = ()
+
+    def refined(self, reach: int) -> list["Route"]:
+        """Routes to smaller shards, which between them lead to the same anchors within ``reach`` bits."""
+        free = [1 << bit for bit in range(64) if not self.mask >> bit & 1]
+        groups = [sum(free[at :: reach + 1]) for at in range(reach + 1)]
+        return [Route(self.mask | group, (*self.passed, *groups[:at])) for at, group in enumerate(groups)]
+
+    def flips(self, reach: int) -> np.ndarray:
+        """All ways in which a word can differ from an anchor that it visits by this route."""
+        free = np.array([1 << bit for bit in range(64) if not self.mask >> bit & 1], np.uint64)
+        by_weight = [np.zeros(1, np.uint64)]
+        for _ in range(reach):
+            by_weight.append((by_weight[-1][:, None] | free)[by_weight[-1][:, None] < free])
+        flips = np.concatenate(by_weight)
+        return flips[(flips[:, None] & np.array(self.passed, np.uint64)).all(axis=1)]
+
+
+def meetings(words: np.ndarray, flips: np.ndarray, homes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Send words to all anchors that the flips lead to. Yields the indexes of words and of homes there."""
+    by_anchor, slot_bits = np.argsort(homes), len(homes).bit_length() + 6
+    homes, inhabited = homes[by_anchor], np.zeros(2**slot_bits, bool)
+    inhabited[_slots(homes, slot_bits)] = True
+    # Flipping some bits of a word gives an anchor if the bits have the word's syndrome.
+    of_words, of_flips = syndromes(words), syndromes(flips)
+    for syndrome in np.unique(of_words):
+        alike, own = np.flatnonzero(of_words == syndrome), flips[of_flips == syndrome]
+        for part in strides(len(alike), 16 * len(own)):
+            anchors = words[alike[part], None] ^ own
+            word, flip = np.nonzero(inhabited[_slots(anchors, slot_bits)])
+            first, stop = (np.searchsorted(homes, anchors[word, flip], side) for side in ("left", "right"))
+            visit, resident = members(stop - first)
+            yield alike[part][word[visit]], by_anchor[first[visit] + resident]
+
+
+def _slots(anchors: np.ndarray, slot_bits: int) -> np.ndarray:
+    mixed = (anchors ^ anchors >> np.uint64(32)) * _ODD_MULTIPLIER
+    return (mixed >> np.uint64(64 - slot_bits)).view(np.int64)

@@ -3,28 +3,39 @@
 Each distinct fingerprint lives at its nearest anchor and visits every anchor within the covering
 radius plus the allowed distance, so any two close fingerprints meet at the home of either. An
 anchor is home to 64 fingerprints at most, which bounds the work there for any corpus.
+
+The visits travel in bundles, one row for each shard of anchors, and are unpacked in the task that holds
+the shard. At a distance of 2 that is five rows for a fingerprint's 680 visits, at any size of corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.errors import ParameterError
+from viewloom.functions.randomness import random_part
 from viewloom.kernels.arrays import numbers
-from viewloom.limits import Limit
 from viewloom.llm.components import connected_components
 from viewloom.llm.documents import DOC, TEXT, texts_of, without
 from viewloom.llm.kernels import covering
 from viewloom.llm.kernels.batches import in_chunks
-from viewloom.llm.runtime import settle, share
-from viewloom.operators.distributed.joins import lookup
+from viewloom.llm.runtime import settle
+from viewloom.operators.distributed.joins import lookup, spread
+from viewloom.operators.distributed.skew import split_hot_groups
+from viewloom.sources.literals import small_table
 from viewloom.sources.scratch import materialize
 
-# The bitmap of inhabited anchors has at most 2 to this power bits. A full one saves no visits.
-ANCHOR_SLOT_BITS = Limit("spark.viewloom.maxAnchorSlotBits", 27)
+_PAIRS = "node long, visitor long"
+
+# Small shards are compared together, in cells of about this many fingerprints.
+_CELL_ROWS = 2**15
+
+# A shard that leaves no more bits free than this is bounded by them.
+_FEWEST_FREE_BITS = 16
 
 # A fingerprint has about 33 anchors to visit at distance 1, 680 at 2 and 10,600 at 3.
 _LARGEST_DISTANCE = 3
@@ -74,34 +85,57 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
     """For rows of ``node`` and a distinct ``fingerprint``: each close pair, as ``node`` and ``visitor``."""
-    slot_bits = min(ANCHOR_SLOT_BITS.of(distinct), distinct.count().bit_length() + 7)
-
-    def go_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            anchors = covering.home_anchors(numbers(batch["fingerprint"]).view(np.uint64))
-            at_home = batch.append_column("anchor", pa.array(anchors.view(np.int64)))
-            yield at_home.append_column("slot", pa.array(covering.slots(anchors, slot_bits)))
-
-    distinct = distinct.select("node", "fingerprint")
-    homes = distinct.mapInArrow(go_home, "node long, fingerprint long, anchor long, slot long")
-    replicator = share(distinct.sparkSession, covering.Replicator(max_distance, _bitmap(homes, slot_bits)))
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for anchors, rows in replicator.value.visits(numbers(batch["fingerprint"]).view(np.uint64)):
-                visitors = batch.take(rows).rename_columns(["visitor", "visiting_print"])
-                yield visitors.append_column("anchor", pa.array(anchors.view(np.int64)))
-
-    visits = distinct.mapInArrow(visit, "visitor long, visiting_print long, anchor long")
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("visiting_print")))
-    close = (distance <= max_distance) & (F.col("node") < F.col("visitor"))
-    return visits.join(homes, "anchor").where(close).select("node", "visitor")
-
-
-def _bitmap(homes: DataFrame, slot_bits: int) -> np.ndarray:
-    """One bit for each slot, set if an inhabited anchor has it. At most one row per word is fetched."""
-    bits = F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")
-    words = homes.groupBy(F.shiftright("slot", 6).alias("word")).agg(bits).toArrow()
-    bitmap = np.zeros(2**slot_bits // 64, "<i8")
-    bitmap[numbers(words["word"])] = numbers(words["bits"])
-    return bitmap.view(np.uint8)
+    reach, found = covering.COVERING_RADIUS + max_distance, []
+    unsharded = dict.fromkeys(["route", "mask", "shard"], F.lit(0).cast("long"))
+    rows, routes = distinct.select("node", "fingerprint").withColumns(unsharded), {0: covering.Route()}
+    # Many near copies crowd a few shards, which are then divided by further bits.
+    while rows is not None:
+        finer = [(number, child) for number, route in routes.items() for child in route.refined(reach)]
+        n_cells = rows.count() // _CELL_ROWS + 1
+        ordinary, rows = bundled(rows, finer), None
+        if min(route.mask.bit_count() for _, route in finer) < 64 - _FEWEST_FREE_BITS:
+            ordinary, rows = split_hot_groups(ordinary, ["route", "shard"])
+        found.append(_compared(ordinary, [route for _, route in finer], n_cells, max_distance))
+        if rows is not None:
+            rows = settle(rows)
+            routes = {number: finer[number][1] for (number,) in rows.select("route").distinct().collect()}
+    return reduce(DataFrame.union, found)
+
+
+def bundled(rows: DataFrame, finer: Sequence[tuple[int, covering.Route]]) -> DataFrame:
+    """Send each row on by the routes that refine its own, to the shards where it visits or lives."""
+    steps = [(parent, number, _signed(route.mask)) for number, (parent, route) in enumerate(finer)]
+    steps = small_table(rows.sparkSession, steps, "route long, next_route long, next_mask long")
+    shards = F.array(*(word.bitwiseAND(F.col("next_mask")) for word in (F.col("fingerprint"), _home())))
+    sent = rows.join(F.broadcast(steps), "route")
+    sent = sent.withColumn("next_shard", F.explode(F.array_distinct(shards)))
+    sent = sent.where(F.col("next_shard").bitwiseAND(F.col("mask")) == F.col("shard"))
+    return sent.select("node", "fingerprint", "next_route", "next_mask", "next_shard").toDF(*rows.columns)
+
+
+def _compared(rows: DataFrame, routes: list[covering.Route], n_cells: int, max_distance: int) -> DataFrame:
+    def compare(cell: pa.Table) -> pa.Table:
+        route, nodes = routes[cell["route"][0].as_py()], numbers(cell["node"])
+        words, shards = (numbers(cell[name]).view(np.uint64) for name in ("fingerprint", "shard"))
+        homes, flips = covering.home_anchors(words), route.flips(covering.COVERING_RADIUS + max_distance)
+        visitors, residents = (np.flatnonzero(own & route.mask == shards) for own in (words, homes))
+        pairs = [np.empty((2, 0), np.int64)]
+        for visitor, resident in covering.meetings(words[visitors], flips, homes[residents]):
+            met = np.array([residents[resident], visitors[visitor]])
+            is_close = np.bitwise_count(words[met[0]] ^ words[met[1]]) <= max_distance
+            pairs.append(nodes[met[:, is_close & (nodes[met[0]] < nodes[met[1]])]])
+        return pa.table(list(np.hstack(pairs)), ["node", "visitor"])
+
+    cells = rows.drop("mask").withColumn("cell", random_part(F.lit(n_cells), "shard"))
+    return spread(cells, "route", "cell").groupBy("route", "cell").applyInArrow(compare, _PAIRS)
+
+
+def _home() -> Column:
+    word = F.col("fingerprint")
+    parities = (F.bit_count(word.bitwiseAND(_signed(bits))) % 2 for bits in covering.PARITY_CHECKS)
+    syndrome = sum(parity * 2**check for check, parity in enumerate(parities))
+    return word.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), syndrome).bitwiseAND(-2))
+
+
+def _signed(bits: int) -> int:
+    return bits - (bits >> 63 << 64)
