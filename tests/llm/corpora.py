@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -37,6 +38,12 @@ def stored_texts(data_dir: str) -> dict[int, str]:
     return dict(zip(*table.to_pydict().values()))
 
 
+def write_documents(folder: Path, texts: Texts) -> str:
+    table = pa.table({"doc_id": list(texts), "text": list(texts.values())})
+    pq.write_table(table, folder / "documents.parquet")
+    return str(folder)
+
+
 def with_odd_texts(texts: Texts) -> dict[int, str | None]:
     return {**texts, **{-1 - at: text for at, text in enumerate(ODD_TEXTS)}}
 

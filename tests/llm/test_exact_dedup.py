@@ -1,6 +1,6 @@
 """Frequent and rare digests take different routes to the same answer."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pyarrow as pa
@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import by_id, documents
+from tests.llm.corpora import by_id, documents, prose, stored_texts, with_odd_texts, write_documents
 from viewloom.llm.exact_dedup import DIGEST, exact_copies, frequent_digests, misra_gries
+from viewloom.llm.jobs import exact_dedup
 from viewloom.sources.literals import small_table
 
 
@@ -45,3 +46,18 @@ def test_the_largest_id_of_equal_texts_stays(spark, n_counters):
         8: (8, 2, True),
     }
     assert by_id(copies, DIGEST)[0] == sha256(b"same").hexdigest()
+
+
+def test_the_job_agrees_with_brute_force(spark, medium_dir, tmp_path):
+    long = prose(1, 400_000)
+    texts = with_odd_texts(stored_texts(medium_dir) | {-50: long, -51: long.upper(), -52: f"{long}."})
+    groups = defaultdict(list)
+    for doc_id, text in texts.items():
+        groups[(text or "").encode().lower()].append(doc_id)
+    expected = {
+        doc_id: (max(ids), len(ids), doc_id == max(ids), sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    }
+    found = exact_dedup(spark, write_documents(tmp_path, texts))
+    assert by_id(found, "keep_id", "group_size", "kept", DIGEST) == expected

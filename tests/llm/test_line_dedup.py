@@ -1,6 +1,12 @@
 """Shared lines stay only in their first document."""
 
-from tests.llm.corpora import by_id, documents
+from hashlib import sha256
+from itertools import compress
+
+import pytest
+
+from tests.llm.corpora import by_id, documents, stored_texts, with_odd_texts, write_documents
+from viewloom.llm.jobs import line_dedup
 from viewloom.llm.line_dedup import dedup_lines, drop_shared_lines
 from viewloom.sources.literals import small_table
 
@@ -42,3 +48,22 @@ def test_changed_documents_get_their_new_length(spark):
     rows = [(1, "shared footer", 99), (2, "é\nshared footer", 15), (3, None, None)]
     cleaned = drop_shared_lines(small_table(spark, rows, "doc_id long, text string, n_chars long"))
     assert sorted(cleaned.collect()) == [rows[0], (2, "é", 1), rows[2]]
+
+
+@pytest.mark.parametrize(("kind", "value"), [("array<int>", [7]), ("string", "many")])
+def test_a_column_that_only_shares_the_name_of_the_length_is_kept(spark, kind, value):
+    rows = [(1, "shared footer", value), (2, "x\nshared footer", value)]
+    cleaned = drop_shared_lines(small_table(spark, rows, f"doc_id long, text string, n_chars {kind}"))
+    assert sorted(cleaned.collect()) == [rows[0], (2, "x", value)]
+
+
+def test_the_job_agrees_with_brute_force(spark, medium_dir, tmp_path):
+    texts, first_holder, expected = with_odd_texts(stored_texts(medium_dir)), {}, {}
+    for doc_id, text in sorted(texts.items()):
+        lines = (text or "").encode().split(b"\n")
+        keys = [line.strip().lower().decode() for line in lines]
+        stays = [len(key) < 10 or first_holder.setdefault(key, doc_id) == doc_id for key in keys]
+        kept = b"\n".join(compress(lines, stays))
+        expected[doc_id] = (len(lines), stays.count(False), sha256(kept).hexdigest())
+    found = line_dedup(spark, write_documents(tmp_path, texts))
+    assert by_id(found, "n_lines", "n_dropped", "kept_sha256") == expected

@@ -10,8 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts, with_odd_texts
-from tests.llm.test_jobs import write_corpus
+from tests.llm.corpora import by_id, documents, prose, stored_texts, with_odd_texts, write_documents
 from tests.plans import plan_of
 from viewloom.llm.jobs import read_table, secret_scan
 from viewloom.llm.kernels.crf import OUTSIDE, TAGS, ChainModel, Examples
@@ -83,7 +82,7 @@ def test_the_gradient_is_that_of_the_log_likelihood():
 
 
 def test_features_do_not_depend_on_other_texts():
-    texts = [text or "" for text in [*ODD_TEXTS, "=", *TRICKY[:4], "a", "\n", ". ."]]
+    texts = [text or "" for text in [*with_odd_texts({}).values(), "=", *TRICKY[:4], "a", "\n", ". ."]]
     alone = [np.array(list(Tokens(pa.array([text])).features())) for text in texts]
     assert (np.array(list(Tokens(pa.array(texts)).features())) == np.hstack(alone)).all()
 
@@ -91,7 +90,7 @@ def test_features_do_not_depend_on_other_texts():
 def test_the_job_reports_the_patterns_exactly(spark, small_dir, tmp_path):
     texts = with_odd_texts(stored_texts(small_dir) | dict(enumerate(TRICKY, 10**6)))
     found = by_id(
-        secret_scan(spark, write_corpus(tmp_path, list(texts.items())), n_examples=500),
+        secret_scan(spark, write_documents(tmp_path, texts), n_examples=500),
         *("n_assign", "n_access", "n_hex", "base_sha256", "spans"),
     )
     assert found.keys() == texts.keys()

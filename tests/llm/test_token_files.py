@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import FileSystem
 
 from tests.llm.corpora import by_id, documents, plain_ids, prose, stored_texts, tokenizer_file, with_odd_texts
-from viewloom.errors import InputError
+from viewloom.errors import InputError, StorageError
 from viewloom.llm.kernels import encoder
 from viewloom.llm.kernels.pfor import MAGIC, Shard, pack_shard
-from viewloom.llm.token_files import read_token_files, write_token_files
+from viewloom.llm.token_files import arrow_address, read_token_files, write_token_files
 from viewloom.sources.output import Output
 
 FRAGMENTS = [*" \n\t'.,-0aZé語🙂\u00a0\u2003\u3000\u1680\x85\x1c\x00", "  ", "'s", "'ll", "<|endoftext|>"]
@@ -101,3 +102,10 @@ def test_only_listed_and_intact_shards_are_read(spark, tmp_path):
 def test_a_missing_tokenizer_is_named(spark):
     with pytest.raises(InputError, match="absent.json"):
         write_token_files(documents(spark, {1: "a"}), Output(spark, None), "absent.json")
+
+
+def test_hadoop_addresses_are_translated_or_refused():
+    system, path = FileSystem.from_uri(arrow_address("s3a://made-up/tokens?region=eu-west-1"))
+    assert (system.type_name, path) == ("s3", "made-up/tokens")
+    with pytest.raises(StorageError, match="wasbs"):
+        arrow_address("wasbs://made-up/tokens")

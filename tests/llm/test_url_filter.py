@@ -3,6 +3,7 @@
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id
 from viewloom.errors import ParameterError
-from viewloom.llm.jobs import URL_RULES
+from viewloom.llm.jobs import URL_RULES, url_verdicts
 from viewloom.llm.kernels.shift_and import GlobAutomaton
 from viewloom.llm.url_filter import ALLOW, BLOCK, RULE_BYTES, UrlRule, judge_urls
 from viewloom.sources.literals import small_table
@@ -75,3 +76,21 @@ def test_odd_tables(spark):
     assert sorted(row.verdict for row in judge_urls(rows, RULES).collect()) == [ALLOW, ALLOW, BLOCK]
     assert {row.verdict for row in judge_urls(rows, []).collect()} == {ALLOW}
     assert judge_urls(rows.limit(0), RULES).collect() == []
+
+
+def test_the_job_agrees_with_brute_force(spark, medium_dir, tmp_path):
+    hosts = ["", "com", "xcom", "Example.COM", "a.www.example.com", "myexample.com", "É.net", "u@x.net:80"]
+    paths = ["", "/", "/en", "/en/", "/EN/x", "/es/?q=://", "/fr/#a", "?/en/", "/x/en/\n"]
+    urls = [None, "", "example.com/en/", *(f"http://{host}{path}" for host in hosts for path in paths)]
+    urls += pq.read_table(f"{medium_dir}/pages.parquet")["url"].to_pylist()
+    expected = {}
+    for page_id, url in enumerate(urls):
+        host, slash, path = (url or "").partition("://")[2].split("#")[0].split("?")[0].partition("/")
+        host, path, fitting = host.encode().lower().decode(), slash + path, [(0, None, ALLOW)]
+        for verdict, rule in URL_RULES:
+            domain, _, prefix = rule.partition("/")
+            if f".{host}".endswith(f".{domain}") and path.startswith(f"/{prefix}"):
+                fitting.append((len(rule), rule, verdict))
+        expected[page_id] = (host, path, *max(fitting)[1:])
+    pq.write_table(pa.table({"page_id": list(expected), "url": urls}), tmp_path / "pages.parquet")
+    assert by_id(url_verdicts(spark, str(tmp_path)), "host", "path", "rule", "verdict") == expected

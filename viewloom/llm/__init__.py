@@ -6,7 +6,8 @@ treat odd input alike:
 - A null text is an empty text. Texts of any length are read whole.
 - A row without a ``doc_id`` is no document and is left out.
 - Rows that share a ``doc_id`` are one document: the row with the greatest text.
-- Other columns are never read, whatever their names. Operators that return documents keep them.
+- Other columns are never read, whatever their names. Operators that return documents keep them,
+  except that shortening a text also updates an integer ``n_chars``.
 - An empty table gives an empty result with the usual columns.
 
 The code that runs in tasks travels with them, so executors need no copy of this package.

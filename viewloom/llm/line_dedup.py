@@ -32,15 +32,16 @@ def dedup_lines(docs: DataFrame, min_length: int = 10, min_documents: int = 2) -
 def drop_shared_lines(docs: DataFrame, min_length: int = 10, min_documents: int = 2) -> DataFrame:
     """All documents and columns, with the texts of :func:`dedup_lines`.
 
-    Where a text has changed, a column ``n_chars`` is set to its new length. Null texts stay null.
+    Where a text has changed, an integer column ``n_chars`` is set to its new length. No other column
+    is touched, and null texts stay null.
     """
     text = F.coalesce(F.col(TEXT).cast("string"), F.lit(""))
     rows = one_row_per_document(docs).select(DOC, F.struct("*").alias("row"), text.alias(TEXT))
     # The text travels beside its row, which only remembers whether it was null.
     rows = rows.withColumn("row", F.col("row").withField(TEXT, F.col("row")[TEXT].isNotNull()))
     row = F.col("row").withField(TEXT, F.when(F.col("row")[TEXT], F.col(TEXT)))
-    if "n_chars" in docs.columns:
-        length = F.length(TEXT).cast(docs.schema["n_chars"].dataType)
+    if (kind := dict(docs.dtypes).get("n_chars")) in ("int", "bigint"):
+        length = F.length(TEXT).cast(kind)
         row = row.withField("n_chars", F.when(F.col("n_dropped") > 0, length).otherwise(F.col("row.n_chars")))
     return _without_shared_lines(rows, min_length, min_documents).select(row.alias("row")).select("row.*")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest
 
-from viewloom.errors import InputError, ParameterError
+from viewloom.errors import InputError, ParameterError, StorageError
 from viewloom.kernels.arrays import CELL_BUDGET, numbers
 from viewloom.llm.documents import DOC, texts_of
 from viewloom.llm.kernels.batches import in_chunks, lists, run_edges
@@ -34,6 +34,11 @@ from viewloom.sources.output import Output
 
 _SHARD_COLUMNS = "file string, first_doc_id long, last_doc_id long, n_tokens long, n_bytes long"
 
+# Hadoop's schemes, and PyArrow's for the same stores.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {
+    scheme: scheme for scheme in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
+}
+
 
 def write_token_files(
     docs: DataFrame,
@@ -55,7 +60,7 @@ def write_token_files(
     if not 0 < percentile <= 100 or shard_tokens < 1:
         raise ParameterError("percentile must lie in (0, 100] and shard_tokens be positive")
     encoder = shared_encoder(docs.sparkSession, tokenizer)
-    folder = (output.folder / "shards").uri
+    folder = arrow_address((output.folder / "shards").uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, sizes, ids in _shard_contents(batches, encoder.value, end_id, shard_tokens):
@@ -79,7 +84,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     ids as little-endian 32-bit integers, and on request the ``ids``.
     """
     root = Location(spark, folder)
-    shards = (root / "shards").uri
+    shards = arrow_address((root / "shards").uri)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,6 +98,14 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     return spread(manifest, "file").mapInArrow(read, f"{columns}, ids array<int>" if with_ids else columns)
 
 
+def arrow_address(uri: str) -> str:
+    """A Hadoop address as PyArrow spells it. A store that PyArrow cannot open is refused at once."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise StorageError(f"token shards cannot be kept at {uri}; use one of {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest}"
+
+
 def _shard_contents(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, shard_tokens: int
 ) -> Iterator[list[np.ndarray]]:

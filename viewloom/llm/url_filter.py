@@ -61,7 +61,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
 
     One row for each row of ``pages``, repeated or without an id too: ``page_id``, ``host``,
     ``path``, the ``rule`` and its ``verdict``, or null and ``default`` where no rule fits. URLs of
-    any length are read whole, and other columns are not read.
+    any length are read whole, other columns are not read, and an empty table gives no rows.
     """
     require_columns(pages, ["page_id", "url"], "pages")
     fallback = F.lit(UrlRule(default, "").verdict)
