@@ -2,13 +2,17 @@
 
 import random
 from hashlib import sha256
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import by_id, prose
-from viewloom.llm.chat import CONTROL_STRINGS, ESCAPE, format_chats
+from tests.plans import all_plans
+from viewloom.llm.chat import CONTROL_STRINGS, ESCAPE, format_chats, whole_transcripts
 from viewloom.llm.chat_digests import digest_transcripts
+from viewloom.llm.jobs import chat_round_trip, definition
 from viewloom.sources.literals import small_table
 
 
@@ -60,8 +64,36 @@ def test_any_turns_read_back(spark, max_turns):
     digests = digest_transcripts(formatted)
     assert by_id(digests, "n_turns", "loss_chars", "turns_sha256", "loss_sha256") == expected
     assert formatted.count() == sum(-(-figures[0] // max_turns) for figures in expected.values())
+    by_bytes = format_chats(table, max_turns=30, max_bytes=60)
+    assert_same_rows(whole_transcripts(by_bytes), whole_transcripts(formatted))
     assert formatted.where(F.col("transcript").contains("[INST]")).isEmpty()
 
 
+def test_long_conversations_read_as_if_undivided_and_need_no_python(spark):
+    chance, roles = random.Random(2), ["user", "assistant", "assistant"]
+    said = {n: [(chance.choice(roles), f"é{at}") for at in range(n)] for n in (512, 513, 20_000)}
+    expected = {}
+    for conversation, own in said.items():
+        runs = [(role, [text for _, text in run]) for role, run in groupby(own, key=lambda turn: turn[0])]
+        messages = (f"<|role|>{role}<|text|>{'<|more|>'.join(texts)}<|end|>" for role, texts in runs)
+        expected[conversation] = f"<s>{''.join(messages)}</s>"
+
+    table = turns(spark, [(conv, at, *turn) for conv, own in said.items() for at, turn in enumerate(own)])
+    formatted = format_chats(table)
+    for conversation, transcript, spans in whole_transcripts(formatted).collect():
+        trained = [text for role, text in said[conversation] if role == "assistant"]
+        assert transcript == expected[conversation]
+        assert [transcript[start : start + length] for start, length in spans] == trained
+    figures = by_id(digest_transcripts(formatted), "n_turns", "formatted_chars")
+    assert figures == {n: (n, len(transcript)) for n, transcript in expected.items()}
+    plans = all_plans(lambda: digest_transcripts(format_chats(table)))
+    assert "Python" not in plans and "InArrow" not in plans
+
+
+def test_the_supplied_conversations_read_back(spark, medium_dir):
+    digests = chat_round_trip(spark, medium_dir).drop("formatted_chars")
+    assert_same_rows(digests, run_sql(medium_dir, definition("chat_round_trip")))
+
+
 def test_no_turns_give_no_transcripts(spark):
     assert digest_transcripts(format_chats(turns(spark, []))).collect() == []

@@ -1,5 +1,6 @@
 """The corpus jobs and the pipeline, on ordinary, odd and empty tables."""
 
+from collections import defaultdict
 from hashlib import sha256
 from pathlib import Path
 
@@ -18,8 +19,7 @@ from viewloom.cli import run_job
 from viewloom.llm.jobs import JOBS, definition, read_table
 from viewloom.llm.runtime import BROADCAST_VALUES
 
-ON_OTHER_TABLES = ("url_verdicts", "chat_transcripts", "conversation_trie", "hard_negatives")
-ON_DOCUMENTS = [name for name in JOBS if name not in ON_OTHER_TABLES]
+ON_DOCUMENTS = [name for name in JOBS if not name.startswith(("url", "chat", "conversation", "hard"))]
 CLASHING = ["row", "order", "count", "lines", "dropped", "n_dropped", "score", "toxic", "rejected_id", "a.b"]
 QUOTE = prose(77, 14, vocabulary=10**6)
 
@@ -101,10 +101,16 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         2001: f"{clean[1000]} postscript",
         2002: f"{prose(5000, 50)} {QUOTE.upper()}",
     }
-    plan = corpus_pipeline.run(spark, write_corpus(tmp_path, list((TEXTS | clean | planted).items())))
+    data_dir, out = write_corpus(tmp_path, list((TEXTS | clean | planted).items())), tmp_path / "out"
+    run_job(spark, "run", data_dir, str(out), jobs={"run": corpus_pipeline.run_and_index})
     expected = {at: TEXTS[at] for at, toxic in LABELS if not toxic} | clean | {1001: planted[1001]}
-    packed = by_id(plan.groupBy("doc_id").sum("n_tokens"), "sum(n_tokens)")
-    assert packed == {doc_id: len(plain_ids(text)) for doc_id, text in expected.items()}
+    assert stored_texts(out) == expected
+
+    batches, rebuilt = pq.read_table(out / "batches").to_pylist(), defaultdict(list)
+    columns = ("doc_ids", "token_starts", "lengths", "input_ids")
+    for doc_id, _, length, ids in sorted(slot for batch in batches for slot in zip(*map(batch.get, columns))):
+        rebuilt[doc_id] += ids[:length]
+    assert rebuilt == {doc_id: plain_ids(text) for doc_id, text in expected.items()}
 
 
 @pytest.mark.parametrize(

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, plain_ids, prose, with_odd_texts
-from viewloom.llm.packing import fill_batches, optimal_buckets, plan_batches
-from viewloom.llm.tokenizing import token_ids
+from tests.plans import all_plans, lines_with
+from viewloom.llm.packing import fill_batches, optimal_buckets, pack_batches, plan_batches, sequences_in
+from viewloom.sources.literals import small_table
 
 TEXTS = with_odd_texts({at: prose(at, at % 37) for at in range(150)} | {999: prose(0, 3000)})
 OPTIONS = {"max_length": 64, "n_buckets": 4, "token_budget": 256}
@@ -30,10 +31,9 @@ def test_no_other_boundaries_pad_less(histogram, n_buckets):
 
 
 def test_batches_are_full_and_hold_every_token_once(spark):
-    docs = documents(spark, TEXTS)
-    plan = plan_batches(docs, **OPTIONS)
-    rows = plan.orderBy("doc_id", "token_start").collect()
-    batches = {row.batch_id: row for row in fill_batches(plan, token_ids(docs), pad_id=-1).collect()}
+    packed = pack_batches(documents(spark, TEXTS), pad_id=-1, **OPTIONS)
+    rows = sorted(sequences_in(packed).collect())
+    batches = {row.batch_id: row for row in packed.collect()}
     assert sorted(batches) == list(range(len(batches)))
     assert Counter(row.padded_length for row in rows) == optimal_buckets(Counter(r.n_tokens for r in rows), 4)
 
@@ -42,7 +42,7 @@ def test_batches_are_full_and_hold_every_token_once(spark):
         batch = batches[row.batch_id]
         ids = batch.input_ids[row.slot]
         assert (batch.doc_ids[row.slot], batch.lengths[row.slot]) == (row.doc_id, row.n_tokens)
-        assert ids[row.n_tokens :] == [-1] * (row.padded_length - row.n_tokens)
+        assert ids == row.ids + [-1] * (row.padded_length - row.n_tokens)
         assert row.token_start == len(rebuilt[row.doc_id])
         rebuilt[row.doc_id] += ids[: row.n_tokens]
     assert rebuilt == {doc_id: plain_ids(text) for doc_id, text in TEXTS.items()}
@@ -52,7 +52,24 @@ def test_batches_are_full_and_hold_every_token_once(spark):
     assert max(Counter(length for n_rows, length in shapes if n_rows < 256 // length).values()) == 1
 
 
-def test_the_plan_does_not_depend_on_partitions(spark, configure):
-    plan = plan_batches(documents(spark, TEXTS).coalesce(1), **OPTIONS)
+def test_the_batches_do_not_depend_on_partitions(spark, configure):
+    batches = pack_batches(documents(spark, TEXTS).coalesce(1), **OPTIONS)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_same_rows(plan_batches(documents(spark, TEXTS), **OPTIONS), plan)
+    assert_same_rows(pack_batches(documents(spark, TEXTS), **OPTIONS), batches)
+
+
+def test_a_very_long_text_is_tokenized_once_and_packed_whole(spark):
+    text, packed = prose(1, 300_000), []
+    plans = all_plans(lambda: packed.append(pack_batches(documents(spark, {1: text}))) or packed[0])
+    assert len(lines_with(plans, "MapInArrow encode")) == 1
+    sequences = sorted(sequences_in(packed[0]).collect())
+    assert [token for sequence in sequences for token in sequence.ids] == plain_ids(text)
+
+
+def test_a_batch_takes_ids_of_either_width_and_an_empty_plan_gives_none(spark):
+    rows = [(1, 0, 2, bytes([5, 0, 6, 1])), (2, 0, 1, bytes([7, 0, 1, 0]))]
+    sequences = small_table(spark, rows, "doc_id long, token_start long, n_tokens long, packed_ids binary")
+    plan = plan_batches(sequences, n_buckets=1, token_budget=4)
+    (batch,) = fill_batches(plan, sequences).collect()
+    assert dict(zip(batch.doc_ids, batch.input_ids)) == {1: [5, 262], 2: [65_543, 0]}
+    assert fill_batches(plan.limit(0), sequences).collect() == []

@@ -11,18 +11,17 @@ character of each one that it spells, and is itself doubled. So transcripts read
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.errors import ParameterError
+from viewloom.functions.numeric import whole_quotient
+from viewloom.llm.conversations import CONVERSATION, turns_of
 from viewloom.operators.distributed.joins import among, lookup, not_among
 from viewloom.operators.distributed.ordering import in_order
 from viewloom.sources.scratch import materialize
-from viewloom.sources.tables import require_columns
-
-CONVERSATION = "conv_id"
 
 OPEN, CLOSE = "<s>", "</s>"
 ROLE, BODY, MORE, END = "<|role|>", "<|text|>", "<|more|>", "<|end|>"
@@ -31,41 +30,68 @@ ESCAPE = "\N{SYMBOL FOR ESCAPE}"
 # The template's own markers, and those of other templates that a tokenizer may treat as special.
 CONTROL_STRINGS = (OPEN, CLOSE, ROLE, BODY, MORE, END, "[INST]", "[/INST]", "<|endoftext|>")
 
+_ORDER = ["unnumbered", "turn", "role", "text"]
 _SPANS = "array<struct<start: int, length: int>>"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 
 
 def format_chats(
-    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), max_turns: int = 512
+    turns: DataFrame,
+    trained_roles: Sequence[str] = ("assistant",),
+    max_turns: int = 512,
+    max_bytes: int = 2**22,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into transcripts.
 
     Turns are ordered by ``turn``, those without one last, and ties by role and text. Repeated rows
     are all kept, a null role or text is empty, and texts of any length stay whole. Rows without a
-    ``conv_id`` belong to no conversation and are left out. Other columns are not read.
-
-    A conversation of over ``max_turns`` turns continues in further transcripts, so that no task
-    gathers more. One row per transcript: ``conv_id``, ``segment`` from 0, ``n_segments``, the
-    ``transcript``, and as ``loss_spans`` the ``start`` from 0 and ``length``, in characters, of
-    each text of the ``trained_roles``.
+    ``conv_id`` belong to no conversation and are left out. Other columns are not read, and an empty
+    table gives no rows.
+
+    So that no task gathers a huge conversation, a transcript is stored in segments of at most
+    ``max_turns`` turns, and of ``max_bytes`` plus one turn. Joined, as by :func:`whole_transcripts`,
+    they are the same for any limits. One row per segment: ``conv_id``, its ``first_turn`` from 0,
+    whether it ``is_last``, its part of the ``transcript``, and as ``loss_spans`` the ``start`` from 0
+    and ``length``, in characters, of each text of the ``trained_roles`` there.
     """
-    if max_turns < 1:
-        raise ParameterError("max_turns must be positive")
-    require_columns(turns, [CONVERSATION, "turn", "role", "text"], "conversations")
-    order = ["unnumbered", "turn", "role", "text"]
-    rows = turns.where(F.col(CONVERSATION).isNotNull()).select(
+    if not 1 <= max_turns <= max_bytes:
+        raise ParameterError("needs 1 <= max_turns <= max_bytes")
+    rows = turns_of(turns).withColumn("unnumbered", F.col("turn").isNull())
+    merged = _segments(rows, max_turns, max_bytes // max_turns)
+    parts = merged.withColumn("parts", _parts(F.col("messages"), F.col("previous_role"), trained_roles))
+    written = F.array_join(F.transform("parts", lambda part: F.concat(part["before"], part["text"])), "")
+    return parts.select(
         CONVERSATION,
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        "first_turn",
+        "is_last",
+        F.concat(written, F.when(F.col("is_last"), END + CLOSE).otherwise("")).alias("transcript"),
+        _loss_spans(F.col("parts")).alias("loss_spans"),
     )
-    key = [CONVERSATION, "segment", "n_segments"]
-    in_sequence = F.sort_array(F.collect_list(F.struct(*order)))
-    merged = _in_segments(rows, order, max_turns).groupBy(*key).agg(_merge(in_sequence).alias("messages"))
-    parts = merged.select(*key, _parts(F.col("messages"), trained_roles).alias("parts"))
-    written = F.transform("parts", lambda part: F.concat(part["before"], part["text"], part["after"]))
-    transcript = F.concat(F.lit(OPEN), F.array_join(written, ""), F.lit(CLOSE))
-    return parts.select(*key, transcript.alias("transcript"), _loss_spans(F.col("parts")).alias("loss_spans"))
+
+
+def whole_transcripts(segments: DataFrame) -> DataFrame:
+    """Each conversation's undivided ``transcript`` and ``loss_spans``, which must fit in one row."""
+
+    def append(state: Column, segment: Column) -> Column:
+        before = state["at"]
+        moved = F.transform(segment["loss_spans"], lambda at: at.withField("start", at["start"] + before))
+        length = before + F.length(segment["transcript"])
+        return F.struct(length.alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
+    transcript, spans = F.array_join("segments.transcript", ""), F.aggregate("segments", _no_spans(), append)
+    return join_segments(segments, {"transcript": transcript, "loss_spans": spans["spans"]})
+
+
+def join_segments(segments: DataFrame, joined: Mapping[str, Column]) -> DataFrame:
+    """One row per conversation, with each named column as made from an ordered array ``segments``.
+
+    A conversation of one segment keeps its columns, and is not shuffled.
+    """
+    is_whole = (F.col("first_turn") == 0) & F.col("is_last")
+    in_sequence = F.sort_array(F.collect_list(F.struct("first_turn", *joined))).alias("segments")
+    divided = segments.where(~is_whole).groupBy(CONVERSATION).agg(in_sequence)
+    whole = segments.where(is_whole).select(CONVERSATION, *joined)
+    return whole.union(divided.select(CONVERSATION, *joined.values()))
 
 
 def turns_in(transcript: Column) -> Column:
@@ -97,20 +123,32 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, f"{ESCAPE}({ESCAPE}?)", "$1")
 
 
-def _in_segments(rows: DataFrame, order: list[str], max_turns: int) -> DataFrame:
-    """Add ``segment`` and ``n_segments``. Only long conversations are sorted, across many tasks."""
-    sizes = rows.groupBy(CONVERSATION).count()
-    long = materialize(sizes.where(F.col("count") > max_turns))
-    undivided = {"segment": F.lit(0).cast("long"), "n_segments": F.lit(1).cast("long")}
+def _segments(rows: DataFrame, max_turns: int, least_cost: int) -> DataFrame:
+    """The ``messages`` of each segment. Only long conversations are sorted, across many tasks."""
+    cost = F.greatest(F.octet_length("text").cast("long") + F.octet_length("role"), F.lit(least_cost))
+    budget, costs = max_turns * least_cost, rows.groupBy(CONVERSATION).agg(F.sum(cost).alias("cost"))
+    long = materialize(costs.where(F.col("cost") > budget))
+    messages = _merge(F.sort_array(F.collect_list(F.struct(*_ORDER)))).alias("messages")
+    undivided = {"first_turn": F.lit(0).cast("long"), "is_last": F.lit(True), "previous_role": F.lit(None)}
     if long.isEmpty():
-        return rows.withColumns(undivided)
-    numbered = in_order(among(rows, long, CONVERSATION), [CONVERSATION, *order], "position").rows
+        return rows.groupBy(CONVERSATION).agg(messages).withColumns(undivided)
+
+    costed = among(rows, long, CONVERSATION).withColumn("cost", cost)
+    numbered = in_order(costed, [CONVERSATION, *_ORDER], "position", running={"spent": "cost"}).rows
+    before = F.col("spent") - F.col("cost")
     extents = numbered.groupBy(CONVERSATION).agg(
-        F.min("position").alias("first"), F.ceil(F.count("*") / max_turns).alias("n_segments")
+        F.min("position").alias("first"), F.max("position").alias("last"), F.min(before).alias("start")
+    )
+    segment = whole_quotient(before - F.col("start"), budget)
+    divided = lookup(numbered, extents, CONVERSATION).groupBy(CONVERSATION, segment).agg(
+        messages,
+        F.min(F.col("position") - F.col("first")).alias("first_turn"),
+        F.max(F.col("position") == F.col("last")).alias("is_last"),
+        (F.min("position") - 1).alias("position"),
     )
-    segment = F.floor((F.col("position") - F.col("first")) / max_turns)
-    divided = lookup(numbered, extents, CONVERSATION).withColumn("segment", segment).drop("position", "first")
-    return not_among(rows, long, CONVERSATION).withColumns(undivided).unionByName(divided)
+    roles = numbered.select(CONVERSATION, "position", F.col("role").alias("previous_role"))
+    whole = not_among(rows, long, CONVERSATION).groupBy(CONVERSATION).agg(messages).withColumns(undivided)
+    return whole.union(divided.join(roles, [CONVERSATION, "position"], "left").select(*whole.columns))
 
 
 def _merge(turns: Column) -> Column:
@@ -127,18 +165,22 @@ def _merge(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _parts(messages: Column, trained_roles: Sequence[str]) -> Column:
-    """Every ``text`` with the markers ``before`` and ``after`` it, and whether it is ``trained``."""
+def _parts(messages: Column, previous_role: Column, trained_roles: Sequence[str]) -> Column:
+    """Every ``text`` with the markers ``before`` it, and whether it is ``trained``."""
 
-    def of_message(message: Column) -> Column:
-        header, last = F.concat(F.lit(ROLE), message["role"], F.lit(BODY)), F.size(message["texts"]) - 1
+    def of_message(message: Column, number: Column) -> Column:
+        role, header = unescape(message["role"]), F.concat(F.lit(ROLE), message["role"], F.lit(BODY))
+        opening = (
+            F.when((number == 0) & previous_role.isNull(), F.concat(F.lit(OPEN), header))
+            .when((number == 0) & (previous_role == role), MORE)
+            .otherwise(F.concat(F.lit(END), header))
+        )
         return F.transform(
             message["texts"],
             lambda text, at: F.struct(
-                F.when(at == 0, header).otherwise(MORE).alias("before"),
+                F.when(at == 0, opening).otherwise(MORE).alias("before"),
                 text.alias("text"),
-                F.when(at == last, END).otherwise("").alias("after"),
-                unescape(message["role"]).isin(*trained_roles).alias("trained"),
+                role.isin(*trained_roles).alias("trained"),
             ),
         )
 
@@ -150,7 +192,10 @@ def _loss_spans(parts: Column) -> Column:
         start, length = state["at"] + F.length(part["before"]), F.length(part["text"])
         span = F.array(F.struct(start.alias("start"), length.alias("length")))
         spans = F.when(part["trained"], F.concat(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((start + length + F.length(part["after"])).alias("at"), spans.alias("spans"))
+        return F.struct((start + length).alias("at"), spans.alias("spans"))
+
+    return F.aggregate(parts, _no_spans(), advance)["spans"]
+
 
-    opened = F.struct(F.lit(len(OPEN)), F.array()).cast(f"struct<at: int, spans: {_SPANS}>")
-    return F.aggregate(parts, opened, advance)["spans"]
+def _no_spans() -> Column:
+    return F.struct(F.lit(0), F.array()).cast(f"struct<at: int, spans: {_SPANS}>")

@@ -1,68 +1,31 @@
 """Digests of what transcripts really hold, to compare with the turns that they were made from."""
 
-from collections.abc import Iterable, Iterator
-from hashlib import sha256
-from itertools import groupby
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewloom.llm.chat import CONVERSATION, trained_texts, turns_in
+from viewloom.llm.chat import join_segments, trained_texts, turns_in
+from viewloom.llm.conversations import CONVERSATION
 
 
-def digest_transcripts(transcripts: DataFrame) -> DataFrame:
-    """Parse transcripts, and sum up each conversation from their text and loss mask alone.
+def digest_transcripts(segments: DataFrame) -> DataFrame:
+    """Parse transcripts, and sum up each conversation from its text and loss mask alone.
 
     Per ``conv_id``: ``n_turns``, ``turns_sha256`` of every turn's role and text, each followed by a
-    line feed, ``loss_chars`` and ``loss_sha256`` of all trained text, and ``formatted_chars``.
+    line feed, ``loss_chars`` and ``loss_sha256`` of all trained text, and ``formatted_chars``. Without
+    trained text these are 0 and the digest of nothing. A null transcript has null figures, and an
+    empty table gives no rows.
 
-    SHA-256 cannot be computed in parts, so the segments of a divided conversation are streamed
-    through it in order, a batch at a time.
+    SHA-256 cannot be computed in parts, so each conversation's transcript must fit in one row.
     """
-    transcript, line_feed = F.col("transcript"), F.lit("\n")
+    trained = F.array_join(trained_texts(F.col("transcript"), F.col("loss_spans")), "")
+    joined = {name: F.array_join(f"segments.{name}", "") for name in ("transcript", "trained")}
+    contents, line_feed = join_segments(segments.withColumn("trained", trained), joined), F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], line_feed, turn["text"], line_feed))
-    contents = transcripts.withColumn("turns", turns_in(transcript)).select(
-        CONVERSATION,
-        "segment",
-        "n_segments",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.array_join(lines, "").alias("said"),
-        F.array_join(trained_texts(transcript, F.col("loss_spans")), "").alias("trained"),
-        F.length(transcript).cast("long").alias("formatted_chars"),
-    )
-    undivided = contents.where(F.col("n_segments") == 1).select(
+    return contents.withColumn("turns", turns_in(F.col("transcript"))).select(
         CONVERSATION,
-        "n_turns",
-        F.sha2("said", 256).alias("turns_sha256"),
+        F.array_size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.length("transcript").cast("long").alias("formatted_chars"),
     )
-    divided = contents.where(F.col("n_segments") > 1)
-    if divided.isEmpty():
-        return undivided
-    in_sequence = divided.repartition(CONVERSATION).sortWithinPartitions(CONVERSATION, "segment")
-    return undivided.union(in_sequence.mapInArrow(_digest_segments, undivided.schema))
-
-
-def _digest_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segments = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
-    for conversation, own in groupby(segments, key=lambda segment: segment[CONVERSATION]):
-        said, trained, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
-        for (row,) in map(pa.RecordBatch.to_pylist, own):
-            said.update(row["said"].encode())
-            trained.update(row["trained"].encode())
-            n_turns += row["n_turns"]
-            loss_chars += len(row["trained"])
-            formatted_chars += row["formatted_chars"]
-        yield pa.record_batch(
-            {
-                CONVERSATION: conversation,
-                "n_turns": [n_turns],
-                "turns_sha256": [said.hexdigest()],
-                "loss_chars": [loss_chars],
-                "loss_sha256": [trained.hexdigest()],
-                "formatted_chars": [formatted_chars],
-            }
-        )

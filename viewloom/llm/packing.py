@@ -3,46 +3,65 @@
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.errors import ParameterError
 from viewloom.functions.randomness import DEFAULT_SEED
+from viewloom.kernels.arrays import numbers, whole
 from viewloom.llm.documents import DOC
-from viewloom.llm.kernels.batches import offsets_of
-from viewloom.llm.tokenizing import DEFAULT_TOKENIZER, token_counts
+from viewloom.llm.kernels.batches import flat_bytes, lists, offsets_of
+from viewloom.llm.tokenizing import DEFAULT_TOKENIZER, token_sequences
+from viewloom.operators.distributed.joins import spread
 from viewloom.operators.distributed.ordering import in_order
+from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
 
+_SEQUENCE = [DOC, "token_start"]
+_BATCH = (
+    "batch_id long, bucket int, padded_length long, doc_ids array<long>, token_starts array<long>, "
+    "lengths array<long>, input_ids array<array<int>>"
+)
 
-def plan_batches(
+# Readers unpack a whole row group of such long lists at once.
+_ROW_GROUP_BYTES = 2**23
+
+
+def pack_batches(
     docs: DataFrame,
     tokenizer: str = DEFAULT_TOKENIZER,
     max_length: int = 2048,
     n_buckets: int = 16,
     token_budget: int = 65_536,
+    pad_id: int = 0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Place every token of every document in a batch of at most ``token_budget`` padded tokens.
+    """Put every token of every document in a batch of at most ``token_budget`` padded tokens.
 
     A document, with its end id, is cut into sequences of ``max_length`` tokens and a remainder, so
-    nothing is truncated and an empty or null text is a sequence of one token. The histogram of all
-    sequence lengths, which has ``max_length`` rows at most, decides the buckets. Within a bucket,
-    sequences are shuffled by ``seed`` in a distributed sort, and only its last batch is not full.
-
-    One row per sequence: ``doc_id``, ``token_start`` in the document, ``n_tokens``, ``bucket``,
-    ``padded_length``, ``batch_id`` and ``slot`` in the batch. All numbers count from 0.
+    nothing is truncated and an empty or null text is a sequence of one token. Texts are tokenized
+    once and never shuffled. For the rows, see :func:`fill_batches`.
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ParameterError("needs 1 <= max_length <= token_budget and at least one bucket")
-    starts = F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(max_length))
-    sequences = (
-        materialize(token_counts(docs, tokenizer))
-        .select(DOC, F.explode(starts).alias("token_start"), "n_tokens")
-        .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(max_length)))
-    )
+    sequences = materialize(token_sequences(docs, max_length, tokenizer))
+    return fill_batches(plan_batches(sequences, n_buckets, token_budget, seed), sequences, pad_id)
+
+
+def plan_batches(
+    sequences: DataFrame, n_buckets: int, token_budget: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Give each stored sequence its ``bucket``, ``padded_length``, ``batch_id`` and ``slot``, from 0.
+
+    The histogram of all ``n_tokens``, which the token budget bounds, decides the buckets. Within a
+    bucket, sequences are shuffled by ``seed`` in a distributed sort that leaves their ids behind, and
+    only its last batch is not full.
+    """
+    sequences = sequences.select(*_SEQUENCE, "n_tokens")
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
-    buckets = optimal_buckets(histogram, n_buckets) or {max_length: 0}
+    buckets = optimal_buckets(histogram, n_buckets) or {token_budget: 0}
     per_batch = [token_budget // length for length in buckets]
     n_batches = [-(-size // rows) for size, rows in zip(buckets.values(), per_batch)]
 
@@ -63,23 +82,48 @@ def plan_batches(
     )
 
 
-def fill_batches(plan: DataFrame, ids: DataFrame, pad_id: int = 0) -> DataFrame:
-    """The batches of a plan, given each document's ``ids`` from the same tokenizer.
+def fill_batches(plan: DataFrame, sequences: DataFrame, pad_id: int = 0) -> DataFrame:
+    """The batches of a plan, given the ``packed_ids`` of its sequences.
 
-    Per ``batch_id``, in the order of its slots: ``doc_ids``, the true ``lengths`` and the padded
-    ``input_ids``. The token budget bounds the size of a row.
+    Per ``batch_id``: its ``bucket`` and ``padded_length``, and in the order of its slots the ``doc_ids``,
+    ``token_starts``, true ``lengths`` and padded ``input_ids``. The token budget bounds the size of a
+    row. A sequence that one side lacks, or whose ids are null, is left out; an empty plan gives no rows.
     """
-    sequences = plan.groupBy(DOC).agg(F.collect_list(F.struct(*plan.columns)).alias("sequences"))
-
-    def with_ids(sequence: Column) -> Column:
-        own = F.slice("ids", sequence["token_start"].cast("int") + 1, sequence["n_tokens"].cast("int"))
-        n_pads = (sequence["padded_length"] - sequence["n_tokens"]).cast("int")
-        return sequence.withField("ids", F.concat(own, F.array_repeat(F.lit(pad_id), n_pads)))
 
-    filled = ids.join(sequences, DOC).select(F.inline(F.transform("sequences", with_ids)))
-    rows = F.sort_array(F.collect_list(F.struct("slot", DOC, "n_tokens", "ids")))
-    return filled.groupBy("batch_id").agg(
-        rows[DOC].alias("doc_ids"), rows["n_tokens"].alias("lengths"), rows["ids"].alias("input_ids")
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("slot")
+        lengths, padded_length = numbers(rows["n_tokens"]), rows["padded_length"][0].as_py()
+        widths = numbers(pc.binary_length(rows["packed_ids"])) // lengths
+        ids = np.full((len(rows), padded_length), pad_id, np.int32)
+        for width in np.unique(widths):
+            own = np.arange(padded_length) < (lengths * (widths == width))[:, None]
+            ids[own] = flat_bytes(rows["packed_ids"].filter(widths == width))[0].view(f"<u{width}")
+        slots = {"doc_ids": rows[DOC], "token_starts": rows["token_start"], "lengths": rows["n_tokens"]}
+        slots["input_ids"] = lists(np.arange(len(rows) + 1) * padded_length, ids.ravel())
+        shared = {name: rows[name][:1] for name in ("batch_id", "bucket", "padded_length")}
+        return pa.table(shared | {name: lists([0, len(rows)], whole(own)) for name, own in slots.items()})
+
+    placed = sequences.select(*_SEQUENCE, "packed_ids").dropna().join(plan, _SEQUENCE)
+    return spread(placed, "batch_id").groupBy("batch_id").applyInArrow(fill, _BATCH)
+
+
+def write_batches(batches: DataFrame, output: Output) -> DataFrame:
+    """Store batches as ``batches``, and return them as read back."""
+    return output.parquet("batches", batches, row_group_bytes=_ROW_GROUP_BYTES)
+
+
+def sequences_in(batches: DataFrame) -> DataFrame:
+    """The rows of the plan that batches hold, each with its ``ids`` without the padding."""
+    slots = F.posexplode(F.arrays_zip("doc_ids", "token_starts", "lengths", "input_ids"))
+    return batches.select("bucket", "batch_id", slots.alias("slot", "own")).select(
+        F.col("own.doc_ids").alias(DOC),
+        F.col("own.token_starts").alias("token_start"),
+        F.col("own.lengths").alias("n_tokens"),
+        "bucket",
+        F.size("own.input_ids").cast("long").alias("padded_length"),
+        "batch_id",
+        F.col("slot").cast("long"),
+        F.slice("own.input_ids", 1, F.col("own.lengths").cast("int")).alias("ids"),
     )
 
 

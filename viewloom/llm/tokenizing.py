@@ -4,13 +4,14 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from viewloom.errors import InputError
 from viewloom.llm.documents import DOC, texts_of
-from viewloom.llm.kernels.batches import in_chunks, lists
+from viewloom.llm.kernels.batches import byte_strings, in_chunks, members
 from viewloom.llm.kernels.encoder import Encoder
 from viewloom.llm.runtime import share
 
@@ -29,24 +30,23 @@ def shared_encoder(spark: SparkSession, tokenizer: str) -> Broadcast:
     return share(spark, Encoder(path.read_text(encoding="utf-8")))
 
 
-def token_counts(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
-    """Each document's ``n_tokens``, with its end id. An empty or null text has just that one."""
-    encoder = shared_encoder(docs.sparkSession, tokenizer)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, ENCODING_BYTES):
-            yield pa.record_batch({DOC: chunk[DOC], "n_tokens": encoder.value.count(chunk["text"]) + 1})
+def token_sequences(docs: DataFrame, max_length: int, tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
+    """Each document's ids and end id, cut into sequences of ``max_length`` and a remainder.
 
-    return texts_of(docs).mapInArrow(count, f"{DOC} long, n_tokens long")
-
-
-def token_ids(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, end_id: int = END_ID) -> DataFrame:
-    """Each document's ``ids``, closed by ``end_id``."""
+    Per sequence: ``doc_id``, ``token_start`` there, ``n_tokens``, and ``packed_ids`` as little-endian
+    integers of two bytes each, or of four where those are too few. An empty or null text has one id.
+    """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, ENCODING_BYTES):
-            ids, offsets = encoder.value.encode(chunk["text"], end_id)
-            yield pa.record_batch({DOC: chunk[DOC], "ids": lists(offsets, ids)})
-
-    return texts_of(docs).mapInArrow(encode, f"{DOC} long, ids array<int>")
+            ids, offsets = encoder.value.encode(chunk["text"], END_ID)
+            ids = ids.astype("<u2" if ids.max() < 2**16 else "<u4")
+            document, number = members(-(-np.diff(offsets) // max_length))
+            bounds = np.append(offsets[document] + number * max_length, len(ids))
+            packed = byte_strings(ids.view(np.uint8), bounds * ids.itemsize).cast(pa.binary())
+            columns = [chunk[DOC].take(document), number * max_length, np.diff(bounds), packed]
+            yield pa.record_batch(columns, [DOC, "token_start", "n_tokens", "packed_ids"])
+
+    schema = f"{DOC} long, token_start long, n_tokens long, packed_ids binary"
+    return texts_of(docs).mapInArrow(encode, schema)
