@@ -13,9 +13,10 @@ from viewloom.cli import main
 from viewloom.llm.decontamination import drop_contaminated
 from viewloom.llm.jobs import read_table, toxicity_model
 from viewloom.llm.line_dedup import drop_shared_lines
-from viewloom.llm.packing import plan_batches
+from viewloom.llm.packing import pack_batches, write_batches
 from viewloom.llm.runtime import settle
 from viewloom.llm.simhash import drop_near_duplicates
+from viewloom.sources.output import Output
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every document its length bucket, batch and slot."""
-    return plan_batches(docs)
+    """Fill padded batches with the token ids of every document. An empty text is one end id."""
+    return pack_batches(docs)
 
 
 STAGES = [
@@ -52,13 +53,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    Returns the batches. They are written as ``batches``, beside the cleaned ``documents.parquet``.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), Output(spark, output_dir)
+    *filters, last_filter, packing = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    docs = output.parquet("documents.parquet", last_filter(spark, docs, sf_dir))
+    return write_batches(packing(spark, docs, sf_dir), output)
+
+
+def run_and_index(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Write the cleaned documents and their training batches, and list what each batch holds."""
+    return run(spark, sf_dir, output_dir).drop("input_ids")
 
 
 if __name__ == "__main__":
-    raise SystemExit(main(jobs={"run": run}))
+    raise SystemExit(main(jobs={"run": run_and_index}))
