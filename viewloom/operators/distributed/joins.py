@@ -9,7 +9,7 @@ _STRIDE = 4096
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key: left, inner, semi or anti.
 
@@ -17,6 +17,8 @@ def lookup(
     both sides, and adaptive execution splits the partitions of hot keys, but only if the join shares
     its shuffle with no aggregate before or after it. Joining on a hash of the key gives the join
     shuffles of its own, so that the split always applies, and lets Spark sort by radix.
+
+    ``where`` may be a further condition on the other columns of both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_table_{key}" for key in keys}
@@ -27,6 +29,7 @@ def lookup(
     # The keys are compared too, as a range: an equality would become part of the shuffle key.
     same_keys = " AND ".join(f"`{a}` >= `{b}` AND `{a}` <= `{b}`" for a, b in theirs.items())
     matches = (hashed(keys) == hashed(theirs.values())) & F.expr(same_keys)
+    matches = matches if where is None else matches & where
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, USER
 from viewloom.operators.distributed.ordering import top
 from viewloom.operators.preparing import publishers, subscriptions
+from viewloom.operators.preparing.usage import SpellUsage, idle_spells
 from viewloom.operators.preparing.views import with_watch_pct
 from viewloom.plans.common.inputs import events_of
 from viewloom.registry import job
+from viewloom.sources.output import Output
+from viewloom.sources.schemas import EVENT_TABLES
+from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 
 
@@ -45,6 +49,24 @@ def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.spells(events_of(Tables(spark, data_dir)))
 
 
+@job
+def subscription_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Match every view to the subscriptions running on its day, to show how much each was used.
+
+    A view counts for every spell of its user that covers it, and is that spell's own if it was watched
+    at its publisher. These ``matches`` are written, and so are the ``unsubscribed_views``.
+    """
+    tables = Tables(spark, data_dir).require(*EVENT_TABLES)
+    usage = SpellUsage(events_of(tables), tables.views)
+    spells = usage.per_spell()
+    if output_dir:
+        output, spells = Output(spark, output_dir), materialize(spells)
+        output.parquet("matches", usage.matches)
+        output.parquet("unsubscribed_views", usage.unsubscribed_views())
+        output.report("idle_spells", idle_spells(spells))
+    return spells
+
+
 @job
 def top_active_viewers(spark: SparkSession, data_dir: str, *, n_users: int = 9) -> DataFrame:
     """Find the active subscribers who saw most of the publisher with the broadest content."""
