@@ -1,5 +1,6 @@
 """Loading, auditing and cleaning the raw tables."""
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,18 @@ from viewloom.errors import InputError
 from viewloom.functions.calendar import date_is_defaulted, month_index, with_day_number
 from viewloom.operators.preparing import audit
 from viewloom.operators.preparing.frequencies import count_categories, leading_categories
+from viewloom.operators.preparing.gate import judge_views, write_release
 from viewloom.operators.preparing.views import clean, cleaning_summary
 from viewloom.registry import job
 from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output
+from viewloom.sources.releases import Releases
 from viewloom.sources.schemas import EVENT_TABLES, RAW_TABLES
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 @job
 def data_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,6 +77,30 @@ def clean_views(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return clean(tables.views, tables.catalogue)
 
 
+@job
+def views_gated_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_rejected_share: float = 0.02,
+    strict: bool = False,
+) -> DataFrame:
+    """Publish the sound views of every publisher that has few bad ones, and quarantine the bad ones.
+
+    A view is rejected if its user or item is unknown, its seconds are null or negative, or it precedes
+    the item's release. With ``strict``, one failing publisher fails the run. Each run that succeeds
+    becomes the current one of the ``releases``; any other leaves the earlier one in place.
+    """
+    tables = Tables(spark, data_dir).require("content_views", "content_metadata", "adventurer_metadata")
+    judged = judge_views(tables.views, tables.catalogue, tables.users)
+    releases = Releases(Output(spark, output_dir).claim("releases"))
+    with releases.draft() as draft:
+        verdicts = write_release(judged, draft, max_rejected_share, strict)
+    log.info("published %s, which supersedes %s", releases.current().path, releases.superseded())
+    return verdicts
+
+
 @job
 def view_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the impossible views: longer than their item, or dated before its release."""

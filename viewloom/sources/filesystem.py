@@ -12,11 +12,11 @@ class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self.path = str(path)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, posixpath.join(self.path, name))
+        return Location(self.spark, posixpath.join(self.path, name))
 
     @property
     def pattern(self) -> str:
@@ -66,6 +66,16 @@ class Location:
         finally:
             system.delete(path, True)
 
+    @contextmanager
+    def created_unless_failing(self) -> Iterator[None]:
+        """Create a new folder here that is removed again if the block raises."""
+        system, path = self._create()
+        try:
+            yield
+        except BaseException:
+            system.delete(path, True)
+            raise
+
     def _create(self):
         system, path = self._resolve(self.path)
         if system.exists(path):
@@ -74,5 +84,5 @@ class Location:
         return system, path
 
     def _resolve(self, text: str):
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(text)
-        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(text)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
