@@ -26,6 +26,7 @@ from viewloom.operators.modelling.churn_features import (
 )
 from viewloom.operators.modelling.churn_models import (
     MAX_TRAINING_ROWS,
+    PROBABILITY,
     AlwaysChurn,
     ForestChurn,
     LogisticChurn,
@@ -35,11 +36,13 @@ from viewloom.operators.modelling.churn_models import (
     fit_model,
     predicts_churn,
 )
+from viewloom.operators.modelling.stored_churn import StoredForest, with_alerts
 from viewloom.operators.modelling.survival import retention_curves
 from viewloom.operators.preparing import splits
 from viewloom.operators.preparing.subscriptions import PAIR, lapses, monthly_churn
 from viewloom.plans.common.inputs import events_of
 from viewloom.registry import job
+from viewloom.sources.filesystem import Location
 from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output
 from viewloom.sources.schemas import EVENT_TABLES
@@ -208,6 +211,44 @@ def churn_prediction(
     return scored
 
 
+@job
+def churn_stored_model_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_path: str = "",
+    score_days: Sequence[int] = (SCORING_DAY - DAYS_PER_MONTH, SCORING_DAY, SCORING_DAY + DAYS_PER_MONTH),
+    training_day: int = TRAINING_DAY,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Score each month's active subscriptions with a stored forest, and list those newly at risk.
+
+    Without a ``model_path``, the forest of ``churn_prediction`` is first trained and stored as ``model``,
+    which later runs can name. A pair is a new alert on a day if it is predicted to churn, but was not on
+    the score day before. ``scores`` and ``alerts`` are written with one folder per day.
+    """
+    output, horizon = Output(spark, output_dir), HORIZON_DAYS
+    if model_path:
+        stored = StoredForest.load(Location(spark, model_path))
+        training_day, horizon = stored.training_day, stored.horizon
+    if not score_days or min(score_days) < training_day + horizon:
+        raise ParameterError(f"needs score days from {training_day + horizon} on, when the labels were known")
+    rows = materialize(_features(Tables(spark, data_dir), [*score_days] + [training_day] * (not model_path)))
+    if not model_path:
+        train, _ = _training_sides(rows.where(F.col(CUTOFF) == training_day).drop(CUTOFF), seed)
+        trained = StoredForest(ForestChurn.fit(train, seed, max_training_rows), training_day, horizon)
+        stored = StoredForest.load(trained.save(output, "model"))
+    scored = stored.forest.with_probability(rows.where(F.col(CUTOFF).isin(*score_days)))
+    scored = scored.select(CUTOFF, *PAIR, "days_subbed", "days_since_last_view", PROBABILITY)
+    scores = with_alerts(scored, score_days).withColumnRenamed(CUTOFF, "score_day")
+    if output_dir:
+        scores = output.parquet("scores", scores, ["score_day"])
+        output.csv("alerts", scores.where("is_new_alert").drop("is_new_alert"), ["score_day"])
+    return scores
+
+
 @job
 def churn_forest_tuning(
     spark: SparkSession,
