@@ -13,6 +13,8 @@ TIGHT_LIMITS = {
     limits.BASKET_ITEMS.key: 12,
     limits.FACTORED_USERS.key: 2,
     limits.BLOCK_ITEMS.key: 15,
+    limits.UNSORTED_ITEMS.key: 15,
+    limits.BROADCAST_ITEMS.key: 3,
     limits.BAND_ROWS.key: 16,
     limits.BAND_CELLS.key: 25,
     limits.FOLLOWED_LINKS.key: 19,

@@ -97,6 +97,16 @@ def test_a_cancellation_may_arrive_before_its_subscription(spark, tmp_path):
     assert counts_after(subscriptions=[event("a", day=20)]) == [("p", 1, 0, 0)]
 
 
+def test_a_pair_keeps_two_days_however_many_events_it_has(spark, tmp_path):
+    for _ in range(2):
+        deliver(tmp_path / "in", subscriptions=[event("a", day=day) for day in range(200)])
+        deliver(tmp_path / "in", cancellations=[event("a", day=day) for day in range(100)])
+    counts = jobs.stream_active_subscribers(spark, str(tmp_path / "in"), str(tmp_path), files_per_batch=1)
+    state = spark.read.format("statestore").load(str(tmp_path / "subscriber_stream/checkpoint"))
+    assert state.select("value.groupState.*").collect() == [(199, 99)]
+    assert counts.collect() == [("p", 1, 0, 0)]
+
+
 def test_upserts_survive_replays_unfinished_writes_and_compaction(spark, tmp_path):
     schema = "key int, value int"
     table = UpsertTable(spark, Location(spark, str(tmp_path)), ["key"], schema, compact_after=2)

@@ -1,0 +1,32 @@
+"""The state of one user at one publisher in the stream of subscription events."""
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+from viewloom.columns import DAY, PUBLISHER
+
+STATUSES = ("n_active", "n_lapsed", "n_orphans")
+LAST_DAYS_SCHEMA = "last_sub_day long, last_cancel_day long"
+MOVES_SCHEMA = f"{PUBLISHER} string, old string, new string"
+
+
+def follow_pair(pair: tuple, events: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the pair's two last days, and report its old and new status if they differ."""
+    before = state.getOption or (None, None)
+    after = list(before)
+    for arrived in events:
+        for day, is_cancel in zip(arrived[DAY].tolist(), arrived["is_cancel"].tolist()):
+            if after[is_cancel] is None or day > after[is_cancel]:
+                after[is_cancel] = day
+    state.update(tuple(after))
+    if _status(*before) != _status(*after):
+        yield pd.DataFrame([(pair[-1], _status(*before), _status(*after))], columns=[PUBLISHER, "old", "new"])
+
+
+def _status(subscribed: int | None, cancelled: int | None) -> str | None:
+    active, lapsed, orphans = STATUSES
+    if subscribed is None:
+        return None if cancelled is None else orphans
+    return active if cancelled is None or cancelled <= subscribed else lapsed

@@ -31,6 +31,12 @@ FACTORED_USERS = Limit("spark.viewloom.maxFactoredUsers", 64)
 # Items that one task scores against. A model over no more items than this is broadcast whole.
 BLOCK_ITEMS = Limit("spark.viewloom.maxBlockItems", 1024)
 
+# Items of one group up to which every user meets them all. Larger groups are sorted into slabs first.
+UNSORTED_ITEMS = Limit("spark.viewloom.maxUnsortedItems", 4096)
+
+# Items that a stream broadcasts to its views. To meet more, the views are salted and shuffled.
+BROADCAST_ITEMS = Limit("spark.viewloom.maxBroadcastItems", 1_000_000)
+
 # Users that one task scores against a block of items.
 BAND_ROWS = Limit("spark.viewloom.maxBandRows", 8192)
 

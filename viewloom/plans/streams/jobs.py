@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from viewloom.operators.preparing.subscriptions import subscription_events
 from viewloom.registry import job
 from viewloom.sources.output import Output
+from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables
 from viewloom.streaming.best_views import BestViews
+from viewloom.streaming.closed_windows import ClosedWindows
+from viewloom.streaming.deliveries import Inbox
 from viewloom.streaming.sink import UpsertTable
 from viewloom.streaming.subscribers import SubscriberCounts
 from viewloom.streaming.trending import TrendingItems
@@ -60,6 +63,29 @@ def stream_trending_items(
     return _current_rows(charts.table)
 
 
+@job
+def stream_closed_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_deliveries: int = 4
+) -> DataFrame:
+    """Append each publisher's 60-day engagement figures once their window closes, and count late views.
+
+    The views beyond the last run's ``view_id`` are streamed in that order, in ``n_deliveries`` parts. The
+    result sets the published figures beside a recount of the whole log, which shows what came too late.
+    """
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    folder = output.claim("window_stream")
+    inbox, windows = Inbox(folder / "inbox", tables.views, "view_id"), ClosedWindows(folder, tables.catalogue)
+    for last_id in inbox.deliver(n_deliveries):
+        windows.catch_up(inbox.stream())
+        log.info("the windows have all views up to id %s", last_id)
+    figures = windows.reconciled(tables.views)
+    if output_dir:
+        figures = materialize(figures)
+        output.report("late_views", figures.where("n_late > 0").drop("n_engaged"))
+        output.report("state", windows.progress().orderBy("batch_id"))
+    return figures
+
+
 def _current_rows(table: UpsertTable) -> DataFrame:
     """The rows of a table. Its outdated folders may stem from earlier runs, so they are only named."""
     for folder in table.superseded():

@@ -1,4 +1,4 @@
 """Tables that Structured Streaming keeps current as views and subscription events arrive.
 
-No stream here has a watermark: an event counts at its own date, however late it is delivered.
+Only the closed windows have a watermark. Elsewhere an event counts at its own date, however late.
 """

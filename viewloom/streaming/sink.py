@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewloom.sources.filesystem import Location
 from viewloom.sources.literals import small_table
@@ -98,14 +98,19 @@ def start_updates(
     folder: Location,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``apply``, resuming from the checkpoint kept under ``folder``.
+    """Hand each micro-batch of changed rows to ``apply``; see :func:`start_query`."""
+    return start_query(stream.writeStream.outputMode("update").foreachBatch(apply), folder, interval)
+
+
+def start_query(writer: DataStreamWriter, folder: Location, interval: str | None = None) -> StreamingQuery:
+    """Start a stream, resuming from the checkpoint kept under ``folder``.
 
     The query runs at an ``interval`` such as '1 minute', or without one stops when it has caught up.
-    Its state grows with the data, so it is kept in RocksDB unless the session names another store.
+    Its state can outgrow the heap, so it is kept in RocksDB unless the session names another store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    writer, conf = writer.option("checkpointLocation", (folder / "checkpoint").path), stream.sparkSession.conf
+    writer = writer.trigger(**trigger).option("checkpointLocation", (folder / "checkpoint").path)
+    conf = folder.spark.conf
     if conf.get(_STATE_STORE, None):
         return writer.start()
     # A query copies the session's settings as it starts.

@@ -1,56 +1,42 @@
 """Each publisher's active and lapsed subscribers, kept current from the two event streams."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from viewloom.columns import DAY, PUBLISHER
+from viewloom.columns import PUBLISHER
+from viewloom.kernels.arrays import distinct_per_batch
+from viewloom.kernels.statuses import LAST_DAYS_SCHEMA, MOVES_SCHEMA, STATUSES, follow_pair
 from viewloom.operators.preparing.subscriptions import PAIR
 from viewloom.sources.filesystem import Location
 from viewloom.streaming.sink import UpsertTable, start_updates
 
-_COUNTS = ("n_active", "n_lapsed", "n_orphans")
-
 
 class SubscriberCounts:
-    """Spark's state store holds each pair's events, stamped with the time of the batch that brought them.
+    """Spark's state store holds two numbers per pair: the days of its last subscription and cancellation.
 
-    That tells a pair's status both before and after a batch, so the counts move without a look at
-    any other pair. A pair that has only cancellations so far is an orphan until its subscription
-    arrives.
+    They tell a pair's status both before and after a batch, so the counts move without a look at any
+    other pair, and a redelivered event changes nothing. A pair that has only cancellations so far is an
+    orphan until its subscription arrives.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
         self._folder = folder
-        counts = ", ".join([f"{PUBLISHER} string", *(f"{name} long" for name in _COUNTS)])
+        counts = ", ".join([f"{PUBLISHER} string", *(f"{name} long" for name in STATUSES)])
         self.table = UpsertTable(spark, folder / "subscriber_counts", [PUBLISHER], counts)
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # In a stream this is the time of the batch, which Spark logs and gives a replay again.
-        now = F.current_timestamp()
-        stamped = events.withColumn("arrival", now)
-        known = F.collect_set(F.struct(DAY, "is_cancel", "arrival")).alias("events")
-        pairs = stamped.groupBy(*PAIR).agg(known)
-        return start_updates(pairs.withColumn("now", now), self.apply, self._folder, interval)
-
-    def apply(self, updated: DataFrame, batch_id: int) -> None:
-        """Move each pair that a batch has touched from its old count to its new one."""
-        earlier = F.filter("events", lambda event: event["arrival"] != F.col("now"))
-        moves = updated.withColumns({"old": _counted_in(earlier), "new": _counted_in("events")})
-        gains = (F.count_if(F.col("new") == name) - F.count_if(F.col("old") == name) for name in _COUNTS)
+        # Repeats are dropped before the shuffle, so the calendar bounds what a hot pair sends per batch.
+        pairs = events.dropna().mapInArrow(distinct_per_batch, events.schema).groupBy(*PAIR)
+        schemas = MOVES_SCHEMA, LAST_DAYS_SCHEMA
+        moves = pairs.applyInPandasWithState(follow_pair, *schemas, "update", GroupStateTimeout.NoTimeout)
+        return start_updates(moves, self.apply, self._folder, interval)
+
+    def apply(self, moves: DataFrame, batch_id: int) -> None:
+        """Move each pair whose status a batch has changed from its old count to its new one."""
+        gains = (F.count_if(F.col("new") == name) - F.count_if(F.col("old") == name) for name in STATUSES)
         changes = moves.groupBy(PUBLISHER).agg(F.array(*gains).alias("gains"))
         stored = changes.join(self.table.read(before=batch_id), PUBLISHER, "left").fillna(0)
-        counts = {name: F.col(name) + F.col("gains")[at] for at, name in enumerate(_COUNTS)}
+        counts = {name: F.col(name) + F.col("gains")[at] for at, name in enumerate(STATUSES)}
         self.table.upsert(stored.withColumns(counts), batch_id)
-
-
-def _counted_in(events: Column | str) -> Column:
-    """The name of the count that a pair with these events belongs to; null without any."""
-
-    def last_day(is_cancel: bool) -> Column:
-        return F.array_max(F.filter(events, lambda event: event["is_cancel"] == is_cancel)[DAY])
-
-    active, lapsed, orphans = _COUNTS
-    subscribed, cancelled = last_day(False), last_day(True)
-    status = F.when(cancelled > subscribed, lapsed).when(subscribed.isNotNull(), active)
-    return status.when(cancelled.isNotNull(), orphans)
