@@ -1,13 +1,15 @@
-"""Comparing items by the weights that a few shared accounts gave them."""
+"""Comparing items by the weights that shared accounts gave them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from viewloom.columns import ITEM, SOURCE, TARGET
 from viewloom.functions.numeric import SCORE_SCALE
-from viewloom.kernels.arrays import dense_rows, entries_of, numbers, strides, whole
+from viewloom.kernels.arrays import dense, dense_rows, entries_of, numbers, strides, whole
 
 PAIRS_SCHEMA = f"{SOURCE} string, {TARGET} string, product double, similarity double"
 _PAIRS_FIELDS = pa.schema(
@@ -34,38 +36,70 @@ class Cosine:
 
 
 def similar_pairs(
-    sources: pa.Table, targets: pa.Table, measure: Cosine, k: int | None = None, threshold: float = -np.inf
+    sources: pa.Table,
+    targets: pa.Table,
+    measure: Cosine,
+    k: int | None = None,
+    threshold: float = -np.inf,
+    other_products: np.ndarray | None = None,
 ) -> pa.Table:
     """For each source, its ``k`` most similar targets that share a user and reach the threshold.
 
-    Both sides have an item and its ``summary``. The smaller target wins a tie.
+    Both sides have an item and its ``summary``. The smaller target wins a tie. Only the factored users
+    count, unless the ``other_products`` of sources by targets are given.
     """
     found = []
     if len(sources) and len(targets):
-        targets = targets.sort_by(ITEM)
+        order = numbers(pc.sort_indices(targets[ITEM]))
+        targets = targets.take(order)
         theirs = whole(targets["summary"])
         users = entries_of(theirs.field("factored"))[1].field(0).unique()
         weights = dense_rows(theirs.field("factored"), users).T
         for stride in strides(len(sources), len(targets)):
             ours = whole(sources["summary"][stride])
             products = dense_rows(ours.field("factored"), users) @ weights
+            if other_products is not None:
+                products += other_products[stride, order]
             numerator, square = measure.terms(products, _figures(ours, (-1, 1)), _figures(theirs, (1, -1)))
             similarity = numerator / np.sqrt(np.where(square > 0, square, np.inf))
             compared = np.floor(similarity * SCORE_SCALE + 0.5) / SCORE_SCALE
             wanted = (products > 0) & (compared >= threshold)
             if k is not None and k < len(targets):
-                wanted &= _leading(np.where(wanted, compared, -np.inf), k)
+                wanted &= leading(np.where(wanted, compared, -np.inf), k)
             row, column = np.nonzero(wanted)
             ends = [sources[ITEM][stride].take(row), targets[ITEM].take(column)]
             found.append(pa.table([*ends, products[wanted], similarity[wanted]], schema=_PAIRS_FIELDS))
     return pa.concat_tables([_PAIRS_FIELDS.empty_table(), *found])
 
 
+def tile_pairs(parts: Iterable[pa.RecordBatch], size: int, measure: Cosine, **wanted) -> pa.Table:
+    """:func:`similar_pairs` between two blocks of at most ``size`` items, from a stream of their parts.
+
+    A row has either the two blocks, as ``sources`` and ``targets`` in the order of their slots, or one
+    user's ``basket`` and ``other_basket``, or the ``product`` of other users for two slots.
+    """
+    products = np.zeros((size, size))
+    for part in parts:
+        blocks, users, summed = (part.filter(part[at].is_valid()) for at in ("sources", "basket", "product"))
+        products[numbers(summed["slot"]), numbers(summed["other_slot"])] += numbers(summed["product"])
+        for stride in strides(len(users), size):
+            ours, theirs = (_by_slot(users[name][stride], size) for name in ("basket", "other_basket"))
+            products += ours.T @ theirs
+        if len(blocks):
+            ends = [pa.Table.from_struct_array(blocks[name].flatten()) for name in ("sources", "targets")]
+    return similar_pairs(*ends, measure, other_products=products[: len(ends[0])], **wanted)
+
+
+def _by_slot(baskets: pa.Array, size: int) -> np.ndarray:
+    row, entries = entries_of(baskets)
+    return dense(row, numbers(entries.field("slot")), entries.field("weight"), (len(baskets), size))
+
+
 def _figures(summaries: pa.StructArray, shape: tuple[int, int]) -> dict[str, np.ndarray]:
     return {name: numbers(summaries.field(name)).reshape(shape) for name in ("total", "squares")}
 
 
-def _leading(values: np.ndarray, k: int) -> np.ndarray:
+def leading(values: np.ndarray, k: int) -> np.ndarray:
     """Marks the ``k`` greatest values of each row, and of equal ones the first."""
     last = np.partition(values, -k, axis=1)[:, -k, None]
     above, tied = values > last, values == last

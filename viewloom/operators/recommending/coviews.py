@@ -5,7 +5,7 @@ holds it; only the sums are shuffled. A shared account that has watched much of
 link nearly every pair, so the longest histories are never multiplied out. Each item carries those
 users' weights as a short vector instead, and items that these vectors cannot tell apart are
 compared once, as one kind. Kinds meet in tiles, which return only the pairs that can make the
-result. Every user still counts in full.
+result. Any further long histories are summed in tiles of their own. Every user still counts in full.
 """
 
 from functools import cached_property
@@ -24,6 +24,7 @@ from viewloom.operators.distributed.ordering import top_per_group
 from viewloom.operators.distributed.skew import in_pieces
 from viewloom.operators.distributed.tiles import map_tiles
 from viewloom.operators.recommending.interactions import Interactions, map_baskets
+from viewloom.operators.recommending.long_histories import LongHistories
 from viewloom.operators.recommending.similarity import ItemSimilarity
 from viewloom.sources.scratch import materialize
 
@@ -49,14 +50,19 @@ class CoViews:
             is_multiplied = ~F.col(USER).isin(self._factored)
             cells, long_users = cells.where(is_multiplied), long_users.where(is_multiplied)
             long_users = None if long_users.isEmpty() else long_users
+        else:
+            nobody = F.lit(None).cast(f"array<struct<{USER} string, weight double>>")
+            items = items.withColumn("factored", nobody)
         self._items = items.select(ITEM, F.struct(*items.drop(ITEM).columns).alias("summary"))
         self._matrix, self._cells, self._long_users = matrix, cells, long_users
-        self._products = _pair_products(cells, long_users)
 
     def nearest(self, k: int, measure: Cosine = Cosine()) -> DataFrame:
         """Each item's ``k`` most similar others that share a user, with ``neighbor_rank``."""
         order = [-compared("similarity"), TARGET]
-        pairs = _both_ways(self._measured(self._products, measure))
+        if self._long_users is None:
+            pairs = _both_ways(self._measured(_pair_products(self._cells, None), measure))
+        else:
+            pairs = self._with_long_histories(self._cells, measure, k=k + 1)
         if self._factored:
             # Within a kind the smallest ids win every tie. One more than k is kept, because an
             # item may find itself among them.
@@ -77,8 +83,11 @@ class CoViews:
         least, length = threshold - 1 / SCORE_SCALE, F.sqrt("squares")
         bounds = (F.col("total") / length).alias("reach"), (least * length / F.col("peak")).alias("need")
         cells = lookup(self._cells, self._matrix.items.select(ITEM, *bounds), ITEM)
-        pairs = self._measured(_pair_products(cells, self._long_users), Cosine())
-        pairs = pairs.where(compared("similarity") >= threshold)
+        if self._long_users is None:
+            pairs = self._measured(_pair_products(cells, None), Cosine())
+        else:
+            pairs = self._with_long_histories(cells, Cosine(), threshold=threshold)
+        pairs = pairs.where((compared("similarity") >= threshold) & (F.col(SOURCE) < F.col(TARGET)))
         if not self._factored:
             return pairs
         vector = F.map_from_entries("summary.factored")
@@ -90,7 +99,7 @@ class CoViews:
 
     def cosines(self) -> ItemSimilarity:
         """The cosine of every pair of different items."""
-        pairs = self._with_summaries(self._products)
+        pairs = self._with_summaries(_pair_products(self._cells, self._long_users))
         link = similarity_of(Cosine(), F.col("product"), F.col("source"), F.col("target"))
         links = _both_ways(pairs.select(SOURCE, TARGET, link.alias("similarity")))
         if not self._factored:
@@ -113,6 +122,14 @@ class CoViews:
         kinds = self._kinds.withColumnRenamed(ITEM, "kind")
         return materialize(lookup(self._items, kinds, "summary", "inner").select("kind", ITEM))
 
+    def _with_long_histories(self, cells: DataFrame, measure: Cosine, **wanted) -> DataFrame:
+        """Measured pairs, in both orders, that include the wanted ones with a user who is not factored."""
+        long = LongHistories(among(cells, self._long_users, USER))
+        sums = map_baskets(not_among(cells, self._long_users, USER), basket_products, PRODUCTS_SCHEMA)
+        sums = _summed(sums.union(long.scattered_products()))
+        outside, leading = long.complete(_both_ways(sums), self._items, measure, **wanted)
+        return self._measured(outside, measure).unionByName(leading)
+
     def _with_summaries(self, pairs: DataFrame) -> DataFrame:
         pairs = lookup(pairs, self._items.toDF(SOURCE, "source"), SOURCE, "inner")
         return lookup(pairs, self._items.toDF(TARGET, "target"), TARGET, "inner")
@@ -162,7 +179,11 @@ def _pair_products(cells: DataFrame, long_users: DataFrame | None) -> DataFrame:
     else:
         sums = map_baskets(not_among(cells, long_users, USER), basket_products, PRODUCTS_SCHEMA)
         sums = sums.union(_products_in_pieces(among(cells, long_users, USER), long_users))
-    return sums.groupBy(SOURCE, TARGET).agg(F.sum("product").alias("product"))
+    return _summed(sums)
+
+
+def _summed(products: DataFrame) -> DataFrame:
+    return products.groupBy(SOURCE, TARGET).agg(F.sum("product").alias("product"))
 
 
 def _products_in_pieces(cells: DataFrame, long_users: DataFrame) -> DataFrame:

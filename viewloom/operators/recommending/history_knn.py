@@ -9,17 +9,21 @@ from pyspark.sql.types import StringType, StructType
 from viewloom.columns import ITEM, USER
 from viewloom.functions.numeric import array_sum
 from viewloom.kernels.distances import DISTANCES_SCHEMA, nearest_distances, rank_by_closeness
+from viewloom.operators.distributed.intervals import interval_join
 from viewloom.operators.distributed.joins import among, lookup, not_among, spread
 from viewloom.operators.distributed.ordering import top_per_group
 from viewloom.operators.distributed.skew import long_histories
 from viewloom.operators.distributed.tiles import map_tiles
 from viewloom.operators.preparing.views import with_watch_pct
 from viewloom.operators.recommending.scoring import best_scores
-from viewloom.operators.recommending.slabs import search_slabs
+from viewloom.operators.recommending.slabs import SLAB, TIE_MARGIN, into_slabs, search_slabs
 from viewloom.sources.scratch import materialize
 
 _LANGUAGE = "language_code"
 
+# Ages are matched to ranges in whole steps of this size.
+_AGE_STEP = 2**-10
+
 
 def item_points(audiences: DataFrame, catalogue: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Every viewed or catalogued item with its language, ``n_views`` and ``point``.
@@ -81,8 +85,7 @@ class ViewingHistory:
             by=[_LANGUAGE],
         )
         if long is not None:
-            offered = lookup(candidates, among(languages, self._long_users, USER), _LANGUAGE, "inner")
-            distances = _tiled_distances(offered.join(long, [USER, ITEM], "anti"), long, k)
+            distances = _pruned_distances(among(languages, self._long_users, USER), candidates, long, k, n)
             scores = scores.union(distances.select(USER, ITEM, -F.col("distance")))
         return best_scores(scores, n).select(USER, "rec_rank", ITEM, F.abs("score").alias("distance"))
 
@@ -115,15 +118,46 @@ def _basket_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame
     return paired.select(USER, ITEM, mean.alias("distance"))
 
 
-def _tiled_distances(cases: DataFrame, history: DataFrame, k: int) -> DataFrame:
+def _pruned_distances(
+    users: DataFrame, candidates: DataFrame, history: DataFrame, k: int, n: int
+) -> DataFrame:
+    """Distances that are exact for the ``n`` closest unseen candidates of users with long histories.
+
+    One slab sets a bar. A candidate within it has all its ``k`` nearest views within ``k`` times the bar,
+    so a slab meets only the views of about its age, and is skipped if these are too few.
+    """
+    candidates, ranges = into_slabs(among(candidates, users, _LANGUAGE), [_LANGUAGE])
+    age = F.col("point.avg_age")
+    views = materialize(history.where(F.col("copies") > 0).withColumn("step", F.floor(age / _AGE_STEP)))
+    needed = F.least(F.sum("copies"), F.lit(k)).alias("needed")
+    sizes = views.groupBy(USER).agg(F.avg(age).alias("age"), needed)
+    slabs = materialize(lookup(users.join(sizes, USER), ranges, _LANGUAGE, "inner"))
+
+    def unseen_in(visited: DataFrame) -> DataFrame:
+        offered = lookup(candidates, visited.select(USER, _LANGUAGE, SLAB), [_LANGUAGE, SLAB], "inner")
+        return offered.join(history, [USER, ITEM], "anti")
+
+    gap = F.greatest(F.col("low") - F.col("age"), F.col("age") - F.col("high"))
+    first = _tiled_distances(unseen_in(top_per_group(slabs, [USER], [gap, SLAB], 1, "_rank")), views, k)
+    bars = top_per_group(first, [USER], ["distance"], n, "_rank").where(F.col("_rank") == n)
+    reach = k * (F.col("distance") + TIE_MARGIN)
+    ages = {"low": F.col("low") - reach, "high": F.col("high") + reach}
+    bounds = {name: F.floor(bound / _AGE_STEP) for name, bound in ages.items()}
+    around = materialize(lookup(slabs, bars.select(USER, "distance"), USER).withColumns(bounds))
+    near = materialize(interval_join(views, around, "step", ("low", "high"), on=[USER]))
+    reached = near.groupBy(USER, _LANGUAGE, SLAB, "needed").agg(F.sum("copies").alias("copies"))
+    return _tiled_distances(unseen_in(reached.where("copies >= needed")), near, k, SLAB)
+
+
+def _tiled_distances(cases: DataFrame, history: DataFrame, k: int, *within: str) -> DataFrame:
     """Long histories are cut into bands, and the nearest views of all bands are merged."""
     per_band = map_tiles(
         history.where(F.col("copies") > 0),
-        materialize(cases.select(USER, ITEM, "point")),
+        materialize(cases.select(USER, *within, ITEM, "point")),
         lambda band, block: nearest_distances(band, block, k),
         DISTANCES_SCHEMA,
         row_key=ITEM,
-        by=[USER],
+        by=[USER, *within],
     )
     nearest = top_per_group(per_band, [USER, ITEM], ["distance"], k, "_rank")
     return nearest.groupBy(USER, ITEM).agg(F.avg("distance").alias("distance"))
