@@ -30,6 +30,7 @@ class TrendingLists:
         counts = daily.groupBy(ITEM).agg(
             total("n").alias("overall"), total("n", _is_recent(daily)).alias("recent")
         )
+        self.viewed_items = counts.select(ITEM)
         pools = {"language": F.col("recent"), "recent": F.col("recent"), "overall": F.col("overall")}
         language = F.when(F.col("basis") == "language", F.col("language_code"))
         pooled = (

@@ -128,7 +128,7 @@ def rec_trending(
     tables = Tables(spark, data_dir).require(*MODEL_TABLES, "adventurer_metadata")
     audience = Audience(tables)
     trending = audience.trending(list_length)
-    enforce(check_scope(trending.items, audience.scope_within(trending.items)), output_dir)
+    enforce(check_scope(trending.items, trending.viewed_items), output_dir)
     recs = trending.recommend(listed_users(spark, users_file) or audience.users, tables.users)
     return export_lists(recs, output_dir, to_wide, list_length)
 
