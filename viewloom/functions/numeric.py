@@ -50,6 +50,16 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
+def unit_entries(vector: Column | str) -> Column:
+    """A list of entries with their ``value`` scaled to a length of 1; a vector of zeros stays as it is."""
+
+    def scaled(squares: Column) -> Column:
+        length = F.sqrt(squares)
+        return F.transform(vector, lambda one: one.withField("value", ratio(one["value"], length, 0)))
+
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, one: so_far + one["value"] * one["value"], scaled)
+
+
 def sparse_dot(left: Column, right: Column) -> Column:
     """Inner product of two maps from feature to value; a null map is the zero vector."""
     products = F.transform_values(

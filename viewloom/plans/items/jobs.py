@@ -1,24 +1,29 @@
 """Features of items and similarities between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.operators.distributed.joins import lookup
 from viewloom.operators.preparing.views import engaged_pairs, first_ratings
 from viewloom.operators.recommending.coviews import CoViews
+from viewloom.operators.recommending.hashed_neighbours import hashed_neighbours, unit_vectors
 from viewloom.operators.recommending.hybrid import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT
 from viewloom.operators.recommending.interactions import Interactions
 from viewloom.operators.recommending.item_features import (
     TEXT_COLUMNS,
     attribute_features,
     demographics,
+    text_features,
     tfidf,
 )
 from viewloom.operators.recommending.item_knn import RATING_NEIGHBOURS, VIEW_NEIGHBOURS, rating_neighbours
+from viewloom.operators.recommending.minhash import MinHashIndex
 from viewloom.operators.recommending.similarity import item_pairs
 from viewloom.plans.common.audience import Audience
 from viewloom.registry import job
+from viewloom.sources.literals import small_table
+from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import Tables, require_columns
 
@@ -58,13 +63,58 @@ def item_tfidf(spark: SparkSession, data_dir: str, *, vocabulary_size: int = 100
 @job
 def item_neighbors(spark: SparkSession, data_dir: str, *, neighbours: int = VIEW_NEIGHBOURS) -> DataFrame:
     """Rank, for every item at any publisher, the items that its engaged viewers share most."""
-    return _all_coviews(Tables(spark, data_dir)).nearest(neighbours).select(
-        F.col(SOURCE).alias(ITEM),
-        "neighbor_rank",
-        F.col(TARGET).alias("neighbor_id"),
-        F.col("product").cast("long").alias("common_users"),
-        "similarity",
-    )
+    pairs = _all_coviews(Tables(spark, data_dir)).nearest(neighbours)
+    return _as_neighbours(pairs, F.col("product").cast("long").alias("common_users"), "similarity")
+
+
+@job
+def approx_item_neighbors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    neighbours: int = VIEW_NEIGHBOURS,
+    sketch_size: int = 64,
+    bucket_items: int = 64,
+) -> DataFrame:
+    """Find nearly all rows of ``item_neighbors`` by MinHash, for logs with many very long histories.
+
+    Every row's figures are exact. The reported recall is measured on a few hundred items.
+    """
+    index = MinHashIndex(_all_pairs(Tables(spark, data_dir)), sketch_size)
+    found = index.nearest(neighbours, bucket_items)
+    if output_dir:
+        found = materialize(found)
+        recall = small_table(spark, [(index.recall(found, neighbours),)], "estimated_hit_share double")
+        Output(spark, output_dir).report("quality", recall)
+    return _as_neighbours(found, "common_users", "similarity")
+
+
+@job
+def approx_content_neighbors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    neighbours: int = VIEW_NEIGHBOURS,
+    min_hit_share: float = 0.95,
+    block_items: int = 1024,
+) -> DataFrame:
+    """Find nearly all of the items closest to each by text, genre, language and duration, viewed or not.
+
+    Every similarity is the exact cosine. The table is written as ``neighbours``, with a quality report.
+    """
+    tables = Tables(spark, data_dir)
+    require_columns(tables.catalogue, TEXT_COLUMNS, "content_metadata")
+    terms = text_features(tables.catalogue, tables.read("stop_words"))
+    vectors = unit_vectors(attribute_features(tables.catalogue).union(terms))
+    found = hashed_neighbours(vectors, neighbours, min_hit_share, block_items)
+    rows = _as_neighbours(found.pairs, "similarity")
+    if output_dir:
+        output = Output(spark, output_dir)
+        output.report("quality", found.quality)
+        rows = output.parquet("neighbours", rows)
+    return rows
 
 
 @job
@@ -103,11 +153,17 @@ def rating_item_neighbors(
 ) -> DataFrame:
     """Rank, for every rated item, the items whose mean-centred ratings are most like its own."""
     ratings = materialize(first_ratings(Tables(spark, data_dir).views))
-    return rating_neighbours(ratings, neighbours).select(
-        F.col(SOURCE).alias(ITEM), "neighbor_rank", F.col(TARGET).alias("neighbor_id"), "similarity"
-    )
+    return _as_neighbours(rating_neighbours(ratings, neighbours), "similarity")
+
+
+def _as_neighbours(pairs: DataFrame, *figures: Column | str) -> DataFrame:
+    named = pairs.withColumnsRenamed({SOURCE: ITEM, TARGET: "neighbor_id"})
+    return named.select(ITEM, "neighbor_rank", "neighbor_id", *figures)
 
 
 def _all_coviews(tables: Tables) -> CoViews:
-    pairs = engaged_pairs(tables.views, tables.catalogue).select(USER, ITEM)
-    return CoViews(Interactions(materialize(pairs)))
+    return CoViews(Interactions(_all_pairs(tables)))
+
+
+def _all_pairs(tables: Tables) -> DataFrame:
+    return materialize(engaged_pairs(tables.views, tables.catalogue).select(USER, ITEM))
