@@ -30,11 +30,13 @@ SIZE_SENSITIVE = [
     "rec_every_publisher",
     "rec_hybrid_text",
     "rec_item_knn",
+    "rec_new_releases",
     "rec_popular_unseen",
     "rec_rating_knn",
     "rec_regional_knn",
     "rec_segment_routed",
     "split_per_user",
+    "subscription_usage",
     "user_profiles",
     "viewing_history_report",
     "watch_by_calendar",

@@ -20,6 +20,15 @@ def numbers(values: Values) -> np.ndarray:
     return whole(values).to_numpy(zero_copy_only=False)
 
 
+def as_matrix(vectors: Values) -> np.ndarray:
+    """One row for each of some lists of equal length."""
+    return numbers(whole(vectors).flatten()).astype(float).reshape(len(vectors), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def places(values: Values, vocabulary: Values) -> np.ndarray:
     """The index of each value in the vocabulary, -1 where it is absent. Null matches null."""
     return numbers(pc.index_in(values, value_set=whole(vocabulary)).fill_null(-1))

@@ -1,13 +1,14 @@
 """Scoring a batch of users against a block of items and keeping each user's best."""
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
 from viewloom.columns import ITEM, METHOD, SOURCE, USER
 from viewloom.functions.numeric import SCORE_SCALE
-from viewloom.kernels.arrays import Values, dense_rows, entries_of, numbers, places, strides, whole
+from viewloom.kernels.arrays import Values, as_matrix, dense_rows, entries_of, places, strides, whole
 
 RANKED_SCHEMA = f"{USER} string, rec_rank int, {ITEM} string, score double"
 RANKED_FIELDS = pa.schema(
@@ -48,14 +49,16 @@ def rank_baskets(
 
 
 def rank_by_product(users: pa.Table, items: pa.Table, n: int) -> pa.Table:
-    """Multiply users' by items' dense ``vector``, leaving out the items that a user has ``seen``."""
+    """Multiply users' by items' ``vector``, dense or sparse, without the items that a user has ``seen``."""
     found = []
     if len(users) and len(items):
-        items = items.sort_by(ITEM)
-        loadings = _as_matrix(items["vector"]).T
+        items, as_rows = items.sort_by(ITEM), as_matrix
+        if pa.types.is_struct(items["vector"].type.value_type):
+            as_rows = partial(dense_rows, vocabulary=entries_of(items["vector"])[1].field(0).unique())
+        loadings = as_rows(items["vector"]).T
         for stride in strides(len(users), len(items)):
             batch = users[stride]
-            scores = _as_matrix(batch["vector"]) @ loadings
+            scores = as_rows(batch["vector"]) @ loadings
             row, seen = entries_of(batch["seen"])
             scores[row, places(seen, items[ITEM])] = -np.inf
             found.append(best_items(batch[USER], items[ITEM], scores, n))
@@ -71,7 +74,3 @@ def greatest_products(cases: pa.Table, items: pa.Table) -> pa.Table:
         products = dense_rows(cases["vector"][stride], features) @ loadings
         best[stride] = products.max(axis=1, initial=-np.inf)
     return cases.select([USER, SOURCE]).append_column("similarity", pa.array(best))
-
-
-def _as_matrix(vectors: Values) -> np.ndarray:
-    return numbers(whole(vectors).flatten()).astype(float).reshape(len(vectors), -1)
