@@ -1,8 +1,8 @@
-"""Turning columns into rows."""
+"""Turning columns into rows, and rows into columns."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,3 +10,19 @@ def stacked(values: Mapping[str, Column], name: str = "dimension", value: str =
     """A generator with one row of name and value per entry, to treat several columns in one pass."""
     rows = [F.struct(F.lit(key).alias(name), column.alias(value)) for key, column in values.items()]
     return F.inline(F.array(*rows))
+
+
+def pivoted(
+    rows: DataFrame, by: Sequence[str], category: str, columns: Mapping[str, str], other: str, cell: Column
+) -> DataFrame:
+    """One row per group, with the aggregate ``cell`` of each category in its ``{category: column}``.
+
+    Every other category, null included, goes to the column ``other``. As the columns are given, they are
+    the same for any data and need no pass to find them.
+    """
+    names = [*columns.values(), other]
+    cases = (F.when(F.col(category) == code, name) for code, name in columns.items())
+    column = F.coalesce(*cases, F.lit(other))
+    # Spark pivots a plain number in two aggregations, each with a shuffle, but an array in one.
+    boxed = rows.withColumn("_column", column).groupBy(*by).pivot("_column", names).agg(F.array(cell))
+    return boxed.select(*by, *(F.col(name)[0].alias(name) for name in names))

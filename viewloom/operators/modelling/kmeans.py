@@ -6,12 +6,11 @@ step of Lloyd's algorithm for every start and k. All are seeded, moved and judge
 """
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from viewloom.kernels.clustering import (
     stacked_moments,
     weighted_points,
 )
-from viewloom.limits import FETCHED_PARTS
+from viewloom.operators.distributed.folding import Passes
 from viewloom.operators.distributed.joins import spread
 from viewloom.sources.scratch import materialize
 
@@ -105,7 +104,7 @@ class KMeans:
         points = rows.groupBy(*(compared(column).alias(column) for column in columns))
         points = points.agg(F.count("*").alias("_weight"), F.min(random_key(key, seed=seed)).alias("_id"))
         self._points = materialize(spread(points, "_id"))
-        self._n_tasks = self._points.rdd.getNumPartitions()
+        self._passes = Passes(self._points)
 
     def fit(
         self, ks: Iterable[int], starts: int = RANDOM_STARTS, max_passes: int = MAX_PASSES
@@ -170,25 +169,8 @@ class KMeans:
         return [Clustering(self._columns, *clustering) for clustering in zip(proposals, moments)]
 
     def _over_points(self, figures: Callable[..., np.ndarray], combine: Callable = np.add) -> np.ndarray:
-        """Combine the flat arrays of one size that ``figures(points, weights, ids)`` gives per batch.
-
-        Each task combines its own. If there are many tasks, a second stage thins them further.
-        """
-
-        def combined(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for first in arrays:
-                yield pa.record_batch({"figures": [reduce(combine, arrays, first).tobytes()]})
-
-        def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            return (np.frombuffer(packed) for batch in batches for packed in batch["figures"].to_pylist())
-
-        def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return combined(figures(*weighted_points(batch)).ravel() for batch in batches)
-
-        parts, limit = self._points.mapInArrow(of_task, "figures binary"), FETCHED_PARTS.of(self._points)
-        if self._n_tasks > limit:
-            parts = parts.repartition(limit).mapInArrow(lambda some: combined(unpacked(some)), parts.schema)
-        return reduce(combine, unpacked(parts.toArrow().to_batches()))
+        """Combine the flat arrays of one size that ``figures(points, weights, ids)`` gives per batch."""
+        return self._passes.fold(lambda batch: figures(*weighted_points(batch)), combine)
 
 
 def _stable(figure: float) -> float:

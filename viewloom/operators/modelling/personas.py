@@ -71,9 +71,14 @@ def scaled_behaviour(profiles: DataFrame) -> DataFrame:
 
 def assign_personas(profiles: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each user's ``cluster_id`` among ``k`` personas, numbered by rising mean views."""
+    return clustered_behaviour(profiles, k, seed).select(USER, CLUSTER)
+
+
+def clustered_behaviour(profiles: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """:func:`scaled_behaviour` with the ``cluster_id`` of :func:`assign_personas`."""
     points = scaled_behaviour(profiles)
     (clustering,) = KMeans(points, USER, BEHAVIOUR, seed).fit([k])
-    return points.select(USER, clustering.numbered_by("num_views").cluster_id().alias(CLUSTER))
+    return points.withColumn(CLUSTER, clustering.numbered_by("num_views").cluster_id())
 
 
 def persona_means(clustered: DataFrame) -> DataFrame:

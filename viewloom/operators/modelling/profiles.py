@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import PUBLISHER, USER
 from viewloom.functions.numeric import percent
-from viewloom.functions.reshaping import stacked
+from viewloom.functions.reshaping import pivoted, stacked
 from viewloom.operators.distributed.quantiles import exact_quantiles, summarize
 from viewloom.operators.modelling.scaling import between_extremes
 from viewloom.operators.preparing.views import engaged_pairs
@@ -43,6 +43,9 @@ BEHAVIOUR = (
 )
 BEHAVIOUR_AND_AGE = (*BEHAVIOUR, "age")
 
+# The catalogue's genre codes.
+GENRES = ("BARD", "CUBS", "DUEL", "GRIM", "JEST", "LORE", "SAGA", "STEW", "TREK")
+
 
 def build_profiles(
     users: DataFrame,
@@ -86,6 +89,23 @@ def build_profiles(
     return profiles.select(USER, *(c for c in PROFILE_COLUMNS if c in profiles.columns)).fillna(0)
 
 
+def genre_matrix(
+    users: DataFrame, views: DataFrame, catalogue: DataFrame, genres: Sequence[str]
+) -> DataFrame:
+    """Every user's engaged items as ``n_<genre>`` and ``n_other``, ``top_genre`` and ``matches_favorite``.
+
+    The top genre is the smallest code among those with the highest count, and null if all are 0.
+    """
+    columns = {code: f"n_{code.lower()}" for code in sorted(genres)}
+    pairs = engaged_pairs(views, catalogue, "genre_id")
+    counts = pivoted(pairs, [USER], "genre_id", columns, "n_other", F.count(USER))
+    matrix = users.select(USER, "favorite_genre").join(counts, USER, "left").fillna(0)
+    highest = F.greatest(F.lit(1), *columns.values())
+    top = F.coalesce(*(F.when(F.col(name) == highest, code) for code, name in columns.items()))
+    matches = (top == F.col("favorite_genre")).alias("matches_favorite")
+    return matrix.select(*counts.columns, top.alias("top_genre"), matches)
+
+
 def summarize_groups(
     profiles: DataFrame, group: str, features: Sequence[str] = BEHAVIOUR_AND_AGE
 ) -> DataFrame:

@@ -11,20 +11,25 @@ from viewloom.functions.calendar import DAYS_PER_YEAR, with_day_number
 from viewloom.functions.engagement import activity_segment
 from viewloom.functions.numeric import compared
 from viewloom.functions.randomness import DEFAULT_SEED
-from viewloom.operators.distributed.joins import lookup
+from viewloom.operators.distributed.joins import lookup, with_figures
 from viewloom.operators.distributed.ordering import top
 from viewloom.operators.evaluating.agreement import agreement
 from viewloom.operators.modelling import personas
+from viewloom.operators.modelling.autoencoder import PASSES, Autoencoder
 from viewloom.operators.modelling.churn_models import PROBABILITY
 from viewloom.operators.modelling.components import PrincipalComponents
 from viewloom.operators.modelling.personas import CLUSTER, PersonaSweep, scaled_behaviour
 from viewloom.operators.modelling.profiles import (
     BEHAVIOUR,
     BEHAVIOUR_AND_AGE,
+    GENRES,
     build_profiles,
+    genre_matrix,
     summarize_groups,
 )
 from viewloom.operators.modelling.scaling import standardize
+from viewloom.operators.modelling.silhouettes import euclidean_silhouettes
+from viewloom.operators.preparing import splits
 from viewloom.operators.preparing.subscriptions import PAIR
 from viewloom.plans.churn.jobs import churn_prediction
 from viewloom.plans.common.inputs import events_of
@@ -33,7 +38,7 @@ from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output
 from viewloom.sources.schemas import RAW_TABLES
 from viewloom.sources.scratch import materialize
-from viewloom.sources.tables import Tables
+from viewloom.sources.tables import Tables, require_columns
 
 CARD_PERSONAS = 7
 EMBEDDING_SIZE = 8
@@ -51,6 +56,14 @@ def user_profiles_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled_behaviour(_stored_profiles(spark, data_dir))
 
 
+@job
+def user_genre_matrix(spark: SparkSession, data_dir: str, *, genres: Sequence[str] = GENRES) -> DataFrame:
+    """Count each known user's engaged items by genre, and compare the top genre with the declared one."""
+    tables = Tables(spark, data_dir)
+    require_columns(tables.users, ["favorite_genre"], "adventurer_metadata")
+    return genre_matrix(tables.users, tables.views, tables.catalogue, genres)
+
+
 @job
 def segment_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contrast cold, warm and hot users by the mean and exact median of each profile feature."""
@@ -73,6 +86,35 @@ def profile_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return personas.persona_map(user_profiles_scaled(spark, data_dir))
 
 
+@job
+def profile_autoencoder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    passes: int = PASSES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Learn an eight-number embedding of behaviour and age with a non-linear autoencoder.
+
+    A tenth of the users are only used to validate it. Every user gets an ``embedding``, the features as
+    rebuilt from it, and the error of these, which is high for unusual profiles.
+    """
+    profiles = _stored_profiles(spark, data_dir).select(USER, *BEHAVIOUR_AND_AGE)
+    points = splits.at_random(standardize(profiles, BEHAVIOUR_AND_AGE), [USER], train_pct=90, seed=seed)
+    points = points.replace(splits.TEST, splits.VALIDATION, "side")
+    model = Autoencoder.fit(points, USER, BEHAVIOUR_AND_AGE, F.col("side") != splits.TRAIN, passes, seed)
+    embedded = model.transform(points)
+    if output_dir:
+        output, components = Output(spark, output_dir), PrincipalComponents.fit(points, BEHAVIOUR_AND_AGE)
+        embedded, linear_error = output.parquet("embeddings", embedded), components.reconstruction_error
+        errors = embedded.agg(F.avg("squared_error").alias("autoencoder_error"))
+        output.parquet("weights", model.weights(spark))
+        output.report("passes", model.learning_curve(spark))
+        output.report("errors", errors.withColumn("components_error", F.lit(linear_error(EMBEDDING_SIZE))))
+    return embedded
+
+
 @job
 def persona_k_sweep(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give the inertia and silhouette of three to eight personas, to choose their number."""
@@ -152,6 +194,32 @@ def persona_cards(
     return cards
 
 
+@job
+def persona_silhouettes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_personas: int = CARD_PERSONAS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Tell how well each user fits their persona of ``persona_cards``, and which is the next closest.
+
+    The silhouette compares mean Euclidean distances, and is negative for a user who is nearer to
+    another persona's members than to those of their own.
+    """
+    points = personas.clustered_behaviour(_stored_profiles(spark, data_dir), n_personas, seed)
+    found = euclidean_silhouettes(points, USER, CLUSTER, BEHAVIOUR, seed=seed)
+    rows = found.rows.withColumn("silhouette", F.round("silhouette", 6))
+    mean = compared(F.avg("silhouette")).alias("mean_silhouette")
+    if output_dir:
+        negative = F.avg((F.col("silhouette") < 0).cast("int")).alias("negative_share")
+        summary = rows.groupBy(CLUSTER).agg(F.count("*").alias("n_users"), mean, negative)
+        summary = summary.withColumn("probed_error", F.lit(found.probed_error))
+        Output(spark, output_dir).report("personas", summary)
+    return with_figures(rows, rows.agg(mean))
+
+
 @job
 def persona_feature_summary(
     spark: SparkSession, data_dir: str, *, n_personas: int = CARD_PERSONAS, seed: int = DEFAULT_SEED
