@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, plain_ids, prose, with_odd_texts
-from tests.plans import all_plans, lines_with
+from tests.plans import all_plans, lines_with, plan_of
 from viewloom.llm.packing import fill_batches, optimal_buckets, pack_batches, plan_batches, sequences_in
+from viewloom.llm.runtime import BROADCAST_VALUES
 from viewloom.sources.literals import small_table
 
 TEXTS = with_odd_texts({at: prose(at, at % 37) for at in range(150)} | {999: prose(0, 3000)})
@@ -52,16 +53,16 @@ def test_batches_are_full_and_hold_every_token_once(spark):
     assert max(Counter(length for n_rows, length in shapes if n_rows < 256 // length).values()) == 1
 
 
-def test_the_batches_do_not_depend_on_partitions(spark, configure):
+def test_the_batches_depend_on_neither_partitions_nor_runs(spark, configure):
     batches = pack_batches(documents(spark, TEXTS).coalesce(1), **OPTIONS)
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", BROADCAST_VALUES.key: 40})
     assert_same_rows(pack_batches(documents(spark, TEXTS), **OPTIONS), batches)
 
 
-def test_a_very_long_text_is_tokenized_once_and_packed_whole(spark):
+def test_a_very_long_text_is_tokenized_once_shuffled_once_and_packed_whole(spark):
     text, packed = prose(1, 300_000), []
     plans = all_plans(lambda: packed.append(pack_batches(documents(spark, {1: text}))) or packed[0])
-    assert len(lines_with(plans, "MapInArrow encode")) == 1
+    assert len(lines_with(plans, "MapInArrow encode")) == len(lines_with(plan_of(packed[0]), "Exchange")) == 1
     sequences = sorted(sequences_in(packed[0]).collect())
     assert [token for sequence in sequences for token in sequence.ids] == plain_ids(text)
 
@@ -70,6 +71,6 @@ def test_a_batch_takes_ids_of_either_width_and_an_empty_plan_gives_none(spark):
     rows = [(1, 0, 2, bytes([5, 0, 6, 1])), (2, 0, 1, bytes([7, 0, 1, 0]))]
     sequences = small_table(spark, rows, "doc_id long, token_start long, n_tokens long, packed_ids binary")
     plan = plan_batches(sequences, n_buckets=1, token_budget=4)
-    (batch,) = fill_batches(plan, sequences).collect()
+    (batch,) = fill_batches(plan).collect()
     assert dict(zip(batch.doc_ids, batch.input_ids)) == {1: [5, 262], 2: [65_543, 0]}
-    assert fill_batches(plan.limit(0), sequences).collect() == []
+    assert fill_batches(plan.limit(0)).collect() == []

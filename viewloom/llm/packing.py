@@ -1,25 +1,28 @@
 """Training batches from length buckets that waste as little padding as possible."""
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewloom.errors import ParameterError
+from viewloom.functions.numeric import whole_quotient
 from viewloom.functions.randomness import DEFAULT_SEED
 from viewloom.kernels.arrays import numbers, whole
 from viewloom.llm.documents import DOC
 from viewloom.llm.kernels.batches import flat_bytes, lists, offsets_of
+from viewloom.llm.runtime import BROADCAST_VALUES, share
 from viewloom.llm.tokenizing import DEFAULT_TOKENIZER, token_sequences
 from viewloom.operators.distributed.joins import spread
 from viewloom.operators.distributed.ordering import in_order
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
 
-_SEQUENCE = [DOC, "token_start"]
+_ORDER = ["bucket", "draw", DOC, "token_start"]
 _BATCH = (
     "batch_id long, bucket int, padded_length long, doc_ids array<long>, token_starts array<long>, "
     "lengths array<long>, input_ids array<array<int>>"
@@ -42,12 +45,12 @@ def pack_batches(
 
     A document, with its end id, is cut into sequences of ``max_length`` tokens and a remainder, so
     nothing is truncated and an empty or null text is a sequence of one token. Texts are tokenized
-    once and never shuffled. For the rows, see :func:`fill_batches`.
+    once, and their ids are shuffled once. For the rows, see :func:`fill_batches`.
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ParameterError("needs 1 <= max_length <= token_budget and at least one bucket")
     sequences = materialize(token_sequences(docs, max_length, tokenizer))
-    return fill_batches(plan_batches(sequences, n_buckets, token_budget, seed), sequences, pad_id)
+    return fill_batches(plan_batches(sequences, n_buckets, token_budget, seed), pad_id)
 
 
 def plan_batches(
@@ -56,10 +59,11 @@ def plan_batches(
     """Give each stored sequence its ``bucket``, ``padded_length``, ``batch_id`` and ``slot``, from 0.
 
     The histogram of all ``n_tokens``, which the token budget bounds, decides the buckets. Within a
-    bucket, sequences are shuffled by ``seed`` in a distributed sort that leaves their ids behind, and
-    only its last batch is not full.
+    bucket, sequences are put in a random order by ``seed``, and only its last batch is not full.
+
+    A distributed sort of the keys alone finds where a bounded number of runs of whole batches begin.
+    Then each sequence is sent straight to its ``run``, and is numbered there.
     """
-    sequences = sequences.select(*_SEQUENCE, "n_tokens")
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     buckets = optimal_buckets(histogram, n_buckets) or {token_budget: 0}
     per_batch = [token_budget // length for length in buckets]
@@ -68,26 +72,27 @@ def plan_batches(
     def of_bucket(values) -> Column:
         return F.lit(list(values)).cast("array<long>")[F.col("bucket")]
 
+    def placed(rows: DataFrame) -> DataFrame:
+        place = F.col("position") - 1 - of_bucket(accumulate(buckets.values(), initial=0))
+        batch = of_bucket(accumulate(n_batches, initial=0)) + whole_quotient(place, of_bucket(per_batch))
+        slot = place % of_bucket(per_batch)
+        return rows.withColumns({"padded_length": of_bucket(buckets), "batch_id": batch, "slot": slot})
+
     bucket = F.size(F.filter(F.lit(list(buckets)), lambda length: length < F.col("n_tokens")))
-    shuffled = ["bucket", F.xxhash64(DOC, "token_start", F.lit(seed)), DOC, "token_start"]
-    numbered = in_order(sequences.withColumn("bucket", bucket), shuffled, "position").rows
-    place = F.col("position") - 1 - of_bucket(accumulate(buckets.values(), initial=0))
-    batch = of_bucket(accumulate(n_batches, initial=0)) + F.call_function("div", place, of_bucket(per_batch))
-    return numbered.select(
-        *sequences.columns,
-        "bucket",
-        of_bucket(buckets).alias("padded_length"),
-        batch.alias("batch_id"),
-        (place % of_bucket(per_batch)).alias("slot"),
-    )
+    keyed = sequences.withColumns({"bucket": bucket, "draw": F.xxhash64(DOC, "token_start", F.lit(seed))})
+    run_batches = sum(n_batches) * (len(_ORDER) + 1) // max(BROADCAST_VALUES.of(keyed), 1) + 1
+    starts = placed(in_order(keyed.select(*_ORDER), _ORDER, "position").rows)
+    starts = starts.where((F.col("slot") == 0) & (F.col("batch_id") % run_batches == 0))
+    position = F.col("run") + F.row_number().over(Window.partitionBy("run").orderBy(*_ORDER)) - 1
+    return placed(spread(_with_runs(keyed, starts), "run").withColumn("position", position))
 
 
-def fill_batches(plan: DataFrame, sequences: DataFrame, pad_id: int = 0) -> DataFrame:
-    """The batches of a plan, given the ``packed_ids`` of its sequences.
+def fill_batches(plan: DataFrame, pad_id: int = 0) -> DataFrame:
+    """The batches of a plan whose sequences have their ``packed_ids``.
 
     Per ``batch_id``: its ``bucket`` and ``padded_length``, and in the order of its slots the ``doc_ids``,
     ``token_starts``, true ``lengths`` and padded ``input_ids``. The token budget bounds the size of a
-    row. A sequence that one side lacks, or whose ids are null, is left out; an empty plan gives no rows.
+    row. A sequence whose ids are null is left out, and an empty plan gives no rows.
     """
 
     def fill(rows: pa.Table) -> pa.Table:
@@ -103,8 +108,7 @@ def fill_batches(plan: DataFrame, sequences: DataFrame, pad_id: int = 0) -> Data
         shared = {name: rows[name][:1] for name in ("batch_id", "bucket", "padded_length")}
         return pa.table(shared | {name: lists([0, len(rows)], whole(own)) for name, own in slots.items()})
 
-    placed = sequences.select(*_SEQUENCE, "packed_ids").dropna().join(plan, _SEQUENCE)
-    return spread(placed, "batch_id").groupBy("batch_id").applyInArrow(fill, _BATCH)
+    return plan.dropna(subset="packed_ids").groupBy("run", "batch_id").applyInArrow(fill, _BATCH)
 
 
 def write_batches(batches: DataFrame, output: Output) -> DataFrame:
@@ -144,6 +148,24 @@ def optimal_buckets(histogram: dict[int, int], n_buckets: int) -> dict[int, int]
     return dict(reversed(buckets.items()))
 
 
+def _with_runs(sequences: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add as ``run`` the position of the last of the ``starts`` that does not come after each sequence."""
+    listed = starts.select(*_ORDER, "position").toArrow().sort_by("position")
+    shared = share(starts.sparkSession, (_keys(listed), numbers(listed["position"])))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, positions = shared.value
+        for batch in batches:
+            run = keys.searchsorted(_keys(batch), "right") - 1
+            yield batch.append_column("run", pa.array(positions[run]))
+
+    return sequences.mapInArrow(route, f"{sequences.schema.toDDL()}, run long")
+
+
+def _keys(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.rec.fromarrays([numbers(rows[name]) for name in _ORDER])
+
+
 def _add_bucket(cost: np.ndarray, padded_to: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each number of shortest lengths: their cost with one more bucket, and where it starts.
 
