@@ -30,13 +30,18 @@ def run_job(
         return Output(spark, output_dir).parquet("result", job(spark, data_dir, **options))
 
 
-def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
-    """Run the job that the arguments name: one of ``jobs``, by default those under ``viewloom.plans``."""
+def main(
+    argv: Sequence[str] | None = None, jobs: Jobs | None = None, settings: Mapping[str, str] | None = None
+) -> int:
+    """Run the job that the arguments name: one of ``jobs``, by default those under ``viewloom.plans``.
+
+    ``settings`` are what these jobs recommend for their session. The user's own win over them.
+    """
     options = vars(_parser(jobs or all_jobs()).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    spark = build_session(f"viewloom {options['name']}", settings)
+    chosen = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = build_session(f"viewloom {options['name']}", chosen, recommended=settings)
     try:
         run_job(spark, jobs=jobs, **options)
     except ViewloomError as error:

@@ -17,10 +17,16 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and those of spark-submit win over the recommended ones."""
+def build_session(
+    name: str, settings: Mapping[str, str] | None = None, recommended: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session with the library's settings and any further ``recommended`` ones.
+
+    ``settings`` and those of spark-submit win over both.
+    """
     conf = SparkConf().setAppName(name).set("spark.ui.enabled", "false")
     conf.setAll(list((settings or {}).items()))
     given = SparkContext.getOrCreate(conf).getConf()
-    defaults = {key: given.get(key, value) for key, value in RECOMMENDED_SETTINGS.items()}
-    return SparkSession.builder.config(map=defaults).getOrCreate()
+    defaults = {**RECOMMENDED_SETTINGS, **(recommended or {})}
+    in_force = {key: given.get(key, value) for key, value in defaults.items()}
+    return SparkSession.builder.config(map=in_force).getOrCreate()
