@@ -2,6 +2,7 @@
 
 from viewloom.cli import main
 from viewloom.llm.jobs import JOBS
+from viewloom.llm.runtime import SESSION_SETTINGS
 
 if __name__ == "__main__":
-    raise SystemExit(main(jobs=JOBS))
+    raise SystemExit(main(jobs=JOBS, settings=SESSION_SETTINGS))

@@ -15,15 +15,18 @@ BROADCAST_VALUES = Limit("spark.viewloom.maxBroadcastValues", 2_000_000)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# These spare memory and disk, and change no result. A session that has set both is never changed.
+SESSION_SETTINGS = {_BATCH_BYTES: "4m", _SHUFFLE_CLEANUP: "true"}
+
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Send 4 MB at a time to Python workers, unless the session has chosen a size.
+    """Send few bytes at a time to Python workers, unless the session has chosen a size.
 
     A batch of texts is held several times over, outside the executor's heap. The setting stays,
     because the caller runs the plans, and it changes no result.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, SESSION_SETTINGS[_BATCH_BYTES])
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
@@ -37,14 +40,15 @@ def broadcast_if_small(table: DataFrame, n_values: int) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared folder, and let Spark free the shuffle files that it took."""
+    """Store ``df`` in the shared folder and free its shuffle files, unless the session wants them kept."""
     conf = df.sparkSession.conf
-    earlier = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    if conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        return materialize(df)
+    conf.set(_SHUFFLE_CLEANUP, SESSION_SETTINGS[_SHUFFLE_CLEANUP])
     try:
         return materialize(df)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, earlier)
+        conf.unset(_SHUFFLE_CLEANUP)
 
 
 class _WithCode:
