@@ -14,7 +14,7 @@ from viewloom.llm.decontamination import drop_contaminated
 from viewloom.llm.jobs import read_table, toxicity_model
 from viewloom.llm.line_dedup import drop_shared_lines
 from viewloom.llm.packing import pack_batches, write_batches
-from viewloom.llm.runtime import settle
+from viewloom.llm.runtime import SESSION_SETTINGS, settle
 from viewloom.llm.simhash import drop_near_duplicates
 from viewloom.sources.output import Output
 
@@ -72,4 +72,4 @@ def run_and_index(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFram
 
 
 if __name__ == "__main__":
-    raise SystemExit(main(jobs={"run": run_and_index}))
+    raise SystemExit(main(jobs={"run": run_and_index}, settings=SESSION_SETTINGS))
