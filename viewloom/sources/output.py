@@ -48,7 +48,8 @@ class Output:
         if row_group_bytes:
             writer = writer.option("parquet.block.size", row_group_bytes)
         writer.parquet(target.path)
-        return self._spark.read.schema(df.schema).parquet(target.pattern).select(*df.columns)
+        quoted = (f"`{name.replace('`', '``')}`" for name in df.columns)
+        return self._spark.read.schema(df.schema).parquet(target.pattern).select(*quoted)
 
     def csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **options) -> str:
         """Write CSV files, each with the header, and return their folder."""
