@@ -46,7 +46,7 @@ def reports(out):
 
 
 def test_command_line_passes_options_and_replaces_its_output(spark, awkward_dir, out, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     command = ["rec_hybrid", awkward_dir, str(out)]
     assert cli.main([*command, "--list-length", "3"]) == 0
     assert list(read_csv(out / "recommendations")[0]) == ["adventurer_id", "rec1", "rec2", "rec3"]
@@ -59,7 +59,7 @@ def test_command_line_passes_options_and_replaces_its_output(spark, awkward_dir,
 
 
 def test_command_line_reports_bad_input_without_a_traceback(spark, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     assert cli.main(["data_quality_audit", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "is missing" in caplog.text
 
@@ -170,7 +170,7 @@ def test_an_entry_with_empty_slots_fails_its_checks(run, out, tmp_path):
 def test_the_backup_entry_may_run_out_of_items_but_the_main_one_may_not(spark, out, tmp_path, monkeypatch):
     tables = {"content_views": [view(1, "u", "x"), view(2, "v", "y")], "content_metadata": [*map(item, "xy")]}
     data_dir = write_tables(tmp_path / "in", subscriptions=[event("u"), event("v")], **tables)
-    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     assert cli.main(["submission_collaborative", data_dir, str(out)]) == 0
     written = sorted(tuple(row.values()) for row in read_csv(out / "entry"))
     assert written == [("u", "y", "x", ""), ("v", "x", "y", "")]

@@ -41,7 +41,7 @@ def main(
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     chosen = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    spark = build_session(f"viewloom {options['name']}", chosen, recommended=settings)
+    spark = build_session(f"viewloom {options['name']}", chosen, settings)
     try:
         run_job(spark, jobs=jobs, **options)
     except ViewloomError as error:

@@ -16,6 +16,13 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a session whose settings name a local master, where one JVM runs many short queries.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # With a large heap, every sort and aggregate would by default clear a page of 64 MB.
+    "spark.buffer.pageSize": "2m",
+}
+
 
 def build_session(
     name: str, settings: Mapping[str, str] | None = None, recommended: Mapping[str, str] | None = None
@@ -25,7 +32,10 @@ def build_session(
     ``settings`` and those of spark-submit win over both.
     """
     conf = SparkConf().setAppName(name).set("spark.ui.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
+    settings = dict(settings or {})
+    if settings.get("spark.master", "").startswith("local"):
+        settings = LOCAL_SETTINGS | settings
+    conf.setAll(list(settings.items()))
     given = SparkContext.getOrCreate(conf).getConf()
     defaults = {**RECOMMENDED_SETTINGS, **(recommended or {})}
     in_force = {key: given.get(key, value) for key, value in defaults.items()}
