@@ -16,9 +16,11 @@ RANKED_FIELDS = pa.schema(
 )
 
 
-def best_items(users: Values, items: Values, scores: np.ndarray, n: int) -> pa.RecordBatch:
+def best_items(
+    users: Values, items: Values, scores: np.ndarray, n: int, rounded: bool = True
+) -> pa.RecordBatch:
     """The ``n`` highest finite scores of each row. ``items`` is sorted, so the smaller wins ties."""
-    keys = np.floor(scores * SCORE_SCALE + 0.5)
+    keys = np.floor(scores * SCORE_SCALE + 0.5) if rounded else scores.copy()
     rows = np.arange(len(scores))
     picks = np.empty((len(scores), min(n, len(items))), dtype=np.int64)
     for rank in range(picks.shape[1]):
@@ -48,7 +50,7 @@ def rank_baskets(
             yield best.append_column(METHOD, pa.repeat(method, len(best)))
 
 
-def rank_by_product(users: pa.Table, items: pa.Table, n: int) -> pa.Table:
+def rank_by_product(users: pa.Table, items: pa.Table, n: int, rounded: bool = True) -> pa.Table:
     """Multiply users' by items' ``vector``, dense or sparse, without the items that a user has ``seen``."""
     found = []
     if len(users) and len(items):
@@ -61,7 +63,7 @@ def rank_by_product(users: pa.Table, items: pa.Table, n: int) -> pa.Table:
             scores = as_rows(batch["vector"]) @ loadings
             row, seen = entries_of(batch["seen"])
             scores[row, places(seen, items[ITEM])] = -np.inf
-            found.append(best_items(batch[USER], items[ITEM], scores, n))
+            found.append(best_items(batch[USER], items[ITEM], scores, n, rounded))
     return pa.Table.from_batches(found, RANKED_FIELDS)
 
 

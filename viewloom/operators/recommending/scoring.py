@@ -124,9 +124,10 @@ class Recommender:
         return best_scores(scores.groupBy(USER, ITEM).agg(F.sum("score").alias("score")), n)
 
 
-def best_scores(scores: DataFrame, n: int, per: Sequence[str] = ()) -> DataFrame:
-    """Each user's ``n`` items with the highest ``score``; ties go to the smaller item id."""
-    best = top_per_group(scores, [USER, *per], [-compared("score"), ITEM], n, "rec_rank")
+def best_scores(scores: DataFrame, n: int, per: Sequence[str] = (), rounded: bool = True) -> DataFrame:
+    """Each user's ``n`` items with the highest ``score``, rounded or raw; ties go to the smaller item id."""
+    score = compared("score") if rounded else F.col("score")
+    best = top_per_group(scores, [USER, *per], [-score, ITEM], n, "rec_rank")
     return best.select(USER, "rec_rank", ITEM, "score", *per)
 
 
