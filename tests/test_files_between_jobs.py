@@ -46,6 +46,18 @@ def test_recommend_evaluate_and_validate_through_files(run, small_dir, tmp_path,
     assert (verdict.columns_ok, verdict.n_rows, verdict.unique_items) == (True, 30, n_items)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_entries_read_in_splits_get_the_tables_verdicts(spark, configure, request, tmp_path, folder):
+    data_dir, paths = request.getfixturevalue(folder), {}
+    for at, row in enumerate(spark.read.parquet(f"{data_dir}/submission_files.parquet").collect()):
+        (tmp_path / f"{at}.csv").write_bytes((row.body or "").encode())
+        paths[str(tmp_path / f"{at}.csv")] = row.file_name
+    configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.maxPartitionNum": 4})
+    checked = JOBS["validate_submissions"](spark, data_dir, entry_paths=list(paths))
+    expected = defined_rows(data_dir, "validate_submissions")
+    assert_same_rows(checked.replace(paths, subset="file_name"), expected)
+
+
 @pytest.fixture(scope="module")
 def exported(spark, awkward_dir, tmp_path_factory) -> dict[str, str]:
     folder = tmp_path_factory.mktemp("exported")

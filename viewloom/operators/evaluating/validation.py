@@ -1,12 +1,14 @@
 """Checks of competition entries, both of handed-in files and of the library's own."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER, slot_names
 from viewloom.functions.numeric import holds, percent, ratio, total
 from viewloom.functions.reshaping import stacked
-from viewloom.operators.distributed.joins import not_among, spread
+from viewloom.operators.distributed.joins import lookup, not_among, spread
 from viewloom.operators.recommending.lists import slots_of, to_long
 from viewloom.sources.scratch import materialize
 
@@ -15,6 +17,8 @@ ENTRY_ROWS = 30
 ENTRY_SLOTS = 3
 MIN_UNIQUE_ITEMS = 20
 
+_HEADER = ",".join([USER, *slot_names(ENTRY_SLOTS)])
+
 
 def check_files(files: DataFrame, users: DataFrame, catalogue: DataFrame, popular: DataFrame) -> DataFrame:
     """Count the flaws of each CSV ``body``, and say whether it ``is_valid``.
@@ -22,31 +26,41 @@ def check_files(files: DataFrame, users: DataFrame, catalogue: DataFrame, popula
     A file is a single row, so all but the checks against known ids are array expressions, and no
     malformed file can fail the job. ``popular`` holds the few items whose uses are counted.
     """
-    popular_ids = popular.agg(F.collect_list(ITEM)).scalar()
-    read = materialize(_read_files(spread(files, "file_name"), popular_ids))
-
-    def unknown(ids: str, known: DataFrame, key: str, name: str) -> DataFrame:
-        named = read.select("file_name", F.explode(ids).alias(key))
-        return not_among(named, known, key).groupBy("file_name").agg(F.count("*").alias(name))
-
-    checked = (
-        read.join(unknown("user_ids", users, USER, "unknown_users"), "file_name", "left")
-        .join(unknown("item_ids", catalogue, ITEM, "unknown_items"), "file_name", "left")
-        .fillna(0)
-    )
-    return checked.select(
-        "file_name",
-        "columns_ok",
-        "n_rows",
-        "missing_values",
-        "duplicate_users",
-        "unknown_users",
-        "unknown_items",
-        "rows_with_repeats",
-        "unique_items",
-        "popular_uses",
-        (F.size(_failed_checks()) == 0).alias("is_valid"),
-    )
+    read = materialize(_read_files(spread(files, "file_name"), _listed(popular)))
+    named = (read.select("file_name", F.explode(ids)) for ids in ("user_ids", "item_ids"))
+    return _judged(read, *named, users, catalogue)
+
+
+def check_lines(lines: DataFrame, users: DataFrame, catalogue: DataFrame, popular: DataFrame) -> DataFrame:
+    """:func:`check_files` for files of any size, given as rows of ``file_name``, ``place`` and ``line``."""
+    line, is_filled = F.col("line"), F.col("line") != ""
+    headers = lines.groupBy("file_name").agg(F.min(F.when(is_filled, F.struct("place", line))).alias("first"))
+    headers = materialize(headers)
+    rows = lookup(lines.where(is_filled), headers, "file_name").where(F.col("place") != F.col("first.place"))
+    fields = F.split(line, ",")
+    user, items = F.nullif(fields[0], F.lit("")).alias(USER), _items_of(fields).alias("items")
+    rows = materialize(rows.select("file_name", user, items))
+    named_users = materialize(rows.select("file_name", USER).dropna().distinct())
+    named_items = materialize(rows.select("file_name", F.explode("items")).distinct())
+
+    popular_items = F.filter("items", lambda item: F.array_contains("popular", item))
+    sums = [
+        rows.withColumn("popular", _listed(popular))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(USER).alias("n_users"),
+            (F.count_if(F.isnull(USER)) + F.sum(ENTRY_SLOTS - F.size("items"))).alias("missing_values"),
+            F.count_if(_has_repeats(F.col("items"))).alias("rows_with_repeats"),
+            F.sum(F.size(popular_items)).alias("popular_uses"),
+        ),
+        named_users.groupBy("file_name").agg(F.count("*").alias("unique_users")),
+        named_items.groupBy("file_name").agg(F.count("*").alias("unique_items")),
+    ]
+    counts = headers.select("file_name", holds(F.col("first.line") == _HEADER).alias("columns_ok"))
+    counts = reduce(lambda so_far, more: so_far.join(more, "file_name", "left"), sums, counts).fillna(0)
+    counts = counts.withColumn("duplicate_users", F.col("n_users") - F.col("unique_users"))
+    return _judged(counts, named_users, named_items, users, catalogue)
 
 
 def verdicts(checked: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -88,33 +102,69 @@ def check_scope(recs: DataFrame, scope: DataFrame) -> DataFrame:
     )
 
 
+def _judged(
+    counts: DataFrame, named_users: DataFrame, named_items: DataFrame, users: DataFrame, catalogue: DataFrame
+) -> DataFrame:
+    """Complete each file's counts by looking up the distinct users and items that it names."""
+
+    def unknown(named: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
+        strangers = not_among(named.toDF("file_name", key), known, key)
+        return strangers.groupBy("file_name").agg(F.count("*").alias(name))
+
+    checked = (
+        counts.join(unknown(named_users, users, USER, "unknown_users"), "file_name", "left")
+        .join(unknown(named_items, catalogue, ITEM, "unknown_items"), "file_name", "left")
+        .fillna(0)
+    )
+    return checked.select(
+        "file_name",
+        "columns_ok",
+        "n_rows",
+        "missing_values",
+        "duplicate_users",
+        "unknown_users",
+        "unknown_items",
+        "rows_with_repeats",
+        "unique_items",
+        "popular_uses",
+        (F.size(_failed_checks()) == 0).alias("is_valid"),
+    )
+
+
+def _listed(items: DataFrame) -> Column:
+    return items.agg(F.collect_list(ITEM)).scalar()
+
+
+def _items_of(fields: Column) -> Column:
+    return F.array_remove(F.slice(fields, 2, ENTRY_SLOTS), "")
+
+
+def _has_repeats(items: Column) -> Column:
+    return F.size(F.array_distinct(items)) < F.size(items)
+
+
 def _read_files(files: DataFrame, popular_ids: Column) -> DataFrame:
     def size(values: Column | str) -> Column:
         return F.size(values).cast("long")
 
-    def items_of(fields: Column) -> Column:
-        return F.array_remove(F.slice(fields, 2, ENTRY_SLOTS), "")
-
     lines = F.array_remove(F.split(F.coalesce("body", F.lit("")), r"\r?\n"), "")
     rows = F.transform(F.slice("lines", 2, F.size("lines")), lambda line: F.split(line, ","))
-    header = ",".join([USER, *slot_names(ENTRY_SLOTS)])
     parsed = (
         files.withColumn("lines", lines)
         .withColumn("rows", rows)
         .withColumn("users", F.array_remove(F.transform("rows", lambda fields: fields[0]), ""))
-        .withColumn("lists", F.transform("rows", items_of))
+        .withColumn("lists", F.transform("rows", _items_of))
         .withColumn("items", F.flatten("lists"))
         .withColumns({"user_ids": F.array_distinct("users"), "item_ids": F.array_distinct("items")})
         .withColumn("popular", popular_ids)
     )
-    repeating = F.filter("lists", lambda items: F.size(F.array_distinct(items)) < F.size(items))
     return parsed.select(
         "file_name",
-        holds(F.get("lines", 0) == header).alias("columns_ok"),
+        holds(F.get("lines", 0) == _HEADER).alias("columns_ok"),
         size("rows").alias("n_rows"),
         (size("rows") * (ENTRY_SLOTS + 1) - size("users") - size("items")).alias("missing_values"),
         (size("users") - size("user_ids")).alias("duplicate_users"),
-        size(repeating).alias("rows_with_repeats"),
+        size(F.filter("lists", _has_repeats)).alias("rows_with_repeats"),
         size("item_ids").alias("unique_items"),
         size(F.filter("items", lambda item: F.array_contains("popular", item))).alias("popular_uses"),
         "user_ids",

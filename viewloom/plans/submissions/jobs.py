@@ -1,6 +1,6 @@
 """Building and checking competition entries: short wide lists for a chosen few users."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from viewloom.operators.recommending.similarity import Blend
 from viewloom.plans.common.audience import MODEL_TABLES, Audience
 from viewloom.plans.common.outputs import as_method, enforce
 from viewloom.registry import job
-from viewloom.sources.list_files import read_whole_files
+from viewloom.sources.list_files import read_lines
 from viewloom.sources.literals import small_table
 from viewloom.sources.output import Output
 from viewloom.sources.scratch import materialize
@@ -101,7 +101,7 @@ def validate_submissions(
     The files are those of the table submission_files, or those at ``entry_paths``.
     """
     tables, paths = Tables(spark, data_dir), {path: path for path in entry_paths}
-    checked = _checked(read_whole_files(spark, paths) if paths else tables.read("submission_files"), tables)
+    checked = _checked(spark, tables, paths)
     if output_dir:
         checked = materialize(checked)
         Output(spark, output_dir).report("verdicts", validation.verdicts(checked, tables.catalogue))
@@ -130,7 +130,7 @@ def submission_release(
         model = Audience(tables.require(*MODEL_TABLES)).model
         entries = {"hybrid": _hybrid_entry(model), "collaborative": _collaborative_entry(model)}
         paths = {name: output.csv(name, _as_handed_in(entry), quote="") for name, entry in entries.items()}
-    checked = materialize(_checked(read_whole_files(spark, paths), tables))
+    checked = materialize(_checked(spark, tables, paths))
     valid = {row["file_name"] for row in checked.where("is_valid").collect()}
     chosen = next((name for name in paths if name in valid), None)
     if output_dir:
@@ -156,9 +156,12 @@ def _collaborative_entry(model: EngagementModel) -> DataFrame:
     return materialize(lists.select(USER, "user_rank", *_as_slots(items), n_filled.alias("n_filled")))
 
 
-def _checked(files: DataFrame, tables: Tables) -> DataFrame:
-    popular = most_viewed(tables.views, ENTRY_SLOTS)
-    return validation.check_files(files, tables.users, tables.catalogue, popular)
+def _checked(spark: SparkSession, tables: Tables, paths: Mapping[str, str]) -> DataFrame:
+    """The checked entries at the paths, or without any, those of the table submission_files."""
+    known = tables.users, tables.catalogue, most_viewed(tables.views, ENTRY_SLOTS)
+    if paths:
+        return validation.check_lines(read_lines(spark, paths), *known)
+    return validation.check_files(tables.read("submission_files"), *known)
 
 
 def _audience(spark: SparkSession, data_dir: str) -> Audience:

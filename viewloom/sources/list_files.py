@@ -19,6 +19,8 @@ from viewloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_PLACE = "struct<file: string, block: long, row: long>"
+
 
 def read_lists(
     spark: SparkSession, path: str, length: int | None = None, multiline: bool = False
@@ -59,24 +61,26 @@ def read_users(spark: SparkSession, path: str) -> DataFrame:
     return _read_text_columns(spark, path, _header(spark, path)).select(USER).dropna().distinct()
 
 
-def read_whole_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """For each ``{file_name: path}`` the text found there as ``body``, like the table submission_files.
+def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """For each ``{file_name: path}`` every ``line`` found there, with a ``place`` that sorts them in order.
 
-    The files of a folder are joined in the order of their names. Where nothing can be read, that is
-    reported and the body is empty.
+    The files of a folder follow each other by name, and large ones are split over tasks. Every name also
+    gets one empty line. Where nothing can be read, that is reported and it has no other.
     """
 
-    def read(name: str) -> DataFrame:
-        parts = F.sort_array(F.collect_list(F.struct("_metadata.file_path", "value")))
+    def read(name: str) -> DataFrame | None:
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         try:
-            files = spark.read.text(Location(spark, paths[name]).pattern, wholetext=True)
-            body = F.array_join(parts["value"], "\n")
-            return materialize(files.agg(F.lit(name).alias("file_name"), body.alias("body")))
+            files = spark.read.text(Location(spark, paths[name]).pattern, lineSep="\n")
+            lines = files.select(F.lit(name), F.regexp_replace("value", r"\r\z", ""), place)
+            return materialize(lines.toDF("file_name", "line", "place"))
         except (PySparkException, Py4JJavaError) as error:
             log.warning("cannot read %s at %s: %s", name, paths[name], str(error).splitlines()[0])
-            return small_table(spark, [(name, "")], _text_schema(["file_name", "body"]))
+            return None
 
-    return reduce(DataFrame.union, map(read, paths))
+    empty_lines = small_table(spark, [(name, "") for name in paths], "file_name string, line string")
+    empty_lines = empty_lines.withColumn("place", F.lit(None).cast(_PLACE))
+    return reduce(DataFrame.union, (lines for lines in map(read, paths) if lines is not None), empty_lines)
 
 
 def read_method_folders(spark: SparkSession, path: str, length: int) -> DataFrame:
