@@ -81,3 +81,24 @@ def test_silhouette_from_moments_matches_all_pairwise_distances():
         b = min(distances[labels == other].mean() for other in range(3) if other != own)
         expected += (b - a) / max(a, b)
     assert clustering.silhouette_sum(distinct, weights, centres, moments) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("n_points", [5, 900])
+def test_candidates_are_the_same_however_the_points_are_cut_into_batches(n_points):
+    chance = np.random.default_rng(3)
+    ids = chance.integers(2**63, size=n_points, dtype="u8")
+    rows = chance.normal(size=(n_points, 2)), np.ones(n_points), ids
+    whole, head, tail = (
+        clustering.draw_candidates(np.zeros((1, 2)), 16, 0, *(column[part] for column in rows))
+        for part in (slice(None), slice(3), slice(3, None))
+    )
+    merged = clustering.better_draws(16, head.ravel(), tail.ravel()).reshape(16, -1)
+    assert np.array(sorted(merged.tolist())) == pytest.approx(np.array(sorted(whole.tolist())))
+    assert (whole[:, 0] >= 0).sum() == min(n_points, 16)
+
+
+def test_candidates_are_drawn_by_weight_times_squared_distance():
+    points, weights = np.array([[0.0], [1.0], [-1.0], [2.0]]), np.array([9.0, 1.0, 3.0, 1.0])
+    ids = np.random.default_rng(4).integers(2**63, size=(4000, 4), dtype="u8")
+    drawn = [clustering.draw_candidates(np.zeros((1, 1)), 1, 0, points, weights, own)[0, 1] for own in ids]
+    assert (points == drawn).mean(axis=1) == pytest.approx([0, 1 / 8, 3 / 8, 4 / 8], abs=0.03)

@@ -8,6 +8,7 @@ from tests.comparison import assert_same_rows, defined_rows
 from tests.made_up import LAST_DAY, awkward_tables, date, event, read_csv, write_tables
 from viewloom import limits
 from viewloom.errors import InsufficientDataError
+from viewloom.operators.distributed.folding import Passes
 from viewloom.operators.evaluating.agreement import agreement
 from viewloom.operators.modelling.kmeans import KMeans
 from viewloom.operators.modelling.personas import CARD_TRAITS
@@ -88,6 +89,14 @@ def test_every_start_sees_every_point_however_partial_sums_are_gathered(many_poi
     assert kmeans.fit([5])[0].centres == pytest.approx(direct.centres)
 
 
+@pytest.mark.parametrize("k", [2, 40])
+def test_seeding_takes_four_passes_whatever_the_number_of_clusters(many_points, monkeypatch, k):
+    fold, passes = Passes.fold, []
+    monkeypatch.setattr(Passes, "fold", lambda *arguments: passes.append(1) or fold(*arguments))
+    (clustering,) = many_points[1].fit([k], starts=3, max_passes=1)
+    assert (len(passes), clustering.k, clustering.n_rows) == (4 + 1, k, 12_000)
+
+
 def test_a_fit_that_is_cut_short_says_so(many_points, caplog):
     (clustering,) = many_points[1].fit([3], max_passes=1)
     assert not clustering.has_converged

@@ -3,9 +3,13 @@
 import numpy as np
 import pyarrow as pa
 
-from viewloom.kernels.arrays import numbers
+from viewloom.kernels.arrays import numbers, strides
 
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+_MAX_STEPS = 100
+
+# Points that are drawn for each new centre of a start. The one that helps most is taken.
+_RIVAL_SEEDS = 4
 
 
 def weighted_points(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,34 +65,60 @@ def silhouette_sum(
 
 
 def draw_candidates(
-    centres: np.ndarray, n_candidates: int, points: np.ndarray, weights: np.ndarray, ids: np.ndarray
+    known: np.ndarray, n_draws: int, stream: int, points: np.ndarray, weights: np.ndarray, ids: np.ndarray
 ) -> np.ndarray:
-    """For each start with its ``centres`` so far, some lotteries: the winning ticket and its point.
+    """The ``n_draws`` highest tickets of a lottery, each before its point. Unused rows have ticket -1.
 
-    A ticket is a point's odds, weight times squared distance to the nearest centre, divided by an
-    exponential variate. The highest ticket of any number of batches wins in proportion to the odds.
+    A ticket is a point's odds, weight times squared distance to the nearest ``known`` candidate, divided
+    by an exponential variate. The highest tickets of any number of batches are a draw by those odds.
     """
-    draws, first_stream = [], centres.shape[1] * len(centres) * n_candidates
-    for own in centres:
-        odds = weights * _squared_distances(own, points).min(axis=0) if len(own) else weights
-        for _ in range(n_candidates):
-            tickets = odds / -np.log(_uniform(ids, first_stream + len(draws)))
-            draws.append([tickets.max(), *points[tickets.argmax()]])
-    return np.array(draws)
+    gaps = np.concatenate([_squared_distances(known, some).min(axis=0) for some in _slices(points, known)])
+    tickets = weights * gaps / -np.log(_uniform(ids, stream))
+    unused = np.full((n_draws, 1 + points.shape[1]), -1.0)
+    return _highest(n_draws, np.vstack([np.column_stack([tickets, points]), unused]))
 
 
 def better_draws(n_draws: int, some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    some, others = some.reshape(n_draws, -1), others.reshape(n_draws, -1)
-    return np.where(some[:, :1] >= others[:, :1], some, others).ravel()
+    return _highest(n_draws, np.concatenate([some, others]).reshape(2 * n_draws, -1)).ravel()
 
 
-def costs_with(
-    centres: np.ndarray, candidates: np.ndarray, points: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """For each start and candidate: the sum of squared distances if it joined the start's centres."""
-    gaps = (_squared_distances(own, points).min(axis=0, initial=np.inf) for own in centres)
-    reaches = (_squared_distances(own, points) for own in candidates)
-    return np.array([np.minimum(gap, reach) @ weights for gap, reach in zip(gaps, reaches)])
+def cell_moments(candidates: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """:func:`cluster_moments` for hundreds of centres."""
+    cells = np.concatenate([nearest_centre(some, candidates) for some in _slices(points, candidates)])
+    sums = (np.bincount(cells, moment, len(candidates)) for moment in point_moments(points, weights).T)
+    return np.column_stack(list(sums))
+
+
+def greedy_seeds(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """``k`` of the points by greedy k-means++. The first is left to chance, so that starts differ."""
+    seeds, gaps, odds = [], np.inf, weights
+    for _ in range(k):
+        tickets = odds / random.exponential(size=(_RIVAL_SEEDS if seeds else 1, len(points)))
+        rivals = points[tickets.argmax(axis=1)]
+        left = np.minimum(gaps, _squared_distances(rivals, points))
+        best = (left @ weights).argmin()
+        seeds.append(rivals[best])
+        gaps, odds = left[best], weights * left[best]
+    return np.array(seeds)
+
+
+def settled_centres(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Where Lloyd's algorithm takes the centres on a few points. Sorted, so that equal ends look equal."""
+    moments = point_moments(points, weights)
+    for _ in range(_MAX_STEPS):
+        sums = cluster_moments(points, moments, centres)
+        if not sums[:, 0].all() or np.array_equal(means_of(sums), centres):
+            break
+        centres = means_of(sums)
+    return centres[np.lexsort(centres.round(6).T)]
+
+
+def _highest(n_draws: int, draws: np.ndarray) -> np.ndarray:
+    return draws[np.argpartition(-draws[:, 0], n_draws - 1)[:n_draws]]
+
+
+def _slices(points: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    return [points[stride] for stride in strides(len(points), len(centres))]
 
 
 def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """k-means for several k and many random starts, all of which share every pass over the data.
 
 Spark ML fits one k from one start at a time, so 20 starts for each of six k would read the data
-thousands of times. Here two passes add one greedy k-means++ centre to every start, and one takes a
-step of Lloyd's algorithm for every start and k. All are seeded, moved and judged on all rows.
+thousands of times. Here four passes of k-means|| (Bahmani et al., 2012) seed all starts for any k: they
+draw candidates far from the earlier ones, and sum every row into the cell of its nearest candidate.
+Each further pass takes a step of Lloyd's algorithm for every start and k, on all rows.
 """
 
 import logging
@@ -19,10 +20,12 @@ from viewloom.functions.numeric import SCORE_DECIMALS, compared, linear_form
 from viewloom.functions.randomness import DEFAULT_SEED, random_key
 from viewloom.kernels.clustering import (
     better_draws,
-    costs_with,
+    cell_moments,
     draw_candidates,
+    greedy_seeds,
     inertia_of,
     means_of,
+    settled_centres,
     silhouette_sum,
     stacked_moments,
     weighted_points,
@@ -37,8 +40,9 @@ RANDOM_STARTS = 20
 MAX_PASSES = 300
 SILHOUETTE_DISTANCE = "squared_euclidean"
 
-# Points that are drawn for each new centre of a start. The one that helps most is taken.
-_CANDIDATES = 4
+# Rounds of k-means||, and the least number of candidates that each draws.
+_SEEDING_ROUNDS = 3
+_DRAWS = 512
 
 # A step moves each centre this many times the way to its mean. Any factor below 2 lowers the inertia.
 _OVER_RELAXATION = 1.5
@@ -57,6 +61,7 @@ class Clustering:
     columns: Sequence[str]
     centres: np.ndarray
     moments: np.ndarray
+    n_moves: int
 
     @property
     def k(self) -> int:
@@ -81,8 +86,9 @@ class Clustering:
 
     @property
     def has_converged(self) -> bool:
+        """Seeds come from whole cells, so they never count as final before single rows have moved them."""
         gain = self.moments[:, 0] @ ((self.means - self.centres.round(SCORE_DECIMALS)) ** 2).sum(axis=1)
-        return bool(gain <= _TOLERANCE * self.inertia)
+        return bool(self.n_moves and gain <= _TOLERANCE * self.inertia)
 
     def cluster_id(self) -> Column:
         """The number, from 0, of a row's nearest centre."""
@@ -99,7 +105,7 @@ class KMeans:
     """Clusters the rows of a table on numeric columns with mean 0. Random draws are hashes of ``key``."""
 
     def __init__(self, rows: DataFrame, key: str, columns: Sequence[str], seed: int = DEFAULT_SEED):
-        self._columns = tuple(columns)
+        self._columns, self._seed = tuple(columns), seed
         # Equal rows, such as those of all inactive users, become one weighted point.
         points = rows.groupBy(*(compared(column).alias(column) for column in columns))
         points = points.agg(F.count("*").alias("_weight"), F.min(random_key(key, seed=seed)).alias("_id"))
@@ -114,11 +120,9 @@ class KMeans:
         Starts that are still moving after ``max_passes`` compete as they stand, with a warning.
         """
         ks = sorted(set(ks))
-        seeds = self._seeds(ks[-1], starts)
-        moving = {(k, start): seeds[start, :k] for k in ks for start in range(starts)}
-        fitted = {}
-        for _ in range(max_passes):
-            stepped = zip(moving, self._assign(list(moving.values())))
+        moving, fitted = dict(enumerate(self._seeds(ks, starts))), {}
+        for n_moves in range(max_passes):
+            stepped = zip(moving, self._assign(list(moving.values()), n_moves))
             complete = {trial: found for trial, found in stepped if found.moments[:, 0].all()}
             fitted |= complete
             moving = {trial: fit.moved_centres for trial, fit in complete.items() if not fit.has_converged}
@@ -139,34 +143,39 @@ class KMeans:
         )
         return [_stable(value / clustering.n_rows) for value, clustering in zip(sums, clusterings)]
 
-    def _seeds(self, k: int, starts: int) -> np.ndarray:
-        """``k`` centres for each start. Their first few are just as good a start for a smaller k."""
+    def _seeds(self, ks: Sequence[int], starts: int) -> list[np.ndarray]:
+        """Centres for each k and start, from clustering the cells. Starts that end alike are listed once."""
         n_points = self._points.count()
-        if n_points < k:
+        if n_points < ks[-1]:
             raise InsufficientDataError(
-                f"{k} clusters need as many distinct profiles, but there are only {n_points}"
+                f"{ks[-1]} clusters need as many distinct profiles, but there are only {n_points}"
             )
-        centres = np.empty((starts, 0, len(self._columns)))
-        for _ in range(k):
-            centres = np.concatenate([centres, self._next_centres(centres)], axis=1)
-        return centres
-
-    def _next_centres(self, centres: np.ndarray) -> np.ndarray:
-        # The first centre is left to chance, so that the starts differ.
-        starts, n = len(centres), _CANDIDATES if centres.size else 1
-        draws = self._over_points(partial(draw_candidates, centres, n), partial(better_draws, starts * n))
-        candidates = draws.reshape(starts, n, -1)[:, :, 1:]
-        if n == 1:
-            return candidates
-        costs = self._over_points(lambda points, weights, _: costs_with(centres, candidates, points, weights))
-        best = np.reshape([_stable(cost) for cost in costs], (starts, n)).argmin(axis=1)
-        return candidates[np.arange(starts), best, None]
-
-    def _assign(self, proposals: list[np.ndarray]) -> list[Clustering]:
+        cells, seeds = self._cells(max(_DRAWS, 2 * ks[-1])), {}
+        for random in np.random.default_rng(self._seed % 2**64).spawn(starts):
+            # The first few seeds are just as good a start for a smaller k.
+            first = greedy_seeds(*cells, ks[-1], random)
+            for k in ks:
+                centres = settled_centres(*cells, first[:k]).round(SCORE_DECIMALS)
+                seeds[centres.tobytes()] = centres
+        return list(seeds.values())
+
+    def _cells(self, n_draws: int) -> tuple[np.ndarray, np.ndarray]:
+        """The mean and the number of the rows that are nearest to each candidate."""
+        candidates = np.zeros((1, len(self._columns)))
+        for stream in range(_SEEDING_ROUNDS):
+            lottery = partial(draw_candidates, candidates, n_draws, stream)
+            draws = self._over_points(lottery, partial(better_draws, n_draws)).reshape(n_draws, -1)
+            candidates = np.unique(np.vstack([candidates, draws[draws[:, 0] >= 0, 1:]]), axis=0)
+        sums = self._over_points(lambda points, weights, _: cell_moments(candidates, points, weights))
+        moments = sums.reshape(len(candidates), -1)
+        moments = moments[moments[:, 0] > 0]
+        return means_of(moments).round(SCORE_DECIMALS), moments[:, 0]
+
+    def _assign(self, proposals: list[np.ndarray], n_moves: int) -> list[Clustering]:
         sums = self._over_points(lambda points, weights, _: stacked_moments(points, weights, proposals))
         ends = np.cumsum([len(centres) for centres in proposals])
         moments = np.split(sums.reshape(ends[-1], -1), ends[:-1])
-        return [Clustering(self._columns, *clustering) for clustering in zip(proposals, moments)]
+        return [Clustering(self._columns, *clustering, n_moves) for clustering in zip(proposals, moments)]
 
     def _over_points(self, figures: Callable[..., np.ndarray], combine: Callable = np.add) -> np.ndarray:
         """Combine the flat arrays of one size that ``figures(points, weights, ids)`` gives per batch."""
