@@ -1,11 +1,19 @@
 """The multi-pattern search finds what trying every window at every word finds."""
 
+import pickle
 import re
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_odd_texts
-from viewloom.llm.decontamination import INDEX_BYTES, benchmark_overlap, drop_contaminated
+from viewloom.llm.decontamination import (
+    INDEX_BYTES,
+    affordable_index_bytes,
+    benchmark_overlap,
+    drop_contaminated,
+)
+from viewloom.llm.kernels.wu_manber import BenchmarkIndex
 from viewloom.sources.literals import small_table
 
 
@@ -61,3 +69,35 @@ def test_exactly_the_documents_with_a_hit_are_dropped(spark, configure, index_by
     configure({INDEX_BYTES.key: index_bytes})
     kept = drop_contaminated(documents(spark, texts), small_table(spark, items, "item_id long, text string"))
     assert by_id(kept, "text") == {at: text for at, text in texts.items() if at not in (1, 3, -5)}
+
+
+@pytest.mark.parametrize(
+    ("executor", "driver", "megabytes"),
+    [
+        ({"memory": "480g"}, "64g", 4),
+        ({"cores": "2", "memory": "1800m"}, "64g", 4),
+        ({"cores": "4", "memory": "30g"}, "64g", 16),
+        ({"cores": "4", "memory": "30g", "memoryOverheadFactor": "0.4"}, "64g", 64),
+        ({"cores": "4", "memoryOverhead": "6144"}, "64g", 32),
+        ({"cores": "4", "memoryOverhead": "1g", "pyspark.memory": "12GB"}, "64g", 64),
+        ({"cores": "4", "pyspark.memory": "12g"}, "960m", 20),
+        ({"cores": "1", "pyspark.memory": "1t"}, "64g", 128),
+    ],
+)
+def test_an_index_is_as_large_as_workers_and_driver_can_hold(executor, driver, megabytes):
+    settings = {f"spark.executor.{name}": value for name, value in executor.items()}
+    assert affordable_index_bytes(settings | {"spark.driver.memory": driver}) == megabytes * 2**20
+
+
+@pytest.mark.parametrize("window", [10, 50])
+def test_an_index_holds_no_copy_of_each_window(window):
+    texts = [prose(at, 500) for at in range(200)]
+    index = BenchmarkIndex(pa.array(map(str, range(200))), pa.array(texts), window)
+    assert len(pickle.dumps(index)) <= 8 * sum(map(len, texts))
+
+
+def test_an_instruction_that_all_items_repeat_names_them_all():
+    ids = [str(at) for at in range(3000)]
+    index = BenchmarkIndex(pa.array(ids), pa.array([f"pick one pick one pick one q{at}" for at in ids]), 3)
+    found = index.scan(pa.array(["so pick one pick", "pick one q7", "pick one"]))
+    assert found["item_ids"].to_pylist() == [ids, ["7"], []]

@@ -1,6 +1,7 @@
 """Finding passages of benchmark items in a corpus, so that a model is not trained on its tests."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
@@ -14,13 +15,17 @@ from viewloom.limits import Limit
 from viewloom.llm.documents import DOC, TEXT, texts_of, where_text, without
 from viewloom.llm.kernels.batches import in_chunks
 from viewloom.llm.kernels.wu_manber import BenchmarkIndex
-from viewloom.llm.runtime import share
+from viewloom.llm.runtime import model_memory, share
 from viewloom.operators.distributed.ordering import in_order
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import require_columns
 
 # Bytes of benchmark items that are indexed and broadcast at once. More take more passes.
 INDEX_BYTES = Limit("spark.viewloom.maxBenchmarkBytes", 2**22)
+_LARGEST_INDEX_BYTES = 2**27
+
+# Building or unpacking an index takes about 13 bytes per byte of prose, and 45 if all words are one letter.
+_MEMORY_PER_BYTE = 48
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -56,12 +61,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return where_text(docs, lambda texts: numbers(index.value.scan(texts)["hit_words"].value_lengths()) == 0)
 
 
+def affordable_index_bytes(settings: Mapping[str, str]) -> int:
+    """The bytes of benchmark items per scan that a cluster's memory allows: from 4 to 128 MB."""
+    return min(max(model_memory(settings) // _MEMORY_PER_BYTE, INDEX_BYTES.default), _LARGEST_INDEX_BYTES)
+
+
 def _bounded_parts(benchmark: DataFrame) -> list[DataFrame]:
     """The items in parts that exceed the size of an index by one item at most."""
     require_columns(benchmark, ["item_id", TEXT], "benchmark")
     items = benchmark.select(F.col("item_id").cast("string"), F.col(TEXT).cast("string"))
     items = items.where(F.col(TEXT) != "").withColumn("size", F.octet_length(F.concat_ws("", *items.columns)))
-    limit = INDEX_BYTES.of(items)
+    affordable = affordable_index_bytes(dict(items.sparkSession.sparkContext.getConf().getAll()))
+    limit = replace(INDEX_BYTES, default=affordable).of(items)
     if (items.agg(F.sum("size")).first()[0] or 0) <= limit:
         return [items]
     lined_up = in_order(items, ["item_id", TEXT], "position", running={"end": "size"})

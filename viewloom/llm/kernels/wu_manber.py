@@ -4,40 +4,53 @@ import numpy as np
 import pyarrow as pa
 
 from viewloom.kernels.arrays import Values, numbers, places, whole
-from viewloom.llm.kernels.batches import lists, members, offsets_of, words_of
+from viewloom.llm.kernels.batches import lists, members, words_of
 
 _BLOCK_WORDS = 2
 _LANE_WORDS = 256
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# A shift table has at least eight slots per pattern, and at least this many bits of address.
+_LEAST_SLOT_BITS = 18
+
 
 class PatternTable:
-    """Shift table and suffix buckets for distinct patterns of one length, given as rows."""
-
-    def __init__(self, patterns: np.ndarray):
-        self.patterns = patterns
-        self.length = patterns.shape[1]
-        self._block = min(_BLOCK_WORDS, self.length)
-        self._slot_bits = len(patterns).bit_length() + 5
-        farthest = self.length - self._block + 1
+    """Shift table and suffix buckets for the runs of ``length`` words that begin at ``starts``.
+
+    The runs overlap, so a pattern is only a place among the words. Equal runs are one pattern, which
+    lists all their ``owners``.
+    """
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int):
+        self.length, self._words, self._block = length, words, min(_BLOCK_WORDS, length)
+        self._slot_bits = max(len(starts).bit_length() + 3, _LEAST_SLOT_BITS)
+        farthest = length - self._block + 1
         self._shift = np.full(2**self._slot_bits, farthest, np.min_scalar_type(farthest))
         for shift in reversed(range(farthest)):
-            end = self.length - shift
-            self._shift[self._slots(patterns[:, end - self._block : end])] = shift
-        keys = self._bucket_keys(patterns)
-        self._by_bucket = np.argsort(keys)
-        self._keys = keys[self._by_bucket]
+            self._shift[self._slots(words, starts + (length - shift))] = shift
+        keys = self._bucket_keys(words, starts)
+        by_bucket = np.argsort(keys, kind="stable")
+        keys, starts, owners = keys[by_bucket], starts[by_bucket], owners[by_bucket]
+        is_first, twins = np.ones(len(keys), bool), np.flatnonzero(keys[1:] == keys[:-1])
+        is_first[twins + 1] = ~self._equal(words, starts[twins], starts[twins + 1])
+        is_listed = is_first | np.append(True, owners[1:] != owners[:-1])
+        self._keys, self._starts, self._owners = keys[is_first], starts[is_first], owners[is_listed]
+        self._first_owner = np.flatnonzero(np.append(is_first[is_listed], True)).astype(np.int32)
 
     def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start of every occurrence, and the pattern that occurs there."""
         starts = self._stops(words) - self.length
-        windows = words[starts[:, None] + np.arange(self.length)]
-        keys = self._bucket_keys(windows)
+        keys = self._bucket_keys(words, starts)
         first, end = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-        window, place = members(end - first)
-        pattern = self._by_bucket[first[window] + place]
-        equal = (windows[window] == self.patterns[pattern]).all(axis=1)
-        return starts[window[equal]], pattern[equal]
+        stop, place = members(end - first)
+        starts, pattern = starts[stop], first[stop] + place
+        equal = self._equal(words, starts, self._starts[pattern])
+        return starts[equal], pattern[equal]
+
+    def owners_of(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every owner of each of some patterns: the pattern's place among them, and the owner."""
+        match, place = members(self._first_owner[patterns + 1] - self._first_owner[patterns])
+        return match, self._owners[self._first_owner[patterns[match]] + place]
 
     def _stops(self, words: np.ndarray) -> np.ndarray:
         """The places where a pattern may end. One cursor per lane of the text skips the others."""
@@ -45,20 +58,27 @@ class PatternTable:
         lane_ends = np.minimum(cursors + _LANE_WORDS, len(words) + 1)
         stops = [cursors[:0]]
         while len(cursors):
-            shift = self._shift[self._slots(words[cursors[:, None] + np.arange(-self._block, 0)])]
+            shift = self._shift[self._slots(words, cursors)]
             stops.append(cursors[shift == 0])
             cursors = cursors + np.maximum(shift, 1)
             running = cursors < lane_ends
             cursors, lane_ends = cursors[running], lane_ends[running]
         return np.concatenate(stops)
 
-    def _slots(self, blocks: np.ndarray) -> np.ndarray:
-        return (_hash(blocks) >> np.uint64(64 - self._slot_bits)).astype(np.int64)
+    def _equal(self, words: np.ndarray, starts: np.ndarray, own_starts: np.ndarray) -> np.ndarray:
+        equal = np.ones(len(starts), bool)
+        for at in range(self.length):
+            equal &= words[starts + at] == self._words[own_starts + at]
+        return equal
+
+    def _slots(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        hashes = _hash(words, ends - self._block, self._block)
+        return (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
-    def _bucket_keys(self, windows: np.ndarray) -> np.ndarray:
+    def _bucket_keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The bucket of the last block, then a hash of the prefix by which a bucket is sorted."""
-        prefix = (_hash(windows[:, : -self._block]) >> np.uint64(32)).astype(np.int64)
-        return self._slots(windows[:, -self._block :]) << 32 | prefix
+        prefix = (_hash(words, starts, self.length - self._block) >> np.uint64(32)).view(np.int64)
+        return self._slots(words, starts + self.length) << 32 | prefix
 
 
 class BenchmarkIndex:
@@ -74,12 +94,10 @@ class BenchmarkIndex:
         self._vocabulary, codes, sizes = coded.dictionary, numbers(coded.indices), np.diff(offsets)
         lengths = np.minimum(sizes, window)
         self._tables = []
-        for length in np.unique(lengths[lengths > 0]):
-            item, place = members((lengths == length) * (sizes - length + 1))
-            windows = codes[(offsets[item] + place)[:, None] + np.arange(length)]
-            patterns, pattern = np.unique(windows, axis=0, return_inverse=True)
-            pattern, item = _distinct_pairs(pattern.ravel(), item)
-            self._tables.append((PatternTable(patterns), offsets_of(np.bincount(pattern)), item))
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            n_windows = (lengths == length) * (sizes - length + 1)
+            item, place = (part.astype(np.int32) for part in members(n_windows))
+            self._tables.append(PatternTable(codes, offsets.astype(np.int32)[item] + place, item, length))
 
     def scan(self, texts: Values) -> dict[str, pa.Array]:
         """Per text: ``n_words``, the places of its ``hit_words`` and the ``item_ids`` found in it."""
@@ -87,14 +105,14 @@ class BenchmarkIndex:
         codes = places(words, self._vocabulary)
         hit = np.zeros(len(codes), bool)
         found = [np.empty((2, 0), np.int64)]
-        for table, item_offsets, items in self._tables:
+        for table in self._tables:
             start, pattern = table.search(codes)
             text = np.searchsorted(offsets, start, side="right") - 1
             inside = start + table.length <= offsets[text + 1]
             hit[start[inside, None] + np.arange(table.length)] = True
             text, pattern = _distinct_pairs(text[inside], pattern[inside])
-            match, place = members(item_offsets[pattern + 1] - item_offsets[pattern])
-            found.append(np.stack([text[match], items[item_offsets[pattern[match]] + place]]))
+            match, item = table.owners_of(pattern)
+            found.append(np.stack([text[match], item]))
         text, item = _distinct_pairs(*np.hstack(found))
         hits = np.flatnonzero(hit)
         bounds = np.searchsorted(hits, offsets)
@@ -105,10 +123,11 @@ class BenchmarkIndex:
         }
 
 
-def _hash(rows: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(rows), np.uint64)
-    for column in rows.T:
-        hashes = (hashes + column.astype(np.uint64)) * _ODD_MULTIPLIER
+def _hash(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for at in range(length):
+        hashes += words[starts + at].astype(np.uint64)
+        hashes *= _ODD_MULTIPLIER
     return hashes
 
 

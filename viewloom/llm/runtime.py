@@ -1,6 +1,8 @@
 """Handing models and small tables to tasks, and storing the result of a step that shuffles much."""
 
 import pickle
+import re
+from collections.abc import Mapping
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,27 @@ def settle(df: DataFrame) -> DataFrame:
         conf.unset(_SHUFFLE_CLEANUP)
 
 
+def model_memory(settings: Mapping[str, str]) -> int:
+    """Bytes that both the driver and each Python worker have under these Spark settings.
+
+    An executor's workers share what it has beside its heap. Unless its cores are set, their number is
+    unknown, and the answer is 0.
+    """
+    if "spark.executor.cores" not in settings:
+        return 0
+    n_workers = int(settings["spark.executor.cores"]) // int(settings.get("spark.task.cpus", 1))
+    heap, driver = (_bytes(settings.get(f"spark.{role}.memory", "1g")) for role in ("executor", "driver"))
+    chosen = settings.get("spark.executor.pyspark.memory") or settings.get("spark.executor.memoryOverhead")
+    by_default = int(heap * float(settings.get("spark.executor.memoryOverheadFactor", 0.1)))
+    return min((_bytes(chosen) if chosen else by_default) // max(n_workers, 1), driver)
+
+
+def _bytes(size: str) -> int:
+    """A size of memory as Spark writes it, in MiB if it has no unit."""
+    number, unit = re.match(r"\s*(\d+)([bkmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "m")
+
+
 class _WithCode:
     """Unpickles as the model itself. A broadcast alone would only name the model's class."""
 
