@@ -34,13 +34,18 @@ class ChainModel:
 
     @classmethod
     def fit(cls, batches: Sequence[Examples], epochs: int) -> "ChainModel":
-        """Raise the penalised log-likelihood of the tags by AdaGrad, one step per batch."""
+        """A model that has learnt only from these batches."""
         model = cls(np.zeros((2**SLOT_BITS, len(TAGS)), np.float32), np.zeros((len(TAGS), len(TAGS))))
         # Spans are rare and start at their beginning. Learning that would use up the largest steps.
         model.transitions[OUTSIDE] = 0, -4, -20
-        parameters = model.weights, model.transitions
+        return model.taught(list(batches) * epochs)
+
+    def taught(self, batches: Iterable[Examples]) -> "ChainModel":
+        """A copy whose penalised log-likelihood of the tags is raised by AdaGrad, one step per batch."""
+        parameters = self.weights.copy(), self.transitions.copy()
+        model = ChainModel(*parameters)
         squares = [np.ones_like(values) for values in parameters]
-        for examples in list(batches) * epochs:
+        for examples in batches:
             slots, *gradients = model.gradient(examples)
             for values, sums, rows, gradient in zip(parameters, squares, (slots, TAGS), gradients):
                 gradient -= _PENALTY * values[rows]

@@ -24,6 +24,7 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _PASSAGE_CHARS = 240
 _EXAMPLES_PER_STEP = 100
 _EPOCHS = 4
+_CHAIN_TOKENS = 512
 
 # Small enough for the many arrays of a chunk's features to stay in the processor's cache.
 _CHUNK_BYTES = 2**18
@@ -46,7 +47,7 @@ def fit_secret_tagger(
     whole_words = pc.replace_substring_regex(sample, r"\A\S*\s|\s\S*\z", "").to_pylist()
     examples = [*planted_examples(whole_words, n_examples, seed), *labelled]
     shuffled = (examples[at] for at in np.random.default_rng(seed).permutation(len(examples)))
-    batches = map(_tagged, iter(lambda: list(islice(shuffled, _EXAMPLES_PER_STEP)), []))
+    batches = map(tagged_chains, iter(lambda: list(islice(shuffled, _EXAMPLES_PER_STEP)), []))
     return ChainModel.fit([batch for batch in batches if len(batch.tags)], _EPOCHS)
 
 
@@ -90,22 +91,25 @@ def secrets_in(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
-def _reaches(spans: Sequence[Span]) -> tuple[np.ndarray, np.ndarray]:
-    """The spans' starts in order, and how far the first 0, 1, 2 and so on of them reach."""
-    starts, ends = np.array(sorted(span[1:] for span in spans)).T
-    return starts.copy(), np.maximum.accumulate(np.append(0, ends))
-
-
-def _tagged(examples: Sequence[Example]) -> Examples:
+def tagged_chains(examples: Sequence[Example]) -> Examples:
+    """The features and tags of all tokens. A long text is several chains, parted outside its secrets."""
     tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
     every = np.arange(len(tokens.starts))
-    _, starts, ends = tokens.located(every, every)
+    text, starts, ends = tokens.located(every, every)
     tags = np.full(len(every), OUTSIDE)
-    for (_, spans), first, stop in zip(examples, tokens.offsets, tokens.offsets[1:]):
+    for (_, spans), own in zip(examples, map(slice, tokens.offsets, tokens.offsets[1:])):
         for start, end in spans:
-            covered = first + np.flatnonzero((starts[first:stop] < end) & (ends[first:stop] > start))
+            covered = every[own][ends[own].searchsorted(start, "right") : starts[own].searchsorted(end)]
             tags[covered], tags[covered[:1]] = INSIDE, BEGIN
-    return Examples(np.array(list(tokens.features()), np.int32), tags, tokens.offsets)
+    is_free = (tags == OUTSIDE) & (np.roll(tags, 1) == OUTSIDE)
+    cuts = np.flatnonzero(is_free & ((every - tokens.offsets[text]) % _CHAIN_TOKENS == 0))
+    return Examples(np.array(list(tokens.features()), np.int32), tags, np.union1d(tokens.offsets, cuts))
+
+
+def _reaches(spans: Sequence[Span]) -> tuple[np.ndarray, np.ndarray]:
+    """The spans' starts in order, and how far the first 0, 1, 2 and so on of them reach."""
+    starts, ends = np.array(sorted(span[1:] for span in spans)).T
+    return starts.copy(), np.maximum.accumulate(np.append(0, ends))
 
 
 def _redacted(text: str, spans: Sequence[Span], replacement: str) -> str:
