@@ -10,6 +10,7 @@ from viewloom.limits import BROADCAST_ITEMS
 from viewloom.plans.definitions import definition
 from viewloom.plans.streams.jobs import stream_closed_windows
 from viewloom.sources.filesystem import Location
+from viewloom.sources.tables import Tables
 from viewloom.streaming.closed_windows import ClosedWindows
 
 MONTH_END = FIRST_DAY - FIRST_DAY % 24 + 23
@@ -70,5 +71,16 @@ def test_a_closed_window_is_never_rewritten_and_reports_what_came_late(spark, tm
     assert [row["n_late"] for row in read_csv(tmp_path / "reports/late_views")] == ["1"]
 
 
+def test_a_backlog_is_logged_beyond_the_batches_that_spark_remembers(spark, tmp_path, configure):
+    configure({"spark.sql.streaming.numRecentProgressUpdates": 4})
+    deliver(tmp_path / "in", content_metadata=ITEMS)
+    for at in range(6):
+        deliver(tmp_path / "in", content_views=[view(at, "a", "short", 3, MONTH_END)])
+    tables = Tables(spark, str(tmp_path / "in"))
+    windows = ClosedWindows(Location(spark, str(tmp_path / "stream")), tables.catalogue)
+    windows.catch_up(tables.read_stream("content_views", files_per_batch=1))
+    assert sorted(batch.batch_id for batch in windows.progress().collect() if batch.n_read) == [*range(6)]
+
+
 def test_an_empty_log_closes_no_window(spark, empty_dir):
     assert stream_closed_windows(spark, empty_dir).collect() == []

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from viewloom.columns import DAY, ITEM, PUBLISHER
 from viewloom.functions.calendar import DAYS_PER_MONTH, DAYS_PER_YEAR, day_number
@@ -28,6 +29,8 @@ _FIRST_DAY = -(2**31) * DAYS_PER_YEAR - DAYS_PER_YEAR
 # Parts into which the views of one item are split when the catalogue is too large to broadcast.
 _SALTS = 16
 
+_POLL_SECONDS = 0.5
+
 _FIGURES = f"{PUBLISHER} string, {WINDOW_END} long, n_counted long, n_engaged long"
 _PROGRESS = "batch_id long, n_read long, n_too_late long, n_remembered long, n_open long, state_bytes long"
 
@@ -66,14 +69,11 @@ class ClosedWindows:
 
     def catch_up(self, views: DataFrame) -> None:
         """Process what has arrived, and log the state's size after each batch."""
-        query = self.start(views)
-        query.awaitTermination()
         rows = []
-        for batch in query.recentProgress:
-            if batch.stateOperators:
-                windows, ids = batch.stateOperators
-                sizes = ids.numRowsTotal, windows.numRowsTotal, ids.memoryUsedBytes + windows.memoryUsedBytes
-                rows.append((batch.batchId, batch.numInputRows, ids.numRowsDroppedByWatermark, *sizes))
+        for batch in _all_batches(self.start(views)):
+            windows, ids = batch.stateOperators
+            sizes = ids.numRowsTotal, windows.numRowsTotal, ids.memoryUsedBytes + windows.memoryUsedBytes
+            rows.append((batch.batchId, batch.numInputRows, ids.numRowsDroppedByWatermark, *sizes))
         logged = small_table(self._spark, rows, _PROGRESS).coalesce(1)
         logged.write.mode("append").parquet((self._folder / "progress").path)
 
@@ -105,6 +105,17 @@ class ClosedWindows:
         return views.join(salted, [ITEM, "salt"], "left")
 
 
+def _all_batches(query: StreamingQuery) -> list[StreamingQueryProgress]:
+    """Wait for a query to end. Spark remembers only its latest batches, so they are noted on the way."""
+    batches, has_ended = {}, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_POLL_SECONDS)
+        for batch in query.recentProgress:
+            if batch.stateOperators:
+                batches.setdefault(batch.batchId, batch)
+    return list(batches.values())
+
+
 def _time() -> Column:
     return F.timestamp_seconds(F.col(DAY) - _FIRST_DAY)
 
