@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, run_sql
 from viewloom.errors import ParameterError
-from viewloom.llm.hard_negatives import BAND_COMPONENTS, mine_hard_negatives
-from viewloom.llm.jobs import hard_negatives, read_table
+from viewloom.llm import hard_negatives as mining
+from viewloom.llm.hard_negatives import BAND_COMPONENTS, TREE_COPIES, mine_hard_negatives
+from viewloom.llm.jobs import definition, hard_negatives, read_table
 from viewloom.llm.kernels.cover_tree import BASE, CoverTree
 from viewloom.llm.kernels.shortlists import Shortlists
 from viewloom.sources.literals import small_table
@@ -71,8 +73,29 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
 
 def test_the_job_covers_the_supplied_table(spark, medium_dir):
     rows = read_table(spark, medium_dir, "embeddings").collect()
-    found = sorted(map(tuple, hard_negatives(spark, medium_dir, anchors="label = 3").collect()))
+    mined = hard_negatives(spark, medium_dir, anchors="label = 3")
+    found = sorted(map(tuple, mined.collect()))
     assert found == plain_triplets(rows, {row.vec_id for row in rows if row.label == 3}.__contains__)
+    chosen = "anchor_id IN (SELECT vec_id FROM embeddings WHERE label = 3)"
+    assert_same_rows(mined, run_sql(medium_dir, f"FROM (\n{definition('hard_negatives')}) WHERE {chosen}"))
+
+
+def test_trees_go_only_to_the_bands_that_want_them_and_a_few_copies_at_a_time(spark, configure, monkeypatch):
+    configure({BAND_COMPONENTS.key: 600, TREE_COPIES.key: 3})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
+    waves, search_wave = {True: [], False: []}, mining._search_wave
+
+    def noted(trees, bands, n_needed, k, own_label):
+        waves[own_label].append([n_trees / trees.count() for n_trees in n_needed.values()])
+        return search_wave(trees, bands, n_needed, k, own_label)
+
+    monkeypatch.setattr(mining, "_search_wave", noted)
+    rows = [(at, vector.tolist(), at % 60) for at, vector in enumerate(clustered(480, 6, 4)[0])]
+    found = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") < 240)
+    assert sorted(map(tuple, found.collect())) == plain_triplets(rows, lambda vec_id: vec_id < 240)
+    (for_positives,) = waves[True]
+    assert len(for_positives) >= 4 and sum(for_positives) < 1.3
+    assert len(waves[False]) >= 3 and max(map(sum, waves[False])) <= 3
 
 
 def test_a_tree_verifies_few_points_of_clustered_data():

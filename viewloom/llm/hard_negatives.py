@@ -4,10 +4,15 @@ Candidates are cut into shards, each indexed once by a cover tree. A task holds
 anchors and streams a group of trees past it, so what it finds in one tree prunes the next. Only each
 anchor's best few leave the task. The search is exact. Its cost falls with how clustered the vectors
 are, and reaches anchors times candidates where they fill many dimensions evenly.
+
+Trees and bands are both sorted by label, and a tree is sent only to the bands that may want one of its
+labels. Bands are searched in waves, so the copies on disk are a fixed multiple of the trees however many
+anchors there are.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 from itertools import groupby
 
 import pyarrow as pa
@@ -15,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.errors import ParameterError
-from viewloom.functions.numeric import total
+from viewloom.functions.numeric import whole_quotient
 from viewloom.functions.randomness import random_key, random_part
 from viewloom.kernels.arrays import numbers, strides
 from viewloom.limits import Limit
@@ -23,7 +28,8 @@ from viewloom.llm.kernels.cover_tree import CoverTree
 from viewloom.llm.kernels.shortlists import LARGEST, LISTED, Shortlists, padded
 from viewloom.llm.runtime import settle
 from viewloom.operators.distributed.joins import spread
-from viewloom.operators.distributed.ordering import top_per_group
+from viewloom.operators.distributed.ordering import in_order, top_per_group
+from viewloom.sources.literals import small_table
 from viewloom.sources.scratch import materialize
 from viewloom.sources.tables import require_columns
 
@@ -32,6 +38,9 @@ VECTOR_ID = "vec_id"
 # Components of all anchors that one task holds.
 BAND_COMPONENTS = Limit("spark.viewloom.maxAnchorComponents", 2**21)
 
+# Copies of all trees that one wave of bands may shuffle.
+TREE_COPIES = Limit("spark.viewloom.maxTreeCopies", 8)
+
 # Trees that one task searches, so that losing it costs minutes at most.
 _TREES_PER_TASK = 64
 
@@ -69,17 +78,15 @@ def mine_hard_negatives(
     points = _points(rows, is_anchor, scale)
     # Sorted by label, most trees have nothing to offer in the search for an anchor's positives.
     by_label = points.orderBy("label", random_key(VECTOR_ID))
-    trees = settle(by_label.mapInArrow(_build, "shard long, tree binary"))
+    trees = settle(by_label.mapInArrow(_build, "shard long, least long, greatest long, tree binary"))
     anchors = materialize(points.where("is_anchor").drop("is_anchor"))
 
     any_score = {"lows": F.array(F.lit(-LARGEST)), "highs": F.array(F.lit(LARGEST))}
-    positives = settle(
-        _search(trees, anchors.withColumns(any_score), n_positives, own_label=True).select(
-            "anchor_id",
-            (F.col("rank") - 1).alias("window"),
-            F.col("found_id").alias("positive_id"),
-            F.col("score").alias("positive_score"),
-        )
+    positives = _search(trees, anchors.withColumns(any_score), n_positives, own_label=True).select(
+        "anchor_id",
+        (F.col("rank") - 1).alias("window"),
+        F.col("found_id").alias("positive_id"),
+        F.col("score").alias("positive_score"),
     )
     hundredth = F.col("positive_score").cast("decimal(19, 0)") / 100
     window = F.struct("window", F.ceil(hundredth * low), F.floor(hundredth * high))
@@ -122,33 +129,75 @@ def _build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stride in strides(len(batch), numbers(batch["vector"].value_lengths()).max(initial=0)):
             ids, labels, vectors = batch[stride].select([VECTOR_ID, "label", "vector"]).columns
             tree = CoverTree.build(numbers(ids), numbers(labels), padded(vectors))
-            yield pa.record_batch({"shard": tree.ids[:1], "tree": [tree.to_bytes()]})
+            columns = [tree.ids[:1], *tree.label_ranges[:1].T, [tree.to_bytes()]]
+            yield pa.record_batch(columns, ["shard", "least", "greatest", "tree"])
 
 
 def _search(trees: DataFrame, anchors: DataFrame, k: int, own_label: bool) -> DataFrame:
     """The first ``k`` candidates in each ``window`` of each anchor, with their ``score`` and ``rank``."""
-    (n_components,) = anchors.agg(total(F.size("vector") + F.size("lows") * k)).first()
-    n_bands, n_trees = math.ceil(n_components / BAND_COMPONENTS.of(anchors)) or 1, trees.count()
-    n_tasks = trees.sparkSession.sparkContext.defaultParallelism
-    n_groups = math.ceil(max(n_trees / _TREES_PER_TASK, min(n_trees, n_tasks / n_bands))) or 1
+    bands = settle(_bands(anchors, k))
+    n_needed = dict(sorted(_copies(trees, bands, own_label).groupBy("band").count().collect()))
+    waves = _waves(n_needed, TREE_COPIES.of(trees) * trees.count())
+    return reduce(DataFrame.union, (settle(_search_wave(trees, bands, wave, k, own_label)) for wave in waves))
+
+
+def _bands(anchors: DataFrame, k: int) -> DataFrame:
+    """Bounded lists of ``anchors`` in the order of their labels, with the ``least`` and ``greatest``."""
+    sized = anchors.withColumn("size", F.size("vector") + F.size("lows") * k)
+    placed = in_order(sized, ["label", VECTOR_ID], "place", {"through": "size"}).rows
+    band = whole_quotient(F.col("through") - F.col("size"), BAND_COMPONENTS.of(anchors))
+    return placed.groupBy(band.alias("band")).agg(
+        F.min("label").alias("least"),
+        F.max("label").alias("greatest"),
+        F.collect_list(F.struct(*anchors.columns)).alias("anchors"),
+    )
+
+
+def _copies(trees: DataFrame, bands: DataFrame, own_label: bool) -> DataFrame:
+    """Each tree once for every band that may want one of its labels, with that band's figures."""
 
-    def every(n_parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1)))
+    def is_wanted(band: Column) -> Column:
+        if own_label:
+            return (band["least"] <= F.col("greatest")) & (F.col("least") <= band["greatest"])
+        return F.least(band["least"], "least") < F.greatest(band["greatest"], "greatest")
+
+    listed = bands.agg(F.collect_list(F.struct(*bands.drop("anchors").columns))).scalar()
+    return trees.withColumn("bands", listed).select(F.inline(F.filter("bands", is_wanted)), "shard", "tree")
+
+
+def _waves(n_needed: Mapping[int, int], most_copies: int) -> list[dict[int, int]]:
+    """Runs of bands, with the number of trees that each needs, that stay within a number of copies."""
+    waves, n_copies = [{}], 0
+    for band, n_trees in n_needed.items():
+        if waves[-1] and n_copies + n_trees > most_copies:
+            waves, n_copies = [*waves, {}], 0
+        waves[-1][band], n_copies = n_trees, n_copies + n_trees
+    return waves
+
+
+def _search_wave(
+    trees: DataFrame, bands: DataFrame, n_needed: Mapping[int, int], k: int, own_label: bool
+) -> DataFrame:
+    """Deal the trees that each of some bands needs into groups, and give every group a copy of its band."""
+    spark = trees.sparkSession
+    per_task = min(math.ceil(sum(n_needed.values()) / spark.sparkContext.defaultParallelism), _TREES_PER_TASK)
+    n_groups = [(band, math.ceil(n_trees / per_task)) for band, n_trees in n_needed.items()]
+    dealing = small_table(spark, n_groups, "band long, n_groups long")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
         for _, tile in groupby(rows, key=lambda row: row[:2]):
             *_, band, _ = next(tile)
-            if band.is_valid:
-                lists = Shortlists(band.values, k, own_label)
-                for *_, tree in tile:
-                    CoverTree.from_bytes(tree.as_py()).search(lists)
-                yield lists.listed()
-
-    bands = anchors.groupBy(random_part(F.lit(n_bands), VECTOR_ID).alias("band"))
-    bands = bands.agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
-    copies = trees.select(every(n_bands), random_part(F.lit(n_groups), "shard"), F.lit(None), "tree")
-    tiles = bands.select("band", every(n_groups).alias("group"), "anchors", F.lit(None).alias("tree"))
+            lists = Shortlists(band.values, k, own_label)
+            for *_, tree in tile:
+                CoverTree.from_bytes(tree.as_py()).search(lists)
+            yield lists.listed()
+
+    in_wave = F.col("band").between(min(n_needed, default=0), max(n_needed, default=-1))
+    bands, group = bands.where(in_wave).join(dealing, "band"), random_part(F.col("n_groups"), "shard")
+    copies = _copies(trees, bands, own_label).select("band", group, F.lit(None), "tree")
+    every_group = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_groups") - 1)).alias("group")
+    tiles = bands.select("band", every_group, "anchors", F.lit(None).alias("tree"))
     tiles = spread(tiles.union(copies), "band", "group")
     found = tiles.sortWithinPartitions("band", "group", F.col("tree").isNotNull()).mapInArrow(search, LISTED)
     return top_per_group(found, ["anchor_id", "window"], [-F.col("score"), "found_id"], k, "rank")
