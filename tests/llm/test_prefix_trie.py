@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import prose
 from viewloom.limits import GROUP_ROWS
-from viewloom.llm.jobs import conversation_trie, read_table
+from viewloom.llm.jobs import conversation_trie, definition, read_table
 from viewloom.llm.kernels.parentheses import Parentheses
 from viewloom.llm.prefix_trie import BAND_TURNS, prefix_trie
 from viewloom.sources.literals import small_table
@@ -125,7 +126,10 @@ def test_no_row_lists_a_whole_group_of_copies(spark, configure):
 
 def test_the_job_covers_the_supplied_table(spark, medium_dir):
     rows = read_table(spark, medium_dir, "conversations").collect()
-    assert rows_of(conversation_trie(spark, medium_dir)) == plain_trie(in_sequence(rows))
+    nodes = conversation_trie(spark, medium_dir)
+    assert rows_of(nodes) == plain_trie(in_sequence(rows))
+    defined = f"WITH turns AS (FROM conversations) FROM (\n{definition('trie_nodes')})"
+    assert_same_rows(nodes, run_sql(medium_dir, defined))
 
 
 def test_no_conversations_give_no_nodes(spark):
