@@ -12,10 +12,14 @@ import pytest
 
 from tests.llm.corpora import by_id, documents, prose, stored_texts, with_odd_texts, write_documents
 from tests.plans import plan_of
+from viewloom.errors import InputError
+from viewloom.llm import jobs, stored_tagger
 from viewloom.llm.jobs import read_table, secret_scan
 from viewloom.llm.kernels.crf import OUTSIDE, TAGS, ChainModel, Examples
 from viewloom.llm.kernels.token_features import Tokens
 from viewloom.llm.secret_scan import find_secrets, fit_secret_tagger, secrets_in
+from viewloom.llm.stored_tagger import load_secret_tagger
+from viewloom.sources.filesystem import Location
 
 HEX = "0123456789abcdef" * 2
 TRICKY = [
@@ -137,6 +141,19 @@ def test_clean_documents_get_no_spans(tagger, large_dir):
     assert np.mean([bool(spans) for spans in secrets_in(pa.array(texts[:3000]), tagger)]) <= 0.002
 
 
+def test_a_stored_tagger_scans_alike_without_training(spark, small_dir, tagger, tmp_path, monkeypatch):
+    first = by_id(secret_scan(spark, small_dir, str(tmp_path)), "spans")
+    stored = load_secret_tagger(Location(spark, tmp_path / "tagger"))
+    assert (stored.weights == tagger.weights).all() and (stored.transitions == tagger.transitions).all()
+    monkeypatch.delattr(jobs, "fit_secret_tagger")
+    assert by_id(secret_scan(spark, small_dir, tagger_path=f"{tmp_path}/tagger"), "spans") == first
+
+    monkeypatch.setattr(stored_tagger, "_PROBES", ("other features",))
+    for name, complaint in {"tagger": "train it again", "texts": "no secret", "missing": "no secret"}.items():
+        with pytest.raises(InputError, match=complaint):
+            secret_scan(spark, small_dir, tagger_path=f"{tmp_path}/{name}")
+
+
 def test_redaction_covers_overlapping_spans_without_a_shuffle(spark, tagger):
     texts = {1: f"é token={HEX}.x and Bearer zq_h3Kd9XbT2mQv7LpW4sYc8RnF5gJa6UeZ", 2: HEX, 3: None, 4: "ok"}
     docs = documents(spark, texts).checkpoint()
