@@ -29,13 +29,18 @@ def scaled_profiles(data_dir: str, users, columns) -> np.ndarray:
     return (values - values.mean(axis=0)) / values.std(axis=0)
 
 
-def assert_close_silhouettes(rows: pd.DataFrame, points: np.ndarray) -> None:
-    members = rows.cluster_id.to_numpy()[:, None] == np.arange(rows.cluster_id.max() + 1)
+def plain_silhouettes(clusters: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's silhouette, and its mean distance to each other cluster."""
+    members = clusters[:, None] == np.arange(clusters.max() + 1)
     sums = np.array([np.linalg.norm(points - point, axis=1) @ members for point in points])
     n_others = members @ members.sum(axis=0) - 1
     within = sums[members] / np.maximum(n_others, 1)
     means = np.where(members, np.inf, sums / members.sum(axis=0))
-    true = (n_others > 0) * (means.min(axis=1) - within) / np.maximum(means.min(axis=1), within)
+    return (n_others > 0) * (means.min(axis=1) - within) / np.maximum(means.min(axis=1), within), means
+
+
+def assert_close_silhouettes(rows: pd.DataFrame, points: np.ndarray) -> None:
+    true, means = plain_silhouettes(rows.cluster_id.to_numpy(), points)
     assert np.abs(rows.silhouette - true).max() < 0.005 and abs(rows.silhouette.mean() - true.mean()) < 0.001
     assert (means[np.arange(len(rows)), rows.next_cluster_id] <= 1.005 * means.min(axis=1)).all()
 
@@ -120,6 +125,21 @@ def test_persona_silhouettes_are_close_to_those_of_all_pairs(spark, medium_dir,
     assert shares == pytest.approx((rows.silhouette < 0).groupby(rows.cluster_id).mean().to_dict())
 
 
+def test_autoencoder_clusters_have_the_best_euclidean_silhouette(spark, small_dir, tmp_path):
+    rows = run_job(spark, "persona_autoencoder_clusters", small_dir, str(tmp_path), passes=5).toPandas()
+    points, clusters = np.stack(rows.embedding), rows.cluster_id.to_numpy()
+    best = max(read_csv(tmp_path / "reports/k_sweep"), key=lambda row: float(row["silhouette"]))
+    assert set(rows.n_clusters) == {int(best["k"])} == {len(set(clusters))}
+    assert best["distance_kind"] == "euclidean"
+    assert float(best["silhouette"]) == pytest.approx(plain_silhouettes(clusters, points)[0].mean(), abs=1e-3)
+    means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(clusters.max() + 1)])
+    assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == clusters).mean() >= 0.95
+    written = {row["adventurer_id"]: int(row["embedding_cluster"]) for row in read_csv(tmp_path / "profiles")}
+    assert written == dict(zip(rows.adventurer_id, clusters))
+    assert len(written) == len(defined_rows(small_dir, "user_profiles"))
+    assert len(read_csv(tmp_path / "reports/agreement")) == 1
+
+
 def test_silhouettes_of_wide_clusters_copies_outliers_and_a_loner(spark):
     points = np.random.default_rng(2).standard_t(3, size=(6000, 10))
     points[:2000], points[-1] = 0.5, 300

@@ -2,16 +2,19 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewloom.columns import USER
+from viewloom.concurrency import concurrently
 from viewloom.functions.randomness import DEFAULT_SEED
 from viewloom.operators.modelling.components import PrincipalComponents
 from viewloom.operators.modelling.kmeans import SILHOUETTE_DISTANCE, Clustering, KMeans
 from viewloom.operators.modelling.profiles import BEHAVIOUR, group_means
 from viewloom.operators.modelling.scaling import min_max_scale, standardize
+from viewloom.operators.modelling.silhouettes import euclidean_silhouettes
 from viewloom.sources.literals import small_table
 
 CLUSTER = "cluster_id"
@@ -33,6 +36,7 @@ class PersonaSweep:
 
     clusterings: list[Clustering]
     silhouettes: list[float]
+    distance_kind: str = SILHOUETTE_DISTANCE
 
     @classmethod
     def run(
@@ -41,10 +45,21 @@ class PersonaSweep:
         columns: Sequence[str],
         ks: Iterable[int] = PERSONA_COUNTS,
         seed: int = DEFAULT_SEED,
+        euclidean: bool = False,
     ) -> "PersonaSweep":
+        """Silhouettes compare squared distances, all in one pass, or else ``euclidean`` ones, k by k."""
         kmeans = KMeans(points, USER, columns, seed)
         clusterings = kmeans.fit(ks)
-        return cls(clusterings, kmeans.silhouettes(clusterings))
+        if not euclidean:
+            return cls(clusterings, kmeans.silhouettes(clusterings))
+
+        def mean_silhouette(fit: Clustering) -> float:
+            clustered = points.select(USER, *columns, fit.cluster_id().alias(CLUSTER))
+            found = euclidean_silhouettes(clustered, USER, CLUSTER, columns, seed=seed)
+            return found.rows.agg(F.round(F.avg("silhouette"), 6)).first()[0]
+
+        steps = (partial(mean_silhouette, fit) for fit in clusterings)
+        return cls(clusterings, concurrently(points.sparkSession, *steps), "euclidean")
 
     @property
     def best(self) -> Clustering:
@@ -57,7 +72,7 @@ class PersonaSweep:
 
     def scores(self, spark: SparkSession) -> DataFrame:
         rows = [
-            (fit.k, fit.n_rows, fit.inertia, score, SILHOUETTE_DISTANCE, fit is self.best, fit.has_converged)
+            (fit.k, fit.n_rows, fit.inertia, score, self.distance_kind, fit is self.best, fit.has_converged)
             for fit, score in zip(self.clusterings, self.silhouettes)
         ]
         figures = "k int, n_users long, inertia double, silhouette double, distance_kind string"

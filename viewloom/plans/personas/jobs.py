@@ -100,10 +100,7 @@ def profile_autoencoder(
     A tenth of the users are only used to validate it. Every user gets an ``embedding``, the features as
     rebuilt from it, and the error of these, which is high for unusual profiles.
     """
-    profiles = _stored_profiles(spark, data_dir).select(USER, *BEHAVIOUR_AND_AGE)
-    points = splits.at_random(standardize(profiles, BEHAVIOUR_AND_AGE), [USER], train_pct=90, seed=seed)
-    points = points.replace(splits.TEST, splits.VALIDATION, "side")
-    model = Autoencoder.fit(points, USER, BEHAVIOUR_AND_AGE, F.col("side") != splits.TRAIN, passes, seed)
+    model, points = _trained_autoencoder(_stored_profiles(spark, data_dir), passes, seed)
     embedded = model.transform(points)
     if output_dir:
         output, components = Output(spark, output_dir), PrincipalComponents.fit(points, BEHAVIOUR_AND_AGE)
@@ -116,9 +113,14 @@ def profile_autoencoder(
 
 
 @job
-def persona_k_sweep(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Give the inertia and silhouette of three to eight personas, to choose their number."""
-    sweep = PersonaSweep.run(user_profiles_scaled(spark, data_dir), BEHAVIOUR, seed=seed)
+def persona_k_sweep(
+    spark: SparkSession, data_dir: str, *, euclidean: bool = False, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Give the inertia and silhouette of three to eight personas, to choose their number.
+
+    Silhouettes compare squared distances, or for a few more passes plain ``euclidean`` ones.
+    """
+    sweep = PersonaSweep.run(user_profiles_scaled(spark, data_dir), BEHAVIOUR, seed=seed, euclidean=euclidean)
     return sweep.scores(spark).drop("has_converged")
 
 
@@ -160,16 +162,47 @@ def persona_embedding_clusters(
     sweep = PersonaSweep.run(embedded, list(codes), seed=seed)
     assigned = sweep.assign(embedded)
     if output_dir:
-        plain = PersonaSweep.run(points, BEHAVIOUR, seed=seed).best.cluster_id().alias("persona_cluster")
-        clusters = materialize(assigned.select(USER, plain, F.col(CLUSTER).alias("embedding_cluster")))
         output, error = Output(spark, output_dir), components.reconstruction_error(EMBEDDING_SIZE)
         output.report("reconstruction", small_table(spark, [(error,)], "mean_squared_error double"))
         output.report("k_sweep", sweep.scores(spark))
-        output.report("agreement", agreement(clusters, "persona_cluster", "embedding_cluster"))
-        output.csv("profiles", profiles.join(clusters, USER))
+        plain = PersonaSweep.run(points, BEHAVIOUR, seed=seed).assign(points)
+        _write_both_opinions(output, profiles, plain, assigned)
     return assigned.select(USER, F.array(*codes).alias("embedding"), CLUSTER, "n_clusters")
 
 
+@job
+def persona_autoencoder_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    passes: int = PASSES,
+    euclidean: bool = True,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Cluster users on the non-linear embedding of ``profile_autoencoder``, to cross-check the personas.
+
+    Of three to eight clusters, the number with the best silhouette is kept. ``reports/agreement`` tells how
+    far they match personas that are chosen in the same way from the features themselves.
+    """
+    profiles = _stored_profiles(spark, data_dir, with_median=bool(output_dir))
+    model, points = _trained_autoencoder(profiles, passes, seed)
+    embedded = materialize(model.transform(points).select(USER, "embedding", "squared_error"))
+    parts = [F.col("embedding")[at] for at in range(EMBEDDING_SIZE)]
+    centre = embedded.agg(*(F.round(F.avg(part), 6) for part in parts)).first()
+    codes = {f"code{at}": part - mean for at, (part, mean) in enumerate(zip(parts, centre))}
+    centred = embedded.withColumns(codes)
+    sweep = PersonaSweep.run(centred, list(codes), seed=seed, euclidean=euclidean)
+    assigned = sweep.assign(centred)
+    if output_dir:
+        output = Output(spark, output_dir)
+        output.report("reconstruction", embedded.agg(F.avg("squared_error").alias("mean_squared_error")))
+        output.report("k_sweep", sweep.scores(spark))
+        plain = PersonaSweep.run(points, BEHAVIOUR, seed=seed, euclidean=euclidean).assign(points)
+        _write_both_opinions(output, profiles, plain, assigned)
+    return assigned.select(USER, "embedding", CLUSTER, "n_clusters")
+
+
 @job
 def persona_cards(
     spark: SparkSession,
@@ -299,6 +332,23 @@ def persona_transitions(
     return lookup(moves, table, list(ends)).select(USER, *ends, "transition_share")
 
 
+def _trained_autoencoder(profiles: DataFrame, passes: int, seed: int) -> tuple[Autoencoder, DataFrame]:
+    """The network, and the standardised features with the ``side`` that each user was on."""
+    points = standardize(profiles.select(USER, *BEHAVIOUR_AND_AGE), BEHAVIOUR_AND_AGE)
+    points = splits.at_random(points, [USER], train_pct=90, seed=seed)
+    points = points.replace(splits.TEST, splits.VALIDATION, "side")
+    is_held_out = F.col("side") != splits.TRAIN
+    return Autoencoder.fit(points, USER, BEHAVIOUR_AND_AGE, is_held_out, passes, seed), points
+
+
+def _write_both_opinions(output: Output, profiles: DataFrame, plain: DataFrame, embedded: DataFrame) -> None:
+    """The profiles with their cluster by features and by embedding, and how far the two agree."""
+    first = plain.select(USER, F.col(CLUSTER).alias("persona_cluster"))
+    clusters = materialize(first.join(embedded.select(USER, F.col(CLUSTER).alias("embedding_cluster")), USER))
+    output.report("agreement", agreement(clusters, "persona_cluster", "embedding_cluster"))
+    output.csv("profiles", profiles.join(clusters, USER))
+
+
 def _period_profiles(tables: Tables, period_days: int) -> DataFrame:
     """Profiles of the last two periods from one pass. A user's id is led by 0 or 1, the periods ago."""
     views, events = with_day_number(tables.views), events_of(tables)
