@@ -81,6 +81,20 @@ class ScoredCases:
         )
 
 
+def roc_auc_by(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``roc_auc`` of each group of cases, from one distributed sort; null unless both labels occur."""
+    is_positive = F.col("label") == 1
+    counts = cases.groupBy(*by, compared("score").alias("threshold")).agg(
+        F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+    )
+    rows = in_order(materialize(counts), [*by, "threshold"], "point_no", {"through": "negatives"}).rows
+    # The running total includes earlier groups. Taking those off again is exact only in decimals.
+    positives, below = F.col("positives").cast("decimal(18, 0)"), F.col("through") - F.col("negatives")
+    twice_won = F.sum(positives * (below + F.col("through"))) - F.sum(positives) * (2 * F.min(below))
+    n_pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    return rows.groupBy(*by).agg(ratio(twice_won.cast("double"), 2 * n_pairs).alias("roc_auc"))
+
+
 def confusion(tenths: int, tp: Column, fp: Column, positives: Column, negatives: Column) -> Column:
     """A struct of a threshold and its four confusion counts."""
     counts = {"tp": tp, "fp": fp, "fn": positives - tp, "tn": negatives - fp}

@@ -54,6 +54,7 @@ from viewloom.sources.tables import Tables
 HORIZON_DAYS = DAYS_PER_MONTH
 SCORING_DAY = day_of(10235, "Verdantia", 1)
 TRAINING_DAY = SCORING_DAY - 2 * DAYS_PER_MONTH
+SCORE_DAYS = (SCORING_DAY - DAYS_PER_MONTH, SCORING_DAY, SCORING_DAY + DAYS_PER_MONTH)
 
 
 @job
@@ -98,7 +99,7 @@ def churn_features(
 
     Only the label, whether it ends within ``horizon`` days, depends on anything later.
     """
-    rows = _features(Tables(spark, data_dir), [cutoff], horizon).drop(CUTOFF)
+    rows = features_at(Tables(spark, data_dir), [cutoff], horizon).drop(CUTOFF)
     if output_dir:
         rows = materialize(rows)
         Output(spark, output_dir).report("labels", _label_summary(rows))
@@ -132,7 +133,7 @@ def churn_logistic_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: int = TRAINING_DAY
 ) -> DataFrame:
     """Fit a logistic churn model, whose coefficients can be read, and score its training rows."""
-    (rows,) = _stored_features(spark, data_dir, cutoff)
+    (rows,) = stored_features(spark, data_dir, cutoff)
     model = LogisticChurn.fit(rows)
     if output_dir:
         Output(spark, output_dir).report("coefficients", model.terms(spark))
@@ -149,7 +150,7 @@ def churn_model_comparison(
     max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Test logistic regression, a random forest and "everyone churns" on the same held-out rows."""
-    train, validation = _training_sides(*_stored_features(spark, data_dir, cutoff), seed)
+    train, validation = training_sides(*stored_features(spark, data_dir, cutoff), seed)
     logistic, forest = concurrently(
         spark, lambda: LogisticChurn.fit(train), lambda: ForestChurn.fit(train, seed, max_training_rows)
     )
@@ -174,7 +175,7 @@ def churn_feature_importance(
     max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Show which of the ten features the churn forest leans on most."""
-    train, _ = _training_sides(*_stored_features(spark, data_dir, cutoff), seed)
+    train, _ = training_sides(*stored_features(spark, data_dir, cutoff), seed)
     return ForestChurn.fit(train, seed, max_training_rows).importances(spark)
 
 
@@ -196,8 +197,8 @@ def churn_prediction(
     """
     if training_day + HORIZON_DAYS > scoring_day:
         raise ParameterError("the training labels must be known by the scoring day")
-    labelled, current = _stored_features(spark, data_dir, training_day, scoring_day)
-    train, validation = _training_sides(labelled, seed)
+    labelled, current = stored_features(spark, data_dir, training_day, scoring_day)
+    train, validation = training_sides(labelled, seed)
     forest = ForestChurn.fit(train, seed, max_training_rows)
     scored = forest.score(current).drop(LABEL)
     scored = scored.withColumn("predicted_churn", predicts_churn().cast("int"))
@@ -218,7 +219,7 @@ def churn_stored_model_alerts(
     output_dir: str | None = None,
     *,
     model_path: str = "",
-    score_days: Sequence[int] = (SCORING_DAY - DAYS_PER_MONTH, SCORING_DAY, SCORING_DAY + DAYS_PER_MONTH),
+    score_days: Sequence[int] = SCORE_DAYS,
     training_day: int = TRAINING_DAY,
     seed: int = DEFAULT_SEED,
     max_training_rows: int = MAX_TRAINING_ROWS,
@@ -235,9 +236,10 @@ def churn_stored_model_alerts(
         training_day, horizon = stored.training_day, stored.horizon
     if not score_days or min(score_days) < training_day + horizon:
         raise ParameterError(f"needs score days from {training_day + horizon} on, when the labels were known")
-    rows = materialize(_features(Tables(spark, data_dir), [*score_days] + [training_day] * (not model_path)))
+    cutoffs = [*score_days] + [training_day] * (not model_path)
+    rows = materialize(features_at(Tables(spark, data_dir), cutoffs))
     if not model_path:
-        train, _ = _training_sides(rows.where(F.col(CUTOFF) == training_day).drop(CUTOFF), seed)
+        train, _ = training_sides(rows.where(F.col(CUTOFF) == training_day).drop(CUTOFF), seed)
         trained = StoredForest(ForestChurn.fit(train, seed, max_training_rows), training_day, horizon)
         stored = StoredForest.load(trained.save(output, "model"))
     scored = stored.forest.with_probability(rows.where(F.col(CUTOFF).isin(*score_days)))
@@ -266,7 +268,7 @@ def churn_forest_tuning(
     Every subscription keeps its out-of-fold probability at each depth, for error analysis.
     ``cv_roc_auc`` is the mean over a depth's folds, and the shallower depth wins a tie.
     """
-    (rows,) = _stored_features(spark, data_dir, cutoff)
+    (rows,) = stored_features(spark, data_dir, cutoff)
     scored, areas = cross_validate(rows, depths, n_folds, seed, max_training_rows)
     means = {depth: fmean(area for (tried, _), area in areas.items() if tried == depth) for depth in depths}
     best = min(means, key=lambda depth: (-round(means[depth], SCORE_DECIMALS), depth))
@@ -284,7 +286,7 @@ def churn_threshold_sweep(
     spark: SparkSession, data_dir: str, *, model: str = "logistic", cutoff: int = TRAINING_DAY
 ) -> DataFrame:
     """Try each tenth as the probability from which to flag a churner, on held-out subscriptions."""
-    train, validation = _training_sides(*_stored_features(spark, data_dir, cutoff), DEFAULT_SEED)
+    train, validation = training_sides(*stored_features(spark, data_dir, cutoff), DEFAULT_SEED)
     return as_cases(fit_model(model, train).score(validation)).sweep(INNER_TENTHS)
 
 
@@ -302,7 +304,7 @@ def churn_walk_forward(
     A random split shares its month with the training rows, so it cannot show drift; this can.
     """
     cutoffs = range(last_cutoff - n_months * HORIZON_DAYS, last_cutoff + 1, HORIZON_DAYS)
-    months = dict(zip(cutoffs, _stored_features(spark, data_dir, *cutoffs)))
+    months = dict(zip(cutoffs, stored_features(spark, data_dir, *cutoffs)))
 
     def tested_on(cutoff: int) -> DataFrame:
         models, rows = {model: fit_model(model, months[cutoff - HORIZON_DAYS])}, months[cutoff]
@@ -316,18 +318,20 @@ def _label_summary(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("n_active_pairs"), F.avg(LABEL).alias("churn_rate"))
 
 
-def _features(tables: Tables, cutoffs: Iterable[int], horizon: int = HORIZON_DAYS) -> DataFrame:
+def features_at(tables: Tables, cutoffs: Iterable[int], horizon: int = HORIZON_DAYS) -> DataFrame:
+    """The labelled features of the pairs that are active on each ``cutoff_day``."""
     history = spell_history(events_of(tables.require(*EVENT_TABLES, "adventurer_metadata")), cutoffs)
     return labelled_features(history, tables.views, tables.users, horizon)
 
 
-def _stored_features(spark: SparkSession, data_dir: str, *cutoffs: int) -> list[DataFrame]:
+def stored_features(spark: SparkSession, data_dir: str, *cutoffs: int) -> list[DataFrame]:
     """The features at each cutoff, all from one pass over the tables."""
-    rows = materialize(_features(Tables(spark, data_dir), cutoffs))
+    rows = materialize(features_at(Tables(spark, data_dir), cutoffs))
     return [rows.where(F.col(CUTOFF) == cutoff).drop(CUTOFF) for cutoff in cutoffs]
 
 
-def _training_sides(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def training_sides(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows to learn from and those to hold out, with the same balance of classes."""
     rows = materialize(splits.stratified(rows, PAIR, LABEL, seed=seed))
     is_train = F.col("side") == splits.TRAIN
     return rows.where(is_train), rows.where(~is_train)
