@@ -70,6 +70,11 @@ def test_minhash_recalls_the_exact_neighbours(spark, large_dir, tmp_path):
     (quality,) = read_csv(tmp_path / "reports/quality")
     assert float(quality["estimated_hit_share"]) == pytest.approx(len(both) / len(exact), abs=0.02)
 
+    n_users = defined_rows(large_dir, "engaged_pairs").to_pandas().content_id.value_counts()
+    for least in (64, 512):
+        popular = n_users.index[n_users > least]
+        assert both.content_id.isin(popular).sum() >= 0.9 * exact.content_id.isin(popular).sum() > 0
+
 
 def test_a_shared_account_costs_rows_in_proportion_to_its_items(spark):
     users = "explode(array('shared', string(id DIV 4))) AS adventurer_id"

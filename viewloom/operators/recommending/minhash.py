@@ -2,7 +2,8 @@
 
 An item is put in the buckets of its few users with the smallest hashes, its bottom-k MinHash sketch.
 The more users two items share, the more buckets they meet in. Only each item's likeliest candidates are
-then verified, against all users.
+then verified, against all users. Popular items have many rivals that are nearly as similar, and they are
+in most histories, so their sketches are larger.
 """
 
 from collections.abc import Sequence
@@ -21,9 +22,15 @@ from viewloom.sources.scratch import materialize
 # Candidates that are verified for each neighbour that is wanted.
 _SHORTLIST_FACTOR = 2
 
+# The size to which sketches grow. Spark trims groups to 1,000 before a shuffle.
+_GROWN_SKETCH = 1000
+
 
 class MinHashIndex:
-    """Sketches of the items in a stored table of distinct users and items."""
+    """Sketches of the items in a stored table of distinct users and items.
+
+    A sketch holds all of an item's users up to ``sketch_size``, and then grows with their square root.
+    """
 
     def __init__(self, pairs: DataFrame, sketch_size: int = 64, seed: int = DEFAULT_SEED):
         if sketch_size < 1:
@@ -31,15 +38,17 @@ class MinHashIndex:
         self._pairs, self._sketch_size, self._seed = pairs.select(USER, ITEM), sketch_size, seed
         self._sizes = materialize(pairs.groupBy(ITEM).agg(F.count("*").alias("n_users")))
         hashed = pairs.select(ITEM, random_key(USER, seed=seed).alias("bucket"))
-        sketches = top_per_group(hashed, [ITEM], ["bucket"], sketch_size, "place")
+        sketches = top_per_group(hashed, [ITEM], ["bucket"], max(sketch_size, _GROWN_SKETCH), "place")
         following = F.lead("bucket", default=0).over(Window.partitionBy(ITEM).orderBy("bucket"))
-        self._sketches = materialize(sketches.withColumn("next_bucket", following).join(self._sizes, ITEM))
+        sketches = sketches.withColumn("next_bucket", following).join(self._sizes, ITEM)
+        self._sketches = materialize(sketches.where(F.col("place") <= self._sketched(F.col("n_users"))))
 
     def nearest(self, k: int, bucket_items: int = 64) -> DataFrame:
         """Up to ``k`` targets for each source, with exact ``common_users`` and ``similarity``, ranked."""
         if not 1 <= k < bucket_items:
             raise ParameterError("a bucket must hold more items than there are neighbours")
-        sampled = F.least(self._sketch_size / F.greatest("n_source", "n_target"), F.lit(1.0))
+        n_larger = F.greatest("n_source", "n_target")
+        sampled = self._sketched(n_larger) / n_larger
         guessed = self.collisions(bucket_items).withColumn("similarity", _cosine(F.col("count") / sampled))
         shortlist = ranked_neighbours(guessed, _SHORTLIST_FACTOR * k)
         shortlist = materialize(shortlist.select(SOURCE, TARGET, "n_source", "n_target"))
@@ -72,6 +81,11 @@ class MinHashIndex:
         truth = ranked_neighbours(counts.withColumn("similarity", _cosine(F.col("count"))), k)
         return hit_share(found, materialize(truth))
 
+    def _sketched(self, n_users: Column) -> Column:
+        """How many of an item's users are in its sketch."""
+        grown = F.floor(F.sqrt(n_users * self._sketch_size))
+        return F.least(n_users, grown, F.lit(max(self._sketch_size, _GROWN_SKETCH)))
+
     def _verified(self, shortlist: DataFrame) -> DataFrame:
         """Look up each user of a pair's smaller item, so that a hot item's users are never repeated."""
         is_ascending = F.struct("n_source", SOURCE) < F.struct("n_target", TARGET)
