@@ -35,7 +35,7 @@ def plain_spans(text: str | None) -> list[str]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -106,6 +106,13 @@ def test_the_job_reports_the_patterns_exactly(spark, small_dir, tmp_path):
         assert [span for span in spans.split(",") if span and not span.startswith("tagged")] == base
 
 
+def test_an_assignment_is_reported_from_its_name_and_redacted_after_it(spark, tmp_path):
+    data_dir = write_documents(tmp_path, {1: f"é token = '{HEX}' secret=short"})
+    (row,) = secret_scan(spark, data_dir, str(tmp_path / "out"), n_examples=500, replacement="#").collect()
+    assert row.base_sha256 == sha256(b"assign:2:43,hex:11:43").hexdigest()
+    assert spark.read.parquet(str(tmp_path / "out/texts")).first().text.startswith("é token = '#'")
+
+
 def test_held_out_formats_are_found_and_look_alikes_left(tagger, medium_dir):
     """Neither these prefixes and lines nor these documents occur in the training examples."""
     chance = random.Random(9)

@@ -23,8 +23,11 @@ PATTERNS = {
 TAGGED = "tagged"
 
 
-def pattern_spans(text: str, kind: str) -> list[Span]:
-    """The leftmost matches that do not overlap, without those that are too short."""
+def pattern_spans(text: str, kind: str, whole_matches: bool = False) -> list[Span]:
+    """The leftmost matches that do not overlap, without those whose secret is too short.
+
+    A span covers the secret, or with ``whole_matches`` also the name that it is assigned to.
+    """
     pattern, least = PATTERNS[kind]
-    spans = (Span(kind, *match.span(match.lastindex)) for match in re.finditer(pattern, text, re.ASCII))
-    return [span for span in spans if span.end - span.start >= least]
+    matches = (match for match in re.finditer(pattern, text, re.ASCII) if len(match.groups()[-1]) >= least)
+    return [Span(kind, *match.span(0 if whole_matches else match.lastindex)) for match in matches]

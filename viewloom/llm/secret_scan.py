@@ -51,22 +51,26 @@ def fit_secret_tagger(
     return ChainModel.fit([batch for batch in batches if len(batch.tags)], _EPOCHS)
 
 
-def find_secrets(docs: DataFrame, tagger: ChainModel, replacement: str | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, tagger: ChainModel, replacement: str | None = None, whole_matches: bool = False
+) -> DataFrame:
     """Scan every whole text, in one pass and without a shuffle.
 
     Per document its ``spans``, each a ``kind``, a ``start`` and an ``end`` in code points. They are
     ordered by start, and then as the kinds are here: 'assign', 'access' and 'hex' for the patterns,
     which may overlap each other, and 'tagged' for what the tagger finds outside any one of these.
     An empty or null text has none. Given a ``replacement``, the result also has the ``text``, with
-    that in place of every stretch that spans cover.
+    that in place of every stretch that secrets cover. With ``whole_matches``, an 'assign' span starts at
+    the name before its secret, as in ``token=...``; the name is never replaced.
     """
     shared = share(docs.sparkSession, tagger)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, _CHUNK_BYTES):
             found = secrets_in(chunk[TEXT], shared.value)
-            flat = pa.array([span for spans in found for span in spans], _SPAN)
-            columns = {DOC: chunk[DOC], "spans": lists(offsets_of([len(spans) for spans in found]), flat)}
+            listed = list(map(_as_whole_matches, chunk[TEXT], found)) if whole_matches else found
+            flat = pa.array([span for spans in listed for span in spans], _SPAN)
+            columns = {DOC: chunk[DOC], "spans": lists(offsets_of([len(spans) for spans in listed]), flat)}
             if replacement is not None:
                 texts = zip(chunk[TEXT].to_pylist(), found)
                 columns[TEXT] = [_redacted(text, spans, replacement) for text, spans in texts]
@@ -106,6 +110,15 @@ def tagged_chains(examples: Sequence[Example]) -> Examples:
     return Examples(np.array(list(tokens.features()), np.int32), tags, np.union1d(tokens.offsets, cuts))
 
 
+def _as_whole_matches(text: pa.Scalar, spans: list[Span]) -> list[Span]:
+    """The spans in order again, once those of assignments take in their names."""
+    others = [span for span in spans if span.kind != "assign"]
+    if len(others) == len(spans):
+        return spans
+    assignments = pattern_spans(text.as_py(), "assign", whole_matches=True)
+    return sorted(assignments + others, key=lambda span: span.start)
+
+
 def _reaches(spans: Sequence[Span]) -> tuple[np.ndarray, np.ndarray]:
     """The spans' starts in order, and how far the first 0, 1, 2 and so on of them reach."""
     starts, ends = np.array(sorted(span[1:] for span in spans)).T
