@@ -11,10 +11,13 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_rows, defined_rows
 from tests.made_up import as_table, awkward_tables, event
 from tests.plans import all_plans, lines_with
+from viewloom.operators.preparing.subscriptions import subscription_events
 from viewloom.plans.streams import jobs
 from viewloom.sources.filesystem import Location
 from viewloom.sources.literals import small_table
+from viewloom.sources.tables import Tables
 from viewloom.streaming.sink import UpsertTable
+from viewloom.streaming.subscribers import SubscriberCounts
 
 STREAMED = ("content_views", "subscriptions", "cancellations")
 STREAM_JOBS = [jobs.stream_best_view_upsert, jobs.stream_active_subscribers, jobs.stream_trending_items]
@@ -103,10 +106,21 @@ def test_a_pair_keeps_two_days_however_many_events_it_has(spark, tmp_path):
         deliver(tmp_path / "in", cancellations=[event("a", day=day) for day in range(100)])
     counts = jobs.stream_active_subscribers(spark, str(tmp_path / "in"), str(tmp_path), files_per_batch=1)
     state = spark.read.format("statestore").load(str(tmp_path / "subscriber_stream/checkpoint"))
-    assert state.select("value.groupState.*").collect() == [(199, 99)]
+    assert [row.value for row in state.collect()] == [(199, 99)]
     assert counts.collect() == [("p", 1, 0, 0)]
 
 
+def test_pairs_are_followed_by_an_aggregate_and_not_by_a_call_each(spark, tmp_path):
+    deliver(tmp_path, subscriptions=[event(f"u{at}") for at in range(50)], cancellations=[event("other")])
+    logs = map(Tables(spark, str(tmp_path)).read_stream, STREAMED[1:])
+    counts = SubscriberCounts(spark, Location(spark, str(tmp_path / "out")))
+    query = counts.start(subscription_events(*logs))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal) == ("stateStoreSave", 51)
+    assert counts.table.read().collect() == [("p", 50, 0, 1)]
+
+
 def test_upserts_survive_replays_unfinished_writes_and_compaction(spark, tmp_path):
     schema = "key int, value int"
     table = UpsertTable(spark, Location(spark, str(tmp_path)), ["key"], schema, compact_after=2)

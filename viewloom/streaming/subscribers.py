@@ -1,24 +1,26 @@
 """Each publisher's active and lapsed subscribers, kept current from the two event streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from viewloom.columns import PUBLISHER
-from viewloom.kernels.arrays import distinct_per_batch
-from viewloom.kernels.statuses import LAST_DAYS_SCHEMA, MOVES_SCHEMA, STATUSES, follow_pair
-from viewloom.operators.preparing.subscriptions import PAIR
+from viewloom.functions.numeric import total
+from viewloom.operators.preparing.subscriptions import PAIR, cancelled_on, subscribed_on
 from viewloom.sources.filesystem import Location
-from viewloom.streaming.sink import UpsertTable, start_updates
+from viewloom.streaming.sink import UpsertTable, start_updates, state_after
+
+STATUSES = ("n_active", "n_lapsed", "n_orphans")
+
+_LAST_DAYS = "struct<last_sub_day: long, last_cancel_day: long>"
 
 
 class SubscriberCounts:
     """Spark's state store holds two numbers per pair: the days of its last subscription and cancellation.
 
-    They tell a pair's status both before and after a batch, so the counts move without a look at any
-    other pair, and a redelivered event changes nothing. A pair that has only cancellations so far is an
-    orphan until its subscription arrives.
+    A batch takes each of its pairs out of the count that their days before it put them in, and adds them
+    to the count for their days now, so a redelivered event changes nothing. A pair that has only
+    cancellations so far is an orphan until its subscription arrives.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
@@ -27,16 +29,34 @@ class SubscriberCounts:
         self.table = UpsertTable(spark, folder / "subscriber_counts", [PUBLISHER], counts)
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # Repeats are dropped before the shuffle, so the calendar bounds what a hot pair sends per batch.
-        pairs = events.dropna().mapInArrow(distinct_per_batch, events.schema).groupBy(*PAIR)
-        schemas = MOVES_SCHEMA, LAST_DAYS_SCHEMA
-        moves = pairs.applyInPandasWithState(follow_pair, *schemas, "update", GroupStateTimeout.NoTimeout)
-        return start_updates(moves, self.apply, self._folder, interval)
-
-    def apply(self, moves: DataFrame, batch_id: int) -> None:
-        """Move each pair whose status a batch has changed from its old count to its new one."""
-        gains = (F.count_if(F.col("new") == name) - F.count_if(F.col("old") == name) for name in STATUSES)
+        days = F.max(subscribed_on()).alias("last_sub_day"), F.max(cancelled_on()).alias("last_cancel_day")
+        return start_updates(events.dropna().groupBy(*PAIR).agg(*days), self.apply, self._folder, interval)
+
+    def apply(self, updated: DataFrame, batch_id: int) -> None:
+        """Move each pair that a batch has touched from its old count to its new one."""
+        arrivals = updated.withColumn("step", F.lit(1))
+        if batch_id == 0:
+            self._add(arrivals, batch_id)
+            return
+        try:
+            # Once its size is known, a small batch is broadcast, and the earlier state is only scanned.
+            updated.persist().count()
+            state = state_after(updated.sparkSession, self._folder, batch_id - 1)
+            earlier = state.withColumn("value", F.col("value").cast(_LAST_DAYS)).select("key.*", "value.*")
+            departures = earlier.join(updated, PAIR, "semi").withColumn("step", F.lit(-1))
+            self._add(arrivals.unionByName(departures), batch_id)
+        finally:
+            updated.unpersist()
+
+    def _add(self, moves: DataFrame, batch_id: int) -> None:
+        gains = (total("step", _status() == name) for name in STATUSES)
         changes = moves.groupBy(PUBLISHER).agg(F.array(*gains).alias("gains"))
         stored = changes.join(self.table.read(before=batch_id), PUBLISHER, "left").fillna(0)
         counts = {name: F.col(name) + F.col("gains")[at] for at, name in enumerate(STATUSES)}
         self.table.upsert(stored.withColumns(counts), batch_id)
+
+
+def _status() -> Column:
+    active, lapsed, orphans = STATUSES
+    subscribed, cancelled = F.col("last_sub_day"), F.col("last_cancel_day")
+    return F.when(subscribed.isNull(), orphans).when(cancelled > subscribed, lapsed).otherwise(active)
