@@ -61,6 +61,22 @@ def test_all_pairs_are_compared_where_hashing_cannot_reach_the_share(spark):
     assert_same_rows(found.pairs, hashed_neighbours(vectors, k=5).pairs)
 
 
+def test_an_item_meets_only_the_few_blocks_near_it(spark):
+    cells = spark.range(6000).withColumn("at", F.explode(F.sequence(F.lit(1), F.lit(40))))
+    features = cells.selectExpr("string(id)", "string(at)", "hash(id % 60, at) + hash(at, id) * 0.7D")
+    found = hashed_neighbours(unit_vectors(features.toDF(*FEATURES)), k=5, block_items=50)
+    quality = found.quality.first()
+    assert quality.n_tables <= 3 and quality.estimated_hit_share >= 0.95
+    assert found.pairs.count() == 6000 * 5
+
+
+def test_a_lone_item_has_no_neighbour_and_three_have_each_other(spark):
+    for n_items in (1, 3):
+        features = spark.range(n_items).selectExpr("string(id)", "'f'", "double(id - 1)").toDF(*FEATURES)
+        pairs = hashed_neighbours(unit_vectors(features), k=5).pairs.collect()
+        assert len(pairs) == n_items * (n_items - 1) and all(row[0] != row[1] for row in pairs)
+
+
 def test_minhash_recalls_the_exact_neighbours(spark, large_dir, tmp_path):
     found = run_job(spark, "approx_item_neighbors", large_dir, str(tmp_path)).toPandas()
     exact = defined_rows(large_dir, "item_neighbors").to_pandas()

@@ -14,6 +14,19 @@ _NEAREST_FIELDS = pa.schema({SOURCE: pa.string(), TARGET: pa.string(), "similari
 # A digit names the nearest of this many random directions and their opposites; 15 digits fill a long.
 _DIRECTIONS, _DIGITS = 8, 15
 
+# Cells are told apart by the commonest features only, and hold at most this many sampled vectors.
+_CELL_FEATURES, _CELL_SAMPLES = 256, 32
+_SPLIT_STEPS = 8
+
+# Unit vectors on this grid have whole products that single precision sums exactly, in any order.
+_GRID = 2**10
+
+# Groups of targets per wanted neighbour, whose maxima bound the last neighbour's product from below.
+_GROUPS_PER_NEIGHBOUR = 8
+
+# The features that tell cells apart, and a row of their values for the centre of each cell.
+Cells = tuple[np.ndarray, np.ndarray]
+
 
 def signatures(vectors: Values, table: int, seed: int) -> np.ndarray:
     """Cross-polytope hashes (Andoni and others, 2015) as the digits of one number per vector.
@@ -33,18 +46,95 @@ def signatures(vectors: Values, table: int, seed: int) -> np.ndarray:
     return found
 
 
+def learn_cells(sample: Values, seed: int) -> Cells:
+    """Halve a sample by 2-means until its parts are small. Cells that were parted last are adjacent."""
+    features, counts = np.unique(numbers(entries_of(sample)[1].field(0)), return_counts=True)
+    features = features[np.argsort(-counts, kind="stable")[:_CELL_FEATURES]]
+    chance, parts, centres = np.random.default_rng(seed), [_on_grid(sample, features)], []
+    while parts:
+        points = parts.pop()
+        if len(points) > _CELL_SAMPLES and (halves := _halved(points, chance)):
+            parts += halves
+        else:
+            centres.append(points.sum(axis=0, dtype=float))
+    lengths = np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1)
+    return features, np.rint(_GRID * np.array(centres) / lengths).astype(np.float32)
+
+
+def nearest_cells(vectors: Values, cells: Cells) -> np.ndarray:
+    features, centres = cells
+    found = np.zeros(len(vectors), np.int64)
+    for stride in strides(len(vectors), max(centres.shape)):
+        found[stride] = (_on_grid(vectors[stride], features) @ centres.T).argmax(axis=1)
+    return found
+
+
+def nearest_blocks(vectors: Values, own: np.ndarray, cells: Cells, spans: list, turns: range) -> np.ndarray:
+    """The blocks that each vector visits in these turns: its ``own``, then those with the nearest cells.
+
+    ``spans`` has each block's first and last cell. Blocks that are equally near follow from the own one
+    on, so that the copies in a crowded cell do not all visit the same.
+    """
+    (features, centres), n_blocks = cells, len(spans)
+    centres = np.concatenate([centres[first : last + 1] for first, last in spans])
+    starts = np.cumsum([0, *(last + 1 - first for first, last in spans[:-1])])
+    found = np.zeros((len(vectors), len(turns)), np.int64)
+    for stride in strides(len(vectors), max(centres.shape)):
+        nearness = np.maximum.reduceat(_on_grid(vectors[stride], features) @ centres.T, starts, axis=1)
+        steps = (np.arange(n_blocks) - own[stride, None]) % n_blocks
+        keys = steps - np.where(steps == 0, 4 * _GRID**2, nearness).astype(np.int64) * n_blocks
+        found[stride] = (np.sort(keys, axis=1)[:, turns] + own[stride, None]) % n_blocks
+    return found
+
+
 def nearest_in_block(sources: pa.Table, targets: pa.Table, k: int) -> pa.Table:
-    """For each source the ``k`` other targets with the greatest product. The smaller id wins a tie."""
+    """A few other targets for each source, with their exact products.
+
+    They include the ``k`` best, of which the smaller id wins a tie, as far as these reach the source's
+    ``bar``. Single precision only rules out the targets that are clearly worse.
+    """
     found = []
     if len(sources) and len(targets):
-        targets = targets.sort_by(ITEM)
+        targets, k = targets.sort_by(ITEM), min(k, len(targets))
         features = entries_of(targets["vector"])[1].field(0).unique()
-        loadings = dense_rows(targets["vector"], features).T
-        for stride in strides(len(sources), max(loadings.shape)):
-            products = dense_rows(sources["vector"][stride], features) @ loadings
-            is_other = places(sources[ITEM][stride], targets[ITEM])[:, None] != np.arange(len(targets))
-            compared = np.where(is_other, np.floor(products * SCORE_SCALE + 0.5), -np.inf)
-            row, column = np.nonzero(is_other & leading(compared, min(k, len(targets))))
+        loadings = dense_rows(targets["vector"], features)
+        rough_loadings, error = loadings.T.astype(np.float32), (len(features) + 4) * 2.0**-22
+        itself, bars = places(sources[ITEM], targets[ITEM]), numbers(sources["bar"])
+        for stride in strides(len(sources), max(len(targets) // 4, k * len(features))):
+            vectors = dense_rows(sources["vector"][stride], features)
+            rough = vectors.astype(np.float32) @ rough_loadings
+            at_home = np.flatnonzero(itself[stride] >= 0)
+            rough[at_home, itself[stride][at_home]] = -np.inf
+            least = np.maximum(_reached_by(rough, k), bars[stride]) - error
+            is_wanted = rough >= least.astype(np.float32)[:, None]
+            if np.count_nonzero(is_wanted) > 2 * k * len(vectors):
+                compared = np.floor(vectors @ loadings.T * SCORE_SCALE + 0.5)
+                is_wanted &= leading(np.where(is_wanted, compared, -np.inf), k)
+            row, column = np.divmod(np.flatnonzero(is_wanted), len(targets))
             ends = [sources[ITEM][stride].take(row), targets[ITEM].take(column)]
-            found.append(pa.table([*ends, products[row, column]], schema=_NEAREST_FIELDS))
+            products = np.einsum("ij,ij->i", vectors[row], loadings[column])
+            found.append(pa.table([*ends, products], schema=_NEAREST_FIELDS))
     return pa.concat_tables([_NEAREST_FIELDS.empty_table(), *found])
+
+
+def _reached_by(values: np.ndarray, k: int) -> np.ndarray:
+    """For each row a value that ``k`` of its entries reach, and as a rule few more."""
+    n_groups = min(_GROUPS_PER_NEIGHBOUR * k, values.shape[1])
+    grouped = values[:, : values.shape[1] // n_groups * n_groups].reshape(len(values), -1, n_groups)
+    return np.partition(grouped.max(axis=1), -k, axis=1)[:, -k]
+
+
+def _on_grid(vectors: Values, features: np.ndarray) -> np.ndarray:
+    return np.rint(dense_rows(vectors, pa.array(features)) * _GRID).astype(np.float32)
+
+
+def _halved(points: np.ndarray, chance: np.random.Generator) -> list[np.ndarray]:
+    """The two clusters of some points, or none if they are all alike."""
+    heights = points @ chance.standard_normal(points.shape[1], np.float32)
+    side = heights > heights.mean()
+    for _ in range(_SPLIT_STEPS):
+        if side.all() or not side.any():
+            break
+        upper, lower = (half.astype(np.float32) @ points / int(half.sum()) for half in (side, ~side))
+        side = points @ (upper - lower) > (upper + lower) @ (upper - lower) / 2
+    return [points[side], points[~side]] if 0 < side.sum() < len(side) else []

@@ -1,14 +1,16 @@
 """Nearly all nearest neighbours of every item by cosine, without comparing all pairs.
 
-Each hash table sorts the items by a locality-sensitive signature and cuts them into equal blocks. That
-splits a crowded bucket by its further digits and merges sparse ones, so every task is the same size and
-every item has candidates. Within a block all similarities are exact. Tables are added until a few probe
-items, whose true neighbours are known, show that enough of them are found.
+Items are hashed to the nearest of some cells that are learnt from a bounded sample (k-means hashing;
+Paulevé and others, 2010). All items are sorted by cell, and within it by a locality-sensitive signature,
+and cut into equal blocks. That splits a crowded cell and merges sparse ones, so every item has candidates.
+In the first table an item meets its own block, and in each further one the next nearest. All similarities
+are exact. A few probe items meet every block, and so tell how many tables find enough true neighbours.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,18 +19,38 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, SOURCE, TARGET
 from viewloom.errors import ParameterError
 from viewloom.functions.numeric import compared, total, unit_entries, whole_quotient
-from viewloom.functions.randomness import DEFAULT_SEED, random_fraction, random_key
-from viewloom.kernels.hashing import NEAREST_SCHEMA, nearest_in_block, signatures
+from viewloom.functions.randomness import DEFAULT_SEED, random_fraction, random_key, random_part
+from viewloom.kernels.arrays import as_lists, numbers, places
+from viewloom.kernels.hashing import (
+    NEAREST_SCHEMA,
+    learn_cells,
+    nearest_blocks,
+    nearest_cells,
+    nearest_in_block,
+    signatures,
+)
 from viewloom.operators.distributed.joins import lookup, spread
 from viewloom.operators.distributed.ordering import in_order, top_per_group
-from viewloom.operators.distributed.tiles import map_tiles
+from viewloom.operators.distributed.tiles import meet_in_tiles
 from viewloom.sources.literals import small_table
 from viewloom.sources.scratch import materialize
 
 N_PROBES = 512
 
-# Tables between two looks at the probes. The upper number bounds the copies of the vectors on disk.
-_TABLES_AT_ONCE = (4, 16)
+# Tables that are searched in one pass. This bounds the copies of the vectors in a shuffle.
+_TABLES_AT_ONCE = 16
+
+# The cells are learnt from about this many items per block, and in all.
+_SAMPLES_PER_BLOCK, _MOST_SAMPLES = 256, 2**16
+
+# Blocks grow with the root of the catalogue, up to a size that a task holds. That keeps the tables few.
+_BLOCK_GROWTH, _LARGEST_BLOCK = 6, 2**15
+
+# Items that visit a block in one task.
+_BAND_ITEMS = 2**15
+
+# Lower than any cosine.
+_NO_BAR = -2.0
 
 
 @dataclass(frozen=True)
@@ -51,29 +73,31 @@ def hashed_neighbours(
 ) -> HashedNeighbours:
     """``k`` neighbours for each item's unit ``vector``, or all other items if there are fewer.
 
-    A neighbour is a hit if it is as similar as the true ``k``-th. Should the probes' share of hits stay
-    too low until the tables have cost as much as comparing all pairs, then all pairs are compared.
+    A neighbour is a hit if it is as similar as the true ``k``-th. If only a table for every block gives the
+    probes their share of hits, then all pairs are compared. Blocks hold ``block_items`` items, and more
+    in a large catalogue.
     """
     if not (1 <= k < block_items // 2 and 0 <= min_hit_share <= 1):
         raise ParameterError("needs a share of hits from 0 to 1, and blocks of over twice the neighbours")
-    vectors = materialize(vectors)
+    spark, vectors = vectors.sparkSession, materialize(vectors)
     n_items = vectors.count()
-    n_blocks = math.ceil(n_items / block_items)
-    truth = materialize(_compared_with_all(probe_items(vectors, n_items, seed), vectors, k))
-    pairs, n_tables, share = truth.limit(0), 0, None
-    while n_tables < n_blocks and (share is None or share < min_hit_share):
-        fewest, most = _TABLES_AT_ONCE
-        tables = range(n_tables, min(n_tables + min(max(fewest, n_tables // 2), most), n_blocks))
-        blocks = _in_blocks(vectors, tables, n_items, n_blocks, seed).groupBy("block")
-        found = blocks.applyInArrow(lambda block: nearest_in_block(block, block, k), NEAREST_SCHEMA)
-        pairs = materialize(_merged(found.union(pairs.drop("neighbor_rank")), k))
-        n_tables, share = tables.stop, hit_share(pairs, truth)
-    is_exhaustive = share is not None and share < min_hit_share
-    if is_exhaustive:
-        pairs, share = materialize(_compared_with_all(vectors, vectors, k)), 1.0
-    quality = [(n_items, n_tables, is_exhaustive, share)]
+    grown = min(_BLOCK_GROWTH * math.isqrt(n_items), _LARGEST_BLOCK)
+    n_blocks = math.ceil(n_items / max(block_items, grown))
+    pairs, n_tables, share = small_table(spark, [], f"{NEAREST_SCHEMA}, neighbor_rank int"), 0, None
+    if n_items:
+        index = _Blocks(vectors, n_items, n_blocks, seed)
+        items = index.items.withColumn("bar", F.lit(_NO_BAR))
+        probed = materialize(index.search(probe_items(items, n_items, seed), range(n_blocks), k))
+        n_tables, share = _tables_needed(probed, k, min_hit_share)
+        pairs = materialize(ranked_neighbours(index.search_own(k), k))
+        for first in range(1, n_tables, _TABLES_AT_ONCE):
+            bars = pairs.where(F.col("neighbor_rank") == k).select(SOURCE, compared("similarity"))
+            visitors = index.items.join(bars.toDF(ITEM, "bar"), ITEM, "left").fillna({"bar": _NO_BAR})
+            found = index.search(visitors, range(first, min(first + _TABLES_AT_ONCE, n_tables)), k)
+            pairs = materialize(ranked_neighbours(found.drop("table").union(pairs.drop("neighbor_rank")), k))
+    quality = [(n_items, n_tables, 1 < n_tables == n_blocks, share)]
     schema = "n_items long, n_tables int, is_exhaustive boolean, estimated_hit_share double"
-    return HashedNeighbours(pairs, small_table(vectors.sparkSession, quality, schema))
+    return HashedNeighbours(pairs, small_table(spark, quality, schema))
 
 
 def probe_items(items: DataFrame, n_items: int, seed: int) -> DataFrame:
@@ -95,30 +119,61 @@ def ranked_neighbours(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, [SOURCE], [-compared("similarity"), TARGET], k, "neighbor_rank")
 
 
-def _merged(pairs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best distinct targets of each source, which has a bounded number of rows, with their rank."""
-    distinct = pairs.repartition(SOURCE).groupBy(SOURCE, TARGET).agg(F.max("similarity").alias("similarity"))
-    return ranked_neighbours(distinct, k)
-
-
-def _compared_with_all(sources: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    found = map_tiles(sources, vectors, lambda a, b: nearest_in_block(a, b, k), NEAREST_SCHEMA, row_key=ITEM)
-    return ranked_neighbours(found, k)
-
-
-def _in_blocks(vectors: DataFrame, tables: range, n_items: int, n_blocks: int, seed: int) -> DataFrame:
-    """A copy of every vector for each table, with its ``block``. Only signatures are sorted."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for table in tables:
-                signed = [batch[ITEM], pa.repeat(table, len(batch)), signatures(batch["vector"], table, seed)]
-                yield pa.record_batch(signed, [ITEM, "table", "signature"])
-
-    signed = materialize(vectors.mapInArrow(sign, f"{ITEM} string, table long, signature long"))
-    # Items with equal signatures are dealt anew in every table.
-    order = ["table", "signature", random_key(ITEM, "table", seed=seed), ITEM]
-    block = whole_quotient((F.col("place") - 1) * n_blocks, n_items)
-    placed = in_order(signed, order, "place").rows.groupBy(ITEM).agg(F.collect_list(block).alias("blocks"))
-    copies = vectors.join(placed, ITEM).select(ITEM, "vector", F.explode("blocks").alias("block"))
-    return spread(copies, "block")
+def _tables_needed(probed: DataFrame, k: int, min_hit_share: float) -> tuple[int, float]:
+    """The fewest tables that find enough hits for probes that have met every block, and their share."""
+    bars = ranked_neighbours(probed, k).groupBy(SOURCE).agg(F.min(compared("similarity")).alias("bar"))
+    hits = probed.join(F.broadcast(bars), SOURCE).where(compared("similarity") >= F.col("bar"))
+    counts = sorted(top_per_group(hits, [SOURCE], ["table"], k, "place").groupBy("table").count().collect())
+    so_far = list(accumulate(n_hits for _, n_hits in counts))
+    shares = ((table + 1, n_hits / so_far[-1]) for (table, _), n_hits in zip(counts, so_far))
+    return next((found for found in shares if found[1] >= min_hit_share), (1, 1.0))
+
+
+class _Blocks:
+    """All ``items`` with their ``vector`` and ``block``. Only their hashes are sorted."""
+
+    def __init__(self, vectors: DataFrame, n_items: int, n_blocks: int, seed: int):
+        n_samples = min(_SAMPLES_PER_BLOCK * n_blocks, _MOST_SAMPLES)
+        sample = vectors.where(random_fraction(ITEM, seed=seed + 1) * n_items <= n_samples)
+        cells = learn_cells(sample.toArrow().sort_by(ITEM)["vector"], seed)
+
+        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hashes = nearest_cells(batch["vector"], cells), signatures(batch["vector"], 0, seed)
+                yield pa.record_batch([batch[ITEM], *hashes], [ITEM, "cell", "signature"])
+
+        signed = materialize(vectors.mapInArrow(sign, f"{ITEM} string, cell long, signature long"))
+        ordered = in_order(signed, ["cell", "signature", random_key(ITEM, seed=seed), ITEM], "place")
+        placed = ordered.rows.withColumn("block", whole_quotient((F.col("place") - 1) * n_blocks, n_items))
+        spans = sorted(placed.groupBy("block").agg(F.min("cell"), F.max("cell")).collect())
+        self._cells, self._spans = cells, [(first, last) for _, first, last in spans]
+        self.items = materialize(vectors.select(ITEM, "vector").join(placed.select(ITEM, "block"), ITEM))
+
+    def search_own(self, k: int) -> DataFrame:
+        """Pairs that include each item's ``k`` best in its own block."""
+        blocks = spread(self.items, "block").withColumn("bar", F.lit(_NO_BAR)).groupBy("block")
+        return blocks.applyInArrow(lambda block: nearest_in_block(block, block, k), NEAREST_SCHEMA)
+
+    def search(self, visitors: DataFrame, tables: range, k: int) -> DataFrame:
+        """Pairs that include, per ``table``, some items' ``k`` best as far as they reach their ``bar``."""
+        cells, spans = self._cells, self._spans
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                blocks = nearest_blocks(batch["vector"], numbers(batch["block"]), cells, spans, tables)
+                yield batch.append_column("blocks", as_lists(blocks))
+
+        def compare(band: pa.Table, block: pa.Table) -> pa.Table:
+            found = nearest_in_block(band, block, k)
+            return found.append_column("table", band["table"].take(places(found[SOURCE], band[ITEM])))
+
+        schema = visitors.withColumn("blocks", F.lit(None).cast("array<long>")).schema
+        routed = materialize(visitors.mapInArrow(route, schema))
+        visits = routed.select(ITEM, "vector", "bar", F.posexplode("blocks").alias("table", "block"))
+        bands = visits.groupBy("block").agg(F.ceil(F.count("*") / _BAND_ITEMS).alias("n_bands"))
+        bands, n_bands = F.broadcast(materialize(bands)), F.col("n_bands")
+        turn = {"band": random_part(n_bands, ITEM), "table": F.col("table") + tables.start}
+        guests = visits.join(bands, "block").withColumns(turn)
+        every_band = F.explode(F.sequence(F.lit(0), n_bands - 1))
+        hosts = self.items.join(bands, "block").withColumn("band", every_band)
+        return meet_in_tiles(guests, hosts, ["block", "band"], compare, f"{NEAREST_SCHEMA}, table int")
