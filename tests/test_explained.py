@@ -9,10 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.made_up import item, read_csv, view, write_tables
+from tests.plans import most_rows
+from viewloom import limits
 from viewloom.cli import run_job
 from viewloom.errors import InputError, ParameterError
 from viewloom.operators.evaluating.ranking import ranking_quality, shared_with
+from viewloom.operators.recommending import explained
 from viewloom.plans.recommendations.explained import neighbor_search_backtest, rec_because_you_watched
 from viewloom.sources.literals import small_table
 
@@ -78,6 +82,32 @@ def test_lists_from_a_stored_table_name_their_reasons(spark, tmp_path):
         rec_because_you_watched(spark, data_dir, search="guess")
 
 
+def histories_and_neighbours(spark):
+    """200 users with five items each, one with 40, and ten neighbours for each of 60 items, with ties."""
+    chance, items = random.Random(3), [f"i{at}" for at in range(60)]
+    pairs = [(f"u{at}", found) for at in range(201) for found in chance.sample(items, 5 if at else 40)]
+    links = [(one, other, chance.randint(-1, 8) / 8) for one in items for other in chance.sample(items, 10)]
+    return (
+        small_table(spark, [*pairs, ("u1", "unlisted")], "adventurer_id string, content_id string"),
+        small_table(spark, links, "source_id string, target_id string, similarity double"),
+    )
+
+
+def test_votes_are_not_shuffled(spark):
+    recs = explained.explained_recommendations(*histories_and_neighbours(spark), 3)
+    assert len(recs.collect()) == 201 * 3
+    assert most_rows(recs, "Exchange") <= 200 * 5 + 40 + 1
+
+
+def test_bands_and_a_shared_account_give_the_lists_of_shuffled_votes(spark, configure, monkeypatch):
+    histories, neighbours = histories_and_neighbours(spark)
+    monkeypatch.setattr(explained, "_BAND_VOTES", 2000)
+    configure({limits.GROUP_ROWS.key: 20})
+    in_bands = explained.explained_recommendations(histories, neighbours, 3)
+    configure({limits.FOLLOWED_LINKS.key: 9})
+    assert_same_rows(in_bands, explained.explained_recommendations(histories, neighbours, 3))
+
+
 def test_hashed_neighbours_recommend_about_as_well_as_exact_ones(spark, medium_dir):
     content, exact, minhash = sorted(neighbor_search_backtest(spark, medium_dir).collect())
     assert content.n_users == exact.n_users == minhash.n_users > 500

@@ -1,13 +1,23 @@
 """Recommendations from any table of item neighbours, each with the watched item that led to it."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.errors import ParameterError
 from viewloom.functions.numeric import compared
+from viewloom.functions.randomness import random_part
+from viewloom.kernels.votes import ELECTED_SCHEMA, elected_items
+from viewloom.limits import FOLLOWED_LINKS
 from viewloom.operators.distributed.joins import lookup
 from viewloom.operators.distributed.ordering import top_per_group
+from viewloom.operators.distributed.skew import split_hot_groups
+from viewloom.operators.distributed.tiles import meet_in_tiles
+
+# Votes that one task sums at a time.
+_BAND_VOTES = 2**21
 
 
 def explained_recommendations(histories: DataFrame, neighbours: DataFrame, n: int) -> DataFrame:
@@ -15,10 +25,33 @@ def explained_recommendations(histories: DataFrame, neighbours: DataFrame, n: in
 
     ``neighbours`` has one row per source and target. Each watched item votes for its targets with their
     ``similarity``. The ``score`` sums an item's ``n_votes``, and ``because_id`` cast the strongest of them.
-    Votes are summed by user and item, so neither a shared account nor a hot item fills one task.
+
+    Users are hashed into bands of a bounded size. An item's list travels once to each band that watched it,
+    and becomes votes only there. Histories or lists that would overfill a band are summed across tasks.
     """
     if n < 1:
         raise ParameterError("a list needs at least one item")
+    (longest,) = neighbours.groupBy(SOURCE).count().agg(F.max("count")).first()
+    if not longest or longest > FOLLOWED_LINKS.of(neighbours):
+        return _across_tasks(histories, neighbours, n)
+    ordinary, hot = split_hot_groups(histories, [USER])
+    recs = _in_bands(ordinary, neighbours, n, max(1, math.ceil(histories.count() * longest / _BAND_VOTES)))
+    return recs if hot is None else recs.unionByName(_across_tasks(hot, neighbours, n))
+
+
+def _in_bands(histories: DataFrame, neighbours: DataFrame, n: int, n_bands: int) -> DataFrame:
+    cells = histories.select(random_part(F.lit(n_bands), USER).alias("band"), USER, ITEM)
+    link = F.struct(F.col("similarity").cast("double"), F.col(TARGET).cast("string"))
+    links = F.sort_array(F.collect_list(link)).cast("array<struct<similarity: double, target: string>>")
+    lists = neighbours.groupBy(SOURCE).agg(
+        links["target"].alias("targets"), links["similarity"].alias("similarities")
+    )
+    wanted = lookup(cells.select("band", F.col(ITEM).alias(SOURCE)).distinct(), lists, SOURCE, "inner")
+    return meet_in_tiles(cells, wanted, ["band"], lambda a, b: elected_items(a, b, n), ELECTED_SCHEMA)
+
+
+def _across_tasks(histories: DataFrame, neighbours: DataFrame, n: int) -> DataFrame:
+    """Votes are shuffled by user and item, so neither a shared account nor a long list fills one task."""
     reached = lookup(histories.select(USER, F.col(ITEM).alias(SOURCE)), neighbours, SOURCE, "inner")
     vote = F.struct(-compared("similarity"), SOURCE).alias("vote")
     votes = reached.select(USER, F.col(TARGET).alias(ITEM), "similarity", vote)
