@@ -11,10 +11,12 @@ import pytest
 from tests.comparison import assert_same_rows, pairwise_auc
 from tests.conftest import JVM_OPTIONS
 from tests.made_up import read_csv
+from tests.plans import plan_of
 from viewloom.cli import run_job
 from viewloom.errors import InputError, ParameterError
 from viewloom.operators.modelling import stored_churn
 from viewloom.operators.modelling.churn_features import FEATURES
+from viewloom.operators.modelling.churn_models import ForestChurn
 from viewloom.operators.modelling.stored_churn import StoredForest, with_alerts
 from viewloom.plans.churn.jobs import TRAINING_DAY, churn_features, churn_stored_model_alerts
 from viewloom.sources.filesystem import Location
@@ -38,6 +40,13 @@ def test_the_forest_has_its_stated_settings(spark, trained):
     assert forest.getMinInfoGain() == 0 and stored.training_day == TRAINING_DAY
 
 
+def test_a_loaded_forest_scores_in_batches_exactly_as_its_pipeline_does(spark, medium_dir, trained):
+    forest = StoredForest.load(Location(spark, trained / "model")).forest
+    rows = churn_features(spark, medium_dir, cutoff=DAYS[0]).checkpoint()
+    assert "MapInArrow" in plan_of(forest.score(rows))
+    assert sorted(forest.score(rows).collect()) == sorted(ForestChurn(forest.pipeline).score(rows).collect())
+
+
 @pytest.mark.parametrize("day", DAYS[:2])
 def test_each_day_is_stored_alone_and_predicts_its_month(spark, medium_dir, trained, day):
     scores = pq.read_table(trained / f"scores/score_day={day}").to_pandas()
