@@ -11,7 +11,7 @@ from viewloom.columns import ITEM, USER
 from viewloom.kernels.arrays import whole
 from viewloom.kernels.baskets import gather_baskets
 from viewloom.limits import BASKET_ITEMS, BLOCK_ITEMS
-from viewloom.operators.distributed.joins import among, spread
+from viewloom.operators.distributed.joins import among, in_tasks, spread
 from viewloom.operators.distributed.ordering import Ordered
 from viewloom.operators.distributed.skew import in_pieces, long_histories
 from viewloom.operators.recommending.unseen import number_items
@@ -70,14 +70,16 @@ class Interactions:
         """The cells of some users, or all of them for None."""
         return self.cells if users is None else among(self.cells, users, USER)
 
-    def colocated(self, cells: DataFrame) -> DataFrame:
+    def colocated(self, cells: DataFrame, n_rows: int | None = None) -> DataFrame:
         """Spread cells over all tasks, keeping each history, or each piece of a long one, together.
 
         If they are then multiplied by a broadcast table, the products are summed per user in place.
+        Given the ``n_rows`` that they will become, the number of tasks follows those.
         """
-        if self.long_users is None:
-            return spread(cells, USER)
-        return spread(in_pieces(cells, self.long_users), USER, "piece").drop("piece")
+        keys = [USER]
+        if self.long_users is not None:
+            cells, keys = in_pieces(cells, self.long_users), [USER, "piece"]
+        return (spread(cells, *keys) if n_rows is None else in_tasks(cells, n_rows, *keys)).drop("piece")
 
 
 def map_baskets(

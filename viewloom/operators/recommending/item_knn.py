@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, PUBLISHER, SOURCE, TARGET, USER
 from viewloom.functions.numeric import compared, ratio
 from viewloom.kernels.kinds import Cosine
-from viewloom.operators.distributed.joins import among, lookup, not_among, with_figures
+from viewloom.operators.distributed.joins import among, in_tasks, lookup, not_among, with_figures
 from viewloom.operators.distributed.ordering import top_per_group
 from viewloom.operators.recommending.coviews import CoViews, similarity_of
 from viewloom.operators.recommending.interactions import Interactions
@@ -58,14 +58,17 @@ def recommend_per_publisher(
     # An item's neighbours travel as one array, and become rows only in the task that sums them.
     listed = F.collect_list(F.struct(TARGET, "similarity")).alias("neighbours")
     neighbours = materialize(CoViews(matrix).nearest(k).groupBy(F.col(SOURCE).alias(ITEM)).agg(listed))
-    histories = among(matrix.cells, served.select(qualified(USER)), USER)
+    histories = materialize(among(matrix.cells.select(USER, ITEM), served.select(qualified(USER)), USER))
+    n_votes = histories.count() * k
     scores = (
-        matrix.colocated(lookup(histories, neighbours, ITEM))
+        matrix.colocated(lookup(histories, neighbours, ITEM), n_votes)
         .select(USER, F.inline("neighbours"))
         .groupBy(USER, F.col(TARGET).alias(ITEM))
         .agg(F.sum("similarity").alias("score"))
         .select(F.substring_index(USER, _QUALIFIER, 1).alias(PUBLISHER), plain(USER), plain(ITEM), "score")
     )
+    n_rows = n_votes + seen.count()
+    scores, seen = (in_tasks(side, n_rows, USER, ITEM) for side in (scores, seen))
     candidates = scores.join(seen, [USER, ITEM], "anti")
     best = top_per_group(candidates, [PUBLISHER, USER], [-compared("score"), ITEM], n, "rec_rank")
     return best.select(PUBLISHER, USER, "rec_rank", ITEM, "score")
