@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.errors import ParameterError
 from viewloom.functions.randomness import DEFAULT_SEED, random_key
-from viewloom.operators.distributed.joins import among, lookup, spread
+from viewloom.kernels.products import PRODUCTS_SCHEMA, basket_products
+from viewloom.operators.distributed.joins import among, lookup, not_among, spread
 from viewloom.operators.distributed.ordering import top_per_group
+from viewloom.operators.distributed.skew import long_histories
 from viewloom.operators.recommending.hashed_neighbours import hit_share, probe_items, ranked_neighbours
+from viewloom.operators.recommending.interactions import map_baskets
 from viewloom.sources.scratch import materialize
 
 # Candidates that are verified for each neighbour that is wanted.
@@ -64,11 +67,13 @@ class MinHashIndex:
         sizes = self._sketches.groupBy("bucket").count()
         crowded = among(self._sketches, sizes.where(F.col("count") > bucket_items), "bucket")
         met = self._sketches
-        for name, rows, bucket in (("met", met, ["bucket"]), ("more", crowded, ["bucket", "next_bucket"])):
+        # The lists that every row gets are joined last, so that they are shuffled only once.
+        for name, rows, bucket in (("more", crowded, ["bucket", "next_bucket"]), ("met", met, ["bucket"])):
             met = lookup(met, _smallest_items(rows, bucket, bucket_items, name), bucket)
-        partners = F.inline(F.coalesce(F.array_union("met", "more"), "met"))
-        sources = spread(met, ITEM).withColumnsRenamed({ITEM: SOURCE, "n_users": "n_source"})
-        pairs = sources.select(SOURCE, "n_source", partners)
+        met = met.withColumn("met", F.coalesce(F.array_union("met", "more"), "met"))
+        sources = met.withColumnsRenamed({ITEM: SOURCE, "n_users": "n_source"})
+        sources = spread(sources.select(SOURCE, "n_source", f"met.{TARGET}", "met.n_target"), SOURCE)
+        pairs = sources.select(SOURCE, "n_source", F.inline(F.arrays_zip(TARGET, "n_target")))
         return pairs.where(F.col(SOURCE) != F.col(TARGET)).groupBy(*pairs.columns).count()
 
     def recall(self, found: DataFrame, k: int) -> float:
@@ -87,20 +92,30 @@ class MinHashIndex:
         return F.least(n_users, grown, F.lit(max(self._sketch_size, _GROWN_SKETCH)))
 
     def _verified(self, shortlist: DataFrame) -> DataFrame:
-        """Look up each user of a pair's smaller item, so that a hot item's users are never repeated."""
-        is_ascending = F.struct("n_source", SOURCE) < F.struct("n_target", TARGET)
-        shortlist = shortlist.withColumns(
-            {
-                "smaller": F.when(is_ascending, F.col(SOURCE)).otherwise(F.col(TARGET)),
-                "larger": F.when(is_ascending, F.col(TARGET)).otherwise(F.col(SOURCE)),
-            }
-        )
-        wanted = shortlist.select("smaller", "larger").distinct()
-        trials = lookup(spread(self._pairs, USER, ITEM).toDF(USER, "smaller"), wanted, "smaller", "inner")
-        shared = among(trials, self._pairs.toDF(USER, "larger"), USER, "larger")
-        counts = shared.groupBy("smaller", "larger").agg(F.count("*").alias("common_users"))
+        """Count each pair's common users: in the tasks that hold their baskets, or by looking them up."""
+        long_users = long_histories(self._pairs)
+        ordinary = self._pairs if long_users is None else not_among(self._pairs, long_users, USER)
+        shared = map_baskets(ordinary.withColumn("weight", F.lit(1.0)), basket_products, PRODUCTS_SCHEMA)
+        shared = shared.toDF("first", "second", "product")
+        if long_users is not None:
+            shared = shared.union(_looked_up(among(self._pairs, long_users, USER), shortlist))
+        counts = shared.groupBy("first", "second").agg(F.sum("product").cast("long").alias("common_users"))
+        ends = {"first": F.least(SOURCE, TARGET), "second": F.greatest(SOURCE, TARGET)}
+        verified = shortlist.withColumns(ends).join(counts, list(ends))
         similarity = _cosine(F.col("common_users")).alias("similarity")
-        return shortlist.join(counts, wanted.columns).select(SOURCE, TARGET, "common_users", similarity)
+        return verified.select(SOURCE, TARGET, "common_users", similarity)
+
+
+def _looked_up(histories: DataFrame, shortlist: DataFrame) -> DataFrame:
+    """A row for each listed pair and common user. Only the users of the smaller item are tried."""
+    is_ascending = F.struct("n_source", SOURCE) < F.struct("n_target", TARGET)
+    wanted = shortlist.select(
+        F.when(is_ascending, F.col(SOURCE)).otherwise(F.col(TARGET)).alias("smaller"),
+        F.when(is_ascending, F.col(TARGET)).otherwise(F.col(SOURCE)).alias("larger"),
+    ).distinct()
+    trials = lookup(spread(histories, USER, ITEM).toDF(USER, "smaller"), wanted, "smaller", "inner")
+    shared = among(trials, histories.toDF(USER, "larger"), USER, "larger")
+    return shared.select(F.least("smaller", "larger"), F.greatest("smaller", "larger"), F.lit(1.0))
 
 
 def _smallest_items(sketches: DataFrame, bucket: Sequence[str], n: int, name: str) -> DataFrame:
