@@ -10,6 +10,7 @@ from viewloom import limits
 from viewloom.operators.distributed.joins import lookup
 from viewloom.operators.distributed.skew import even_lookup
 from viewloom.plans.churn.jobs import churn_features
+from viewloom.plans.exploration.jobs import viewing_investigation
 from viewloom.plans.quality.jobs import clean_views
 from viewloom.plans.recommendations.neighbours import rec_every_publisher
 from viewloom.plans.splits.jobs import split_per_user
@@ -43,6 +44,7 @@ def test_an_even_lookup_keeps_hot_unknown_and_null_keys(spark, small_tasks, how)
         (split_per_user, [["adventurer_id"]]),
         (churn_features, [["adventurer_id"], ["adventurer_id", "publisher_id"]]),
         (rec_every_publisher, [["adventurer_id"]]),
+        (viewing_investigation, [["content_id"]]),
     ],
 )
 def test_tasks_follow_the_rows_and_not_the_session(spark, awkward_dir, small_tasks, job, shuffles):

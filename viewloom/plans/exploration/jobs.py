@@ -12,6 +12,7 @@ from viewloom.functions.numeric import ratio
 from viewloom.functions.reshaping import stacked
 from viewloom.operators.distributed.joins import lookup
 from viewloom.operators.distributed.quantiles import summarize
+from viewloom.operators.distributed.skew import even_lookup
 from viewloom.operators.preparing import audit
 from viewloom.operators.preparing.frequencies import (
     count_categories,
@@ -177,7 +178,7 @@ def _viewing_figures(tables: Tables) -> DataFrame:
         "n_mid": share.between(LOW_SHARE, HIGH_SHARE),
         "n_high": share > HIGH_SHARE,
     }
-    return with_day_number(_watched(tables)).agg(
+    return with_watch_pct(with_day_number(tables.views), tables.catalogue, join=even_lookup).agg(
         F.count_distinct(PUBLISHER).alias("n_publishers"),
         F.min(DAY).alias("first_day"),
         F.max(DAY).alias("last_day"),
