@@ -11,10 +11,12 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.made_up import item, read_csv, view, write_tables
-from tests.plans import most_rows
+from tests.plans import all_plans, most_rows
+from tests.test_task_sizes import most_tasks
 from viewloom import limits
 from viewloom.cli import run_job
 from viewloom.errors import InputError, ParameterError
+from viewloom.kernels import votes
 from viewloom.operators.evaluating.ranking import ranking_quality, shared_with
 from viewloom.operators.recommending import explained
 from viewloom.plans.recommendations.explained import neighbor_search_backtest, rec_because_you_watched
@@ -108,6 +110,34 @@ def test_bands_and_a_shared_account_give_the_lists_of_shuffled_votes(spark, conf
     assert_same_rows(in_bands, explained.explained_recommendations(histories, neighbours, 3))
 
 
+def test_a_band_gives_the_same_lists_in_any_number_of_steps(monkeypatch):
+    chance, items = random.Random(5), [f"i{at}" for at in range(30)]
+    pairs = [(f"u{at}", found) for at in range(50) for found in chance.sample(items, 1 + at % 9)]
+    cells = pa.table(list(map(list, zip(*pairs, ("v", "unlisted")))), ["adventurer_id", "content_id"])
+    targets = [chance.sample(items, 6) for _ in items]
+    similarities = [[chance.randint(1, 4) / 4 for _ in range(6)] for _ in items]
+    lists = pa.table({"source_id": items, "targets": targets, "similarities": similarities})
+    at_once = votes.elected_items(cells, lists, 3)
+    for n_votes in (1, 100):
+        monkeypatch.setattr(votes, "VOTES_AT_ONCE", n_votes)
+        assert votes.elected_items(cells, lists, 3).equals(at_once)
+
+
+@pytest.mark.parametrize(("search", "key"), [("minhash", "source_id"), ("content", "content_id")])
+def test_searching_and_voting_take_more_tasks_for_more_work(
+    spark, awkward_dir, configure, monkeypatch, search, key
+):
+    configure({"spark.sql.shuffle.partitions": 2})
+    results = [rec_because_you_watched(spark, awkward_dir, search=search)]
+    configure({limits.TASK_ROWS.key: 100})
+    monkeypatch.setattr(explained, "_BAND_VOTES", 500)
+    plans = all_plans(
+        lambda: results.append(rec_because_you_watched(spark, awkward_dir, search=search)) or results[1]
+    )
+    assert most_tasks(plans, key) > 2 and most_tasks(plans, "band") > 2
+    assert_same_rows(*results)
+
+
 def test_hashed_neighbours_recommend_about_as_well_as_exact_ones(spark, medium_dir):
     content, exact, minhash = sorted(neighbor_search_backtest(spark, medium_dir).collect())
     assert content.n_users == exact.n_users == minhash.n_users > 500

@@ -11,6 +11,9 @@ from viewloom.kernels.ranking import RANKED_FIELDS, RANKED_SCHEMA
 ELECTED_SCHEMA = f"{RANKED_SCHEMA}, n_votes long, because_id string"
 _ELECTED_FIELDS = pa.schema([*RANKED_FIELDS, ("n_votes", pa.int64()), ("because_id", pa.string())])
 
+# Votes that are summed in one step, give or take one user's.
+VOTES_AT_ONCE = 2**21
+
 
 def elected_items(cells: pa.Table, lists: pa.Table, n: int) -> pa.Table:
     """The ``n`` best unseen items of each user, from their items' ``targets`` and ``similarities``."""
@@ -21,28 +24,32 @@ def elected_items(cells: pa.Table, lists: pa.Table, n: int) -> pa.Table:
     similarity = numbers(whole(lists["similarities"]).flatten())
     users = cells[USER].unique()
     items = pa.concat_arrays([whole(cells[ITEM]), targets]).unique().sort(null_placement="at_start")
-    source = places(lists[SOURCE], items)[owner]
-
-    # A ballot numbers a user and an item. Each vote is one link in the list of one watched item.
-    first_ballot = places(cells[USER], users).astype(np.int64) * len(items)
-    cell, link = _links_of(places(cells[ITEM], lists[SOURCE]), owner)
-    ballot = first_ballot[cell] + places(targets, items)[link]
-    order = np.argsort(ballot, kind="stable")
-    ballot, link = ballot[order], link[order]
-    starts = np.flatnonzero(np.diff(ballot, prepend=-1))
-    score, n_votes = np.add.reduceat(similarity[link], starts), np.diff(starts, append=len(link))
-    strength = _compared(similarity)[link]
-    is_strongest = strength == np.repeat(np.maximum.reduceat(strength, starts), n_votes)
-    reason = np.minimum.reduceat(np.where(is_strongest, source[link], len(items)), starts)
-
-    user, item = np.divmod(ballot[starts], len(items))
-    seen = pa.array(first_ballot + places(cells[ITEM], items))
-    unseen = np.flatnonzero(places(pa.array(ballot[starts]), seen) < 0)
-    ranked = unseen[np.lexsort((-_compared(score[unseen]), user[unseen]))]
-    rank = np.arange(len(ranked)) - np.searchsorted(user[ranked], user[ranked]) + 1
-    best = ranked[rank <= n]
-    found = [users.take(user[best]), rank[rank <= n], items.take(item[best]), score[best], n_votes[best]]
-    return pa.table([*found, items.take(reason[best])], schema=_ELECTED_FIELDS)
+    voter, watched, target = places(cells[USER], users), places(cells[ITEM], items), places(targets, items)
+    own_list = places(cells[ITEM], lists[SOURCE])
+
+    def elected(some: np.ndarray) -> pa.Table:
+        # A ballot numbers a user and an item. Each vote is one link in the list of one watched item.
+        first_ballot, source = voter[some].astype(np.int64) * len(items), watched[some]
+        cell, link = _links_of(own_list[some], owner)
+        ballot = first_ballot[cell] + target[link]
+        order = np.argsort(ballot, kind="stable")
+        ballot, cell, link = ballot[order], cell[order], link[order]
+        starts = np.flatnonzero(np.diff(ballot, prepend=-1))
+        score, n_votes = np.add.reduceat(similarity[link], starts), np.diff(starts, append=len(link))
+        strength = _compared(similarity[link])
+        is_strongest = strength == np.repeat(np.maximum.reduceat(strength, starts), n_votes)
+        reason = np.minimum.reduceat(np.where(is_strongest, source[cell], len(items)), starts)
+
+        user, item = np.divmod(ballot[starts], len(items))
+        unseen = np.flatnonzero(places(pa.array(ballot[starts]), pa.array(first_ballot + source)) < 0)
+        ranked = unseen[np.lexsort((-_compared(score[unseen]), user[unseen]))]
+        rank = np.arange(len(ranked)) - np.searchsorted(user[ranked], user[ranked]) + 1
+        best = ranked[rank <= n]
+        found = [users.take(user[best]), rank[rank <= n], items.take(item[best]), score[best], n_votes[best]]
+        return pa.table([*found, items.take(reason[best])], schema=_ELECTED_FIELDS)
+
+    step = np.searchsorted(voter, voter) * np.bincount(owner, minlength=1).max() // VOTES_AT_ONCE
+    return pa.concat_tables(map(elected, np.split(np.arange(len(cells)), np.flatnonzero(np.diff(step)) + 1)))
 
 
 def _links_of(wanted: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

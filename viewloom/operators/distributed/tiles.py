@@ -61,7 +61,11 @@ def meet_in_tiles(
     tile: Sequence[str],
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    n_tiles: int = 1,
 ) -> DataFrame:
-    """Call ``compare(rows, items)`` for each value of the ``tile`` columns, which must bound both."""
-    left, right = (spread(side.toDF(*side.columns), *tile) for side in (rows, items))
+    """Call ``compare(rows, items)`` for each value of the ``tile`` columns, which must bound both.
+
+    Given ``n_tiles``, there are as many tasks, so that none has to sort more than a few tiles.
+    """
+    left, right = (spread(side.toDF(*side.columns), *tile, at_least=n_tiles) for side in (rows, items))
     return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(compare, schema)

@@ -9,15 +9,15 @@ from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.errors import ParameterError
 from viewloom.functions.numeric import compared
 from viewloom.functions.randomness import random_part
-from viewloom.kernels.votes import ELECTED_SCHEMA, elected_items
+from viewloom.kernels.votes import ELECTED_SCHEMA, VOTES_AT_ONCE, elected_items
 from viewloom.limits import FOLLOWED_LINKS
 from viewloom.operators.distributed.joins import lookup
 from viewloom.operators.distributed.ordering import top_per_group
 from viewloom.operators.distributed.skew import split_hot_groups
 from viewloom.operators.distributed.tiles import meet_in_tiles
 
-# Votes that one task sums at a time.
-_BAND_VOTES = 2**21
+# Votes of a full band. The larger it is, the more users share each list that travels to it.
+_BAND_VOTES = 2**23
 
 
 def explained_recommendations(histories: DataFrame, neighbours: DataFrame, n: int) -> DataFrame:
@@ -35,7 +35,9 @@ def explained_recommendations(histories: DataFrame, neighbours: DataFrame, n: in
     if not longest or longest > FOLLOWED_LINKS.of(neighbours):
         return _across_tasks(histories, neighbours, n)
     ordinary, hot = split_hot_groups(histories, [USER])
-    recs = _in_bands(ordinary, neighbours, n, max(1, math.ceil(histories.count() * longest / _BAND_VOTES)))
+    n_votes, n_cores = histories.count() * longest, histories.sparkSession.sparkContext.defaultParallelism
+    n_bands = max(1, math.ceil(n_votes / _BAND_VOTES), min(n_cores, n_votes // VOTES_AT_ONCE))
+    recs = _in_bands(ordinary, neighbours, n, n_bands)
     return recs if hot is None else recs.unionByName(_across_tasks(hot, neighbours, n))
 
 
@@ -43,11 +45,15 @@ def _in_bands(histories: DataFrame, neighbours: DataFrame, n: int, n_bands: int)
     cells = histories.select(random_part(F.lit(n_bands), USER).alias("band"), USER, ITEM)
     link = F.struct(F.col("similarity").cast("double"), F.col(TARGET).cast("string"))
     links = F.sort_array(F.collect_list(link)).cast("array<struct<similarity: double, target: string>>")
-    lists = neighbours.groupBy(SOURCE).agg(
+    lists = neighbours.groupBy(F.col(SOURCE).cast("string").alias(SOURCE)).agg(
         links["target"].alias("targets"), links["similarity"].alias("similarities")
     )
-    wanted = lookup(cells.select("band", F.col(ITEM).alias(SOURCE)).distinct(), lists, SOURCE, "inner")
-    return meet_in_tiles(cells, wanted, ["band"], lambda a, b: elected_items(a, b, n), ELECTED_SCHEMA)
+    # Both sides have one row per item, so they meet in the tasks that aggregate them.
+    bands = cells.groupBy(F.col(ITEM).alias(SOURCE)).agg(F.collect_set("band").alias("band"))
+    wanted = bands.join(lists, SOURCE).withColumn("band", F.explode("band"))
+    return meet_in_tiles(
+        cells, wanted, ["band"], lambda a, b: elected_items(a, b, n), ELECTED_SCHEMA, n_bands
+    )
 
 
 def _across_tasks(histories: DataFrame, neighbours: DataFrame, n: int) -> DataFrame:

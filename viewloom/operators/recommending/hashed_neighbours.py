@@ -151,7 +151,8 @@ class _Blocks:
 
     def search_own(self, k: int) -> DataFrame:
         """Pairs that include each item's ``k`` best in its own block."""
-        blocks = spread(self.items, "block").withColumn("bar", F.lit(_NO_BAR)).groupBy("block")
+        items = spread(self.items, "block", at_least=len(self._spans))
+        blocks = items.withColumn("bar", F.lit(_NO_BAR)).groupBy("block")
         return blocks.applyInArrow(lambda block: nearest_in_block(block, block, k), NEAREST_SCHEMA)
 
     def search(self, visitors: DataFrame, tables: range, k: int) -> DataFrame:
@@ -171,9 +172,12 @@ class _Blocks:
         routed = materialize(visitors.mapInArrow(route, schema))
         visits = routed.select(ITEM, "vector", "bar", F.posexplode("blocks").alias("table", "block"))
         bands = visits.groupBy("block").agg(F.ceil(F.count("*") / _BAND_ITEMS).alias("n_bands"))
-        bands, n_bands = F.broadcast(materialize(bands)), F.col("n_bands")
+        bands = materialize(bands)
+        (n_tiles,) = bands.agg(total("n_bands")).first()
+        bands, n_bands = F.broadcast(bands), F.col("n_bands")
         turn = {"band": random_part(n_bands, ITEM), "table": F.col("table") + tables.start}
         guests = visits.join(bands, "block").withColumns(turn)
         every_band = F.explode(F.sequence(F.lit(0), n_bands - 1))
         hosts = self.items.join(bands, "block").withColumn("band", every_band)
-        return meet_in_tiles(guests, hosts, ["block", "band"], compare, f"{NEAREST_SCHEMA}, table int")
+        tile = ["block", "band"]
+        return meet_in_tiles(guests, hosts, tile, compare, f"{NEAREST_SCHEMA}, table int", n_tiles)

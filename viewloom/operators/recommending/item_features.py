@@ -1,10 +1,14 @@
 """Feature vectors of items, as rows of item, ``feature_name`` and ``feature_value``."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, USER
+from viewloom.functions.numeric import total
 from viewloom.functions.text import words
+from viewloom.limits import TASK_ROWS
 from viewloom.operators.distributed.joins import lookup, not_among, spread, with_figures
 from viewloom.operators.recommending.similarity import ItemSimilarity
 from viewloom.sources.scratch import materialize
@@ -17,6 +21,9 @@ TEXT_COLUMNS = ("title", "description")
 # What each gender adds to an item's gender ratio. Anything else adds 0.
 GENDER_SCORES = {"M": 1.0, "NB": 0.5}
 
+# Prose has about one word and one pair of words in six characters.
+_CHARS_PER_TERM = 3
+
 
 def attribute_features(items: DataFrame) -> DataFrame:
     """Duration standardised over ``items``, and whichever of genre and language they have."""
@@ -47,10 +54,11 @@ def tfidf(
     adjacent. The vocabulary holds the most frequent terms among those found in at least
     ``min_items`` items and at most ``max_items_pct`` percent of them.
     """
-    n_items = items.count()
     text = F.concat_ws(" ", *TEXT_COLUMNS)
+    n_items, n_chars = items.agg(F.count("*"), total(F.length(text))).first()
     # Shuffling the texts by item moves fewer bytes than shuffling their terms would.
-    tokens = spread(items, ITEM).select(ITEM, F.posexplode(words(text)).alias("place", "word"))
+    items = spread(items, ITEM, at_least=math.ceil(n_chars / _CHARS_PER_TERM / TASK_ROWS.of(items)))
+    tokens = items.select(ITEM, F.posexplode(words(text)).alias("place", "word"))
     following = F.lead("word").over(Window.partitionBy(ITEM).orderBy("place"))
     paired = not_among(tokens, stop_words, "word").withColumn("pair", F.concat("word", F.lit(" "), following))
     terms = paired.select(ITEM, F.explode(F.array("word", "pair")).alias("term")).dropna()

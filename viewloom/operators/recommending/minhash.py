@@ -6,6 +6,7 @@ then verified, against all users. Popular items have many rivals that are nearly
 in most histories, so their sketches are larger.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from viewloom.columns import ITEM, SOURCE, TARGET, USER
 from viewloom.errors import ParameterError
+from viewloom.functions.numeric import total
 from viewloom.functions.randomness import DEFAULT_SEED, random_key
 from viewloom.kernels.products import PRODUCTS_SCHEMA, basket_products
+from viewloom.limits import TASK_ROWS
 from viewloom.operators.distributed.joins import among, lookup, not_among, spread
 from viewloom.operators.distributed.ordering import top_per_group
 from viewloom.operators.distributed.skew import long_histories
@@ -64,15 +67,17 @@ class MinHashIndex:
         the fewest users, which are the most similar of all that share nobody else with it. Such a
         bucket is also split by the next hash of each sketch, and the same happens in each part.
         """
-        sizes = self._sketches.groupBy("bucket").count()
-        crowded = among(self._sketches, sizes.where(F.col("count") > bucket_items), "bucket")
+        sizes, size = materialize(self._sketches.groupBy("bucket").count()), F.col("count")
+        (n_meetings,) = sizes.agg(total(size * F.least(size, F.lit(bucket_items)))).first()
+        crowded = among(self._sketches, materialize(sizes.where(size > bucket_items)), "bucket")
         met = self._sketches
         # The lists that every row gets are joined last, so that they are shuffled only once.
         for name, rows, bucket in (("more", crowded, ["bucket", "next_bucket"]), ("met", met, ["bucket"])):
             met = lookup(met, _smallest_items(rows, bucket, bucket_items, name), bucket)
         met = met.withColumn("met", F.coalesce(F.array_union("met", "more"), "met"))
         sources = met.withColumnsRenamed({ITEM: SOURCE, "n_users": "n_source"})
-        sources = spread(sources.select(SOURCE, "n_source", f"met.{TARGET}", "met.n_target"), SOURCE)
+        sources = sources.select(SOURCE, "n_source", f"met.{TARGET}", "met.n_target")
+        sources = spread(sources, SOURCE, at_least=math.ceil(n_meetings / TASK_ROWS.of(sources)))
         pairs = sources.select(SOURCE, "n_source", F.inline(F.arrays_zip(TARGET, "n_target")))
         return pairs.where(F.col(SOURCE) != F.col(TARGET)).groupBy(*pairs.columns).count()
 
