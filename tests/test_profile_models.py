@@ -1,6 +1,7 @@
 """The genre matrix, the autoencoder and the Euclidean silhouettes against plain computations."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import defined_rows
 from tests.made_up import item, read_csv, view, write_tables
-from tests.plans import lines_with, plan_of
+from tests.plans import all_plans, lines_with, plan_of
 from viewloom.cli import run_job
 from viewloom.errors import CheckError, InsufficientDataError
 from viewloom.functions.reshaping import pivoted
 from viewloom.kernels.autoencoder import Network
 from viewloom.limits import FETCHED_PARTS
 from viewloom.operators.modelling.autoencoder import Autoencoder
+from viewloom.operators.modelling.personas import PersonaSweep
 from viewloom.operators.modelling.profiles import BEHAVIOUR, BEHAVIOUR_AND_AGE, GENRES
 from viewloom.operators.modelling.silhouettes import euclidean_silhouettes
 from viewloom.plans.personas.jobs import persona_silhouettes, profile_autoencoder, user_genre_matrix
@@ -152,6 +154,28 @@ def test_silhouettes_of_wide_clusters_copies_outliers_and_a_loner(spark):
         euclidean_silhouettes(rows, "id", "cluster_id", BEHAVIOUR, tolerance=1e-12)
 
 
+def test_a_sweep_finds_its_distinct_points_once_for_all_silhouettes(spark):
+    rows = spark.range(300).selectExpr("string(id) adventurer_id", "hash(id) / 2e9 x", "hash(id, 1) / 2e9 y")
+    sweeps = []
+    plans = all_plans(lambda: sweeps.append(PersonaSweep.run(rows, ["x", "y"], [2, 3], 1, True)) or rows)
+    assert len(lines_with(plans, "Exchange", "point#")) == 1
+    for fit, found in zip(sweeps[0].clusterings, sweeps[0].silhouettes):
+        table = rows.withColumn("cluster_id", fit.cluster_id()).toPandas()
+        expected, _ = plain_silhouettes(table.cluster_id.to_numpy(), table[["x", "y"]].to_numpy())
+        assert found == pytest.approx(expected.mean(), abs=1e-6)
+
+
+def test_errors_are_measured_without_holding_every_layer_of_a_shard():
+    network = Network.initial((11, 32, 16, 8, 16, 32, 11), seed=1)
+    rows = np.random.default_rng(1).normal(size=(20_001, 11))
+    tracemalloc.start()
+    errors = network.squared_errors(rows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * rows.nbytes
+    assert np.allclose(errors, np.square(network.apply(rows)[1] - rows).mean(axis=1))
+
+
 def test_tables_without_users(spark, empty_dir):
     assert profile_autoencoder(spark, empty_dir).collect() == []
     with pytest.raises(InsufficientDataError):

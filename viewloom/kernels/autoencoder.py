@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,9 @@ from viewloom.kernels.arrays import numbers
 
 _STEPS_PER_PASS = 64
 
+# Rows whose layers fit the processor's cache.
+_CACHED_ROWS = 512
+
 # Shares are multiples of this, so that their sums are exact in any order.
 _QUANTUM = 2.0**-40
 
@@ -54,7 +58,9 @@ class Network:
         return values[len(values) // 2], values[-1]
 
     def squared_errors(self, rows: np.ndarray) -> np.ndarray:
-        return np.square(_forward(self.layers(), rows)[-1] - rows).mean(axis=1)
+        layers, portions = self.layers(), np.split(rows, range(_CACHED_ROWS, len(rows), _CACHED_ROWS))
+        gaps = (_forward(layers, some)[-1] - some for some in portions)
+        return np.concatenate([np.einsum("ij,ij->i", gap, gap) for gap in gaps]) / rows.shape[1]
 
     def gradient(self, rows: np.ndarray) -> np.ndarray:
         """Of the rows' mean squared error, by backpropagation."""
@@ -62,8 +68,10 @@ class Network:
         *values, outputs = _forward(layers, rows)
         errors = (outputs - rows) * (2 / rows.size)
         for (weights, _), inputs in zip(reversed(layers), reversed(values)):
-            parts += [errors.sum(axis=0), (inputs.T @ errors).ravel()]
-            errors = errors @ weights.T * (inputs > 0)
+            parts += [np.einsum("ij->j", errors), (inputs.T @ errors).ravel()]
+            if inputs is not rows:
+                errors = errors @ weights.T
+                errors *= inputs > 0
         return np.concatenate(parts[::-1])
 
 
@@ -109,6 +117,13 @@ def adam_pass(
 def _forward(layers: list, rows: np.ndarray, multiply=np.matmul) -> list[np.ndarray]:
     values = [rows]
     for at, (weights, biases) in enumerate(layers, start=1):
-        sums = multiply(values[-1], weights) + biases
-        values.append(np.maximum(sums, 0) if at < len(layers) else sums)
+        sums = multiply(values[-1], weights)
+        sums += biases
+        values.append(np.maximum(sums, _zeros(sums.shape), out=sums) if at < len(layers) else sums)
     return values
+
+
+@lru_cache(maxsize=16)
+def _zeros(shape: tuple[int, ...]) -> np.ndarray:
+    """NumPy takes the maximum of two arrays twice as fast as that of an array and a number."""
+    return np.zeros(shape)

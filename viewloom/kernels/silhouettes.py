@@ -10,6 +10,9 @@ import pyarrow as pa
 
 from viewloom.kernels.arrays import as_matrix, numbers, strides
 
+# Pairs of a point and a cell whose working arrays stay in the processor's cache.
+_CACHED_PAIRS = 2**14
+
 
 def clustered_points(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The columns ``point`` and ``cluster`` as arrays."""
@@ -30,22 +33,27 @@ def cell_moments(
         for stride in strides(len(own), max(len(cells), moments.shape[1])):
             nearest = _squared_distances(own[stride], pivots[cells]).argmin(axis=1)
             nearest += is_doubled[nearest] & (own[stride] == pivots[cells[nearest]]).all(axis=1)
-            moments[cells] += (nearest == np.arange(len(cells))[:, None]) @ _products(_as_member(own[stride]))
+            order = np.argsort(nearest, kind="stable")
+            filled, starts = np.unique(nearest[order], return_index=True)
+            moments[cells[filled]] += np.add.reduceat(_products(_as_member(own[stride][order])), starts)
     return moments
 
 
 def estimated_sums(points: np.ndarray, moments: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Each point's total distance to each cluster, from the moments and clusters of non-empty cells."""
-    sizes, means = moments[:, 0], moments / moments[:, :1]
-    centres, weights = means[:, : points.shape[1] + 2], np.eye(owners.max() + 1)[owners] * sizes[:, None]
-    sums = np.empty((len(points), weights.shape[1]))
-    for stride in strides(len(points), 8 * len(moments)):
+    sizes, width = moments[:, 0], points.shape[1] + 2
+    means = moments.reshape(-1, width, width) / sizes[:, None, None]
+    centres = means[:, 0]
+    # Covariances are symmetric, and 0 for the constant, so half of the products give the variance.
+    left, right = np.add(np.triu_indices(width - 1), 1)
+    quarters = (means[:, left, right] - centres[:, left] * centres[:, right]) / np.where(left == right, 4, 2)
+    sums = np.zeros((len(points), owners.max() + 1))
+    for stride in strides(len(points), 8 * len(left)):
         lifted = _as_visitor(points[stride])
-        mean_square = np.maximum(lifted @ centres.T, 1e-30)
-        spread = np.maximum(_products(lifted) @ means.T / mean_square**2 - 1, 0)
-        # By Jensen's inequality, no mean distance is less than that to the cell's centre.
-        least = _squared_distances(points[stride], centres[:, 1:-1])
-        sums[stride] = np.sqrt(np.maximum(mean_square / (1 + spread / 4), least)) @ weights
+        products = lifted.take(left, axis=1) * lifted.take(right, axis=1)
+        for cluster in np.unique(owners):
+            own = owners == cluster
+            sums[stride, cluster] = _to_cells(lifted, products, centres[own], quarters[own], sizes[own])
     return sums
 
 
@@ -65,6 +73,31 @@ def silhouettes_from(sums: np.ndarray, clusters: np.ndarray, sizes: np.ndarray)
     return others.argmin(axis=1).astype(np.int32), np.where(sizes[clusters] > 1, silhouettes, 0.0)
 
 
+def _to_cells(
+    lifted: np.ndarray, products: np.ndarray, centres: np.ndarray, quarters: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Each point's total distance to the members of some cells.
+
+    From the mean m and variance v of the squared distances, the mean distance is √(m³ / (m² + v / 4)).
+    """
+    step, sums = max(1, _CACHED_PAIRS // len(sizes)), np.empty(len(lifted))
+    scatters = centres[:, -1] - np.square(centres[:, 1:-1]).sum(axis=1)
+    centres, quarters, buffers = centres.T.copy(), quarters.T.copy(), np.full((4, step, len(sizes)), 1e-30)
+    for start in range(0, len(lifted), step):
+        some = slice(start, start + step)
+        mean, divisor, square, tiny = buffers[:, : len(sums[some])]
+        np.maximum(np.matmul(lifted[some], centres, out=mean), tiny, out=mean)
+        np.multiply(mean, mean, out=square)
+        np.matmul(products[some], quarters, out=divisor)
+        divisor += square
+        square /= np.maximum(divisor, square, out=divisor)
+        square *= mean
+        # By Jensen's inequality, no mean distance is less than that to the cell's centre.
+        mean -= scatters
+        sums[some] = np.sqrt(np.maximum(square, mean, out=square), out=square) @ sizes
+    return sums
+
+
 def _as_member(points: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(points)), points, np.square(points).sum(axis=1)])
 

@@ -41,6 +41,21 @@ class Silhouettes:
     probed_error: float
 
 
+@dataclass(frozen=True)
+class StoredPoints:
+    """All ``rows`` with their ``point`` and clusters, and the ``distinct`` ones with their ``copies``."""
+
+    rows: DataFrame
+    distinct: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, clusters: Sequence[str], columns: Sequence[str]) -> "StoredPoints":
+        point = F.array(*map(compared, columns)).alias("point")
+        points = materialize(spread(rows.select(key, *clusters, point), key))
+        alike = points.groupBy(*clusters, "point")
+        return cls(points, materialize(alike.agg(F.min(key).alias(key), F.count("*").alias("copies"))))
+
+
 def euclidean_silhouettes(
     rows: DataFrame,
     key: str,
@@ -48,14 +63,17 @@ def euclidean_silhouettes(
     columns: Sequence[str],
     tolerance: float = 0.005,
     seed: int = DEFAULT_SEED,
+    stored: StoredPoints | None = None,
 ) -> Silhouettes:
     """Measure rows that are unique in ``key`` and belong to a few clusters, numbered from 0.
 
+    Several clusterings of the same rows can share their ``stored`` points.
     Raises :class:`CheckError` if even the finest cells miss a probe's silhouette by over ``tolerance``.
     """
-    point = F.array(*map(compared, columns)).alias("point")
-    points = materialize(spread(rows.select(key, F.col(cluster).alias("cluster"), point), key))
-    pivots, probes = _pivots(points, key, len(columns), seed), _drawn(points, key, seed)
+    stored = stored or StoredPoints.of(rows, key, [cluster], columns)
+    points = stored.rows.select(key, F.col(cluster).alias("cluster"), "point")
+    distinct = stored.distinct.select(key, F.col(cluster).alias("cluster"), "point", "copies")
+    pivots, probes = _pivots(points, distinct, key, len(columns), seed), _drawn(points, key, seed)
     if len(set(probes[1])) < 2:
         raise InsufficientDataError("silhouettes need at least two clusters")
     for n_cells in _CELL_COUNTS:
@@ -80,14 +98,13 @@ def euclidean_silhouettes(
     return Silhouettes(materialize(points.mapInArrow(measure, schema)), error)
 
 
-def _pivots(points: DataFrame, key: str, n_columns: int, seed: int) -> DataFrame:
+def _pivots(points: DataFrame, distinct: DataFrame, key: str, n_columns: int, seed: int) -> DataFrame:
     """Points of each cluster in a random order, by ``draw``, that favours outlying and repeated ones.
 
     A repeated point is listed twice, which gives its copies a cell of their own.
     """
     axes = [F.col("point")[at] for at in range(n_columns)]
     centres = points.groupBy("cluster").agg(F.array(*map(compared, map(F.avg, axes))).alias("centre"))
-    distinct = points.groupBy("cluster", "point").agg(F.min(key).alias(key), F.count("*").alias("copies"))
     distance = F.sqrt(sum((axis - F.col("centre")[at]) ** 2 for at, axis in enumerate(axes)))
     order = [-F.log(random_fraction(key, seed=seed)) / (F.col("copies") * (distance + 0.1)), key]
     placed = distinct.join(F.broadcast(centres), "cluster")
