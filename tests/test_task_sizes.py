@@ -5,11 +5,12 @@ import re
 import pytest
 
 from tests.comparison import assert_same_rows, defined_rows
+from tests.made_up import event, write_tables
 from tests.plans import all_plans
 from viewloom import limits
 from viewloom.operators.distributed.joins import lookup
 from viewloom.operators.distributed.skew import even_lookup
-from viewloom.plans.churn.jobs import churn_features
+from viewloom.plans.churn.jobs import TRAINING_DAY, churn_features
 from viewloom.plans.exploration.jobs import viewing_investigation
 from viewloom.plans.quality.jobs import clean_views
 from viewloom.plans.recommendations.neighbours import rec_every_publisher
@@ -52,3 +53,17 @@ def test_tasks_follow_the_rows_and_not_the_session(spark, awkward_dir, small_tas
     plans = all_plans(lambda: results.append(job(spark, awkward_dir)) or results[0])
     assert all(most_tasks(plans, *keys) > 2 for keys in shuffles)
     assert_same_rows(results[0], defined_rows(awkward_dir, job.__name__))
+
+
+def test_churn_features_leave_no_shuffle_of_users_to_the_session(spark, awkward_dir, configure):
+    configure({limits.TASK_ROWS.key: 20, "spark.sql.shuffle.partitions": 2})
+    plans = all_plans(lambda: churn_features(spark, awkward_dir))
+    counts = re.findall(r"Exchange hashpartitioning\(adventurer_id#.*, (\d+)\)", plans)
+    assert min(map(int, counts)) > 2
+
+
+def test_a_pair_with_very_many_events_keeps_its_features(spark, tmp_path, small_tasks):
+    starts = [event("busy", day=TRAINING_DAY - 10 * (at % 4)) for at in range(80)]
+    ends = [event("busy", day=TRAINING_DAY - 25 + 10 * (at % 4)) for at in range(80)]
+    data_dir = write_tables(tmp_path, subscriptions=[*starts, event("calm")], cancellations=ends)
+    assert_same_rows(churn_features(spark, data_dir), defined_rows(data_dir, "churn_features"))
